@@ -1,7 +1,7 @@
 """Expressions on embeddings, and the bridge between Arrow lists and NumPy matrices.
 
-Comparing a vector with many centres and counting into many bins run as Arrow kernels: Spark
-interprets its array lambdas element by element, which is over ten times slower for both.
+Multiplying a vector with a model and counting into many bins run as Arrow kernels: Spark interprets
+its array lambdas element by element, which is several times slower for both.
 """
 
 import numpy as np
@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EMBEDDING_WIDTH = 16
+# Cosines closer than this differ only by rounding, and count as a tie.
+_ROUNDING_ERROR = 1e-14
 
 
 def is_usable(vector: Column | str, width: int = EMBEDDING_WIDTH) -> Column:
@@ -23,32 +25,38 @@ def is_usable(vector: Column | str, width: int = EMBEDDING_WIDTH) -> Column:
     return F.coalesce(usable, F.lit(False))
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """Dot product in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def linear_scores(vector: Column | str, weights: np.ndarray, biases: np.ndarray) -> Column:
+    """Each row of `weights` times the vector, plus its bias, in double precision.
+
+    The vector must be usable or null; a null vector gives null.
+    """
+
+    @F.arrow_udf("array<double>")
+    def score(vectors: pa.Array) -> pa.Array:
+        points = to_matrix(vectors.drop_null()).reshape(-1, weights.shape[1])
+        return _put_nulls_back(from_matrix(points @ weights.T + biases), vectors)
+
+    return score(vector)
 
 
 def nearest_by_cosine(vector: Column | str, codes: np.ndarray, centres: np.ndarray) -> Column:
     """Struct of the `code` and `similarity` of the closest centre; ties go to the first.
 
-    The vector must be usable or null. Both fields are null for a null vector or without centres.
+    The vector must be usable or null. The struct is null for a null vector or without centres.
     """
+    result_type = "struct<code: bigint, similarity: double>"
 
-    @F.arrow_udf("struct<code: bigint, similarity: double>")
+    @F.arrow_udf(result_type)
     def nearest(vectors: pa.Array) -> pa.Array:
-        known = vectors.is_valid().to_numpy(zero_copy_only=False) & (len(codes) > 0)
-        code, similarity = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        if known.any():
-            points = to_matrix(vectors.drop_null())
-            # Unlike a BLAS product, einsum adds up every pair in the same order, so ties are exact.
-            cosines = np.einsum("ij,kj->ik", points, centres)
-            cosines /= np.sqrt(np.outer((points**2).sum(axis=1), (centres**2).sum(axis=1)))
-            code[known], similarity[known] = codes[cosines.argmax(axis=1)], cosines.max(axis=1)
-        fields = [pa.array(code, mask=~known), pa.array(similarity, mask=~known)]
-        return pa.StructArray.from_arrays(fields, ["code", "similarity"])
+        points = to_matrix(vectors.drop_null()).reshape(-1, centres.shape[1])
+        cosines = unit_rows(points) @ unit_rows(centres).T
+        best = (cosines >= cosines.max(axis=1, keepdims=True) - _ROUNDING_ERROR).argmax(axis=1)
+        winners = centres[best]
+        lengths = np.sqrt(np.vecdot(points, points) * np.vecdot(winners, winners))
+        fields = [codes[best], np.vecdot(points, winners) / lengths]
+        return _put_nulls_back(pa.StructArray.from_arrays(fields, ["code", "similarity"]), vectors)
 
-    return nearest(vector)
+    return nearest(vector) if len(codes) else F.lit(None).cast(result_type)
 
 
 def histogram(positions: Column | str, width: int) -> Column:
@@ -89,3 +97,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; zero rows stay zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def _put_nulls_back(results: pa.Array, inputs: pa.Array) -> pa.Array:
+    """Results for the non-null `inputs`, lined up with all of them."""
+    known = inputs.is_valid().to_numpy(zero_copy_only=False)
+    return results.take(pa.array(known.cumsum() - 1, mask=~known))

@@ -31,8 +31,10 @@ def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
     ties = salted_join(ties, members.drop("community"), "fid", hot=hubs).unionByName(selves)
     ties = materialize(ties, "ties")
     for sweep in range(sweeps):
-        options = _options(members, ties, hubs)
-        members = materialize(_best_option(options, total_degree, sweep), "communities")
+        # Users who sit this sweep out see only the tie to themselves, and so stay where they are.
+        seen = ties.where(f"fid = neighbour OR pmod(xxhash64(fid, {sweep}), 100) < {_PERCENT_MOVING}")
+        moved = _best_option(_options(members, seen, hubs), total_degree)
+        members = materialize(moved, "communities")
 
     names = members.groupBy("community").agg(
         F.min("fid").alias("community_fid"), F.count("*").alias("community_size")
@@ -61,8 +63,9 @@ def _options(members: DataFrame, ties: DataFrame, hubs: HotKeys) -> DataFrame:
     )
 
 
-def _best_option(options: DataFrame, total_degree: int, sweep: int) -> DataFrame:
-    may_move = F.expr(f"pmod(xxhash64(fid, {sweep}), 100) < {_PERCENT_MOVING}")
-    gain = F.expr(f"pull - (volume - if(is_own, degree, 0)) / {total_degree} * degree")
-    best = F.max_by("community", F.struct(gain, "is_own", "community")).alias("community")
-    return options.where(F.col("is_own") | may_move).groupBy("fid", "degree").agg(best)
+def _best_option(options: DataFrame, total_degree: int) -> DataFrame:
+    gain = f"pull - (volume - if(is_own, degree, 0)) / {total_degree} * degree"
+    # Far less than any real difference: equal gains go to staying put, or else by a hash.
+    tie_break = "if(is_own, 1, hash(community) / 2147483648) / 1000"
+    best = F.expr(f"max_by(community, {gain} + {tie_break})").alias("community")
+    return options.groupBy("fid", "degree").agg(best)

@@ -15,7 +15,7 @@ from feedlake.learning.matrices import sum_by_row, sum_over_batches
 NUM_TOPICS = 60
 _SEED_ROWS_PER_CENTRE = 50
 _SEED_TRIALS = 8
-_CELLS_PER_BLOCK = 1 << 20
+_CELLS_PER_BLOCK = 1 << 18
 
 
 def fit_topics(
@@ -76,7 +76,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each point, the position of the centre at the least Euclidean distance."""
     half_norms = (centres**2).sum(axis=1) / 2
     best = [
-        (points[block] @ centres.T - half_norms).argmax(axis=1)
+        (points[block].astype(centres.dtype) @ centres.T - half_norms).argmax(axis=1)
         for block in blocks(len(points), len(centres))
     ]
     return np.concatenate(best).astype(np.int32)

@@ -27,6 +27,8 @@ _CELL_ROWS = 2_000
 _MAX_CELLS = 100_000
 _TRAINING_ROWS_PER_CELL = 100
 _TRAINING_PASSES = 3
+# Lower than any cosine.
+_NO_FLOOR = -2.0
 
 
 def similar_casts(
@@ -68,7 +70,7 @@ def _cell_centres(embeddings: DataFrame) -> np.ndarray:
         training = embeddings.sample(len(centres) * _TRAINING_ROWS_PER_CELL / total, seed=0)
         for _ in range(_TRAINING_PASSES):
             centres, _ = cluster_means(training, centres)
-    return centres
+    return centres.astype(np.float32)
 
 
 def _cell_of(embedding: str, centres: np.ndarray) -> Column:
@@ -98,14 +100,16 @@ def _search_home(members: DataFrame, centres: np.ndarray, k: int, reach: float)
 
     def search(shard: pa.Table) -> pa.Table:
         points = unit_rows(to_matrix(shard["embedding"]))
-        found, similarity = _best(points, points, min(k, len(points) - 1), skip_self=True)
-        floor = similarity.min(axis=1) if found.shape[1] == k else np.full(len(points), -2.0)
-        radius = np.sqrt(np.maximum(2 - 2 * floor, 0)) * reach if found.shape[1] == k else np.inf
+        query, point, similarity = _best(points, points, k)
+        floor, radius = np.full(len(points), _NO_FLOOR), np.full(len(points), np.inf)
+        if len(points) > k:
+            floor = similarity.reshape(-1, k).min(axis=1)
+            radius = reach * np.sqrt(np.maximum(2 - 2 * floor, 0))
         pairs = pa.StructArray.from_arrays(
-            [shard["hash"].combine_chunks().take(found.ravel()), similarity.ravel()],
+            [shard["hash"].combine_chunks().take(point), similarity],
             ["neighbour_hash", "similarity"],
         )
-        offsets = np.arange(len(points) + 1, dtype=np.int32) * found.shape[1]
+        offsets = np.searchsorted(query, np.arange(len(points) + 1)).astype(np.int32)
         visits = _cells_within(points, radius, centres, shard["cell"][0].as_py())
         return (
             shard.append_column("floor", pa.array(floor))
@@ -122,15 +126,9 @@ def _search_home(members: DataFrame, centres: np.ndarray, k: int, reach: float)
 def _search_away(visitors: DataFrame, hosts: DataFrame, k: int) -> DataFrame:
     def search(party: pa.Table, shard: pa.Table) -> pa.Table:
         queries, points = (unit_rows(to_matrix(side["embedding"])) for side in (party, shard))
-        found, similarity = _best(queries, points, min(k, len(points)), skip_self=False)
-        better = similarity > party["floor"].to_numpy()[:, None]
-        return pa.table(
-            {
-                "hash": party["hash"].take(better.nonzero()[0]),
-                "neighbour_hash": shard["hash"].take(found[better]),
-                "similarity": similarity[better],
-            }
-        )
+        query, point, similarity = _best(queries, points, k, party["floor"].to_numpy())
+        columns = [party["hash"].take(query), shard["hash"].take(point), similarity]
+        return pa.table(columns, ["hash", "neighbour_hash", "similarity"])
 
     key = ("cell", "shard", "party")
     meetings = _grouped(visitors, *key).cogroup(_grouped(hosts, *key))
@@ -153,36 +151,42 @@ def _matches_of_copies(keyed: DataFrame, searched: DataFrame, k: int) -> DataFra
 
 
 def _best(
-    queries: np.ndarray, points: np.ndarray, k: int, skip_self: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and cosines of each query's `k` closest points: found in single precision, then
-    measured in double."""
-    found, similarity = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k))
+    queries: np.ndarray, points: np.ndarray, k: int, floor: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, point and cosine of each query's `k` closest points, in order of query.
+
+    With a `floor` per query, only points above it count. Without, the queries are the points, and
+    none matches itself. Points are found in single precision and then measured in double.
+    """
+    found = np.full((len(queries), k), -1)
     transposed = np.ascontiguousarray(points.T, np.float32)
-    for block in blocks(len(queries), len(points)) if k else ():
+    for block in blocks(len(queries), len(points)) if len(points) else ():
         cosines = queries[block].astype(np.float32) @ transposed
-        rows = np.arange(len(cosines))
-        if skip_self:
-            cosines[rows, rows + block.start] = -np.inf
+        searching = np.arange(len(queries))[block]
+        if floor is None:
+            cosines[searching - block.start, searching] = -np.inf
         for place in range(k):
-            found[block, place] = cosines.argmax(axis=1)
-            cosines[rows, found[block, place]] = -np.inf
-        similarity[block] = np.einsum("ij,ikj->ik", queries[block], points[found[block]])
-    return found, similarity
+            rows, best = np.arange(len(cosines)), cosines.argmax(axis=1)
+            good = cosines[rows, best] > (_NO_FLOOR if floor is None else floor[searching])
+            found[searching[good], place] = best[good]
+            cosines[rows, best] = -np.inf
+            if not good.all():
+                cosines, searching = cosines[good], searching[good]
+    query, point = (found >= 0).nonzero()[0], found[found >= 0]
+    return query, point, np.vecdot(queries[query], points[point])
 
 
-def _cells_within(
-    points: np.ndarray, radius: np.ndarray | float, centres: np.ndarray, home: int
-) -> pa.Array:
+def _cells_within(points: np.ndarray, radius: np.ndarray, centres: np.ndarray, home: int) -> pa.Array:
     """Per point of cell `home`, the cells whose border with it is within `radius`, itself too."""
-    radius = np.broadcast_to(radius, len(points))
     towards_home = centres[home] - centres
-    midway = (towards_home * (centres[home] + centres)).sum(axis=1) / 2
-    separation = np.linalg.norm(towards_home, axis=1)
+    midway = np.vecdot(towards_home, centres[home] + centres) / 2
+    separation = np.linalg.norm(towards_home, axis=1) + 1e-12
+    normals, offsets = towards_home.T / separation, midway / separation
+    points, radius = points.astype(centres.dtype), radius.astype(centres.dtype)
     cells, counts = [], [[0]]
     for block in blocks(len(points), len(centres)):
-        near = points[block] @ towards_home.T - midway <= radius[block, None] * (separation + 1e-12)
-        cells.append(near.nonzero()[1])
-        counts.append(near.sum(axis=1))
-    offsets = np.concatenate(counts).cumsum().astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
+        near = points[block] @ normals - offsets <= radius[block, None]
+        cells.append(np.flatnonzero(near) % len(centres))
+        counts.append(np.count_nonzero(near, axis=1))
+    ends = np.concatenate(counts).cumsum().astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(cells).astype(np.int32))

@@ -62,10 +62,14 @@ class TermClassifier:
         if not self.model:
             nothing = {"predicted": F.lit(None), "confidence": F.lit(None).cast("double")}
             return rows.drop("terms").withColumns(nothing)
-        return self.model.transform(_hashed(rows)).select(
+        probability_only = {self.model.rawPredictionCol: "", self.model.predictionCol: ""}
+        scored = self.model.transform(_hashed(rows), probability_only)
+        confidence = F.array_max("probability")
+        best = F.array_position("probability", confidence).cast("int")
+        return scored.withColumn("probability", vector_to_array(F.col("probability"))).select(
             *rows.drop("terms").columns,
-            F.lit(self.classes)[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            F.element_at(F.lit(self.classes), best).alias("predicted"),
+            confidence.alias("confidence"),
         )
 
 
@@ -102,6 +106,7 @@ def _train_and_predict(
     labels = latest_features(feature_rows, label).withColumnRenamed(label, "label")
     earlier = F.col("ts") < instant(cutoff)
     examples = once(casts.where(earlier), "hash", "text").join(labels.dropna(), "hash")
+    examples = materialize(examples.select("text", "label"), "examples")
     TermClassifier.fit(examples.withColumn("terms", terms)).save(casts.sparkSession, path)
     later = once(casts.where(~earlier), "hash", "text").join(labels, "hash", "left")
     return TermClassifier.load(casts.sparkSession, path).predict(later.withColumn("terms", terms))
@@ -120,11 +125,12 @@ def _subject_terms() -> Column:
 
 
 def _spelling_terms() -> Column:
-    """Words, letters and letter triples, leaving out the links and mentions all languages share."""
+    """Words in pieces of three letters, or of one in scripts such as Japanese that have no case.
+
+    Links and mentions, which all languages share, are left out.
+    """
     prose = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"https?://\S+|@\w+", " ")
-    patterns = (r"(\p{L}+)", r"(\p{L})", r"(?=(\p{L}{3}))")
-    found = (F.regexp_extract_all(prose, F.lit(pattern), 1) for pattern in patterns)
-    return F.concat(*found)
+    return F.regexp_extract_all(prose, F.lit(r"\p{Ll}{1,3}|\p{L}"), 0)
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

@@ -115,7 +115,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     `defect` that says what is wrong. `raw` is the JSON of a record that cannot be ingested, or the
     text of a bad body. A fault never affects any other record.
     """
-    bodies = classify_bodies(_spread(responses)).selectExpr(
+    if 0 < len(responses.inputFiles()) < _cores(responses):
+        responses = deal_out(responses)
+    bodies = classify_bodies(responses).selectExpr(
         *_RESPONSE_COLUMNS, "status", "if(status = 'bad', body, NULL) AS bad_body", "records"
     )
     records = bodies.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (pos, record)")
@@ -132,11 +134,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return flat.selectExpr("* EXCEPT (bad_body, record)", raw)
 
 
-def _spread(responses: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so a few large files are dealt out to all cores."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    few_files = 0 < len(responses.inputFiles()) < cores
-    return responses.repartition(cores, "response_id") if few_files else responses
+def deal_out(responses: DataFrame) -> DataFrame:
+    """Spread responses from a few files over all cores; parsing costs far more than moving them."""
+    return responses.repartition(_cores(responses), "response_id")
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _extract(part: _Part) -> str:
@@ -146,33 +150,36 @@ def _extract(part: _Part) -> str:
 
 
 def _first_defect() -> str:
-    embeds_no_array = (
-        "variant_get(record, '$.embeds') IS NOT NULL"
-        " AND try_variant_get(record, '$.embeds', 'array<variant>') IS NULL"
-    )
-    checks = [check for part in _PARTS for check in _checks(part)]
-    checks.append((f"_embed IS NULL AND {embeds_no_array}", "$.embeds is not an array"))
-    checks.append(("_ts IS NULL AND NOT is_variant_null(_cast.timestamp)", "$.timestamp is no time"))
-    branches = " ".join(f"WHEN {failed} THEN '{message}'" for failed, message in checks)
+    """What is wrong with a row, or null."""
     return f"""
         CASE WHEN status = 'bad' THEN 'body is not JSON, or its casts is not an array'
-             WHEN pos IS NULL THEN NULL {branches} END"""
+             WHEN pos IS NOT NULL THEN coalesce(
+                 {", ".join(map(_defect_of, _PARTS))},
+                 CASE WHEN _ts IS NULL AND NOT is_variant_null(_cast.timestamp)
+                          THEN '$.timestamp is not a valid time'
+                      WHEN _embed IS NULL AND variant_get(record, '$.embeds') IS NOT NULL
+                          AND try_variant_get(record, '$.embeds', 'array<variant>') IS NULL
+                          THEN '$.embeds is not an array' END)
+        END"""
 
 
-def _checks(part: _Part) -> list[tuple[str, str]]:
-    """Conditions under which the part makes its record malformed, each with a message."""
+def _defect_of(part: _Part) -> str:
     value = f"variant_get(record, '{part.path}')"
     present = f"{value} IS NOT NULL"
     if part.may_be_null:
         present += f" AND NOT is_variant_null({value})"
-    checks = [(f"{part.name} IS NULL AND ({part.required} OR {present})", " is not an object")]
-    for key, _, kind in part.values:
-        cell = f"{part.name}.`{key}`"
-        if not part.keys_optional:
-            checks.append((f"{part.name} IS NOT NULL AND {cell} IS NULL", f".{key} is absent"))
-        wrong_type = f"schema_of_variant({cell}) NOT IN ('{kind}', 'VOID')"
-        checks.append((wrong_type, f".{key} is not a {kind.lower()}"))
-    return [(f"{part.examined} AND {failed}", part.path + fault) for failed, fault in checks]
+    absent = "VOID" if part.keys_optional else "ABSENT"
+    wrong_values = " ".join(
+        f"""WHEN coalesce(schema_of_variant({part.name}.`{key}`), '{absent}')
+                NOT IN ('{kind}', 'VOID')
+            THEN '{part.path}.{key} is absent or not a {kind.lower()}'"""
+        for key, _, kind in part.values
+    )
+    return f"""
+        CASE WHEN NOT ({part.examined}) THEN NULL
+             WHEN {part.name} IS NULL
+                 THEN if({part.required} OR {present}, '{part.path} is not an object', NULL)
+             {wrong_values} END"""
 
 
 def _columns(part: _Part) -> list[str]:

@@ -29,6 +29,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner")
     return salted_join(facts, dimension, on, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Ahead of a join, drop the rows that it cannot match, if that is possible without a shuffle."""
+    keys = wanted.select(on)
+    return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else rows
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, on: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -42,7 +48,8 @@ def salted_join(
         return many.join(few, on, how)
     pieces = _pieces(on, hot)
     # The salt comes from the row's content, so a retried task sends each row where it went before.
-    split = many.withColumn("_salt", F.pmod(F.hash(*many.columns), pieces))
+    hashable = [name for name, kind in many.dtypes if "map<" not in kind]
+    split = many.withColumn("_salt", F.pmod(F.hash(*hashable), pieces))
     replicated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return split.join(replicated, [on, "_salt"], how).drop("_salt")
 

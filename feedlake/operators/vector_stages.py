@@ -1,13 +1,12 @@
 """Stages that derive scores, a category and a topic from a cast's embedding."""
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedlake.functions.vectors import dot, is_usable, nearest_by_cosine
+from feedlake.functions.vectors import EMBEDDING_WIDTH, is_usable, linear_scores, nearest_by_cosine
 from feedlake.operators.bounds import collect_at_most
 from feedlake.operators.ranking import once
 
@@ -41,23 +40,19 @@ def usable_embeddings(cast_embeddings: DataFrame) -> DataFrame:
 
 
 def with_scores(rows: DataFrame, model: FeatureModel) -> DataFrame:
-    """Add `scores`, each linear scorer's `name` and `score`, and the name of the `top_score`.
+    """Add `scores`, a map from each linear scorer's name to its score, and the `top_score` name.
 
     Both are null where the `embedding`, which must be usable or null, is null.
     """
-    constants = json.dumps([row.asDict() for row in model.of_kind("score")])
-    scorers = F.from_json(
-        F.lit(constants), "array<struct<name: string, bias: double, weights: array<double>>>"
+    scorers = model.of_kind("score")
+    names = F.lit([scorer.name for scorer in scorers]).cast("array<string>")
+    biases = np.array([scorer.bias for scorer in scorers])
+    scored = rows.withColumn("scores", linear_scores("embedding", _weights(scorers), biases))
+    best = F.array_position("scores", F.array_max("scores")) - 1
+    return scored.withColumns(
+        {"scores": F.map_from_arrays(names, "scores"), "top_score": F.get(names, best)}
     )
 
-    def apply(scorer: Column) -> Column:
-        score = scorer["bias"] + dot("embedding", scorer["weights"])
-        return F.struct(scorer["name"].alias("name"), score.alias("score"))
-
-    scores = F.when(F.col("embedding").isNotNull(), F.transform(scorers, apply))
-    best = F.array_position("scores.score", F.array_max("scores.score")) - 1
-    return rows.withColumn("scores", scores).withColumn("top_score", F.get("scores.name", best))
-
 
 def with_nearest(rows: DataFrame, model: FeatureModel, *kinds: str) -> DataFrame:
     """For each kind, add `<kind>_similarity` to its closest centre and that centre's code.
@@ -67,11 +62,8 @@ def with_nearest(rows: DataFrame, model: FeatureModel, *kinds: str) -> DataFrame
     matches, added = {}, {}
     for kind in kinds:
         centres = model.of_kind(kind)
-        matches[f"_{kind}"] = nearest_by_cosine(
-            "embedding",
-            np.array([centre.code for centre in centres]),
-            np.array([centre.weights for centre in centres]),
-        )
+        codes = np.array([centre.code for centre in centres])
+        matches[f"_{kind}"] = nearest_by_cosine("embedding", codes, _weights(centres))
         similarity = F.col(f"_{kind}.similarity")
         added[kind] = F.when(similarity >= model.min_similarity, F.col(f"_{kind}.code"))
         added[f"{kind}_similarity"] = similarity
@@ -84,3 +76,7 @@ def with_vector_features(
     """Add each cast's usable `embedding`, its scores, category and topic; nulls without one."""
     embedded = casts.join(usable_embeddings(cast_embeddings), "hash", "left")
     return with_scores(with_nearest(embedded, model, "category", "topic"), model)
+
+
+def _weights(vectors: list[Row]) -> np.ndarray:
+    return np.array([vector.weights for vector in vectors]).reshape(-1, EMBEDDING_WIDTH)

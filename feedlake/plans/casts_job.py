@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import WINDOW, instant, tag_of, window_of
+from feedlake.operators.joins import prefilter
 from feedlake.operators.labels import label_casts
 from feedlake.operators.runs import Run, assign_runs, covered_by, tags_in, tags_of
 from feedlake.operators.text_stages import Stage, with_language
@@ -126,8 +127,9 @@ class CastsJob:
         casts, embeddings, vectors = self.warehouse.tables(
             "casts", "cast_embeddings", "model_vectors"
         )
-        distinct = covered_by(casts, runs).dropDuplicates(["hash"])
-        enriched = with_vector_features(distinct, embeddings, FeatureModel.load(vectors))
+        covered, model = covered_by(casts, runs), FeatureModel.load(vectors)
+        embeddings = prefilter(embeddings, covered, "hash")
+        enriched = with_vector_features(covered.dropDuplicates(["hash"]), embeddings, model)
         for stage in self.text_stages:
             enriched = stage(enriched)
         no_author = F.raise_error(F.concat(F.lit("no fid in cast "), "hash"))

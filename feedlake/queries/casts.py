@@ -1,16 +1,18 @@
 """The two-hourly job as a whole, and its extracting and publishing steps on their own."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import WINDOW, hour_of_tag, window_tag
-from feedlake.operators.feature_files import check_rows, validate_files
-from feedlake.operators.runs import scheduled_runs, tags_in
+from feedlake.operators.feature_files import category_activity, check_rows, coerce_rows, validate_files
+from feedlake.operators.runs import scheduled_runs, tags_in, with_tags
 from feedlake.plans import landing, tables
 from feedlake.plans.casts_job import CastsJob
 from feedlake.plans.features import publish_feature_files, worker_files
+from feedlake.sources.catalog import append_runs
 from feedlake.sources.saved_queries import run_saved_query
 from feedlake.sources.scratch import materialize, scratch_folder
 from feedlake.sources.store import Store
@@ -86,3 +88,15 @@ def features_publish(spark: SparkSession, folder: str) -> DataFrame:
     tags = tags_in(feature_rows)
     publish_feature_files(store, files.read(tags), tags)
     return store.read(tables.PUBLISHED_FEATURES)
+
+
+def table_append_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the valid feature files to a catalog table; returns its casts per run and category."""
+    feature_rows = Warehouse(spark, folder).table("feature_rows")
+    valid = tags_in(validate_files(check_rows(feature_rows)).where("valid"))
+    table = f"casts_features_{uuid.uuid4().hex}"
+    append_runs(coerce_rows(with_tags(feature_rows, valid)), table, scratch_folder(spark, "table"))
+    try:
+        return materialize(category_activity(spark.table(table)).dropna(), "category-activity")
+    finally:
+        spark.sql(f"DROP TABLE {table}")

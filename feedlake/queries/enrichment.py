@@ -45,7 +45,8 @@ def score_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every linear scorer's score for every usable embedding."""
     embeddings, vectors = Warehouse(spark, folder).tables("cast_embeddings", "model_vectors")
     scored = with_scores(usable_embeddings(embeddings), FeatureModel.load(vectors))
-    return scored.select("hash", F.inline_outer("scores").alias("score_name", "score")).dropna()
+    # A plain explode makes Spark add a filter that would compute every score a second time.
+    return scored.select("hash", F.explode_outer("scores").alias("score_name", "score")).dropna()
 
 
 def feature_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,8 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
         "enforceSchema": "false",
         "mode": "FAILFAST",
+        # A file with line breaks inside its cells cannot be split, so one task reads all of it.
+        "maxRecordsPerFile": "100000",
         **_MICROSECONDS,
     },
     "json": {"mode": "FAILFAST", **_MICROSECONDS},

@@ -45,6 +45,27 @@ SAVED_QUERIES = {
         tables=("casts",),
         required=_WINDOW,
     ),
+    "author_engagement": SavedQuery(
+        f"""WITH events AS (
+                SELECT DISTINCT string(reaction_id), target_hash AS hash, kind FROM {{reactions}}
+                WHERE ts < CAST(:ts_limit AS timestamp_ntz) AND target_hash IS NOT NULL
+                UNION ALL
+                SELECT DISTINCT hash, parent_hash, 'reply' FROM {{casts}}
+                WHERE ts < CAST(:ts_limit AS timestamp_ntz) AND parent_hash IS NOT NULL
+            ),
+            counts AS (
+                SELECT hash, count_if(kind = 'reply') AS replies, count_if(kind = 'like') AS likes,
+                       count_if(kind = 'recast') AS recasts
+                FROM events
+                GROUP BY hash
+            )
+            SELECT hash, nvl(replies, 0) AS num_replies, nvl(likes, 0) AS num_likes,
+                   nvl(recasts, 0) AS num_recasts
+            FROM (SELECT DISTINCT hash FROM {{casts}} WHERE {_IN_WINDOW} AND fid = :fid)
+            LEFT JOIN counts USING (hash)""",
+        tables=("casts", "reactions"),
+        required={**_WINDOW, "ts_limit": TEXT, "fid": NUMBER},
+    ),
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedlake.functions.clock import is_late, window_tag
 from feedlake.operators.channels import resolve_channels
 from feedlake.operators.feature_files import latest_features
+from feedlake.operators.feed_parsing import deal_out
 from feedlake.operators.merge import new_rows
 from feedlake.operators.runs import tags_in, with_tags
 from feedlake.plans.counters import raise_counters
@@ -48,7 +49,7 @@ def ingest_feeds(responses: DataFrame, root: str) -> DataStreamWriter:
     """Run the trending ingest on each batch. Runs must arrive whole and in order of their tags."""
 
     def write(batch: DataFrame) -> None:
-        ingest_trending(Store(responses.sparkSession, root), batch)
+        ingest_trending(Store(responses.sparkSession, root), deal_out(batch), tags_in(batch))
 
     return repeatable_sink(responses, root, "ingest_feeds", write)
 

@@ -29,13 +29,12 @@ def transactional_sink(
     def write(batch: DataFrame, number: int) -> None:
         store = Store(stream.sparkSession, root)
         applied = store.mark(name)
-        if applied is not None and number <= applied:
-            # Stateful operators save their state only once the batch has been read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with cached(batch), store.transaction() as changes:
-            apply(batch, store, changes)
-            changes.advance(name, number)
+        with cached(batch):
+            # Counted first, since stateful operators save their state only if all is read.
+            if batch.count() and (applied is None or number > applied):
+                with store.transaction() as changes:
+                    apply(batch, store, changes)
+                    changes.advance(name, number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     return writer.option("checkpointLocation", f"{root}/progress/{name}")
