@@ -33,7 +33,7 @@ def linear_scores(vector: Column | str, weights: np.ndarray, biases: np.ndarray)
 
     @F.arrow_udf("array<double>")
     def score(vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors.drop_null()).reshape(-1, weights.shape[1])
+        points = to_matrix(vectors.drop_null(), weights.shape[1])
         return _put_nulls_back(from_matrix(points @ weights.T + biases), vectors)
 
     return score(vector)
@@ -48,7 +48,7 @@ def nearest_by_cosine(vector: Column | str, codes: np.ndarray, centres: np.ndarr
 
     @F.arrow_udf(result_type)
     def nearest(vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors.drop_null()).reshape(-1, centres.shape[1])
+        points = to_matrix(vectors.drop_null(), centres.shape[1])
         cosines = unit_rows(points) @ unit_rows(centres).T
         best = (cosines >= cosines.max(axis=1, keepdims=True) - _ROUNDING_ERROR).argmax(axis=1)
         winners = centres[best]
@@ -82,10 +82,10 @@ def positions_in(lists: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarr
     return owning_rows(lists)[position >= 0], position[position >= 0]
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long, non-null lists as a matrix of doubles."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
+    """A column of equally long, non-null lists as a matrix of doubles, `width` wide if empty."""
     values = pc.list_flatten(vectors).to_numpy()
-    return values.astype(np.float64).reshape(len(vectors), len(values) // max(len(vectors), 1))
+    return values.astype(np.float64).reshape(len(vectors), -1 if len(vectors) else width)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

@@ -125,7 +125,8 @@ def _search_home(members: DataFrame, centres: np.ndarray, k: int, reach: float)
 
 def _search_away(visitors: DataFrame, hosts: DataFrame, k: int) -> DataFrame:
     def search(party: pa.Table, shard: pa.Table) -> pa.Table:
-        queries, points = (unit_rows(to_matrix(side["embedding"])) for side in (party, shard))
+        points = unit_rows(to_matrix(shard["embedding"]))
+        queries = unit_rows(to_matrix(party["embedding"], width=points.shape[1]))
         query, point, similarity = _best(queries, points, k, party["floor"].to_numpy())
         columns = [party["hash"].take(query), shard["hash"].take(point), similarity]
         return pa.table(columns, ["hash", "neighbour_hash", "similarity"])
@@ -160,7 +161,7 @@ def _best(
     """
     found = np.full((len(queries), k), -1)
     transposed = np.ascontiguousarray(points.T, np.float32)
-    for block in blocks(len(queries), len(points)) if len(points) else ():
+    for block in blocks(len(queries), len(points)):
         cosines = queries[block].astype(np.float32) @ transposed
         searching = np.arange(len(queries))[block]
         if floor is None:

@@ -68,7 +68,7 @@ def with_text_vector(casts: DataFrame, path: str) -> DataFrame:
     stored = spark.read.parquet(path).toArrow()
     width = CAST_DIMENSIONS + CHANNEL_DIMENSIONS
     model = spark.sparkContext.broadcast(
-        (stored["word"].combine_chunks(), to_matrix(stored["vector"]).reshape(-1, width))
+        (stored["word"].combine_chunks(), to_matrix(stored["vector"], width))
     )
 
     @F.arrow_udf("struct<num_known_words: int, embedding: array<float>>")

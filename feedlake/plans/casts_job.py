@@ -103,14 +103,17 @@ class CastsJob:
         return report.fillna(0)
 
     def _check_sizes(self, casts: DataFrame, runs: list[Run]) -> list[Run]:
-        """A run that has landed keeps its verdict; one that failed is measured again."""
-        if unchecked := pending_runs(self.store, "landing", runs):
+        """A run that has passed keeps its verdict; one that failed is measured again."""
+        step = WINDOW_SIZES.name
+        if unchecked := pending_runs(self.store, step, runs):
             known = self.store.read(WINDOW_SIZES)
             others = known.where(~F.col("batch_tag").isin(tags_of(unchecked)))
             sizes = landing.check_sizes(casts, unchecked, self.min_rows)
             with self.store.transaction() as changes:
-                changes.replace(WINDOW_SIZES, others.union(sizes).hint("rebalance"))
-        return landing.passing_runs(runs, self.store.read(WINDOW_SIZES))
+                sizes = changes.replace(WINDOW_SIZES, others.union(sizes).hint("rebalance"))
+                changes.finish(step, tags_of(landing.passing_runs(unchecked, sizes)))
+        failed = set(self.store.pending(step, tags_of(runs)))
+        return [run for run in runs if run.tag not in failed]
 
     def _once(self, step: str, runs: list[Run], write: Callable[[list[Run]], None]) -> None:
         """For steps that replace a run's files, and so are safe to redo until they are recorded."""
