@@ -14,6 +14,7 @@ from feedlake.plans.database_sync import push_store
 from feedlake.plans.features import publish_feature_files, worker_files
 from feedlake.plans.landing import MIN_ROWS
 from feedlake.plans.tables import PUBLISHED_FEATURES
+from feedlake.plans.trending import response_files
 from feedlake.queries.registry import QUERIES
 from feedlake.session import build_session
 from feedlake.sources.database import Database
@@ -51,7 +52,8 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> bool:
 def bot_hourly(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Ingest the trending feeds, then open profiles for the most active new authors."""
     warehouse, store = Warehouse(spark, options.warehouse), Store(spark, options.store)
-    run_bot_job(warehouse, store, options.tags, options.profiles)
+    landed = response_files(spark, store.root).read(options.tags) if options.landed else None
+    run_bot_job(warehouse, store, options.tags, options.profiles, landed)
     return True
 
 
@@ -100,14 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     hourly = add(bot_hourly, "warehouse", "store")
     hourly.add_argument("--tags", nargs="+", help="runs as yyyy-MM-dd-HH; by default all")
     hourly.add_argument("--profiles", type=int, default=PROFILES_PER_RUN, help="authors per run")
+    hourly.add_argument("--landed", action="store_true", help="read feeds from <store>/responses")
 
     add(publish_features, "store").add_argument("--tags", nargs="+", required=True)
     add(sync_database, "store").add_argument("--jdbc-url", required=True)
 
-    listing = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+    purposes = {name: run.__doc__.splitlines()[0] for name, run in QUERIES.items()}
+    listing = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
     named = add(query, "warehouse", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
     named.add_argument("name", choices=QUERIES, metavar="NAME")
-    named.add_argument("--output", help="new folder for the result; without it a few rows are shown")
+    named.add_argument("--output", help="new folder for the result, which is otherwise shown")
     return parser
 
 

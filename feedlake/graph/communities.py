@@ -5,7 +5,7 @@ community. Here a user joins the neighbouring community that raises modularity m
 Clark, 2009): ties to it count only as far as they exceed what its size would give by chance.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.graph.edges import both_ways
@@ -13,7 +13,7 @@ from feedlake.operators.joins import HotKeys, find_hot_keys, salted_join
 from feedlake.sources.scratch import materialize
 
 # If all users moved at once, neighbours would swap communities for ever.
-_PERCENT_MOVING = 70
+_SHARE_MOVING = 0.7
 
 
 def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -32,7 +32,7 @@ def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
     ties = materialize(ties, "ties")
     for sweep in range(sweeps):
         # Users who sit this sweep out see only the tie to themselves, and so stay where they are.
-        seen = ties.where(f"fid = neighbour OR pmod(xxhash64(fid, {sweep}), 100) < {_PERCENT_MOVING}")
+        seen = ties.where((F.col("fid") == F.col("neighbour")) | _may_move(sweep))
         moved = _best_option(_options(members, seen, hubs), total_degree)
         members = materialize(moved, "communities")
 
@@ -41,7 +41,8 @@ def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
     )
     own = _options(members, ties, hubs).where("is_own")
     named = salted_join(own, names, "community", hot=find_hot_keys(members, "community"))
-    return named.selectExpr("fid", "community_fid", "community_size", "pull / degree AS inside_share")
+    inside_share = (F.col("pull") / F.col("degree")).alias("inside_share")
+    return named.select("fid", "community_fid", "community_size", inside_share)
 
 
 def _ties(edges: DataFrame) -> DataFrame:
@@ -51,6 +52,12 @@ def _ties(edges: DataFrame) -> DataFrame:
     return both_ways(edges, "user", "author", "weight").groupBy("fid", "neighbour").agg(strength)
 
 
+def _may_move(sweep: int) -> Column:
+    """A different, repeatable choice of users in every sweep."""
+    draw = F.hash("fid", F.lit(sweep)) / 2**32 + 0.5
+    return draw < _SHARE_MOVING
+
+
 def _options(members: DataFrame, ties: DataFrame, hubs: HotKeys) -> DataFrame:
     """Per user and neighbouring community: the `pull` of their ties to it, and its `volume`."""
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.graph.edges import both_ways
-from feedlake.operators.joins import find_hot_keys, salted_join
+from feedlake.operators.joins import HotKeys, find_hot_keys, salted_join
 from feedlake.sources.scratch import materialize
 
 _LAYERS_PER_MERGE = 16
@@ -35,17 +35,7 @@ def components(pairs: DataFrame) -> DataFrame:
     into the node with the lowest hash among itself and its neighbours. The graph shrinks by a
     constant factor each time, so even one long chain takes only a logarithmic number of passes.
     """
-    merges = []
-    while not merges or not pairs.isEmpty():
-        leaders = materialize(_leaders(pairs, seed=len(merges)), "leaders")
-        pairs = materialize(_contract(pairs, leaders), "contracted")
-        merges.append(leaders)
-    labels = merges.pop()
-    for leaders in reversed(merges):
-        later = labels.toDF("component", "final")
-        final = F.coalesce("final", "component").alias("component")
-        labels = salted_join(leaders, later, "component", "left").select("fid", final)
-    return labels
+    return _components(pairs, pairs.count(), seed=0)
 
 
 def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -70,6 +60,18 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
             reached = materialize(reached, "reach")
 
 
+def _components(pairs: DataFrame, num_pairs: int, seed: int) -> DataFrame:
+    hubs = find_hot_keys(both_ways(pairs, "low", "high"), "fid", num_pairs)
+    leaders = materialize(_leaders(pairs, seed), "leaders")
+    contracted = materialize(_contract(pairs, leaders, hubs), "contracted")
+    if not (remaining := contracted.count()):
+        return leaders
+    merged = _components(contracted, remaining, seed + 1).toDF("component", "merged_into")
+    crowded = find_hot_keys(leaders, "component", num_pairs)
+    labelled = salted_join(leaders, merged, "component", "left", crowded)
+    return labelled.select("fid", F.coalesce("merged_into", "component").alias("component"))
+
+
 def _leaders(pairs: DataFrame, seed: int) -> DataFrame:
     own, theirs = F.xxhash64("fid", F.lit(seed)), F.xxhash64("neighbour", F.lit(seed))
     better = F.when(own <= theirs, F.col("fid")).otherwise(F.col("neighbour"))
@@ -77,12 +79,10 @@ def _leaders(pairs: DataFrame, seed: int) -> DataFrame:
     return both_ways(pairs, "low", "high").groupBy("fid").agg(leader)
 
 
-def _contract(pairs: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = pairs
+def _contract(pairs: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The distinct pairs of different leaders."""
     for end in ("low", "high"):
-        renaming = leaders.toDF(end, f"new_{end}")
-        moved = salted_join(moved, renaming, end, hot=find_hot_keys(pairs, end))
-    between = moved.where(F.col("new_low") != F.col("new_high"))
-    return between.select(
-        F.least("new_low", "new_high").alias("low"), F.greatest("new_low", "new_high").alias("high")
-    ).distinct()
+        pairs = salted_join(pairs, leaders.toDF(end, f"{end}_leader"), end, hot=hubs)
+    ends = ("low_leader", "high_leader")
+    renamed = pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    return renamed.where(F.col("low") != F.col("high")).distinct()

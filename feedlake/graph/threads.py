@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import MIN_HOT_ROWS, find_hot_keys, salted_join
+from feedlake.operators.engagement import reactions_per_cast
+from feedlake.operators.joins import find_hot_keys, salted_join
 from feedlake.operators.ranking import once
 from feedlake.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ def thread_roots(casts: DataFrame) -> DataFrame:
     """
     passes = _climb(casts)
     rooted = _union(rows.where("at_root") for rows in passes)
-    roots = rooted.select("hash", F.col("above").alias("root_hash"), "root_fid", "depth", "is_orphan")
+    roots = rooted.selectExpr("hash", "above AS root_hash", "root_fid", "depth", "is_orphan")
     return roots.unionByName(_in_cycles(passes), allowMissingColumns=True)
 
 
@@ -34,10 +35,8 @@ def subtree_engagement(casts: DataFrame, reactions: DataFrame) -> DataFrame:
     links up, which doubles the levels covered while every cast keeps a single row.
     """
     passes = _climb(casts)
-    own = reactions.groupBy(F.col("target_hash").alias("hash")).agg(
-        F.count_distinct("reaction_id").alias("own_reactions")
-    )
-    own_reactions = F.coalesce("own_reactions", F.lit(0))
+    own = reactions_per_cast(reactions)
+    own_reactions = F.coalesce("num_reactions", F.lit(0))
     links = passes[0].where(F.col("depth") == 1).join(_in_cycles(passes), "hash", "left_anti")
     totals = links.join(own, "hash", "left").groupBy(F.col("above").alias("hash")).agg(
         F.count("*").alias("num_replies"),
@@ -49,10 +48,8 @@ def subtree_engagement(casts: DataFrame, reactions: DataFrame) -> DataFrame:
     for power, rows in enumerate(passes[:-1]):
         jumps = rows.where(F.col("depth") == 2**power).select("hash", "above")
         totals = _hand_up(totals, jumps, 2**power)
-    complete = totals.join(own, "hash", "left")
-    return complete.withColumn("total_reactions", F.col("total_reactions") + own_reactions).drop(
-        "own_reactions"
-    )
+    with_own = {"total_reactions": F.col("total_reactions") + own_reactions}
+    return totals.join(own, "hash", "left").withColumns(with_own).drop("num_reactions")
 
 
 def _climb(casts: DataFrame) -> list[DataFrame]:
@@ -63,14 +60,7 @@ def _climb(casts: DataFrame) -> list[DataFrame]:
     passes = [materialize(_first_links(casts), "threads")]
     climbing = passes[0].where(~F.col("at_root")).count()
     while climbing:
-        unfinished = passes[-1].where(~F.col("at_root"))
-        known = _union([*(rows.where("at_root") for rows in passes[:-1]), passes[-1]])
-        below = unfinished.select("hash", F.col("above").alias("via"), F.col("depth").alias("so_far"))
-        onward = known.withColumnRenamed("hash", "via")
-        hot = find_hot_keys(below, "via") if climbing >= MIN_HOT_ROWS else {}
-        jumped = salted_join(below, onward, "via", hot=hot)
-        jumped = jumped.withColumn("depth", F.col("so_far") + F.col("depth")).drop("via", "so_far")
-        passes.append(materialize(jumped, "threads"))
+        passes.append(materialize(_jump(passes, climbing), "threads"))
         before, climbing = climbing, passes[-1].where(~F.col("at_root")).count()
         if climbing == before:
             # The shallowest reply with a root always finishes, so the rest have none.
@@ -102,6 +92,16 @@ def _first_links(casts: DataFrame) -> DataFrame:
     )
 
 
+def _jump(passes: list[DataFrame], climbing: int) -> DataFrame:
+    """Let each unfinished cast continue from wherever the cast above it has got to."""
+    unfinished = passes[-1].where(~F.col("at_root"))
+    below = unfinished.selectExpr("hash", "above AS via", "depth AS so_far")
+    known = _union([*(rows.where("at_root") for rows in passes[:-1]), passes[-1]])
+    hot = find_hot_keys(below, "via", climbing)
+    jumped = salted_join(below, known.withColumnRenamed("hash", "via"), "via", hot=hot)
+    return jumped.withColumn("depth", F.col("so_far") + F.col("depth")).drop("via", "so_far")
+
+
 def _hand_up(totals: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:
     receivers = F.posexplode(F.array("hash", "above")).alias("is_handed_up", "receiver")
     shares = totals.join(jumps, "hash", "left").select("*", receivers).dropna(subset="receiver")

@@ -15,12 +15,12 @@ from feedlake.learning.matrices import sum_by_row, sum_over_batches
 NUM_TOPICS = 60
 _SEED_ROWS_PER_CENTRE = 50
 _SEED_TRIALS = 8
+_MIN_GAIN = 0.005
+_ROUNDING_ERROR = 1e-9
 _CELLS_PER_BLOCK = 1 << 18
 
 
-def fit_topics(
-    embeddings: DataFrame, path: str, k: int = NUM_TOPICS, max_passes: int = 20
-) -> None:
+def fit_topics(embeddings: DataFrame, path: str, k: int = NUM_TOPICS, max_passes: int = 20) -> None:
     """Cluster all usable `embeddings` and store, per `cluster_id`, its `centre` and its `mean`.
 
     The centre decides which cluster a cast joins; the mean is that of the casts that joined. Passes
@@ -31,7 +31,8 @@ def fit_topics(
         centres = means
         means, sizes = cluster_means(embeddings, centres)
         scatter = sizes @ (1 - (means**2).sum(axis=1))
-        if sizes @ ((means - centres) ** 2).sum(axis=1) <= 0.005 * scatter + 1e-9:
+        gain = sizes @ ((means - centres) ** 2).sum(axis=1)
+        if gain <= _MIN_GAIN * scatter + _ROUNDING_ERROR:
             break
     columns = [np.arange(len(centres), dtype=np.int32), from_matrix(centres), from_matrix(means)]
     model = pa.table(columns, ["cluster_id", "centre", "mean"])
@@ -89,10 +90,11 @@ def blocks(height: int, width: int) -> list[slice]:
 
 
 def _spread_out(points: np.ndarray, k: int) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007); fewer than `k` if points repeat."""
+    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) of up to `k` different points."""
     random = np.random.default_rng(0)
+    # A gap is the squared distance to the nearest seed; between unit vectors that is at most 4.
     chosen, gaps = [], np.full(len(points), 4.0)
-    while len(chosen) < k and gaps.sum() > 1e-9:
+    while len(chosen) < k and gaps.sum() > _ROUNDING_ERROR:
         trials = random.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())
         left = np.minimum(gaps, np.maximum(2 - 2 * points[trials] @ points.T, 0))
         best = left.sum(axis=1).argmin()

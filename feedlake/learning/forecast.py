@@ -15,7 +15,6 @@ from feedlake.operators.channels import channel_activity
 from feedlake.sources.scratch import materialize
 
 _DAY = timedelta(days=1)
-_HOURS = list(range(0, 24, WINDOW_HOURS))
 # Lets a quiet channel, whose median day is empty, keep its occasional casts.
 _ORDINARY_CASTS = 3
 
@@ -28,26 +27,16 @@ def forecast_day(casts: DataFrame, channels: DataFrame, day: datetime) -> DataFr
     history = counts.where(F.col("window_start") < instant(day))
     days = history.select(F.count_distinct(F.to_date("window_start"))).first()[0]
 
-    totals = history.groupBy("window_start").agg(F.sum("num_casts").alias("total"))
-    typical = _median("total", Window.partitionBy(F.hour("window_start")), days)
-    totals = totals.withColumn("typical", typical)
-    weighted = history.join(totals, "window_start").withColumn(
-        "casts", F.col("num_casts") * F.least(F.lit(1), F.col("typical") / F.col("total"))
-    )
-    daily = weighted.groupBy("channel", F.to_date("window_start")).agg(F.sum("casts").alias("casts"))
-    ceiling = 2 * _median("casts", Window.partitionBy("channel"), days) + _ORDINARY_CASTS
-    levels = daily.withColumn("casts", F.least("casts", ceiling)).groupBy("channel").agg(
-        F.sum("casts").alias("level")
-    )
-
+    volumes = _volumes(history, days)
+    levels = materialize(_levels(history, volumes, days), "channel-levels")
     all_levels = levels.agg(F.sum("level")).first()[0] or 1
-    by_hour = dict(totals.select(F.hour("window_start"), "typical").distinct().collect())
+    typical = dict(volumes.select(F.hour("window_start"), "typical").distinct().collect())
     windows = (
         F.struct(
             instant(day + hour * HOUR).alias("window_start"),
-            (F.col("level") * (by_hour.get(hour, 0) / all_levels)).alias("forecast"),
+            (F.col("level") * (typical.get(hour, 0) / all_levels)).alias("forecast"),
         )
-        for hour in _HOURS
+        for hour in range(0, 24, WINDOW_HOURS)
     )
     forecasts = levels.select("channel", F.inline(F.array(*windows)))
     return forecasts.join(counts, ["channel", "window_start"], "left").select(
@@ -55,6 +44,23 @@ def forecast_day(casts: DataFrame, channels: DataFrame, day: datetime) -> DataFr
     )
 
 
+def _volumes(history: DataFrame, days: int) -> DataFrame:
+    """Per window, the `total` of all channels and what is `typical` at that time of day."""
+    totals = history.groupBy("window_start").agg(F.sum("num_casts").alias("total"))
+    same_time_of_day = Window.partitionBy(F.hour("window_start"))
+    return totals.withColumn("typical", _median("total", same_time_of_day, days))
+
+
+def _levels(history: DataFrame, volumes: DataFrame, days: int) -> DataFrame:
+    """Each channel's casts with the bursts taken out, as its `level`."""
+    ordinary = F.col("num_casts") * F.least(F.lit(1), F.col("typical") / F.col("total"))
+    by_day = history.join(volumes, "window_start").groupBy("channel", F.to_date("window_start"))
+    daily = by_day.agg(F.sum(ordinary).alias("casts"))
+    ceiling = 2 * _median("casts", Window.partitionBy("channel"), days) + _ORDINARY_CASTS
+    trimmed = daily.withColumn("casts", F.least("casts", ceiling))
+    return trimmed.groupBy("channel").agg(F.sum("casts").alias("level"))
+
+
 def _median(value: str, group: WindowSpec, days: int) -> Column:
     """The median over `days` days of a group with one row per day; a day without a row is 0."""
     descending = F.sort_array(F.collect_list(value).over(group), asc=False)

@@ -39,28 +39,21 @@ def similar_casts(
     A cell is visited if its border is nearer than `reach` times the radius. At 0.35 about 95% of
     the true neighbours are found; at 1 the search is exact.
     """
-    keyed = embeddings.withColumn("vector_id", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
+    vector_id = F.struct(F.xxhash64("embedding"), F.hash("embedding"))
+    keyed = embeddings.withColumn("vector_id", vector_id)
     searched = materialize(top_k(keyed, ["vector_id"], ["hash"], k + 1), "vectors")
     centres = _cell_centres(searched)
-    members = searched.select("hash", "embedding", _cell_of("embedding", centres).alias("cell"))
-    members = materialize(members, "cells")
-    shards = _pieces(members, "shards", max_task_rows)
-    members = members.join(shards, "cell").withColumn("shard", _own("shards")).drop("shards")
+    placed = searched.select("hash", "embedding", _cell_of("embedding", centres).alias("cell"))
+    placed = materialize(placed, "cells")
+    shards = _pieces(placed, "shards", max_task_rows)
+    members = placed.join(shards, "cell").withColumn("shard", _own("shards")).drop("shards")
 
     home = materialize(_search_home(members, centres, k, reach), "home-matches")
-    visits = home.select("hash", "embedding", "floor", "home", F.explode("visits").alias("cell"))
-    parties = _pieces(visits, "parties", max_task_rows)
-    visitors = (
-        visits.join(shards, "cell")
-        .join(parties, "cell")
-        .select("*", _every("shards").alias("shard"), _own("parties").alias("party"))
-        .where(F.struct("cell", "shard") != F.col("home"))
-        .drop("home", "shards", "parties")
-    )
-    hosts = members.join(parties, "cell").withColumn("party", _every("parties")).drop("parties")
-    matches = home.select("hash", F.inline("matches")).union(_search_away(visitors, hosts, k))
+    away = _search_away(*_arrange_visits(home, members, shards, max_task_rows), k)
+    matches = home.select("hash", F.inline("matches")).union(away)
     best = top_k(matches, ["hash"], [F.desc("similarity"), "neighbour_hash"], k)
-    return best.unionByName(_matches_of_copies(keyed, searched, k))
+    crowded = searched.where(F.col("rank") > k)
+    return best if crowded.isEmpty() else best.union(_matches_of_copies(keyed, searched, crowded))
 
 
 def _cell_centres(embeddings: DataFrame) -> np.ndarray:
@@ -123,6 +116,23 @@ def _search_home(members: DataFrame, centres: np.ndarray, k: int, reach: float)
     return found.withColumn("home", F.struct("cell", "shard")).drop("cell", "shard")
 
 
+def _arrange_visits(
+    home: DataFrame, members: DataFrame, shards: DataFrame, max_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Visitors and hosts, keyed so that each party meets each shard of the cell it visits."""
+    visits = home.select("hash", "embedding", "floor", "home", F.explode("visits").alias("cell"))
+    parties = _pieces(visits, "parties", max_rows)
+    visitors = (
+        visits.join(shards, "cell")
+        .join(parties, "cell")
+        .select("*", _every("shards").alias("shard"), _own("parties").alias("party"))
+        .where(F.struct("cell", "shard") != F.col("home"))
+        .drop("home", "shards", "parties")
+    )
+    hosts = members.join(parties, "cell").withColumn("party", _every("parties")).drop("parties")
+    return visitors, hosts
+
+
 def _search_away(visitors: DataFrame, hosts: DataFrame, k: int) -> DataFrame:
     def search(party: pa.Table, shard: pa.Table) -> pa.Table:
         points = unit_rows(to_matrix(shard["embedding"]))
@@ -141,14 +151,13 @@ def _grouped(rows: DataFrame, *key: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
 
 
-def _matches_of_copies(keyed: DataFrame, searched: DataFrame, k: int) -> DataFrame:
-    """The answers for the casts left out of the search because k + 1 copies came before them."""
-    crowded = searched.where(F.col("rank") == k + 1).selectExpr("vector_id", "hash AS last_searched")
-    twins = searched.where(F.col("rank") <= k).selectExpr("vector_id", "hash AS neighbour_hash", "rank")
-    copies = lookup(keyed.drop("embedding"), twins.join(crowded, "vector_id"), "vector_id")
-    return copies.where(F.col("hash") > F.col("last_searched")).select(
-        "hash", "neighbour_hash", F.lit(1.0).alias("similarity"), "rank"
-    )
+def _matches_of_copies(keyed: DataFrame, searched: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Answers for the copies that come after the last one searched, which is in `crowded`."""
+    last = crowded.selectExpr("vector_id", "hash AS last_searched")
+    twins = searched.selectExpr("vector_id", "hash AS neighbour_hash", "rank")
+    answers = twins.join(last, "vector_id").where("neighbour_hash < last_searched")
+    copies = lookup(keyed.drop("embedding"), answers, "vector_id").where("hash > last_searched")
+    return copies.select("hash", "neighbour_hash", F.lit(1.0).alias("similarity"), "rank")
 
 
 def _best(
@@ -177,7 +186,9 @@ def _best(
     return query, point, np.vecdot(queries[query], points[point])
 
 
-def _cells_within(points: np.ndarray, radius: np.ndarray, centres: np.ndarray, home: int) -> pa.Array:
+def _cells_within(
+    points: np.ndarray, radius: np.ndarray, centres: np.ndarray, home: int
+) -> pa.Array:
     """Per point of cell `home`, the cells whose border with it is within `radius`, itself too."""
     towards_home = centres[home] - centres
     midway = np.vecdot(towards_home, centres[home] + centres) / 2

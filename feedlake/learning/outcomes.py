@@ -5,7 +5,6 @@ During training a cast is left out of its own track records, so the model learns
 can be trusted for a cast it has not seen.
 """
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -16,13 +15,12 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.clock import instant, seconds_between
 from feedlake.functions.text import has_link
+from feedlake.learning.evaluation import report_evaluation
 from feedlake.operators.engagement import reaction_events, with_target
 from feedlake.operators.joins import find_hot_keys, salted_join
 from feedlake.operators.ranking import once
 from feedlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 FIRST_DAY = timedelta(hours=24)
 
 _RECORD_KEYS = ("fid", "root_parent_url")
@@ -51,7 +49,7 @@ def predict_first_day(
         later = LinearRegressionModel.load(f"{path}/model").transform(later)
         predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
     result = materialize(later.select("hash", "actual", predicted.alias("predicted")), "first-day")
-    log.info("first-day error %s, best constant's %s", *first_day_errors(result).first())
+    report_evaluation(casts.sparkSession, path, first_day_errors(result))
     return result
 
 
@@ -74,16 +72,18 @@ def predict_trending(
         later = LogisticRegressionModel.load(f"{path}/model").transform(later)
         chance = vector_to_array(F.col("probability"))[1]
     result = materialize(later.select("hash", "trended", chance.alias("chance")), "trending-chance")
-    log.info("trending chance: area under the curve %s", area_under_curve(result))
+    report_evaluation(casts.sparkSession, path, {"area_under_curve": area_under_curve(result)})
     return result
 
 
-def first_day_errors(predictions: DataFrame) -> DataFrame:
+def first_day_errors(predictions: DataFrame) -> dict[str, float | None]:
     """Root mean square error on a log scale: the model's, and that of the best constant."""
     miss = F.log1p("predicted") - F.log1p("actual")
-    return predictions.agg(
-        F.sqrt(F.avg(miss * miss)).alias("model"), F.stddev_pop(F.log1p("actual")).alias("constant")
+    errors = predictions.agg(
+        F.sqrt(F.avg(miss * miss)).alias("model_error"),
+        F.stddev_pop(F.log1p("actual")).alias("constant_error"),
     )
+    return errors.first().asDict()
 
 
 def area_under_curve(predictions: DataFrame) -> float | None:

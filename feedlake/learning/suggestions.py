@@ -4,7 +4,6 @@ The model is a table of weights: the share of one channel's authors who also use
 scores the sum of its weights from all channels an author uses, plus a little for being popular.
 """
 
-import logging
 from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
@@ -17,14 +16,13 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.clock import instant
 from feedlake.functions.vectors import positions_in
+from feedlake.learning.evaluation import report_evaluation
 from feedlake.operators.bounds import collect_at_most
 from feedlake.operators.channels import with_every_channel
 from feedlake.operators.overlap import shared_authors
 from feedlake.operators.ranking import top_k
 from feedlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _MAX_CHANNELS = 200_000
 # Channels with few authors say little about their authors' tastes.
 _PRIOR_AUTHORS = 10
@@ -36,16 +34,17 @@ def suggest_channels(
 ) -> DataFrame:
     """Learn from casts before `cutoff`, store the model at `path`, and suggest `k` per author.
 
-    Logs for how many authors a suggestion came true later, beside the most popular channels' hits.
+    Reports how many authors later took up a suggestion, beside the same for the popular channels.
     """
-    posts = casts.select("hash", "fid", "parent_url", (F.col("ts") < instant(cutoff)).alias("early"))
-    uses = with_every_channel(posts, channels, "parent_url").groupBy("fid", "channel")
-    uses = materialize(uses.agg(F.bool_or("early").alias("early")), "channel-uses")
+    spark, early = casts.sparkSession, (F.col("ts") < instant(cutoff)).alias("early")
+    posts = with_every_channel(casts.select("fid", "parent_url", early), channels, "parent_url")
+    uses = posts.groupBy("fid", "channel").agg(F.bool_or("early").alias("early"))
+    uses = materialize(uses, "channel-uses")
     earlier, taken_up = uses.where("early"), uses.where("NOT early")
-    shared_authors(earlier).write.parquet(path)
-    ranked = materialize(rank_channels(earlier, casts.sparkSession.read.parquet(path), k), "ranked")
+    shared_authors(earlier).write.parquet(f"{path}/model")
+    ranked = materialize(rank_channels(earlier, spark.read.parquet(f"{path}/model"), k), "ranked")
     hits = ranked.join(taken_up, ["fid", "channel"]).groupBy("method").agg(F.count_distinct("fid"))
-    log.info("authors who took up a suggestion, by method: %s", dict(hits.collect()))
+    report_evaluation(spark, path, {"hits": {"model": 0, "popularity": 0} | dict(hits.collect())})
     return ranked.where(F.col("method") == "model").select("fid", "rank", "channel", "score")
 
 
@@ -92,7 +91,8 @@ def _best_in_block(
             yield _top(batch["fid"], candidates, learned, "model", k)
             yield _top(batch["fid"], candidates, popular, "popularity", k)
 
-    return lists.mapInArrow(rank, "fid bigint, method string, channel string, score double, rank int")
+    schema = "fid bigint, method string, channel string, score double, rank int"
+    return lists.mapInArrow(rank, schema)
 
 
 def _shared_matrix(shared: DataFrame, names: pa.Array, candidates: pa.Array) -> np.ndarray:

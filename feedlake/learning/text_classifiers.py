@@ -5,7 +5,6 @@ size whatever the vocabulary, and is hardly moved by wrong labels.
 """
 
 import json
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.clock import instant
 from feedlake.functions.text import has_letter, tokens
+from feedlake.learning.evaluation import report_evaluation
 from feedlake.operators.bounds import collect_at_most
 from feedlake.operators.feature_files import latest_features
 from feedlake.operators.ranking import once
@@ -24,8 +24,6 @@ from feedlake.operators.text_stages import UNDETERMINED
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _HASH_BUCKETS = 1 << 17
 _MAX_CLASSES = 500
 _SMOOTHING = 0.1
@@ -79,7 +77,7 @@ def categorise_later_casts(
     """Train on casts before `cutoff`, store the model at `path`, and categorise all later ones."""
     predicted = _train_and_predict(casts, feature_rows, "category", _subject_terms(), cutoff, path)
     result = predicted.select("hash", "label", F.col("predicted").cast("bigint"), "confidence")
-    return _with_accuracy_logged(result, "category")
+    return _evaluated(result, path)
 
 
 def label_later_languages(
@@ -89,7 +87,7 @@ def label_later_languages(
     predicted = _train_and_predict(casts, feature_rows, "lang", _spelling_terms(), cutoff, path)
     language = F.coalesce(F.when(has_letter("text"), F.col("predicted")), F.lit(UNDETERMINED))
     result = predicted.select("hash", "label", language.alias("predicted"))
-    return _with_accuracy_logged(result, "language")
+    return _evaluated(result, path)
 
 
 def accuracy_by_label(predictions: DataFrame) -> DataFrame:
@@ -101,7 +99,12 @@ def accuracy_by_label(predictions: DataFrame) -> DataFrame:
 
 
 def _train_and_predict(
-    casts: DataFrame, feature_rows: DataFrame, label: str, terms: Column, cutoff: datetime, path: str
+    casts: DataFrame,
+    feature_rows: DataFrame,
+    label: str,
+    terms: Column,
+    cutoff: datetime,
+    path: str,
 ) -> DataFrame:
     labels = latest_features(feature_rows, label).withColumnRenamed(label, "label")
     earlier = F.col("ts") < instant(cutoff)
@@ -112,11 +115,11 @@ def _train_and_predict(
     return TermClassifier.load(casts.sparkSession, path).predict(later.withColumn("terms", terms))
 
 
-def _with_accuracy_logged(predictions: DataFrame, what: str) -> DataFrame:
-    predictions = materialize(predictions, f"predicted-{what}")
-    for row in accuracy_by_label(predictions).orderBy(F.desc("num_casts")).take(_MAX_CLASSES):
-        label = "all" if row.label is None else row.label
-        log.info("%s %s: accuracy %.3f on %d later casts", what, label, row.accuracy, row.num_casts)
+def _evaluated(predictions: DataFrame, path: str) -> DataFrame:
+    predictions = materialize(predictions, "predictions")
+    commonest = accuracy_by_label(predictions).orderBy(F.desc("num_casts")).take(_MAX_CLASSES)
+    accuracy = {"all" if row.label is None else row.label: row.accuracy for row in commonest}
+    report_evaluation(predictions.sparkSession, path, {"accuracy": accuracy})
     return predictions
 
 
@@ -134,5 +137,5 @@ def _spelling_terms() -> Column:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
-    return hashing.transform(rows)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
+    return hashing.setBinary(True).transform(rows)

@@ -35,28 +35,12 @@ def fit_word_vectors(casts: DataFrame, path: str, vocabulary_size: int = VOCABUL
     bags = materialize(bags, "word-bags")
     uses = bags.select("root_parent_url", F.explode("words").alias("word"))
     counts = materialize(uses.groupBy("root_parent_url", "word").count(), "word-counts")
-    in_channel = F.when(F.col("root_parent_url").isNotNull(), F.col("count")).otherwise(0)
-    common = (
-        counts.groupBy("word")
-        .agg(F.sum("count").alias("anywhere"), F.sum(in_channel).alias("in_channels"))
-        .where(F.col("anywhere") >= _MIN_CASTS_PER_WORD)
-        .orderBy(F.desc("anywhere"), "word")
-        .limit(vocabulary_size)
-    )
-    vocabulary = common.toArrow()
-    words = vocabulary["word"].combine_chunks()
-    # A channel's bag has one entry per word, so it is never longer than the vocabulary.
-    channel_bags = (
-        counts.dropna()
-        .join(F.broadcast(common.select("word")), "word")
-        .groupBy("root_parent_url")
-        .agg(F.collect_list(F.struct("word", "count")).alias("bag"))
-        .selectExpr("bag.word AS words", "bag.count AS counts")
-    )
-    by_cast, _ = _analyse(bags.select("words"), words, vocabulary["anywhere"], CAST_DIMENSIONS)
-    by_channel, strengths = _analyse(
-        materialize(channel_bags, "channel-bags"), words, vocabulary["in_channels"], CHANNEL_DIMENSIONS
-    )
+    common = _common_words(counts, vocabulary_size)
+    channel_bags = materialize(_channel_bags(counts, common), "channel-bags")
+
+    words, anywhere, in_channels = (column.combine_chunks() for column in common.toArrow().columns)
+    by_cast, _ = _analyse(bags.select("words"), words, anywhere, CAST_DIMENSIONS)
+    by_channel, strengths = _analyse(channel_bags, words, in_channels, CHANNEL_DIMENSIONS)
     vectors = np.hstack([by_cast, by_channel * np.sqrt(strengths)]).astype(np.float32)
     model = pa.table({"word": words, "vector": from_matrix(vectors)})
     casts.sparkSession.createDataFrame(model).write.parquet(path)
@@ -87,14 +71,40 @@ def with_text_vector(casts: DataFrame, path: str) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.array_distinct(F.transform(tokens("text"), lambda word: F.xxhash64(word))).alias("words")
+    hashed = F.transform(tokens("text"), lambda word: F.xxhash64(word))
+    return F.array_distinct(hashed).alias("words")
+
+
+def _common_words(counts: DataFrame, size: int) -> DataFrame:
+    """The vocabulary: each `word` with its number of casts `anywhere` and `in_channels`."""
+    in_channel = F.when(F.col("root_parent_url").isNotNull(), F.col("count")).otherwise(0)
+    return (
+        counts.groupBy("word")
+        .agg(F.sum("count").alias("anywhere"), F.sum(in_channel).alias("in_channels"))
+        .where(F.col("anywhere") >= _MIN_CASTS_PER_WORD)
+        .orderBy(F.desc("anywhere"), "word")
+        .limit(size)
+    )
+
+
+def _channel_bags(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A channel's bag has one entry per word, so it is never longer than the vocabulary."""
+    return (
+        counts.dropna()
+        .join(F.broadcast(vocabulary.select("word")), "word")
+        .groupBy("root_parent_url")
+        .agg(F.collect_list(F.struct("word", "count")).alias("bag"))
+        .selectExpr("bag.word AS words", "bag.count AS counts")
+    )
 
 
 def _analyse(
-    bags: DataFrame, words: pa.Array, frequency: pa.ChunkedArray, dimensions: int
+    bags: DataFrame, words: pa.Array, frequency: pa.Array, dimensions: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's coordinates in the leading directions of a bag-by-word table, and the strength
-    of each direction. A bag has `words` and, unless each counts once, their `counts`."""
+    """Words' coordinates in the leading directions of a bag-by-word table, and their strengths.
+
+    A bag has `words` and, unless each counts once, their `counts`.
+    """
     frequency = frequency.to_numpy()
     scale = (frequency + _PRIOR_COUNT)[:, None] ** -0.5
     # The strongest direction of all says only how common a word is, and is taken out.

@@ -46,6 +46,12 @@ def with_target(events: DataFrame, casts: DataFrame, *columns: Column | str) ->
     return salted_join(events.distinct(), once(casts, "hash", *columns), "hash", hot=hot)
 
 
+def reactions_per_cast(reactions: DataFrame) -> DataFrame:
+    """`num_reactions`, of either kind, for each `hash` that has any."""
+    aimed = reactions.dropna(subset="target_hash").withColumnRenamed("target_hash", "hash")
+    return aimed.groupBy("hash").agg(F.count_distinct("reaction_id").alias("num_reactions"))
+
+
 def count_by_kind(events: DataFrame, *per: Column | str) -> DataFrame:
     """Distinct replies, likes and recasts for each `hash` aimed at and each value of `per`."""
     keyed = events.select("event_id", "kind", "hash", *per).distinct()

@@ -25,13 +25,12 @@ def check_rows(feature_rows: DataFrame) -> DataFrame:
 def validate_files(checked_rows: DataFrame) -> DataFrame:
     """Per file, the faults that `check_rows` found. One bad row makes a file invalid."""
     flags = ("bad_fid", "cut_fid", "bad_category", "bad_topic")
-    report = checked_rows.groupBy("batch_tag").agg(
+    return checked_rows.groupBy("batch_tag").agg(
         F.count("*").alias("num_rows"),
         *(F.count_if(flag).alias(flag) for flag in flags),
         F.min(F.when(F.col("is_bad"), F.col("row_id"))).alias("first_bad_row_id"),
         (~F.bool_or("is_bad")).alias("valid"),
     )
-    return report
 
 
 def coerce_rows(feature_rows: DataFrame) -> DataFrame:

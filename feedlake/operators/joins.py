@@ -17,7 +17,7 @@ from feedlake.session import shuffle_partitions
 HotKeys = dict[int, int]
 
 # A key with fewer rows is never worth splitting.
-MIN_HOT_ROWS = 2_000
+_MIN_HOT_ROWS = 2_000
 _SAMPLE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 16
 
@@ -30,7 +30,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """Ahead of a join, drop the rows that it cannot match, if that is possible without a shuffle."""
+    """Ahead of a join, drop the rows that it cannot match, if that takes no shuffle."""
     keys = wanted.select(on)
     return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else rows
 
@@ -47,21 +47,25 @@ def salted_join(
     if not hot:
         return many.join(few, on, how)
     pieces = _pieces(on, hot)
-    # The salt comes from the row's content, so a retried task sends each row where it went before.
+    # No randomness: a retried task sends each row where it went before. The partition number
+    # parts rows that are exact copies.
     hashable = [name for name, kind in many.dtypes if "map<" not in kind]
-    split = many.withColumn("_salt", F.pmod(F.hash(*hashable), pieces))
+    split = many.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
     replicated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return split.join(replicated, [on, "_salt"], how).drop("_salt")
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: str, num_rows: int | None = None) -> HotKeys:
     """The keys, null included, that would fill half a shuffle partition or more on their own.
 
-    There can be at most two per partition, however large the data.
+    There can be at most two per partition, however large the data. A caller who knows `num_rows`
+    spares small tables the search.
     """
+    if num_rows is not None and num_rows < _MIN_HOT_ROWS:
+        return {}
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.xxhash64(key).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().where(F.col("count") >= MIN_HOT_ROWS * _SAMPLE_FRACTION)
+    counts = sample.rollup("key").count().where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLE_FRACTION)
     largest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
     total = largest.pop(None, 0)
     partitions_filled = {key: count / total * partitions for key, count in largest.items()}

@@ -19,12 +19,16 @@ def run_bot_job(
     store: Store,
     tags: Iterable[str] | None = None,
     profiles_per_run: int = PROFILES_PER_RUN,
+    responses: DataFrame | None = None,
 ) -> None:
     """Process the given runs in order, by default all that have feed responses.
 
-    Finished runs are skipped, so a restart chooses nobody extra.
+    Finished runs are skipped, so a restart chooses nobody extra. `responses` stand in for the
+    warehouse's own, for instance those landed as files.
     """
-    responses, casts, bots = warehouse.tables("feed_responses", "casts", "bot_casts")
+    casts, bots = warehouse.tables("casts", "bot_casts")
+    if responses is None:
+        responses = warehouse.table("feed_responses")
     seed_trending(store, warehouse.table("trending_casts"))
     store.seed(PROFILES, warehouse.table("profiles"))
     pending = store.pending(PROFILE_CHOICES.name, tags_in(responses) if tags is None else tags)

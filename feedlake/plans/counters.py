@@ -68,8 +68,7 @@ def merge_late_counts(store: Store, casts: DataFrame, channels: DataFrame) -> No
     """
     late = _arrivals(casts.where(is_late()), channels, "num_late")
     merged = upsert(store.read(CHANNEL_ARRIVALS), late, ["batch_tag", "channel"], ["num_late"])
-    with store.transaction() as changes:
-        changes.replace(CHANNEL_ARRIVALS, merged)
+    store.replace(CHANNEL_ARRIVALS, merged)
 
 
 def repaired_history(store: Store) -> DataFrame:

@@ -20,9 +20,9 @@ PROFILE_CHOICES = Table(
     "profile_choices", "batch_tag string, rank int, fid bigint, num_casts bigint"
 )
 
-# The keys that the latest merge into a table inserted or updated.
-TRENDING_CHANGES = Table("trending_changes", "hash string, change string")
-PROFILE_CHANGES = Table("profile_changes", "fid bigint, change string")
+# The same two tables, showing also what the latest merge did to each row.
+MERGED_TRENDING_CASTS = Table(TRENDING_CASTS.name, TRENDING_CASTS.schema + ", change string")
+MERGED_PROFILES = Table(PROFILES.name, PROFILES.schema + ", change string")
 
 # The two-hourly job.
 WINDOW_SIZES = Table("window_sizes", "batch_tag string, num_rows bigint, passed boolean")

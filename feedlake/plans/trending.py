@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import feeds
 from feedlake.operators.feed_parsing import parse_responses
+from feedlake.operators.joins import prefilter
 from feedlake.operators.merge import new_rows, upsert
 from feedlake.operators.runs import tags_in, with_tags
 from feedlake.plans.tables import (
     FEED_DELIVERIES,
     FEED_QUARANTINE,
-    PROFILE_CHANGES,
+    MERGED_PROFILES,
+    MERGED_TRENDING_CASTS,
     PROFILES,
     TRENDING_CASTS,
-    TRENDING_CHANGES,
 )
 from feedlake.sources.batch_files import BatchFiles
 from feedlake.sources.scratch import cached
-from feedlake.sources.store import Store, Table
+from feedlake.sources.store import Store
 from feedlake.sources.warehouse import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -50,8 +51,10 @@ def ingest_trending(store: Store, responses: DataFrame, tags: Iterable[str] | No
     records = parse_responses(with_tags(responses, tags)).select(*needed)
     with cached(records) as parsed, store.transaction() as changes:
         changes.append(FEED_QUARANTINE, feeds.rejects(parsed).hint("rebalance"))
-        changes.append(FEED_DELIVERIES, feeds.delivery_counts(parsed))
-        changes.append(TRENDING_CASTS, new_rows(stored, feeds.first_sightings(parsed), "hash"))
+        _log_deliveries(changes.append(FEED_DELIVERIES, feeds.delivery_counts(parsed)))
+        # An hour's casts are few beside the table, which is then only scanned and not shuffled.
+        known = prefilter(stored, parsed, "hash")
+        changes.append(TRENDING_CASTS, new_rows(known, feeds.first_sightings(parsed), "hash"))
         changes.finish(TRENDING_CASTS.name, tags)
     log.info("ingested %d runs, %s to %s", len(tags), tags[0], tags[-1])
 
@@ -61,7 +64,7 @@ def refresh_trending_counts(store: Store, responses: DataFrame) -> None:
     stored = store.read(TRENDING_CASTS)
     latest = feeds.latest_sightings(parse_responses(responses))
     merged = upsert(stored, latest, ["hash"], update=feeds.ENGAGEMENT_COUNTS)
-    _commit_merge(store, merged, TRENDING_CASTS, TRENDING_CHANGES)
+    store.replace(MERGED_TRENDING_CASTS, merged)
 
 
 def refresh_profiles(store: Store, responses: DataFrame) -> None:
@@ -73,16 +76,10 @@ def refresh_profiles(store: Store, responses: DataFrame) -> None:
         update=["username", "follower_count", "updated_at"],
         only_if=F.col("old.updated_at") < F.col("new.updated_at"),
     )
-    _commit_merge(store, merged, PROFILES, PROFILE_CHANGES)
+    store.replace(MERGED_PROFILES, merged)
 
 
-def read_with_changes(store: Store, table: Table, change_log: Table, key: str) -> DataFrame:
-    """The table's keyed rows with the `change` that the latest merge made to each."""
-    keyed = store.read(table).where(F.col(key).isNotNull())
-    return keyed.join(store.read(change_log), key, "left").fillna("kept", ["change"])
-
-
-def _commit_merge(store: Store, merged: DataFrame, table: Table, change_log: Table) -> None:
-    with cached(merged), store.transaction() as changes:
-        changes.replace(table, merged)
-        changes.replace(change_log, merged.where(F.col("change") != "kept"))
+def _log_deliveries(deliveries: DataFrame) -> None:
+    totals = deliveries.groupBy("provider").sum("num_records", "num_well_formed", "num_kept")
+    for row in totals.where(F.col("provider").isin(*feeds.PROVIDERS)).collect():
+        log.info("%s sent %d records: %d well-formed, %d left after de-duplication", *row)

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import WINDOW, hour_of_tag, window_tag
-from feedlake.operators.feature_files import category_activity, check_rows, coerce_rows, validate_files
+from feedlake.operators.feature_files import (
+    category_activity,
+    check_rows,
+    coerce_rows,
+    validate_files,
+)
 from feedlake.operators.runs import scheduled_runs, tags_in, with_tags
 from feedlake.plans import landing, tables
 from feedlake.plans.casts_job import CastsJob
@@ -62,9 +67,8 @@ def casts_window_landing(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("rows_landed"), F.count("parent_hash").alias("replies_landed")
     )
     start = hour_of_tag("batch_tag")
-    bounded = sizes.select(
-        "batch_tag", start.alias("ts_from"), (start + F.lit(WINDOW)).alias("ts_to"), "num_rows", "passed"
-    )
+    bounds = start.alias("ts_from"), (start + F.lit(WINDOW)).alias("ts_to")
+    bounded = sizes.select("batch_tag", *bounds, "num_rows", "passed")
     return bounded.join(landed, "batch_tag", "left").fillna(0)
 
 

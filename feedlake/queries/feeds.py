@@ -41,7 +41,7 @@ def trending_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, store = Warehouse(spark, folder), Store.scratch(spark)
     trending.seed_trending(store, warehouse.table("trending_casts"))
     trending.refresh_trending_counts(store, warehouse.table("feed_responses"))
-    merged = trending.read_with_changes(store, tables.TRENDING_CASTS, tables.TRENDING_CHANGES, "hash")
+    merged = store.read(tables.MERGED_TRENDING_CASTS).dropna(subset="hash")
     return merged.select("hash", "change", "ts", "fid", "username", *feeds.ENGAGEMENT_COUNTS)
 
 
@@ -50,7 +50,7 @@ def profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, store = Warehouse(spark, folder), Store.scratch(spark)
     store.seed(tables.PROFILES, warehouse.table("profiles"))
     trending.refresh_profiles(store, warehouse.table("feed_responses"))
-    return trending.read_with_changes(store, tables.PROFILES, tables.PROFILE_CHANGES, "fid")
+    return store.read(tables.MERGED_PROFILES)
 
 
 def feed_landing_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ def run_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's feature file against its casts: missing, stray, repeated and conflicting rows."""
-    casts, feature_rows, job_runs = Warehouse(spark, folder).tables("casts", "feature_rows", "job_runs")
+    warehouse = Warehouse(spark, folder)
+    casts, feature_rows, job_runs = warehouse.tables("casts", "feature_rows", "job_runs")
     scheduled = scheduled_runs(job_runs)
     runs = {*scheduled, *runs_of_files(feature_rows, scheduled)}
     return audits.reconcile_features(casts, feature_rows, list(runs))
@@ -81,7 +82,7 @@ def bot_channel_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engagement_maturity_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """How fast likes, recasts and replies come in, to judge the three-day wait."""
+    """How fast likes, recasts and replies come in, and so whether three days are enough."""
     return engagement.maturity_curve(*Warehouse(spark, folder).tables("casts", "reactions"))
 
 

@@ -64,7 +64,8 @@ def stream_running_counters(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, root = Warehouse(spark, folder), scratch_folder(spark, "stream")
     Store(spark, root).seed(tables.SCHEDULED_ACTIONS, warehouse.table("scheduled_actions"))
     casts = Replay.of(warehouse.raw("casts"))
-    play(ingest.count_casts(casts.stream, *warehouse.tables("channels", "feature_rows"), root), casts)
+    channels, feature_rows = warehouse.tables("channels", "feature_rows")
+    play(ingest.count_casts(casts.stream, channels, feature_rows, root), casts)
     return Store(spark, root).read(tables.SCHEDULED_ACTIONS)
 
 
@@ -75,7 +76,8 @@ def stream_cast_categories(spark: SparkSession, folder: str) -> DataFrame:
     casts = Replay.of(warehouse.raw("casts"))
     # Embeddings carry no time, so they come in an order that has nothing to do with their casts.
     embeddings = Replay.of(warehouse.raw("cast_embeddings"), F.hash("hash"))
-    play(categories.count_categories(casts.stream, embeddings.stream, model, root), casts, embeddings)
+    job = categories.count_categories(casts.stream, embeddings.stream, model, root)
+    play(job, casts, embeddings)
     return categories.category_window_counts(Store(spark, root))
 
 

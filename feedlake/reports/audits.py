@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.cells import whole_number
 from feedlake.functions.clock import HOUR, WINDOW_HOURS, hour_of, is_late, tag_of, window_of
+from feedlake.operators.feature_files import coerce_rows
 from feedlake.operators.joins import lookup
 from feedlake.operators.ranking import once
 from feedlake.operators.runs import Run, assign_runs, runs_frame
@@ -48,9 +48,8 @@ def run_coverage(casts: DataFrame, job_runs: DataFrame) -> DataFrame:
 def reconcile_features(casts: DataFrame, feature_rows: DataFrame, runs: list[Run]) -> DataFrame:
     """Per run, how its feature file differs from the casts of its two hours."""
     expected = assign_runs(casts, runs).select("batch_tag", "hash", F.lit(False).alias("in_file"))
-    listed = feature_rows.select(
-        "batch_tag", "hash", F.lit(True).alias("in_file"), whole_number("category").alias("category")
-    )
+    typed = coerce_rows(feature_rows)
+    listed = typed.select("batch_tag", "hash", F.lit(True).alias("in_file"), "category")
     rows = expected.unionByName(listed, allowMissingColumns=True)
     per_cast = rows.groupBy("batch_tag", "hash").agg(
         F.bool_or(~F.col("in_file")).alias("expected"),
@@ -72,7 +71,7 @@ def reconcile_features(casts: DataFrame, feature_rows: DataFrame, runs: list[Run
 
 def unresolved_urls(casts: DataFrame, channels: DataFrame) -> DataFrame:
     """The channel URLs that match no channel exactly, with their volume and a likely channel."""
-    posted = casts.select("hash", "fid", "ts", F.col("parent_url").alias("url")).dropna(subset="url")
+    posted = casts.selectExpr("hash", "fid", "ts", "parent_url AS url").dropna(subset="url")
     unknown = lookup(posted, channels.select("url"), "url", "left_anti")
     volumes = unknown.distinct().groupBy("url").agg(
         F.count("*").alias("num_casts"),

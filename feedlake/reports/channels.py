@@ -19,11 +19,13 @@ def activity_spikes(
     """Each channel's windows, flagged if `factor` times as busy as its mean over the day before."""
     counts = channel_activity(casts, channels, window_of("ts").alias("window_start"))
     in_order = Window.partitionBy("channel").orderBy(hour_number("window_start"))
-    prior = F.coalesce(F.sum("num_casts").over(in_order.rangeBetween(-_BASELINE_HOURS, -1)), F.lit(0))
+    day_before = in_order.rangeBetween(-_BASELINE_HOURS, -1)
+    prior = F.coalesce(F.sum("num_casts").over(day_before), F.lit(0))
     scaled = F.col("num_casts") * (_BASELINE_HOURS // WINDOW_HOURS)
     is_spike = (F.col("num_casts") >= min_casts) & (scaled >= factor * F.col("prior_casts"))
     compared = counts.select("channel", "window_start", "num_casts", prior.alias("prior_casts"))
-    return compared.withColumns({"ratio": F.try_divide(scaled, "prior_casts"), "is_spike": is_spike})
+    ratio = F.try_divide(scaled, "prior_casts")
+    return compared.withColumns({"ratio": ratio, "is_spike": is_spike})
 
 
 def category_mix(casts: DataFrame, channels: DataFrame, feature_rows: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def category_mix(casts: DataFrame, channels: DataFrame, feature_rows: DataFrame)
 
 def author_overlap(casts: DataFrame, channels: DataFrame, k: int = 5) -> DataFrame:
     """For each channel, the `k` others whose authors have the highest Jaccard with its own."""
-    uses = with_every_channel(casts.select("hash", "fid", "parent_url"), channels, "parent_url")
+    uses = with_every_channel(casts.select("fid", "parent_url"), channels, "parent_url")
     either = F.col("num_authors") + F.col("other_num_authors") - F.col("num_shared")
     pairs = with_channel_sizes(shared_authors(uses))
     scored = pairs.withColumn("jaccard", F.col("num_shared") / either)
@@ -78,8 +80,8 @@ def threshold_crossings(
     steps = gains.select("watch", F.struct("batch_tag", gained.alias("gained")).alias("step"))
     timelines = steps.groupBy("watch").agg(F.collect_set("step").alias("steps"))
     enough = F.filter("steps", lambda step: F.col("count_casts") + step["gained"] >= threshold)
-    crossed = salted_join(watching, timelines, "watch", "left").withColumn("at", F.array_min(enough))
-    return crossed.select(
+    followed = salted_join(watching, timelines, "watch", "left")
+    return followed.withColumn("at", F.array_min(enough)).select(
         "id",
         F.col("at.batch_tag").alias("crossed_tag"),
         (F.col("count_casts") + F.col("at.gained")).alias("count_at_crossing"),

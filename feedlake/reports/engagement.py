@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.clock import ENGAGEMENT_WAIT, HOUR, hour_of
+from feedlake.functions.clock import ENGAGEMENT_WAIT, hour_of
 from feedlake.operators.channels import resolve_channels, with_every_channel
-from feedlake.operators.engagement import all_events, reaction_events, with_target
+from feedlake.operators.engagement import (
+    all_events,
+    reaction_events,
+    reactions_per_cast,
+    with_target,
+)
 from feedlake.operators.joins import lookup
 from feedlake.operators.ranking import first_per_key, once, top_k
 
 
 def hourly_top(casts: DataFrame, reactions: DataFrame, k: int = 10) -> DataFrame:
     """The `k` casts with the most reactions and replies in each clock hour."""
-    events = all_events(casts, reactions)
-    distinct = events.select("event_id", "hash", "fid", hour_of("ts").alias("hour_start")).distinct()
+    events = all_events(casts, reactions).withColumn("hour_start", hour_of("ts"))
+    distinct = events.select("event_id", "hash", "fid", "hour_start").distinct()
     scores = distinct.groupBy("hash", "hour_start").agg(
         F.count("*").alias("score"), F.count_distinct("fid").alias("num_users")
     )
@@ -70,9 +75,7 @@ def author_summary(
     casts: DataFrame, reactions: DataFrame, channels: DataFrame, profiles: DataFrame
 ) -> DataFrame:
     """Per author: activity, favourite channel, and reactions given and received."""
-    received = reactions.groupBy(F.col("target_hash").alias("hash")).agg(
-        F.count_distinct("reaction_id").alias("received")
-    )
+    received = reactions_per_cast(reactions)
     is_reply = F.col("parent_hash").isNotNull().alias("is_reply")
     posted = once(casts, "hash", "fid", "ts", is_reply).join(received, "hash", "left")
     activity = posted.groupBy("fid").agg(
@@ -80,7 +83,7 @@ def author_summary(
         F.count_if("is_reply").alias("num_replies"),
         F.count_distinct(F.to_date("ts")).alias("active_days"),
         F.max("ts").alias("last_ts"),
-        F.sum("received").alias("reactions_received"),
+        F.sum("num_reactions").alias("reactions_received"),
     )
     given = reactions.groupBy("fid").agg(F.count_distinct("reaction_id").alias("reactions_given"))
     profiled = profiles.select("fid", F.lit(True).alias("has_profile"))

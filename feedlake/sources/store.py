@@ -66,8 +66,12 @@ class Store:
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first contents. Does nothing once the table exists."""
         if not self.has(table):
-            with self.transaction() as changes:
-                changes.replace(table, rows)
+            self.replace(table, rows)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Swap a table's contents in a commit of its own."""
+        with self.transaction() as changes:
+            changes.replace(table, rows)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:

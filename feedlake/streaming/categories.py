@@ -38,7 +38,7 @@ def count_categories(
         F.min(F.when(~is_cast, F.col("batch"))).alias("vector_batch"),
         F.max("batch").alias("this_batch"),
     )
-    completed = pairs.dropna().where(F.greatest("cast_batch", "vector_batch") == F.col("this_batch"))
+    completed = pairs.dropna().where("greatest(cast_batch, vector_batch) = this_batch")
     return transactional_sink(completed, root, "count_categories", _add_to_totals)
 
 

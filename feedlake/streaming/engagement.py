@@ -42,7 +42,8 @@ def count_engagement(casts: DataFrame, reactions: DataFrame, root: str) -> DataS
 
     def arrivals(rows: DataFrame) -> DataFrame:
         kept = rows.where(F.col("hash").isNotNull() & in_time)
-        return kept.withColumn("arrival", to_zoned("received_at")).withWatermark("arrival", "1 second")
+        timed = kept.withColumn("arrival", to_zoned("received_at"))
+        return timed.withWatermark("arrival", "1 second")
 
     # Copies of a row share their arrival time, so only the newest rows need remembering.
     events = arrivals(posts).unionByName(arrivals(aimed))
@@ -62,8 +63,9 @@ def _apply(batch: DataFrame, store: Store, changes: Transaction) -> None:
     reactions_from = _earliest_to_come(changes, "reaction_arrivals", latest.get(False))
 
     posted = batch.where(is_cast).select("hash", "fid", "ts", F.lit(0), F.lit(0))
+    reacted = batch.where(~is_cast).select("hash", "kind", "ts")
     casts = store.read(OPEN_CASTS).union(posted)
-    reactions = store.read(WAITING_REACTIONS).union(batch.where(~is_cast).select("hash", "kind", "ts"))
+    reactions = store.read(WAITING_REACTIONS).union(reacted)
     targets = casts.select("hash", F.col("ts").alias("posted_at"))
     with cached(salted_join(reactions, targets, "hash", "left")) as matched:
         may_still_match = F.col("posted_at").isNull() & (F.col("ts") >= casts_from)

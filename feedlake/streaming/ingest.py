@@ -12,6 +12,7 @@ from feedlake.functions.clock import is_late, window_tag
 from feedlake.operators.channels import resolve_channels
 from feedlake.operators.feature_files import latest_features
 from feedlake.operators.feed_parsing import deal_out
+from feedlake.operators.joins import prefilter
 from feedlake.operators.merge import new_rows
 from feedlake.operators.runs import tags_in, with_tags
 from feedlake.plans.counters import raise_counters
@@ -75,13 +76,15 @@ def count_casts(
         fresh = changes.append(COUNTED_CASTS, fresh)
         num_casts = F.count("*").alias("num_casts")
         per_url = fresh.groupBy("parent_url").agg(num_casts)
-        categories = latest_features(feature_rows.join(fresh, "hash", "left_semi"), "category")
+        categories = latest_features(prefilter(feature_rows, fresh, "hash"), "category")
+        categorised = fresh.join(categories, "hash")
         with (
             cached(resolve_channels(per_url, channels, "parent_url")) as per_channel,
-            cached(categories.groupBy("category").agg(num_casts)) as per_category,
+            cached(categorised.groupBy("category").agg(num_casts)) as per_category,
         ):
             actions = raise_counters(store.read(SCHEDULED_ACTIONS), per_channel, "channel")
             changes.replace(SCHEDULED_ACTIONS, raise_counters(actions, per_category, "category"))
 
-    tagged = cleaned(casts, "casts").select("hash", window_tag("ts").alias("batch_tag"), "parent_url")
+    tag = window_tag("ts").alias("batch_tag")
+    tagged = cleaned(casts, "casts").select("hash", tag, "parent_url")
     return transactional_sink(tagged, root, "count_casts", apply)

@@ -213,10 +213,8 @@ def _trending(chance: random.Random, hashes: list[str]) -> list[dict]:
 def _actions(chance: random.Random) -> list[dict]:
     channels = [None, "unknown", *(id for id, _ in CHANNELS)]
     counts = [None, -500, 0, 0, 60, 99, 100, 2**31 - 1]
-    return [
-        action(n, chance.choice(channels), chance.choice([None, -1, 1, 2, 9]), chance.choice(counts))
-        for n in range(-5, 150)
-    ]
+    categories = [None, -1, 1, 2, 9]
+    return [action(n, *map(chance.choice, (channels, categories, counts))) for n in range(-5, 150)]
 
 
 def _job_runs(chance: random.Random) -> list[tuple]:

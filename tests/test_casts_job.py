@@ -64,8 +64,8 @@ def assert_noon_was_processed_once(spark, root):
     assert rows_of(store.read(tables.CATEGORY_COUNTS), "category") == [(None,), (4,)]
     figures = rows_of(store.read(tables.BOT_CASTS), "id", "num_replies", "num_likes", "num_recasts")
     assert figures == [(1, 0, 1, 0), (2, 50, 50, 50)]
-    labels = rows_of(label_files(spark, root).read(), "hash", "label")
-    assert labels == [("a", "in_channel"), ("a", "question"), ("b", "reply"), ("b", "uncategorised")]
+    labels = [("a", "in_channel"), ("a", "question"), ("b", "reply"), ("b", "uncategorised")]
+    assert rows_of(label_files(spark, root).read(), "hash", "label") == labels
 
 
 def test_a_job_that_stops_before_every_commit_still_has_each_effect_once(spark, warehouse, store):

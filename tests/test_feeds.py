@@ -63,7 +63,8 @@ def outcomes(spark, cases):
     """For each (path, value, column): that column of the altered record, or that it is dropped."""
     body = response(1, [altered(path, value) for path, value, _ in cases])
     parsed = parse_responses(frame(spark, "feed_responses", [body])).orderBy("pos").collect()
-    return [DROPPED if row.defect else row[case[2]] for row, case in zip(parsed, cases, strict=True)]
+    assert len(parsed) == len(cases)
+    return [DROPPED if row.defect else row[column] for row, (*_, column) in zip(parsed, cases)]
 
 
 def test_an_absent_key_and_a_null_one_are_told_apart(spark):

@@ -30,7 +30,8 @@ def solved_pagerank(edges):
 
 def assert_is_pagerank(ranks, edges):
     rows = ranks.collect()
-    assert {row.fid: row.influence for row in rows} == pytest.approx(solved_pagerank(edges), rel=1e-3)
+    found = {row.fid: row.influence for row in rows}
+    assert found == pytest.approx(solved_pagerank(edges), rel=1e-3)
     engagers = Counter(author for _, author, _ in edges)
     assert all(row.num_engagers == engagers[row.fid] for row in rows)
 
@@ -70,7 +71,8 @@ def test_components_of_a_long_chain_a_large_star_and_a_pair(spark):
 def test_reach_goes_one_way_and_takes_the_lowest_author_of_the_shortest_path(spark):
     chain = [(n + 1, n, 1) for n in range(18)]
     others = [(50, 1, 1), (50, -1, 1), (-1, 0, 1), (0, 99, 1)]
-    reached = hops_from(frame(spark, "fid bigint", [(0,), (0,), (77,)]), frame(spark, EDGES, chain + others))
+    sources = frame(spark, "fid bigint", [(0,), (0,), (77,)])
+    reached = hops_from(sources, frame(spark, EDGES, chain + others))
     along_chain = [(n, n, n - 1) for n in range(1, 19)]
     assert rows_of(reached) == [(-1, 1, 0), (0, 0, None), *along_chain, (50, 2, -1), (77, 0, None)]
 

@@ -91,7 +91,8 @@ def test_first_day_reactions_beat_a_constant_without_later_data(spark, sample_fo
     casts, reactions = Warehouse(spark, sample_folder).tables("casts", "reactions")
     earlier = reactions.where(F.col("ts") < instant(AFTER))
     blind = outcomes.predict_first_day(casts, earlier, AFTER, str(tmp_path))
-    assert dict(rows_of(blind, "hash", "predicted")) == pytest.approx(predictions.predicted.to_dict())
+    expected = pytest.approx(predictions.predicted.to_dict())
+    assert dict(rows_of(blind, "hash", "predicted")) == expected
 
 
 def test_trending_casts_get_higher_chances(spark, sample_folder):
@@ -115,7 +116,8 @@ def test_suggestions_are_new_and_beat_the_most_popular_channels(spark, sample_fo
     assert all(len(suggested[fid] & authors.keys() - own) == 5 for fid, own in earlier.items())
     baseline = {fid: [c for c in popular if c not in own][:5] for fid, own in earlier.items()}
     ours, theirs = (
-        sum(not later[fid].isdisjoint(lists[fid]) for fid in earlier) for lists in (suggested, baseline)
+        sum(not later[fid].isdisjoint(lists[fid]) for fid in earlier)
+        for lists in (suggested, baseline)
     )
     assert ours >= 1.5 * theirs
 
@@ -131,7 +133,8 @@ def test_suggestions_are_the_same_when_the_model_goes_out_in_blocks(spark):
 
 def test_the_forecast_on_a_later_day(spark, sample_folder):
     table = models.learned_channel_forecast(spark, sample_folder).toPandas()
-    assert (table.groupby("channel").window_start.nunique() == 12).all() and table.forecast.min() >= 0
+    assert (table.groupby("channel").window_start.nunique() == 12).all()
+    assert table.forecast.min() >= 0
     assert root_mean_square(table.forecast - table.actual) <= 0.85 * root_mean_square(table.actual)
 
 
@@ -200,7 +203,8 @@ def test_texts_on_one_subject_lie_close_without_sharing_a_word(spark, warehouse_
     casts = []
     for n in range(1_500):
         subject, language = n % 5, "ab"[n % 2]
-        words = [f"{language}{subject}w{word}" for word in random.choice(30, 5)] + [f"{language}the"]
+        words = [f"{language}{subject}w{word}" for word in random.choice(30, 5)]
+        words.append(f"{language}the")
         channel = f"u{subject}{n % 3}" if n % 4 else None
         casts.append(cast(f"h{n}", text=" ".join(words), root_parent_url=channel))
     probes = {"one": "a0w1 a0w2", "same": "a0w3 a0w4", "translated": "b0w5 b0w6"}

@@ -18,7 +18,7 @@ def test_a_text_vector_is_the_sum_of_the_vectors_of_its_tokens(spark, awkward_fo
     tokens = {
         hash: regex.findall(r"[\p{L}\p{Nd}]+", (text or "").lower()) for hash, text in texts.items()
     }
-    alone = frame(spark, "text string", list({(word,) for each in tokens.values() for word in each}))
+    alone = frame(spark, "text string", [(word,) for word in set().union(*tokens.values())])
     position = {row.text: row.embedding.index(1) for row in with_token_vector(alone).collect()}
     embedded = embed_text(spark, awkward_folder).collect()
     assert sorted(row.hash for row in embedded) == sorted(texts)

@@ -1,4 +1,4 @@
-"""Streams give the same result however they are cut, replayed or restarted, and free their state."""
+"""Streams give the same result however they are cut or restarted, and free their state."""
 
 from contextlib import suppress
 from unittest.mock import patch
@@ -83,7 +83,8 @@ def test_closed_windows_leave_the_state_but_stay_in_the_table(spark, store):
     rows = [cast(f"h{n}", NOON + 2 * n * HOUR, parent_url="u") for n in range(30)]
     casts = Replay.of(frame(spark, "casts", rows), instalments=1)
     casts.deliver(0)
-    query = windows.count_channel_windows(casts.stream, store.root).trigger(availableNow=True).start()
+    job = windows.count_channel_windows(casts.stream, store.root)
+    query = job.trigger(availableNow=True).start()
     query.awaitTermination()
     assert [state.numRowsTotal <= 3 for state in query.lastProgress.stateOperators] == [True, True]
     assert windows.channel_window_counts(spark, store.root).count() == 30
