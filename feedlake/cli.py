@@ -20,11 +20,14 @@ from feedlake.session import build_session
 from feedlake.sources.database import Database
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
+from feedlake.streaming.inbox import Inbox
+from feedlake.streaming.jobs import JOB_NAMES, StreamJobs
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 _FOLDERS = {
     "warehouse": "folder with the input tables",
+    "inbox": "folder in which files arrive, with a subfolder per table",
     "store": "folder in which the job keeps its tables and files",
 }
 
@@ -70,6 +73,16 @@ def sync_database(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def stream(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a streaming job on what has arrived since it last stopped, or keep it running."""
+    warehouse, inbox = Warehouse(spark, options.warehouse), Inbox(spark, options.inbox)
+    jobs = StreamJobs(warehouse, inbox.stream, Store(spark, options.store))
+    job = getattr(jobs, options.name)()
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job.trigger(**trigger).start().awaitTermination()
+    return True
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a report, model or trial of a job by name."""
     result = QUERIES[options.name](spark, options.warehouse)
@@ -107,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     add(publish_features, "store").add_argument("--tags", nargs="+", required=True)
     add(sync_database, "store").add_argument("--jdbc-url", required=True)
 
+    live = add(stream, "warehouse", "inbox", "store")
+    live.add_argument("name", choices=JOB_NAMES)
+    live.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
+
     purposes = {name: run.__doc__.splitlines()[0] for name, run in QUERIES.items()}
     listing = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
     named = add(query, "warehouse", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.graph.edges import both_ways
-from feedlake.operators.joins import HotKeys, find_hot_keys, salted_join
+from feedlake.operators.joins import repeated_join, salted_join
 from feedlake.sources.scratch import materialize
 
 # If all users moved at once, neighbours would swap communities for ever.
@@ -22,27 +22,21 @@ def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
     That is the share of the user's ties, by strength, that stay within the community.
     """
     ties = materialize(_ties(edges), "ties")
-    hubs = find_hot_keys(ties, "fid")
     degrees = ties.groupBy("fid").agg(F.sum("strength").alias("degree"))
     members = materialize(degrees.withColumn("community", F.col("fid")), "communities")
     total_degree = members.agg(F.sum("degree")).first()[0] or 1
     # A tie of no strength to oneself keeps a user's own community among the candidates.
     selves = members.selectExpr("fid", "fid AS neighbour", "0L AS strength", "degree")
-    ties = salted_join(ties, members.drop("community"), "fid", hot=hubs).unionByName(selves)
-    ties = materialize(ties, "ties")
-    for sweep in range(sweeps):
-        # Users who sit this sweep out see only the tie to themselves, and so stay where they are.
-        seen = ties.where((F.col("fid") == F.col("neighbour")) | _may_move(sweep))
-        moved = _best_option(_options(members, seen, hubs), total_degree)
-        members = materialize(moved, "communities")
-
-    names = members.groupBy("community").agg(
-        F.min("fid").alias("community_fid"), F.count("*").alias("community_size")
-    )
-    own = _options(members, ties, hubs).where("is_own")
-    named = salted_join(own, names, "community", hot=find_hot_keys(members, "community"))
-    inside_share = (F.col("pull") / F.col("degree")).alias("inside_share")
-    return named.select("fid", "community_fid", "community_size", inside_share)
+    ties = salted_join(ties, members.drop("community"), "fid").unionByName(selves)
+
+    with repeated_join(materialize(ties, "ties"), "neighbour") as with_ties:
+        for sweep in range(sweeps):
+            votes = with_ties(_as_neighbours(members))
+            # Users who sit this sweep out see only the tie to themselves, and so stay put.
+            options = _options(votes.where(F.expr("fid = neighbour") | _may_move(sweep)))
+            members = materialize(_best_option(options, total_degree), "communities")
+        own = _options(with_ties(_as_neighbours(members))).where("is_own")
+        return _named(materialize(own, "communities"))
 
 
 def _ties(edges: DataFrame) -> DataFrame:
@@ -58,13 +52,15 @@ def _may_move(sweep: int) -> Column:
     return draw < _SHARE_MOVING
 
 
-def _options(members: DataFrame, ties: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Per user and neighbouring community: the `pull` of their ties to it, and its `volume`."""
+def _as_neighbours(members: DataFrame) -> DataFrame:
+    """Each `neighbour` with their community and its `volume`, the sum of its members' degrees."""
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    neighbours = salted_join(members, volumes, "community").selectExpr(
-        "fid AS neighbour", "community", "volume"
-    )
-    votes = salted_join(ties, neighbours, "neighbour", hot=hubs)
+    placed = salted_join(members, volumes, "community")
+    return placed.selectExpr("fid AS neighbour", "community", "volume")
+
+
+def _options(votes: DataFrame) -> DataFrame:
+    """Per user and neighbouring community, the `pull` of their ties to it."""
     return votes.groupBy("fid", "degree", "community", "volume").agg(
         F.sum("strength").alias("pull"), F.expr("bool_or(fid = neighbour)").alias("is_own")
     )
@@ -76,3 +72,12 @@ def _best_option(options: DataFrame, total_degree: int) -> DataFrame:
     tie_break = "if(is_own, 1, hash(community) / 2147483648) / 1000"
     best = F.expr(f"max_by(community, {gain} + {tie_break})").alias("community")
     return options.groupBy("fid", "degree").agg(best)
+
+
+def _named(own: DataFrame) -> DataFrame:
+    names = own.groupBy("community").agg(
+        F.min("fid").alias("community_fid"), F.count("*").alias("community_size")
+    )
+    inside_share = (F.col("pull") / F.col("degree")).alias("inside_share")
+    named = salted_join(own, names, "community")
+    return named.select("fid", "community_fid", "community_size", inside_share)

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.graph.edges import both_ways
-from feedlake.operators.joins import HotKeys, find_hot_keys, salted_join
+from feedlake.operators.joins import HotKeys, find_hot_keys, repeated_join, salted_join
 from feedlake.sources.scratch import materialize
 
+# Following leaders to their own leaders, and letting the same nodes win a few passes in a row,
+# collapses a social graph in about three passes instead of nine.
+_SHORTCUTS = 2
+_PASSES_PER_HASH = 3
 _LAYERS_PER_MERGE = 16
 
 
@@ -35,7 +39,7 @@ def components(pairs: DataFrame) -> DataFrame:
     into the node with the lowest hash among itself and its neighbours. The graph shrinks by a
     constant factor each time, so even one long chain takes only a logarithmic number of passes.
     """
-    return _components(pairs, pairs.count(), seed=0)
+    return _components(pairs, pairs.count(), level=0)
 
 
 def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -44,32 +48,36 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     `via_fid` is the lowest author one hop nearer who reaches the user.
     """
     edges = materialize(edges.select(F.col("user").alias("fid"), "author"), "reach-edges")
-    hot = find_hot_keys(edges, "author")
     start = sources.selectExpr("fid", "0 AS hops", "CAST(NULL AS bigint) AS via_fid").distinct()
     reached = frontier = materialize(start, "reach")
-    for hops in itertools.count(1):
-        authors = frontier.select(F.col("fid").alias("author"))
-        offers = salted_join(edges, authors, "author", "left_semi", hot).groupBy("fid").agg(
-            F.lit(hops).alias("hops"), F.min("author").alias("via_fid")
-        )
-        frontier = materialize(offers.join(reached, "fid", "left_anti"), "reach")
-        if frontier.isEmpty():
-            return reached
-        reached = reached.union(frontier)
-        if hops % _LAYERS_PER_MERGE == 0:
-            reached = materialize(reached, "reach")
-
-
-def _components(pairs: DataFrame, num_pairs: int, seed: int) -> DataFrame:
+    with repeated_join(edges, "author") as with_engagers:
+        for hops in itertools.count(1):
+            engagers = with_engagers(frontier.selectExpr("fid AS author")).groupBy("fid")
+            offers = engagers.agg(F.lit(hops).alias("hops"), F.min("author").alias("via_fid"))
+            frontier = materialize(offers.join(reached, "fid", "left_anti"), "reach")
+            if frontier.isEmpty():
+                return reached
+            reached = reached.union(frontier)
+            if hops % _LAYERS_PER_MERGE == 0:
+                reached = materialize(reached, "reach")
+
+
+def _components(pairs: DataFrame, num_pairs: int, level: int) -> DataFrame:
+    leaders = materialize(_leaders(pairs, seed=level // _PASSES_PER_HASH), "leaders")
+    for _ in range(_SHORTCUTS):
+        leaders = materialize(_follow(leaders, leaders, num_pairs), "leaders")
     hubs = find_hot_keys(both_ways(pairs, "low", "high"), "fid", num_pairs)
-    leaders = materialize(_leaders(pairs, seed), "leaders")
     contracted = materialize(_contract(pairs, leaders, hubs), "contracted")
     if not (remaining := contracted.count()):
         return leaders
-    merged = _components(contracted, remaining, seed + 1).toDF("component", "merged_into")
-    crowded = find_hot_keys(leaders, "component", num_pairs)
-    labelled = salted_join(leaders, merged, "component", "left", crowded)
-    return labelled.select("fid", F.coalesce("merged_into", "component").alias("component"))
+    return _follow(leaders, _components(contracted, remaining, level + 1), num_pairs)
+
+
+def _follow(members: DataFrame, onward: DataFrame, num_pairs: int) -> DataFrame:
+    """Move members to wherever `onward` puts the node that names their component."""
+    crowded = find_hot_keys(members, "component", num_pairs)
+    moved = salted_join(members, onward.toDF("component", "next"), "component", "left", crowded)
+    return moved.select("fid", F.coalesce("next", "component").alias("component"))
 
 
 def _leaders(pairs: DataFrame, seed: int) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.joins import HotKeys, find_hot_keys, salted_join
+from feedlake.operators.joins import Join, repeated_join, salted_join
 from feedlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -22,33 +22,37 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
     lost, and the spread of the residuals bounds every user's relative error.
     """
     edges = materialize(edges, "influence-edges")
-    hot = find_hot_keys(edges, "user")
     users = materialize(_degrees(edges), "influence-users")
-    share = (damping * F.col("weight") / F.col("given")).alias("share")
-    flows = salted_join(edges, users.withColumnRenamed("fid", "user"), "user", hot=hot)
-    is_engaged = F.col("num_engagers") > 0
-    flows = materialize(flows.select("user", "author", share, is_engaged.alias("varies")), "flows")
-    base = 1 + F.sum(F.when(~F.col("varies"), F.col("share")).otherwise(0))
-    ranks = flows.groupBy(F.col("author").alias("fid")).agg(base.alias("base"), base.alias("rank"))
-
-    grant = 1.0
-    for number in range(1, _MAX_PASSES + 1):
-        ranks = materialize(_next_ranks(ranks, flows.where("varies"), grant, hot), "influence")
-        low, high, mean = ranks.selectExpr(
-            "min(residual / base)", "max(residual / base)", "sum(residual) / sum(base)"
-        ).first()
-        if mean is None or max(high, 0) - min(low, 0) <= tolerance * (grant - high):
-            log.info("influence converged after %d passes", number)
-            break
-        grant -= mean
-    else:
-        raise RuntimeError(f"influence has not converged after {_MAX_PASSES} passes")
-
+    flows = salted_join(edges, users.withColumnRenamed("fid", "user"), "user").select(
+        "user",
+        "author",
+        (damping * F.col("weight") / F.col("given")).alias("share"),
+        (F.col("num_engagers") > 0).alias("varies"),
+    )
+    ranks, grant = _converge(materialize(flows, "influence-flows"), tolerance)
     everyone = users.join(ranks, "fid", "left").fillna(grant, "rank")
     total = everyone.agg(F.sum("rank")).first()[0]
     return everyone.select("fid", "num_engagers", (F.col("rank") / total).alias("influence"))
 
 
+def _converge(flows: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """The `rank` of all who are engaged with, and the grant that it belongs to."""
+    base = 1 + F.sum(F.when(~F.col("varies"), F.col("share")).otherwise(0))
+    ranks = flows.groupBy(F.col("author").alias("fid")).agg(base.alias("base"), base.alias("rank"))
+    grant = 1.0
+    with repeated_join(flows.where("varies").drop("varies"), "user") as with_flows:
+        for number in range(1, _MAX_PASSES + 1):
+            ranks = materialize(_next_ranks(ranks, with_flows, grant), "influence")
+            low, high, mean = ranks.selectExpr(
+                "min(residual / base)", "max(residual / base)", "sum(residual) / sum(base)"
+            ).first()
+            if mean is None or max(high, 0) - min(low, 0) <= tolerance * (grant - high):
+                log.info("influence converged after %d passes", number)
+                return ranks, grant
+            grant -= mean
+    raise RuntimeError(f"influence has not converged after {_MAX_PASSES} passes")
+
+
 def _degrees(edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("stack(2, user, weight, 0, author, 0L, 1) AS (fid, given, engagers)")
     return ends.groupBy("fid").agg(
@@ -56,11 +60,9 @@ def _degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def _next_ranks(ranks: DataFrame, flows: DataFrame, grant: float, hot: HotKeys) -> DataFrame:
+def _next_ranks(ranks: DataFrame, with_flows: Join, grant: float) -> DataFrame:
     senders = ranks.selectExpr("fid AS user", "rank")
-    received = salted_join(flows, senders, "user", hot=hot).selectExpr(
-        "author AS fid", "share * rank AS inflow"
-    )
+    received = with_flows(senders).selectExpr("author AS fid", "share * rank AS inflow")
     # The old row rides along in the aggregation, which saves joining it back on.
     sums = ranks.unionByName(received, allowMissingColumns=True).groupBy("fid")
     rank = grant * F.sum("base") + F.coalesce(F.sum("inflow"), F.lit(0))

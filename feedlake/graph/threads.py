@@ -32,24 +32,24 @@ def subtree_engagement(casts: DataFrame, reactions: DataFrame) -> DataFrame:
     """Per cast with replies: the size, height, last activity and reactions of all below it.
 
     No cast is ever paired with all its ancestors. Totals over the next 2^k levels are handed 2^k
-    links up, which doubles the levels covered while every cast keeps a single row.
+    links up, which doubles the levels covered and adds at most one row per cast.
     """
     passes = _climb(casts)
     own = reactions_per_cast(reactions)
     own_reactions = F.coalesce("num_reactions", F.lit(0))
     links = passes[0].where(F.col("depth") == 1).join(_in_cycles(passes), "hash", "left_anti")
-    totals = links.join(own, "hash", "left").groupBy(F.col("above").alias("hash")).agg(
-        F.count("*").alias("num_replies"),
-        F.count("*").alias("num_descendants"),
-        F.lit(1).alias("height"),
-        F.max("ts").alias("last_ts"),
-        F.sum(own_reactions).alias("total_reactions"),
+    replies = links.join(own, "hash", "left").select(
+        F.col("above").alias("hash"),
+        *(F.lit(1).alias(name) for name in ("num_replies", "num_descendants", "height")),
+        F.col("ts").alias("last_ts"),
+        own_reactions.alias("total_reactions"),
     )
+    shares = materialize(_add_up(replies), "subtrees")
     for power, rows in enumerate(passes[:-1]):
-        jumps = rows.where(F.col("depth") == 2**power).select("hash", "above")
-        totals = _hand_up(totals, jumps, 2**power)
+        jumps = rows.where(F.col("depth") == 2**power).select("hash", "above", "depth")
+        shares = shares.union(materialize(_add_up(_hand_up(shares, jumps)), "subtrees"))
     with_own = {"total_reactions": F.col("total_reactions") + own_reactions}
-    return totals.join(own, "hash", "left").withColumns(with_own).drop("num_reactions")
+    return _add_up(shares).join(own, "hash", "left").withColumns(with_own).drop("num_reactions")
 
 
 def _climb(casts: DataFrame) -> list[DataFrame]:
@@ -102,13 +102,18 @@ def _jump(passes: list[DataFrame], climbing: int) -> DataFrame:
     return jumped.withColumn("depth", F.col("so_far") + F.col("depth")).drop("via", "so_far")
 
 
-def _hand_up(totals: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:
-    receivers = F.posexplode(F.array("hash", "above")).alias("is_handed_up", "receiver")
-    shares = totals.join(jumps, "hash", "left").select("*", receivers).dropna(subset="receiver")
-    return shares.groupBy(F.col("receiver").alias("hash")).agg(
-        F.sum(F.col("num_replies") * (1 - F.col("is_handed_up"))).alias("num_replies"),
+def _hand_up(shares: DataFrame, jumps: DataFrame) -> DataFrame:
+    """The totals below each cast, as seen from the cast `depth` links above it."""
+    height = F.col("height") + F.col("depth")
+    moved = {"hash": F.col("above"), "num_replies": F.lit(0), "height": height}
+    return shares.join(jumps, "hash").withColumns(moved)
+
+
+def _add_up(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("hash").agg(
+        F.sum("num_replies").alias("num_replies"),
         F.sum("num_descendants").alias("num_descendants"),
-        F.max(F.col("height") + distance * F.col("is_handed_up")).alias("height"),
+        F.max("height").alias("height"),
         F.max("last_ts").alias("last_ts"),
         F.sum("total_reactions").alias("total_reactions"),
     )

@@ -6,15 +6,20 @@ it does that instead and needs nothing from here.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.bounds import fits_broadcast
 from feedlake.session import shuffle_partitions
+from feedlake.sources.scratch import cached
 
 # Number of pieces to split a key into, by the 64-bit hash of the key.
 HotKeys = dict[int, int]
+# A join of which one side is already fixed.
+Join = Callable[[DataFrame], DataFrame]
 
 # A key with fewer rows is never worth splitting.
 _MIN_HOT_ROWS = 2_000
@@ -44,15 +49,18 @@ def salted_join(
     cheaper to find on an earlier form of `many`; it affects the balance, never the result.
     """
     hot = find_hot_keys(many, on) if hot is None else hot
-    if not hot:
-        return many.join(few, on, how)
-    pieces = _pieces(on, hot)
-    # No randomness: a retried task sends each row where it went before. The partition number
-    # parts rows that are exact copies.
-    hashable = [name for name, kind in many.dtypes if "map<" not in kind]
-    split = many.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
-    replicated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return split.join(replicated, [on, "_salt"], how).drop("_salt")
+    return _join_pieces(_split(many, on, hot), few, on, how, hot)
+
+
+@contextmanager
+def repeated_join(many: DataFrame, on: str) -> Iterator[Join]:
+    """A salted inner join for loops: `many` is shuffled and sorted once, not in every pass."""
+    hot = find_hot_keys(many, on)
+    keys = [on, "_salt"] if hot else [on]
+    with cached(_split(many, on, hot).repartition(*keys).sortWithinPartitions(*keys)) as laid_out:
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        laid_out.count()
+        yield lambda few: _join_pieces(laid_out, few.hint("merge"), on, "inner", hot)
 
 
 def find_hot_keys(rows: DataFrame, key: str, num_rows: int | None = None) -> HotKeys:
@@ -64,7 +72,7 @@ def find_hot_keys(rows: DataFrame, key: str, num_rows: int | None = None) -> Hot
     if num_rows is not None and num_rows < _MIN_HOT_ROWS:
         return {}
     partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(key).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("key"))
     counts = sample.rollup("key").count().where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLE_FRACTION)
     largest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
     total = largest.pop(None, 0)
@@ -76,6 +84,23 @@ def find_hot_keys(rows: DataFrame, key: str, num_rows: int | None = None) -> Hot
     }
 
 
+def _split(many: DataFrame, on: str, hot: HotKeys) -> DataFrame:
+    if not hot:
+        return many
+    # No randomness: a retried task sends each row where it went before. The partition number
+    # parts rows that are exact copies.
+    hashable = [name for name, kind in many.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), _pieces(on, hot))
+    return many.withColumn("_salt", salt)
+
+
+def _join_pieces(split: DataFrame, few: DataFrame, on: str, how: str, hot: HotKeys) -> DataFrame:
+    if not hot:
+        return split.join(few, on, how)
+    replicated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), _pieces(on, hot) - 1)))
+    return split.join(replicated, [on, "_salt"], how).drop("_salt")
+
+
 def _pieces(key: str, hot: HotKeys) -> Column:
     hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
     entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in hot.items())

@@ -44,6 +44,10 @@ class CastsJob:
     text_stages: Sequence[Stage] = (with_language,)
     label_rules: Mapping[str, Column] | None = None
 
+    def __post_init__(self) -> None:
+        if self.min_rows < 1:
+            raise ValueError("min_rows must be at least 1")
+
     def run(self, logical_date: datetime) -> bool:
         """Process the two hours from the hour of `logical_date`; false if they are too small."""
         return bool(self.process([Run.at(logical_date, _now())]))

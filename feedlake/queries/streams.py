@@ -1,93 +1,77 @@
-"""The streaming jobs, each fed the warehouse's history in instalments with a restart in between."""
+"""The streaming jobs, each fed the warehouse's history in instalments with restarts in between."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from feedlake.functions.clock import hour_number, hour_of_tag
 from feedlake.operators.feeds import ENGAGEMENT_COUNTS
-from feedlake.operators.vector_stages import FeatureModel
-from feedlake.plans import tables
 from feedlake.plans.features import publishing_report
-from feedlake.plans.trending import seed_trending
-from feedlake.sources.scratch import scratch_folder
+from feedlake.plans.tables import SCHEDULED_ACTIONS, TRENDING_CASTS
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
-from feedlake.streaming import categories, engagement, ingest, windows
-from feedlake.streaming.replay import Replay, play
+from feedlake.streaming.categories import category_window_counts
+from feedlake.streaming.engagement import engagement_counts
+from feedlake.streaming.ingest import arrived_casts
+from feedlake.streaming.jobs import StreamJobs
+from feedlake.streaming.replay import Replay
+from feedlake.streaming.windows import channel_window_counts, hot_casts
 
 
 def stream_casts_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land arriving casts by window, once each and marked if late; returns the table."""
-    casts = Replay.of(Warehouse(spark, folder).raw("casts"))
-    root = scratch_folder(spark, "stream")
-    play(ingest.land_casts(casts.stream, root), casts)
-    return ingest.arrived_casts(spark, root).read()
+    store = _replay(spark, folder, StreamJobs.casts_landing)
+    return arrived_casts(spark, store.root).read()
 
 
 def stream_channel_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count arriving casts per channel URL and window, allowing 45 minutes of lateness."""
-    casts = Replay.of(Warehouse(spark, folder).raw("casts"))
-    root = scratch_folder(spark, "stream")
-    play(windows.count_channel_windows(casts.stream, root), casts)
-    return windows.channel_window_counts(spark, root)
+    store = _replay(spark, folder, StreamJobs.channel_window_counts)
+    return channel_window_counts(spark, store.root)
 
 
 def stream_sliding_hot_casts(spark: SparkSession, folder: str) -> DataFrame:
     """Every fifteen minutes, the ten most reacted-to casts of an hour."""
-    reactions = Replay.of(Warehouse(spark, folder).raw("reactions"))
-    root = scratch_folder(spark, "stream")
-    play(windows.list_hot_casts(reactions.stream, root), reactions)
-    return windows.hot_casts(spark, root)
+    store = _replay(spark, folder, StreamJobs.sliding_hot_casts)
+    return hot_casts(spark, store.root)
 
 
 def stream_trending_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest feed responses as they land; returns the trending table."""
-    warehouse, root = Warehouse(spark, folder), scratch_folder(spark, "stream")
-    seed_trending(Store(spark, root), warehouse.table("trending_casts"))
-    responses = Replay.of(warehouse.raw("feed_responses"), _run_order())
-    play(ingest.ingest_feeds(responses.stream, root), responses)
-    stored = Store(spark, root).read(tables.TRENDING_CASTS).where(F.col("hash").isNotNull())
+    store = _replay(spark, folder, StreamJobs.trending_ingest)
+    stored = store.read(TRENDING_CASTS).dropna(subset="hash")
     return stored.select("hash", "batch_tag", "ts", "fid", "username", *ENGAGEMENT_COUNTS)
 
 
 def stream_features_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and publish the worker's CSV files as they appear; returns a line per file."""
-    feature_rows = Warehouse(spark, folder).raw("feature_rows")
-    files = Replay.of(feature_rows, _run_order(), file_format="csv", folder_per_tag=True)
-    root = scratch_folder(spark, "stream")
-    play(ingest.publish_features(files.stream, root), files)
-    return publishing_report(Store(spark, root))
+    store = _replay(spark, folder, StreamJobs.features_publish)
+    return publishing_report(store)
 
 
 def stream_running_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the scheduled actions' counters current as casts arrive; returns the actions."""
-    warehouse, root = Warehouse(spark, folder), scratch_folder(spark, "stream")
-    Store(spark, root).seed(tables.SCHEDULED_ACTIONS, warehouse.table("scheduled_actions"))
-    casts = Replay.of(warehouse.raw("casts"))
-    channels, feature_rows = warehouse.tables("channels", "feature_rows")
-    play(ingest.count_casts(casts.stream, channels, feature_rows, root), casts)
-    return Store(spark, root).read(tables.SCHEDULED_ACTIONS)
+    store = _replay(spark, folder, StreamJobs.running_counters)
+    return store.read(SCHEDULED_ACTIONS)
 
 
 def stream_cast_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Categorise casts as they and their embeddings arrive; returns counts per window."""
-    warehouse, root = Warehouse(spark, folder), scratch_folder(spark, "stream")
-    model = FeatureModel.load(warehouse.table("model_vectors"))
-    casts = Replay.of(warehouse.raw("casts"))
-    # Embeddings carry no time, so they come in an order that has nothing to do with their casts.
-    embeddings = Replay.of(warehouse.raw("cast_embeddings"), F.hash("hash"))
-    job = categories.count_categories(casts.stream, embeddings.stream, model, root)
-    play(job, casts, embeddings)
-    return categories.category_window_counts(Store(spark, root))
+    store = _replay(spark, folder, StreamJobs.cast_categories)
+    return category_window_counts(store)
 
 
 def stream_cast_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Match arriving reactions to arriving casts; returns the counts of each first 72 hours."""
-    warehouse, root = Warehouse(spark, folder), scratch_folder(spark, "stream")
-    casts, reactions = Replay.of(warehouse.raw("casts")), Replay.of(warehouse.raw("reactions"))
-    play(engagement.count_engagement(casts.stream, reactions.stream, root), casts, reactions)
-    return engagement.engagement_counts(Store(spark, root))
-
-
-def _run_order() -> Column:
-    return hour_number(hour_of_tag("batch_tag"))
+    store = _replay(spark, folder, StreamJobs.cast_engagement)
+    return engagement_counts(store)
+
+
+def _replay(
+    spark: SparkSession, folder: str, job: Callable[[StreamJobs], DataStreamWriter]
+) -> Store:
+    """Play the whole warehouse through a job, and return the store with the job's output."""
+    warehouse, store = Warehouse(spark, folder), Store.scratch(spark)
+    replay = Replay(warehouse)
+    replay.play(job(StreamJobs(warehouse, replay.stream, store)))
+    return store

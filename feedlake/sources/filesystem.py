@@ -16,11 +16,9 @@ class FileSystem:
         return self._client.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
-        """Sorted names of the entries of a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        entries = self._client.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        """The names of a folder's entries; none if it does not exist."""
+        entries = self._client.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def make_folder(self, folder: str) -> None:
         self._client.mkdirs(self._path(folder))

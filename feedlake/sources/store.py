@@ -37,10 +37,10 @@ class Store:
         self.spark = spark
         self.root = root
         self._files = FileSystem(spark, root)
-        commits = [name for name in self._files.names_in(f"{root}/commits") if name[0].isdigit()]
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
+        latest = max(self._files.names_in(f"{root}/commits"), default=None)
+        self.version = int(latest.removesuffix(".json")) if latest else 0
         self._state = {"folders": {}, "finished": {}, "marks": {}}
-        if commits:
+        if latest:
             self._state = json.loads(self._files.read_text(self._commit_path(self.version)))
 
     @classmethod
@@ -82,8 +82,9 @@ class Store:
             self._commit(state)
 
     def _commit(self, state: dict) -> None:
-        draft = f"{self.root}/commits/draft-{uuid.uuid4().hex}.json"
+        draft = f"{self.root}/drafts/{uuid.uuid4().hex}.json"
         self._files.write_text(draft, json.dumps(state))
+        self._files.make_folder(f"{self.root}/commits")
         try:
             self._files.rename(draft, self._commit_path(self.version + 1))
         except FileExistsError as taken:
@@ -134,6 +135,6 @@ class Transaction:
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{self._store.version + 1:010d}-{uuid.uuid4().hex}"
-        conformed = rows.select(*StructType.fromDDL(table.schema).names)
+        conformed = rows.to(StructType.fromDDL(table.schema))
         conformed.write.parquet(f"{self._store.root}/{table.name}/{folder}")
         return folder, self._store._read_folders(table, [folder])

@@ -17,7 +17,7 @@ CATEGORY_WINDOWS = Table(
 
 
 def count_categories(
-    casts: DataFrame, cast_embeddings: DataFrame, model: FeatureModel, root: str
+    casts: DataFrame, cast_embeddings: DataFrame, model: FeatureModel, store: Store
 ) -> DataStreamWriter:
     """Count a cast in the batch that completes it, that is brings the later of it and its vector.
 
@@ -39,7 +39,7 @@ def count_categories(
         F.max("batch").alias("this_batch"),
     )
     completed = pairs.dropna().where("greatest(cast_batch, vector_batch) = this_batch")
-    return transactional_sink(completed, root, "count_categories", _add_to_totals)
+    return transactional_sink(completed, store, "count_categories", _add_to_totals)
 
 
 def category_window_counts(store: Store) -> DataFrame:

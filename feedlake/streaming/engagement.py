@@ -30,7 +30,7 @@ _COUNTERS = {"like": "num_likes", "recast": "num_recasts"}
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def count_engagement(casts: DataFrame, reactions: DataFrame, root: str) -> DataStreamWriter:
+def count_engagement(casts: DataFrame, reactions: DataFrame, store: Store) -> DataStreamWriter:
     """Each stream must arrive in order of `received_at`; one may run any way ahead of the other."""
     posts = casts.select(
         F.lit(None).cast("bigint").alias("reaction_id"),
@@ -48,7 +48,7 @@ def count_engagement(casts: DataFrame, reactions: DataFrame, root: str) -> DataS
     # Copies of a row share their arrival time, so only the newest rows need remembering.
     events = arrivals(posts).unionByName(arrivals(aimed))
     distinct = events.dropDuplicates(["reaction_id", "hash", "arrival"])
-    return transactional_sink(distinct.drop("arrival"), root, "count_engagement", _apply)
+    return transactional_sink(distinct.drop("arrival"), store, "count_engagement", _apply)
 
 
 def engagement_counts(store: Store) -> DataFrame:

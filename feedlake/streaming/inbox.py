@@ -1,29 +1,39 @@
-"""Folders in which files keep arriving, read as streams."""
+"""The folder in which input keeps arriving."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.sources.batch_files import FORMAT_OPTIONS
+from feedlake.sources.filesystem import FileSystem
+from feedlake.sources.warehouse import SCHEMAS
+
+# The one table that arrives as CSV, in a folder `batch_tag=<tag>` per run. All others are Parquet.
+WORKER_FILES = "feature_rows"
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    folder_per_tag: bool = False,
-) -> DataFrame:
-    """The rows of every file that appears anywhere under `folder`.
+@dataclass(frozen=True)
+class Inbox:
+    """Files of a table appear anywhere under `<root>/<table>/`.
 
-    With `folder_per_tag`, `batch_tag` is not in the files but in a folder name, `batch_tag=<tag>`.
-    A folder that is moved in whole is read in one batch.
+    They must be moved in complete. A folder that is moved in whole is read in one batch.
     """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.readStream.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    reader = reader.option("recursiveFileLookup", "true")
-    if not folder_per_tag:
-        return reader.schema(schema).load(folder)
-    in_files = StructType([field for field in schema if field.name != "batch_tag"])
-    tag = F.regexp_extract("_metadata.file_path", ".*/batch_tag=([^/]+)/", 1)
-    return reader.schema(in_files).load(folder).withColumn("batch_tag", tag).select(*schema.names)
+
+    spark: SparkSession
+    root: str
+
+    def folder(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def stream(self, table: str) -> DataFrame:
+        FileSystem(self.spark, self.root).make_folder(self.folder(table))
+        schema = StructType.fromDDL(SCHEMAS[table])
+        reader = self.spark.readStream.option("recursiveFileLookup", "true")
+        if table != WORKER_FILES:
+            return reader.schema(schema).parquet(self.folder(table))
+        in_files = StructType([field for field in schema if field.name != "batch_tag"])
+        rows = reader.schema(in_files).options(**FORMAT_OPTIONS["csv"]).csv(self.folder(table))
+        tag = F.regexp_extract("_metadata.file_path", ".*/batch_tag=([^/]+)/", 1)
+        return rows.withColumn("batch_tag", tag).select(*schema.names)

@@ -46,27 +46,27 @@ def land_casts(casts: DataFrame, root: str) -> DataStreamWriter:
     return repeatable_sink(cleaned(casts, "casts").withColumns(marks), root, "land_casts", write)
 
 
-def ingest_feeds(responses: DataFrame, root: str) -> DataStreamWriter:
+def ingest_feeds(responses: DataFrame, store: Store) -> DataStreamWriter:
     """Run the trending ingest on each batch. Runs must arrive whole and in order of their tags."""
 
     def write(batch: DataFrame) -> None:
-        ingest_trending(Store(responses.sparkSession, root), deal_out(batch), tags_in(batch))
+        ingest_trending(store, deal_out(batch), tags_in(batch))
 
-    return repeatable_sink(responses, root, "ingest_feeds", write)
+    return repeatable_sink(responses, store.root, "ingest_feeds", write)
 
 
-def publish_features(feature_rows: DataFrame, root: str) -> DataStreamWriter:
+def publish_features(feature_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Validate and publish feature files, which must arrive whole. A bad one stops nothing."""
 
     def write(batch: DataFrame) -> None:
         with cached(batch):
-            publish_feature_files(Store(feature_rows.sparkSession, root), batch, tags_in(batch))
+            publish_feature_files(store, batch, tags_in(batch))
 
-    return repeatable_sink(feature_rows, root, "publish_features", write)
+    return repeatable_sink(feature_rows, store.root, "publish_features", write)
 
 
 def count_casts(
-    casts: DataFrame, channels: DataFrame, feature_rows: DataFrame, root: str
+    casts: DataFrame, channels: DataFrame, feature_rows: DataFrame, store: Store
 ) -> DataStreamWriter:
     """Raise the counters of the store's scheduled actions by every cast not counted before."""
 
@@ -87,4 +87,4 @@ def count_casts(
 
     tag = window_tag("ts").alias("batch_tag")
     tagged = cleaned(casts, "casts").select("hash", tag, "parent_url")
-    return transactional_sink(tagged, root, "count_casts", apply)
+    return transactional_sink(tagged, store, "count_casts", apply)

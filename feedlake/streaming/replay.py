@@ -1,74 +1,71 @@
 """Feeding stored history to a streaming job, to rebuild its tables or to try a change on it."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedlake.functions.clock import EPOCH, instant, seconds_between
+from feedlake.functions.clock import EPOCH, hour_number, hour_of_tag, instant, seconds_between
 from feedlake.sources.batch_files import FORMAT_OPTIONS
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.scratch import scratch_folder
-from feedlake.streaming.inbox import watch_folder
-
-INSTALMENTS = 3
+from feedlake.sources.warehouse import Warehouse
+from feedlake.streaming.inbox import WORKER_FILES, Inbox
 
 
-@dataclass(frozen=True)
 class Replay:
-    """A table cut into instalments of files, which `deliver` moves into the folder of `stream`."""
-
-    root: str
-    stream: DataFrame
-    instalments: int
+    """Delivers a warehouse's tables, unchanged, to a scratch inbox in nearly equal instalments."""
 
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        order: Column | None = None,
-        instalments: int = INSTALMENTS,
-        file_format: str = "parquet",
-        folder_per_tag: bool = False,
-    ) -> "Replay":
-        """Cut rows into nearly equal instalments by the number `order`, or else by `received_at`.
+    def __init__(self, warehouse: Warehouse, instalments: int = 3):
+        root = scratch_folder(warehouse.spark, "replay")
+        self._warehouse = warehouse
+        self._instalments = instalments
+        self._waiting = f"{root}/waiting"
+        self._inbox = Inbox(warehouse.spark, f"{root}/inbox")
+        self._files = FileSystem(warehouse.spark, root)
+        self._tables: list[str] = []
 
-        Rows that are equal in it stay together. Every instalment is written by many tasks.
-        """
-        spark = rows.sparkSession
-        root = scratch_folder(spark, "replay")
-        order = seconds_between(instant(EPOCH), "received_at") if order is None else order
-        timed = rows.withColumn("_arrival", order)
-        shares = [n / instalments for n in range(1, instalments)]
-        cuts = timed.approxQuantile("_arrival", shares, 0.01) if shares else []
-        instalment = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-        numbered = timed.withColumn("instalment", instalment).drop("_arrival")
-        folders = ["instalment"]
-        if folder_per_tag:
-            folders.append("batch_tag")
-            numbered = numbered.hint("rebalance", *folders)
-        writer = numbered.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
-        writer.partitionBy(*folders).save(f"{root}/waiting")
-        FileSystem(spark, root).make_folder(f"{root}/inbox")
-        stream = watch_folder(spark, f"{root}/inbox", rows.schema, file_format, folder_per_tag)
-        return cls(root, stream, instalments)
+    def stream(self, table: str) -> DataFrame:
+        """Cut the table into instalments, and return the stream in which they will arrive."""
+        numbered = self._with_instalment(self._warehouse.raw(table))
+        target = f"{self._waiting}/{table}"
+        if table == WORKER_FILES:
+            folders = ("instalment", "batch_tag")
+            writer = numbered.hint("rebalance", *folders).write.partitionBy(*folders)
+            writer.options(**FORMAT_OPTIONS["csv"]).csv(target)
+        else:
+            numbered.write.partitionBy("instalment").parquet(target)
+        self._tables.append(table)
+        return self._inbox.stream(table)
 
-    def deliver(self, number: int) -> None:
-        files = FileSystem(self.stream.sparkSession, self.root)
-        waiting = f"{self.root}/waiting/instalment={number}"
-        if files.exists(waiting):
-            files.rename(waiting, f"{self.root}/inbox/{number}")
+    def deliver(self, table: str, number: int) -> None:
+        waiting = f"{self._waiting}/{table}/instalment={number}"
+        if self._files.exists(waiting):
+            self._files.rename(waiting, f"{self._inbox.folder(table)}/{number}")
 
+    def play(self, job: DataStreamWriter) -> None:
+        """Deliver everything. The job stops after each instalment and resumes from its progress."""
+        for number in range(self._instalments):
+            for table in self._tables:
+                self.deliver(table, number)
+            catch_up(job)
 
-def play(job: DataStreamWriter, *replays: Replay) -> None:
-    """Deliver the instalments in turn. The job stops after each and resumes from its checkpoint."""
-    for number in range(max(replay.instalments for replay in replays)):
-        for replay in replays:
-            replay.deliver(number)
-        catch_up(job)
+    def _with_instalment(self, rows: DataFrame) -> DataFrame:
+        ordered = rows.withColumn("_order", _arrival_order(rows.columns))
+        shares = [n / self._instalments for n in range(1, self._instalments)]
+        cuts = ordered.approxQuantile("_order", shares, 0.01) if shares else []
+        instalment = sum(((F.col("_order") > cut).cast("int") for cut in cuts), F.lit(0))
+        return ordered.withColumn("instalment", instalment).drop("_order")
 
 
 def catch_up(job: DataStreamWriter) -> None:
     """Process whatever has arrived, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()
+
+
+def _arrival_order(columns: list[str]) -> Column:
+    """By arrival time if rows have one, else run by run, else in no particular order."""
+    if "received_at" in columns:
+        return seconds_between(instant(EPOCH), "received_at")
+    if "batch_tag" in columns:
+        return hour_number(hour_of_tag("batch_tag"))
+    return F.hash("hash")

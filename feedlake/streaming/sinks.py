@@ -17,17 +17,21 @@ def repeatable_sink(
     stream: DataFrame, root: str, name: str, write: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
     """Call `write`, which must change nothing when it sees the same rows again, on each batch."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
-    return writer.option("checkpointLocation", f"{root}/progress/{name}")
+    return _writer(stream, root, name, lambda batch, _: write(batch))
 
 
 def transactional_sink(
-    stream: DataFrame, root: str, name: str, apply: Callable[[DataFrame, Store, Transaction], None]
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame, Store, Transaction], None],
 ) -> DataStreamWriter:
-    """Commit what `apply` does with a batch together with the batch's number, at most once."""
+    """Commit what `apply` does with a batch together with the batch's number, at most once.
+
+    Batch numbers come from the stream's progress folder, which is therefore kept in the store.
+    """
 
     def write(batch: DataFrame, number: int) -> None:
-        store = Store(stream.sparkSession, root)
         applied = store.mark(name)
         with cached(batch):
             # Counted first, since stateful operators save their state only if all is read.
@@ -36,5 +40,11 @@ def transactional_sink(
                     apply(batch, store, changes)
                     changes.advance(name, number)
 
+    return _writer(stream, store.root, name, write)
+
+
+def _writer(
+    stream: DataFrame, root: str, name: str, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     return writer.option("checkpointLocation", f"{root}/progress/{name}")

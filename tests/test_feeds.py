@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
+from feedlake.cli import main
 from feedlake.operators.feed_parsing import classify_bodies, parse_responses
 from feedlake.plans import tables, trending
 from feedlake.plans.bot_job import bot_job_report, run_bot_job
@@ -178,6 +179,17 @@ def test_merging_the_feeds_twice_equals_merging_once(spark, seeded, responses):
         assert rows_of(seeded.read(tables.PROFILES), "username") == [("newer",)]
 
 
+def test_the_hourly_command_ingests_landed_responses(spark, store, responses, warehouse_of):
+    warehouse = warehouse_of(trending_casts=[("stored",), (None,)])
+    files = trending.response_files(spark, store.root)
+    for _ in range(2):
+        files.replace(responses)
+    assert rows_of(files.read()) == rows_of(responses)
+    folders = ["--warehouse", warehouse.root, "--store", store.root]
+    assert main(["bot-hourly", *folders, "--landed", "--tags", NEXT_TAG, NOON_TAG]) == 0
+    assert_ingested(Store(spark, store.root))
+
+
 def test_the_bot_chooses_as_if_run_by_run_across_weeks_and_restarts(spark, store, warehouse_of):
     chance = random.Random(3)
     hours = [NOON + n * HOUR for n in (0, 1, 2, 30, 167, 168, 169, 400)]

@@ -15,8 +15,9 @@ from feedlake.learning.neighbours import similar_casts
 from feedlake.learning.suggestions import rank_channels
 from feedlake.operators.overlap import shared_authors
 from feedlake.queries import models
+from feedlake.queries.definitions import definition
 from feedlake.sources.warehouse import Warehouse
-from tests.building import HOUR, cast, feature_row, frame, rows_of, vector
+from tests.building import HOUR, cast, feature_row, frame, reaction, rows_of, vector
 from tests.comparing import run_sql, sql_rows
 
 BEFORE, AFTER = models.CUTOFF - HOUR, models.CUTOFF
@@ -95,6 +96,25 @@ def test_first_day_reactions_beat_a_constant_without_later_data(spark, sample_fo
     assert dict(rows_of(blind, "hash", "predicted")) == expected
 
 
+def test_a_track_record_raises_both_predictions_and_a_new_author_gets_one_too(spark, warehouse_of):
+    stars = range(5)
+    earlier = [cast(f"h{n}", BEFORE - n * HOUR, fid=n % 20) for n in range(200)]
+    hits = [row for row in earlier if row["fid"] in stars]
+    reactions = [reaction(n, row["hash"], row["ts"]) for n, row in enumerate(hits * 8)]
+    on_the_edge = [reaction(-1, "new", AFTER + 24 * HOUR), reaction(-2, "new", BEFORE)]
+    later = [cast("star", AFTER, 0), cast("plain", AFTER, 19), cast("new", AFTER, 99, text="<nil>")]
+    warehouse = warehouse_of(
+        casts=earlier + later * 2,
+        reactions=reactions + on_the_edge * 2,
+        trending_casts=[(None,), *((row["hash"],) for row in hits[::2])],
+    )
+    new, plain, star = rows_of(models.learned_engagement(spark, warehouse.root))
+    assert (new[1], plain[1]) == (1, 0)
+    assert 0 <= plain[2] < 0.5 and 0 <= new[2] < star[2] == pytest.approx(8, rel=0.2)
+    new, plain, star = rows_of(models.learned_trending_chance(spark, warehouse.root))
+    assert plain[2] < 0.1 and 0 <= new[2] < star[2] == pytest.approx(0.5, abs=0.15)
+
+
 def test_trending_casts_get_higher_chances(spark, sample_folder):
     chances = models.learned_trending_chance(spark, sample_folder)
     table = chances.toPandas()
@@ -148,6 +168,13 @@ def test_a_burst_in_one_channel_hardly_moves_the_forecast(spark):
         assert row.forecast == pytest.approx({"a": 4, "b": 2}[row.channel], rel=0.05)
 
 
+def test_models_of_embeddings_answer_for_exactly_the_usable_ones(spark, awkward_folder):
+    scored = sql_rows(definition("score_features"), awkward_folder)
+    usable = sorted({row[:1] for row in scored})
+    assert rows_of(models.learned_topic_clusters(spark, awkward_folder), "hash") == usable
+    assert rows_of(models.approx_similar_casts(spark, awkward_folder), "hash") == sorted(usable * 5)
+
+
 def test_topic_clusters_are_tight_and_distances_are_to_their_means(spark, sample_folder):
     vectors = run_sql("SELECT DISTINCT * FROM cast_embeddings", sample_folder).to_pandas()
     table = models.learned_topic_clusters(spark, sample_folder).toPandas().merge(vectors)

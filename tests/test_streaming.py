@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut or restarted, and free their state."""
 
+import itertools
 from contextlib import suppress
 from unittest.mock import patch
 
@@ -7,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedlake.cli import main
 from feedlake.queries.definitions import definition
 from feedlake.queries.registry import QUERIES
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
 from feedlake.streaming import engagement, windows
-from feedlake.streaming.replay import Replay, catch_up, play
+from feedlake.streaming.inbox import Inbox
+from feedlake.streaming.replay import Replay, catch_up
 from tests.building import HOUR, NOON, cast, frame, reaction, rows_of, session_settings
 from tests.comparing import assert_same_rows, run_sql
 
@@ -51,39 +54,39 @@ def test_a_batch_that_is_written_but_not_checkpointed_counts_once(spark, awkward
     assert_same_rows(result, run_sql(definition(name), awkward_folder))
 
 
-@pytest.mark.parametrize("first", ["casts", "reactions"])
-def test_either_stream_may_run_all_the_way_ahead(spark, awkward_folder, store, first):
-    warehouse = Warehouse(spark, awkward_folder)
-    feeds = {name: Replay.of(warehouse.raw(name), instalments=2) for name in ("casts", "reactions")}
-    job = engagement.count_engagement(feeds["casts"].stream, feeds["reactions"].stream, store.root)
-    for feed in (feeds.pop(first), *feeds.values()):
-        for number in range(2):
-            feed.deliver(number)
-            catch_up(job)
+@pytest.mark.parametrize("order", [("casts", "reactions"), ("reactions", "casts")])
+def test_either_stream_may_run_all_the_way_ahead(spark, awkward_folder, store, order):
+    replay = Replay(Warehouse(spark, awkward_folder), instalments=2)
+    casts, reactions = replay.stream("casts"), replay.stream("reactions")
+    job = engagement.count_engagement(casts, reactions, store)
+    for table, number in itertools.product(order, range(2)):
+        replay.deliver(table, number)
+        catch_up(job)
     counts = engagement.engagement_counts(Store(spark, store.root)).toArrow()
     assert_same_rows(counts, run_sql(definition("stream_cast_engagement"), awkward_folder))
 
 
-def test_settled_casts_and_hopeless_reactions_leave_the_state(spark, store):
+def test_settled_casts_and_hopeless_reactions_leave_the_state(spark, store, tmp_path):
     now = NOON + 96 * HOUR
-    casts = [cast("settled"), cast("open", NOON + HOUR), cast("new", now)]
-    reactions = [reaction(1, "settled"), reaction(2, "never"), reaction(3, "soon", now)]
-    feeds = [
-        Replay.of(frame(spark, name, rows), instalments=1)
-        for name, rows in (("casts", casts), ("reactions", reactions))
-    ]
-    play(engagement.count_engagement(*(feed.stream for feed in feeds), store.root), *feeds)
+    arrived = {
+        "casts": [cast("settled"), cast("open", NOON + HOUR), cast("new", now)],
+        "reactions": [reaction(1, "settled"), reaction(2, "never"), reaction(3, "soon", now)],
+    }
+    for table, rows in arrived.items():
+        frame(spark, table, rows).write.parquet(str(tmp_path / table))
+    folders = ["--warehouse", "unused", "--inbox", str(tmp_path), "--store", store.root]
+    assert main(["stream", "cast_engagement", *folders]) == 0
     state = Store(spark, store.root)
     assert rows_of(state.read(engagement.SETTLED_CASTS), "hash", "num_likes") == [("settled", 1)]
     assert rows_of(state.read(engagement.OPEN_CASTS), "hash") == [("new",), ("open",)]
     assert rows_of(state.read(engagement.WAITING_REACTIONS), "hash") == [("soon",)]
 
 
-def test_closed_windows_leave_the_state_but_stay_in_the_table(spark, store):
+def test_closed_windows_leave_the_state_but_stay_in_the_table(spark, store, tmp_path):
+    inbox = Inbox(spark, str(tmp_path))
     rows = [cast(f"h{n}", NOON + 2 * n * HOUR, parent_url="u") for n in range(30)]
-    casts = Replay.of(frame(spark, "casts", rows), instalments=1)
-    casts.deliver(0)
-    job = windows.count_channel_windows(casts.stream, store.root)
+    frame(spark, "casts", rows).write.parquet(inbox.folder("casts"))
+    job = windows.count_channel_windows(inbox.stream("casts"), store.root)
     query = job.trigger(availableNow=True).start()
     query.awaitTermination()
     assert [state.numRowsTotal <= 3 for state in query.lastProgress.stateOperators] == [True, True]
