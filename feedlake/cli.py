@@ -63,7 +63,7 @@ def bot_hourly(spark: SparkSession, options: argparse.Namespace) -> bool:
 def publish_features(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Validate the worker's CSV files under <store>/worker_features and publish the good ones."""
     store = Store(spark, options.store)
-    publish_feature_files(store, worker_files(spark, store.root).read(options.tags), options.tags)
+    publish_feature_files(store, worker_files(spark, store.root).read(options.tags))
     return not store.pending(PUBLISHED_FEATURES.name, options.tags)
 
 

@@ -1,16 +1,53 @@
-"""Keeping a model's score on later data beside the model."""
+"""Scoring models on later data, and keeping the score beside the model."""
 
 import json
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from feedlake.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
+_LABELS_REPORTED = 100
+_CURVE_STEPS = 100_000
+
 
 def report_evaluation(spark: SparkSession, path: str, figures: dict) -> None:
     """Log the figures, and store them as `evaluation.json` in the model's folder."""
     log.info("model %s: %s", path, figures)
     FileSystem(spark, path).write_text(f"{path}/evaluation.json", json.dumps(figures, indent=2))
+
+
+def accuracy(predictions: DataFrame) -> dict:
+    """How often `predicted` equals a non-null `label`: overall, and for the commonest labels."""
+    correct = F.col("predicted").eqNullSafe(F.col("label")).cast("double")
+    labelled = predictions.dropna(subset="label")
+    shares = labelled.rollup("label").agg(F.avg(correct), F.count("*").alias("rows"))
+    by_label = dict(shares.orderBy(F.desc("rows")).drop("rows").take(_LABELS_REPORTED + 1))
+    return {"accuracy": by_label.pop(None, None), "by_label": by_label}
+
+
+def log_scale_errors(predictions: DataFrame) -> dict:
+    """Root mean square error of `predicted` against `actual` counts, and the best constant's."""
+    miss = F.log1p("predicted") - F.log1p("actual")
+    errors = predictions.agg(
+        F.sqrt(F.avg(miss * miss)).alias("model_error"),
+        F.stddev_pop(F.log1p("actual")).alias("constant_error"),
+    )
+    return errors.first().asDict()
+
+
+def area_under_curve(predictions: DataFrame) -> dict:
+    """Area under the ROC curve of `chance` against `trended`; none if only one outcome occurs.
+
+    Chances are counted in a fixed number of steps, so only those are ever put in order.
+    """
+    steps = predictions.groupBy(F.floor(F.col("chance") * _CURVE_STEPS).alias("step")).agg(
+        F.count_if("trended").alias("yes"), F.count_if(~F.col("trended")).cast("double").alias("no")
+    )
+    beaten = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
+    wins = steps.withColumn("wins", F.col("yes") * beaten)
+    area = F.try_divide(F.sum("wins"), F.sum("yes") * F.sum("no"))
+    return wins.agg(area.alias("area_under_curve")).first().asDict()

@@ -2,7 +2,7 @@
 
 Both models are linear in the cast's form and in the track records of its author and its channel.
 During training a cast is left out of its own track records, so the model learns how far a record
-can be trusted for a cast it has not seen.
+can be trusted for a cast it has not seen. A model's folder holds its weights and those records.
 """
 
 from datetime import datetime, timedelta
@@ -10,143 +10,134 @@ from datetime import datetime, timedelta
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import instant, seconds_between
 from feedlake.functions.text import has_link
-from feedlake.learning.evaluation import report_evaluation
 from feedlake.operators.engagement import reaction_events, with_target
 from feedlake.operators.joins import find_hot_keys, salted_join
 from feedlake.operators.ranking import once
+from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.scratch import materialize
 
 FIRST_DAY = timedelta(hours=24)
 
-_RECORD_KEYS = ("fid", "root_parent_url")
-_FORM = ("is_reply", "in_channel", "has_link", "is_question", "log_length")
+# The track records, each with the column it is kept by.
+_RECORDS = {"author_record": "fid", "channel_record": "root_parent_url"}
 # A track record of this many casts is trusted by half.
 _PRIOR_CASTS = 3
 # Most reactions come within this long, so a cast that is younger at the cutoff lacks many.
 _SETTLING = timedelta(hours=6)
 _RIDGE = 0.001
-_CURVE_STEPS = 100_000
 
 
-def predict_first_day(
-    casts: DataFrame, reactions: DataFrame, cutoff: datetime, path: str
-) -> DataFrame:
-    """`actual` and `predicted` first-day reactions of the casts from `cutoff` on.
-
-    The model, stored at `path`, sees only casts and reactions before the cutoff.
-    """
+def train_first_day(casts: DataFrame, reactions: DataFrame, cutoff: datetime, path: str) -> None:
+    """Learn first-day reactions from the casts and reactions before `cutoff`."""
     examples = _training_examples(casts, reactions, cutoff, path)
-    later = casts.where(F.col("ts") >= instant(cutoff))
-    later = _with_features(_with_first_day(later, reactions), casts, path)
-    predicted = F.lit(0.0)
     if not examples.isEmpty():
-        LinearRegression(labelCol="outcome", regParam=_RIDGE).fit(examples).save(f"{path}/model")
-        later = LinearRegressionModel.load(f"{path}/model").transform(later)
-        predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    result = materialize(later.select("hash", "actual", predicted.alias("predicted")), "first-day")
-    report_evaluation(casts.sparkSession, path, first_day_errors(result))
-    return result
+        LinearRegression(labelCol="outcome", regParam=_RIDGE).fit(examples).save(f"{path}/weights")
 
 
-def predict_trending(
-    casts: DataFrame, reactions: DataFrame, trending: DataFrame, cutoff: datetime, path: str
-) -> DataFrame:
-    """Whether each cast from `cutoff` on has `trended`, and the `chance` it had when posted."""
-    marks = trending.select("hash", F.lit(True).alias("trended")).dropna()
+def predict_first_day(casts: DataFrame, path: str) -> DataFrame:
+    """`hash` and `predicted` reactions of each cast; 0 if there was nothing to learn from."""
+    if not _has_weights(casts, path):
+        return once(casts, "hash", F.lit(0.0).alias("predicted"))
+    scored = LinearRegressionModel.load(f"{path}/weights").transform(_features(casts, path))
+    return scored.select("hash", F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted"))
 
-    def marked(rows: DataFrame) -> DataFrame:
-        return rows.join(marks, "hash", "left").fillna(False, "trended")
 
-    examples = marked(_training_examples(casts, reactions, cutoff, path))
-    later = _with_features(marked(_forms(casts.where(F.col("ts") >= instant(cutoff)))), casts, path)
-    rate = examples.agg(F.avg(F.col("trended").cast("int"))).first()[0] or 0.0
-    chance = F.lit(rate)
-    if 0 < rate < 1:
+def train_trending(
+    casts: DataFrame, reactions: DataFrame, trending: DataFrame, cutoff: datetime, path: str
+) -> None:
+    """Learn which of the casts before `cutoff` entered the trending table."""
+    examples = with_trended(_training_examples(casts, reactions, cutoff, path), trending)
+    if not examples.where("trended").isEmpty():
         labelled = examples.withColumn("label", F.col("trended").cast("double"))
-        LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(labelled).save(f"{path}/model")
-        later = LogisticRegressionModel.load(f"{path}/model").transform(later)
-        chance = vector_to_array(F.col("probability"))[1]
-    result = materialize(later.select("hash", "trended", chance.alias("chance")), "trending-chance")
-    report_evaluation(casts.sparkSession, path, {"area_under_curve": area_under_curve(result)})
-    return result
-
-
-def first_day_errors(predictions: DataFrame) -> dict[str, float | None]:
-    """Root mean square error on a log scale: the model's, and that of the best constant."""
-    miss = F.log1p("predicted") - F.log1p("actual")
-    errors = predictions.agg(
-        F.sqrt(F.avg(miss * miss)).alias("model_error"),
-        F.stddev_pop(F.log1p("actual")).alias("constant_error"),
-    )
-    return errors.first().asDict()
-
-
-def area_under_curve(predictions: DataFrame) -> float | None:
-    """Area under the ROC curve, from a fixed number of steps of chance; none with one outcome."""
-    steps = predictions.groupBy(F.floor(F.col("chance") * _CURVE_STEPS).alias("step")).agg(
-        F.count_if("trended").alias("yes"), F.count_if(~F.col("trended")).cast("double").alias("no")
-    )
-    beaten = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
-    wins = steps.withColumn("wins", F.col("yes") * beaten)
-    return wins.agg(F.try_divide(F.sum("wins"), F.sum("yes") * F.sum("no"))).first()[0]
+        LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(labelled).save(f"{path}/weights")
+
+
+def predict_trending(casts: DataFrame, path: str) -> DataFrame:
+    """`hash` and `chance` of each cast; 0 if no cast that the model saw had trended."""
+    if not _has_weights(casts, path):
+        return once(casts, "hash", F.lit(0.0).alias("chance"))
+    scored = LogisticRegressionModel.load(f"{path}/weights").transform(_features(casts, path))
+    return scored.select("hash", vector_to_array(F.col("probability"))[1].alias("chance"))
+
+
+def with_first_day(rows: DataFrame, casts: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Add `actual`, the reactions on the row's cast until 24 hours after it was posted."""
+    events = reaction_events(reactions).select("event_id", "hash", "ts")
+    aimed = with_target(events, casts, (F.col("ts") + F.lit(FIRST_DAY)).alias("deadline"))
+    counts = aimed.where("ts < deadline").groupBy("hash").agg(F.count("*").alias("actual"))
+    return rows.join(counts, "hash", "left").fillna(0, "actual")
+
+
+def with_trended(rows: DataFrame, trending: DataFrame) -> DataFrame:
+    """Add `trended`, whether the row's cast is in the trending table."""
+    marks = trending.select("hash", F.lit(True).alias("trended")).dropna()
+    return rows.join(marks, "hash", "left").fillna(False, "trended")
 
 
 def _training_examples(
     casts: DataFrame, reactions: DataFrame, cutoff: datetime, path: str
 ) -> DataFrame:
     """`features` and `outcome` of the earlier casts. Stores their track records under `path`."""
-    earlier = F.col("ts") < instant(cutoff)
-    known = _with_first_day(casts.where(earlier), reactions.where(earlier))
+    casts, reactions = (rows.where(F.col("ts") < instant(cutoff)) for rows in (casts, reactions))
+    known = with_first_day(_forms(casts), casts, reactions)
     known = materialize(known.withColumn("outcome", F.log1p("actual")), "outcomes")
-    for key in _RECORD_KEYS:
-        record = F.struct(F.count("*").alias("casts"), F.sum("outcome").alias("total"))
-        known.groupBy(key).agg(record.alias(f"{key}_record")).write.parquet(f"{path}/{key}")
+    for name, key in _RECORDS.items():
+        record = _record(F.count("*"), F.sum("outcome")).alias(name)
+        known.groupBy(key).agg(record).write.parquet(f"{path}/{name}")
+    without_own = {
+        name: _record(F.col(name)["casts"] - 1, F.col(name)["total"] - F.col("outcome"))
+        for name in _RECORDS
+    }
     unsettled = F.exp(-seconds_between("ts", instant(cutoff)) / _SETTLING.total_seconds())
-    examples = _with_features(known, known, path, F.col("outcome"), unsettled)
-    return materialize(examples.select("hash", "outcome", "features"), "examples")
+    examples = _with_records(known, known, path).withColumns(without_own)
+    return materialize(examples.select("hash", "outcome", _vector(unsettled)), "examples")
 
 
-def _forms(casts: DataFrame) -> DataFrame:
+def _features(casts: DataFrame, path: str) -> DataFrame:
+    return _with_records(_forms(casts), casts, path).select("hash", _vector(unsettled=F.lit(0.0)))
+
+
+def _form() -> dict[str, Column]:
     text = F.coalesce("text", F.lit(""))
-    form = (
-        F.col("parent_hash").isNotNull(),
-        F.col("root_parent_url").isNotNull(),
-        has_link(text),
-        text.contains("?"),
-        F.log1p(F.length(text)),
-    )
-    numbers = (value.cast("double").alias(name) for name, value in zip(_FORM, form, strict=True))
-    return once(casts, "hash", "ts", *_RECORD_KEYS, *numbers)
-
-
-def _with_first_day(casts: DataFrame, reactions: DataFrame) -> DataFrame:
-    events = reaction_events(reactions).select("event_id", "hash", "ts")
-    aimed = with_target(events, casts, (F.col("ts") + F.lit(FIRST_DAY)).alias("deadline"))
-    counts = aimed.where("ts < deadline").groupBy("hash").agg(F.count("*").alias("actual"))
-    return _forms(casts).join(counts, "hash", "left").fillna(0, "actual")
+    return {
+        "is_reply": F.col("parent_hash").isNotNull(),
+        "in_channel": F.col("root_parent_url").isNotNull(),
+        "has_link": has_link(text),
+        "is_question": text.contains("?"),
+        "log_length": F.log1p(F.length(text)),
+    }
 
 
-def _with_features(
-    forms: DataFrame,
-    keyed_like: DataFrame,
-    path: str,
-    own_outcome: Column | None = None,
-    unsettled: Column | None = None,
-) -> DataFrame:
-    """Add `features`. `keyed_like` is cheap to scan and has the same busy authors and channels."""
-    numbers = [*map(F.col, _FORM), F.lit(0.0) if unsettled is None else unsettled]
-    for key in _RECORD_KEYS:
-        records = forms.sparkSession.read.parquet(f"{path}/{key}")
-        forms = salted_join(forms, records, key, "left", hot=find_hot_keys(keyed_like, key))
-        size, total = F.col(f"{key}_record.casts"), F.col(f"{key}_record.total")
-        if own_outcome is not None:
-            size, total = size - 1, total - own_outcome
-        size, total = F.coalesce(size, F.lit(0)), F.coalesce(total, F.lit(0.0))
+def _forms(casts: DataFrame) -> DataFrame:
+    numbers = (value.cast("double").alias(name) for name, value in _form().items())
+    return once(casts, "hash", "ts", *_RECORDS.values(), *numbers)
+
+
+def _record(casts: Column, total: Column) -> Column:
+    return F.struct(casts.alias("casts"), total.alias("total"))
+
+
+def _with_records(forms: DataFrame, source: DataFrame, path: str) -> DataFrame:
+    """Join the stored track records. Busy keys are looked for in `source`, a plain scan."""
+    for name, key in _RECORDS.items():
+        records = forms.sparkSession.read.parquet(f"{path}/{name}")
+        forms = salted_join(forms, records, key, "left", find_hot_keys(source, key))
+    return forms
+
+
+def _vector(unsettled: Column) -> Column:
+    numbers = [*map(F.col, _form()), unsettled]
+    for name in _RECORDS:
+        size, total = (F.coalesce(F.col(name)[part], F.lit(0)) for part in ("casts", "total"))
         level, trust = total / (size + _PRIOR_CASTS), size / (size + _PRIOR_CASTS)
         numbers += [level, trust, level * F.col("is_reply"), trust * F.col("is_reply")]
-    return forms.withColumn("features", array_to_vector(F.array(*numbers)))
+    return array_to_vector(F.array(*numbers)).alias("features")
+
+
+def _has_weights(casts: DataFrame, path: str) -> bool:
+    return FileSystem(casts.sparkSession, path).exists(f"{path}/weights")

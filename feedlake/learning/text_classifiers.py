@@ -5,126 +5,56 @@ size whatever the vocabulary, and is hardly moved by wrong labels.
 """
 
 import json
-from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.clock import instant
 from feedlake.functions.text import has_letter, tokens
-from feedlake.learning.evaluation import report_evaluation
 from feedlake.operators.bounds import collect_at_most
 from feedlake.operators.feature_files import latest_features
 from feedlake.operators.ranking import once
 from feedlake.operators.text_stages import UNDETERMINED
 from feedlake.sources.filesystem import FileSystem
-from feedlake.sources.scratch import materialize
 
 _HASH_BUCKETS = 1 << 17
 _MAX_CLASSES = 500
 _SMOOTHING = 0.1
 
 
-@dataclass(frozen=True)
-class TermClassifier:
-    """Predicts a `label` from an array of `terms`. Without classes there is no model."""
+def labelled_texts(casts: DataFrame, feature_rows: DataFrame, cell: str) -> DataFrame:
+    """`hash`, `ts` and `text` of each cast, with the worker's latest `cell` as its `label`."""
+    labels = latest_features(feature_rows, cell).withColumnRenamed(cell, "label")
+    return once(casts, "hash", "ts", "text").join(labels, "hash", "left")
 
-    classes: list
-    model: NaiveBayesModel | None
 
-    @classmethod
-    def fit(cls, examples: DataFrame) -> "TermClassifier":
-        labels = collect_at_most(examples.select("label").distinct(), _MAX_CLASSES, "classes")
-        if not (classes := sorted(row.label for row in labels)):
-            return cls([], None)
-        index = F.array_position(F.lit(classes), F.col("label")) - 1
-        indexed = _hashed(examples.select("terms", index.alias("label")))
-        return cls(classes, NaiveBayes(smoothing=_SMOOTHING).fit(indexed))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        if self.model:
-            self.model.save(f"{path}/model")
-        FileSystem(spark, path).write_text(f"{path}/classes.json", json.dumps(self.classes))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TermClassifier":
-        classes = json.loads(FileSystem(spark, path).read_text(f"{path}/classes.json"))
-        return cls(classes, NaiveBayesModel.load(f"{path}/model") if classes else None)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace `terms` by `predicted` and `confidence`, both null without a model."""
-        if not self.model:
-            nothing = {"predicted": F.lit(None), "confidence": F.lit(None).cast("double")}
-            return rows.drop("terms").withColumns(nothing)
-        probability_only = {self.model.rawPredictionCol: "", self.model.predictionCol: ""}
-        scored = self.model.transform(_hashed(rows), probability_only)
-        confidence = F.array_max("probability")
-        best = F.array_position("probability", confidence).cast("int")
-        return scored.withColumn("probability", vector_to_array(F.col("probability"))).select(
-            *rows.drop("terms").columns,
-            F.element_at(F.lit(self.classes), best).alias("predicted"),
-            confidence.alias("confidence"),
-        )
-
-
-def categorise_later_casts(
-    casts: DataFrame, feature_rows: DataFrame, cutoff: datetime, path: str
-) -> DataFrame:
-    """Train on casts before `cutoff`, store the model at `path`, and categorise all later ones."""
-    predicted = _train_and_predict(casts, feature_rows, "category", _subject_terms(), cutoff, path)
-    result = predicted.select("hash", "label", F.col("predicted").cast("bigint"), "confidence")
-    return _evaluated(result, path)
-
-
-def label_later_languages(
-    casts: DataFrame, feature_rows: DataFrame, cutoff: datetime, path: str
-) -> DataFrame:
-    """Likewise for the language, which is 'und' for a text without letters."""
-    predicted = _train_and_predict(casts, feature_rows, "lang", _spelling_terms(), cutoff, path)
-    language = F.coalesce(F.when(has_letter("text"), F.col("predicted")), F.lit(UNDETERMINED))
-    result = predicted.select("hash", "label", language.alias("predicted"))
-    return _evaluated(result, path)
+def train_categories(examples: DataFrame, path: str) -> None:
+    """Learn from the rows of `labelled_texts` that have a label, and store the model at `path`."""
+    _train(examples, _subject_terms(), path)
 
 
-def accuracy_by_label(predictions: DataFrame) -> DataFrame:
-    """`num_casts` and `accuracy` for each label, and for all labelled rows under a null label."""
-    correct = F.col("predicted").eqNullSafe(F.col("label")).cast("double")
-    return predictions.dropna(subset="label").rollup("label").agg(
-        F.count("*").alias("num_casts"), F.avg(correct).alias("accuracy")
-    )
+def predict_categories(casts: DataFrame, path: str) -> DataFrame:
+    """Add the `predicted` category and its `confidence`; null if there was nothing to learn."""
+    predictions = _predict(casts, _subject_terms(), path)
+    return predictions.withColumn("predicted", F.col("predicted").cast("bigint"))
 
 
-def _train_and_predict(
-    casts: DataFrame,
-    feature_rows: DataFrame,
-    label: str,
-    terms: Column,
-    cutoff: datetime,
-    path: str,
-) -> DataFrame:
-    labels = latest_features(feature_rows, label).withColumnRenamed(label, "label")
-    earlier = F.col("ts") < instant(cutoff)
-    examples = once(casts.where(earlier), "hash", "text").join(labels.dropna(), "hash")
-    examples = materialize(examples.select("text", "label"), "examples")
-    TermClassifier.fit(examples.withColumn("terms", terms)).save(casts.sparkSession, path)
-    later = once(casts.where(~earlier), "hash", "text").join(labels, "hash", "left")
-    return TermClassifier.load(casts.sparkSession, path).predict(later.withColumn("terms", terms))
+def train_languages(examples: DataFrame, path: str) -> None:
+    """Learn from the rows of `labelled_texts` that have a label, and store the model at `path`."""
+    _train(examples, _spelling_terms(), path)
 
 
-def _evaluated(predictions: DataFrame, path: str) -> DataFrame:
-    predictions = materialize(predictions, "predictions")
-    commonest = accuracy_by_label(predictions).orderBy(F.desc("num_casts")).take(_MAX_CLASSES)
-    accuracy = {"all" if row.label is None else row.label: row.accuracy for row in commonest}
-    report_evaluation(predictions.sparkSession, path, {"accuracy": accuracy})
-    return predictions
+def predict_languages(casts: DataFrame, path: str) -> DataFrame:
+    """Add the `predicted` language; 'und' without letters or if there was nothing to learn."""
+    language = F.coalesce(F.when(has_letter("text"), F.col("predicted")), F.lit(UNDETERMINED))
+    predictions = _predict(casts, _spelling_terms(), path).drop("confidence")
+    return predictions.withColumn("predicted", language)
 
 
 def _subject_terms() -> Column:
-    return F.array_distinct(tokens("text"))
+    return tokens("text")
 
 
 def _spelling_terms() -> Column:
@@ -136,6 +66,31 @@ def _spelling_terms() -> Column:
     return F.regexp_extract_all(prose, F.lit(r"\p{Ll}{1,3}|\p{L}"), 0)
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
+def _train(examples: DataFrame, terms: Column, path: str) -> None:
+    labelled = examples.dropna(subset="label")
+    labels = collect_at_most(labelled.select("label").distinct(), _MAX_CLASSES, "classes")
+    if classes := sorted(row.label for row in labels):
+        index = F.array_position(F.lit(classes), F.col("label")) - 1
+        indexed = _with_features(labelled.withColumn("label", index), terms)
+        NaiveBayes(smoothing=_SMOOTHING).fit(indexed).save(f"{path}/weights")
+    FileSystem(examples.sparkSession, path).write_text(f"{path}/classes.json", json.dumps(classes))
+
+
+def _predict(rows: DataFrame, terms: Column, path: str) -> DataFrame:
+    classes = json.loads(FileSystem(rows.sparkSession, path).read_text(f"{path}/classes.json"))
+    if not classes:
+        return rows.selectExpr("*", "NULL AS predicted", "CAST(NULL AS double) AS confidence")
+    model = NaiveBayesModel.load(f"{path}/weights").setRawPredictionCol("").setPredictionCol("")
+    scored = model.transform(_with_features(rows, terms))
+    confidence = F.array_max("probability")
+    best = F.array_position("probability", confidence).cast("int")
+    return scored.withColumn("probability", vector_to_array(F.col("probability"))).select(
+        *rows.columns,
+        F.element_at(F.lit(classes), best).alias("predicted"),
+        confidence.alias("confidence"),
+    )
+
+
+def _with_features(rows: DataFrame, terms: Column) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hashing.setBinary(True).transform(rows)
+    return hashing.setBinary(True).transform(rows.withColumn("terms", terms))

@@ -1,16 +1,15 @@
 """Running enrichment stages over casts, and publishing the worker's feature files."""
 
 import logging
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import window_tag
 from feedlake.operators.bounds import collect_at_most
 from feedlake.operators.feature_files import check_rows, coerce_rows, validate_files
 from feedlake.operators.ranking import once
-from feedlake.operators.runs import MAX_RUNS, with_tags
+from feedlake.operators.runs import MAX_RUNS, tags_in, with_tags
 from feedlake.operators.text_stages import Stage
 from feedlake.operators.vector_stages import FeatureModel, with_vector_features
 from feedlake.plans.tables import FEATURE_FILE_REPORTS, PUBLISHED_FEATURES, REFUSED_FEATURE_ROWS
@@ -61,26 +60,16 @@ def build_features(
     return table
 
 
-def publish_feature_files(store: Store, feature_rows: DataFrame, tags: Iterable[str]) -> None:
-    """Append the rows of each named file to the feature table, unless any of them is bad.
+def publish_feature_files(store: Store, feature_rows: DataFrame) -> None:
+    """Append the rows of each whole file to the feature table, unless any of them is bad.
 
     A file is published once. A refused file is reported with its offending rows, stops no other,
     and can be offered again after it has been corrected.
     """
-    if not (tags := store.pending(PUBLISHED_FEATURES.name, tags)):
-        return
-    offered = F.col("batch_tag").isin(tags)
     # CSV reads an empty cell as null, and a hash is never null.
-    checked = check_rows(feature_rows.where(offered).fillna("", "hash"))
-    with cached(checked), store.transaction() as changes:
-        reports = store.read(FEATURE_FILE_REPORTS).where(~offered).union(validate_files(checked))
-        reports = changes.replace(FEATURE_FILE_REPORTS, reports)
-        valid = _log_and_list_valid(reports.where(offered))
-        earlier = store.read(REFUSED_FEATURE_ROWS).where(~offered)
-        refused = earlier.union(checked.where("is_bad").select(*earlier.columns))
-        changes.replace(REFUSED_FEATURE_ROWS, refused.hint("rebalance"))
-        changes.append(PUBLISHED_FEATURES, coerce_rows(with_tags(checked, valid)))
-        changes.finish(PUBLISHED_FEATURES.name, valid)
+    with cached(check_rows(feature_rows.fillna("", "hash"))) as checked:
+        if tags := store.pending(PUBLISHED_FEATURES.name, tags_in(checked)):
+            _publish(store, with_tags(checked, tags), F.col("batch_tag").isin(tags))
 
 
 def publishing_report(store: Store) -> DataFrame:
@@ -94,6 +83,18 @@ def publishing_report(store: Store) -> DataFrame:
     return files.join(published, "batch_tag", "left").fillna(0)
 
 
+def _publish(store: Store, checked: DataFrame, offered: Column) -> None:
+    with store.transaction() as changes:
+        reports = store.read(FEATURE_FILE_REPORTS).where(~offered).union(validate_files(checked))
+        reports = changes.replace(FEATURE_FILE_REPORTS, reports)
+        valid = _log_and_list_valid(reports.where(offered))
+        earlier = store.read(REFUSED_FEATURE_ROWS).where(~offered)
+        refused = earlier.union(checked.where("is_bad").select(*earlier.columns))
+        changes.replace(REFUSED_FEATURE_ROWS, refused.hint("rebalance"))
+        changes.append(PUBLISHED_FEATURES, coerce_rows(with_tags(checked, valid)))
+        changes.finish(PUBLISHED_FEATURES.name, valid)
+
+
 def _log_and_list_valid(reports: DataFrame) -> list[str]:
     files = collect_at_most(reports, MAX_RUNS, "feature files")
     for file in files:

@@ -89,8 +89,7 @@ def features_publish(spark: SparkSession, folder: str) -> DataFrame:
     feature_rows, store = Warehouse(spark, folder).table("feature_rows"), Store.scratch(spark)
     files = worker_files(spark, store.root)
     files.replace(feature_rows)
-    tags = tags_in(feature_rows)
-    publish_feature_files(store, files.read(tags), tags)
+    publish_feature_files(store, files.read(tags_in(feature_rows)))
     return store.read(tables.PUBLISHED_FEATURES)
 
 

@@ -1,10 +1,13 @@
 """Each model trained, stored in a scratch folder, reloaded and applied."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlake.learning import clustering, outcomes, text_classifiers, word_vectors
+from feedlake.functions.clock import instant
+from feedlake.learning import clustering, evaluation, outcomes, text_classifiers, word_vectors
 from feedlake.learning.forecast import forecast_day
 from feedlake.learning.neighbours import similar_casts
 from feedlake.learning.suggestions import suggest_channels
@@ -20,28 +23,42 @@ FORECAST_DAY = datetime(2025, 2, 2)
 
 def learned_category(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Later casts categorised from their text, beside the worker's label."""
-    inputs = Warehouse(spark, folder).tables("casts", "feature_rows")
-    return text_classifiers.categorise_later_casts(*inputs, cutoff, scratch_folder(spark, "model"))
+    earlier, later = _texts_by_time(Warehouse(spark, folder), "category", cutoff)
+    path = scratch_folder(spark, "model")
+    text_classifiers.train_categories(earlier, path)
+    predictions = text_classifiers.predict_categories(later, path).drop("ts", "text")
+    return _evaluated(predictions, evaluation.accuracy, path)
 
 
 def learned_language(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The language of later casts in any script, beside the worker's label."""
-    inputs = Warehouse(spark, folder).tables("casts", "feature_rows")
-    return text_classifiers.label_later_languages(*inputs, cutoff, scratch_folder(spark, "model"))
+    earlier, later = _texts_by_time(Warehouse(spark, folder), "lang", cutoff)
+    path = scratch_folder(spark, "model")
+    text_classifiers.train_languages(earlier, path)
+    predictions = text_classifiers.predict_languages(later, path).drop("ts", "text")
+    return _evaluated(predictions, evaluation.accuracy, path)
 
 
 def learned_engagement(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The reactions predicted for each later cast's first day, beside the actual number."""
-    inputs = Warehouse(spark, folder).tables("casts", "reactions")
-    return outcomes.predict_first_day(*inputs, cutoff, scratch_folder(spark, "model"))
+    casts, reactions = Warehouse(spark, folder).tables("casts", "reactions")
+    later, path = casts.where(_is_later(cutoff)), scratch_folder(spark, "model")
+    outcomes.train_first_day(casts, reactions, cutoff, path)
+    compared = outcomes.with_first_day(outcomes.predict_first_day(later, path), later, reactions)
+    predictions = compared.select("hash", "actual", "predicted")
+    return _evaluated(predictions, evaluation.log_scale_errors, path)
 
 
 def learned_trending_chance(
     spark: SparkSession, folder: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Each later cast's chance of entering the trending table, beside whether it did."""
-    inputs = Warehouse(spark, folder).tables("casts", "reactions", "trending_casts")
-    return outcomes.predict_trending(*inputs, cutoff, scratch_folder(spark, "model"))
+    warehouse, path = Warehouse(spark, folder), scratch_folder(spark, "model")
+    casts, reactions, trending = warehouse.tables("casts", "reactions", "trending_casts")
+    outcomes.train_trending(casts, reactions, trending, cutoff, path)
+    chances = outcomes.predict_trending(casts.where(_is_later(cutoff)), path)
+    predictions = outcomes.with_trended(chances, trending).select("hash", "trended", "chance")
+    return _evaluated(predictions, evaluation.area_under_curve, path)
 
 
 def learned_channel_suggestions(
@@ -77,3 +94,20 @@ def learned_text_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def approx_similar_casts(spark: SparkSession, folder: str) -> DataFrame:
     """The five most similar casts of every embedded cast."""
     return similar_casts(usable_embeddings(Warehouse(spark, folder).table("cast_embeddings")))
+
+
+def _is_later(cutoff: datetime) -> Column:
+    return F.col("ts") >= instant(cutoff)
+
+
+def _texts_by_time(warehouse: Warehouse, cell: str, cutoff: datetime) -> list[DataFrame]:
+    """The labelled texts before the cutoff, and those from then on."""
+    texts = text_classifiers.labelled_texts(*warehouse.tables("casts", "feature_rows"), cell)
+    texts = materialize(texts, "labelled-texts")
+    return [texts.where(~_is_later(cutoff)), texts.where(_is_later(cutoff))]
+
+
+def _evaluated(predictions: DataFrame, score: Callable[[DataFrame], dict], path: str) -> DataFrame:
+    predictions = materialize(predictions, "predictions")
+    evaluation.report_evaluation(predictions.sparkSession, path, score(predictions))
+    return predictions

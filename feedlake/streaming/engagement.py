@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedlake.functions.clock import ENGAGEMENT_WAIT, EPOCH, instant, to_zoned
+from feedlake.functions.clock import ENGAGEMENT_WAIT, EPOCH, instant
 from feedlake.operators.joins import salted_join
 from feedlake.sources.scratch import cached
 from feedlake.sources.store import Store, Table, Transaction
 from feedlake.sources.warehouse import cleaned
+from feedlake.streaming.redeliveries import first_deliveries
 from feedlake.streaming.sinks import transactional_sink
 
 # Rows that arrive longer than this after their own time are dropped.
@@ -40,15 +41,14 @@ def count_engagement(casts: DataFrame, reactions: DataFrame, store: Store) -> Da
     aimed = cleaned(reactions, "reactions").withColumnRenamed("target_hash", "hash")
     in_time = F.col("received_at") <= F.col("ts") + F.lit(MAX_DELAY)
 
-    def arrivals(rows: DataFrame) -> DataFrame:
+    def arrivals(rows: DataFrame, identity: str) -> DataFrame:
         kept = rows.where(F.col("hash").isNotNull() & in_time)
-        timed = kept.withColumn("arrival", to_zoned("received_at"))
-        return timed.withWatermark("arrival", "1 second")
+        # Copies of a row share their arrival time, so only the newest rows need remembering.
+        distinct = first_deliveries(kept, identity, "received_at", timedelta(0))
+        return distinct.drop("event_time")
 
-    # Copies of a row share their arrival time, so only the newest rows need remembering.
-    events = arrivals(posts).unionByName(arrivals(aimed))
-    distinct = events.dropDuplicates(["reaction_id", "hash", "arrival"])
-    return transactional_sink(distinct.drop("arrival"), store, "count_engagement", _apply)
+    events = arrivals(posts, "hash").unionByName(arrivals(aimed, "reaction_id"))
+    return transactional_sink(events, store, "count_engagement", _apply)
 
 
 def engagement_counts(store: Store) -> DataFrame:

@@ -59,8 +59,7 @@ def publish_features(feature_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Validate and publish feature files, which must arrive whole. A bad one stops nothing."""
 
     def write(batch: DataFrame) -> None:
-        with cached(batch):
-            publish_feature_files(store, batch, tags_in(batch))
+        publish_feature_files(store, batch)
 
     return repeatable_sink(feature_rows, store.root, "publish_features", write)
 

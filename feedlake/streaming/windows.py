@@ -20,13 +20,13 @@ from feedlake.functions.clock import (
     floor_minutes,
     instant,
     is_late,
-    to_zoned,
     window_of,
 )
 from feedlake.operators.ranking import top_k
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.scratch import cached
 from feedlake.sources.warehouse import cleaned
+from feedlake.streaming.redeliveries import first_deliveries, interval
 from feedlake.streaming.sinks import repeatable_sink
 
 HOT_WINDOW = HOUR
@@ -95,13 +95,9 @@ def _running_counts(
     A row dated in the future must not close windows early, so for the watermark it counts at its
     arrival. Its window's count then comes in more than one `part`, which readers add up.
     """
-    delay = patience + timedelta(seconds=1)
-    event_time = to_zoned(F.least("ts", "received_at")).alias("event_time")
-    timed = events.select(identity, "start", "key", event_time)
-    distinct = timed.withWatermark("event_time", _interval(delay)).dropDuplicates(
-        [identity, "event_time"]
-    )
-    counts = distinct.groupBy(F.window("event_time", _interval(width)), "start", "key").count()
+    narrow = events.select(identity, "start", "key", F.least("ts", "received_at").alias("time"))
+    distinct = first_deliveries(narrow, identity, "time", patience)
+    counts = distinct.groupBy(F.window("event_time", interval(width)), "start", "key").count()
     return counts.select("start", "key", F.unix_seconds("window.start").alias("part"), "count")
 
 
@@ -143,7 +139,3 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     schema = "start timestamp_ntz, key string, part bigint, count bigint, day date"
     paths = [path] if FileSystem(spark, path).exists(path) else []
     return spark.read.schema(schema).parquet(*paths)
-
-
-def _interval(length: timedelta) -> str:
-    return f"{length // timedelta(seconds=1)} seconds"

@@ -159,7 +159,7 @@ def test_a_refused_feature_file_is_reported_and_can_be_corrected(spark, store):
     assert rows_of(store.read(tables.REFUSED_FEATURE_ROWS), "row_id", "topic") == [(4, "2.5")]
 
     files.replace(frame(spark, "feature_rows", faulty[:1]))
-    publish_feature_files(store, files.read(), ["t1", "t2"])
+    publish_feature_files(store, files.read())
     assert rows_of(store.read(tables.PUBLISHED_FEATURES), "row_id") == [(1,), (2,), (3,)]
     assert rows_of(store.read(tables.REFUSED_FEATURE_ROWS)) == []
     assert rows_of(store.read(tables.FEATURE_FILE_REPORTS), "valid") == [(True,), (True,)]

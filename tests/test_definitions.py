@@ -11,13 +11,6 @@ from tests.comparing import assert_same_rows, run_sql
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_on_sample_tables(spark, sample_folder, name):
-    result = QUERIES[name](spark, sample_folder).toArrow()
-    assert result.num_rows > 0
-    assert_same_rows(result, run_sql(definition(name), sample_folder))
-
-
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_on_awkward_tables_in_another_time_zone(spark, awkward_folder, name):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.clock import instant
 from feedlake.functions.vectors import unit_rows
-from feedlake.learning import clustering, outcomes
+from feedlake.learning import clustering, evaluation, outcomes
 from feedlake.learning.forecast import forecast_day
 from feedlake.learning.neighbours import similar_casts
 from feedlake.learning.suggestions import rank_channels
@@ -90,8 +90,9 @@ def test_first_day_reactions_beat_a_constant_without_later_data(spark, sample_fo
     assert predicted.min() >= 0 and root_mean_square(predicted - actual) <= 0.85 * actual.std()
 
     casts, reactions = Warehouse(spark, sample_folder).tables("casts", "reactions")
-    earlier = reactions.where(F.col("ts") < instant(AFTER))
-    blind = outcomes.predict_first_day(casts, earlier, AFTER, str(tmp_path))
+    earlier = F.col("ts") < instant(AFTER)
+    outcomes.train_first_day(casts.where(earlier), reactions.where(earlier), AFTER, str(tmp_path))
+    blind = outcomes.predict_first_day(casts.where(~earlier), str(tmp_path))
     expected = pytest.approx(predictions.predicted.to_dict())
     assert dict(rows_of(blind, "hash", "predicted")) == expected
 
@@ -120,7 +121,8 @@ def test_trending_casts_get_higher_chances(spark, sample_folder):
     table = chances.toPandas()
     area = area_under_curve(table.chance, table.trended)
     assert table.chance.between(0, 1).all() and area >= 0.72
-    assert outcomes.area_under_curve(chances) == pytest.approx(area, abs=0.001)
+    reported = evaluation.area_under_curve(chances)["area_under_curve"]
+    assert reported == pytest.approx(area, abs=0.001)
 
 
 def test_suggestions_are_new_and_beat_the_most_popular_channels(spark, sample_folder):
