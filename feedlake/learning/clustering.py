@@ -55,8 +55,12 @@ def assign_topics(embeddings: DataFrame, path: str) -> DataFrame:
 
 def draw(embeddings: DataFrame, n: int) -> np.ndarray:
     """Up to `n` of the embeddings at unit length, chosen as if at random but repeatably."""
-    drawn = embeddings.orderBy(F.xxhash64("hash"), "hash").limit(n).select("embedding").toArrow()
-    return unit_rows(to_matrix(drawn["embedding"]))
+    ticket = F.xxhash64("hash") / 2.0**64 + 0.5
+    # The n lowest tickets are all but surely under this bar. Without it, every task would send its
+    # own n lowest to the one that picks the winners.
+    bar = (2 * n + 100) / max(embeddings.count(), 1)
+    drawn = embeddings.where(ticket <= bar).orderBy(ticket, "hash").limit(n)
+    return unit_rows(to_matrix(drawn.select("embedding").toArrow()["embedding"]))
 
 
 def cluster_means(embeddings: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

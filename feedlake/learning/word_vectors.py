@@ -78,13 +78,18 @@ def _words() -> Column:
 def _common_words(counts: DataFrame, size: int) -> DataFrame:
     """The vocabulary: each `word` with its number of casts `anywhere` and `in_channels`."""
     in_channel = F.when(F.col("root_parent_url").isNotNull(), F.col("count")).otherwise(0)
-    return (
-        counts.groupBy("word")
-        .agg(F.sum("count").alias("anywhere"), F.sum(in_channel).alias("in_channels"))
-        .where(F.col("anywhere") >= _MIN_CASTS_PER_WORD)
-        .orderBy(F.desc("anywhere"), "word")
-        .limit(size)
+    totals = counts.groupBy("word").agg(
+        F.sum("count").alias("anywhere"), F.sum(in_channel).alias("in_channels")
     )
+    # Words are first counted by order of magnitude, so that the long tail need not be ranked.
+    magnitudes = totals.groupBy(F.floor(F.log2("anywhere"))).count().collect()
+    least, words_above = _MIN_CASTS_PER_WORD, 0
+    for magnitude, words in sorted(magnitudes, reverse=True):
+        words_above += words
+        if words_above >= size:
+            least = max(least, 2**magnitude)
+    contenders = totals.where(F.col("anywhere") >= least)
+    return contenders.orderBy(F.desc("anywhere"), "word").limit(size)
 
 
 def _channel_bags(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:

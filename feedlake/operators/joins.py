@@ -23,6 +23,8 @@ Join = Callable[[DataFrame], DataFrame]
 
 # A key with fewer rows is never worth splitting.
 _MIN_HOT_ROWS = 2_000
+# Beyond the thousand largest, no key can hold more than a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
 _SAMPLE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 16
 
@@ -66,15 +68,14 @@ def repeated_join(many: DataFrame, on: str) -> Iterator[Join]:
 def find_hot_keys(rows: DataFrame, key: str, num_rows: int | None = None) -> HotKeys:
     """The keys, null included, that would fill half a shuffle partition or more on their own.
 
-    There can be at most two per partition, however large the data. A caller who knows `num_rows`
-    spares small tables the search.
+    They are estimated from a sample. A caller who knows `num_rows` spares small tables the search.
     """
     if num_rows is not None and num_rows < _MIN_HOT_ROWS:
         return {}
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(key).alias("key"))
     counts = sample.rollup("key").count().where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLE_FRACTION)
-    largest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
+    largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     total = largest.pop(None, 0)
     partitions_filled = {key: count / total * partitions for key, count in largest.items()}
     return {

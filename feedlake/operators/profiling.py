@@ -1,6 +1,7 @@
 """Choosing the active authors for whom the bot opens a profile next."""
 
 import heapq
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
 import pandas as pd
@@ -8,14 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import HOUR, hour_number, instant
-from feedlake.operators.ranking import once, top_k
+from feedlake.operators.ranking import MAX_PARTIAL_K, once, top_k
 from feedlake.operators.runs import Run
 
 PROFILES_PER_RUN = 5
 # The hourly job is held this long after the hour that names it.
 RUN_DELAY = timedelta(minutes=30)
-# The longest stretch of runs that `choose_per_run` decides at once.
-MAX_SPAN = timedelta(days=7)
+_MAX_SPAN = timedelta(days=7)
 
 
 def most_active(casts: DataFrame, excluded: DataFrame, n: int = PROFILES_PER_RUN) -> DataFrame:
@@ -29,20 +29,33 @@ def most_active(casts: DataFrame, excluded: DataFrame, n: int = PROFILES_PER_RUN
     return ranked.select("fid", "rank", "num_casts", "last_ts")
 
 
+def stretches(runs: Iterable[Run], n: int = PROFILES_PER_RUN) -> Iterator[list[Run]]:
+    """Ordered runs, cut into the longest stretches that `choose_per_run` can decide at once."""
+    stretch = []
+    for run in runs:
+        too_many = n * (len(stretch) + 1) > MAX_PARTIAL_K
+        if stretch and (too_many or run.hour - stretch[0].hour >= _MAX_SPAN):
+            yield stretch
+            stretch = []
+        stretch.append(run)
+    if stretch:
+        yield stretch
+
+
 def choose_per_run(
     casts: DataFrame, excluded: DataFrame, runs: list[Run], n: int = PROFILES_PER_RUN
 ) -> DataFrame:
     """What `most_active` would choose run after run, each run seeing only the casts before it.
 
-    The runs must be in order and lie within `MAX_SPAN`. Each choice depends on the earlier ones,
-    but all runs together take only k = n * len(runs) authors. Counts never fall, so an author who
-    is not among the best k in the hour of their latest cast can never be chosen on that count.
-    Spark narrows all authors down to that shortlist, at most k per hour whatever the size of the
-    data, and only the shortlist is walked in order.
+    The runs must be one of the `stretches`. Each choice depends on the earlier ones, but all runs
+    together take only k = n * len(runs) authors. Counts never fall, so an author who is not among
+    the best k in the hour of their latest cast can never be chosen on that count. Spark narrows all
+    authors down to that shortlist, at most k per hour whatever the size of the data, and only the
+    shortlist is walked in order.
     """
     first, last = runs[0].hour, runs[-1].hour
-    if last - first >= MAX_SPAN:
-        raise ValueError(f"runs must lie within {MAX_SPAN}")
+    if last - first >= _MAX_SPAN:
+        raise ValueError(f"runs must lie within {_MAX_SPAN}")
     tag_by_slot = {(run.hour - first) // HOUR: run.tag for run in runs}
 
     # A cast's slot is the first hour, counted from the first run, whose run would see it.

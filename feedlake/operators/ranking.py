@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Up to this `k`, Spark cuts a ranking inside every map task.
+MAX_PARTIAL_K = 1_000
+
 
 def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """The key and the given columns, once per key, of rows that may have been delivered twice."""
@@ -12,8 +15,7 @@ def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
 def top_k(rows: DataFrame, per: list[str], order: list[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in a `rank` column.
 
-    Spark applies the limit in every map task before it shuffles, so a huge group costs its reducer
-    only `k` rows per task.
+    For `k` up to `MAX_PARTIAL_K`, a huge group costs its reducer only `k` rows per map task.
     """
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -1,12 +1,12 @@
 """The bot's hourly job: ingest the trending feeds, then open profiles for more authors."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import hour_of_tag
-from feedlake.operators.profiling import MAX_SPAN, PROFILES_PER_RUN, RUN_DELAY, choose_per_run
+from feedlake.operators.profiling import PROFILES_PER_RUN, RUN_DELAY, choose_per_run, stretches
 from feedlake.operators.runs import Run, tags_in, tags_of
 from feedlake.plans.tables import PROFILE_CHOICES, PROFILES, TRENDING_CASTS
 from feedlake.plans.trending import ingest_trending, seed_trending
@@ -32,7 +32,7 @@ def run_bot_job(
     seed_trending(store, warehouse.table("trending_casts"))
     store.seed(PROFILES, warehouse.table("profiles"))
     pending = store.pending(PROFILE_CHOICES.name, tags_in(responses) if tags is None else tags)
-    for runs in _spans(map(Run, pending)):
+    for runs in stretches(map(Run, pending), profiles_per_run):
         ingest_trending(store, responses, tags_of(runs))
         excluded = store.read(PROFILES).select("fid").union(bots.select("fid"))
         with store.transaction() as changes:
@@ -50,18 +50,6 @@ def bot_job_report(store: Store) -> DataFrame:
     return store.read(PROFILE_CHOICES).join(inserted, "batch_tag", "left").fillna(0, "num_inserted")
 
 
-def _spans(runs: Iterable[Run]) -> Iterator[list[Run]]:
-    """Ordered runs, cut into stretches that can be decided at once."""
-    span = []
-    for run in runs:
-        if span and run.hour - span[0].hour >= MAX_SPAN:
-            yield span
-            span = []
-        span.append(run)
-    if span:
-        yield span
-
-
 def _blank_profiles(chosen: DataFrame) -> DataFrame:
     return chosen.select(
         "fid",

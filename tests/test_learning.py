@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.clock import instant
 from feedlake.functions.vectors import unit_rows
-from feedlake.learning import clustering, evaluation, outcomes
+from feedlake.learning import clustering, evaluation, outcomes, word_vectors
 from feedlake.learning.forecast import forecast_day
 from feedlake.learning.neighbours import similar_casts
 from feedlake.learning.suggestions import rank_channels
@@ -227,6 +227,15 @@ def test_neighbours_among_fewer_than_six(spark):
     assert share_of_true_neighbours(spark, [vector(1), vector(-1), vector(1, 1)]) == 1
 
 
+def test_the_vocabulary_is_the_commonest_words(spark, tmp_path):
+    words = [f"w{n}" for n in range(20)]
+    casts = frame(spark, "casts", [cast(f"h{n}", text=" ".join(words[:n])) for n in range(21)])
+    word_vectors.fit_word_vectors(casts, str(tmp_path / "model"), vocabulary_size=7)
+    alone = frame(spark, "text string", [(word,) for word in words])
+    embedded = word_vectors.with_text_vector(alone, str(tmp_path / "model")).collect()
+    assert [row.num_known_words for row in embedded] == [1] * 7 + [0] * 13
+
+
 def test_texts_on_one_subject_lie_close_without_sharing_a_word(spark, warehouse_of):
     random = np.random.default_rng(9)
     casts = []
