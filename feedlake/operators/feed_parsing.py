@@ -122,9 +122,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     records = bodies.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (pos, record)")
     parts = records.selectExpr("*", *map(_extract, _PARTS)).selectExpr("*", f"{_TS} AS _ts")
-    # Filters are not pushed through a generator, which keeps Spark from running the checks twice.
-    checked = parts.selectExpr("*", f"explode(array({_first_defect()})) AS defect")
-    flat = checked.selectExpr(
+    flat = _with_defect(parts).selectExpr(
         *_RESPONSE_COLUMNS,
         *("status", "pos", "defect", "bad_body", "record"),
         "if(defect IS NULL, _ts, NULL) AS ts",
@@ -149,18 +147,23 @@ def _extract(part: _Part) -> str:
     return f"try_variant_get(record, '{part.path}', 'struct<{fields}>') AS {part.name}"
 
 
-def _first_defect() -> str:
-    """What is wrong with a row, or null."""
-    return f"""
+def _with_defect(parts: DataFrame) -> DataFrame:
+    """Add `defect`, the first thing that is wrong with a row.
+
+    The checks run in one-row generators. No filter is pushed through those, so Spark cannot run
+    them twice, and with two of them each one's generated code is small enough for the JIT compiler.
+    """
+    of_shape = f"if(pos IS NULL, NULL, coalesce({', '.join(map(_defect_of, _PARTS))}))"
+    of_any_kind = """
         CASE WHEN status = 'bad' THEN 'body is not JSON, or its casts is not an array'
-             WHEN pos IS NOT NULL THEN coalesce(
-                 {", ".join(map(_defect_of, _PARTS))},
-                 CASE WHEN _ts IS NULL AND NOT is_variant_null(_cast.timestamp)
-                          THEN '$.timestamp is not a valid time'
-                      WHEN _embed IS NULL AND variant_get(record, '$.embeds') IS NOT NULL
-                          AND try_variant_get(record, '$.embeds', 'array<variant>') IS NULL
-                          THEN '$.embeds is not an array' END)
-        END"""
+             WHEN _misshapen IS NOT NULL THEN _misshapen
+             WHEN _ts IS NULL AND schema_of_variant(_cast.timestamp) = 'STRING'
+                 THEN '$.timestamp is not a valid time'
+             WHEN _embed IS NULL AND variant_get(record, '$.embeds') IS NOT NULL
+                 AND try_variant_get(record, '$.embeds', 'array<variant>') IS NULL
+                 THEN '$.embeds is not an array' END"""
+    shaped = parts.selectExpr("*", f"explode(array({of_shape})) AS _misshapen")
+    return shaped.selectExpr("*", f"explode(array({of_any_kind})) AS defect")
 
 
 def _defect_of(part: _Part) -> str:

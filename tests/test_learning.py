@@ -189,6 +189,17 @@ def test_topic_clusters_are_tight_and_distances_are_to_their_means(spark, sample
     assert (own**2).sum() <= 0.38 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_clusters_do_not_depend_on_how_the_rows_are_laid_out(spark, tmp_path):
+    embeddings = embeddings_frame(spark, np.random.default_rng(10).normal(size=(900, 16)).tolist())
+    assignments = []
+    for partitions in (1, 7):
+        path = str(tmp_path / str(partitions))
+        clustering.fit_topics(embeddings.repartition(partitions), path, k=4)
+        assigned = clustering.assign_topics(embeddings, path)
+        assignments.append(rows_of(assigned, "hash", "cluster_id"))
+    assert assignments[0] == assignments[1]
+
+
 def test_fewer_directions_than_clusters(spark, tmp_path):
     embeddings = embeddings_frame(spark, [vector(1), vector(2), vector(0, 1)]).repartition(3)
     clustering.fit_topics(embeddings, str(tmp_path / "centres"))
