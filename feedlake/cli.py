@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -21,7 +21,7 @@ from feedlake.sources.database import Database
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
 from feedlake.streaming.inbox import Inbox
-from feedlake.streaming.jobs import JOB_NAMES, StreamJobs
+from feedlake.streaming.jobs import STREAM_JOBS, StreamJobs
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
@@ -77,7 +77,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a streaming job on what has arrived since it last stopped, or keep it running."""
     warehouse, inbox = Warehouse(spark, options.warehouse), Inbox(spark, options.inbox)
     jobs = StreamJobs(warehouse, inbox.stream, Store(spark, options.store))
-    job = getattr(jobs, options.name)()
+    job = STREAM_JOBS[options.name](jobs)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.trigger(**trigger).start().awaitTermination()
     return True
@@ -97,9 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("feedlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(run: Command, *folders: str, **settings) -> argparse.ArgumentParser:
+    def add(run: Command, *folders: str) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **settings)
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         command.set_defaults(run=run)
@@ -121,17 +121,23 @@ def _parser() -> argparse.ArgumentParser:
     add(sync_database, "store").add_argument("--jdbc-url", required=True)
 
     live = add(stream, "warehouse", "inbox", "store")
-    live.add_argument("name", choices=JOB_NAMES)
+    _choose_by_name(live, STREAM_JOBS)
     live.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
 
-    purposes = {name: run.__doc__.splitlines()[0] for name, run in QUERIES.items()}
-    listing = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
-    named = add(query, "warehouse", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
-    named.add_argument("name", choices=QUERIES, metavar="NAME")
+    named = add(query, "warehouse")
+    _choose_by_name(named, QUERIES)
     named.add_argument("--output", help="new folder for the result, which is otherwise shown")
     return parser
 
 
+def _choose_by_name(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    """Make the command take a name, and end its help with what each name does."""
+    command.add_argument("name", choices=choices, metavar="NAME", help="one of those listed below")
+    purposes = (f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in choices.items())
+    command.epilog = "\n".join(purposes)
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
 def _casts_job(spark: SparkSession, options: argparse.Namespace) -> CastsJob:
     warehouse, store = Warehouse(spark, options.warehouse), Store(spark, options.store)
     return CastsJob(warehouse, store, options.min_rows)

@@ -34,7 +34,9 @@ def linear_scores(vector: Column | str, weights: np.ndarray, biases: np.ndarray)
     @F.arrow_udf("array<double>")
     def score(vectors: pa.Array) -> pa.Array:
         points = to_matrix(vectors.drop_null(), weights.shape[1])
-        return _put_nulls_back(from_matrix(points @ weights.T + biases), vectors)
+        # Unlike a BLAS product, this adds in one fixed order, so equal scorers tie exactly.
+        scores = np.einsum("ij,kj->ik", points, weights) + biases
+        return _put_nulls_back(from_matrix(scores), vectors)
 
     return score(vector)
 

@@ -7,7 +7,7 @@ from feedlake.operators.engagement import all_events, casts_due, engagement_at_r
 from feedlake.operators.merge import overwrite
 from feedlake.operators.ranking import first_per_key
 from feedlake.operators.runs import Run, tags_of
-from feedlake.plans.counters import pending_runs
+from feedlake.plans.progress import pending_runs
 from feedlake.plans.tables import BOT_CASTS, BOT_ENGAGEMENT
 from feedlake.sources.scratch import cached
 from feedlake.sources.store import Store

@@ -15,8 +15,9 @@ from feedlake.operators.text_stages import Stage, with_language
 from feedlake.operators.vector_stages import FeatureModel, with_vector_features
 from feedlake.plans import landing
 from feedlake.plans.bot_engagement import refresh_bot_engagement
-from feedlake.plans.counters import apply_category_counts, apply_channel_counts, pending_runs
+from feedlake.plans.counters import apply_category_counts, apply_channel_counts
 from feedlake.plans.features import label_files
+from feedlake.plans.progress import pending_runs, take_in
 from feedlake.plans.tables import (
     BOT_CASTS,
     BOT_ENGAGEMENT,
@@ -69,8 +70,8 @@ class CastsJob:
     def process(self, runs: list[Run]) -> list[Run]:
         """Take all `runs` through each step together, and return those that were large enough."""
         casts, reactions, channels = self.warehouse.tables("casts", "reactions", "channels")
-        self.store.seed(SCHEDULED_ACTIONS, self.warehouse.table("scheduled_actions"))
-        self.store.seed(BOT_CASTS, self.warehouse.table("bot_casts"))
+        take_in(self.store, SCHEDULED_ACTIONS, self.warehouse.table("scheduled_actions"), "id")
+        take_in(self.store, BOT_CASTS, self.warehouse.table("bot_casts"), "id")
         if not (runs := self._check_sizes(casts, runs)):
             return []
         self._once("landing", runs, self._land)

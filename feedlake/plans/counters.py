@@ -15,6 +15,7 @@ from feedlake.operators.channels import channel_activity
 from feedlake.operators.feature_files import category_activity
 from feedlake.operators.merge import increment, upsert
 from feedlake.operators.runs import Run, assign_runs, runs_frame, tags_of, with_tags
+from feedlake.plans.progress import pending_runs
 from feedlake.plans.tables import (
     CATEGORY_COUNTS,
     CHANNEL_ARRIVALS,
@@ -26,12 +27,6 @@ from feedlake.sources.store import Store, Table
 log = logging.getLogger(__name__)
 
 
-def pending_runs(store: Store, step: str, runs: list[Run]) -> list[Run]:
-    """The runs for which `step` has not been committed, once each and in order."""
-    by_tag = {run.tag: run for run in runs}
-    return [by_tag[tag] for tag in store.pending(step, by_tag)]
-
-
 def apply_channel_counts(
     store: Store, casts: DataFrame, channels: DataFrame, runs: list[Run]
 ) -> None:

@@ -52,6 +52,8 @@ class BatchFiles:
         return StructType.fromDDL(self.schema).names if self.schema else ["*"]
 
     def folder(self, tag: str) -> str:
+        if "/" in tag:
+            raise ValueError(f"not a tag: {tag!r}")
         return f"{self.root}/batch_tag={tag}"
 
     def replace(self, rows: DataFrame, tags: Iterable[str] = ()) -> None:

@@ -22,6 +22,8 @@ from feedlake.sources.scratch import scratch_folder
 
 @dataclass(frozen=True)
 class Table:
+    """The name of a stored table, and its columns in DDL form."""
+
     name: str
     schema: str
 

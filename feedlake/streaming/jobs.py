@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedlake.operators.vector_stages import FeatureModel
+from feedlake.plans.progress import take_in
 from feedlake.plans.tables import SCHEDULED_ACTIONS
 from feedlake.plans.trending import seed_trending
 from feedlake.sources.store import Store
@@ -23,34 +24,42 @@ class StreamJobs:
     store: Store
 
     def casts_landing(self) -> DataStreamWriter:
+        """Store each cast once under its window, marked if it came late."""
         return ingest.land_casts(self.arriving("casts"), self.store.root)
 
     def trending_ingest(self) -> DataStreamWriter:
+        """Store each trending cast once, as the feed responses land."""
         seed_trending(self.store, self.warehouse.table("trending_casts"))
         return ingest.ingest_feeds(self.arriving("feed_responses"), self.store)
 
     def features_publish(self) -> DataStreamWriter:
+        """Validate and publish the worker's feature files as they appear."""
         return ingest.publish_features(self.arriving("feature_rows"), self.store)
 
     def running_counters(self) -> DataStreamWriter:
-        self.store.seed(SCHEDULED_ACTIONS, self.warehouse.table("scheduled_actions"))
+        """Raise the scheduled actions' counters by each cast, once."""
+        take_in(self.store, SCHEDULED_ACTIONS, self.warehouse.table("scheduled_actions"), "id")
         channels, feature_rows = self.warehouse.tables("channels", "feature_rows")
         return ingest.count_casts(self.arriving("casts"), channels, feature_rows, self.store)
 
     def channel_window_counts(self) -> DataStreamWriter:
+        """Count the casts that come on time per channel URL and window."""
         return windows.count_channel_windows(self.arriving("casts"), self.store.root)
 
     def sliding_hot_casts(self) -> DataStreamWriter:
+        """Keep the ten most reacted-to casts of the last hour, every quarter hour."""
         return windows.list_hot_casts(self.arriving("reactions"), self.store.root)
 
     def cast_categories(self) -> DataStreamWriter:
+        """Count casts per window and category once their embeddings have come."""
         model = FeatureModel.load(self.warehouse.table("model_vectors"))
         casts, embeddings = self.arriving("casts"), self.arriving("cast_embeddings")
         return categories.count_categories(casts, embeddings, model, self.store)
 
     def cast_engagement(self) -> DataStreamWriter:
+        """Count each cast's likes and recasts in its first 72 hours."""
         casts, reactions = self.arriving("casts"), self.arriving("reactions")
         return engagement.count_engagement(casts, reactions, self.store)
 
 
-JOB_NAMES = [name for name in vars(StreamJobs) if not name.startswith("_")]
+STREAM_JOBS = {name: job for name, job in vars(StreamJobs).items() if not name.startswith("_")}

@@ -12,6 +12,7 @@ from feedlake.plans import counters, landing, tables
 from feedlake.plans.bot_engagement import refresh_bot_engagement
 from feedlake.plans.casts_job import CastsJob
 from feedlake.plans.features import label_files, publish_feature_files, worker_files
+from feedlake.plans.progress import take_in
 from feedlake.sources.saved_queries import run_saved_query
 from feedlake.sources.store import Store
 from tests.building import (
@@ -103,6 +104,19 @@ def test_commands_report_a_small_window_and_backfill_a_range(spark, warehouse, s
     assert_noon_was_processed_once(spark, store.root)
 
 
+def test_actions_scheduled_later_are_taken_in_without_resetting_the_others(spark, store):
+    for rows in ([action(1, count=5)], [action(1), action(2)], [action(2, count=9)]):
+        take_in(store, tables.SCHEDULED_ACTIONS, frame(spark, "scheduled_actions", rows), "id")
+    assert rows_of(store.read(tables.SCHEDULED_ACTIONS), "id", "count_casts") == [(1, 5), (2, 0)]
+
+
+def test_the_query_command_writes_a_result_by_name(spark, warehouse, tmp_path):
+    output = str(tmp_path / "result")
+    folders = ["--warehouse", warehouse.root, "--output", output]
+    assert main(["query", "late_casts_audit", *folders]) == 0
+    assert rows_of(spark.read.parquet(output), "num_casts") == [(1,), (2,)]
+
+
 def test_exactly_a_thousand_rows_pass_and_one_fewer_lands_nothing(spark, tmp_path):
     casts = frame(spark, "casts", [cast("a")] * 1_000 + [cast("b", NOON + 2 * HOUR)] * 999)
     runs = [Run.at(NOON + n * HOUR) for n in (0, 2, 4)]
