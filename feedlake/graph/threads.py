@@ -35,7 +35,7 @@ def subtree_engagement(casts: DataFrame, reactions: DataFrame) -> DataFrame:
     links up, which doubles the levels covered and adds at most one row per cast.
     """
     passes = _climb(casts)
-    own = reactions_per_cast(reactions)
+    own = materialize(reactions_per_cast(reactions), "reaction-counts")
     own_reactions = F.coalesce("num_reactions", F.lit(0))
     links = passes[0].where(F.col("depth") == 1).join(_in_cycles(passes), "hash", "left_anti")
     replies = links.join(own, "hash", "left").select(
