@@ -30,6 +30,7 @@ RULES = {
     "long_words": "word_chars > 15 * n_words",
     "few_letters": "2 * n_letters < word_chars",
     "shouting": "10 * n_capitals > 3 * n_letters",
+    "stuttering": "10 * n_echoes > 3 * n_words",
 }
 
 
@@ -52,15 +53,21 @@ class Policy:
 
 
 BASE_POLICY = Policy(1, ("too_few_words", "repeated_passages"))
-STRICT_POLICY = Policy(2, tuple(RULES)[:8])
+STRICT_POLICY = Policy(
+    2,
+    BASE_POLICY.enforced
+    + ("symbol_heavy", "duplicate_lines", "short_words", "long_words")
+    + ("few_letters", "shouting", "stuttering"),
+)
 
 
 def evaluate_rules(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """Add each text's measurements, and `failure_bits` with the bit of every rule that it fails.
 
     `n_words`; `word_chars`, the code points in words; `n_symbols`, those of `#*$%&|<>`; `n_lines`,
-    the lines with a word; `n_dup_lines`, those equal to an earlier line; `n_repeat_words`, the words
-    in an 8-word window that the text holds twice or more; `n_letters`; `n_capitals`.
+    the lines with a word; `n_dup_lines`, those equal to an earlier line; `n_repeat_words`, the
+    words in an 8-word window that the text holds twice or more; `n_letters`; `n_capitals`;
+    `n_echoes`, the words equal to the word before.
 
     A null text is empty, and measures zero throughout. Every row is judged alone and whole, so
     repeated rows repeat. A rule that evaluates to null is not failed.
@@ -111,7 +118,7 @@ def ablations(
         F.count("*").alias("docs"), F.sum("n_words").alias("words")
     )
     cases = [
-        F.struct(F.lit(policy.version), F.lit(name), F.lit(bit).cast("long"), policy.violations(rules))
+        F.struct(*map(F.lit, (policy.version, name, bit)), policy.violations(rules))
         for policy in policies
         for name, bit in policy.bits(rules).items()
     ]
@@ -132,7 +139,8 @@ def _measurements(text: Column) -> Column:
         return F.regexp_count(text, F.lit(f"[{characters}]"))
 
     def measure(tokens: Column, lines: Column) -> Column:
-        word_chars = total(F.transform(tokens, lambda token: F.length(token)))
+        word_chars = F.length(F.array_join(tokens, ""))
+        echoes = F.filter(tokens, lambda token, at: token == F.get(tokens, at - 1))
         counts = {
             "n_words": F.size(tokens),
             "word_chars": word_chars,
@@ -142,6 +150,7 @@ def _measurements(text: Column) -> Column:
             "n_repeat_words": let(window_hashes(tokens, REPEAT_WINDOW), _words_in_repeats),
             "n_letters": word_chars - count_of(r"^\p{L}\p{M}\x20\x09-\x0D"),
             "n_capitals": count_of(r"\p{Lu}"),
+            "n_echoes": F.size(echoes),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -154,7 +163,7 @@ def _words_in_repeats(hashes: Column) -> Column:
 
     def repeated_starts(by_hash: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(by_hash, at - 1)["hash"], F.get(by_hash, at + 1)["hash"])
+            return window["hash"].isin([F.get(by_hash, at + step)["hash"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(by_hash, has_twin)["start"])
 
@@ -164,6 +173,7 @@ def _words_in_repeats(hashes: Column) -> Column:
 
         return total(F.transform(starts, new_words))
 
-    windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+    windows = F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
+    repeated = let(F.sort_array(windows), repeated_starts)
     all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
+    return F.when(all_differ, 0).otherwise(let(repeated, covered))
