@@ -7,6 +7,7 @@ fixed number of weights, and is applied as a plain Spark expression.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,11 @@ from feedlake.llm.regression import fit_cumulative_logit, sigmoid
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 50_000
 NUM_WEIGHTS = 2**16
+# Labelled tables hold a far greater share of blocked URLs than a crawl does.
+MIN_BLOCK_CHANCE = 0.75
 
 _GRAM_SIZES = (3, 4, 5)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _L2 = 1.0
 
 
@@ -41,7 +43,7 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """A URL is blocked if the weights of its hashed n-grams add up to more than the threshold."""
+    """The log odds of blocking a URL are the weights of its n-grams less the threshold."""
 
     weights: Sequence[float]
     threshold: float
@@ -67,12 +69,17 @@ def fit_url_model(
     return UrlModel(fitted.weights.round(6).tolist(), float(fitted.thresholds[0]))
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Sequence[UrlRule] = (),
+    min_block_chance: float = MIN_BLOCK_CHANCE,
+) -> DataFrame:
     """Add each `url`'s `host`, `path`, the `rule` that fits, its `verdict` and its `block_chance`.
 
     The longest fitting rule decides; of equally long ones that with the longer host, then the one
-    that blocks. Without one, `rule` is null and the model decides. A null URL, or one without `://`,
-    has an empty host and path. Rows are independent, so repeated rows repeat.
+    that blocks. Without one, `rule` is null and the model decides. A null URL, or one without
+    `://`, has an empty host and path. Rows are independent, so repeated rows repeat.
     """
     weights = F.from_json(F.lit(json.dumps(model.weights)), "array<double>")
     ranked = sorted(rules, key=lambda own: (len(own.host + own.path), len(own.host), own.verdict))
@@ -85,7 +92,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
             return F.endswith(*dotted) & parts["path"].startswith(rule["path"])
 
         def verdict(rule: Column, chance: Column) -> Column:
-            learned = F.when(chance > 0.5, BLOCK).otherwise(ALLOW)
+            learned = F.when(chance >= min_block_chance, BLOCK).otherwise(ALLOW)
             return F.struct(
                 parts["host"].alias("host"),
                 parts["path"].alias("path"),
@@ -95,9 +102,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
             )
 
         features = _features(parts, len(model.weights))
-        score = F.aggregate(features, F.lit(-model.threshold), lambda so_far, at: so_far + weights[at])
+        score = F.aggregate(features, F.lit(-model.threshold), lambda own, at: own + weights[at])
         first_fit = F.get(F.filter(by_precedence, fits), 0)
-        return let(first_fit, lambda rule: let(sigmoid(score), lambda chance: verdict(rule, chance)))
+        return let(first_fit, lambda rule: let(sigmoid(score), lambda own: verdict(rule, own)))
 
     return with_fields(pages, let(_host_and_path(), judge))
 
@@ -105,7 +112,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
 def _host_and_path() -> Column:
     url = F.coalesce(F.col("url"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    return F.struct(F.translate(host, _CAPITALS, _CAPITALS.lower()).alias("host"), path.alias("path"))
+    lowered = F.translate(host, ascii_uppercase, ascii_lowercase)
+    return F.struct(lowered.alias("host"), path.alias("path"))
 
 
 def _features(parts: Column, num_weights: int) -> Column:
