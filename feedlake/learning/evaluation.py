@@ -3,16 +3,14 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators.ranking import with_running_total
 from feedlake.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
-_LABELS_REPORTED = 100
-_CURVE_STEPS = 100_000
-
 
 def report_evaluation(spark: SparkSession, path: str, figures: dict) -> None:
     """Log the figures, and store them as `evaluation.json` in the model's folder."""
@@ -20,13 +18,16 @@ def report_evaluation(spark: SparkSession, path: str, figures: dict) -> None:
     FileSystem(spark, path).write_text(f"{path}/evaluation.json", json.dumps(figures, indent=2))
 
 
-def accuracy(predictions: DataFrame) -> dict:
-    """How often `predicted` equals a non-null `label`: overall, and for the commonest labels."""
+def accuracy(predictions: DataFrame, path: str) -> dict:
+    """How often `predicted` equals a non-null `label`.
+
+    The same for every single label is stored as the table `accuracy_by_label` in the model's folder.
+    """
     correct = F.col("predicted").eqNullSafe(F.col("label")).cast("double")
-    labelled = predictions.dropna(subset="label")
-    shares = labelled.rollup("label").agg(F.avg(correct), F.count("*").alias("rows"))
-    by_label = dict(shares.orderBy(F.desc("rows")).drop("rows").take(_LABELS_REPORTED + 1))
-    return {"accuracy": by_label.pop(None, None), "by_label": by_label}
+    labelled, share = predictions.dropna(subset="label"), F.avg(correct).alias("accuracy")
+    by_label = labelled.groupBy("label").agg(F.count("*").alias("num_casts"), share)
+    by_label.write.parquet(f"{path}/accuracy_by_label")
+    return labelled.agg(share).first().asDict()
 
 
 def log_scale_errors(predictions: DataFrame) -> dict:
@@ -40,14 +41,14 @@ def log_scale_errors(predictions: DataFrame) -> dict:
 
 
 def area_under_curve(predictions: DataFrame) -> dict:
-    """Area under the ROC curve of `chance` against `trended`; none if only one outcome occurs.
+    """The exact area under the ROC curve of `chance` against `trended`, ties counting half.
 
-    Chances are counted in a fixed number of steps, so only those are ever put in order.
+    There is none if only one outcome occurs.
     """
-    steps = predictions.groupBy(F.floor(F.col("chance") * _CURVE_STEPS).alias("step")).agg(
+    steps = predictions.groupBy("chance").agg(
         F.count_if("trended").alias("yes"), F.count_if(~F.col("trended")).cast("double").alias("no")
     )
-    beaten = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
-    wins = steps.withColumn("wins", F.col("yes") * beaten)
-    area = F.try_divide(F.sum("wins"), F.sum("yes") * F.sum("no"))
-    return wins.agg(area.alias("area_under_curve")).first().asDict()
+    ranked = with_running_total(steps, "no_so_far", F.col("no"), ["chance"])
+    wins = F.sum(F.col("yes") * (F.col("no_so_far") - F.col("no") / 2))
+    area = F.try_divide(wins, F.sum("yes") * F.sum("no"))
+    return ranked.agg(area.alias("area_under_curve")).first().asDict()

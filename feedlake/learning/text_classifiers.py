@@ -1,27 +1,25 @@
 """Learning categories and languages from the worker's noisy labels.
 
-Both are multinomial naive Bayes over hashed terms. It trains in one pass of additions, has a fixed
-size whatever the vocabulary, and is hardly moved by wrong labels.
+Both are multinomial naive Bayes. It trains in one pass of additions and is hardly moved by wrong
+labels. The model is two tables that are joined with the casts, so neither terms nor labels are
+limited in number.
 """
 
-import json
-
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import has_letter, tokens
-from feedlake.operators.bounds import collect_at_most
 from feedlake.operators.feature_files import latest_features
+from feedlake.operators.joins import lookup
 from feedlake.operators.ranking import once
 from feedlake.operators.text_stages import UNDETERMINED
-from feedlake.sources.filesystem import FileSystem
+from feedlake.sources.scratch import materialize
 
-_HASH_BUCKETS = 1 << 17
-_MAX_CLASSES = 500
 _SMOOTHING = 0.1
+# Every text holds this term. Its counts are the labels' sizes, and it votes for the commonest one.
+_ANY_TEXT = ""
+# Decimals add up to the same sum in any order, so equal texts get equal predictions.
+_EVIDENCE = "decimal(8, 6)"
 
 
 def labelled_texts(casts: DataFrame, feature_rows: DataFrame, cell: str) -> DataFrame:
@@ -37,8 +35,7 @@ def train_categories(examples: DataFrame, path: str) -> None:
 
 def predict_categories(casts: DataFrame, path: str) -> DataFrame:
     """Add the `predicted` category and its `confidence`; null if there was nothing to learn."""
-    predictions = _predict(casts, _subject_terms(), path)
-    return predictions.withColumn("predicted", F.col("predicted").cast("bigint"))
+    return casts.join(_predict(casts, _subject_terms(), path), "hash", "left")
 
 
 def train_languages(examples: DataFrame, path: str) -> None:
@@ -48,9 +45,9 @@ def train_languages(examples: DataFrame, path: str) -> None:
 
 def predict_languages(casts: DataFrame, path: str) -> DataFrame:
     """Add the `predicted` language; 'und' without letters or if there was nothing to learn."""
-    language = F.coalesce(F.when(has_letter("text"), F.col("predicted")), F.lit(UNDETERMINED))
-    predictions = _predict(casts, _spelling_terms(), path).drop("confidence")
-    return predictions.withColumn("predicted", language)
+    predictions = _predict(casts.where(has_letter("text")), _spelling_terms(), path)
+    labelled = casts.join(predictions.drop("confidence"), "hash", "left")
+    return labelled.fillna(UNDETERMINED, "predicted")
 
 
 def _subject_terms() -> Column:
@@ -67,30 +64,43 @@ def _spelling_terms() -> Column:
 
 
 def _train(examples: DataFrame, terms: Column, path: str) -> None:
-    labelled = examples.dropna(subset="label")
-    labels = collect_at_most(labelled.select("label").distinct(), _MAX_CLASSES, "classes")
-    if classes := sorted(row.label for row in labels):
-        index = F.array_position(F.lit(classes), F.col("label")) - 1
-        indexed = _with_features(labelled.withColumn("label", index), terms)
-        NaiveBayes(smoothing=_SMOOTHING).fit(indexed).save(f"{path}/weights")
-    FileSystem(examples.sparkSession, path).write_text(f"{path}/classes.json", json.dumps(classes))
-
-
-def _predict(rows: DataFrame, terms: Column, path: str) -> DataFrame:
-    classes = json.loads(FileSystem(rows.sparkSession, path).read_text(f"{path}/classes.json"))
-    if not classes:
-        return rows.selectExpr("*", "NULL AS predicted", "CAST(NULL AS double) AS confidence")
-    model = NaiveBayesModel.load(f"{path}/weights").setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(_with_features(rows, terms))
-    confidence = F.array_max("probability")
-    best = F.array_position("probability", confidence).cast("int")
-    return scored.withColumn("probability", vector_to_array(F.col("probability"))).select(
-        *rows.columns,
-        F.element_at(F.lit(classes), best).alias("predicted"),
-        confidence.alias("confidence"),
+    """Store each label's `prior` and cost `per_term`, and the `evidence` of each term it has seen."""
+    uses = examples.dropna(subset="label").select("label", _each_term(terms))
+    counts = materialize(uses.groupBy("term", "label").count(), "term-counts")
+    count, is_size = F.col("count"), F.col("term") == _ANY_TEXT
+    size = F.sum(F.when(is_size, count))
+    num_casts, num_terms = counts.agg(size, F.count_distinct("term")).first()
+    per_term = F.log(_SMOOTHING / (F.sum(count) - size + _SMOOTHING * num_terms))
+    labels = counts.groupBy("label").agg((size / num_casts).alias("prior"), per_term.alias("per_term"))
+    labels.write.parquet(f"{path}/labels")
+
+    # One row of each term is marked, so that a text's known terms can be counted after the join.
+    first_label = F.row_number().over(Window.partitionBy("term").orderBy("label")) == 1
+    evidence = F.when(is_size, 0).otherwise(F.log1p(count / _SMOOTHING)).cast(_EVIDENCE)
+    fallback = counts.where(is_size).orderBy(count.desc(), "label").limit(1)
+    weights = {"evidence": evidence, "counts_term": first_label & ~is_size}
+    model = counts.where(~is_size).union(fallback).withColumns(weights).drop("count")
+    model.write.parquet(f"{path}/terms")
+
+
+def _predict(casts: DataFrame, terms: Column, path: str) -> DataFrame:
+    """Per `hash`, the best of the labels that have seen one of its terms, and the commonest label."""
+    weights, labels = (casts.sparkSession.read.parquet(f"{path}/{own}") for own in ("terms", "labels"))
+    votes = lookup(once(casts, "hash", "text").select("hash", _each_term(terms)), weights, "term")
+    by_label = votes.groupBy("hash", "label").agg(
+        F.sum("evidence").alias("evidence"), F.count_if("counts_term").alias("num_terms")
     )
-
-
-def _with_features(rows: DataFrame, terms: Column) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hashing.setBinary(True).transform(rows.withColumn("terms", terms))
+    candidates, per_cast = lookup(by_label, labels, "label"), Window.partitionBy("hash")
+    unseen = F.sum("num_terms").over(per_cast) * F.col("per_term")
+    scores = {"unseen": unseen, "score": F.log("prior") + unseen + F.col("evidence")}
+    scored = candidates.withColumns(scores).withColumn("best", F.max("score").over(per_cast))
+    # The labels that have seen none of the terms are weighed as one, at the winner's cost per term.
+    others = F.greatest(1 - F.sum("prior"), F.lit(0))
+    order = F.struct(-F.col("score"), "label")
+    total = F.sum(F.expr("exp(score - best)")) + others * F.min_by(F.expr("exp(unseen - best)"), order)
+    winner = F.min_by("label", order).alias("predicted")
+    return scored.groupBy("hash").agg(winner, (1 / total).alias("confidence"))
+
+
+def _each_term(terms: Column) -> Column:
+    return F.explode(F.array_distinct(F.array_append(terms, _ANY_TEXT))).alias("term")

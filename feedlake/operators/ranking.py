@@ -1,8 +1,10 @@
-"""Picking rows per key: one of identical copies, the first in some order, or the first few."""
+"""Rows in order: one of identical copies, the first few per key, and totals along a table."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.sources.scratch import materialize
+
 # Up to this `k`, Spark cuts a ranking inside every map task.
 MAX_PARTIAL_K = 1_000
 
@@ -24,3 +26,19 @@ def top_k(rows: DataFrame, per: list[str], order: list[Column | str], k: int) ->
 def first_per_key(rows: DataFrame, per: list[str], order: list[Column | str]) -> DataFrame:
     """The first row of each group, whole."""
     return top_k(rows, per, order, 1).drop("rank")
+
+
+def with_running_total(
+    rows: DataFrame, name: str, amount: Column, order: list[Column | str]
+) -> DataFrame:
+    """Add the sum of `amount` over the whole table up to each row, in an `order` without ties.
+
+    Each range of the order is summed in its own task; only one total per range meets the others.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    own = F.sum(amount)
+    before = (F.sum(own).over(Window.orderBy("_range")) - own).alias("_before")
+    offset = ranged.join(F.broadcast(ranged.groupBy("_range").agg(before)), "_range")
+    within = own.over(Window.partitionBy("_range").orderBy(*order))
+    return offset.withColumn(name, F.col("_before") + within).drop("_range", "_before")
