@@ -78,12 +78,6 @@ def owning_rows(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
 
 
-def positions_in(lists: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every list element that is one of `known`: its row, and its position in `known`."""
-    position = pc.index_in(lists.flatten(), known).fill_null(-1).to_numpy()
-    return owning_rows(lists)[position >= 0], position[position >= 0]
-
-
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
     """A column of equally long, non-null lists as a matrix of doubles, `width` wide if empty."""
     values = pc.list_flatten(vectors).to_numpy()

@@ -1,7 +1,8 @@
 """K-means on embeddings scaled to unit length.
 
-Starting points are chosen by a hash of the cast, not by position, so the same casts give the same
-clusters however they are laid out in files and partitions.
+Starting points are drawn from all rows by k-means|| (Bahmani and others, 2012). The draws go by a
+hash of the cast, not by position, so the same casts give the same clusters however they are laid out
+in files and partitions.
 """
 
 import numpy as np
@@ -9,31 +10,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.vectors import from_matrix, to_matrix, unit_rows
+from feedlake.functions.vectors import EMBEDDING_WIDTH, from_matrix, to_matrix, unit_rows
 from feedlake.learning.matrices import sum_by_row, sum_over_batches
 
 NUM_TOPICS = 60
-_SEED_ROWS_PER_CENTRE = 50
+_SEEDING_PASSES = 4
+_CANDIDATES_PER_CENTRE = 4
+_MAX_PASSES = 1_000
 _SEED_TRIALS = 8
 _MIN_GAIN = 0.005
 _ROUNDING_ERROR = 1e-9
 _CELLS_PER_BLOCK = 1 << 18
 
 
-def fit_topics(embeddings: DataFrame, path: str, k: int = NUM_TOPICS, max_passes: int = 20) -> None:
+def fit_topics(
+    embeddings: DataFrame, path: str, k: int = NUM_TOPICS, max_passes: int = _MAX_PASSES
+) -> None:
     """Cluster all usable `embeddings` and store, per `cluster_id`, its `centre` and its `mean`.
 
     The centre decides which cluster a cast joins; the mean is that of the casts that joined. Passes
-    end when the two are so close that moving the centres again would gain under 0.5%.
+    end when the two are so close that moving the centres again would gain under 0.5%. If that takes
+    more than `max_passes`, the job fails.
     """
-    centres = means = _spread_out(draw(embeddings, k * _SEED_ROWS_PER_CENTRE), k)
-    for _ in range(max_passes if len(centres) else 0):
-        centres = means
-        means, sizes = cluster_means(embeddings, centres)
-        scatter = sizes @ (1 - (means**2).sum(axis=1))
-        gain = sizes @ ((means - centres) ** 2).sum(axis=1)
-        if gain <= _MIN_GAIN * scatter + _ROUNDING_ERROR:
-            break
+    centres, means = _converged(embeddings, _seeds(embeddings, k), max_passes)
     columns = [np.arange(len(centres), dtype=np.int32), from_matrix(centres), from_matrix(means)]
     model = pa.table(columns, ["cluster_id", "centre", "mean"])
     embeddings.sparkSession.createDataFrame(model).coalesce(1).write.parquet(path)
@@ -53,16 +52,6 @@ def assign_topics(embeddings: DataFrame, path: str) -> DataFrame:
     return embeddings.select("hash", assign("embedding").alias("topic")).select("hash", "topic.*")
 
 
-def draw(embeddings: DataFrame, n: int) -> np.ndarray:
-    """Up to `n` of the embeddings at unit length, chosen as if at random but repeatably."""
-    ticket = F.xxhash64("hash") / 2.0**64 + 0.5
-    # The n lowest tickets are all but surely under this bar. Without it, every task would send its
-    # own n lowest to the one that picks the winners.
-    bar = (2 * n + 100) / max(embeddings.count(), 1)
-    drawn = embeddings.where(ticket <= bar).orderBy(ticket, "hash").limit(n)
-    return unit_rows(to_matrix(drawn.select("embedding").toArrow()["embedding"]))
-
-
 def cluster_means(embeddings: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One pass over the data: the mean and size of each centre's cluster. Empty ones stay put."""
 
@@ -93,15 +82,55 @@ def blocks(height: int, width: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, height, step)]
 
 
-def _spread_out(points: np.ndarray, k: int) -> np.ndarray:
+def _converged(
+    embeddings: DataFrame, centres: np.ndarray, max_passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    if not len(centres):
+        return centres, centres
+    for _ in range(max_passes):
+        means, sizes = cluster_means(embeddings, centres)
+        scatter = sizes @ (1 - (means**2).sum(axis=1))
+        gain = sizes @ ((means - centres) ** 2).sum(axis=1)
+        if gain <= _MIN_GAIN * scatter + _ROUNDING_ERROR * sizes.sum():
+            return centres, means
+        centres = means
+    raise RuntimeError(f"the centres still move after {max_passes} passes")
+
+
+def _seeds(embeddings: DataFrame, k: int) -> np.ndarray:
+    """Up to `k` starting centres, chosen among candidates that all rows have weighted."""
+    candidates = np.empty((0, EMBEDDING_WIDTH))
+    for _ in range(_SEEDING_PASSES):
+        drawn = _draw_far_from(embeddings, candidates, k * _CANDIDATES_PER_CENTRE)
+        candidates = np.vstack([candidates, drawn])
+    return _spread_out(*cluster_means(embeddings, candidates), k) if len(candidates) else candidates
+
+
+def _draw_far_from(embeddings: DataFrame, candidates: np.ndarray, n: int) -> np.ndarray:
+    """Up to `n` unit vectors, each as likely as its squared distance to the nearest candidate."""
+
+    @F.arrow_udf("double")
+    def gap(vectors: pa.Array) -> pa.Array:
+        points = unit_rows(to_matrix(vectors))
+        return pa.array(((points - candidates[nearest(points, candidates)]) ** 2).sum(axis=1))
+
+    weight = gap("embedding") if len(candidates) else F.lit(1)
+    # The first arrivals in a race of exponential clocks are a weighted draw without replacement.
+    ticket = F.xxhash64("hash", F.lit(len(candidates))) / 2.0**64 + 0.5
+    timed = embeddings.withColumn("arrival", F.try_divide(-F.log(ticket), weight))
+    drawn = timed.orderBy(F.asc_nulls_last("arrival"), "hash").limit(n).select("embedding")
+    return unit_rows(to_matrix(drawn.toArrow()["embedding"], EMBEDDING_WIDTH))
+
+
+def _spread_out(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) of up to `k` different points."""
     random = np.random.default_rng(0)
-    # A gap is the squared distance to the nearest seed; between unit vectors that is at most 4.
+    # A gap is the squared distance to the nearest seed; within the unit ball that is at most 4.
     chosen, gaps = [], np.full(len(points), 4.0)
-    while len(chosen) < k and gaps.sum() > _ROUNDING_ERROR:
-        trials = random.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())
-        left = np.minimum(gaps, np.maximum(2 - 2 * points[trials] @ points.T, 0))
-        best = left.sum(axis=1).argmin()
+    while len(chosen) < k and gaps @ weights > _ROUNDING_ERROR:
+        trials = random.choice(len(points), _SEED_TRIALS, p=gaps * weights / (gaps @ weights))
+        left = np.minimum(gaps, ((points[trials, None] - points) ** 2).sum(axis=2))
+        best = (left @ weights).argmin()
         chosen.append(trials[best])
         gaps = left[best]
     return points[chosen]

@@ -38,11 +38,3 @@ def sum_over_batches(
 def sum_by_row(row: np.ndarray, values: np.ndarray, height: int) -> np.ndarray:
     """A matrix of `height` rows in which each line of `values` is added to its `row`."""
     return np.column_stack([np.bincount(row, column, height) for column in values.T])
-
-
-def sparse_product(
-    row: np.ndarray, column: np.ndarray, value: np.ndarray, dense: np.ndarray, height: int
-) -> np.ndarray:
-    """A sparse matrix of `height` rows, given by its entries, times a dense one."""
-    columns = np.ascontiguousarray(dense.T)
-    return np.column_stack([np.bincount(row, value * each[column], height) for each in columns])

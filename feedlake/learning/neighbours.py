@@ -1,154 +1,116 @@
 """Each cast's most similar casts, without comparing all pairs.
 
-The embeddings are split into k-means cells. A cast is first compared with its own cell, which gives
-a radius that its true neighbours lie within. It then visits every other cell whose border is well
-inside that radius: none for a cast deep in a dense cell, as many as it takes for one near borders.
-
-No task holds more than a bounded number of rows. An oversized cell is cut into shards, all of which
-a visitor searches, and a cell's visitors are cut into parties. Of casts with identical embeddings
-only the first few are searched, since they are the exact answer for all the others.
+The embeddings are sorted into a tree of small cells. A cast is first compared with its own cell,
+which gives a radius that its true neighbours lie within. It then walks down the tree to every other
+cell whose borders are well inside that radius: none for a cast deep in a dense cell, as many as it
+takes for one near borders.
+
+No task holds more than a bounded number of rows: cells are small, and their visitors come in
+parties. Of casts whose embeddings point the same way only the first few are searched, since they are
+the exact answer for all the others.
 """
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.vectors import to_matrix, unit_rows
-from feedlake.learning.clustering import blocks, cluster_means, draw, nearest
+from feedlake.functions.vectors import from_matrix, to_matrix, unit_rows
+from feedlake.learning.cell_tree import CellTree, Parties
+from feedlake.learning.clustering import blocks
 from feedlake.operators.joins import lookup
 from feedlake.operators.ranking import top_k
 from feedlake.session import shuffle_partitions
 from feedlake.sources.scratch import materialize
 
-_CELL_ROWS = 2_000
-_MAX_CELLS = 100_000
-_TRAINING_ROWS_PER_CELL = 100
-_TRAINING_PASSES = 3
+CELL_ROWS = 2_000
+REACH = 0.35
+MAX_TASK_ROWS = 20_000
+
 # Lower than any cosine.
 _NO_FLOOR = -2.0
 
 
+class Search(NamedTuple):
+    """The `members` of each cell, their matches at `home`, and their `visits` to other cells."""
+
+    members: DataFrame
+    home: DataFrame
+    visits: DataFrame
+
+
 def similar_casts(
-    embeddings: DataFrame, k: int = 5, reach: float = 0.35, max_task_rows: int = 20_000
+    embeddings: DataFrame, k: int = 5, reach: float = REACH, max_task_rows: int = MAX_TASK_ROWS
 ) -> DataFrame:
     """Up to `k` other casts per usable embedding, with their true cosine and their `rank`.
 
-    A cell is visited if its border is nearer than `reach` times the radius. At 0.35 about 95% of
+    A cell is visited if its borders are nearer than `reach` times the radius. At 0.35 about 95% of
     the true neighbours are found; at 1 the search is exact.
     """
-    vector_id = F.struct(F.xxhash64("embedding"), F.hash("embedding"))
-    keyed = embeddings.withColumn("vector_id", vector_id)
+    direction = _direction("embedding")
+    keyed = embeddings.withColumn("vector_id", F.struct(F.xxhash64(direction), F.hash(direction)))
     searched = materialize(top_k(keyed, ["vector_id"], ["hash"], k + 1), "vectors")
-    centres = _cell_centres(searched)
-    placed = searched.select("hash", "embedding", _cell_of("embedding", centres).alias("cell"))
-    placed = materialize(placed, "cells")
-    shards = _pieces(placed, "shards", max_task_rows)
-    members = placed.join(shards, "cell").withColumn("shard", _own("shards")).drop("shards")
-
-    home = materialize(_search_home(members, centres, k, reach), "home-matches")
-    away = _search_away(*_arrange_visits(home, members, shards, max_task_rows), k)
+    members, home, visits = plan_search(searched, k, reach, max_task_rows)
+    away = _search_away(Parties(visits, max_task_rows), members, k)
     matches = home.select("hash", F.inline("matches")).union(away)
     best = top_k(matches, ["hash"], [F.desc("similarity"), "neighbour_hash"], k)
     crowded = searched.where(F.col("rank") > k)
     return best if crowded.isEmpty() else best.union(_matches_of_copies(keyed, searched, crowded))
 
 
-def _cell_centres(embeddings: DataFrame) -> np.ndarray:
-    total = embeddings.count()
-    centres = draw(embeddings, min(math.ceil(total / _CELL_ROWS), _MAX_CELLS))
-    if len(centres) > 1:
-        training = embeddings.sample(len(centres) * _TRAINING_ROWS_PER_CELL / total, seed=0)
-        for _ in range(_TRAINING_PASSES):
-            centres, _ = cluster_means(training, centres)
-    return centres.astype(np.float32)
-
-
-def _cell_of(embedding: str, centres: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(nearest(unit_rows(to_matrix(vectors)), centres))
-
-    return cell(embedding)
-
+def plan_search(
+    vectors: DataFrame, k: int, reach: float = REACH, max_task_rows: int = MAX_TASK_ROWS
+) -> Search:
+    """Who is compared with whom, among vectors of which at most `k` + 1 point the same way."""
+    tree = CellTree.grow(vectors, max(min(CELL_ROWS, max_task_rows), k + 1), max_task_rows)
+    home = materialize(_search_home(tree.members, k), "home-matches")
+    radius = (reach * F.sqrt(F.greatest(2 - 2 * F.col("floor"), F.lit(0)))).alias("radius")
+    queries = home.select("hash", "embedding", "floor", radius, F.col("cell").alias("home"))
+    visits = tree.leaves_within(queries).where("cell != home").drop("home", "radius")
+    return Search(tree.members, home, visits)
 
-def _pieces(rows: DataFrame, name: str, max_rows: int) -> DataFrame:
-    """Into how many pieces each cell's rows are cut. One row per cell, so small enough to ship."""
-    pieces = F.ceil(F.count("*") / max_rows).cast("int").alias(name)
-    return F.broadcast(rows.groupBy("cell").agg(pieces))
 
+def _direction(embedding: str) -> Column:
+    @F.arrow_udf("array<float>")
+    def unit(vectors: pa.Array) -> pa.Array:
+        return from_matrix(unit_rows(to_matrix(vectors)).astype(np.float32))
 
-def _own(pieces: str) -> Column:
-    return F.pmod(F.hash("hash"), F.col(pieces))
+    return unit(embedding)
 
 
-def _every(pieces: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
+def _search_home(members: DataFrame, k: int) -> DataFrame:
+    """Per cast: its `matches` in its own cell, and the `floor` that any other has to beat."""
 
-
-def _search_home(members: DataFrame, centres: np.ndarray, k: int, reach: float) -> DataFrame:
-    """Per cast: its `matches` in its own shard, the `floor` to beat, and the cells it `visits`."""
-
-    def search(shard: pa.Table) -> pa.Table:
-        points = unit_rows(to_matrix(shard["embedding"]))
+    def search(cell: pa.Table) -> pa.Table:
+        points = unit_rows(to_matrix(cell["embedding"]))
         query, point, similarity = _best(points, points, k)
-        floor, radius = np.full(len(points), _NO_FLOOR), np.full(len(points), np.inf)
+        floor = np.full(len(points), _NO_FLOOR)
         if len(points) > k:
             floor = similarity.reshape(-1, k).min(axis=1)
-            radius = reach * np.sqrt(np.maximum(2 - 2 * floor, 0))
         pairs = pa.StructArray.from_arrays(
-            [shard["hash"].combine_chunks().take(point), similarity],
+            [cell["hash"].combine_chunks().take(point), similarity],
             ["neighbour_hash", "similarity"],
         )
         offsets = np.searchsorted(query, np.arange(len(points) + 1)).astype(np.int32)
-        visits = _cells_within(points, radius, centres, shard["cell"][0].as_py())
-        return (
-            shard.append_column("floor", pa.array(floor))
-            .append_column("matches", pa.ListArray.from_arrays(offsets, pairs))
-            .append_column("visits", visits)
-        )
+        matches = pa.ListArray.from_arrays(offsets, pairs)
+        return cell.append_column("floor", pa.array(floor)).append_column("matches", matches)
 
-    schema = """cell int, hash string, embedding array<float>, shard int, floor double,
-        matches array<struct<neighbour_hash: string, similarity: double>>, visits array<int>"""
-    found = _grouped(members, "cell", "shard").applyInArrow(search, schema)
-    return found.withColumn("home", F.struct("cell", "shard")).drop("cell", "shard")
-
-
-def _arrange_visits(
-    home: DataFrame, members: DataFrame, shards: DataFrame, max_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Visitors and hosts, keyed so that each party meets each shard of the cell it visits."""
-    visits = home.select("hash", "embedding", "floor", "home", F.explode("visits").alias("cell"))
-    parties = _pieces(visits, "parties", max_rows)
-    visitors = (
-        visits.join(shards, "cell")
-        .join(parties, "cell")
-        .select("*", _every("shards").alias("shard"), _own("parties").alias("party"))
-        .where(F.struct("cell", "shard") != F.col("home"))
-        .drop("home", "shards", "parties")
-    )
-    hosts = members.join(parties, "cell").withColumn("party", _every("parties")).drop("parties")
-    return visitors, hosts
-
-
-def _search_away(visitors: DataFrame, hosts: DataFrame, k: int) -> DataFrame:
-    def search(party: pa.Table, shard: pa.Table) -> pa.Table:
-        points = unit_rows(to_matrix(shard["embedding"]))
-        queries = unit_rows(to_matrix(party["embedding"], width=points.shape[1]))
-        query, point, similarity = _best(queries, points, k, party["floor"].to_numpy())
-        columns = [party["hash"].take(query), shard["hash"].take(point), similarity]
-        return pa.table(columns, ["hash", "neighbour_hash", "similarity"])
+    schema = """hash string, embedding array<float>, cell bigint, floor double,
+        matches array<struct<neighbour_hash: string, similarity: double>>"""
+    cells = members.repartition(shuffle_partitions(members.sparkSession), "cell").groupBy("cell")
+    return cells.applyInArrow(search, schema)
 
-    key = ("cell", "shard", "party")
-    meetings = _grouped(visitors, *key).cogroup(_grouped(hosts, *key))
-    return meetings.applyInArrow(search, "hash string, neighbour_hash string, similarity double")
 
+def _search_away(visitors: Parties, members: DataFrame, k: int) -> DataFrame:
+    def search(party: pa.Table, cell: pa.Table) -> pa.Table:
+        queries, points = (unit_rows(to_matrix(side["embedding"])) for side in (party, cell))
+        query, point, similarity = _best(queries, points, k, party["floor"].to_numpy())
+        columns = [party["hash"].take(query), cell["hash"].take(point), similarity]
+        return pa.table(columns, ["hash", "neighbour_hash", "similarity"])
 
-def _grouped(rows: DataFrame, *key: str) -> GroupedData:
-    """Rows are small and the work on them is not, so Spark must not merge these partitions."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
+    return visitors.meet(members, search, "hash string, neighbour_hash string, similarity double")
 
 
 def _matches_of_copies(keyed: DataFrame, searched: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -184,21 +146,3 @@ def _best(
                 cosines, searching = cosines[good], searching[good]
     query, point = (found >= 0).nonzero()[0], found[found >= 0]
     return query, point, np.vecdot(queries[query], points[point])
-
-
-def _cells_within(
-    points: np.ndarray, radius: np.ndarray, centres: np.ndarray, home: int
-) -> pa.Array:
-    """Per point of cell `home`, the cells whose border with it is within `radius`, itself too."""
-    towards_home = centres[home] - centres
-    midway = np.vecdot(towards_home, centres[home] + centres) / 2
-    separation = np.linalg.norm(towards_home, axis=1) + 1e-12
-    normals, offsets = towards_home.T / separation, midway / separation
-    points, radius = points.astype(centres.dtype), radius.astype(centres.dtype)
-    cells, counts = [], [[0]]
-    for block in blocks(len(points), len(centres)):
-        near = points[block] @ normals - offsets <= radius[block, None]
-        cells.append(np.flatnonzero(near) % len(centres))
-        counts.append(np.count_nonzero(near, axis=1))
-    ends = np.concatenate(counts).cumsum().astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate(cells).astype(np.int32))

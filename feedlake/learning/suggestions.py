@@ -1,32 +1,31 @@
 """Suggesting channels from where the other authors of one's own channels cast.
 
-The model is a table of weights: the share of one channel's authors who also use another. A channel
-scores the sum of its weights from all channels an author uses, plus a little for being popular.
+The model is a table of each channel's nearest neighbours, weighted by the share of its authors who
+use them too. A channel scores the sum of its weights from all channels that an author uses, plus a
+little for being popular. Scoring is a join, so any number of channels will do.
 """
 
-from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import instant
-from feedlake.functions.vectors import positions_in
 from feedlake.learning.evaluation import report_evaluation
-from feedlake.operators.bounds import collect_at_most
 from feedlake.operators.channels import with_every_channel
-from feedlake.operators.overlap import shared_authors
-from feedlake.operators.ranking import top_k
+from feedlake.operators.joins import lookup
+from feedlake.operators.overlap import closest_channels
+from feedlake.operators.ranking import top_k, with_running_total
 from feedlake.sources.scratch import materialize
 
-_MAX_CHANNELS = 200_000
+NUM_NEIGHBOURS = 50
+
 # Channels with few authors say little about their authors' tastes.
 _PRIOR_AUTHORS = 10
 _POPULARITY_WEIGHT = 0.1
+# Decimals add up to the same sum in any order, so equal scores tie exactly.
+_WEIGHT = "decimal(13, 12)"
 
 
 def suggest_channels(
@@ -41,88 +40,43 @@ def suggest_channels(
     uses = posts.groupBy("fid", "channel").agg(F.bool_or("early").alias("early"))
     uses = materialize(uses, "channel-uses")
     earlier, taken_up = uses.where("early"), uses.where("NOT early")
-    shared_authors(earlier).write.parquet(f"{path}/model")
-    ranked = materialize(rank_channels(earlier, spark.read.parquet(f"{path}/model"), k), "ranked")
+    fit_suggestions(earlier, path)
+    ranked = materialize(rank_channels(earlier, path, k), "ranked")
     hits = ranked.join(taken_up, ["fid", "channel"]).groupBy("method").agg(F.count_distinct("fid"))
     report_evaluation(spark, path, {"hits": {"model": 0, "popularity": 0} | dict(hits.collect())})
     return ranked.where(F.col("method") == "model").select("fid", "rank", "channel", "score")
 
 
-def rank_channels(
-    uses: DataFrame, shared: DataFrame, k: int, max_weights: int = 4_000_000
-) -> DataFrame:
+def fit_suggestions(uses: DataFrame, path: str, num_neighbours: int = NUM_NEIGHBOURS) -> None:
+    """From distinct rows of `fid` and `channel`, store the `neighbours` and `popularity` tables."""
+
+    def share_of_authors(shared: np.ndarray, own: int, _: np.ndarray) -> np.ndarray:
+        return shared / (own + _PRIOR_AUTHORS)
+
+    closest = closest_channels(uses, num_neighbours, share_of_authors)
+    weight = F.col("closeness").cast(_WEIGHT).alias("weight")
+    closest.select("channel", "other_channel", weight).write.parquet(f"{path}/neighbours")
+    sizes = uses.groupBy("channel").count()
+    places = with_running_total(sizes, "place", F.lit(1), [F.desc("count"), "channel"])
+    prior = _POPULARITY_WEIGHT * F.col("count") / places.agg(F.max("count")).first()[0]
+    places.select("channel", "place", prior.alias("prior")).write.parquet(f"{path}/popularity")
+
+
+def rank_channels(uses: DataFrame, path: str, k: int) -> DataFrame:
     """Each author's `k` best unused channels by `method`: the 'model', and mere 'popularity'.
 
-    `shared` is the stored output of `shared_authors`. Its weights go to the executors in blocks of
-    candidate channels of at most `max_weights` numbers; a few hundred channels make one block.
+    An author who uses n channels is offered their neighbours and the n + k most popular ones. No
+    other channel could outscore the unused ones among these.
     """
-    sizes = shared.where("channel = other_channel").select("channel", "num_shared")
-    sizes = dict(sorted(collect_at_most(sizes, _MAX_CHANNELS, "channels")))
-    names, authors = pa.array(list(sizes), pa.string()), np.array(list(sizes.values()), float)
-    lists = uses.groupBy("fid").agg(F.sort_array(F.collect_set("channel")).alias("channels"))
-    width = max(1, max_weights // max(len(names), 1))
-    best = [
-        _best_in_block(lists, shared, names, authors, slice(start, start + width), k)
-        for start in range(0, max(len(names), 1), width)
-    ]
-    if len(best) == 1:
-        return best[0]
-    return top_k(reduce(DataFrame.union, best), ["fid", "method"], [F.desc("score"), "channel"], k)
-
-
-def _best_in_block(
-    lists: DataFrame, shared: DataFrame, names: pa.Array, authors: np.ndarray, block: slice, k: int
-) -> DataFrame:
-    candidates = names[block]
-    prior = _POPULARITY_WEIGHT * authors[block] / authors.max(initial=1)
-    weights = lists.sparkSession.sparkContext.broadcast(
-        _shared_matrix(shared, names, candidates) / (authors[:, None] + _PRIOR_AUTHORS)
-    )
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            author, used = positions_in(batch["channels"], names)
-            popular = np.tile(prior, (batch.num_rows, 1))
-            inside = (used >= block.start) & (used < block.stop)
-            popular[author[inside], used[inside] - block.start] = -np.inf
-            learned = popular.copy()
-            for channel in np.unique(used):
-                learned[author[used == channel]] += weights.value[channel]
-            yield _top(batch["fid"], candidates, learned, "model", k)
-            yield _top(batch["fid"], candidates, popular, "popularity", k)
-
-    schema = "fid bigint, method string, channel string, score double, rank int"
-    return lists.mapInArrow(rank, schema)
-
-
-def _shared_matrix(shared: DataFrame, names: pa.Array, candidates: pa.Array) -> np.ndarray:
-    matrix = np.zeros((len(names), len(candidates)))
-    if len(candidates):
-        in_block = F.col("other_channel").between(candidates[0].as_py(), candidates[-1].as_py())
-        pairs = shared.where(in_block).toArrow()
-        rows = pc.index_in(pairs["channel"], names).to_numpy()
-        columns = pc.index_in(pairs["other_channel"], candidates).to_numpy()
-        matrix[rows, columns] = pairs["num_shared"].to_numpy()
-    return matrix
-
-
-def _top(
-    fids: pa.Array, candidates: pa.Array, scores: np.ndarray, method: str, k: int
-) -> pa.RecordBatch:
-    """The `k` highest finite scores of each row; ties go to the earlier candidate."""
-    rows = np.arange(len(scores))
-    chosen, best = np.zeros((len(scores), k), int), np.zeros((len(scores), k))
-    for place in range(k):
-        chosen[:, place] = scores.argmax(axis=1)
-        best[:, place] = scores[rows, chosen[:, place]]
-        scores[rows, chosen[:, place]] = -np.inf
-    author, place = np.isfinite(best).nonzero()
-    return pa.record_batch(
-        {
-            "fid": fids.take(author),
-            "method": pa.repeat(method, len(author)),
-            "channel": candidates.take(chosen[author, place]),
-            "score": best[author, place],
-            "rank": (place + 1).astype(np.int32),
-        }
-    )
+    neighbours = uses.sparkSession.read.parquet(f"{path}/neighbours")
+    popularity = uses.sparkSession.read.parquet(f"{path}/popularity")
+    related = lookup(uses, neighbours, "channel").selectExpr("fid", "other_channel", "weight", "false")
+    places = uses.groupBy("fid").count().selectExpr("fid", f"explode(sequence(1, count + {k})) place")
+    popular = lookup(places, popularity, "place").selectExpr("fid", "channel", "0", "false")
+    own = uses.selectExpr("fid", "channel", "0 AS weight", "true AS used")
+    offers = own.union(related).union(popular).groupBy("fid", "channel")
+    totals = offers.agg(F.sum("weight").alias("weight"), F.bool_or("used").alias("used"))
+    scores = "stack(2, 'model', weight + prior, 'popularity', prior) AS (method, score)"
+    scored = lookup(totals.where("NOT used"), popularity, "channel").selectExpr("*", scores)
+    best = top_k(scored, ["fid", "method"], [F.desc("score"), "channel"], k)
+    return best.select("fid", "method", "channel", "score", "rank")

@@ -5,7 +5,8 @@ language, and if they turn up in the same channels, which ties a subject togethe
 A text's vector is the sum of its words' vectors, so two texts can lie close without sharing a word.
 
 The leading directions of either table are found by subspace iteration (Halko, Martinsson and Tropp,
-2011): a few passes, each of which adds up one vocabulary-sized matrix. Words are never paired.
+2011). Every word has a row in a distributed table, and a pass is two joins with it. Only a Gram
+matrix, as wide as the vectors, leaves the cluster.
 """
 
 import numpy as np
@@ -14,60 +15,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import tokens
-from feedlake.functions.vectors import from_matrix, positions_in, to_matrix, unit_rows
-from feedlake.learning.matrices import sparse_product, sum_over_batches
+from feedlake.functions.vectors import from_matrix, to_matrix, unit_rows
+from feedlake.learning.matrices import sum_over_batches
+from feedlake.operators.joins import lookup, repeated_join, salted_join
 from feedlake.operators.ranking import once
 from feedlake.sources.scratch import materialize
 
 CAST_DIMENSIONS = 48
 CHANNEL_DIMENSIONS = 16
-VOCABULARY_SIZE = 100_000
 
-_MIN_CASTS_PER_WORD = 2
 # Added to every word's count, so that chance meetings of rare words do not stand out.
 _PRIOR_COUNT = 5
 _PASSES = 4
+# A direction weaker than this is rounding error.
+_MIN_STRENGTH = 1e-6
 
 
-def fit_word_vectors(casts: DataFrame, path: str, vocabulary_size: int = VOCABULARY_SIZE) -> None:
-    """Learn from all casts and store a `vector` for the hash of each common `word`."""
-    bags = once(casts, "hash", "text", "root_parent_url").select("root_parent_url", _words())
-    bags = materialize(bags, "word-bags")
-    uses = bags.select("root_parent_url", F.explode("words").alias("word"))
-    counts = materialize(uses.groupBy("root_parent_url", "word").count(), "word-counts")
-    common = _common_words(counts, vocabulary_size)
-    channel_bags = materialize(_channel_bags(counts, common), "channel-bags")
-
-    words, anywhere, in_channels = (column.combine_chunks() for column in common.toArrow().columns)
-    by_cast, _ = _analyse(bags.select("words"), words, anywhere, CAST_DIMENSIONS)
-    by_channel, strengths = _analyse(channel_bags, words, in_channels, CHANNEL_DIMENSIONS)
-    vectors = np.hstack([by_cast, by_channel * np.sqrt(strengths)]).astype(np.float32)
-    model = pa.table({"word": words, "vector": from_matrix(vectors)})
-    casts.sparkSession.createDataFrame(model).write.parquet(path)
-
-
-def with_text_vector(casts: DataFrame, path: str) -> DataFrame:
-    """Add `num_known_words` and an `embedding` of unit length, all zero if no word is known."""
-    spark = casts.sparkSession
-    stored = spark.read.parquet(path).toArrow()
-    width = CAST_DIMENSIONS + CHANNEL_DIMENSIONS
-    model = spark.sparkContext.broadcast(
-        (stored["word"].combine_chunks(), to_matrix(stored["vector"], width))
-    )
-
-    @F.arrow_udf("struct<num_known_words: int, embedding: array<float>>")
-    def embed(bags: pa.Array) -> pa.Array:
-        words, vectors = model.value
-        row, word = positions_in(bags, words)
-        sums = sparse_product(row, word, np.ones(len(row)), vectors, len(bags))
-        halves = np.hstack([unit_rows(half) for half in np.hsplit(sums, [CAST_DIMENSIONS])])
-        known = np.bincount(row, minlength=len(bags)).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [known, from_matrix(unit_rows(halves).astype(np.float32))],
-            ["num_known_words", "embedding"],
-        )
-
-    return casts.withColumn("_embedded", embed(_words())).select(*casts.columns, "_embedded.*")
+def fit_word_vectors(casts: DataFrame, path: str) -> None:
+    """Learn from all casts and store a `vector` for the hash of every `word` in them."""
+    bags = once(casts, "hash", "root_parent_url", _words())
+    uses = bags.select(F.xxhash64("hash").alias("bag"), "root_parent_url", F.explode("words"))
+    uses = materialize(uses.withColumnRenamed("col", "word"), "word-uses")
+    in_casts = uses.select("bag", "word", F.lit(1).alias("count"))
+    in_channels = uses.dropna().groupBy(F.col("root_parent_url").alias("bag"), "word").count()
+    by_cast = _analyse(in_casts, CAST_DIMENSIONS, emphasis=0)
+    by_channel = _analyse(materialize(in_channels, "word-counts"), CHANNEL_DIMENSIONS, emphasis=0.5)
+    both = by_cast.join(by_channel.toDF("word", "by_channel"), "word", "left")
+    by_channel = F.coalesce("by_channel", F.array_repeat(F.lit(0.0), CHANNEL_DIMENSIONS))
+    vector = F.concat("vector", by_channel).cast("array<float>")
+    both.select("word", vector.alias("vector")).write.parquet(path)
+
+
+def text_vectors(casts: DataFrame, path: str) -> DataFrame:
+    """Per `hash`, `num_known_words` and an `embedding` of unit length, all zero if none is known."""
+
+    @F.arrow_udf("array<float>")
+    def balanced(sums: pa.Array) -> pa.Array:
+        halves = [unit_rows(half) for half in np.hsplit(to_matrix(sums), [CAST_DIMENSIONS])]
+        return from_matrix(unit_rows(np.hstack(halves)).astype(np.float32))
+
+    uses = once(casts, "hash", _words()).select("hash", F.explode_outer("words").alias("word"))
+    known = lookup(uses, casts.sparkSession.read.parquet(path), "word", "left")
+    total = _vector_sum(CAST_DIMENSIONS + CHANNEL_DIMENSIONS, weight="1")
+    sums = known.groupBy("hash").agg(F.count("vector").cast("int").alias("num_known_words"), total)
+    return sums.withColumn("embedding", balanced("vector")).drop("vector")
 
 
 def _words() -> Column:
@@ -75,70 +66,69 @@ def _words() -> Column:
     return F.array_distinct(hashed).alias("words")
 
 
-def _common_words(counts: DataFrame, size: int) -> DataFrame:
-    """The vocabulary: each `word` with its number of casts `anywhere` and `in_channels`."""
-    in_channel = F.when(F.col("root_parent_url").isNotNull(), F.col("count")).otherwise(0)
-    totals = counts.groupBy("word").agg(
-        F.sum("count").alias("anywhere"), F.sum(in_channel).alias("in_channels")
-    )
-    # Words are first counted by order of magnitude, so that the long tail need not be ranked.
-    magnitudes = totals.groupBy(F.floor(F.log2("anywhere"))).count().collect()
-    least, words_above = _MIN_CASTS_PER_WORD, 0
-    for magnitude, words in sorted(magnitudes, reverse=True):
-        words_above += words
-        if words_above >= size:
-            least = max(least, 2**magnitude)
-    contenders = totals.where(F.col("anywhere") >= least)
-    return contenders.orderBy(F.desc("anywhere"), "word").limit(size)
-
-
-def _channel_bags(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A channel's bag has one entry per word, so it is never longer than the vocabulary."""
-    return (
-        counts.dropna()
-        .join(F.broadcast(vocabulary.select("word")), "word")
-        .groupBy("root_parent_url")
-        .agg(F.collect_list(F.struct("word", "count")).alias("bag"))
-        .selectExpr("bag.word AS words", "bag.count AS counts")
-    )
-
-
-def _analyse(
-    bags: DataFrame, words: pa.Array, frequency: pa.Array, dimensions: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Words' coordinates in the leading directions of a bag-by-word table, and their strengths.
-
-    A bag has `words` and, unless each counts once, their `counts`.
+def _vector_sum(width: int, weight: str = "weight") -> Column:
+    sums = ", ".join(f"nvl(sum({weight} * vector[{place}]), 0)" for place in range(width))
+    return F.expr(f"array({sums})").alias("vector")
+
+
+def _analyse(counts: DataFrame, width: int, emphasis: float) -> DataFrame:
+    """Each `word` with its `vector` in the leading directions of a table of `bag`, `word`, `count`.
+
+    A direction is scaled by its strength to the power of `emphasis`.
     """
-    frequency = frequency.to_numpy()
-    scale = (frequency + _PRIOR_COUNT)[:, None] ** -0.5
-    # The strongest direction of all says only how common a word is, and is taken out.
-    commonness = frequency[:, None] * scale / np.sqrt(max(frequency.sum(), 1))
-    rank = min(dimensions, len(words))
-    basis, strengths = np.random.default_rng(0).normal(size=(len(words), rank)), np.zeros(rank)
-    for _ in range(_PASSES if frequency.any() else 0):
-        spread = scale * _spread_through_bags(bags, words, scale * basis)
-        spread -= commonness @ (commonness.T @ basis)
-        basis, strengths, _ = np.linalg.svd(spread, full_matrices=False)
-    coordinates = scale * basis * (strengths > 1e-9)
-    padding = (0, dimensions - rank)
-    return np.pad(coordinates, ((0, 0), padding)), np.pad(strengths, padding)
-
-
-def _spread_through_bags(bags: DataFrame, words: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """For each word, the sum over its occurrences of the mean vector of the bag it occurs in."""
-    shipped = bags.sparkSession.sparkContext.broadcast((words, vectors))
-
-    def spread(batch: pa.RecordBatch) -> np.ndarray:
-        known, current = shipped.value
-        bag, word = positions_in(batch["words"], known)
-        counted = "counts" in batch.column_names
-        count = batch["counts"].flatten().to_numpy() if counted else np.ones(len(bag))
-        share = count / np.bincount(bag, count)[bag]
-        means = sparse_product(bag, word, share, current, batch.num_rows)
-        return sparse_product(word, bag, count, means, len(known))
-
-    try:
-        return sum_over_batches(bags, vectors.shape, spread)
-    finally:
-        shipped.unpersist()
+    words, entries = _standardised(counts)
+    start = ", ".join(f"xxhash64(word, {place}) / {2.0**63}" for place in range(width))
+    spread = words.selectExpr("*", f"array({start}) AS vector")
+    to_basis, overlap, strengths = _orthonormaliser(spread, width)
+    with repeated_join(entries, "word") as by_word, repeated_join(entries, "bag") as by_bag:
+        for _ in range(_PASSES):
+            bags = by_word(spread.select("word", "vector")).groupBy("bag").agg(_vector_sum(width))
+            product = by_bag(bags).groupBy("word").agg(_vector_sum(width)).join(words, "word")
+            # The strongest direction of all says only how common a word is, and is taken out.
+            deflated = _times(np.vstack([to_basis, -overlap @ to_basis]), _with_commonness())
+            spread = materialize(product.withColumn("vector", deflated), "word-vectors")
+            to_basis, overlap, strengths = _orthonormaliser(spread, width)
+    scaled = F.transform("vector", lambda value: value * F.col("scale"))
+    return spread.select("word", _times(to_basis * strengths**emphasis, scaled).alias("vector"))
+
+
+def _standardised(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each word's `scale` and `commonness`, and each count as a `weight` free of both margins."""
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    scale = (F.sum("count") + _PRIOR_COUNT) ** -0.5
+    commonness = F.sum("count") * scale / total**0.5
+    words = counts.groupBy("word").agg(scale.alias("scale"), commonness.alias("commonness"))
+    words = materialize(words, "words")
+    bags = counts.groupBy("bag").agg(F.sum("count").alias("size"))
+    sized = salted_join(lookup(counts, words, "word"), bags, "bag")
+    entries = sized.selectExpr("bag", "word", "count * scale / sqrt(size) AS weight")
+    return words, materialize(entries, "word-weights")
+
+
+def _with_commonness() -> Column:
+    return F.array_append("vector", F.col("commonness")).alias("vector")
+
+
+def _orthonormaliser(spread: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The matrix that makes the vectors' columns orthonormal, strongest first.
+
+    With it come the columns' overlap with `commonness`, and the strength of each new column.
+    """
+
+    def gram_of(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(batch["vector"], width + 1)
+        return vectors.T @ vectors
+
+    gram = sum_over_batches(spread.select(_with_commonness()), (width + 1, width + 1), gram_of)
+    directions, squares, _ = np.linalg.svd(gram[:width, :width])
+    strengths = np.sqrt(squares)
+    real = strengths > _MIN_STRENGTH * max(strengths[0], 1)
+    return directions * real / np.where(real, strengths, 1), gram[width, :width], strengths
+
+
+def _times(matrix: np.ndarray, vector: Column) -> Column:
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        return from_matrix(to_matrix(vectors, len(matrix)) @ matrix)
+
+    return multiply(vector)

@@ -1,65 +1,121 @@
-"""How many authors every two channels have in common."""
+"""The channels with which each channel has the most authors in common, exactly.
 
-from collections.abc import Iterator
+This is the sparse product of the author-by-channel matrix with itself, formed one channel's row at
+a time (Gustavson, 1978) and cut to its best entries on the spot. No table of all pairs ever exists.
+
+Work moves between tasks as *parts*. A part says that each of its `targets` shares so many authors
+with each of its `others`. A set of channels, with the number of authors who use just that set, is a
+part whose targets are its others; so is a partial sum of one channel's row.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.vectors import owning_rows
+from feedlake.operators.joins import lookup
+from feedlake.session import shuffle_partitions
+from feedlake.sources.scratch import materialize
+
+# From the authors shared, the channel's own, and those of each other channel.
+Closeness = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
 
-# Channels per block of the matrix product, which bounds a task's memory.
-_TILE = 1_024
+# A wider set is cheaper to send whole to the blocks of its channels than to multiply out first.
+_WIDE_SET = 500
+_ENTRIES_PER_SUM = 1_000_000
+_CLOSEST = pa.schema(
+    {
+        "channel": pa.string(),
+        "rank": pa.int32(),
+        "other_channel": pa.string(),
+        "num_shared": pa.int64(),
+        "closeness": pa.float64(),
+    }
+)
 
 
-def shared_authors(uses: DataFrame) -> DataFrame:
-    """`num_shared` for each `channel` and `other_channel` with a common `fid` in `uses`.
+def jaccard(shared: np.ndarray, own: int, others: np.ndarray) -> np.ndarray:
+    return shared / (own + others - shared)
 
-    A channel is also paired with itself, which gives its number of authors. No author's channels
-    are ever paired up row by row: each task multiplies its block of the author-by-channel matrix
-    with itself, and the partial products are summed. An author's list is never longer than the
-    channel table.
+
+def closest_channels(uses: DataFrame, k: int, closeness: Closeness) -> DataFrame:
+    """Per `channel` in `uses`, the `k` closest of those with which it has a `fid` in common.
+
+    Each is an `other_channel` with its `rank`, `num_shared` and `closeness`. Ties go to the lowest.
     """
-    lists = uses.groupBy("fid").agg(F.collect_set("channel").alias("channels")).select("channels")
-    schema = "channel string, other_channel string, num_shared bigint"
-    partial = lists.mapInArrow(_partial_products, schema)
-    return partial.groupBy("channel", "other_channel").agg(F.sum("num_shared").alias("num_shared"))
 
+    def best(parts: pa.Table) -> pa.Table:
+        rows = []
+        for channel, row in _summed_rows(parts):
+            is_own = pc.equal(row.field("channel"), channel)
+            names, sizes, shared = row.filter(pc.invert(is_own)).flatten()
+            own_size = row.filter(is_own)[0]["size"].as_py()
+            scores = closeness(shared.to_numpy(), own_size, sizes.to_numpy())
+            top = np.argsort(-scores, kind="stable")[:k]
+            place = [[channel] * len(top), np.arange(1, len(top) + 1)]
+            found = [names.take(top), shared.take(top), scores[top]]
+            rows.append(pa.record_batch(place + found, schema=_CLOSEST))
+        return pa.Table.from_batches(rows, _CLOSEST).combine_chunks()
+
+    def block_of(channel: Column) -> Column:
+        return F.pmod(F.xxhash64(channel), 4 * shuffle_partitions(uses.sparkSession))
 
-def with_channel_sizes(shared: DataFrame) -> DataFrame:
-    """The pairs of different channels, with each one's `num_authors` and `other_num_authors`."""
-    same = F.col("channel") == F.col("other_channel")
-    size = F.max(F.when(same, F.col("num_shared")))
-    return (
-        shared.withColumn("other_num_authors", size.over(Window.partitionBy("other_channel")))
-        .withColumn("num_authors", size.over(Window.partitionBy("channel")))
-        .where(~same)
-    )
+    sets, is_wide = materialize(_channel_sets(uses), "channel-sets"), F.size("targets") > _WIDE_SET
+    parts = sets.where(~is_wide).mapInArrow(_sums_per_task, sets.schema).union(sets.where(is_wide))
+    dealt = parts.withColumn("block", F.explode(F.array_distinct(F.transform("targets", block_of))))
+    in_block = F.filter("targets", lambda channel: block_of(channel) == F.col("block"))
+    schema = "channel string, rank int, other_channel string, num_shared bigint, closeness double"
+    return dealt.withColumn("targets", in_block).groupBy("block").applyInArrow(best, schema)
 
 
-def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _channel_sets(uses: DataFrame) -> DataFrame:
+    """One part per distinct set of channels. A set is never longer than the channel table."""
+    distinct = materialize(uses.select("fid", "channel").distinct(), "channel-authors")
+    sizes = materialize(distinct.groupBy("channel").agg(F.count("*").alias("size")), "sizes")
+    used = F.sort_array(F.collect_list(F.struct("channel", "size"))).alias("used")
+    sets = lookup(distinct, sizes, "channel").groupBy("fid").agg(used).groupBy("used").count()
+    others = F.transform("used", lambda channel: channel.withField("shared", F.col("count")))
+    return sets.select(F.col("used.channel").alias("targets"), others.alias("others"))
+
+
+def _sums_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parts in _chunks(batches):
+        for channel, row in _summed_rows(parts):
+            others = pa.ListArray.from_arrays([0, len(row)], row)
+            yield pa.record_batch({"targets": [[channel]], "others": others})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """As many batches at a time as a task can comfortably hold."""
+    held, entries = [], 0
     for batch in batches:
-        lists = batch["channels"]
-        encoded = lists.flatten().dictionary_encode()
-        names, channel = encoded.dictionary, encoded.indices.to_numpy()
-        author = owning_rows(lists)
-
-        def block(start: int) -> np.ndarray:
-            inside = (channel >= start) & (channel < start + _TILE)
-            matrix = np.zeros((len(lists), min(_TILE, len(names) - start)), np.float32)
-            matrix[author[inside], channel[inside] - start] = 1
-            return matrix
-
-        for left_start in range(0, len(names), _TILE):
-            left = block(left_start)
-            for right_start in range(0, len(names), _TILE):
-                product = left.T @ (left if right_start == left_start else block(right_start))
-                row, column = product.nonzero()
-                yield pa.record_batch(
-                    {
-                        "channel": names.take(row + left_start),
-                        "other_channel": names.take(column + right_start),
-                        "num_shared": product[row, column].astype(np.int64),
-                    }
-                )
+        held.append(batch)
+        entries += len(batch["others"].flatten())
+        if entries >= _ENTRIES_PER_SUM:
+            yield pa.Table.from_batches(held)
+            held, entries = [], 0
+    if entries:
+        yield pa.Table.from_batches(held)
+
+
+def _summed_rows(parts: pa.Table) -> Iterator[tuple[str, pa.StructArray]]:
+    """Each target with the sum of its parts: `channel`, `size` and `shared`, in order of channel."""
+    targets, others = (parts[name].combine_chunks() for name in ("targets", "others"))
+    names, sizes, shared = others.flatten().flatten()
+    numbers = pc.rank(names, tiebreaker="dense").to_numpy()
+    lengths = others.value_lengths().to_numpy()
+    ends = lengths.cumsum()
+    holders = pa.table({"target": targets.flatten(), "part": owning_rows(targets)})
+    by_target = holders.group_by("target", use_threads=False).aggregate([("part", "list")])
+    for target, listed in zip(by_target["target"].to_pylist(), by_target["part_list"]):
+        own = listed.values.to_numpy()
+        entries = np.repeat(ends[own] - lengths[own].cumsum(), lengths[own])
+        entries += np.arange(len(entries))
+        _, firsts, column = np.unique(numbers[entries], return_index=True, return_inverse=True)
+        totals = np.bincount(column, shared.take(entries).to_numpy()).astype(np.int64)
+        fields = [names.take(entries[firsts]), sizes.take(entries[firsts]), totals]
+        yield target, pa.StructArray.from_arrays(fields, ["channel", "size", "shared"])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from feedlake.learning import clustering, evaluation, outcomes, text_classifiers
 from feedlake.learning.forecast import forecast_day
 from feedlake.learning.neighbours import similar_casts
 from feedlake.learning.suggestions import suggest_channels
-from feedlake.operators.ranking import once
 from feedlake.operators.vector_stages import usable_embeddings
 from feedlake.sources.scratch import materialize, scratch_folder
 from feedlake.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def learned_category(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF
     path = scratch_folder(spark, "model")
     text_classifiers.train_categories(earlier, path)
     predictions = text_classifiers.predict_categories(later, path).drop("ts", "text")
-    return _evaluated(predictions, evaluation.accuracy, path)
+    return _evaluated(predictions, partial(evaluation.accuracy, path=path), path)
 
 
 def learned_language(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -36,7 +36,7 @@ def learned_language(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF
     path = scratch_folder(spark, "model")
     text_classifiers.train_languages(earlier, path)
     predictions = text_classifiers.predict_languages(later, path).drop("ts", "text")
-    return _evaluated(predictions, evaluation.accuracy, path)
+    return _evaluated(predictions, partial(evaluation.accuracy, path=path), path)
 
 
 def learned_engagement(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -88,7 +88,7 @@ def learned_text_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A dense vector for every cast, in which texts about the same subject lie close."""
     casts, path = Warehouse(spark, folder).table("casts"), scratch_folder(spark, "model")
     word_vectors.fit_word_vectors(casts, path)
-    return word_vectors.with_text_vector(once(casts, "hash", "text"), path).drop("text")
+    return word_vectors.text_vectors(casts, path)
 
 
 def approx_similar_casts(spark: SparkSession, folder: str) -> DataFrame:

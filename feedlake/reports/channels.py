@@ -7,7 +7,7 @@ from feedlake.functions.clock import WINDOW_HOURS, hour_number, tag_of, window_o
 from feedlake.operators.channels import channel_activity, resolve_channels, with_every_channel
 from feedlake.operators.feature_files import category_activity, coerce_rows, latest_features
 from feedlake.operators.joins import salted_join
-from feedlake.operators.overlap import shared_authors, with_channel_sizes
+from feedlake.operators.overlap import closest_channels, jaccard
 from feedlake.operators.ranking import once, top_k
 
 _BASELINE_HOURS = 24
@@ -46,10 +46,7 @@ def category_mix(casts: DataFrame, channels: DataFrame, feature_rows: DataFrame)
 def author_overlap(casts: DataFrame, channels: DataFrame, k: int = 5) -> DataFrame:
     """For each channel, the `k` others whose authors have the highest Jaccard with its own."""
     uses = with_every_channel(casts.select("fid", "parent_url"), channels, "parent_url")
-    either = F.col("num_authors") + F.col("other_num_authors") - F.col("num_shared")
-    pairs = with_channel_sizes(shared_authors(uses))
-    scored = pairs.withColumn("jaccard", F.col("num_shared") / either)
-    ranked = top_k(scored, ["channel"], [F.desc("jaccard"), "other_channel"], k)
+    ranked = closest_channels(uses, k, jaccard).withColumnRenamed("closeness", "jaccard")
     return ranked.select("channel", "rank", "other_channel", "num_shared", "jaccard")
 
 

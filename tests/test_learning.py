@@ -1,5 +1,6 @@
 """Models are held to brute force or to later data, and must not learn from that later data."""
 
+import json
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,13 +12,22 @@ from feedlake.functions.clock import instant
 from feedlake.functions.vectors import unit_rows
 from feedlake.learning import clustering, evaluation, outcomes, word_vectors
 from feedlake.learning.forecast import forecast_day
-from feedlake.learning.neighbours import similar_casts
-from feedlake.learning.suggestions import rank_channels
-from feedlake.operators.overlap import shared_authors
+from feedlake.learning.neighbours import plan_search, similar_casts
+from feedlake.learning.suggestions import fit_suggestions, rank_channels
+from feedlake.operators.overlap import closest_channels, jaccard
 from feedlake.queries import models
 from feedlake.queries.definitions import definition
 from feedlake.sources.warehouse import Warehouse
-from tests.building import HOUR, cast, feature_row, frame, reaction, rows_of, vector
+from tests.building import (
+    HOUR,
+    cast,
+    feature_row,
+    frame,
+    reaction,
+    rows_of,
+    session_settings,
+    vector,
+)
 from tests.comparing import run_sql, sql_rows
 
 BEFORE, AFTER = models.CUTOFF - HOUR, models.CUTOFF
@@ -36,16 +46,41 @@ def embeddings_frame(spark, points):
     return frame(spark, "cast_embeddings", [(str(n), point) for n, point in enumerate(points)])
 
 
+@pytest.fixture
+def model_folder(tmp_path, monkeypatch):
+    """Where the one query of a test stores its model."""
+    monkeypatch.setattr(models, "scratch_folder", lambda *_: str(tmp_path))
+    return tmp_path
+
+
+def stored_report(folder):
+    return json.loads((folder / "evaluation.json").read_text())
+
+
 @pytest.mark.parametrize(
     ("query", "least"), [(models.learned_category, 0.65), (models.learned_language, 0.95)]
 )
-def test_classifiers_on_later_casts(spark, sample_folder, query, least):
+def test_classifiers_on_later_casts(spark, sample_folder, model_folder, query, least):
     predictions = query(spark, sample_folder).toPandas()
     later = sql_rows(f"SELECT DISTINCT hash FROM casts WHERE ts >= '{AFTER}'", sample_folder)
     assert sorted(zip(predictions.hash)) == sorted(later)
     labelled = predictions.dropna(subset="label")
     assert predictions.predicted.notna().all()
-    assert (labelled.label == labelled.predicted).mean() >= least
+    accuracy = (labelled.label == labelled.predicted).mean()
+    assert accuracy >= least
+    assert stored_report(model_folder) == {"accuracy": pytest.approx(accuracy)}
+
+
+def test_six_hundred_labels_are_all_learned_and_reported(spark, warehouse_of, model_folder):
+    rows = [(f"h{n}", AFTER if n >= 600 else BEFORE, n % 600) for n in range(1_200)]
+    warehouse = warehouse_of(
+        casts=[cast(hash, ts, text=f"the word{label}") for hash, ts, label in rows],
+        feature_rows=[feature_row(n, row[0], category=str(row[2])) for n, row in enumerate(rows)],
+    )
+    predictions = models.learned_category(spark, warehouse.root).collect()
+    assert all(row.confidence == pytest.approx(11 / (11 + 599)) for row in predictions)
+    by_label = spark.read.parquet(str(model_folder / "accuracy_by_label"))
+    assert rows_of(by_label) == [(label, 1, 1.0) for label in range(600)]
 
 
 def test_classifiers_answer_for_any_text_and_ignore_later_labels(spark, warehouse_of):
@@ -116,16 +151,26 @@ def test_a_track_record_raises_both_predictions_and_a_new_author_gets_one_too(sp
     assert plain[2] < 0.1 and 0 <= new[2] < star[2] == pytest.approx(0.5, abs=0.15)
 
 
-def test_trending_casts_get_higher_chances(spark, sample_folder):
+def test_trending_casts_get_higher_chances(spark, sample_folder, model_folder):
     chances = models.learned_trending_chance(spark, sample_folder)
     table = chances.toPandas()
     area = area_under_curve(table.chance, table.trended)
     assert table.chance.between(0, 1).all() and area >= 0.72
     reported = evaluation.area_under_curve(chances)["area_under_curve"]
-    assert reported == pytest.approx(area, abs=0.001)
+    assert reported == pytest.approx(area) == stored_report(model_folder)["area_under_curve"]
+
 
+def test_the_area_is_exact_for_tiny_chances_with_ties(spark):
+    random = np.random.default_rng(3)
+    trended = random.random(3_000) < 0.1
+    chances = (random.integers(500, size=3_000) + 200 * trended) * 1e-12
+    rows = frame(spark, "chance double, trended boolean", list(zip(chances, trended)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        reported = evaluation.area_under_curve(rows)["area_under_curve"]
+    assert reported == pytest.approx(area_under_curve(chances, trended), abs=1e-12)
 
-def test_suggestions_are_new_and_beat_the_most_popular_channels(spark, sample_folder):
+
+def test_suggestions_are_new_and_beat_the_most_popular_channels(spark, sample_folder, model_folder):
     uses = f"SELECT DISTINCT fid, id, ts < '{AFTER}' FROM casts JOIN channels ON url = parent_url"
     earlier, later, suggested = defaultdict(set), defaultdict(set), defaultdict(set)
     for fid, channel, early in sql_rows(uses, sample_folder):
@@ -142,15 +187,46 @@ def test_suggestions_are_new_and_beat_the_most_popular_channels(spark, sample_fo
         for lists in (suggested, baseline)
     )
     assert ours >= 1.5 * theirs
-
-
-def test_suggestions_are_the_same_when_the_model_goes_out_in_blocks(spark):
-    used = {1: "ab", 2: "abc", 3: "cd", 4: "abcde", 5: "e"}
-    uses = frame(spark, "fid bigint, channel string", [(n, c) for n in used for c in used[n]])
-    shared = shared_authors(uses)
-    whole = rows_of(rank_channels(uses, shared, 3))
-    assert whole == rows_of(rank_channels(uses, shared, 3, max_weights=10))
-    assert [(row[2], row[4]) for row in whole if row[:2] == (2, "model")] == [("d", 1), ("e", 2)]
+    assert stored_report(model_folder) == {"hits": {"model": ours, "popularity": theirs}}
+
+
+def uses_frame(spark, used):
+    return frame(spark, "fid bigint, channel string", [(n, c) for n in used for c in used[n]])
+
+
+def test_suggestions_by_hand(spark, tmp_path):
+    uses = uses_frame(spark, {1: "ab", 2: "abc", 3: "cd", 4: "abcde", 5: "e"})
+    fit_suggestions(uses, str(tmp_path))
+    ranked = rows_of(rank_channels(uses, str(tmp_path), 3).where("method = 'model'"))
+    assert Counter(row[0] for row in ranked) == {1: 3, 2: 2, 3: 3, 5: 3}
+    assert [row[2:] for row in ranked if row[0] == 2] == [
+        ("d", pytest.approx(4 / 13 + 0.2 / 3), 1),
+        ("e", pytest.approx(3 / 13 + 0.2 / 3), 2),
+    ]
+
+
+def test_five_thousand_channels_and_an_author_who_uses_nearly_all(spark, tmp_path):
+    random, names = np.random.default_rng(4), [f"c{n}" for n in range(5_000)]
+    used = {fid: {names[int(5_000 * x**3)] for x in random.random(4)} for fid in range(1, 4_000)}
+    used |= {0: set(names[3:]), -1: set(names[:3]), -2: set(names[:3])}
+    authors = defaultdict(set)
+    for fid, channels in used.items():
+        for channel in channels:
+            authors[channel].add(fid)
+    uses = uses_frame(spark, used)
+    closest = closest_channels(uses, 5, jaccard).toPandas().sort_values("rank").groupby("channel")
+    assert (closest.size() == 5).sum() == 5_000
+    for channel in names[:10] + names[::250]:
+        own = authors[channel]
+        ranked = sorted((-len(own & fids) / len(own | fids), c) for c, fids in authors.items())
+        expected = [(other, -score) for score, other in ranked if other != channel][:5]
+        found = closest.get_group(channel)
+        assert list(zip(found.other_channel, found.closeness)) == expected
+
+    fit_suggestions(uses, str(tmp_path))
+    ranked = rows_of(rank_channels(uses, str(tmp_path), 5).where("method = 'model'"))
+    assert Counter(row[0] for row in ranked) == dict.fromkeys(used, 5) | {0: 3}
+    assert not any(row[2] in used[row[0]] for row in ranked)
 
 
 def test_the_forecast_on_a_later_day(spark, sample_folder):
@@ -200,6 +276,12 @@ def test_clusters_do_not_depend_on_how_the_rows_are_laid_out(spark, tmp_path):
     assert assignments[0] == assignments[1]
 
 
+def test_clustering_that_has_not_converged_fails(spark, tmp_path):
+    embeddings = embeddings_frame(spark, np.random.default_rng(11).normal(size=(900, 16)).tolist())
+    with pytest.raises(RuntimeError, match="still move"):
+        clustering.fit_topics(embeddings, str(tmp_path / "centres"), k=4, max_passes=1)
+
+
 def test_fewer_directions_than_clusters(spark, tmp_path):
     embeddings = embeddings_frame(spark, [vector(1), vector(2), vector(0, 1)]).repartition(3)
     clustering.fit_topics(embeddings, str(tmp_path / "centres"))
@@ -238,13 +320,32 @@ def test_neighbours_among_fewer_than_six(spark):
     assert share_of_true_neighbours(spark, [vector(1), vector(-1), vector(1, 1)]) == 1
 
 
-def test_the_vocabulary_is_the_commonest_words(spark, tmp_path):
+def test_vectors_that_differ_only_in_length_or_last_digits_still_split_into_cells(spark):
+    random = np.random.default_rng(12)
+    points = random.normal(size=16) * random.uniform(1, 9, size=(1_500, 1))
+    assert share_of_true_neighbours(spark, points, max_task_rows=200) == 1
+
+
+def test_comparisons_per_vector_hardly_grow_with_ten_times_the_vectors(spark):
+    random, comparisons = np.random.default_rng(13), []
+    subspace = random.normal(size=(6, 16))
+    for size in (4_000, 40_000):
+        vectors = embeddings_frame(spark, (random.normal(size=(size, 6)) @ subspace).tolist())
+        members, _, visits = plan_search(vectors, k=5, max_task_rows=400)
+        cells, visited = (Counter(dict(side.groupBy("cell").count().collect())) for side in (members, visits))
+        assert cells.total() == size and max(cells.values()) <= 400
+        comparisons.append(sum(rows * (rows + visited[cell]) for cell, rows in cells.items()) / size)
+    assert comparisons[1] < 1.5 * comparisons[0]
+
+
+def test_every_word_gets_a_vector_however_rare(spark, tmp_path):
     words = [f"w{n}" for n in range(20)]
     casts = frame(spark, "casts", [cast(f"h{n}", text=" ".join(words[:n])) for n in range(21)])
-    word_vectors.fit_word_vectors(casts, str(tmp_path / "model"), vocabulary_size=7)
-    alone = frame(spark, "text string", [(word,) for word in words])
-    embedded = word_vectors.with_text_vector(alone, str(tmp_path / "model")).collect()
-    assert [row.num_known_words for row in embedded] == [1] * 7 + [0] * 13
+    word_vectors.fit_word_vectors(casts, str(tmp_path / "model"))
+    alone = frame(spark, "casts", [cast(word, text=word) for word in [*words, "unheard"]])
+    embedded = word_vectors.text_vectors(alone, str(tmp_path / "model")).collect()
+    known = {row.hash: (row.num_known_words, any(row.embedding)) for row in embedded}
+    assert known == dict.fromkeys(words, (1, True)) | {"unheard": (0, False)}
 
 
 def test_texts_on_one_subject_lie_close_without_sharing_a_word(spark, warehouse_of):
@@ -257,11 +358,11 @@ def test_texts_on_one_subject_lie_close_without_sharing_a_word(spark, warehouse_
         channel = f"u{subject}{n % 3}" if n % 4 else None
         casts.append(cast(f"h{n}", text=" ".join(words), root_parent_url=channel))
     probes = {"one": "a0w1 a0w2", "same": "a0w3 a0w4", "translated": "b0w5 b0w6"}
-    probes |= {"other": "a1w1 a1w2", "unknown": "unheard", "blank": None}
+    probes |= {"other": "a1w1 a1w2", "rare": "unheard", "blank": None}
     warehouse = warehouse_of(casts=casts + [cast(hash, text=text) for hash, text in probes.items()])
     embedded = models.learned_text_embeddings(spark, warehouse.root).collect()
     vectors = {row.hash: np.array(row.embedding) for row in embedded}
     closeness = {hash: vectors[hash] @ vectors["one"] for hash in probes}
     assert closeness["one"] == pytest.approx(1) and closeness["other"] < 0.1
     assert closeness["same"] > 0.4 and closeness["translated"] > 0.3
-    assert not vectors["unknown"].any() and not vectors["blank"].any()
+    assert vectors["rare"].any() and not vectors["blank"].any()
