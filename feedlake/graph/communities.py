@@ -14,12 +14,14 @@ from feedlake.sources.scratch import materialize
 
 # If all users moved at once, neighbours would swap communities for ever.
 _SHARE_MOVING = 0.7
+_MAX_SWEEPS = 1_000
 
 
-def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
+def communities(edges: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
     """Per user: the community, named by its lowest fid, its size, and the user's `inside_share`.
 
-    That is the share of the user's ties, by strength, that stay within the community.
+    That is the share of the user's ties, by strength, that stay within the community. Sweeps go on
+    until no user can gain by moving; if `max_sweeps` do not get there, the job fails.
     """
     ties = materialize(_ties(edges), "ties")
     degrees = ties.groupBy("fid").agg(F.sum("strength").alias("degree"))
@@ -30,13 +32,13 @@ def communities(edges: DataFrame, sweeps: int = 10) -> DataFrame:
     ties = salted_join(ties, members.drop("community"), "fid").unionByName(selves)
 
     with repeated_join(materialize(ties, "ties"), "neighbour") as with_ties:
-        for sweep in range(sweeps):
-            votes = with_ties(_as_neighbours(members))
-            # Users who sit this sweep out see only the tie to themselves, and so stay put.
-            options = _options(votes.where(F.expr("fid = neighbour") | _may_move(sweep)))
-            members = materialize(_best_option(options, total_degree), "communities")
-        own = _options(with_ties(_as_neighbours(members))).where("is_own")
-        return _named(materialize(own, "communities"))
+        for sweep in range(max_sweeps):
+            choices = _best_option(_options(with_ties(_as_neighbours(members))), total_degree)
+            community = F.when(_may_move(sweep), F.col("best")).otherwise(F.col("own"))
+            members = materialize(choices.withColumn("community", community), "communities")
+            if members.where("best != own").isEmpty():
+                return _named(members)
+    raise RuntimeError(f"users still gain by moving after {max_sweeps} sweeps")
 
 
 def _ties(edges: DataFrame) -> DataFrame:
@@ -67,11 +69,13 @@ def _options(votes: DataFrame) -> DataFrame:
 
 
 def _best_option(options: DataFrame, total_degree: int) -> DataFrame:
+    """Per user: their `own` community with its `pull`, and the `best` one."""
     gain = f"pull - (volume - if(is_own, degree, 0)) / {total_degree} * degree"
     # Far less than any real difference: equal gains go to staying put, or else by a hash.
     tie_break = "if(is_own, 1, hash(community) / 2147483648) / 1000"
-    best = F.expr(f"max_by(community, {gain} + {tie_break})").alias("community")
-    return options.groupBy("fid", "degree").agg(best)
+    best = F.expr(f"max_by(community, {gain} + {tie_break})").alias("best")
+    own = F.max_by("community", "is_own").alias("own"), F.max_by("pull", "is_own").alias("pull")
+    return options.groupBy("fid", "degree").agg(*own, best)
 
 
 def _named(own: DataFrame) -> DataFrame:

@@ -106,3 +106,19 @@ def test_planted_communities_are_found_although_everyone_engages_with_two_hubs(s
     overlaps = Counter((row.fid // size, row.community_fid) for row in found).most_common(8)
     assert len({community for (_, community), _ in overlaps}) == 8
     assert sum(count for _, count in overlaps) >= 0.9 * len(users)
+
+
+def test_no_user_can_gain_by_moving_where_ten_sweeps_are_not_enough(spark):
+    chance, users = random.Random(6), range(400)
+    pairs = {tuple(sorted(chance.sample(users, 2))) for _ in range(2_400)}
+    edges = frame(spark, EDGES, [(*pair, 1) for pair in pairs])
+    with pytest.raises(RuntimeError, match="after 10 sweeps"):
+        communities(edges, max_sweeps=10)
+    community = dict(rows_of(communities(edges), "fid", "community_fid"))
+    ties = [*pairs, *(pair[::-1] for pair in pairs)]
+    volumes = Counter(community[user] for user, _ in ties)
+    for user, own in community.items():
+        pulls = Counter(community[other] for one, other in ties if one == user)
+        others = volumes - Counter({own: pulls.total()})
+        gains = {c: pulls[c] - others[c] * pulls.total() / len(ties) for c in {own, *pulls}}
+        assert gains[own] >= max(gains.values()) - 1e-4
