@@ -92,16 +92,19 @@ def classify_bodies(responses: DataFrame) -> DataFrame:
     """Add `records`, the elements of a body's `casts` array, and the body's `status`.
 
     A body is 'bad' if it is not JSON or its `casts` is no array, 'ok' if it has records, and
-    'empty' otherwise, as is any JSON without `casts`.
+    'empty' otherwise, as is any JSON without `casts`. A repeated key is still JSON, and its last
+    value counts; Spark has only a session setting for that, which this turns on.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first JSON value. Inside an array, text after it is an error too.
-    wrapped = responses.selectExpr("*", "try_parse_json(concat('[', body, ',0]')) AS _json")
+    # The array ends with the body's own hash, so no body can close it early and pass for whole.
+    parsed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
+    wrapped = responses.selectExpr("*", f"{parsed} AS _json")
     listed = wrapped.selectExpr(
         "*", "try_variant_get(_json, '$[0].casts', 'array<variant>') AS records"
     )
     status = """
-        CASE WHEN variant_get(_json, '$[1]') IS NULL THEN 'bad'
-             WHEN variant_get(_json, '$[2]') IS NOT NULL THEN 'bad'
+        CASE WHEN NOT try_variant_get(_json, '$[1]', 'bigint') <=> xxhash64(body) THEN 'bad'
              WHEN records IS NOT NULL THEN if(size(records) > 0, 'ok', 'empty')
              WHEN variant_get(_json, '$[0].casts') IS NOT NULL THEN 'bad'
              ELSE 'empty' END AS status"""

@@ -62,12 +62,13 @@ class BatchFiles:
         Runs named in `tags` are replaced too, by nothing if they have no rows this time.
         """
         rows = rows.select(*self.columns)
-        emptied = self._without_rows(rows, self._stored(tags))
+        shrunk = self._losing_folders(rows, tags)
         writer = self._writer(rows, "batch_tag", *self.subfolders)
         writer.option("partitionOverwriteMode", "dynamic").save(self.root, mode="overwrite")
-        nothing = rows.drop("batch_tag").where(F.lit(False))
-        for tag in emptied:
-            self._writer(nothing, *self.subfolders).save(self.folder(tag), mode="overwrite")
+        for tag in shrunk:
+            own = rows.where(F.col("batch_tag") == tag).drop("batch_tag")
+            writer = self._writer(own, *self.subfolders).option("partitionOverwriteMode", "static")
+            writer.save(self.folder(tag), mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the runs they belong to, without any check for repeats."""
@@ -96,9 +97,17 @@ class BatchFiles:
         files = FileSystem(self.spark, self.root)
         return [tag for tag in sorted(set(tags)) if files.exists(self.folder(tag))]
 
-    @staticmethod
-    def _without_rows(rows: DataFrame, tags: list[str]) -> set[str]:
-        if not tags:
+    def _losing_folders(self, rows: DataFrame, tags: Iterable[str]) -> set[str]:
+        """The stored runs with a folder that gets no rows, which a dynamic overwrite leaves."""
+        if not FileSystem(self.spark, self.root).exists(self.root):
             return set()
-        filled = rows.select("batch_tag").where(F.col("batch_tag").isin(tags)).distinct()
-        return set(tags) - {row.batch_tag for row in filled.collect()}
+        if not (stored := self._stored([*tags, *(_tags_in(rows) if self.subfolders else ())])):
+            return set()
+        if not self.subfolders:
+            return set(stored) - _tags_in(rows)
+        folders = ["batch_tag", *self.subfolders]
+        return _tags_in(self.read(stored).select(*folders).subtract(rows.select(*folders)))
+
+
+def _tags_in(rows: DataFrame) -> set[str]:
+    return {tag for (tag,) in rows.select("batch_tag").distinct().collect()}

@@ -109,6 +109,26 @@ def test_bodies_are_ok_empty_or_bad(spark):
     assert dict(rows_of(classify_bodies(responses), "body", "status")) == expected
 
 
+def test_a_repeated_key_is_json_in_any_session_and_trailing_text_never_is(spark):
+    expected = {
+        '{"casts":[{"a":1},{"x":1,"x":2}]}': "ok",
+        '{"casts":[{"a":1}]},0] <html>': "bad",
+        '{"casts":[{"a":1}]},0': "bad",
+    }
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    responses = frame(plain, "feed_responses", [response(1, body=body) for body in expected])
+    assert dict(rows_of(classify_bodies(responses), "body", "status")) == expected
+
+
+def test_landing_a_run_again_forgets_a_provider_that_is_gone(spark, tmp_path):
+    files = trending.response_files(spark, str(tmp_path))
+    first = [response(1), response(2, [], "model"), response(3, [], "model", NEXT_TAG)]
+    for rows in (first, [response(4)]):
+        files.replace(frame(spark, "feed_responses", rows))
+    assert rows_of(files.read(), "response_id", "provider") == [(3, "model"), (4, "native")]
+
+
 @pytest.fixture
 def responses(spark):
     malformed = altered("text", ABSENT)
