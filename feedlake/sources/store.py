@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,29 +20,61 @@ from pyspark.sql.types import StructType
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.scratch import scratch_folder
 
+_RUN = "run"
+
 
 @dataclass(frozen=True)
 class Table:
-    """The name of a stored table, and its columns in DDL form."""
+    """The name of a stored table, and its columns in DDL form.
+
+    A table kept `by_tag` has folders of its own for each `batch_tag`, which is never null there.
+    Its runs can then be read, replaced and dropped without opening any other.
+    """
 
     name: str
     schema: str
+    by_tag: bool = False
 
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed after this store was opened."""
 
 
-class Store:
-    """The tables under `root`, as of the last commit before opening plus this handle's own."""
+class _Tables:
+    """The tables under `root` as one state of a store lists them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state: dict):
         self.spark = spark
         self.root = root
+        self._state = state
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._state["folders"]
+
+    def read(self, table: Table, tags: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some `tags`; none if nothing has been written to it."""
+        folders = self._state["folders"].get(table.name, [])
+        if tags is not None:
+            folders = _of_tags(table, folders, tags)
+        return self._read_folders(table, folders)
+
+    def tags(self, table: Table) -> list[str]:
+        """The tags, in order, for which a table kept by tag has rows."""
+        return sorted(set(map(_tag_of, self._state["folders"].get(table.name, []))))
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        paths = [f"{self.root}/{table.name}/{folder}" for folder in folders]
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+
+class Store(_Tables):
+    """The tables under `root`, as of the last commit before opening plus this handle's own."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, {"folders": {}, "finished": {}, "marks": {}})
         self._files = FileSystem(spark, root)
         latest = max(self._files.names_in(f"{root}/commits"), default=None)
         self.version = int(latest.removesuffix(".json")) if latest else 0
-        self._state = {"folders": {}, "finished": {}, "marks": {}}
         if latest:
             self._state = json.loads(self._files.read_text(self._commit_path(self.version)))
 
@@ -50,13 +83,6 @@ class Store:
         """A new, empty store in the session's shared scratch folder."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def has(self, table: Table) -> bool:
-        return table.name in self._state["folders"]
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if nothing has been written to it."""
-        return self._read_folders(table, self._state["folders"].get(table.name, []))
-
     def pending(self, step: str, tags: Iterable[str]) -> list[str]:
         """The tags for which `step` has not been committed, sorted and without repeats."""
         return sorted(set(tags).difference(self._state["finished"].get(step, ())))
@@ -97,15 +123,12 @@ class Store:
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
 
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        paths = [f"{self.root}/{table.name}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
 
-
-class Transaction:
-    """Writes that stay invisible until their store commits them."""
+class Transaction(_Tables):
+    """Writes that only the transaction itself can read until its store commits them."""
 
     def __init__(self, store: Store, state: dict):
+        super().__init__(store.spark, store.root, state)
         self._store = store
         self._folders = state["folders"]
         self._finished = state["finished"]
@@ -113,17 +136,26 @@ class Transaction:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written so that later steps need not recompute them."""
-        folder, written = self._write(table, rows)
-        if not written.isEmpty():
-            self._folders.setdefault(table.name, []).append(folder)
+        folders, written = self._write(table, rows)
+        if folders and (table.by_tag or not written.isEmpty()):
+            self._folders.setdefault(table.name, []).extend(folders)
         return written
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written. They may read the old table."""
-        folder, written = self._write(table, rows)
-        self._folders[table.name] = [folder]
+        self._folders[table.name], written = self._write(table, rows)
         return written
 
+    def drop_tags(self, table: Table, tags: Iterable[str]) -> None:
+        """Take runs out of a table that is kept by tag. No file is touched."""
+        if folders := self._folders.get(table.name):
+            self._folders[table.name] = sorted({*folders} - {*_of_tags(table, folders, tags)})
+
+    def copy(self, source: Table, target: Table) -> None:
+        """Give `target` the present rows of `source`, by sharing its files."""
+        shared = (f"../{source.name}/{folder}" for folder in self._folders.get(source.name, []))
+        self._folders[target.name] = list(shared)
+
     def finish(self, step: str, tags: Iterable[str]) -> None:
         """Record that `step` is done for these runs."""
         if done := sorted({*self._finished.get(step, ()), *tags}):
@@ -135,8 +167,27 @@ class Transaction:
             self._marks[name] = max(position, self._marks.get(name, position))
         return self._marks.get(name)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
+    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], DataFrame]:
         folder = f"{self._store.version + 1:010d}-{uuid.uuid4().hex}"
+        path, folders = f"{self.root}/{table.name}/{folder}", [folder]
         conformed = rows.to(StructType.fromDDL(table.schema))
-        conformed.write.parquet(f"{self._store.root}/{table.name}/{folder}")
-        return folder, self._store._read_folders(table, [folder])
+        if table.by_tag:
+            # The tag stays inside the files too, so that folders of any commits can be read as one.
+            by_run = conformed.hint("rebalance", "batch_tag").withColumn(_RUN, conformed.batch_tag)
+            by_run.write.partitionBy(_RUN).parquet(path)
+            names = sorted(self._store._files.names_in(path))
+            folders = [f"{folder}/{name}" for name in names if name.startswith(f"{_RUN}=")]
+        else:
+            conformed.write.parquet(path)
+        return folders, self._read_folders(table, folders)
+
+
+def _tag_of(folder: str) -> str:
+    return unquote(folder.partition(f"/{_RUN}=")[2])
+
+
+def _of_tags(table: Table, folders: list[str], tags: Iterable[str]) -> list[str]:
+    if not table.by_tag:
+        raise ValueError(f"{table.name} is not kept by tag")
+    wanted = set(tags)
+    return [folder for folder in folders if _tag_of(folder) in wanted]

@@ -53,6 +53,20 @@ def test_seeding_again_and_appending_nothing_commit_nothing(spark, store):
     assert (store.version, rows_of(store.read(COUNTERS))) == (1, [(1,)])
 
 
+def test_a_table_kept_by_tag_opens_and_drops_only_the_tags_asked_for(spark, store):
+    table, odd = Table("runs", TAGGED, by_tag=True), "b c=%"
+    for rows in ([("a", 1, ""), (odd, 2, None)], [], [(odd, 3, "x")]):
+        with store.transaction() as changes:
+            changes.append(table, frame(spark, TAGGED, rows))
+    assert (store.version, store.tags(table)) == (2, ["a", odd])
+    assert rows_of(store.read(table, [odd, "z"])) == [(odd, 2, None), (odd, 3, "x")]
+    assert len(store.read(table, ["a"]).inputFiles()) == 1
+    with store.transaction() as changes:
+        changes.drop_tags(table, [odd])
+        assert (changes.read(table).count(), store.read(table).count()) == (1, 3)
+    assert rows_of(Store(spark, store.root).read(table)) == [("a", 1, "")]
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = Store(spark, store.root)
     store.seed(COUNTERS, numbers(spark, 1))
