@@ -1,11 +1,13 @@
 """Size checks for the little data that leaves the cluster or is copied to every executor."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.feedlake.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _FIELD_OVERHEAD_BYTES = 16
+# Three times the most by which Snappy can shrink a column of distinct keys.
+_MAX_EXPANSION = 64
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -16,9 +18,21 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return taken
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be copied to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows, rather than trust an estimate, against the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    """Whether the rows are within the broadcast limit.
+
+    They are measured, which computes them, unless they are flat and come from files or a cache
+    whose known size is a tiny fraction of the limit.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes * _MAX_EXPANSION <= limit and not any("<" in kind for _, kind in rows.dtypes):
+        return True
     content = F.octet_length(F.struct(*rows.columns).cast("string"))
     size = rows.agg(F.sum(content + _FIELD_OVERHEAD_BYTES * len(rows.columns))).first()[0]
     return (size or 0) <= limit

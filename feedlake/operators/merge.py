@@ -18,25 +18,51 @@ def new_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 def increment(target: DataFrame, gains: DataFrame, key: str, counter: str, by: str) -> DataFrame:
     """Add the gains of each key to `counter` in every target row with that key.
 
-    Null counters stay null and unmatched rows keep their value.
+    Null counters stay null, a null gain makes a counter null, and unmatched rows keep their value.
     """
-    totals = gains.groupBy(key).agg(F.sum(by).alias("_gain"))
-    raised = F.col(counter) + F.coalesce("_gain", F.lit(0))
+    total = F.when(F.count(by) == F.count("*"), F.sum(by)).alias("_gain")
+    totals = gains.groupBy(key).agg(total, F.count("*").alias("_matches"))
+    raised = F.col(counter) + F.when(F.isnull("_matches"), 0).otherwise(F.col("_gain"))
     return lookup(target, totals, key, "left").withColumn(counter, raised).select(*target.columns)
 
 
 def overwrite(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Give every target row with a source row's key that row's other columns, nulls included.
 
-    Nothing is inserted. The source must have one row per key.
+    Nothing is inserted. A target row that matches several source rows is an error.
     """
     columns = [name for name in source.columns if name != key]
-    joined = lookup(target, source.select(key, F.struct(*columns).alias("_new")), key, "left")
-    matched = F.col("_new").isNotNull()
-    values = {
-        name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in columns
-    }
-    return joined.withColumns(values).select(*target.columns)
+    cells = (F.first(name).alias(f"_new_{name}") for name in columns)
+    by_key = source.groupBy(key).agg(*cells, F.count("*").alias("_matches"))
+    repeated = F.raise_error(F.concat(F.lit(f"several source rows have {key} "), F.col(key)))
+    matches = F.coalesce("_matches", F.lit(0))
+
+    def value(name: str) -> Column:
+        new = F.when(matches > 1, repeated).when(matches == 1, F.col(f"_new_{name}"))
+        return new.otherwise(F.col(name))
+
+    joined = lookup(target, by_key, key, "left")
+    return joined.withColumns({name: value(name) for name in columns}).select(*target.columns)
+
+
+def carry_changes(target: DataFrame, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Do to the target what another writer did to its own table between `before` and `after`.
+
+    Its deleted rows are deleted, its changed cells are changed, and its new rows are inserted
+    unless the target has them. All else stays as the target has it. Each side has one row per key.
+    """
+    columns = [name for name in target.columns if name != key]
+    sides = {"own": target, "old": before, "new": after}
+    own, old, new = (sides[name].select(key, F.struct(*columns).alias(name)) for name in sides)
+    joined = own.join(old, key, "full").join(new, key, "full")
+    staying = joined.where("old IS NULL OR own IS NOT NULL AND new IS NOT NULL")
+
+    def value(name: str) -> Column:
+        own, old, new = (F.col(side)[name] for side in sides)
+        changed = F.isnotnull("old") & ~old.eqNullSafe(new)
+        return F.when(F.isnull("own") | changed, new).otherwise(own).alias(name)
+
+    return staying.select(key, *map(value, columns))
 
 
 def upsert(

@@ -6,10 +6,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.operators.bounds import collect_at_most
-from feedlake.operators.joins import find_hot_keys, lookup, salted_join
+from feedlake.operators.bounds import BROADCAST_LIMIT_SETTING, collect_at_most
+from feedlake.operators.joins import find_hot_keys, lookup, prefilter, salted_join
 from feedlake.operators.merge import increment, new_rows, overwrite, upsert
-from feedlake.operators.overlap import shared_authors
+from feedlake.operators.overlap import closest_channels, jaccard
 from feedlake.operators.quantiles import exact_median
 from feedlake.operators.runs import Run, assign_runs, scheduled_runs
 from tests.building import (
@@ -22,6 +22,7 @@ from tests.building import (
     frame,
     rows_of,
     session_settings,
+    session_settings,
 )
 
 KEYED = "key string, n bigint"
@@ -63,6 +64,21 @@ def test_increments_add_up_and_leave_null_counters_null(spark):
     assert rows_of(raised) == [(None, 1), ("a", None), ("a", 15), ("b", 2**31 + 1), ("c", 1)]
 
 
+def test_a_null_gain_makes_the_counter_null(spark):
+    target = frame(spark, KEYED, [("a", 1), ("b", 1), ("c", 1)])
+    gains = frame(spark, KEYED, [("a", None), ("b", 2), ("b", None)])
+    raised = increment(target, gains, "key", counter="n", by="n")
+    assert rows_of(raised) == [("a", None), ("b", None), ("c", 1)]
+
+
+def test_an_overwrite_fails_if_a_row_matches_several(spark):
+    target = frame(spark, KEYED, [("a", 1)])
+    unmatched = frame(spark, KEYED, [("z", 8), ("z", 9)])
+    assert rows_of(overwrite(target, unmatched, "key")) == [("a", 1)]
+    with pytest.raises(Exception, match="several source rows have key a"):
+        overwrite(target, frame(spark, KEYED, [("a", 8), ("a", 9)]), "key").collect()
+
+
 def test_an_overwrite_takes_nulls_and_inserts_nothing(spark):
     target = frame(spark, KEYED, [("a", 1), ("a", 2), ("b", 3), ("c", 4)])
     source = frame(spark, KEYED, [("a", 9), ("b", None), ("z", 9)])
@@ -120,10 +136,19 @@ def test_exact_medians_equal_those_of_sorting_everything(spark):
     assert rows_of(exact_median(rows, ["g"], "v", "n")) == expected
 
 
-def test_shared_authors_equal_a_count_of_all_pairs_beyond_one_block_of_channels(spark):
+def test_shared_authors_equal_a_count_of_all_pairs(spark):
     chance = random.Random(2)
     used = {fid: {f"c{chance.randrange(2_500)}" for _ in range(6)} | {"all"} for fid in range(700)}
     uses = [(fid, channel) for fid, channels in used.items() for channel in channels]
     expected = Counter((a, b) for channels in used.values() for a in channels for b in channels)
-    shared = shared_authors(frame(spark, "fid bigint, channel string", uses + uses[:50]))
-    assert {(a, b): n for a, b, n in shared.collect()} == expected
+    table = frame(spark, "fid bigint, channel string", uses + uses[:50])
+    shared = {(a, b): n for a, _, b, n, _ in closest_channels(table, 2_500, jaccard).collect()}
+    assert shared == {(a, b): n for (a, b), n in expected.items() if a != b}
+
+
+def test_a_prefilter_still_filters_when_the_keys_are_too_many_to_broadcast(spark):
+    rows = spark.range(200_000).select(F.sha1(F.col("id").cast("string")).alias("key"), "id")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "50000"}):
+        kept = prefilter(rows, rows.where("id < 20000"), "key")
+    assert kept.columns == rows.columns
+    assert kept.where("id < 20000").count() == 20_000 and kept.count() < 22_000
