@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     many.add_argument("--end", type=_utc_time, help="windows must start before this")
     for command in (one, many):
         command.add_argument("--min-rows", type=int, default=MIN_ROWS, help="smallest valid window")
+        command.add_argument("--feature-table", help="catalog table to append the features to")
 
     hourly = add(bot_hourly, "warehouse", "store")
     hourly.add_argument("--tags", nargs="+", help="runs as yyyy-MM-dd-HH; by default all")
@@ -140,7 +141,7 @@ def _choose_by_name(command: argparse.ArgumentParser, choices: Mapping[str, Call
 
 def _casts_job(spark: SparkSession, options: argparse.Namespace) -> CastsJob:
     warehouse, store = Warehouse(spark, options.warehouse), Store(spark, options.store)
-    return CastsJob(warehouse, store, options.min_rows)
+    return CastsJob(warehouse, store, options.min_rows, feature_table=options.feature_table)
 
 
 def _utc_time(text: str) -> datetime:

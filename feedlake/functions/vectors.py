@@ -17,12 +17,16 @@ _ROUNDING_ERROR = 1e-14
 
 def is_usable(vector: Column | str, width: int = EMBEDDING_WIDTH) -> Column:
     """Whether the vector has exactly `width` finite numbers, not all zero. Never null."""
+    return is_finite(vector, width) & ((F.array_min(vector) != 0) | (F.array_max(vector) != 0))
+
+
+def is_finite(vector: Column | str, width: int = EMBEDDING_WIDTH) -> Column:
+    """Whether the vector has exactly `width` finite numbers. Never null."""
     infinity = F.lit(float("inf")).cast("float")
     lowest, highest = F.array_min(vector), F.array_max(vector)
     # NaN sorts above infinity, and a failed search gives null if an element is null.
     finite = (lowest > -infinity) & (highest < infinity) & ~F.array_contains(vector, infinity)
-    usable = (F.size(vector) == width) & finite & ((lowest != 0) | (highest != 0))
-    return F.coalesce(usable, F.lit(False))
+    return F.coalesce((F.size(vector) == width) & finite, F.lit(False))
 
 
 def linear_scores(vector: Column | str, weights: np.ndarray, biases: np.ndarray) -> Column:

@@ -32,17 +32,24 @@ def join_stage_outputs(
 
 
 def default_rules() -> dict[str, Column]:
-    """Conditions, by label, on a cast's own columns, its `channel` and its `category`."""
+    return content_rules() | context_rules()
+
+
+def content_rules() -> dict[str, Column]:
+    """The default conditions, by label, on a cast's own columns."""
     return {
         "reply": F.col("parent_hash").isNotNull(),
-        "in_channel": F.col("channel").isNotNull(),
         "question": F.col("text").contains("?"),
         "link": has_link("text"),
         "long": F.length("text") > LONG_TEXT,
-        "uncategorised": F.col("category").isNull(),
     }
 
 
+def context_rules() -> dict[str, Column]:
+    """The default conditions, by label, on a cast's `channel` and its `category`."""
+    return {"in_channel": F.col("channel").isNotNull(), "uncategorised": F.col("category").isNull()}
+
+
 def label_casts(
     casts: DataFrame, channels: DataFrame, rules: Mapping[str, Column] | None = None
 ) -> DataFrame:

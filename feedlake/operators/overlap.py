@@ -103,7 +103,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _summed_rows(parts: pa.Table) -> Iterator[tuple[str, pa.StructArray]]:
-    """Each target with the sum of its parts: `channel`, `size` and `shared`, in order of channel."""
+    """Each target with the sum of its parts: `channel`, `size` and `shared`, sorted by channel."""
     targets, others = (parts[name].combine_chunks() for name in ("targets", "others"))
     names, sizes, shared = others.flatten().flatten()
     numbers = pc.rank(names, tiebreaker="dense").to_numpy()

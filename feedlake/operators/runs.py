@@ -35,10 +35,11 @@ class Run:
         return datetime.strptime(self.tag, TAG_FORMAT)
 
 
-def scheduled_runs(job_runs: DataFrame) -> list[Run]:
-    """The runs in the scheduler's log, once each, in order, with their latest start."""
-    latest = job_runs.groupBy(tag_of("logical_date")).agg(F.max("started_at"))
-    return [Run(*row) for row in sorted(collect_at_most(latest, MAX_RUNS, "runs"))]
+def scheduled_runs(job_runs: DataFrame, first_start: bool = False) -> list[Run]:
+    """The runs in the scheduler's log, once each, in order, with their latest or first start."""
+    start = F.min("started_at") if first_start else F.max("started_at")
+    starts = job_runs.groupBy(tag_of("logical_date")).agg(start)
+    return [Run(*row) for row in sorted(collect_at_most(starts, MAX_RUNS, "runs"))]
 
 
 def runs_of_files(rows: DataFrame, scheduled: Iterable[Run]) -> list[Run]:
@@ -72,15 +73,6 @@ def assign_runs(rows: DataFrame, runs: Iterable[Run], lag: timedelta = timedelta
 
     A run at hour H covers [H - lag, H - lag + 2h). Runs may overlap; uncovered rows drop out.
     """
-    return _join_hours(rows, runs, lag, "inner")
-
-
-def covered_by(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
-    """The rows that at least one of the runs covers."""
-    return _join_hours(rows, runs, timedelta(0), "left_semi")
-
-
-def _join_hours(rows: DataFrame, runs: Iterable[Run], lag: timedelta, how: str) -> DataFrame:
     covered = {(run.tag, run.hour - lag + n * HOUR) for run in runs for n in range(WINDOW_HOURS)}
     if covered:
         # The join implies these bounds, but only a plain comparison reaches the scan.
@@ -88,7 +80,7 @@ def _join_hours(rows: DataFrame, runs: Iterable[Run], lag: timedelta, how: str)
         ts = F.col("ts")
         rows = rows.where((ts >= instant(min(hours))) & (ts < instant(max(hours) + HOUR)))
     calendar = _calendar(rows.sparkSession, "_hour", covered)
-    return rows.join(F.broadcast(calendar), hour_of("ts") == F.col("_hour"), how).drop("_hour")
+    return rows.join(F.broadcast(calendar), hour_of("ts") == F.col("_hour")).drop("_hour")
 
 
 def _calendar(

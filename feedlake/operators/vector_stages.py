@@ -3,10 +3,16 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedlake.functions.vectors import EMBEDDING_WIDTH, is_usable, linear_scores, nearest_by_cosine
+from feedlake.functions.vectors import (
+    EMBEDDING_WIDTH,
+    is_finite,
+    is_usable,
+    linear_scores,
+    nearest_by_cosine,
+)
 from feedlake.operators.bounds import collect_at_most
 from feedlake.operators.ranking import once
 
@@ -78,5 +84,20 @@ def with_vector_features(
     return with_scores(with_nearest(embedded, model, "category", "topic"), model)
 
 
+def with_own_vector_features(embedded: DataFrame, model: FeatureModel) -> DataFrame:
+    """Add scores, category and topic by an `embedding` that the rows bring, which stays as it is.
+
+    All zeros point nowhere, and get scores only. A vector that is not finite gets nothing.
+    """
+
+    def only_if(rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.withColumn("embedding", F.when(condition, F.col("_given")))
+
+    given = embedded.withColumn("_given", F.col("embedding"))
+    classified = with_nearest(only_if(given, is_usable("_given")), model, "category", "topic")
+    scored = with_scores(only_if(classified, is_finite("_given")), model)
+    return only_if(scored, F.lit(True)).drop("_given")
+
+
 def _weights(vectors: list[Row]) -> np.ndarray:
     return np.array([vector.weights for vector in vectors]).reshape(-1, EMBEDDING_WIDTH)

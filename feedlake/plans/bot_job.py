@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.clock import hour_of_tag
 from feedlake.operators.profiling import PROFILES_PER_RUN, RUN_DELAY, choose_per_run, stretches
 from feedlake.operators.runs import Run, tags_in, tags_of
-from feedlake.plans.progress import take_in
+from feedlake.plans.progress import follow
 from feedlake.plans.tables import PROFILE_CHOICES, PROFILES, TRENDING_CASTS
 from feedlake.plans.trending import ingest_trending, seed_trending
 from feedlake.sources.store import Store
@@ -31,7 +31,7 @@ def run_bot_job(
     if responses is None:
         responses = warehouse.table("feed_responses")
     seed_trending(store, warehouse.table("trending_casts"))
-    take_in(store, PROFILES, warehouse.table("profiles"), "fid")
+    follow(store, PROFILES, warehouse.table("profiles"), "fid")
     pending = store.pending(PROFILE_CHOICES.name, tags_in(responses) if tags is None else tags)
     for runs in stretches(map(Run, pending), profiles_per_run):
         ingest_trending(store, responses, tags_of(runs))

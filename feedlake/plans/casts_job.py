@@ -1,42 +1,59 @@
 """The two-hourly job: extract, enrich, publish, count, refresh the bot's figures, label."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import WINDOW, instant, tag_of, window_of
+from feedlake.operators.channels import channel_activity
+from feedlake.operators.feature_files import category_activity
 from feedlake.operators.joins import prefilter
 from feedlake.operators.labels import label_casts
-from feedlake.operators.runs import Run, assign_runs, covered_by, tags_in, tags_of
+from feedlake.operators.runs import Run, assign_runs, runs_frame, tags_in, tags_of, with_tags
 from feedlake.operators.text_stages import Stage, with_language
-from feedlake.operators.vector_stages import FeatureModel, with_vector_features
+from feedlake.operators.vector_stages import (
+    FeatureModel,
+    with_own_vector_features,
+    with_vector_features,
+)
 from feedlake.plans import landing
 from feedlake.plans.bot_engagement import refresh_bot_engagement
-from feedlake.plans.counters import apply_category_counts, apply_channel_counts
+from feedlake.plans.counters import apply_counts
 from feedlake.plans.features import label_files
-from feedlake.plans.progress import pending_runs, take_in
+from feedlake.plans.progress import follow, pending_runs
 from feedlake.plans.tables import (
     BOT_CASTS,
     BOT_ENGAGEMENT,
     CATEGORY_COUNTS,
     CHANNEL_COUNTS,
+    LANDED_CASTS,
     SCHEDULED_ACTIONS,
     WINDOW_SIZES,
 )
 from feedlake.sources.batch_files import BatchFiles
+from feedlake.sources.catalog import append_runs
+from feedlake.sources.saved_queries import run_saved_query
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CastsJob:
     """Reads the warehouse and keeps all its tables and files under the store's root.
 
-    Every step records the runs it has finished, so starting the job again repeats no effect.
-    `text_stages` and `label_rules` are where a caller's own models and labels plug in.
+    Every step records the runs it has finished, so starting the job again repeats no effect. A
+    run's casts are extracted once; all later steps work from what was landed then.
+
+    `embedder`, `text_stages` and `label_rules` are where a caller's own models and labels plug in.
+    The embedder adds the `embedding` that decides scores, category and topic; without one, that of
+    the warehouse does. With a `feature_table`, each run is also appended to that catalog table.
     """
 
     warehouse: Warehouse
@@ -44,6 +61,8 @@ class CastsJob:
     min_rows: int = landing.MIN_ROWS
     text_stages: Sequence[Stage] = (with_language,)
     label_rules: Mapping[str, Column] | None = None
+    embedder: Stage | None = None
+    feature_table: str | None = None
 
     def __post_init__(self) -> None:
         if self.min_rows < 1:
@@ -69,20 +88,46 @@ class CastsJob:
 
     def process(self, runs: list[Run]) -> list[Run]:
         """Take all `runs` through each step together, and return those that were large enough."""
-        casts, reactions, channels = self.warehouse.tables("casts", "reactions", "channels")
-        take_in(self.store, SCHEDULED_ACTIONS, self.warehouse.table("scheduled_actions"), "id")
-        take_in(self.store, BOT_CASTS, self.warehouse.table("bot_casts"), "id")
-        if not (runs := self._check_sizes(casts, runs)):
-            return []
-        self._once("landing", runs, self._land)
-        self._once("features", runs, self._publish)
-        features = self.features().read(tags_of(runs))
-        apply_channel_counts(self.store, features.drop("batch_tag"), channels, runs)
-        apply_category_counts(self.store, features, runs)
-        refresh_bot_engagement(self.store, casts, reactions, runs)
-        self._once("labels", runs, self._label)
+        follow(self.store, SCHEDULED_ACTIONS, self.warehouse.table("scheduled_actions"), "id")
+        follow(self.store, BOT_CASTS, self.warehouse.table("bot_casts"), "id")
+        if runs := self.land(runs):
+            self.publish(runs)
+            apply_counts(self.store, runs, channel=self._by_channel, category=self.by_category)
+            refresh_bot_engagement(self.store, *self.warehouse.tables("casts", "reactions"), runs)
+            self._once("labels", runs, self._label)
         return runs
 
+    def land(self, runs: list[Run], as_of_start: bool = False) -> list[Run]:
+        """Extract, measure and land the runs' casts, and return the runs that are large enough.
+
+        A run that has passed keeps what it landed; one that failed is measured again. `as_of_start`
+        leaves out the casts that had not been received when their run started.
+        """
+        if due := pending_runs(self.store, LANDED_CASTS.name, runs):
+            extract = assign_runs(self.warehouse.table("casts"), due)
+            if as_of_start:
+                starts = F.broadcast(runs_frame(self.store.spark, due))
+                extract = extract.join(starts, "batch_tag").where("received_at < started_at")
+            self._land(extract, tags_of(due))
+        failed = set(self.store.pending(LANDED_CASTS.name, tags_of(runs)))
+        return [run for run in runs if run.tag not in failed]
+
+    def publish(self, landed: list[Run]) -> None:
+        """Enrich and publish exactly the casts that these runs have landed."""
+        self._once("features", landed, self._enrich)
+        if self.feature_table:
+            self._once(f"append to {self.feature_table}", landed, self._append)
+
+    def by_category(self, published: list[Run]) -> DataFrame:
+        """The casts per run and category, as the feature table shows them if there is one."""
+        if not self.feature_table:
+            return category_activity(self.features().read(tags_of(published)))
+        hours = [run.hour for run in published]
+        bounds = {"ts_from": str(min(hours)), "ts_to": str(max(hours) + WINDOW)}
+        parameters = {**bounds, "feature_table": self.feature_table}
+        counts = run_saved_query(self.warehouse, "category_activity", parameters)
+        return with_tags(counts, tags_of(published))
+
     def features(self) -> BatchFiles:
         """The published casts with everything the stages added, one folder per run."""
         return BatchFiles(self.store.spark, f"{self.store.root}/enriched_casts")
@@ -107,18 +152,22 @@ class CastsJob:
             report = report.join(per_window, "batch_tag", "left")
         return report.fillna(0)
 
-    def _check_sizes(self, casts: DataFrame, runs: list[Run]) -> list[Run]:
-        """A run that has passed keeps its verdict; one that failed is measured again."""
-        step = WINDOW_SIZES.name
-        if unchecked := pending_runs(self.store, step, runs):
-            known = self.store.read(WINDOW_SIZES)
-            others = known.where(~F.col("batch_tag").isin(tags_of(unchecked)))
-            sizes = landing.check_sizes(casts, unchecked, self.min_rows)
-            with self.store.transaction() as changes:
-                sizes = changes.replace(WINDOW_SIZES, others.union(sizes).hint("rebalance"))
-                changes.finish(step, tags_of(landing.passing_runs(unchecked, sizes)))
-        failed = set(self.store.pending(step, tags_of(runs)))
-        return [run for run in runs if run.tag not in failed]
+    def _land(self, extract: DataFrame, tags: list[str]) -> None:
+        spark = self.store.spark
+        with self.store.transaction() as changes:
+            extracted = changes.append(LANDED_CASTS, extract)
+            sizes = dict.fromkeys(tags, 0) | dict(extracted.groupBy("batch_tag").count().collect())
+            verdicts = {tag: size >= self.min_rows for tag, size in sizes.items()}
+            if failed := [tag for tag in tags if not verdicts[tag]]:
+                log.warning("%d runs have too few rows, the first is %s", len(failed), failed[0])
+                changes.drop_tags(LANDED_CASTS, failed)
+            if passed := [tag for tag in tags if verdicts[tag]]:
+                landing.cast_files(spark, self.store.root).replace(with_tags(extracted, passed))
+                changes.finish(LANDED_CASTS.name, passed)
+            earlier = self.store.read(WINDOW_SIZES).where(~F.col("batch_tag").isin(tags))
+            measured = pa.table([tags, [*sizes.values()], [*verdicts.values()]], earlier.columns)
+            all_sizes = earlier.union(spark.createDataFrame(measured))
+            changes.replace(WINDOW_SIZES, all_sizes.coalesce(1))
 
     def _once(self, step: str, runs: list[Run], write: Callable[[list[Run]], None]) -> None:
         """For steps that replace a run's files, and so are safe to redo until they are recorded."""
@@ -127,22 +176,27 @@ class CastsJob:
             with self.store.transaction() as changes:
                 changes.finish(step, tags_of(runs))
 
-    def _land(self, runs: list[Run]) -> None:
-        files = landing.cast_files(self.store.spark, self.store.root)
-        landing.land_casts(files, self.warehouse.table("casts"), runs)
-
-    def _publish(self, runs: list[Run]) -> None:
-        casts, embeddings, vectors = self.warehouse.tables(
-            "casts", "cast_embeddings", "model_vectors"
-        )
-        covered, model = covered_by(casts, runs), FeatureModel.load(vectors)
-        embeddings = prefilter(embeddings, covered, "hash")
-        enriched = with_vector_features(covered.dropDuplicates(["hash"]), embeddings, model)
-        for stage in self.text_stages:
-            enriched = stage(enriched)
+    def _enrich(self, runs: list[Run]) -> None:
+        landed = self.store.read(LANDED_CASTS, tags_of(runs))
+        model = FeatureModel.load(self.warehouse.table("model_vectors"))
+        casts = landed.dropDuplicates(["hash", "batch_tag"])
+        for stage in filter(None, [self.embedder, *self.text_stages]):
+            casts = stage(casts)
+        if self.embedder:
+            enriched = with_own_vector_features(casts, model)
+        else:
+            embeddings = prefilter(self.warehouse.table("cast_embeddings"), landed, "hash")
+            enriched = with_vector_features(casts, embeddings, model)
         no_author = F.raise_error(F.concat(F.lit("no fid in cast "), "hash"))
-        validated = enriched.withColumn("fid", F.coalesce("fid", no_author))
-        self.features().replace(assign_runs(validated, runs), tags_of(runs))
+        self.features().replace(enriched.withColumn("fid", F.coalesce("fid", no_author)))
+
+    def _append(self, runs: list[Run]) -> None:
+        location = f"{self.store.root}/tables/{self.feature_table}"
+        append_runs(self.features().read(tags_of(runs)), self.feature_table, location)
+
+    def _by_channel(self, runs: list[Run]) -> DataFrame:
+        landed = self.store.read(LANDED_CASTS, tags_of(runs))
+        return channel_activity(landed, self.warehouse.table("channels"), "batch_tag")
 
     def _label(self, runs: list[Run]) -> None:
         features = self.features().read(tags_of(runs))

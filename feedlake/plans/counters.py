@@ -6,6 +6,7 @@ actions keeps the histories only.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from feedlake.functions.clock import is_late, tag_of, window_of
 from feedlake.operators.channels import channel_activity
 from feedlake.operators.feature_files import category_activity
 from feedlake.operators.merge import increment, upsert
-from feedlake.operators.runs import Run, assign_runs, runs_frame, tags_of, with_tags
+from feedlake.operators.runs import Run, assign_runs, runs_frame, tags_in, tags_of, with_tags
 from feedlake.plans.progress import pending_runs
 from feedlake.plans.tables import (
     CATEGORY_COUNTS,
@@ -22,25 +23,52 @@ from feedlake.plans.tables import (
     CHANNEL_COUNTS,
     SCHEDULED_ACTIONS,
 )
-from feedlake.sources.store import Store, Table
+from feedlake.sources.scratch import cached
+from feedlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_HISTORIES = {"channel": CHANNEL_COUNTS, "category": CATEGORY_COUNTS}
+
 
 def apply_channel_counts(
     store: Store, casts: DataFrame, channels: DataFrame, runs: list[Run]
 ) -> None:
     """Count the top-level casts of each run's two hours for every channel, watched or not."""
-    if runs := pending_runs(store, CHANNEL_COUNTS.name, runs):
-        counts = channel_activity(assign_runs(casts, runs), channels, "batch_tag")
-        _commit_counts(store, CHANNEL_COUNTS, "channel", counts, runs)
+
+    def count(due: list[Run]) -> DataFrame:
+        return channel_activity(assign_runs(casts, due), channels, "batch_tag")
+
+    apply_counts(store, runs, channel=count)
 
 
 def apply_category_counts(store: Store, features: DataFrame, runs: list[Run]) -> None:
     """Count the typed feature rows under each run's tag by category, the null category too."""
-    if runs := pending_runs(store, CATEGORY_COUNTS.name, runs):
-        counts = category_activity(with_tags(features, tags_of(runs)))
-        _commit_counts(store, CATEGORY_COUNTS, "category", counts, runs)
+
+    def count(due: list[Run]) -> DataFrame:
+        return category_activity(with_tags(features, tags_of(due)))
+
+    apply_counts(store, runs, category=count)
+
+
+def apply_counts(store: Store, runs: list[Run], **counts: Callable[[list[Run]], DataFrame]) -> None:
+    """Log and add, in one commit, counts by `channel`, by `category` or both.
+
+    Each is a function that gives `batch_tag`, its key and `num_casts` for the runs still due.
+    """
+    stored = actions = store.read(SCHEDULED_ACTIONS)
+    with store.transaction() as changes:
+        for key, count in counts.items():
+            history = _HISTORIES[key]
+            if due := pending_runs(store, history.name, runs):
+                stamps = runs_frame(store.spark, due).withColumnRenamed("started_at", "counted_at")
+                logged = changes.append(history, count(due).join(F.broadcast(stamps), "batch_tag"))
+                if store.has(SCHEDULED_ACTIONS):
+                    actions = raise_counters(actions, logged, key)
+                changes.finish(history.name, tags_of(due))
+                log.info("applying %s of %d runs", history.name, len(due))
+        if actions is not stored:
+            changes.replace(SCHEDULED_ACTIONS, actions)
 
 
 def raise_counters(actions: DataFrame, counts: DataFrame, key: str) -> DataFrame:
@@ -59,11 +87,14 @@ def merge_late_counts(store: Store, casts: DataFrame, channels: DataFrame) -> No
     """Merge the late casts into that history; `casts` must hold all of a window's late casts.
 
     The late count is kept beside the first and overwritten, never added to, so repairing twice
-    equals repairing once. Rows without late casts stay as they are.
+    equals repairing once. Windows without late casts are neither read nor written.
     """
-    late = _arrivals(casts.where(is_late()), channels, "num_late")
-    merged = upsert(store.read(CHANNEL_ARRIVALS), late, ["batch_tag", "channel"], ["num_late"])
-    store.replace(CHANNEL_ARRIVALS, merged)
+    counts = _arrivals(casts.where(is_late()), channels, "num_late")
+    with cached(counts) as late, store.transaction() as changes:
+        affected = store.read(CHANNEL_ARRIVALS, tags := tags_in(late))
+        merged = upsert(affected, late, ["batch_tag", "channel"], ["num_late"])
+        changes.drop_tags(CHANNEL_ARRIVALS, tags)
+        changes.append(CHANNEL_ARRIVALS, merged)
 
 
 def repaired_history(store: Store) -> DataFrame:
@@ -84,16 +115,3 @@ def _arrivals(casts: DataFrame, channels: DataFrame, column: str) -> DataFrame:
     unknown = F.lit(None).cast("bigint")
     values = {"num_on_time": unknown, "num_late": unknown, column: F.col("num_casts")}
     return counts.withColumns({"batch_tag": tag_of("window"), **values})
-
-
-def _commit_counts(
-    store: Store, history: Table, key: str, counts: DataFrame, runs: list[Run]
-) -> None:
-    stamps = runs_frame(store.spark, runs).withColumnRenamed("started_at", "counted_at")
-    with store.transaction() as changes:
-        logged = changes.append(history, counts.join(F.broadcast(stamps), "batch_tag"))
-        if store.has(SCHEDULED_ACTIONS):
-            actions = raise_counters(store.read(SCHEDULED_ACTIONS), logged, key)
-            changes.replace(SCHEDULED_ACTIONS, actions)
-        changes.finish(history.name, tags_of(runs))
-    log.info("applied %s of %d runs", history.name, len(runs))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import window_tag
@@ -15,7 +15,7 @@ from feedlake.operators.vector_stages import FeatureModel, with_vector_features
 from feedlake.plans.tables import FEATURE_FILE_REPORTS, PUBLISHED_FEATURES, REFUSED_FEATURE_ROWS
 from feedlake.sources.batch_files import BatchFiles
 from feedlake.sources.scratch import cached
-from feedlake.sources.store import Store
+from feedlake.sources.store import Store, Table
 from feedlake.sources.warehouse import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -33,12 +33,18 @@ def label_files(spark: SparkSession, root: str) -> BatchFiles:
     return BatchFiles(spark, f"{root}/labels", "hash string, label string, batch_tag string")
 
 
-def run_stage(casts: DataFrame, name: str, stage: Stage, root: str) -> BatchFiles:
-    """Apply a stage to every distinct cast and store the columns it adds by window."""
-    distinct = casts.dropDuplicates(["hash"])
-    staged = stage(distinct)
+def run_stage(
+    casts: DataFrame, name: str, stage: Stage, root: str, small_output: bool = False
+) -> BatchFiles:
+    """Apply a stage to every distinct cast and store the columns it adds by window.
+
+    For a `small_output`, repeats are dropped after the stage, so that no text is ever shuffled.
+    """
+    staged = stage(casts if small_output else casts.dropDuplicates(["hash"]))
     added = [column for column in staged.columns if column not in casts.columns]
     output = staged.select("hash", *added, window_tag("ts").alias("batch_tag"))
+    if small_output:
+        output = output.distinct()
     files = BatchFiles(casts.sparkSession, f"{root}/{name}", output.schema.toNullable().toDDL())
     files.replace(output)
     return files
@@ -69,7 +75,7 @@ def publish_feature_files(store: Store, feature_rows: DataFrame) -> None:
     # CSV reads an empty cell as null, and a hash is never null.
     with cached(check_rows(feature_rows.fillna("", "hash"))) as checked:
         if tags := store.pending(PUBLISHED_FEATURES.name, tags_in(checked)):
-            _publish(store, with_tags(checked, tags), F.col("batch_tag").isin(tags))
+            _publish(store, with_tags(checked, tags), tags)
 
 
 def publishing_report(store: Store) -> DataFrame:
@@ -83,14 +89,17 @@ def publishing_report(store: Store) -> DataFrame:
     return files.join(published, "batch_tag", "left").fillna(0)
 
 
-def _publish(store: Store, checked: DataFrame, offered: Column) -> None:
+def _publish(store: Store, checked: DataFrame, tags: list[str]) -> None:
+    def report(table: Table, rows: DataFrame) -> DataFrame:
+        """Earlier reports are rewritten only if a file that was refused before is offered again."""
+        if store.pending(FEATURE_FILE_REPORTS.name, tags) != tags:
+            changes.replace(table, store.read(table).where(~F.col("batch_tag").isin(tags)))
+        return changes.append(table, rows)
+
     with store.transaction() as changes:
-        reports = store.read(FEATURE_FILE_REPORTS).where(~offered).union(validate_files(checked))
-        reports = changes.replace(FEATURE_FILE_REPORTS, reports)
-        valid = _log_and_list_valid(reports.where(offered))
-        earlier = store.read(REFUSED_FEATURE_ROWS).where(~offered)
-        refused = earlier.union(checked.where("is_bad").select(*earlier.columns))
-        changes.replace(REFUSED_FEATURE_ROWS, refused.hint("rebalance"))
+        valid = _log_and_list_valid(report(FEATURE_FILE_REPORTS, validate_files(checked)))
+        report(REFUSED_FEATURE_ROWS, checked.where("is_bad").hint("rebalance"))
+        changes.finish(FEATURE_FILE_REPORTS.name, tags)
         changes.append(PUBLISHED_FEATURES, coerce_rows(with_tags(checked, valid)))
         changes.finish(PUBLISHED_FEATURES.name, valid)
 

@@ -20,6 +20,11 @@ def cast_files(spark: SparkSession, root: str) -> BatchFiles:
     return BatchFiles(spark, f"{root}/casts", "batch_tag string, " + SCHEMAS["casts"], "csv")
 
 
+def read_landed(files: BatchFiles) -> DataFrame:
+    """The casts as a reader of the CSV gets them. An empty cell is null, but a hash never is."""
+    return files.read().fillna("", "hash")
+
+
 def check_sizes(casts: DataFrame, runs: list[Run], min_rows: int = MIN_ROWS) -> DataFrame:
     """Per run, empty ones too: `num_rows`, repeats included, and whether that has `passed`."""
     counts = assign_runs(casts, runs).groupBy("batch_tag").agg(F.count("*").alias("num_rows"))

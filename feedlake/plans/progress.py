@@ -1,8 +1,8 @@
-"""What is new since a job last ran: runs it has not applied, and rows it has not taken in."""
+"""What is new since a job last ran: runs it has not applied, and edits it has not followed."""
 
 from pyspark.sql import DataFrame
 
-from feedlake.operators.merge import new_rows
+from feedlake.operators.merge import carry_changes
 from feedlake.operators.runs import Run
 from feedlake.sources.store import Store, Table
 
@@ -13,10 +13,21 @@ def pending_runs(store: Store, step: str, runs: list[Run]) -> list[Run]:
     return [by_tag[tag] for tag in store.pending(step, by_tag)]
 
 
-def take_in(store: Store, table: Table, rows: DataFrame, key: str) -> None:
-    """Add the rows, such as newly scheduled actions, that the store lacks; change no other."""
-    if not store.has(table):
-        store.seed(table, rows)
-        return
+def follow(store: Store, table: Table, source: DataFrame, key: str) -> None:
+    """Carry into a stored table the inserts, edits and deletions in its source since last time.
+
+    Cells that the source has not changed, such as a counter that the jobs have raised meanwhile,
+    stay as they are stored. So do edits that another writer has made to the stored table itself.
+    """
+    last_seen = Table(f"{table.name}_last_seen", table.schema)
     with store.transaction() as changes:
-        changes.append(table, new_rows(store.read(table), rows, key))
+        if not store.has(table):
+            changes.replace(table, source)
+            changes.copy(table, last_seen)
+        elif _differ(before := store.read(last_seen), source):
+            after = changes.replace(last_seen, source)
+            changes.replace(table, carry_changes(store.read(table), before, after, key))
+
+
+def _differ(one: DataFrame, other: DataFrame) -> bool:
+    return not one.unionByName(other).groupBy(*one.columns).count().where("count != 2").isEmpty()

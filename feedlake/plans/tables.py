@@ -26,6 +26,8 @@ MERGED_PROFILES = Table(PROFILES.name, PROFILES.schema + ", change string")
 
 # The two-hourly job.
 WINDOW_SIZES = Table("window_sizes", "batch_tag string, num_rows bigint, passed boolean")
+# What the stages work from: the rows of the landed CSV, with empty and null texts still told apart.
+LANDED_CASTS = Table("landed_casts", SCHEMAS["casts"] + ", batch_tag string", by_tag=True)
 SCHEDULED_ACTIONS = Table("scheduled_actions", SCHEMAS["scheduled_actions"])
 CHANNEL_COUNTS = Table(
     "channel_counts", "batch_tag string, channel string, counted_at timestamp_ntz, num_casts bigint"
@@ -40,7 +42,9 @@ BOT_ENGAGEMENT = Table(
     "batch_tag string, hash string, num_replies bigint, num_likes bigint, num_recasts bigint",
 )
 CHANNEL_ARRIVALS = Table(
-    "channel_arrivals", "batch_tag string, channel string, num_on_time bigint, num_late bigint"
+    "channel_arrivals",
+    "batch_tag string, channel string, num_on_time bigint, num_late bigint",
+    by_tag=True,
 )
 
 # The worker's feature files.

@@ -3,19 +3,24 @@
 import uuid
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import WINDOW, hour_of_tag, window_tag
+from feedlake.functions.vectors import EMBEDDING_WIDTH
 from feedlake.operators.feature_files import (
     category_activity,
     check_rows,
     coerce_rows,
     validate_files,
 )
-from feedlake.operators.runs import scheduled_runs, tags_in, with_tags
+from feedlake.operators.runs import assign_runs, scheduled_runs, tags_in, with_tags
+from feedlake.operators.text_stages import Model, Stage, model_stage
 from feedlake.plans import landing, tables
 from feedlake.plans.casts_job import CastsJob
+from feedlake.plans.counters import apply_counts
 from feedlake.plans.features import publish_feature_files, worker_files
 from feedlake.sources.catalog import append_runs
 from feedlake.sources.saved_queries import run_saved_query
@@ -23,6 +28,9 @@ from feedlake.sources.scratch import materialize, scratch_folder
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
 
+_FEATURES_SHOWN = """batch_tag string, hash string, published boolean, embedding array<float>,
+    category bigint, topic bigint, top_score string"""
+
 
 def casts_window_run(
     spark: SparkSession, folder: str, logical_date: datetime = datetime(2025, 2, 1, 18, 45)
@@ -44,6 +52,28 @@ def casts_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return job.report()
 
 
+def landed_casts_enrichment(
+    spark: SparkSession, folder: str, embedder: Stage | None = None, table: str | None = None
+) -> DataFrame:
+    """Take what each scheduled run could see from raw text to the feature `table`, by default new.
+
+    Returns every cast of each run's two hours, with its features if it came in time to be
+    published. The default `embedder` shows how a model is plugged in: it hashes characters, with
+    signs.
+    """
+    warehouse, table = Warehouse(spark, folder), table or _new_table_name()
+    embedder = embedder or model_stage(_load_character_model, "embedding array<float>")
+    job = CastsJob(warehouse, Store.scratch(spark), embedder=embedder, feature_table=table)
+    runs = scheduled_runs(warehouse.table("job_runs"), first_start=True)
+    features = spark.createDataFrame([], _FEATURES_SHOWN)
+    if landed := job.land(runs, as_of_start=True):
+        job.publish(landed)
+        apply_counts(job.store, landed, category=job.by_category)
+        features = spark.table(table).withColumn("published", F.lit(True)).select(features.columns)
+    due = assign_runs(warehouse.table("casts"), runs).select("batch_tag", "hash", "fid").distinct()
+    return due.join(features, ["batch_tag", "hash"], "left").fillna(False, "published")
+
+
 def saved_query_extract(
     spark: SparkSession,
     folder: str,
@@ -76,7 +106,7 @@ def casts_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all casts as CSV by window, and return what reads back."""
     files = landing.cast_files(spark, scratch_folder(spark, "landing"))
     files.replace(Warehouse(spark, folder).table("casts").withColumn("batch_tag", window_tag("ts")))
-    return files.read()
+    return landing.read_landed(files)
 
 
 def feature_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +123,30 @@ def features_publish(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(tables.PUBLISHED_FEATURES)
 
 
-def table_append_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the valid feature files to a catalog table; returns its casts per run and category."""
-    feature_rows = Warehouse(spark, folder).table("feature_rows")
+def table_append_sink(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append the valid feature files to a catalog `table`, by default new, once per run.
+
+    They come in two loads that overlap by a third. Returns the table's casts per run and category,
+    the null category too.
+    """
+    feature_rows, table = Warehouse(spark, folder).table("feature_rows"), table or _new_table_name()
     valid = tags_in(validate_files(check_rows(feature_rows)).where("valid"))
-    table = f"casts_features_{uuid.uuid4().hex}"
-    append_runs(coerce_rows(with_tags(feature_rows, valid)), table, scratch_folder(spark, "table"))
-    try:
-        return materialize(category_activity(spark.table(table)).dropna(), "category-activity")
-    finally:
-        spark.sql(f"DROP TABLE {table}")
+    third, location = len(valid) // 3, scratch_folder(spark, "table")
+    for load in (valid[: 2 * third], valid[third:]):
+        append_runs(coerce_rows(with_tags(feature_rows, load)), table, location)
+    return category_activity(spark.table(table))
+
+
+def _new_table_name() -> str:
+    return f"casts_features_{uuid.uuid4().hex}"
+
+
+def _load_character_model() -> Model:
+    def embed(casts: pd.DataFrame) -> pd.DataFrame:
+        texts, bins = casts["text"].fillna(""), 2 * EMBEDDING_WIDTH
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        cells = np.repeat(np.arange(len(texts)), texts.str.len()) * bins + points % bins
+        counts = np.bincount(cells, minlength=len(texts) * bins).reshape(-1, 2, EMBEDDING_WIDTH)
+        return pd.DataFrame({"embedding": list((counts[:, 0] - counts[:, 1]).astype(np.float32))})
+
+    return embed

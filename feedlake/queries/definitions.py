@@ -16,7 +16,11 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained statement for the query of that name."""
-    body = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return with_shared_views((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_views(body: str) -> str:
+    """The statement with the views that its first line asks for."""
     views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views_of(body).items())
     return f"WITH {views}\nSELECT * FROM (\n{body})" if views else body
 

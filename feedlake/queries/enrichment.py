@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.clock import window_tag
 from feedlake.operators.feature_files import latest_features
-from feedlake.operators.labels import join_stage_outputs, label_casts
+from feedlake.operators.labels import content_rules, context_rules, join_stage_outputs, label_casts
 from feedlake.operators.text_stages import (
     Model,
     Stage,
@@ -27,7 +27,8 @@ def embed_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_language(spark: SparkSession, folder: str) -> DataFrame:
     """Store by window, and return, the language whose stop words each cast uses most."""
-    return _run_stage(spark, folder, "languages", with_language).drop("batch_tag")
+    languages = _run_stage(spark, folder, "languages", with_language, small_output=True)
+    return languages.drop("batch_tag")
 
 
 def user_model_enrichment(
@@ -67,19 +68,21 @@ def cast_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Store by window, and return, the labels whose rules each cast meets."""
     warehouse = Warehouse(spark, folder)
     casts, channels, feature_rows = warehouse.tables("casts", "channels", "feature_rows")
-    categorised = (
-        casts.dropDuplicates(["hash"])
-        .join(latest_features(feature_rows, "category"), "hash", "left")
-        .withColumn("batch_tag", window_tag("ts"))
-    )
+    # The rules on content are decided in the scan, so that no text is shuffled.
+    decided = casts.withColumns({**content_rules(), "batch_tag": window_tag("ts")})
+    distinct = decided.select("hash", "root_parent_url", "batch_tag", *content_rules()).distinct()
+    categorised = distinct.join(latest_features(feature_rows, "category"), "hash", "left")
+    rules = {label: F.col(label) for label in content_rules()} | context_rules()
     files = label_files(spark, scratch_folder(spark, "labels"))
-    files.replace(label_casts(categorised, channels))
+    files.replace(label_casts(categorised, channels, rules))
     return files.read()
 
 
-def _run_stage(spark: SparkSession, folder: str, name: str, stage: Stage) -> DataFrame:
+def _run_stage(
+    spark: SparkSession, folder: str, name: str, stage: Stage, small_output: bool = False
+) -> DataFrame:
     casts = Warehouse(spark, folder).table("casts")
-    return run_stage(casts, name, stage, scratch_folder(spark, "stages")).read()
+    return run_stage(casts, name, stage, scratch_folder(spark, "stages"), small_output).read()
 
 
 _STYLE_COLUMNS = "num_links int, num_mentions int, num_shouts int, promotion double"

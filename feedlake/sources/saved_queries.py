@@ -27,6 +27,10 @@ class SavedQuery:
 
 _WINDOW = {"ts_from": TEXT, "ts_to": TEXT}
 _IN_WINDOW = "ts >= CAST(:ts_from AS timestamp_ntz) AND ts < CAST(:ts_to AS timestamp_ntz)"
+_FIRST_TAG, _LAST_TAG = (
+    f"replace(left(string({time}), 13), ' ', '-')"
+    for time in ("to_timestamp_ntz(:ts_from) - INTERVAL 1 HOUR", "to_timestamp_ntz(:ts_to)")
+)
 
 SAVED_QUERIES = {
     "casts_in_window": SavedQuery(
@@ -45,6 +49,15 @@ SAVED_QUERIES = {
         tables=("casts",),
         required=_WINDOW,
     ),
+    "category_activity": SavedQuery(
+        # The bounds on the tag follow from those on `ts`, and spare all other runs' files.
+        f"""SELECT batch_tag, category, count(DISTINCT hash) AS num_casts
+            FROM IDENTIFIER(:feature_table)
+            WHERE {_IN_WINDOW} AND batch_tag BETWEEN {_FIRST_TAG} AND {_LAST_TAG}
+            GROUP BY batch_tag, category""",
+        tables=(),
+        required={**_WINDOW, "feature_table": TEXT},
+    ),
     "author_engagement": SavedQuery(
         f"""WITH events AS (
                 SELECT DISTINCT string(reaction_id), target_hash AS hash, kind FROM {{reactions}}

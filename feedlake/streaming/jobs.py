@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedlake.operators.vector_stages import FeatureModel
-from feedlake.plans.progress import take_in
+from feedlake.plans.progress import follow
 from feedlake.plans.tables import SCHEDULED_ACTIONS
 from feedlake.plans.trending import seed_trending
 from feedlake.sources.store import Store
@@ -38,7 +38,7 @@ class StreamJobs:
 
     def running_counters(self) -> DataStreamWriter:
         """Raise the scheduled actions' counters by each cast, once."""
-        take_in(self.store, SCHEDULED_ACTIONS, self.warehouse.table("scheduled_actions"), "id")
+        follow(self.store, SCHEDULED_ACTIONS, self.warehouse.table("scheduled_actions"), "id")
         channels, feature_rows = self.warehouse.tables("channels", "feature_rows")
         return ingest.count_casts(self.arriving("casts"), channels, feature_rows, self.store)
 

@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.cli import main
 from feedlake.operators.runs import Run
@@ -12,9 +13,11 @@ from feedlake.plans import counters, landing, tables
 from feedlake.plans.bot_engagement import refresh_bot_engagement
 from feedlake.plans.casts_job import CastsJob
 from feedlake.plans.features import label_files, publish_feature_files, worker_files
-from feedlake.plans.progress import take_in
+from feedlake.plans.progress import follow
+from feedlake.queries.casts import casts_csv_roundtrip, table_append_sink
 from feedlake.sources.saved_queries import run_saved_query
 from feedlake.sources.store import Store
+from feedlake.sources.warehouse import SCHEMAS
 from tests.building import (
     HOUR,
     MINUTE,
@@ -29,6 +32,7 @@ from tests.building import (
     reaction,
     rows_of,
     vector,
+    write_warehouse,
 )
 
 BOT = 9
@@ -104,10 +108,52 @@ def test_commands_report_a_small_window_and_backfill_a_range(spark, warehouse, s
     assert_noon_was_processed_once(spark, store.root)
 
 
-def test_actions_scheduled_later_are_taken_in_without_resetting_the_others(spark, store):
-    for rows in ([action(1, count=5)], [action(1), action(2)], [action(2, count=9)]):
-        take_in(store, tables.SCHEDULED_ACTIONS, frame(spark, "scheduled_actions", rows), "id")
-    assert rows_of(store.read(tables.SCHEDULED_ACTIONS), "id", "count_casts") == [(1, 5), (2, 0)]
+def test_a_retry_works_from_what_was_landed_although_more_casts_have_come(spark, warehouse, store):
+    stop = patch.object(CastsJob, "publish", side_effect=InterruptedError)
+    with stop, suppress(InterruptedError):
+        CastsJob(warehouse, store, min_rows=3).run(NOON)
+    grown = {name: warehouse.raw(name).toArrow().to_pylist() for name in SCHEMAS}
+    grown["casts"] += [cast(hash, parent_url="u") for hash in ("late", "later")]
+    write_warehouse(Path(warehouse.root), **grown)
+    retry = CastsJob(warehouse, Store(spark, store.root), min_rows=3)
+    assert retry.run(NOON)
+    assert rows_of(retry.report()) == [(NOON_TAG, 3, True, 2, 1, 1, 1, 1)]
+    assert_noon_was_processed_once(spark, store.root)
+
+
+def test_a_callers_embedding_decides_the_category_in_the_named_table(spark, warehouse, store):
+    def embedder(casts):
+        by_text = F.when(F.isnull("text"), F.lit(vector(5.0))).otherwise(F.lit(vector()))
+        return casts.withColumn("embedding", by_text.cast("array<float>"))
+
+    job = CastsJob(warehouse, store, min_rows=1, embedder=embedder, feature_table="own_features")
+    for hour in (NOON, NOON + HOUR, NOON):
+        assert job.run(hour)
+    assert rows_of(spark.table("own_features"), "batch_tag", "hash", "category", "scores") == [
+        (NOON_TAG, "a", None, {"score0": 0.0}),
+        (NOON_TAG, "b", 4, {"score0": 15.0}),
+        ("2025-02-01-13", "b", 4, {"score0": 15.0}),
+    ]
+    assert rows_of(store.read(tables.SCHEDULED_ACTIONS))[0] == (1, "sky", 4, 13)
+    first_hour = {"ts_from": str(NOON), "ts_to": str(NOON + HOUR), "feature_table": "own_features"}
+    counts = run_saved_query(warehouse, "category_activity", first_hour)
+    assert rows_of(counts) == [(NOON_TAG, None, 1)]
+
+
+def test_inserts_edits_resets_and_deletions_of_actions_are_followed(spark, store):
+    def stored_after(*rows):
+        follow(store, tables.SCHEDULED_ACTIONS, frame(spark, "scheduled_actions", rows), "id")
+        return rows_of(store.read(tables.SCHEDULED_ACTIONS), "id", "count_channel", "count_casts")
+
+    given = [action(id, "sky", count=5) for id in range(5)]
+    stored_after(*given)
+    raised = store.read(tables.SCHEDULED_ACTIONS).withColumn("count_casts", F.lit(8))
+    store.replace(tables.SCHEDULED_ACTIONS, raised.where("id != 4"))
+    edited = [given[0], action(1, "sea", count=5), action(2, "sky"), given[4]]
+    edited.append(action(9, count=None))
+    expected = [(0, "sky", 8), (1, "sea", 8), (2, "sky", 0), (9, None, None)]
+    assert stored_after(*edited) == stored_after(*edited) == expected
+    assert store.version == 3
 
 
 def test_the_query_command_writes_a_result_by_name(spark, warehouse, tmp_path):
@@ -160,6 +206,31 @@ def test_repairing_late_counts_twice_equals_repairing_once(spark, store):
     assert rows_of(counters.repaired_history(store)) == [(NOON_TAG, "sky", 1, 2, "updated")]
 
 
+def test_a_repair_leaves_the_files_of_other_windows_alone(spark, store):
+    rows = [cast(f"h{n}", NOON + n * HOUR, parent_url="u") for n in (0, 2)]
+    rows.append(cast("late", parent_url="u", received_at=NOON + 9 * HOUR))
+    inputs = frame(spark, "casts", rows), frame(spark, "channels", [("sky", "u")])
+    counters.record_on_time_counts(store, *inputs)
+    before = set(store.read(tables.CHANNEL_ARRIVALS).inputFiles())
+    counters.merge_late_counts(store, *inputs)
+    (untouched,) = before & set(store.read(tables.CHANNEL_ARRIVALS).inputFiles())
+    assert "2025-02-01-14" in untouched
+    assert rows_of(counters.repaired_history(store), "change") == [("kept",), ("updated",)]
+
+
+def test_an_empty_hash_survives_csv(spark, warehouse_of):
+    warehouse = warehouse_of(casts=[cast("")])
+    assert rows_of(casts_csv_roundtrip(spark, warehouse.root), "hash") == [("",)]
+
+
+def test_feature_files_are_appended_to_the_named_table_once_per_run(spark, warehouse_of):
+    rows = [feature_row(n, f"h{n}", f"t{n}", category=None if n == 1 else "4") for n in range(3)]
+    for load in (rows[:2], rows):
+        counts = table_append_sink(spark, warehouse_of(feature_rows=load).root, "worker_features")
+    assert rows_of(counts) == [("t0", 4, 1), ("t1", None, 1), ("t2", 4, 1)]
+    assert spark.table("worker_features").count() == 3
+
+
 def test_a_refused_feature_file_is_reported_and_can_be_corrected(spark, store):
     good = [feature_row(1, "a", "t1", "3.7", category="2.0"), feature_row(2, "a", "t1", lang="")]
     files = worker_files(spark, store.root)
