@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedlake.functions.clock import window_of
+from feedlake.functions.clock import tag_of, window_of
 from feedlake.functions.vectors import is_usable
+from feedlake.operators.joins import prefilter
+from feedlake.operators.merge import new_rows
+from feedlake.operators.runs import tags_in, with_tags
 from feedlake.operators.vector_stages import FeatureModel, with_nearest
+from feedlake.sources.scratch import cached
 from feedlake.sources.store import Store, Table, Transaction
 from feedlake.streaming.sinks import transactional_sink
 
+_PAIR = """hash string, window_start timestamp_ntz, category bigint, category_similarity double,
+    batch_tag string"""
+# Casts without their vector and vectors without their cast, tagged by the commit that took them in.
+WAITING_HALVES = Table("waiting_halves", _PAIR, by_tag=True)
+# The casts that have been counted, tagged by their window.
+CATEGORISED_CASTS = Table("categorised_casts", _PAIR, by_tag=True)
 CATEGORY_WINDOWS = Table(
     "category_windows",
     "window_start timestamp_ntz, category bigint, num_casts bigint, total_similarity double",
@@ -21,25 +31,15 @@ def count_categories(
 ) -> DataStreamWriter:
     """Count a cast in the batch that completes it, that is brings the later of it and its vector.
 
-    Either half may wait any length of time and may be repeated. Joining two de-duplicated streams
-    would keep four copies of every hash; one aggregation over their union keeps a single row of
-    numbers, and merges repeats before it shuffles.
+    Either half may wait any length of time and may be repeated, so the stream itself keeps no
+    state. Only unmatched halves wait, in a table. A completed cast is looked up among those counted
+    for its own window, which is all of the past that a batch has to shuffle.
     """
     classified = with_nearest(cast_embeddings.where(is_usable("embedding")), model, "category")
     halves = casts.select("hash", window_of("ts").alias("window_start")).unionByName(
         classified.drop("embedding"), allowMissingColumns=True
     )
-    # In a stream this is the time of the batch, and stays the same when a batch is replayed.
-    stamped = halves.withColumn("batch", F.current_timestamp())
-    is_cast = F.col("window_start").isNotNull()
-    pairs = stamped.groupBy("hash").agg(
-        *(F.max(name).alias(name) for name in ("window_start", "category", "category_similarity")),
-        F.min(F.when(is_cast, F.col("batch"))).alias("cast_batch"),
-        F.min(F.when(~is_cast, F.col("batch"))).alias("vector_batch"),
-        F.max("batch").alias("this_batch"),
-    )
-    completed = pairs.dropna().where("greatest(cast_batch, vector_batch) = this_batch")
-    return transactional_sink(completed, store, "count_categories", _add_to_totals)
+    return transactional_sink(halves, store, "count_categories", _apply)
 
 
 def category_window_counts(store: Store) -> DataFrame:
@@ -48,6 +48,26 @@ def category_window_counts(store: Store) -> DataFrame:
     return store.read(CATEGORY_WINDOWS).select("window_start", "category", "num_casts", mean)
 
 
+def _apply(batch: DataFrame, store: Store, changes: Transaction) -> None:
+    own_tag = f"{store.version:010d}"
+    arrived = batch.withColumn("batch_tag", F.lit(own_tag))
+    halves = arrived.unionByName(prefilter(store.read(WAITING_HALVES), batch, "hash"))
+    known = (F.min(name).alias(name) for name in halves.columns if name != "hash")
+    is_whole = F.isnotnull("window_start") & F.isnotnull("category_similarity")
+    with cached(halves.groupBy("hash").agg(*known)) as pairs:
+        completed = pairs.where(is_whole)
+        thinned = tags_in(completed)
+        left = new_rows(completed, store.read(WAITING_HALVES, thinned), "hash")
+        changes.drop_tags(WAITING_HALVES, thinned)
+        unmatched = with_tags(pairs.where(~is_whole), [own_tag])
+        changes.append(WAITING_HALVES, left.unionByName(unmatched))
+
+        by_window = completed.dropna().withColumn("batch_tag", tag_of("window_start"))
+        counted = store.read(CATEGORISED_CASTS, tags_in(by_window))
+        fresh = changes.append(CATEGORISED_CASTS, new_rows(counted, by_window, "hash"))
+    _add_to_totals(fresh, store, changes)
+
+
 def _add_to_totals(completed: DataFrame, store: Store, changes: Transaction) -> None:
     added = completed.select("window_start", "category", F.lit(1), "category_similarity")
     totals = store.read(CATEGORY_WINDOWS).union(added).groupBy("window_start", "category").agg(

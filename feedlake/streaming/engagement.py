@@ -1,92 +1,128 @@
 """Counting each cast's reactions in its first 72 hours, from a stream of each.
 
 A stream-to-stream join would hold all reactions to a viral cast in the state of one task, for days.
-Here a reaction is added to its cast's counters and forgotten. The state is two tables: the casts
-that can still gain reactions, and the reactions whose cast can still arrive.
+Here a batch appends its casts, and its gains per cast, under the casts' window. Once a window can
+gain no more, the two are added up into settled rows and leave the state. No batch rewrites a cast.
 """
 
+import logging
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedlake.functions.clock import ENGAGEMENT_WAIT, EPOCH, instant
-from feedlake.operators.joins import salted_join
+from feedlake.functions.clock import ENGAGEMENT_WAIT, EPOCH, WINDOW, instant, window_tag
+from feedlake.operators.joins import prefilter, salted_join
+from feedlake.operators.merge import new_rows
+from feedlake.operators.runs import Run
 from feedlake.sources.scratch import cached
 from feedlake.sources.store import Store, Table, Transaction
 from feedlake.sources.warehouse import cleaned
-from feedlake.streaming.redeliveries import first_deliveries
 from feedlake.streaming.sinks import transactional_sink
 
+log = logging.getLogger(__name__)
+
 # Rows that arrive longer than this after their own time are dropped.
 MAX_DELAY = timedelta(hours=24)
-
-_COUNTS = "hash string, fid bigint, ts timestamp_ntz, num_likes bigint, num_recasts bigint"
-OPEN_CASTS = Table("open_casts", _COUNTS)
-SETTLED_CASTS = Table("settled_casts", _COUNTS)
+# How far a row's `received_at` may lie behind the latest that its stream has delivered.
+MAX_DISORDER = timedelta(minutes=30)
+
+_GAINS = "hash string, num_likes bigint, num_recasts bigint"
+_EVENT = "event_id string, kind string, hash string, fid bigint, ts timestamp_ntz"
+OPEN_CASTS = Table(
+    "open_casts", "hash string, fid bigint, ts timestamp_ntz, batch_tag string", by_tag=True
+)
+OPEN_GAINS = Table("open_gains", f"{_GAINS}, batch_tag string", by_tag=True)
+SETTLED_CASTS = Table("settled_casts", f"{_GAINS}, fid bigint, ts timestamp_ntz")
 WAITING_REACTIONS = Table("waiting_reactions", "hash string, kind string, ts timestamp_ntz")
+# Copies of a row share their arrival time, so only the newest rows need remembering.
+RECENT_EVENTS = Table("recent_events", "event_id string, stream string, received_at timestamp_ntz")
+# Rows that came too far out of order to be told from repeats. They are kept, but not counted.
+OUT_OF_ORDER = Table("out_of_order", f"{_EVENT}, stream string, received_at timestamp_ntz")
 
+_STREAMS = ("casts", "reactions")
 _COUNTERS = {"like": "num_likes", "recast": "num_recasts"}
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def count_engagement(casts: DataFrame, reactions: DataFrame, store: Store) -> DataStreamWriter:
-    """Each stream must arrive in order of `received_at`; one may run any way ahead of the other."""
-    posts = casts.select(
-        F.lit(None).cast("bigint").alias("reaction_id"),
-        F.lit("cast").alias("kind"),
+def count_engagement(
+    casts: DataFrame, reactions: DataFrame, store: Store, max_disorder: timedelta = MAX_DISORDER
+) -> DataStreamWriter:
+    """Each stream must be in order of `received_at`, up to `max_disorder`; either may run ahead."""
+    posts = casts.selectExpr(
+        *("'cast ' || hash AS event_id", "'casts' AS stream", "'cast' AS kind"),
         *("hash", "fid", "ts", "received_at"),
     )
-    aimed = cleaned(reactions, "reactions").withColumnRenamed("target_hash", "hash")
+    aimed = cleaned(reactions, "reactions").selectExpr(
+        "string(reaction_id)", "'reactions'", "kind", "target_hash", "fid", "ts", "received_at"
+    )
     in_time = F.col("received_at") <= F.col("ts") + F.lit(MAX_DELAY)
-
-    def arrivals(rows: DataFrame, identity: str) -> DataFrame:
-        kept = rows.where(F.col("hash").isNotNull() & in_time)
-        # Copies of a row share their arrival time, so only the newest rows need remembering.
-        distinct = first_deliveries(kept, identity, "received_at", timedelta(0))
-        return distinct.drop("event_time")
-
-    events = arrivals(posts, "hash").unionByName(arrivals(aimed, "reaction_id"))
-    return transactional_sink(events, store, "count_engagement", _apply)
+    events = posts.union(aimed).where(F.col("hash").isNotNull() & in_time)
+    apply = partial(_apply, max_disorder=max_disorder)
+    return transactional_sink(events, store, "count_engagement", apply)
 
 
 def engagement_counts(store: Store) -> DataFrame:
     """Every cast's likes and recasts so far, whether or not its 72 hours are over."""
-    return store.read(SETTLED_CASTS).union(store.read(OPEN_CASTS)).drop("ts")
-
-
-def _apply(batch: DataFrame, store: Store, changes: Transaction) -> None:
-    is_cast = F.col("reaction_id").isNull()
-    latest = dict(batch.groupBy(is_cast).agg(F.max("received_at")).collect())
-    casts_from = _earliest_to_come(changes, "cast_arrivals", latest.get(True))
-    reactions_from = _earliest_to_come(changes, "reaction_arrivals", latest.get(False))
-
-    posted = batch.where(is_cast).select("hash", "fid", "ts", F.lit(0), F.lit(0))
-    reacted = batch.where(~is_cast).select("hash", "kind", "ts")
-    casts = store.read(OPEN_CASTS).union(posted)
-    reactions = store.read(WAITING_REACTIONS).union(reacted)
-    targets = casts.select("hash", F.col("ts").alias("posted_at"))
-    with cached(salted_join(reactions, targets, "hash", "left")) as matched:
-        may_still_match = F.col("posted_at").isNull() & (F.col("ts") >= casts_from)
-        changes.replace(WAITING_REACTIONS, matched.where(may_still_match))
-        with cached(_with_gains(casts, matched)) as counted:
-            settled = F.col("ts") + F.lit(ENGAGEMENT_WAIT) <= reactions_from
-            changes.append(SETTLED_CASTS, counted.where(settled))
-            changes.replace(OPEN_CASTS, counted.where(~settled))
-
-
-def _with_gains(casts: DataFrame, matched: DataFrame) -> DataFrame:
-    ts, posted_at = F.col("ts"), F.col("posted_at")
-    timely = matched.where((ts >= posted_at) & (ts < posted_at + F.lit(ENGAGEMENT_WAIT)))
-    gains = timely.groupBy("hash").agg(
-        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _COUNTERS)
-    )
-    raised = {name: F.col(name) + F.coalesce(kind, F.lit(0)) for kind, name in _COUNTERS.items()}
-    return casts.join(gains, "hash", "left").withColumns(raised).drop(*_COUNTERS)
-
-
-def _earliest_to_come(changes: Transaction, stream: str, latest: datetime | None) -> Column:
-    """The lowest `ts` that a stream can still deliver, given the latest arrival in this batch."""
-    reached = changes.advance(stream, (latest - EPOCH) // _MICROSECOND if latest else None)
-    return instant(datetime.min if reached is None else EPOCH + reached * _MICROSECOND - MAX_DELAY)
+    so_far = _totals(store.read(OPEN_CASTS), store.read(OPEN_GAINS))
+    return so_far.unionByName(store.read(SETTLED_CASTS)).drop("ts")
+
+
+def _apply(batch: DataFrame, store: Store, changes: Transaction, max_disorder: timedelta) -> None:
+    latest = dict(batch.groupBy("stream").agg(F.max("received_at")).collect())
+    before = {stream: _time(store.mark(f"{stream}_horizon")) for stream in _STREAMS}
+    after = dict(before)
+    for stream, time in latest.items():
+        position = (time - max_disorder - EPOCH) // _MICROSECOND
+        after[stream] = _time(changes.advance(f"{stream}_horizon", position))
+
+    if not (stragglers := batch.where(~_from(before))).isEmpty():
+        count = changes.append(OUT_OF_ORDER, stragglers).count()
+        log.warning("%d rows came too far out of order; see %s", count, OUT_OF_ORDER.name)
+    recent, in_order = store.read(RECENT_EVENTS), batch.where(_from(before))
+    with cached(new_rows(recent, in_order.dropDuplicates(["event_id"]), "event_id")) as fresh:
+        changes.replace(RECENT_EVENTS, recent.union(fresh[recent.columns]).where(_from(after)))
+        _match(fresh, changes, casts_from=after["casts"] - MAX_DELAY)
+    _settle(changes, reactions_from=after["reactions"] - MAX_DELAY)
+
+
+def _match(events: DataFrame, changes: Transaction, casts_from: datetime) -> None:
+    """Open the new casts, and turn reactions into gains or let them wait for their cast."""
+    is_cast, ts, posted_at = F.col("stream") == "casts", F.col("ts"), F.col("posted_at")
+    changes.append(OPEN_CASTS, events.where(is_cast).withColumn("batch_tag", window_tag("ts")))
+    reactions = events.where(~is_cast)["hash", "kind", "ts"].union(changes.read(WAITING_REACTIONS))
+    targets = changes.read(OPEN_CASTS).select("hash", ts.alias("posted_at"), "batch_tag")
+    targets, may_still_match = prefilter(targets, reactions, "hash"), ts >= instant(casts_from)
+    with cached(salted_join(reactions, targets, "hash", "left")) as met:
+        changes.replace(WAITING_REACTIONS, met.where(posted_at.isNull() & may_still_match))
+        timely = met.where((ts >= posted_at) & (ts < posted_at + F.lit(ENGAGEMENT_WAIT)))
+        counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in _COUNTERS.items())
+        changes.append(OPEN_GAINS, timely.groupBy("hash", "batch_tag").agg(*counts))
+
+
+def _settle(changes: Transaction, reactions_from: datetime) -> None:
+    """Close the windows on whose casts no reaction that is still to come can count."""
+    closing = {tag: Run(tag).hour + WINDOW + ENGAGEMENT_WAIT for tag in changes.tags(OPEN_CASTS)}
+    if closed := [tag for tag, time in closing.items() if time <= reactions_from]:
+        casts, gains = (changes.read(table, closed) for table in (OPEN_CASTS, OPEN_GAINS))
+        changes.append(SETTLED_CASTS, _totals(casts, gains))
+        changes.drop_tags(OPEN_CASTS, closed)
+        changes.drop_tags(OPEN_GAINS, closed)
+
+
+def _totals(casts: DataFrame, gains: DataFrame) -> DataFrame:
+    sums = gains.groupBy("hash").agg(*(F.sum(name).alias(name) for name in _COUNTERS.values()))
+    return casts.drop("batch_tag").join(sums, "hash", "left").fillna(0, list(_COUNTERS.values()))
+
+
+def _time(horizon: int | None) -> datetime:
+    """The earliest `received_at` that a stream can still deliver in order."""
+    return datetime.min + MAX_DELAY if horizon is None else EPOCH + horizon * _MICROSECOND
+
+
+def _from(horizons: dict[str, datetime]) -> Column:
+    """Whether an event was received at or after the horizon of its stream."""
+    own = (F.when(F.col("stream") == stream, instant(time)) for stream, time in horizons.items())
+    return F.col("received_at") >= F.coalesce(*own)

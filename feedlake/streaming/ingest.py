@@ -14,18 +14,20 @@ from feedlake.operators.feature_files import latest_features
 from feedlake.operators.feed_parsing import deal_out
 from feedlake.operators.joins import prefilter
 from feedlake.operators.merge import new_rows
-from feedlake.operators.runs import tags_in, with_tags
+from feedlake.operators.runs import tags_in
 from feedlake.plans.counters import raise_counters
 from feedlake.plans.features import publish_feature_files
 from feedlake.plans.tables import SCHEDULED_ACTIONS
 from feedlake.plans.trending import ingest_trending
 from feedlake.sources.batch_files import BatchFiles
-from feedlake.sources.scratch import cached
+from feedlake.sources.scratch import cached, materialize
 from feedlake.sources.store import Store, Table, Transaction
 from feedlake.sources.warehouse import SCHEMAS, cleaned
 from feedlake.streaming.sinks import repeatable_sink, transactional_sink
 
-COUNTED_CASTS = Table("counted_casts", "hash string, batch_tag string, parent_url string")
+COUNTED_CASTS = Table(
+    "counted_casts", "hash string, batch_tag string, parent_url string", by_tag=True
+)
 
 
 def arrived_casts(spark: SparkSession, root: str) -> BatchFiles:
@@ -68,15 +70,15 @@ def count_casts(
     casts: DataFrame, channels: DataFrame, feature_rows: DataFrame, store: Store
 ) -> DataStreamWriter:
     """Raise the counters of the store's scheduled actions by every cast not counted before."""
+    categories = materialize(latest_features(feature_rows, "category").dropna(), "categories")
 
     def apply(batch: DataFrame, store: Store, changes: Transaction) -> None:
-        counted = with_tags(store.read(COUNTED_CASTS), tags_in(batch))
+        counted = store.read(COUNTED_CASTS, tags_in(batch))
         fresh = new_rows(counted, batch.dropDuplicates(["hash"]), "hash")
         fresh = changes.append(COUNTED_CASTS, fresh)
         num_casts = F.count("*").alias("num_casts")
         per_url = fresh.groupBy("parent_url").agg(num_casts)
-        categories = latest_features(prefilter(feature_rows, fresh, "hash"), "category")
-        categorised = fresh.join(categories, "hash")
+        categorised = fresh.join(prefilter(categories, fresh, "hash"), "hash")
         with (
             cached(resolve_channels(per_url, channels, "parent_url")) as per_channel,
             cached(categorised.groupBy("category").agg(num_casts)) as per_category,

@@ -9,14 +9,29 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedlake.cli import main
+from feedlake.plans.tables import SCHEDULED_ACTIONS
 from feedlake.queries.definitions import definition
 from feedlake.queries.registry import QUERIES
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
-from feedlake.streaming import engagement, windows
+from feedlake.streaming import categories, engagement, ingest, windows
 from feedlake.streaming.inbox import Inbox
+from feedlake.streaming.jobs import StreamJobs
 from feedlake.streaming.replay import Replay, catch_up
-from tests.building import HOUR, NOON, cast, frame, reaction, rows_of, session_settings
+from tests.building import (
+    HOUR,
+    MINUTE,
+    NOON,
+    NOON_TAG,
+    action,
+    cast,
+    frame,
+    model_vector,
+    reaction,
+    rows_of,
+    session_settings,
+    vector,
+)
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -26,6 +41,24 @@ def few_state_stores(spark):
         yield
 
 
+@pytest.fixture
+def deliver(spark, store, tmp_path, warehouse_of):
+    """Hands rows, by table name, to one of the streaming jobs as its next batch."""
+    warehouse = warehouse_of(
+        channels=[("sky", "u")],
+        scheduled_actions=[action(1, "sky")],
+        model_vectors=[model_vector("category", 4, vector(1))],
+    )
+    inbox = Inbox(spark, str(tmp_path / "inbox"))
+
+    def run(job, **tables):
+        for table, rows in tables.items():
+            frame(spark, table, rows).write.parquet(inbox.folder(table), mode="append")
+        catch_up(job(StreamJobs(warehouse, inbox.stream, store)))
+
+    return run
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
 def test_a_batch_that_is_written_but_not_checkpointed_counts_once(spark, awkward_folder, name):
     for_each_batch, written = DataStreamWriter.foreachBatch, []
@@ -67,9 +100,9 @@ def test_either_stream_may_run_all_the_way_ahead(spark, awkward_folder, store, o
 
 
 def test_settled_casts_and_hopeless_reactions_leave_the_state(spark, store, tmp_path):
-    now = NOON + 96 * HOUR
+    now = NOON + 98 * HOUR + engagement.MAX_DISORDER
     arrived = {
-        "casts": [cast("settled"), cast("open", NOON + HOUR), cast("new", now)],
+        "casts": [cast("settled"), cast("open", NOON + 2 * HOUR), cast("new", now)],
         "reactions": [reaction(1, "settled"), reaction(2, "never"), reaction(3, "soon", now)],
     }
     for table, rows in arrived.items():
@@ -91,3 +124,41 @@ def test_closed_windows_leave_the_state_but_stay_in_the_table(spark, store, tmp_
     query.awaitTermination()
     assert [state.numRowsTotal <= 3 for state in query.lastProgress.stateOperators] == [True, True]
     assert windows.channel_window_counts(spark, store.root).count() == 30
+
+
+def test_rows_a_little_out_of_order_count_and_others_are_kept_aside(store, deliver):
+    first = {"casts": [cast("a")], "reactions": [reaction(1, "a"), reaction(2, "behind")]}
+    deliver(StreamJobs.cast_engagement, **first)
+    files = set(store.read(engagement.OPEN_CASTS).inputFiles())
+    first["casts"] += [cast("behind", NOON - 5 * MINUTE), cast("far behind", NOON - HOUR)]
+    deliver(StreamJobs.cast_engagement, **first)
+    counts = engagement.engagement_counts(store)
+    assert rows_of(counts, "hash", "num_likes") == [("a", 1), ("behind", 1)]
+    assert rows_of(store.read(engagement.OUT_OF_ORDER), "hash") == [("far behind",)]
+    assert files < set(store.read(engagement.OPEN_CASTS).inputFiles())
+
+
+def test_only_unmatched_halves_wait_and_a_repeated_pair_counts_once(store, deliver):
+    vectors = {hash: (hash, vector(2)) for hash in "abc"}
+    batches = [("ab", "ac", ["b", "c"]), ("ad", "ab", ["c", "d"])]
+    for casts, embedded, waiting in batches:
+        embeddings = [vectors[hash] for hash in embedded]
+        deliver(StreamJobs.cast_categories, casts=[*map(cast, casts)], cast_embeddings=embeddings)
+        assert rows_of(store.read(categories.WAITING_HALVES), "hash") == list(zip(waiting))
+    assert rows_of(categories.category_window_counts(store)) == [(NOON, 4, 2, 1.0)]
+
+
+def test_a_batch_of_counters_opens_only_its_own_windows(store, deliver):
+    casts = [cast(f"h{n}", NOON + n * HOUR, parent_url="u") for n in range(6)]
+    deliver(StreamJobs.running_counters, casts=casts[1:])
+    read, opened = Store.read, []
+
+    def recording(self, table, *tags):
+        rows = read(self, table, *tags)
+        opened.extend(rows.inputFiles() if table == ingest.COUNTED_CASTS else [])
+        return rows
+
+    with patch.object(Store, "read", recording):
+        deliver(StreamJobs.running_counters, casts=casts[:2])
+    assert [NOON_TAG in path for path in opened] == [True]
+    assert rows_of(store.read(SCHEDULED_ACTIONS), "count_casts") == [(6,)]
