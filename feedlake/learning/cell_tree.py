@@ -30,21 +30,22 @@ Meeting = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 class Parties:
-    """Rows with a `cell` and a `hash`, cut into parties of bounded size that each meet their cell."""
+    """Rows with a `cell` and a `hash`, in parties of bounded size that each meet their cell."""
 
     def __init__(self, rows: DataFrame, max_rows: int):
-        counts = rows.groupBy("cell").agg(F.ceil(F.count("*") / max_rows).cast("int").alias("parties"))
+        parties = F.ceil(F.count("*") / max_rows).cast("int")
+        counts = rows.groupBy("cell").agg(parties.alias("parties"))
         self._counts = materialize(counts, "parties")
         party = F.pmod(F.hash("hash"), F.col("parties"))
         self._rows = lookup(rows, self._counts, "cell").withColumn("party", party).drop("parties")
 
     def meet(self, hosts: DataFrame, meeting: Meeting, schema: StructType | str) -> DataFrame:
-        """Call `meeting` with each party and the few `hosts` of its cell, of which there are some."""
+        """Call `meeting` with each party and the `hosts` of its cell: a few, but never none."""
         party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
         copies = hosts.join(self._counts, "cell").withColumn("party", party).drop("parties")
         # Rows are small and the work on them is not, so Spark must not merge these partitions.
         tasks, key = shuffle_partitions(hosts.sparkSession), ("cell", "party")
-        guests, hosts = (side.repartition(tasks, *key).groupBy(*key) for side in (self._rows, copies))
+        guests, hosts = (own.repartition(tasks, *key).groupBy(*key) for own in (self._rows, copies))
         return guests.cogroup(hosts).applyInArrow(meeting, schema)
 
 
@@ -106,7 +107,8 @@ def _seeds(crowded: DataFrame, cell_rows: int, depth: int) -> DataFrame:
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value**2))
     centre = F.transform("embedding", lambda value: value / length).alias("centre")
     needed = drawn.where(F.col("rank") <= F.ceil(2 * F.col("count") / cell_rows))
-    return materialize(needed.select("cell", F.xxhash64("cell", "rank").alias("child"), centre), "seeds")
+    child = F.xxhash64("cell", "rank").alias("child")
+    return materialize(needed.select("cell", child, centre), "seeds")
 
 
 def _trained(parties: Parties, centres: DataFrame) -> DataFrame:
@@ -114,12 +116,14 @@ def _trained(parties: Parties, centres: DataFrame) -> DataFrame:
         points, child = _points(party), _distances_to_borders(party, children).argmin(axis=1)
         totals = from_matrix(sum_by_row(child, points, len(children)))
         sizes = np.bincount(child, minlength=len(children))
-        return pa.table([children["cell"], children["child"], totals, sizes], ["cell", "child", "total", "size"])
+        names = {name: children[name] for name in ("cell", "child")}
+        return pa.table({**names, "total": totals, "size": sizes})
 
+    schema = "cell bigint, child bigint, total array<double>, size bigint"
     means = ", ".join(f"sum(total[{place}]) / sum(size)" for place in range(EMBEDDING_WIDTH))
     for _ in range(_TRAINING_PASSES):
-        summed = parties.meet(centres, sums, "cell long, child long, total array<double>, size long")
-        moved = summed.where("size > 0").groupBy("cell", "child").agg(F.expr(f"array({means}) centre"))
+        summed = parties.meet(centres, sums, schema).where("size > 0")
+        moved = summed.groupBy("cell", "child").agg(F.expr(f"array({means}) AS centre"))
         centres = materialize(moved, "centres")
     return centres
 
@@ -134,9 +138,9 @@ def _points(rows: pa.Table) -> np.ndarray:
 
 
 def _distances_to_borders(party: pa.Table, children: pa.Table) -> np.ndarray:
-    """How far each point is from the border between its nearest child and each other; 0 for that."""
+    """Each point's distance to the border of its nearest child with each other one; 0 for that."""
     centres = to_matrix(children["centre"])
-    # Measured from inside the cell, so that vectors which differ only in their last digits part too.
+    # Measured from inside the cell, so that vectors that differ only in their last digits part too.
     points, centres = _points(party) - centres[0], centres - centres[0]
     closeness = points @ centres.T - (centres**2).sum(axis=1) / 2
     separation = np.linalg.norm(centres[:, None] - centres, axis=2)[closeness.argmax(axis=1)]

@@ -1,8 +1,8 @@
 """K-means on embeddings scaled to unit length.
 
 Starting points are drawn from all rows by k-means|| (Bahmani and others, 2012). The draws go by a
-hash of the cast, not by position, so the same casts give the same clusters however they are laid out
-in files and partitions.
+hash of the cast, not by position, so the same casts give the same clusters however they are laid
+out in files and partitions.
 """
 
 import numpy as np

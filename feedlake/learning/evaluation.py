@@ -21,7 +21,7 @@ def report_evaluation(spark: SparkSession, path: str, figures: dict) -> None:
 def accuracy(predictions: DataFrame, path: str) -> dict:
     """How often `predicted` equals a non-null `label`.
 
-    The same for every single label is stored as the table `accuracy_by_label` in the model's folder.
+    The same for every label is stored as the table `accuracy_by_label` in the model's folder.
     """
     correct = F.col("predicted").eqNullSafe(F.col("label")).cast("double")
     labelled, share = predictions.dropna(subset="label"), F.avg(correct).alias("accuracy")

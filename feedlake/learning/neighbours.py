@@ -6,8 +6,8 @@ cell whose borders are well inside that radius: none for a cast deep in a dense
 takes for one near borders.
 
 No task holds more than a bounded number of rows: cells are small, and their visitors come in
-parties. Of casts whose embeddings point the same way only the first few are searched, since they are
-the exact answer for all the others.
+parties. Of casts whose embeddings point the same way only the first few are searched, since they
+are the exact answer for all the others.
 """
 
 from typing import NamedTuple

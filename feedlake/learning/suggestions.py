@@ -70,8 +70,10 @@ def rank_channels(uses: DataFrame, path: str, k: int) -> DataFrame:
     """
     neighbours = uses.sparkSession.read.parquet(f"{path}/neighbours")
     popularity = uses.sparkSession.read.parquet(f"{path}/popularity")
-    related = lookup(uses, neighbours, "channel").selectExpr("fid", "other_channel", "weight", "false")
-    places = uses.groupBy("fid").count().selectExpr("fid", f"explode(sequence(1, count + {k})) place")
+    related = lookup(uses, neighbours, "channel")
+    related = related.selectExpr("fid", "other_channel", "weight", "false")
+    place = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place")
+    places = uses.groupBy("fid").count().select("fid", place)
     popular = lookup(places, popularity, "place").selectExpr("fid", "channel", "0", "false")
     own = uses.selectExpr("fid", "channel", "0 AS weight", "true AS used")
     offers = own.union(related).union(popular).groupBy("fid", "channel")

@@ -64,14 +64,15 @@ def _spelling_terms() -> Column:
 
 
 def _train(examples: DataFrame, terms: Column, path: str) -> None:
-    """Store each label's `prior` and cost `per_term`, and the `evidence` of each term it has seen."""
+    """Store each label's `prior` and cost `per_term`, and the `evidence` of its terms."""
     uses = examples.dropna(subset="label").select("label", _each_term(terms))
     counts = materialize(uses.groupBy("term", "label").count(), "term-counts")
     count, is_size = F.col("count"), F.col("term") == _ANY_TEXT
     size = F.sum(F.when(is_size, count))
     num_casts, num_terms = counts.agg(size, F.count_distinct("term")).first()
     per_term = F.log(_SMOOTHING / (F.sum(count) - size + _SMOOTHING * num_terms))
-    labels = counts.groupBy("label").agg((size / num_casts).alias("prior"), per_term.alias("per_term"))
+    prior = size / num_casts
+    labels = counts.groupBy("label").agg(prior.alias("prior"), per_term.alias("per_term"))
     labels.write.parquet(f"{path}/labels")
 
     # One row of each term is marked, so that a text's known terms can be counted after the join.
@@ -84,8 +85,9 @@ def _train(examples: DataFrame, terms: Column, path: str) -> None:
 
 
 def _predict(casts: DataFrame, terms: Column, path: str) -> DataFrame:
-    """Per `hash`, the best of the labels that have seen one of its terms, and the commonest label."""
-    weights, labels = (casts.sparkSession.read.parquet(f"{path}/{own}") for own in ("terms", "labels"))
+    """Per `hash`, the best among the commonest label and those that have seen one of its terms."""
+    weights = casts.sparkSession.read.parquet(f"{path}/terms")
+    labels = casts.sparkSession.read.parquet(f"{path}/labels")
     votes = lookup(once(casts, "hash", "text").select("hash", _each_term(terms)), weights, "term")
     by_label = votes.groupBy("hash", "label").agg(
         F.sum("evidence").alias("evidence"), F.count_if("counts_term").alias("num_terms")
@@ -97,7 +99,8 @@ def _predict(casts: DataFrame, terms: Column, path: str) -> DataFrame:
     # The labels that have seen none of the terms are weighed as one, at the winner's cost per term.
     others = F.greatest(1 - F.sum("prior"), F.lit(0))
     order = F.struct(-F.col("score"), "label")
-    total = F.sum(F.expr("exp(score - best)")) + others * F.min_by(F.expr("exp(unseen - best)"), order)
+    others_odds = F.min_by(F.expr("exp(unseen - best)"), order)
+    total = F.sum(F.expr("exp(score - best)")) + others * others_odds
     winner = F.min_by("label", order).alias("predicted")
     return scored.groupBy("hash").agg(winner, (1 / total).alias("confidence"))
 

@@ -47,7 +47,7 @@ def fit_word_vectors(casts: DataFrame, path: str) -> None:
 
 
 def text_vectors(casts: DataFrame, path: str) -> DataFrame:
-    """Per `hash`, `num_known_words` and an `embedding` of unit length, all zero if none is known."""
+    """Per `hash`, `num_known_words` and an `embedding` of unit length, or zeros if none is."""
 
     @F.arrow_udf("array<float>")
     def balanced(sums: pa.Array) -> pa.Array:

@@ -332,9 +332,10 @@ def test_comparisons_per_vector_hardly_grow_with_ten_times_the_vectors(spark):
     for size in (4_000, 40_000):
         vectors = embeddings_frame(spark, (random.normal(size=(size, 6)) @ subspace).tolist())
         members, _, visits = plan_search(vectors, k=5, max_task_rows=400)
-        cells, visited = (Counter(dict(side.groupBy("cell").count().collect())) for side in (members, visits))
+        cells, visited = (Counter(own.select("cell").toPandas().cell) for own in (members, visits))
         assert cells.total() == size and max(cells.values()) <= 400
-        comparisons.append(sum(rows * (rows + visited[cell]) for cell, rows in cells.items()) / size)
+        total = sum(rows * (rows + visited[cell]) for cell, rows in cells.items())
+        comparisons.append(total / size)
     assert comparisons[1] < 1.5 * comparisons[0]
 
 
