@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes a session, the documents that its predecessor kept, and the folder of input tables. All
-but the last return the columns that they were given. Each result is stored as Parquet and read
+A stage takes a session, the documents that its predecessor kept, and the folder of input tables.
+All but the last return the columns that they were given. Each result is stored as Parquet and read
 again, so no stage is computed twice and a lost executor costs only its own tasks.
 """
 
@@ -33,21 +33,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages of 50 words or more that a document with a smaller id also holds.
 
-    A document that loses all its words goes. Null and empty texts lose none, and stay. Repeated rows
-    are cut alike, and a null id counts as the greatest.
+    A document that loses all its words goes. Null and empty texts lose none, and stay. Repeated
+    rows are cut alike, and a null id counts as the greatest.
     """
     cut = substrings.remove_repeated_passages(_with_original(docs))
-    return _with_new_text(cut.where((F.col("n_removed") < F.col("n_words")) | (F.col("n_words") == 0)))
+    return _with_new_text(cut.where("n_removed < n_words OR n_words = 0"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret. All rows stay, repeated ones too, and null texts stay null."""
     scanned = secret_scan.scan_secrets(_with_original(docs))
-    return _with_new_text(scanned.withColumn("text", secret_scan.redacted(scanned.text, scanned.spans)))
+    masked = secret_scan.redacted(scanned.text, scanned.spans)
+    return _with_new_text(scanned.withColumn("text", masked))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as empty, and place its pieces in sequences of 2,048 tokens."""
+    """Tokenise every row, a null text as empty, and pack its pieces into 2,048-token sequences."""
     pieces = packing.cut_pieces(docs, tokenizer_path(BYTE_TOKENIZER))
     placed = packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
     place = ["sequence_id", "offset"]
