@@ -37,7 +37,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(so_far: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
         return F.transform(
-            so_far, lambda own, at: F.when(at < reach, own).otherwise(combine(so_far[at - reach], own))
+            so_far,
+            lambda own, at: F.when(at < reach, own).otherwise(combine(so_far[at - reach], own)),
         )
 
     def scan(items: Column) -> Column:

@@ -1,7 +1,7 @@
 """Language identification by rank-order n-gram profiles (Cavnar and Trenkle, 1994).
 
-A profile lists the most frequent character n-grams of a language or a text, in order. A text belongs
-to the language in whose profile its own n-grams are least out of place.
+A profile lists the most frequent character n-grams of a language or a text, in order. A text
+belongs to the language in whose profile its own n-grams are least out of place.
 """
 
 import unicodedata
@@ -36,11 +36,13 @@ def learn_profiles(examples: DataFrame, size: int = LANGUAGE_GRAMS) -> DataFrame
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_lang = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
+            groups = pa.table(batch).group_by("lang", use_threads=False)
+            by_lang = groups.aggregate([("text", "list")])
             for lang, texts in zip(by_lang["lang"], by_lang["text_list"]):
                 found = [_gram_counts(text, alphabet()) for text in python_values(texts.values)]
                 grams, counts = map(np.concatenate, zip(*found))
-                by_gram = pa.table({"gram": grams, "count": counts}).group_by("gram", use_threads=False)
+                counted = pa.table({"gram": grams, "count": counts})
+                by_gram = counted.group_by("gram", use_threads=False)
                 totals = by_gram.aggregate([("count", "sum")])
                 yield from totals.append_column("lang", pa.repeat(lang, len(totals))).to_batches()
 
@@ -75,7 +77,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = TEXT_GRA
 def keep_known_languages(
     docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, whose text is near enough to some profile; none if there is no profile."""
+    """The rows, unchanged, whose text is near enough to some profile; none without profiles."""
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(known).select("row.*")

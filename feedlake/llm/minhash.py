@@ -1,8 +1,8 @@
 """Compact document fingerprints by one-permutation MinHash.
 
-Every shingle is hashed once, and the top bits of the hash choose its bin (Li, Owen and Zhang, 2012).
-Empty bins are filled by optimal densification (Shrivastava, 2017). Only the lowest bits of each
-bin's minimum are stored, and comparisons discount their chance matches (Li and König, 2010).
+Every shingle is hashed once, and the top bits of the hash choose its bin (Li, Owen and Zhang,
+2012). Empty bins are filled by optimal densification (Shrivastava, 2017). Only the lowest bits of
+each bin's minimum are stored, and comparisons discount their chance matches (Li and König, 2010).
 """
 
 from dataclasses import dataclass
@@ -86,7 +86,7 @@ class MinHasher:
             return F.concat(gap, F.array(value))
 
         def fill(by_bin: Column, place: Column) -> Column:
-            probes = (F.pmod(F.hash(place, F.lit(attempt)), self.bins) for attempt in range(_PROBES))
+            probes = (F.pmod(F.hash(place, F.lit(turn)), self.bins) for turn in range(_PROBES))
             turns = F.transform(minima, lambda value: F.xxhash64(place, self._bin_of(value)))
             first_in_turn = let(turns, lambda own: F.array_position(own, F.array_min(own)))
             donor = F.coalesce(*(F.get(by_bin, at) for at in probes), minima[first_in_turn - 1])

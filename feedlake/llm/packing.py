@@ -52,7 +52,8 @@ def cut_pieces(
                 ids = encoded + ending
                 ends = range(len(ids) // width, 0, -capacity)[::-1]
                 for piece, (start, end) in enumerate(itertools.pairwise([0, *ends])):
-                    pieces.append((row, piece, start, end - start, ids[start * width : end * width]))
+                    own = ids[start * width : end * width]
+                    pieces.append((row, piece, start, end - start, own))
             rows, numbers, *others = map(list, zip(*pieces))
             columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), *others]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
@@ -151,7 +152,8 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     for lengths, repeats in best_two_fit(histogram, capacity):
         offset = 0
         for length, copies in sorted(lengths.items(), reverse=True):
-            rows.append((length, ranks_used[length], copies * repeats, copies, first_sequence, offset))
+            ranks = ranks_used[length], copies * repeats
+            rows.append((length, *ranks, copies, first_sequence, offset))
             ranks_used[length] += copies * repeats
             offset += copies * length
         first_sequence += repeats
@@ -191,7 +193,7 @@ def _part_encoder(definition: str) -> PartEncoder:
 
 
 def _splits_into_words(settings: dict) -> bool:
-    """Whether `_word_boundaries` holds: for plain byte-level tokenizers with their usual pattern."""
+    """Whether `_word_boundaries` holds: for byte-level tokenizers with their usual pattern."""
     usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     crosses_words = any(
         added["lstrip"]

@@ -77,7 +77,7 @@ class _Likelihood:
         if (np.diff(cuts) <= 0).any():
             return np.inf, parameters
         scores = np.bincount(self._rows, weights[self._features], len(grades))
-        # P(grade) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper)), without cancelling.
+        # P(grade) as sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper)) never cancels.
         too_high = np.logaddexp(0, scores - cuts[grades + 1])
         too_low = np.logaddexp(0, cuts[grades] - scores)
         width = -np.expm1(-np.diff(cuts))[grades]

@@ -48,7 +48,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -79,7 +80,7 @@ def scan_secrets(
     order of the rules; those of different rules may overlap. A null text is empty and has none.
     The other columns, such as path and commit, are only carried, so repeated rows repeat.
 
-    Only what `ledger` has not seen is scanned; without one, a new ledger is made in scratch storage.
+    Only what `ledger` has not seen is scanned; by default it is a new one in scratch storage.
     """
     ledger = ledger or Store.scratch(versions.sparkSession)
     update_ledger(versions, ledger, rules)
@@ -119,7 +120,8 @@ def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
         rest = F.substr(text, F.element_at(reached, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
 
-    return F.when(F.size(spans) > 0, let(running(spans["end"], F.greatest), rewrite)).otherwise(text)
+    masked = let(running(spans["end"], F.greatest), rewrite)
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
 def _blob() -> Column:
@@ -163,7 +165,8 @@ def _spans_by_blob(ledger: Store, rules: Sequence[SecretRule]) -> DataFrame:
         return F.struct(finding["start"].alias("start"), place, finding["end"].alias("end"))
 
     def span(found: Column) -> Column:
-        return F.struct(F.element_at(kinds, found["place"]), found["start"], found["end"]).cast(_SPAN)
+        kind = F.element_at(kinds, found["place"])
+        return F.struct(kind, found["start"], found["end"]).cast(_SPAN)
 
     current = F.filter(F.transform("findings", sortable), lambda found: found["place"] > 0)
     scans = ledger.read(SCANS).select(F.col("blob").alias("key"), current.alias("found"))

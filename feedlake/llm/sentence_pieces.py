@@ -183,7 +183,7 @@ class Backtracker:
         return verdict
 
     def _merged(self, text: str) -> list[str]:
-        """The model's own rule: join the neighbours that make the best piece, the leftmost of such."""
+        """The model's own rule: join the neighbours that make the best piece, leftmost first."""
         symbols, score = list(text), self._scores.get
         gains = [score(left + right, -math.inf) for left, right in zip(text, text[1:])]
         while gains and (best := max(gains)) > -math.inf:

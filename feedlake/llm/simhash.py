@@ -159,7 +159,7 @@ def _ring(bits: Column, segments: int) -> Column:
 
 
 def _bucket_entries(unsettled: DataFrame, segments: int) -> DataFrame:
-    """A fingerprint once per segment of its ring, with the `chain` of segments that starts there."""
+    """A fingerprint once per segment of its ring, with the `chain` of segments from there on."""
     ring, chain = F.col("ring"), F.col("chain")
     turns = [F.array(*(ring[(s + i) % segments] for i in range(segments))) for s in range(segments)]
     entries = unsettled.select("fingerprint", F.explode(F.array(*turns)).alias("chain"))

@@ -23,11 +23,11 @@ _ALLOWED_SITES = """
     daily-news the-herald weather-report northern-times city-library state-university open-courses
     science-journal history-museum health-service medical-research family-recipes garden-notes
     travel-guide mountain-hiking railway-timetable software-docs developer-forum python-tutorial
-    encyclopedia dictionary mathematics town-council national-archives statistics-office book-reviews
-    theatre-season chamber-music photography football-results chess-club parenting-together
-    engineering-handbook astronomy-society wildlife-trust farmers-market free-software education
-    other-thoughts winter-sports roadside-stories essex-history nachrichten wissenschaft
-    bibliotheque actualites universidad noticias
+    encyclopedia dictionary mathematics town-council national-archives statistics-office
+    book-reviews theatre-season chamber-music photography football-results chess-club
+    parenting-together engineering-handbook astronomy-society wildlife-trust farmers-market
+    free-software education other-thoughts winter-sports roadside-stories essex-history nachrichten
+    wissenschaft bibliotheque actualites universidad noticias
 """.split()
 _BLOCKED_PATHS = """
     /casino/bonus /free-spins/claim /bets/live /buy-pills /adult/videos /xxx/gallery /ads/click
@@ -53,5 +53,6 @@ def starter_urls(spark: SparkSession) -> DataFrame:
         pages = [(site, domain, next(ordinary)) for site in sites for domain in _DOMAINS]
         pages += [(next(harmless), domain, path) for path in paths for domain in _DOMAINS]
         for site, domain, path in pages:
-            rows.append({"url": f"https://{next(prefixes)}{site}.{domain}{path}", "blocked": blocked})
+            url = f"https://{next(prefixes)}{site}.{domain}{path}"
+            rows.append({"url": url, "blocked": blocked})
     return spark.createDataFrame(pa.Table.from_pylist(rows))

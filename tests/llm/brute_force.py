@@ -28,7 +28,7 @@ def connected(nodes, links) -> dict:
 
 def hamming_groups(fingerprints: set[int], distance: int = 4) -> dict[int, int]:
     pairs = itertools.combinations(fingerprints, 2)
-    close = ((one, other) for one, other in pairs if ((one ^ other) % 2**64).bit_count() <= distance)
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
     return connected(fingerprints, close)
 
 
@@ -60,8 +60,10 @@ def kept_words(rows: list[tuple], size: int) -> list[list[str]]:
 
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ia)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    access, digits = "AKIA[A-Z0-9]+", "[0-9a-f]+"
+    kinds = [("assign", assign, 2, 6), ("access", access, 0, 20), ("hex", digits, 0, 24)]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in kinds
@@ -81,7 +83,8 @@ def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
                 packed.append(length)
                 unpacked.remove(length)
         room = capacity - sum(packed[:-1])
-        pairs = [own for own in itertools.combinations(unpacked, 2) if packed[-1] < sum(own) <= room]
+        all_pairs = itertools.combinations(unpacked, 2)
+        pairs = [pair for pair in all_pairs if packed[-1] < sum(pair) <= room]
         if len(packed) > 1 and pairs:
             unpacked.append(packed.pop())
             for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.llm import queries
 from feedlake.llm.language import identify_language, keep_known_languages, learn_profiles
 from tests.building import frame, rows_of
+from tests.llm.brute_force import windows
 from tests.llm.corpus import (
     SYLLABLES,
     assert_carries_columns,
@@ -27,7 +28,7 @@ def profiles_of(spark, examples, **settings):
 
 def plain_profile(text, size):
     padded = [f" {word} " for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
-    grams = (own[at : at + n] for own in padded for n in (1, 2, 3) for at in range(len(own) - n + 1))
+    grams = ("".join(gram) for word in padded for n in (1, 2, 3) for gram in windows(word, n))
     counts = Counter(gram for gram in grams if gram != " ")
     ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
@@ -48,7 +49,8 @@ def test_held_out_labels_affect_no_prediction(spark, tmp_path):
     docs = [(id, lang, prose(30, id, lang)) for id, lang in rows]
     table = frame(spark, "doc_id bigint, lang string, text string", docs)
     table.write.parquet(str(tmp_path / "documents.parquet"))
-    assert set(rows_of(queries.language_predictions(spark, str(tmp_path)), "lang_pred")) == {("aa",)}
+    predictions = queries.language_predictions(spark, str(tmp_path))
+    assert set(rows_of(predictions, "lang_pred")) == {("aa",)}
 
 
 def test_odd_rows_against_the_plain_out_of_place_distance(spark):

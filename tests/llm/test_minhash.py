@@ -49,7 +49,8 @@ def test_unrelated_short_texts_never_look_alike(spark):
 
 def test_a_full_bin_stores_the_low_bits_of_its_least_hash(spark):
     docs = with_minhash(documents(spark, [(1, prose(400, "bins"))]))
-    hashes, digits = docs.select(window_hashes(words(docs.text), 5), as_hex(docs.fingerprint)).first()
+    shingles = window_hashes(words(docs.text), 5)
+    hashes, digits = docs.select(shingles, as_hex(docs.fingerprint)).first()
     least = {(value >> 56) + 128: value for value in sorted(hashes, reverse=True)}
     assert 150 < len(least) < len(digits) == 256
     assert all(digits[place] == f"{value % 16:x}" for place, value in least.items())
@@ -75,7 +76,9 @@ def test_no_documents_and_other_columns(spark):
     assert_carries_columns(given, with_minhash(given), ["fingerprint"])
 
 
-@pytest.mark.parametrize("settings", [{"bins": 100}, {"bins": 8}, {"bits": 3}, {"shingle_words": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"bins": 100}, {"bins": 8}, {"bits": 3}, {"shingle_words": 0}]
+)
 def test_settings_that_cannot_be_packed_are_refused(settings):
     with pytest.raises(ValueError):
         MinHasher(**settings)

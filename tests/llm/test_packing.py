@@ -90,7 +90,9 @@ def test_a_piece_that_fits_nowhere_is_refused(spark, length):
 
 
 def test_no_documents_and_other_columns(spark):
-    pieces = packing.cut_pieces(documents(spark, []), queries.tokenizer_path(queries.BYTE_TOKENIZER))
+    path = queries.tokenizer_path(queries.BYTE_TOKENIZER)
+    pieces = packing.cut_pieces(documents(spark, []), path)
     assert packing.pack_pieces(pieces).count() == 0
     others = with_clashes(spark.range(1, 3)).drop("length").withColumnRenamed("id", "length")
-    assert_carries_columns(others.drop("length"), packing.pack_pieces(others).drop("length"), ["sequence_id", "offset"])
+    placed = packing.pack_pieces(others)
+    assert_carries_columns(others.drop("length"), placed.drop("length"), ["sequence_id", "offset"])

@@ -12,7 +12,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def corpus(spark, rows):
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-    return frame(spark, schema, [(id, text, lang, None, len(text or "")) for id, text, lang in rows])
+    return frame(spark, schema, [(*row, None, len(row[1] or "")) for row in rows])
 
 
 def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, tmp_path):
@@ -33,10 +33,12 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, t
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     ids = {}
-    for id, _, own_ids in rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece", "ids"):
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    for id, _, own_ids in rows_of(pieces, "doc_id", "piece", "ids"):
         ids.setdefault(id, []).extend(np.frombuffer(own_ids, "<u4").tolist())
     path = queries.tokenizer_path(queries.BYTE_TOKENIZER).removeprefix("file://")
-    decoded = dict(zip(ids, Tokenizer.from_file(path).decode_batch([own[:-1] for own in ids.values()])))
+    tokenizer = Tokenizer.from_file(path)
+    decoded = {id: tokenizer.decode(own[:-1]) for id, own in ids.items()}
     left = {id: text for id, (_, text) in given_and_left.items() if text}
     assert decoded == left | {10: prose(5, 10)}
 
@@ -57,7 +59,8 @@ def test_a_stage_returns_the_columns_of_odd_rows(spark, name, num_rows):
 
 def test_odd_rows_are_all_packed(spark):
     given = with_clashes(corpus(spark, [(*row, None) for row in odd_rows()]))
-    assert STAGES["best_fit_packing"](spark, given, "").where("piece = 0").count() == len(odd_rows())
+    pieces = STAGES["best_fit_packing"](spark, given, "")
+    assert pieces.where("piece = 0").count() == len(odd_rows())
 
 
 def test_no_documents(spark, tmp_path):

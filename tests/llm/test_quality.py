@@ -46,7 +46,8 @@ def test_the_sample_corpus_against_brute_force_and_its_labels(spark, sample_fold
 
 def test_odd_rows_and_overlapping_repeats(spark):
     chance = random.Random(1)
-    noise = ["".join(chance.choices(["a ", "b ", "#\n", "\r"], [9, 9, 2, 1], k=n)) for n in range(90)]
+    parts = ["a ", "b ", "#\n", "\r"]
+    noise = ["".join(chance.choices(parts, [9, 9, 2, 1], k=n)) for n in range(90)]
     rows = [*odd_rows(), *enumerate(["a " * 8, "a " * 9, "x\n \n \nx\nx ", *noise])]
     measured = quality.evaluate_rules(documents(spark, rows))
     expected = in_order((id, *brute_force.quality_counts(text)) for id, text in rows)

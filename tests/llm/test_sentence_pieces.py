@@ -1,5 +1,6 @@
 import hashlib
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -41,7 +42,7 @@ def test_odd_rows_and_random_runs_of_pieces(spark, model, library):
     chance = random.Random(0)
     odd = [*" ▁\n\t\x00\ufffd\ufeff\U0001f9ff語e\u0301=-", "<s>", "<0x41>", "<unk>", " " * 7]
     pools = [list(model.ids), odd, list("aeinrst")]
-    texts = ["".join(chance.choice(chance.choice(pools)) for _ in range(n % 30)) for n in range(4_000)]
+    texts = ["".join(map(chance.choice, chance.choices(pools, k=n % 30))) for n in range(4_000)]
     texts += [character * n for character in " =a." for n in (*range(70), 20_001)]
     encoded = encode_pieces(documents(spark, [*odd_rows(), *enumerate(texts)]), model)
     rows = decode_pieces(encoded, model).collect()
@@ -69,7 +70,7 @@ def test_any_ids_decode_as_by_the_library(spark, model, library):
 def test_backtracking_equals_merging_for_any_vocabulary(merges, text):
     scores = dict.fromkeys("ab", 0) | merges
     symbols = list(text)
-    while joinable := [at for at in range(1, len(symbols)) if symbols[at - 1] + symbols[at] in scores]:
+    while joinable := [at for at, (a, b) in enumerate(pairwise(symbols), 1) if a + b in scores]:
         at = max(joinable, key=lambda at: scores[symbols[at - 1] + symbols[at]])
         symbols[at - 1 : at + 1] = [symbols[at - 1] + symbols[at]]
     model = PieceModel(dict.fromkeys(scores, 0), scores, [], 0, 1, 2, len(scores))

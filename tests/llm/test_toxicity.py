@@ -33,7 +33,8 @@ def test_the_fit_recovers_the_model_that_drew_the_grades():
 def test_held_out_texts_get_their_grades(spark):
     chance = random.Random(0)
     grades = chance.choices(list(INSULTS), [6, 1, 1, 1], k=900)
-    texts = [f"{prose(40, n)} {chance.choice(INSULTS[own] or [''])}!" for n, own in enumerate(grades)]
+    insults = [chance.choice(INSULTS[grade] or [""]) for grade in grades]
+    texts = [f"{prose(40, n)} {insult}!" for n, insult in enumerate(insults)]
     docs = documents(spark, list(enumerate(texts)))
     model = fit_severity(sample_examples(docs, labels_frame(spark, list(enumerate(grades[:600])))))
     assert model.grades == (0, 1, 2, 5) and list(model.thresholds) == sorted(model.thresholds)
@@ -43,7 +44,8 @@ def test_held_out_texts_get_their_grades(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_folder):
-    docs, labels = (queries.read_table(spark, sample_folder, own) for own in ("documents", "labels"))
+    docs = queries.read_table(spark, sample_folder)
+    labels = queries.read_table(spark, sample_folder, "labels")
     known = labels.where("doc_id % 4 != 0").selectExpr("doc_id", "toxic AS grade")
     model = fit_severity(sample_examples(docs, known), split_toxic_into=3)
     held_out = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS label")
@@ -56,7 +58,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_folder):
 def test_the_query_grades_every_document(spark, sample_folder):
     graded = queries.toxicity_grades(spark, sample_folder).toPandas()
     assert len(graded) == queries.read_table(spark, sample_folder).count()
-    assert graded.expected_severity.between(0, 3).all() and (graded.toxic == (graded.grade > 0)).all()
+    assert graded.expected_severity.between(0, 3).all()
+    assert (graded.toxic == (graded.grade > 0)).all()
     assert graded.groupby("grade").expected_severity.mean().is_monotonic_increasing
 
 
@@ -71,7 +74,8 @@ def test_scores_of_odd_rows_by_hand(spark):
 
 def test_odd_labels_and_the_bound_on_examples(spark):
     docs = with_clashes(documents(spark, odd_rows()))
-    labels = labels_frame(spark, [(1, 0), (4, None), (None, 3), (99, 3), (5, 0), (5, 1), (6, 2), (7, 0)])
+    rows = [(1, 0), (4, None), (None, 3), (99, 3), (5, 0), (5, 1), (6, 2), (7, 0)]
+    labels = labels_frame(spark, rows)
     assert rows_of(sample_examples(docs, labels), "grade") == [(0,), (0,), (0,), (2,)]
     assert sample_examples(docs, labels.where("doc_id = 7"), max_examples=1).count() == 1
 

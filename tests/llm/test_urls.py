@@ -50,7 +50,8 @@ def test_held_out_urls_are_judged_by_host_and_by_path(spark):
     shapes = ["zorbex{}.example/{}", "{}.example/{}", "{}.example/quiffle-{}", "{}.example/a/{}"]
     urls = [f"http://{shapes[n % 4].format(*prose(2, n).split())}" for n in range(600)]
     labelled = [(url, n % 2 == 0) for n, url in enumerate(urls[:400])] + [(None, True), ("a", None)]
-    model = fit_url_model(frame(spark, "url string, blocked boolean", labelled * 2), max_examples=300)
+    examples = frame(spark, "url string, blocked boolean", labelled * 2)
+    model = fit_url_model(examples, max_examples=300)
     assert [row[3] for row in verdicts(spark, urls[400:], model)] == [BLOCK, ALLOW] * 100
 
 
