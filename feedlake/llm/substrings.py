@@ -4,16 +4,14 @@ Every window of a fixed number of words gets a Rabin-Karp hash. Spark brings equ
 finds the first document of each, and sends the later occurrences back to their documents, where
 overlapping windows merge into maximal intervals.
 
-There are about as many windows as words, so they cross the shuffle as packed columns, one block per
-batch and bucket, at about ten bytes each. A second, independent hash chooses the bucket. Buckets
-grow in number with the corpus and not in size, so a window is only ever compared with a few million
-others, and the chance that its 64-bit hash matches one falsely stays below 1e-12.
+A second, independent hash chooses a window's bucket. Buckets grow in number with the corpus and not
+in size, so a window is only ever compared with a few million others, and the chance that its 64-bit
+hash matches one falsely stays below 1e-12.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.frames import beside
-from feedlake.llm.kernels import (
-    BATCH_BYTES,
-    limit_batches,
-    python_values,
-    run_starts,
-    valid_text,
-    with_kernel,
-)
+from feedlake.llm.kernels import limit_batches, python_values, run_starts, valid_text, with_kernel
+from feedlake.llm.window_blocks import BLOCKS, MAX_FAN_OUT, Router, Windows, split_settled
 from feedlake.session import shuffle_partitions
 from feedlake.sources.scratch import materialize
 
@@ -39,52 +31,27 @@ WINDOW_WORDS = 50
 # Any odd number with well-mixed bits serves as the base of the polynomial modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _LAST_ID = 2**63 - 1
-_BLOCKS = "bucket long, size long, places binary, hashes binary"
+_TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 _INTERVALS = "doc_id long, variant long, removed array<struct<start: int, end: int>>"
 
 
-class _Places(NamedTuple):
-    """Where windows lie: their document, and the number of the word at which they start."""
-
-    doc_id: np.ndarray
-    variant: np.ndarray
-    start: np.ndarray
-
-    def take(self, which: np.ndarray) -> Self:
-        return type(self)(*(column[which] for column in self))
-
-    def pack(self) -> bytes:
-        """Compress the steps from each row to the next, with bytes of equal rank side by side."""
-        steps = np.diff(np.stack(self), prepend=0)
-        by_rank = steps.view(np.uint8).reshape(-1, 8).T
-        return pa.compress(by_rank.tobytes(), "zstd", asbytes=True)
-
-    @classmethod
-    def unpack(cls, blocks: pa.Table) -> Self:
-        """The places of all the blocks, end to end."""
-        width = len(cls._fields)
-        parts = [np.empty((width, 0), np.int64)]
-        for size, packed in zip(blocks["size"].to_pylist(), blocks["places"].to_pylist()):
-            by_rank = np.frombuffer(pa.decompress(packed, width * size * 8, "zstd"), np.uint8)
-            steps = by_rank.reshape(8, -1).T.copy().view(np.int64).reshape(width, size)
-            parts.append(steps.cumsum(axis=1))
-        return cls(*np.concatenate(parts, axis=1))
-
-
-def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window_words: int = WINDOW_WORDS, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Cut from each `text` the words covered by a window that a smaller `doc_id` also holds.
 
     Windows are judged on the input. Adds `n_words`, `n_removed`, and `removed`: the maximal
     intervals of word numbers, from 0 and with the end excluded. White space outside them stays.
 
     A null text stays null and has no words. Repeats within one `doc_id` are left alone, so repeated
-    rows get equal results. A null id counts as the greatest possible one.
+    rows get equal results. A null id counts as the greatest possible one. `max_fan_out` affects
+    the plan, not the result; at its default one shuffle of the windows serves 64 GiB of text.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")
     key, num_buckets = _key_and_buckets(docs)
     texts = docs.select(key.alias("key"), valid_text().alias("text")).select("key.*", "text")
-    intervals = _removal_intervals(texts, window_words, num_buckets)
+    intervals = _removal_intervals(texts, window_words, Router.for_buckets(num_buckets, max_fan_out))
     by_key = intervals.select(F.struct("doc_id", "variant").alias("key"), "removed")
     marked = beside(docs, key, materialize(by_key, "removal-intervals")).select(
         "row", "row.text", F.coalesce("removed", F.array()).alias("removed")
@@ -98,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
 
 def _key_and_buckets(docs: DataFrame) -> tuple[Column, int]:
-    """What identifies a text, and how many buckets keep each about as large as one batch.
+    """What identifies a text, and how many buckets the windows need.
 
     The hash of the text, `variant`, travels with the windows only if the ids alone would not do.
     """
@@ -106,41 +73,42 @@ def _key_and_buckets(docs: DataFrame) -> tuple[Column, int]:
     rows, ids, size = sizes.agg(F.count("*"), F.count_distinct("doc_id"), F.sum("bytes")).first()
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     variant = F.lit(0).cast("long") if ids == rows else F.xxhash64("text")
-    num_buckets = max(shuffle_partitions(docs.sparkSession), math.ceil((size or 0) / BATCH_BYTES))
+    by_size = math.ceil((size or 0) / _TEXT_BYTES_PER_BUCKET)
+    num_buckets = max(shuffle_partitions(docs.sparkSession), by_size)
     return F.struct(doc_id.alias("doc_id"), variant.alias("variant")), num_buckets
 
 
-def _removal_intervals(texts: DataFrame, window_words: int, num_buckets: int) -> DataFrame:
-    def later_occurrences(blocks: pa.Table) -> pa.Table:
-        return _later_occurrences(blocks, num_buckets)
+def _removal_intervals(texts: DataFrame, window_words: int, router: Router) -> DataFrame:
+    def judge(blocks: pa.Table) -> pa.Table:
+        (unsettled, settled), source = split_settled(blocks), blocks["bucket"][0].as_py()
+        later = unsettled.take(_seen_earlier(unsettled))
+        return pa.Table.from_batches([_send_home(own, source, router) for own in (settled, later)])
 
     def merge(blocks: pa.Table) -> pa.Table:
-        return _merged(_Places.unpack(blocks), window_words)
+        return _merged(Windows.unpack(blocks), window_words)
 
     limit_batches(texts.sparkSession)
-    deal = partial(_deal_windows, window_words=window_words, num_buckets=num_buckets)
-    by_hash = texts.mapInArrow(deal, _BLOCKS).groupBy("bucket")
-    by_document = by_hash.applyInArrow(later_occurrences, _BLOCKS).groupBy("bucket")
-    return by_document.applyInArrow(merge, _INTERVALS)
+    deal = partial(_deal_windows, window_words=window_words, router=router)
+    repeated = router.gather(texts.mapInArrow(deal, BLOCKS)).applyInArrow(judge, BLOCKS)
+    return router.gather(repeated).applyInArrow(merge, _INTERVALS)
 
 
 def _deal_windows(
-    batches: Iterator[pa.RecordBatch], window_words: int, num_buckets: int
+    batches: Iterator[pa.RecordBatch], window_words: int, router: Router
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks of each batch's windows, by the bucket of their hash.
+    """Each batch's windows, on their way to the bucket of their hash.
 
-    A window that a smaller id holds within the batch is settled at once. It goes on without its
-    hash, to the bucket of its document, so a passage in very many documents makes no hot bucket.
+    A window that a smaller id holds within the batch is settled at once, and heads for the bucket
+    of its document instead. So a passage in very many documents makes no hot bucket.
     """
     for batch in batches:
         keys = np.stack([batch[name].to_numpy() for name in ("doc_id", "variant")])
         (doc_ids, variants), once = np.unique(keys, axis=1, return_index=True)
-        rows, starts, (hashes, routes) = _windows(batch["text"].take(once), window_words)
-        places = _Places(doc_ids[rows], variants[rows], starts)
-        settled = _seen_earlier(hashes, places.doc_id)
-        buckets = (routes[~settled] >> 32) % num_buckets
-        yield _blocks(buckets, places.take(~settled), hashes[~settled])
-        yield _blocks_by_document(places.take(settled), num_buckets)
+        rows, starts, hashes = _windows(batch["text"].take(once), window_words)
+        windows = Windows(doc_ids[rows], variants[rows], starts, *hashes)
+        settled, source = _seen_earlier(windows), xxhash.xxh32_intdigest(keys.tobytes())
+        yield router.deal(windows.take(~settled), source)
+        yield _send_home(windows.take(settled), source, router)
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -163,55 +131,30 @@ def _rolling(values: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
     prefixes = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers, out=prefixes[1:])
     inverse_powers = np.cumprod(np.full(len(values), pow(_BASE, -1, 2**64), np.uint64))
-    return (prefixes[firsts + size] - prefixes[firsts]) * inverse_powers[firsts]
+    return ((prefixes[firsts + size] - prefixes[firsts]) * inverse_powers[firsts]).view(np.int64)
 
 
-def _seen_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+def _seen_earlier(windows: Windows) -> np.ndarray:
     """Marks the windows whose hash also comes with a smaller id."""
-    order = np.argsort(hashes)
-    starts = np.flatnonzero(run_starts(hashes[order]))
+    order = np.argsort(windows.hash)
+    starts = np.flatnonzero(run_starts(windows.hash[order]))
     counts = np.diff(starts, append=len(order))
-    in_order = doc_ids[order]
+    in_order = windows.doc_id[order]
     later = np.empty(len(order), bool)
     later[order] = in_order > np.repeat(np.minimum.reduceat(in_order, starts), counts)
     return later
 
 
-def _later_occurrences(blocks: pa.Table, num_buckets: int) -> pa.Table:
-    """One bucket's windows that have to go, as blocks by the bucket of their document."""
-    settled = blocks.filter(blocks["hashes"].is_null())
-    unsettled = blocks.filter(blocks["hashes"].is_valid())
-    places = _Places.unpack(unsettled)
-    hashes = np.frombuffer(b"".join(unsettled["hashes"].to_pylist()), np.uint64)
-    later = _blocks_by_document(places.take(_seen_earlier(hashes, places.doc_id)), num_buckets)
-    return pa.concat_tables([settled.cast(later.schema), pa.table(later)])
-
-
-def _blocks_by_document(places: _Places, num_buckets: int) -> pa.RecordBatch:
-    mixed = (places.doc_id ^ places.variant).view(np.uint64) * _BASE
-    return _blocks((mixed >> 32) % num_buckets, places)
-
-
-def _blocks(
-    buckets: np.ndarray, places: _Places, hashes: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """One row per bucket with its windows, which keep their order so that they pack well."""
-    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    groups = np.split(order, np.flatnonzero(run_starts(narrow[order])))[1:]
-    own_hashes = [None if hashes is None else hashes[group].tobytes() for group in groups]
-    columns = {
-        "bucket": pa.array([buckets[group[0]] for group in groups], pa.int64()),
-        "size": pa.array(map(len, groups), pa.int64()),
-        "places": pa.array([places.take(group).pack() for group in groups], pa.binary()),
-        "hashes": pa.array(own_hashes, pa.binary()),
-    }
-    return pa.record_batch(columns)
+def _send_home(repeated: Windows, source: int, router: Router) -> pa.RecordBatch:
+    """Deal windows that have to go, without their hashes, towards the bucket of their document."""
+    mixed = (repeated.doc_id ^ repeated.variant).view(np.uint64) * _BASE >> 32
+    homeward = repeated._replace(hash=None, route=mixed.view(np.int64))
+    return router.deal(homeward, source)
 
 
-def _merged(places: _Places, window_words: int) -> pa.Table:
+def _merged(places: Windows, window_words: int) -> pa.Table:
     """Per document, the maximal intervals of words that its windows cover."""
-    places = places.take(np.lexsort(places[::-1]))
+    places = places.take(np.lexsort([places.start, places.variant, places.doc_id]))
     opens = run_starts(places.doc_id, places.variant)
     opens[1:] |= np.diff(places.start) > window_words
     firsts, ends = places.take(opens), places.start[np.roll(opens, -1)] + window_words

@@ -6,6 +6,7 @@ import pytest
 
 from feedlake.llm import queries, substrings
 from feedlake.llm.substrings import remove_repeated_passages
+from feedlake.llm.window_blocks import Router
 from tests.building import rows_of, session_settings
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -19,8 +20,8 @@ from tests.llm.corpus import (
 )
 
 
-def assert_as_brute_force(spark, rows, size):
-    cut = remove_repeated_passages(documents(spark, rows), size).collect()
+def assert_as_brute_force(spark, rows, size, **settings):
+    cut = remove_repeated_passages(documents(spark, rows), size, **settings).collect()
     expected = [
         (id, text is None, kept, len(words_of(text)), len(words_of(text)) - len(kept))
         for (id, text), kept in zip(rows, brute_force.kept_words(rows, size))
@@ -52,6 +53,13 @@ def test_overlapping_repeats_within_and_across_batches(spark, size, batch_rows):
         assert_as_brute_force(spark, rows, size)
 
 
+def test_windows_meet_however_many_shuffles_it_takes(spark):
+    assert Router.for_buckets(20_000_000) == Router(fan_out=4_473, passes=2)
+    rows = [*odd_rows(), *((n, f"{prose(n, n)} {prose(60, n % 7)}") for n in range(10, 70))]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert_as_brute_force(spark, rows, 50, max_fan_out=2)
+
+
 def test_intervals_are_maximal_and_the_layout_around_them_stays(spark):
     texts = ["a b c", "d e f", "x\n\na b c d e f y\ta b c\n", "a b  c\nz ", "p q r p q r", "a b c"]
     cut = remove_repeated_passages(documents(spark, list(enumerate(texts))), 3)
@@ -66,7 +74,7 @@ def test_intervals_are_maximal_and_the_layout_around_them_stays(spark):
 def test_a_passage_in_every_document_crosses_the_shuffle_once_per_batch():
     rows = [{"doc_id": n // 2, "variant": 0, "text": prose(60, "hot")} for n in range(2_000)]
     batch = pa.RecordBatch.from_pylist(rows)
-    blocks = pa.Table.from_batches(substrings._deal_windows([batch], 50, 8))
+    blocks = pa.Table.from_batches(substrings._deal_windows([batch], 50, Router(8, 1)))
     assert sum(blocks.drop_null()["size"].to_pylist()) == 11
     assert sum(blocks["size"].to_pylist()) == 11 * 1_000
 
