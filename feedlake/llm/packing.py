@@ -8,6 +8,7 @@ each length and joins them to their slots. The result is that of one sequential
 import itertools
 import json
 import math
+import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlake.llm.kernels import limit_batches, per_worker, python_values, valid_text
-from feedlake.llm.token_cache import ID_TYPE, PartEncoder
+from feedlake.llm.token_cache import ID_TYPE, PartEncoder, packed
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ CAPACITY = 2_048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "num_pieces", "copies", "first_sequence", "first_offset")
-_PARTS_PER_CALL = 4_096
+_PARTS_PER_CALL = 64
 
 
 def cut_pieces(
@@ -43,7 +44,7 @@ def cut_pieces(
     spark = docs.sparkSession
     definition = FileSystem(spark, tokenizer_path).read_text(tokenizer_path)
     encoder = per_worker(spark, _part_encoder, definition)
-    ending, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    ending, width = packed([end_id]), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,14 +179,17 @@ def _ranked(stored: DataFrame, histogram: Mapping[int, int], capacity: int) -> D
 
 
 def _part_encoder(definition: str) -> PartEncoder:
+    # Spark runs a task on every core already, so threads of the library's own would only contend.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode_parts(parts: list[bytes]) -> Iterator[bytes]:
-        for texts in itertools.batched(map(bytes.decode, parts), _PARTS_PER_CALL):
+        for first in range(0, len(parts), _PARTS_PER_CALL):
+            texts = [part.decode() for part in parts[first : first + _PARTS_PER_CALL]]
             for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+                yield packed(encoding.ids)
 
     if _splits_into_words(json.loads(definition)):
         return PartEncoder(_word_boundaries, encode_parts)

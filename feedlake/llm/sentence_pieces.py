@@ -10,7 +10,6 @@ The `sentencepiece` library only reads the vocabulary.
 
 import math
 import re
-import struct
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from feedlake.llm.kernels import flat_bytes, per_worker, valid_text, with_kernel
-from feedlake.llm.token_cache import ID_TYPE, PartEncoder
+from feedlake.llm.token_cache import ID_TYPE, PartEncoder, packed
 
 # How the vocabulary writes a space, and how the unknown piece is decoded.
 _SPACE = "▁"
@@ -84,7 +83,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_ends: bool = True) ->
     """
     encoder = per_worker(docs.sparkSession, _part_encoder, asdict(model))
     ends = [[own] if with_ends and own >= 0 else [] for own in (model.begin_id, model.end_id)]
-    begin, end = (np.array(own, ID_TYPE).tobytes() for own in ends)
+    begin, end = map(packed, ends)
 
     def kernel(texts: pa.Array) -> list:
         spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts, _SPACE, " "), "")
@@ -103,8 +102,8 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     surfaces = per_worker(encoded.sparkSession, _surfaces, asdict(model))
     space_byte, unknown_id = model.byte_ids[ord(" ")], model.unknown_id
 
-    def kernel(packed: pa.Array) -> list:
-        data, bounds = flat_bytes(packed)
+    def kernel(encodings: pa.Array) -> list:
+        data, bounds = flat_bytes(encodings)
         ids = data.view(ID_TYPE)
         ids = np.where(ids < len(surfaces()), ids, unknown_id)
         text, starts = flat_bytes(surfaces().take(ids))
@@ -214,9 +213,7 @@ def _part_encoder(fields: dict) -> PartEncoder:
         return separable.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
 
     def encode_parts(parts: list[bytes]) -> Iterator[bytes]:
-        for part in parts:
-            ids = backtracker.encode(part.decode())
-            yield struct.pack(f"<{len(ids)}I", *ids)
+        return (packed(backtracker.encode(part.decode())) for part in parts)
 
     return PartEncoder(boundaries, encode_parts)
 

@@ -1,21 +1,27 @@
 """Encoding whole batches of text by the short parts that a tokenizer never merges across."""
 
+import struct
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from feedlake.llm.kernels import binary_array, flat_bytes, python_values
 
 # Token ids are stored end to end as little-endian unsigned 32-bit integers, ready for a loader.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_PARTS = 700_000
-_LONGEST_CACHED_PART = 32
+# Room for about a million words with their ids.
+_CACHE_BYTES = 32 * 1024 * 1024
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class PartEncoder:
-    """Encodes each distinct part once, and remembers a bounded number of them between batches.
+    """Encodes each distinct part once, and remembers as many as fit a small cache.
 
     `boundaries` marks the bytes before which a text may be cut without changing its tokens.
     `encode_parts` gives the packed ids of each part.
@@ -28,7 +34,7 @@ class PartEncoder:
     ):
         self._boundaries = boundaries
         self._encode_parts = encode_parts
-        self._known: dict[bytes, bytes] = {}
+        self._parts = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""
@@ -37,16 +43,22 @@ class PartEncoder:
         is_bound[text_bounds] = True
         part_bounds = np.flatnonzero(is_bound)
         parts = binary_array(data, part_bounds).dictionary_encode()
-        by_part = pa.array(self._ids_of(python_values(parts.dictionary)), pa.binary())
-        ids, id_bounds = flat_bytes(by_part.take(parts.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(parts.dictionary).take(parts.indices))
         return binary_array(ids, id_bounds[np.searchsorted(part_bounds, text_bounds)])
 
-    def _ids_of(self, parts: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, parts))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode_parts([parts[at] for at in missing])):
-            found[at] = ids
-        for at in missing[: _CACHED_PARTS - len(self._known)]:
-            if len(parts[at]) <= _LONGEST_CACHED_PART:
-                self._known[parts[at]] = found[at]
+    def _ids_of(self, parts: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of distinct parts."""
+        # The cache is looked up in the batch, which spares it a hash table of its own.
+        places, entries = pc.index_in(self._parts, parts), np.full(len(parts), -1)
+        entries[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new_parts = parts.filter(entries < 0)
+        new_ids = pa.array(self._encode_parts(python_values(new_parts)), pa.binary())
+        entries[entries < 0] = len(self._parts) + np.arange(len(new_parts))
+        all_ids = pa.concat_arrays([self._ids, new_ids])
+        found = all_ids.take(entries)
+        if self._parts.nbytes + new_parts.nbytes + all_ids.nbytes <= _CACHE_BYTES:
+            self._parts, self._ids = pa.concat_arrays([self._parts, new_parts]), all_ids
+        elif 2 * len(new_parts) > len(parts):
+            # The cache is full of another kind of text.
+            self._parts, self._ids = parts, found
         return found
