@@ -12,8 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import has_letter
 from feedlake.llm.kernels import limit_batches, per_worker, python_values, valid_text, with_kernel
 from feedlake.operators.ranking import top_k
+from feedlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 LANGUAGE_GRAMS = 1_000
@@ -52,7 +54,8 @@ def learn_profiles(examples: DataFrame, size: int = LANGUAGE_GRAMS) -> DataFrame
     texts = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
     counts = texts.mapInArrow(count, "gram long, count_sum long, lang string")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count_sum").alias("count"))
-    return top_k(totals, ["lang"], [F.desc("count"), "gram"], size).drop("count")
+    ranked = top_k(totals, ["lang"], [F.desc("count"), "gram"], size)
+    return materialize(ranked.drop("count"), "language-profiles")
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, size: int = TEXT_GRAMS) -> DataFrame:
@@ -77,7 +80,12 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = TEXT_GRA
 def keep_known_languages(
     docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, whose text is near enough to some profile; none without profiles."""
+    """The rows, unchanged, whose text is near enough to some profile.
+
+    Without any profile no language can be ruled out, so every text with a letter stays.
+    """
+    if profiles.isEmpty():
+        return docs.where(has_letter("text"))
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(known).select("row.*")

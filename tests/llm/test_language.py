@@ -79,6 +79,8 @@ def test_unknown_scripts_and_texts_without_letters_are_rejected(spark):
     given = with_clashes(documents(spark, list(enumerate(texts))))
     kept = keep_known_languages(given, profiles_of(spark, EXAMPLES))
     assert rows_of(kept) == rows_of(given.where(F.col("doc_id") < 2))
+    without_profiles = keep_known_languages(given, profiles_of(spark, [(None, "unlabelled")]))
+    assert rows_of(without_profiles) == rows_of(given.where(F.col("doc_id") < 3))
 
 
 def test_no_examples_no_documents_and_other_columns(spark):
