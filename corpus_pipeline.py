@@ -16,8 +16,8 @@ from feedlake.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble none of the languages with which the corpus is labelled.
 
-    Null texts and texts without a letter go. A null `lang` does not count against a document, but
-    if no row has one, no language is known and nothing stays. Repeated rows share their fate.
+    Null texts and texts without a letter go. A null `lang` does not count against a document, and
+    if no row has one, all other texts stay. Repeated rows share their fate.
     """
     return language.keep_known_languages(docs, language.learn_profiles(docs))
 
