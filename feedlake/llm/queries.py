@@ -1,4 +1,4 @@
-"""The corpus operators as functions of a session and a folder of Parquet tables.
+"""Corpus operators as functions of a session and a folder of Parquet tables.
 
 Each applies one operator to its whole table, and reports digests in place of texts and token ids.
 """
@@ -17,21 +17,12 @@ from feedlake.llm import (
     simhash,
     substrings,
     toxicity,
-    urls,
 )
 from feedlake.llm.expressions import whole_text, words
 from feedlake.llm.token_cache import ID_TYPE
-from feedlake.llm.url_examples import starter_urls
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
-URL_RULES = (
-    urls.UrlRule(urls.ALLOW, "com", "/"),
-    urls.UrlRule(urls.BLOCK, "example.com", "/en/"),
-    urls.UrlRule(urls.ALLOW, "www.example.com", "/en/"),
-    urls.UrlRule(urls.BLOCK, "net", "/es/"),
-    urls.UrlRule(urls.BLOCK, "net", "/fr/"),
-)
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -86,12 +77,6 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed, by the rules or else by the starter model."""
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return urls.judge_urls(pages, urls.fit_url_model(starter_urls(spark)), URL_RULES).drop("url")
-
-
 def piece_round_trips(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

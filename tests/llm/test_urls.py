@@ -3,12 +3,17 @@ import re
 import pytest
 
 from feedlake.llm import queries
-from feedlake.llm.url_examples import starter_urls
 from feedlake.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, fit_url_model, judge_urls
 from tests.building import frame, rows_of
 from tests.llm.corpus import assert_carries_columns, prose, with_clashes
 
 BLOCKS_ALL, ALLOWS_ALL = UrlModel([0.0], -9.0), UrlModel([0.0], 9.0)
+RULES = [
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+]
 # All addresses are made up. For each: host, path, the rule that fits and the rule's verdict.
 CASES = {
     None: ("", "", None, None),
@@ -38,7 +43,7 @@ def verdicts(spark, urls, model, rules=()):
 @pytest.mark.parametrize(("model", "otherwise"), [(BLOCKS_ALL, BLOCK), (ALLOWS_ALL, ALLOW)])
 def test_the_longest_rule_decides_and_else_the_model(spark, model, otherwise):
     expected = [(*case[:3], case[3] or otherwise) for case in CASES.values()]
-    assert verdicts(spark, [*CASES] * 2, model, queries.URL_RULES) == expected * 2
+    assert verdicts(spark, [*CASES] * 2, model, RULES) == expected * 2
 
 
 def test_of_equal_rules_the_one_that_blocks_decides(spark):
@@ -55,31 +60,24 @@ def test_held_out_urls_are_judged_by_host_and_by_path(spark):
     assert [row[3] for row in verdicts(spark, urls[400:], model)] == [BLOCK, ALLOW] * 100
 
 
-def test_the_starter_model_judges_sites_that_it_has_not_seen(spark):
-    sites = ["mega-casino", "poker-bonus", "xxx-cams", "river-museum", "music-school", "bakery"]
-    urls = [f"https://{site}.example.org/page/7" for site in sites]
-    judged = verdicts(spark, urls, fit_url_model(starter_urls(spark)))
-    assert [row[3] for row in judged] == [BLOCK] * 3 + [ALLOW] * 3
-
-
 def test_the_sample_pages_against_the_rules_applied_one_by_one(spark, sample_folder):
-    urls = dict(rows_of(queries.read_table(spark, sample_folder, "pages"), "page_id", "url"))
-    judged = queries.url_verdicts(spark, sample_folder).collect()
+    table = queries.read_table(spark, sample_folder, "pages").select("page_id", "url")
+    urls, judged = dict(rows_of(table)), judge_urls(table, BLOCKS_ALL, RULES).drop("url").collect()
     assert sorted(row.page_id for row in judged) == sorted(urls)
     for row in judged:
         host, slash, rest = re.split("[?#]", urls[row.page_id].split("://")[1])[0].partition("/")
         fitting = {
             rule.host + rule.path: rule.verdict
-            for rule in queries.URL_RULES
+            for rule in RULES
             if f".{host}".endswith(f".{rule.host}") and (slash + rest).startswith(rule.path)
         }
         assert row[1:4] == (host, slash + rest, max(fitting, key=len, default=None))
-        assert row.verdict == fitting.get(row.rule, BLOCK if row.block_chance >= 0.75 else ALLOW)
+        assert row.verdict == fitting.get(row.rule, BLOCK)
 
 
 def test_one_label_is_not_enough(spark):
     with pytest.raises(ValueError, match="both"):
-        fit_url_model(starter_urls(spark).where("blocked"))
+        fit_url_model(frame(spark, "url string, blocked boolean", [("http://a.example/", True)]))
 
 
 def test_no_pages_and_other_columns(spark):
