@@ -17,6 +17,8 @@ BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Built = TypeVar("Built")
+# From one Arrow array per input column to the values of each output column.
+Kernel = Callable[..., Sequence]
 
 
 def valid_text() -> Column:
@@ -29,10 +31,8 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
-def with_kernel(
-    rows: DataFrame, kernel: Callable[..., Sequence], schema: str, *inputs: Column
-) -> DataFrame:
-    """Add the columns of `schema`, which `kernel` computes from one Arrow array per input."""
+def with_kernel(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column) -> DataFrame:
+    """Add the columns of `schema`, which `kernel` computes from batches of the `inputs`."""
     limit_batches(rows.sparkSession)
     returned = StructType.fromDDL(schema)
     fields = list(to_arrow_type(returned))

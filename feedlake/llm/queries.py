@@ -82,8 +82,7 @@ def piece_round_trips(
 ) -> DataFrame:
     """Every document's number of SentencePiece ids, and digests of them and of their decoding."""
     model = sentence_pieces.PieceModel.load(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    encoded = sentence_pieces.encode_pieces(_texts(spark, folder), model)
-    return sentence_pieces.decode_pieces(encoded, model).select(
+    return sentence_pieces.round_trip(_texts(spark, folder), model).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

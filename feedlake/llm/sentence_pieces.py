@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from feedlake.llm.kernels import flat_bytes, per_worker, valid_text, with_kernel
+from feedlake.llm.kernels import Kernel, flat_bytes, per_worker, valid_text, with_kernel
 from feedlake.llm.token_cache import ID_TYPE, PartEncoder, packed
 
 # How the vocabulary writes a space, and how the unknown piece is decoded.
@@ -81,15 +81,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_ends: bool = True) ->
     `with_ends` puts the begin and end ids around them. A null text is empty, and has no pieces.
     Rows are independent, so repeated rows repeat.
     """
-    encoder = per_worker(docs.sparkSession, _part_encoder, asdict(model))
-    ends = [[own] if with_ends and own >= 0 else [] for own in (model.begin_id, model.end_id)]
-    begin, end = map(packed, ends)
-
-    def kernel(texts: pa.Array) -> list:
-        spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts, _SPACE, " "), "")
-        ids = encoder().encode(pc.if_else(pc.equal(texts, ""), "", spaced))
-        return [pc.binary_join_element_wise(begin, ids, end, b"")]
-
+    kernel = _encoding(docs.sparkSession, model, with_ends)
     return with_kernel(docs, kernel, "ids binary", valid_text())
 
 
@@ -99,26 +91,19 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Control ids give nothing, and each byte that is part of no character gives U+FFFD. An id beyond
     the vocabulary reads as the unknown piece. Null ids give an empty text.
     """
-    surfaces = per_worker(encoded.sparkSession, _surfaces, asdict(model))
-    space_byte, unknown_id = model.byte_ids[ord(" ")], model.unknown_id
+    kernel = _decoding(encoded.sparkSession, model)
+    return with_kernel(encoded, kernel, "decoded string", F.coalesce("ids", F.lit(b"")))
 
-    def kernel(encodings: pa.Array) -> list:
-        data, bounds = flat_bytes(encodings)
-        ids = data.view(ID_TYPE)
-        ids = np.where(ids < len(surfaces()), ids, unknown_id)
-        text, starts = flat_bytes(surfaces().take(ids))
-        rows = zip(bounds[:-1] // ID_TYPE.itemsize, bounds[1:] // ID_TYPE.itemsize)
-        return [[decode(text, ids[first:end], starts[first : end + 1]) for first, end in rows]]
 
-    def decode(text: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> str:
-        is_control = starts[1:] == starts[:-1]
-        # The bytes of one character cannot lie on both sides of a control id.
-        cuts = [starts[0], *starts[:-1][is_control], starts[-1]]
-        decoded = "".join(_characters(text[a:b].tobytes()) for a, b in zip(cuts, cuts[1:]))
-        keeps_space = decoded and ids[np.argmin(is_control)] in (space_byte, unknown_id)
-        return decoded if keeps_space else decoded.removeprefix(" ")
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`encode_pieces` and then `decode_pieces`, in one Python worker per task instead of two."""
+    encode, decode = _encoding(docs.sparkSession, model, True), _decoding(docs.sparkSession, model)
 
-    return with_kernel(encoded, kernel, "decoded string", F.coalesce("ids", F.lit(b"")))
+    def kernel(texts: pa.Array) -> list:
+        (ids,) = encode(texts)
+        return [ids, *decode(ids)]
+
+    return with_kernel(docs, kernel, "ids binary, decoded string", valid_text())
 
 
 class Backtracker:
@@ -196,6 +181,42 @@ class Backtracker:
         return symbols
 
 
+def _encoding(spark: SparkSession, model: PieceModel, with_ends: bool) -> Kernel:
+    encoder = per_worker(spark, _part_encoder, asdict(model))
+    ends = [[own] if with_ends and own >= 0 else [] for own in (model.begin_id, model.end_id)]
+    begin, end = map(packed, ends)
+
+    def kernel(texts: pa.Array) -> list:
+        spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts, _SPACE, " "), "")
+        ids = encoder().encode(pc.if_else(pc.equal(texts, ""), "", spaced))
+        return [pc.binary_join_element_wise(begin, ids, end, b"")]
+
+    return kernel
+
+
+def _decoding(spark: SparkSession, model: PieceModel) -> Kernel:
+    surfaces = per_worker(spark, _surfaces, asdict(model))
+    space_byte, unknown_id = model.byte_ids[ord(" ")], model.unknown_id
+
+    def kernel(encodings: pa.Array) -> list:
+        data, bounds = flat_bytes(encodings)
+        ids = data.view(ID_TYPE)
+        ids = np.where(ids < len(surfaces()), ids, unknown_id)
+        text, starts = flat_bytes(surfaces().take(ids))
+        rows = zip(bounds[:-1] // ID_TYPE.itemsize, bounds[1:] // ID_TYPE.itemsize)
+        return [[decode(text, ids[first:end], starts[first : end + 1]) for first, end in rows]]
+
+    def decode(text: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> str:
+        is_control = starts[1:] == starts[:-1]
+        # The bytes of one character cannot lie on both sides of a control id.
+        cuts = [starts[0], *starts[:-1][is_control], starts[-1]]
+        decoded = "".join(_characters(text[a:b].tobytes()) for a, b in zip(cuts, cuts[1:]))
+        keeps_space = decoded and ids[np.argmin(is_control)] in (space_byte, unknown_id)
+        return decoded if keeps_space else decoded.removeprefix(" ")
+
+    return kernel
+
+
 def _prefixes(piece: str) -> Iterator[str]:
     return (piece[:length] for length in range(1, len(piece)))
 
