@@ -179,7 +179,9 @@ class CastsJob:
     def _enrich(self, runs: list[Run]) -> None:
         landed = self.store.read(LANDED_CASTS, tags_of(runs))
         model = FeatureModel.load(self.warehouse.table("model_vectors"))
-        casts = landed.dropDuplicates(["hash", "batch_tag"])
+        # A cast is enriched once, also where two runs overlap and both have landed it.
+        cells = (F.first(name).alias(name) for name in landed.drop("hash", "batch_tag").columns)
+        casts = landed.groupBy("hash").agg(*cells, F.collect_set("batch_tag").alias("batch_tag"))
         for stage in filter(None, [self.embedder, *self.text_stages]):
             casts = stage(casts)
         if self.embedder:
@@ -188,7 +190,8 @@ class CastsJob:
             embeddings = prefilter(self.warehouse.table("cast_embeddings"), landed, "hash")
             enriched = with_vector_features(casts, embeddings, model)
         no_author = F.raise_error(F.concat(F.lit("no fid in cast "), "hash"))
-        self.features().replace(enriched.withColumn("fid", F.coalesce("fid", no_author)))
+        validated = enriched.withColumn("fid", F.coalesce("fid", no_author))
+        self.features().replace(validated.withColumn("batch_tag", F.explode("batch_tag")))
 
     def _append(self, runs: list[Run]) -> None:
         location = f"{self.store.root}/tables/{self.feature_table}"

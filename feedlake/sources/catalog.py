@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.runs import tags_in
+from feedlake.sources.filesystem import FileSystem
 
 
 def append_runs(rows: DataFrame, table: str, location: str | None = None) -> None:
     """Append every row, without a key check, of the runs that the table does not hold yet.
 
     `table` may name a namespace. If it does not exist it is created, partitioned by `batch_tag`, at
-    `location` or else where the catalog keeps its tables.
+    `location` or else where the catalog keeps its tables. Runs that an earlier session left at
+    `location` are taken over, since Spark's default catalog forgets its tables.
     """
     spark = rows.sparkSession
     rows = rows.hint("rebalance", "batch_tag")
+    has_files = location and FileSystem(spark, location).names_in(location)
+    if has_files and not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, location, "parquet")
+        spark.catalog.recoverPartitions(table)
     if spark.catalog.tableExists(table):
         stored = spark.table(table)
         new = rows.where(~F.col("batch_tag").isin(tags_in(stored)))

@@ -112,6 +112,14 @@ def test_a_catalog_table_takes_each_run_once_and_repeated_rows_as_they_are(spark
     assert rows_of(spark.table("appended"), "batch_tag", "n", "text") == first + second
 
 
+def test_a_table_that_the_catalog_has_forgotten_keeps_its_runs(spark, tmp_path):
+    rows, location = [(f"2025-02-01-1{n}", n, "x") for n in range(2)], str(tmp_path / "table")
+    append_runs(frame(spark, TAGGED, rows[:1]), "forgotten", location)
+    spark.sql("DROP TABLE forgotten")
+    append_runs(frame(spark, TAGGED, rows), "forgotten", location)
+    assert rows_of(spark.table("forgotten"), "batch_tag", "n", "text") == rows
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     relaxed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with (
