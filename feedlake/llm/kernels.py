@@ -1,11 +1,12 @@
 """Running NumPy and Arrow code over batches of texts, in bounded memory."""
 
-from collections.abc import Callable, Sequence
+import ctypes
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from feedlake.llm.expressions import whole_text
 from feedlake.llm.frames import with_fields
 
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Built = TypeVar("Built")
@@ -26,24 +27,47 @@ def valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """End the session's Arrow batches after `BATCH_BYTES`, so memory is bounded for long texts."""
-    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-
-
 def with_kernel(rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes from batches of the `inputs`."""
-    limit_batches(rows.sparkSession)
+    _limit_batches(rows.sparkSession)
     returned = StructType.fromDDL(schema)
     fields = list(to_arrow_type(returned))
 
     def run(*arrays: pa.Array) -> pa.Array:
         columns = [pa.array(values, field.type) for values, field in zip(kernel(*arrays), fields)]
+        _release_memory()
         return pa.StructArray.from_arrays(columns, fields=fields)
 
     return with_fields(rows, F.arrow_udf(run, returned)(*inputs))
 
 
+def map_batches(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that `kernel` makes of each batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from kernel(batch)
+            _release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def map_groups(
+    groups: GroupedData, kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """The rows that `kernel` makes of each group, which must be of bounded size."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = kernel(group)
+        _release_memory()
+        return result
+
+    return groups.applyInArrow(run, schema)
+
+
 def per_worker(
     spark: SparkSession, build: Callable[..., Built], *arguments: object
 ) -> Callable[[], Built]:
@@ -85,3 +109,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     starts = np.ones(len(columns[0]), bool)
     starts[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     return starts
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """End the session's Arrow batches after `BATCH_BYTES`, so memory is bounded for long texts."""
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, or an idle worker would hold its peak while the JVM needs room."""
+    pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizers allocate through the C library, which may offer this.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

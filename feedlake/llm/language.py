@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import has_letter
-from feedlake.llm.kernels import limit_batches, per_worker, python_values, valid_text, with_kernel
+from feedlake.llm.kernels import map_batches, per_worker, python_values, valid_text, with_kernel
 from feedlake.operators.ranking import top_k
 from feedlake.sources.scratch import materialize
 
@@ -36,23 +36,21 @@ def learn_profiles(examples: DataFrame, size: int = LANGUAGE_GRAMS) -> DataFrame
     come. Equal counts are ranked by the n-gram.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by("lang", use_threads=False)
-            by_lang = groups.aggregate([("text", "list")])
-            for lang, texts in zip(by_lang["lang"], by_lang["text_list"]):
-                found = [_gram_counts(text, alphabet()) for text in python_values(texts.values)]
-                grams, counts = map(np.concatenate, zip(*found))
-                counted = pa.table({"gram": grams, "count": counts})
-                by_gram = counted.group_by("gram", use_threads=False)
-                totals = by_gram.aggregate([("count", "sum")])
-                yield from totals.append_column("lang", pa.repeat(lang, len(totals))).to_batches()
-
-    limit_batches(examples.sparkSession)
+    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        groups = pa.table(batch).group_by("lang", use_threads=False)
+        by_lang = groups.aggregate([("text", "list")])
+        for lang, texts in zip(by_lang["lang"], by_lang["text_list"]):
+            found = [_gram_counts(text, alphabet()) for text in python_values(texts.values)]
+            grams, counts = map(np.concatenate, zip(*found))
+            counted = pa.table({"gram": grams, "count": counts})
+            by_gram = counted.group_by("gram", use_threads=False)
+            totals = by_gram.aggregate([("count", "sum")])
+            yield from totals.append_column("lang", pa.repeat(lang, len(totals))).to_batches()
+
     alphabet = per_worker(examples.sparkSession, _alphabet)
     labelled = examples.where(F.col("lang").isNotNull())
     texts = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
-    counts = texts.mapInArrow(count, "gram long, count_sum long, lang string")
+    counts = map_batches(texts, count, "gram long, count_sum long, lang string")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count_sum").alias("count"))
     ranked = top_k(totals, ["lang"], [F.desc("count"), "gram"], size)
     return materialize(ranked.drop("count"), "language-profiles")

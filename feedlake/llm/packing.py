@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlake.llm.kernels import limit_batches, per_worker, python_values, valid_text
+from feedlake.llm.kernels import map_batches, per_worker, python_values, valid_text
 from feedlake.llm.token_cache import ID_TYPE, PartEncoder, packed
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.scratch import materialize
@@ -46,22 +46,20 @@ def cut_pieces(
     encoder = per_worker(spark, _part_encoder, definition)
     ending, width = packed([end_id]), ID_TYPE.itemsize
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = []
-            for row, encoded in enumerate(python_values(encoder().encode(batch["text"]))):
-                ids = encoded + ending
-                ends = range(len(ids) // width, 0, -capacity)[::-1]
-                for piece, (start, end) in enumerate(itertools.pairwise([0, *ends])):
-                    own = ids[start * width : end * width]
-                    pieces.append((row, piece, start, end - start, own))
-            rows, numbers, *others = map(list, zip(*pieces))
-            columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), *others]
-            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
-
-    limit_batches(spark)
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        pieces = []
+        for row, encoded in enumerate(python_values(encoder().encode(batch["text"]))):
+            ids = encoded + ending
+            ends = range(len(ids) // width, 0, -capacity)[::-1]
+            for piece, (start, end) in enumerate(itertools.pairwise([0, *ends])):
+                own = ids[start * width : end * width]
+                pieces.append((row, piece, start, end - start, own))
+        rows, numbers, *others = map(list, zip(*pieces))
+        columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), *others]
+        yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return map_batches(texts, cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

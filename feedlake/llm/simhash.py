@@ -10,7 +10,7 @@ it. The same argument holds there, so buckets stay bounded at any size and no li
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedlake.graph.connectivity import components
 from feedlake.llm.expressions import let
 from feedlake.llm.frames import beside
-from feedlake.llm.kernels import limit_batches, python_values, valid_text, with_kernel
+from feedlake.llm.kernels import map_batches, python_values, valid_text, with_kernel
 from feedlake.operators.joins import lookup
 from feedlake.sources.scratch import materialize
 
@@ -94,10 +94,9 @@ def hamming_links(
     segments = max_distance + 1
     # Beyond this size a bucket has a varying bit for every segment, so cutting it makes progress.
     bucket_size = max(bucket_size, 2**segments)
-    forest_of = partial(_forests, max_distance=max_distance)
-    limit_batches(fingerprints.sparkSession)
+    forest_of = partial(_forest, max_distance=max_distance)
     unsettled = fingerprints.select("fingerprint", _ring(F.lit(-1), segments).alias("ring"))
-    links = fingerprints.sparkSession.createDataFrame([], "low long, high long")
+    links = []
     while True:
         entries = _bucket_entries(unsettled, segments)
         crowded = materialize(_crowded_buckets(entries, bucket_size, segments), "crowded-buckets")
@@ -105,9 +104,9 @@ def hamming_links(
         marked = entries if all_fit else lookup(entries, crowded, "bucket", "left")
         fitting = marked if all_fit else marked.where(F.col("ring").isNull())
         buckets = fitting.groupBy("bucket", "chain").agg(F.collect_list("fingerprint").alias("all"))
-        links = links.union(buckets.select("chain", "all").mapInArrow(forest_of, links.schema))
+        links.append(map_batches(buckets.drop("bucket"), forest_of, "low long, high long"))
         if all_fit:
-            return links.distinct()
+            return reduce(DataFrame.union, links).distinct()
         remaining = marked.where(F.col("ring").isNotNull()).select("fingerprint", "ring")
         unsettled = materialize(remaining.distinct(), "crowded-fingerprints")
 
@@ -177,18 +176,17 @@ def _crowded_buckets(entries: DataFrame, bucket_size: int, segments: int) -> Dat
     return crowded.select("bucket", _ring(F.col("varying"), segments).alias("ring"))
 
 
-def _forests(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """For each batch of buckets, every linked fingerprint with the lowest one that it reaches."""
-    for buckets in batches:
-        values = buckets["all"].flatten().to_numpy()
-        sizes = buckets["all"].value_lengths().to_numpy()
-        chains = buckets["chain"].flatten().to_numpy().reshape(-1, max_distance + 1)
-        nodes, node_of = np.unique(values, return_inverse=True)
-        roots = np.arange(len(nodes))
-        for one, other in _close_pairs(values.view(np.uint64), sizes, chains.view(np.uint64)):
-            roots = _united(roots, node_of[one], node_of[other])
-        linked = nodes[roots] != nodes
-        yield pa.record_batch({"low": nodes[roots[linked]], "high": nodes[linked]})
+def _forest(buckets: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
+    """For a batch of buckets, every linked fingerprint with the lowest one that it reaches."""
+    values = buckets["all"].flatten().to_numpy()
+    sizes = buckets["all"].value_lengths().to_numpy()
+    chains = buckets["chain"].flatten().to_numpy().reshape(-1, max_distance + 1)
+    nodes, node_of = np.unique(values, return_inverse=True)
+    roots = np.arange(len(nodes))
+    for one, other in _close_pairs(values.view(np.uint64), sizes, chains.view(np.uint64)):
+        roots = _united(roots, node_of[one], node_of[other])
+    linked = nodes[roots] != nodes
+    yield pa.record_batch({"low": nodes[roots[linked]], "high": nodes[linked]})
 
 
 def _close_pairs(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.frames import beside
-from feedlake.llm.kernels import limit_batches, python_values, run_starts, valid_text, with_kernel
+from feedlake.llm.kernels import map_batches, python_values, run_starts, valid_text, with_kernel
 from feedlake.llm.window_blocks import BLOCKS, MAX_FAN_OUT, Router, Windows, split_settled
 from feedlake.session import shuffle_partitions
 from feedlake.sources.scratch import materialize
@@ -87,28 +87,26 @@ def _removal_intervals(texts: DataFrame, window_words: int, router: Router) -> D
     def merge(blocks: pa.Table) -> pa.Table:
         return _merged(Windows.unpack(blocks), window_words)
 
-    limit_batches(texts.sparkSession)
     deal = partial(_deal_windows, window_words=window_words, router=router)
-    repeated = router.gather(texts.mapInArrow(deal, BLOCKS)).applyInArrow(judge, BLOCKS)
-    return router.gather(repeated).applyInArrow(merge, _INTERVALS)
+    repeated = router.gather(map_batches(texts, deal, BLOCKS), judge, BLOCKS)
+    return router.gather(repeated, merge, _INTERVALS)
 
 
 def _deal_windows(
-    batches: Iterator[pa.RecordBatch], window_words: int, router: Router
+    batch: pa.RecordBatch, window_words: int, router: Router
 ) -> Iterator[pa.RecordBatch]:
-    """Each batch's windows, on their way to the bucket of their hash.
+    """A batch's windows, on their way to the bucket of their hash.
 
     A window that a smaller id holds within the batch is settled at once, and heads for the bucket
     of its document instead. So a passage in very many documents makes no hot bucket.
     """
-    for batch in batches:
-        keys = np.stack([batch[name].to_numpy() for name in ("doc_id", "variant")])
-        (doc_ids, variants), once = np.unique(keys, axis=1, return_index=True)
-        rows, starts, hashes = _windows(batch["text"].take(once), window_words)
-        windows = Windows(doc_ids[rows], variants[rows], starts, *hashes)
-        settled, source = _seen_earlier(windows), xxhash.xxh32_intdigest(keys.tobytes())
-        yield router.deal(windows.take(~settled), source)
-        yield _send_home(windows.take(settled), source, router)
+    keys = np.stack([batch[name].to_numpy() for name in ("doc_id", "variant")])
+    (doc_ids, variants), once = np.unique(keys, axis=1, return_index=True)
+    rows, starts, hashes = _windows(batch["text"].take(once), window_words)
+    windows = Windows(doc_ids[rows], variants[rows], starts, *hashes)
+    settled, source = _seen_earlier(windows), xxhash.xxh32_intdigest(keys.tobytes())
+    yield router.deal(windows.take(~settled), source)
+    yield _send_home(windows.take(settled), source, router)
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:

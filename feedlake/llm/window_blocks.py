@@ -7,14 +7,15 @@ bucket's number, as in a radix sort.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from feedlake.llm.kernels import run_starts
+from feedlake.llm.kernels import map_groups, run_starts
 
 BLOCKS = "bucket long, size long, places binary, hashes binary"
 MAX_FAN_OUT = 8_192
@@ -89,16 +90,18 @@ class Router:
         }
         return pa.record_batch(columns)
 
-    def gather(self, dealt: DataFrame) -> GroupedData:
-        """Blocks that have been dealt once, by the bucket in which their windows end up."""
+    def gather(
+        self, dealt: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Take blocks that have been dealt once all the way, and apply `kernel` to each bucket."""
 
         def relay(blocks: pa.Table) -> pa.Table:
             source = blocks["bucket"][0].as_py()
             return pa.Table.from_batches([self.deal(own, source) for own in split_settled(blocks)])
 
         for _ in range(self.passes - 1):
-            dealt = dealt.groupBy("bucket").applyInArrow(relay, BLOCKS)
-        return dealt.groupBy("bucket")
+            dealt = map_groups(dealt.groupBy("bucket"), relay, BLOCKS)
+        return map_groups(dealt.groupBy("bucket"), kernel, schema)
 
 
 def split_settled(blocks: pa.Table) -> tuple[Windows, Windows]:

@@ -74,7 +74,7 @@ def test_intervals_are_maximal_and_the_layout_around_them_stays(spark):
 def test_a_passage_in_every_document_crosses_the_shuffle_once_per_batch():
     rows = [{"doc_id": n // 2, "variant": 0, "text": prose(60, "hot")} for n in range(2_000)]
     batch = pa.RecordBatch.from_pylist(rows)
-    blocks = pa.Table.from_batches(substrings._deal_windows([batch], 50, Router(8, 1)))
+    blocks = pa.Table.from_batches(substrings._deal_windows(batch, 50, Router(8, 1)))
     assert sum(blocks.drop_null()["size"].to_pylist()) == 11
     assert sum(blocks["size"].to_pylist()) == 11 * 1_000
 
