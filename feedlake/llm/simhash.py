@@ -22,7 +22,7 @@ from feedlake.graph.connectivity import components
 from feedlake.llm.expressions import let
 from feedlake.llm.frames import beside
 from feedlake.llm.kernels import map_batches, python_values, valid_text, with_kernel
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import lookup, salted_join
 from feedlake.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -133,13 +133,13 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     # Copies collapse here, before any search, however many there are.
     firsts = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct")
     links = materialize(hamming_links(firsts, max_distance), "simhash-links")
-    linked = firsts.join(components(links).toDF("fingerprint", "component"), "fingerprint", "left")
+    linked = components(links).toDF("fingerprint", "component").join(firsts, "fingerprint")
     linked = materialize(linked, "simhash-components")
-    in_groups = linked.where(F.col("component").isNotNull())
-    keepers = in_groups.groupBy("component").agg(F.min("first").alias("keeper"))
-    alone = linked.where(F.col("component").isNull()).select("fingerprint", "first")
-    by_fingerprint = lookup(in_groups, keepers, "component").select("fingerprint", "keeper")
-    return lookup(rows, materialize(by_fingerprint.union(alone), "simhash-keepers"), "fingerprint")
+    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
+    moved = salted_join(linked, keepers, "component").select("fingerprint", "keeper")
+    keeper = F.coalesce("keeper", "first").alias("keeper")
+    by_fingerprint = firsts.join(moved, "fingerprint", "left").select("fingerprint", keeper)
+    return salted_join(rows, by_fingerprint, "fingerprint")
 
 
 def _ring(bits: Column, segments: int) -> Column:
