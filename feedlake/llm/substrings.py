@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.frames import beside
 from feedlake.llm.kernels import map_batches, python_values, run_starts, valid_text, with_kernel
-from feedlake.llm.window_blocks import BLOCKS, MAX_FAN_OUT, Router, Windows, split_settled
+from feedlake.llm.window_blocks import BLOCKS, MAX_FAN_OUT, Router, Windows
 from feedlake.session import shuffle_partitions
 from feedlake.sources.scratch import materialize
 
@@ -51,7 +51,8 @@ def remove_repeated_passages(
         raise ValueError("a window has at least one word")
     key, num_buckets = _key_and_buckets(docs)
     texts = docs.select(key.alias("key"), valid_text().alias("text")).select("key.*", "text")
-    intervals = _removal_intervals(texts, window_words, Router.for_buckets(num_buckets, max_fan_out))
+    router = Router.for_buckets(num_buckets, max_fan_out)
+    intervals = _removal_intervals(texts, window_words, router)
     by_key = intervals.select(F.struct("doc_id", "variant").alias("key"), "removed")
     marked = beside(docs, key, materialize(by_key, "removal-intervals")).select(
         "row", "row.text", F.coalesce("removed", F.array()).alias("removed")
@@ -79,32 +80,39 @@ def _key_and_buckets(docs: DataFrame) -> tuple[Column, int]:
 
 
 def _removal_intervals(texts: DataFrame, window_words: int, router: Router) -> DataFrame:
-    def judge(blocks: pa.Table) -> pa.Table:
-        (unsettled, settled), source = split_settled(blocks), blocks["bucket"][0].as_py()
+    def relay(source: int, unsettled: Windows, settled: Windows) -> pa.Table:
+        onward = [*_thin_out(unsettled, source, router), router.deal(settled, source)]
+        return pa.Table.from_batches(onward)
+
+    def judge(source: int, unsettled: Windows, settled: Windows) -> pa.Table:
         later = unsettled.take(_seen_earlier(unsettled))
         return pa.Table.from_batches([_send_home(own, source, router) for own in (settled, later)])
 
-    def merge(blocks: pa.Table) -> pa.Table:
-        return _merged(Windows.unpack(blocks), window_words)
+    def merge(source: int, unsettled: Windows, settled: Windows) -> pa.Table:
+        return _merged(settled, window_words)
 
     deal = partial(_deal_windows, window_words=window_words, router=router)
-    repeated = router.gather(map_batches(texts, deal, BLOCKS), judge, BLOCKS)
-    return router.gather(repeated, merge, _INTERVALS)
+    repeated = router.gather(map_batches(texts, deal, BLOCKS), relay, judge, BLOCKS)
+    return router.gather(repeated, relay, merge, _INTERVALS)
 
 
 def _deal_windows(
     batch: pa.RecordBatch, window_words: int, router: Router
 ) -> Iterator[pa.RecordBatch]:
-    """A batch's windows, on their way to the bucket of their hash.
-
-    A window that a smaller id holds within the batch is settled at once, and heads for the bucket
-    of its document instead. So a passage in very many documents makes no hot bucket.
-    """
+    """A batch's windows, on their way to the bucket of their hash."""
     keys = np.stack([batch[name].to_numpy() for name in ("doc_id", "variant")])
     (doc_ids, variants), once = np.unique(keys, axis=1, return_index=True)
     rows, starts, hashes = _windows(batch["text"].take(once), window_words)
     windows = Windows(doc_ids[rows], variants[rows], starts, *hashes)
-    settled, source = _seen_earlier(windows), xxhash.xxh32_intdigest(keys.tobytes())
+    return _thin_out(windows, xxhash.xxh32_intdigest(keys.tobytes()), router)
+
+
+def _thin_out(windows: Windows, source: int, router: Router) -> Iterator[pa.RecordBatch]:
+    """Deal windows on, but settle at once those that a smaller id holds among these very ones.
+
+    This happens before every shuffle, so a passage in very many documents makes no hot bucket.
+    """
+    settled = _seen_earlier(windows)
     yield router.deal(windows.take(~settled), source)
     yield _send_home(windows.take(settled), source, router)
 

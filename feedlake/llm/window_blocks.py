@@ -9,6 +9,7 @@ bucket's number, as in a radix sort.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -58,6 +59,10 @@ class Windows(NamedTuple):
         return cls(*places, None, route)
 
 
+# What is done in a bucket, given its number, its windows with a hash, and its settled ones.
+Stop = Callable[[int, Windows, Windows], pa.Table]
+
+
 @dataclass(frozen=True)
 class Router:
     """Brings windows with equal routes together, in `passes` shuffles of `fan_out` ways each."""
@@ -90,22 +95,18 @@ class Router:
         }
         return pa.record_batch(columns)
 
-    def gather(
-        self, dealt: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Take blocks that have been dealt once all the way, and apply `kernel` to each bucket."""
-
-        def relay(blocks: pa.Table) -> pa.Table:
-            source = blocks["bucket"][0].as_py()
-            return pa.Table.from_batches([self.deal(own, source) for own in split_settled(blocks)])
+    def gather(self, dealt: DataFrame, relay: Stop, last: Stop, schema: str) -> DataFrame:
+        """Take blocks that have been dealt once all the way, and return what `last` makes of them.
 
+        In each bucket on the way, `relay` must deal them on.
+        """
         for _ in range(self.passes - 1):
-            dealt = map_groups(dealt.groupBy("bucket"), relay, BLOCKS)
-        return map_groups(dealt.groupBy("bucket"), kernel, schema)
+            dealt = map_groups(dealt.groupBy("bucket"), partial(_arrive, stop=relay), BLOCKS)
+        return map_groups(dealt.groupBy("bucket"), partial(_arrive, stop=last), schema)
 
 
-def split_settled(blocks: pa.Table) -> tuple[Windows, Windows]:
-    """The blocks' windows that still have a hash, and the settled ones."""
+def _arrive(blocks: pa.Table, stop: Stop) -> pa.Table:
     hashed, settled = blocks.drop_null(), blocks.filter(blocks["hashes"].is_null())
     hashes = np.frombuffer(b"".join(hashed["hashes"].to_pylist()), np.int64)
-    return Windows.unpack(hashed)._replace(hash=hashes), Windows.unpack(settled)
+    unsettled = Windows.unpack(hashed)._replace(hash=hashes)
+    return stop(blocks["bucket"][0].as_py(), unsettled, Windows.unpack(settled))
