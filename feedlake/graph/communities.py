@@ -5,11 +5,11 @@ community. Here a user joins the neighbouring community that raises modularity m
 Clark, 2009): ties to it count only as far as they exceed what its size would give by chance.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.graph.edges import both_ways
-from feedlake.operators.joins import repeated_join, salted_join
+from feedlake.operators.joins import find_hot_keys, lookup, repeated_join, salted_join
 from feedlake.sources.scratch import materialize
 
 # If all users moved at once, neighbours would swap communities for ever.
@@ -26,18 +26,18 @@ def communities(edges: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
     ties = materialize(_ties(edges), "ties")
     degrees = ties.groupBy("fid").agg(F.sum("strength").alias("degree"))
     members = materialize(degrees.withColumn("community", F.col("fid")), "communities")
-    total_degree = members.agg(F.sum("degree")).first()[0] or 1
+    num_users, total_degree = members.selectExpr("count(*)", "nvl(sum(degree), 1)").first()
     # A tie of no strength to oneself keeps a user's own community among the candidates.
     selves = members.selectExpr("fid", "fid AS neighbour", "0L AS strength", "degree")
     ties = salted_join(ties, members.drop("community"), "fid").unionByName(selves)
 
     with repeated_join(materialize(ties, "ties"), "neighbour") as with_ties:
         for sweep in range(max_sweeps):
-            choices = _best_option(_options(with_ties(_as_neighbours(members))), total_degree)
-            community = F.when(_may_move(sweep), F.col("best")).otherwise(F.col("own"))
-            members = materialize(choices.withColumn("community", community), "communities")
-            if members.where("best != own").isEmpty():
-                return _named(members)
+            votes = with_ties(_as_neighbours(members, num_users))
+            choices = materialize(_best_option(_options(votes), total_degree), "communities")
+            if choices.where("best != own").isEmpty():
+                return _named(choices.withColumnRenamed("own", "community"))
+            members = _after_moves(choices, sweep, total_degree)
     raise RuntimeError(f"users still gain by moving after {max_sweeps} sweeps")
 
 
@@ -48,16 +48,32 @@ def _ties(edges: DataFrame) -> DataFrame:
     return both_ways(edges, "user", "author", "weight").groupBy("fid", "neighbour").agg(strength)
 
 
-def _may_move(sweep: int) -> Column:
-    """A different, repeatable choice of users in every sweep."""
+def _after_moves(choices: DataFrame, sweep: int, total_degree: int) -> DataFrame:
+    """Each user's `community` once a repeatable choice of those who can gain has moved.
+
+    Others who enter or leave the same communities change their volumes, and can use up a user's
+    lead. So a small lead is acted on only rarely where much is in flux. Otherwise the followers of
+    two large accounts would stampede from one's community to the other's and back for ever.
+    """
+    restless = choices.where("best != own")
+    ends = restless.select(F.explode(F.array("own", "best")).alias("community"), "degree")
+    flux = ends.groupBy("community").sum("degree")
+    for end in ("own", "best"):
+        restless = lookup(restless, flux.toDF(end, f"{end}_flux"), end)
+    at_risk = F.expr(f"greatest(own_flux + best_flux - 2 * degree, 1) / {total_degree} * degree")
+    least_chance = F.expr("degree / (own_flux + best_flux)")
+    chance = F.least(F.greatest(F.col("lead") / at_risk, least_chance), F.lit(_SHARE_MOVING))
     draw = F.hash("fid", F.lit(sweep)) / 2**32 + 0.5
-    return draw < _SHARE_MOVING
+    community = F.when(draw < chance, F.col("best")).otherwise(F.col("own"))
+    content = choices.where("best = own").selectExpr("fid", "degree", "own AS community")
+    return content.union(restless.select("fid", "degree", community))
 
 
-def _as_neighbours(members: DataFrame) -> DataFrame:
+def _as_neighbours(members: DataFrame, num_users: int) -> DataFrame:
     """Each `neighbour` with their community and its `volume`, the sum of its members' degrees."""
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = salted_join(members, volumes, "community")
+    hot = find_hot_keys(members, "community", num_users)
+    placed = salted_join(members, volumes, "community", hot=hot)
     return placed.selectExpr("fid AS neighbour", "community", "volume")
 
 
@@ -69,13 +85,14 @@ def _options(votes: DataFrame) -> DataFrame:
 
 
 def _best_option(options: DataFrame, total_degree: int) -> DataFrame:
-    """Per user: their `own` community with its `pull`, and the `best` one."""
+    """Per user: their `own` community with its `pull`, and the `best` with its `lead`."""
     gain = f"pull - (volume - if(is_own, degree, 0)) / {total_degree} * degree"
     # Far less than any real difference: equal gains go to staying put, or else by a hash.
     tie_break = "if(is_own, 1, hash(community) / 2147483648) / 1000"
-    best = F.expr(f"max_by(community, {gain} + {tie_break})").alias("best")
+    worth = F.expr(f"{gain} + {tie_break}")
+    best, lead = F.max_by("community", worth), F.max(worth) - F.max_by(worth, "is_own")
     own = F.max_by("community", "is_own").alias("own"), F.max_by("pull", "is_own").alias("pull")
-    return options.groupBy("fid", "degree").agg(*own, best)
+    return options.groupBy("fid", "degree").agg(*own, best.alias("best"), lead.alias("lead"))
 
 
 def _named(own: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ _MIN_HOT_ROWS = 2_000
 _MAX_HOT_KEYS = 1_000
 _SAMPLE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 16
+_MIN_PARTITION_ROWS = 100_000
 # A block of the Bloom filter has this many 64-bit lanes, and takes this much room as a row.
 _BLOOM_LANES = 8
 _BLOOM_BLOCK_BYTES = 96
@@ -71,9 +72,13 @@ def salted_join(
 @contextmanager
 def repeated_join(many: DataFrame, on: str) -> Iterator[Join]:
     """A salted inner join for loops: `many` is shuffled and sorted once, not in every pass."""
-    hot = find_hot_keys(many, on)
+    spark, num_rows = many.sparkSession, many.count()
+    hot = find_hot_keys(many, on, num_rows)
     keys = [on, "_salt"] if hot else [on]
-    with cached(_split(many, on, hot).repartition(*keys).sortWithinPartitions(*keys)) as laid_out:
+    # Spark does not merge the small partitions of a cache, and every pass would pay for each.
+    needed = max(spark.sparkContext.defaultParallelism, num_rows // _MIN_PARTITION_ROWS)
+    parts = _split(many, on, hot).repartition(min(needed, shuffle_partitions(spark)), *keys)
+    with cached(parts.sortWithinPartitions(*keys)) as laid_out:
         # The planner relies on a cache's partitioning only once the cache is filled.
         laid_out.count()
         yield lambda few: _join_pieces(laid_out, few.hint("merge"), on, "inner", hot)

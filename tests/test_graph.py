@@ -9,7 +9,7 @@ from feedlake.graph.communities import communities
 from feedlake.graph.connectivity import components, hops_from
 from feedlake.graph.influence import influence
 from feedlake.graph.threads import subtree_engagement, thread_roots
-from feedlake.queries.network import author_influence_rank
+from feedlake.queries.network import author_communities, author_influence_rank
 from tests.building import MINUTE, NOON, cast, frame, reaction, rows_of
 from tests.comparing import sql_rows
 
@@ -122,3 +122,14 @@ def test_no_user_can_gain_by_moving_where_ten_sweeps_are_not_enough(spark):
         others = volumes - Counter({own: pulls.total()})
         gains = {c: pulls[c] - others[c] * pulls.total() / len(ties) for c in {own, *pulls}}
         assert gains[own] >= max(gains.values()) - 1e-4
+
+
+def test_the_common_followers_of_two_hubs_do_not_stampede_between_them(spark):
+    edges = [(user, hub, 1) for user in range(600) for hub in (-1, -2) if user % 3 != -hub]
+    found = communities(frame(spark, EDGES, edges), max_sweeps=40)
+    assert set(rows_of(found, "community_size")) == {(301,)}
+
+
+def test_communities_settle_on_the_sample_network(spark, sample_folder):
+    shares = author_communities(spark, sample_folder).toPandas()
+    assert shares.community_size.max() < len(shares) / 2 and shares.inside_share.mean() > 0.5
