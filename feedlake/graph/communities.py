@@ -37,7 +37,7 @@ def communities(edges: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
             choices = materialize(_best_option(_options(votes), total_degree), "communities")
             if choices.where("best != own").isEmpty():
                 return _named(choices.withColumnRenamed("own", "community"))
-            members = _after_moves(choices, sweep, total_degree)
+            members = materialize(_after_moves(choices, sweep, total_degree), "communities")
     raise RuntimeError(f"users still gain by moving after {max_sweeps} sweeps")
 
 
