@@ -133,3 +133,7 @@ def test_the_common_followers_of_two_hubs_do_not_stampede_between_them(spark):
 def test_communities_settle_on_the_sample_network(spark, sample_folder):
     shares = author_communities(spark, sample_folder).toPandas()
     assert shares.community_size.max() < len(shares) / 2 and shares.inside_share.mean() > 0.5
+
+
+def test_no_ties_make_no_communities(spark):
+    assert communities(frame(spark, EDGES, [])).collect() == []

@@ -112,6 +112,19 @@ def test_models_with_nothing_to_learn_from(spark, warehouse_of, query, answer):
     assert rows_of(query(spark, warehouse.root)) == [("a", *answer)]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.learned_channel_suggestions,
+        models.learned_topic_clusters,
+        models.learned_text_embeddings,
+        models.approx_similar_casts,
+    ],
+)
+def test_models_of_empty_tables(spark, warehouse_of, query):
+    assert query(spark, warehouse_of().root).collect() == []
+
+
 def test_first_day_reactions_beat_a_constant_without_later_data(spark, sample_folder, tmp_path):
     predictions = models.learned_engagement(spark, sample_folder).toPandas().set_index("hash")
     counted = sql_rows(
