@@ -5,6 +5,7 @@ scanned each blob, and what they found. So a new commit costs only its new blobs
 rule costs only that rule, and the findings are joined back to every path that holds the blob.
 """
 
+import codecs
 import hashlib
 import operator
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from feedlake.operators.joins import prefilter
 from feedlake.sources.scratch import materialize
 from feedlake.sources.store import Store, Table
 
+_POINT_BYTES = 4
 _SPAN = "struct<kind: string, start: int, end: int>"
 # One row per blob and scan. `rules` are the versions that ran, whether or not they found anything.
 SCANS = Table(
@@ -78,7 +80,8 @@ def scan_secrets(
 
     Positions count code points from 0, the end excluded. Spans are ordered by start, then by the
     order of the rules; those of different rules may overlap. A null text is empty and has none.
-    The other columns, such as path and commit, are only carried, so repeated rows repeat.
+    Bytes that are not UTF-8 count as U+FFFD. The other columns, such as path and commit, are only
+    carried, so repeated rows repeat.
 
     Only what `ledger` has not seen is scanned; by default it is a new one in scratch storage.
     """
@@ -95,7 +98,7 @@ def update_ledger(
     """Scan the unseen pairs of blob and rule version, and return the rows that this committed."""
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and each rule a kind of its own")
-    texts = versions.select(_blob().alias("blob"), whole_text().alias("text"))
+    texts = versions.select(_blob().alias("blob"), F.make_valid_utf8(whole_text()).alias("text"))
     wanted = F.lit([rule.version for rule in rules])
     if ledger.has(SCANS):
         unseen = materialize(_unseen(texts, ledger, wanted), "unseen-blobs")
@@ -111,19 +114,29 @@ def update_ledger(
 def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
     """The text with `mask` in place of each stretch that its spans, ordered by start, cover."""
 
-    def rewrite(reached: Column) -> Column:
+    def rewrite(wide: Column, reached: Column) -> Column:
         def lead_in(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            clear = F.substr(text, done + 1, span["start"] - done)
+            clear = _code_points(wide, done, span["start"])
             return F.when((at == 0) | (span["start"] > done), F.concat(clear, F.lit(mask)))
 
-        rest = F.substr(text, F.element_at(reached, -1) + 1)
+        num_points = (F.length(wide) / _POINT_BYTES).cast("int")
+        rest = _code_points(wide, F.element_at(reached, -1), num_points)
         return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
 
-    masked = let(running(spans["end"], F.greatest), rewrite)
+    # Every cut of a UTF-8 string would count from its start; at a fixed width, none has to.
+    fixed_width = F.encode(F.make_valid_utf8(text), "UTF-32")
+    reach = running(spans["end"], F.greatest)
+    masked = let(fixed_width, lambda wide: let(reach, lambda reached: rewrite(wide, reached)))
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
+def _code_points(wide: Column, start: Column, end: Column) -> Column:
+    """A stretch of UTF-32 as a string. A byte order mark in front keeps one that it starts with."""
+    stretch = F.substr(wide, _POINT_BYTES * start + 1, _POINT_BYTES * (end - start))
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), stretch), "UTF-32")
+
+
 def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
