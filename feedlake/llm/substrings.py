@@ -2,13 +2,15 @@
 
 Every window of a fixed number of words gets a Rabin-Karp hash. Spark brings equal hashes together,
 finds the first document of each, and sends the later occurrences back to their documents, where
-overlapping windows merge into maximal intervals.
+overlapping windows merge into maximal intervals. A window that one document holds many times, such
+as a run of zeros, is compared once; its echoes go straight home and share the fate of the first.
 
 A second, independent hash chooses a window's bucket. Buckets grow in number with the corpus and not
 in size, so a window is only ever compared with a few million others, and the chance that its 64-bit
 hash matches one falsely stays below 1e-12.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -89,7 +91,7 @@ def _removal_intervals(texts: DataFrame, window_words: int, router: Router) -> D
         return pa.Table.from_batches([_send_home(own, source, router) for own in (settled, later)])
 
     def merge(source: int, unsettled: Windows, settled: Windows) -> pa.Table:
-        return _merged(settled, window_words)
+        return _merged(_condemned(settled), window_words)
 
     deal = partial(_deal_windows, window_words=window_words, router=router)
     repeated = router.gather(map_batches(texts, deal, BLOCKS), relay, judge, BLOCKS)
@@ -99,12 +101,14 @@ def _removal_intervals(texts: DataFrame, window_words: int, router: Router) -> D
 def _deal_windows(
     batch: pa.RecordBatch, window_words: int, router: Router
 ) -> Iterator[pa.RecordBatch]:
-    """A batch's windows, on their way to the bucket of their hash."""
+    """A batch's windows on their way: echoes to their document, the others to their hash."""
     keys = np.stack([batch[name].to_numpy() for name in ("doc_id", "variant")])
     (doc_ids, variants), once = np.unique(keys, axis=1, return_index=True)
-    rows, starts, hashes = _windows(batch["text"].take(once), window_words)
-    windows = Windows(doc_ids[rows], variants[rows], starts, *hashes)
-    return _thin_out(windows, xxhash.xxh32_intdigest(keys.tobytes()), router)
+    rows, starts, (hashes, routes) = _windows(batch["text"].take(once), window_words)
+    windows = Windows(doc_ids[rows], variants[rows], starts, _lags(rows, hashes), hashes, routes)
+    echoes, windows = windows.take(windows.lag > 0), windows.take(windows.lag == 0)
+    source = xxhash.xxh32_intdigest(keys.tobytes())
+    return itertools.chain([_send_home(echoes, source, router)], _thin_out(windows, source, router))
 
 
 def _thin_out(windows: Windows, source: int, router: Router) -> Iterator[pa.RecordBatch]:
@@ -140,6 +144,15 @@ def _rolling(values: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
     return ((prefixes[firsts + size] - prefixes[firsts]) * inverse_powers[firsts]).view(np.int64)
 
 
+def _lags(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For windows in the order of their texts, how far each is behind the first equal one there."""
+    order = np.argsort(hashes, kind="stable")
+    opens = run_starts(hashes[order], rows[order])
+    lags = np.empty_like(order)
+    lags[order] = order - order[opens][opens.cumsum() - 1]
+    return lags
+
+
 def _seen_earlier(windows: Windows) -> np.ndarray:
     """Marks the windows whose hash also comes with a smaller id."""
     order = np.argsort(windows.hash)
@@ -152,12 +165,21 @@ def _seen_earlier(windows: Windows) -> np.ndarray:
 
 
 def _send_home(repeated: Windows, source: int, router: Router) -> pa.RecordBatch:
-    """Deal windows that have to go, without their hashes, towards the bucket of their document."""
+    """Deal settled windows, without their hashes, towards the bucket of their document."""
     mixed = (repeated.doc_id ^ repeated.variant).view(np.uint64) * _BASE >> 32
     homeward = repeated._replace(hash=None, route=mixed.view(np.int64))
     return router.deal(homeward, source)
 
 
+def _condemned(settled: Windows) -> Windows:
+    """The windows that have to go: all that are no echo, and the echoes of those."""
+    origins = settled.start - settled.lag
+    order = np.lexsort([settled.lag, origins, settled.variant, settled.doc_id])
+    opens = run_starts(settled.doc_id[order], settled.variant[order], origins[order])
+    origin_goes = settled.lag[order[opens]] == 0
+    return settled.take(order[origin_goes[opens.cumsum() - 1]])
+
+
 def _merged(places: Windows, window_words: int) -> pa.Table:
     """Per document, the maximal intervals of words that its windows cover."""
     places = places.take(np.lexsort([places.start, places.variant, places.doc_id]))

@@ -25,13 +25,15 @@ MAX_FAN_OUT = 8_192
 class Windows(NamedTuple):
     """Columns of longs: each window's document, its first word's number, and its hash.
 
-    `route` holds the digits of its destination that it has not travelled yet. Windows whose fate is
-    *settled* need no hash any more, and go without.
+    `lag` says how many words earlier the same document first holds this window; if it is not zero,
+    the window is an *echo*. `route` holds the digits of its destination that it has not travelled
+    yet. Windows that need no more comparing with other documents are *settled*, and have no hash.
     """
 
     doc_id: np.ndarray
     variant: np.ndarray
     start: np.ndarray
+    lag: np.ndarray
     hash: np.ndarray | None
     route: np.ndarray
 
@@ -40,7 +42,7 @@ class Windows(NamedTuple):
 
     def pack(self) -> tuple[bytes, bytes | None]:
         """Places and routes, compressed as steps with bytes of equal rank together; the hashes."""
-        steps = np.diff([self.doc_id, self.variant, self.start], prepend=0)
+        steps = np.diff([self.doc_id, self.variant, self.start, self.lag], prepend=0)
         by_rank = np.append(steps, self.route).view(np.uint8).reshape(-1, 8).T
         places = pa.compress(by_rank.tobytes(), "zstd", asbytes=True)
         return places, None if self.hash is None else self.hash.tobytes()
@@ -49,7 +51,7 @@ class Windows(NamedTuple):
     def unpack(cls, blocks: pa.Table) -> Self:
         """The windows of all the blocks, end to end, without their hashes."""
         sizes = blocks["size"].to_pylist()
-        columns, filled = np.empty((4, sum(sizes)), np.int64), 0
+        columns, filled = np.empty((len(cls._fields) - 1, sum(sizes)), np.int64), 0
         for size, packed in zip(sizes, blocks["places"].to_pylist()):
             own, filled = columns[:, filled : filled + size], filled + size
             by_rank = np.frombuffer(pa.decompress(packed, own.nbytes, "zstd"), np.uint8)

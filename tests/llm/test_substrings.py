@@ -79,6 +79,23 @@ def test_a_passage_in_every_document_crosses_the_shuffle_once_per_batch():
     assert sum(blocks["size"].to_pylist()) == 11 * 1_000
 
 
+def test_a_text_that_repeats_itself_sends_each_window_to_be_compared_once():
+    batch = pa.RecordBatch.from_pylist([{"doc_id": 1, "variant": 0, "text": "0 0 1 " * 100_000}])
+    blocks = pa.Table.from_batches(substrings._deal_windows(batch, 50, Router(8, 1)))
+    assert sum(blocks.drop_null()["size"].to_pylist()) == 3
+
+
+@pytest.mark.parametrize("max_fan_out", [2, 8])
+def test_repeats_within_a_text_share_the_fate_of_the_first(spark, max_fan_out):
+    def text(n):
+        own, shared = prose(55, n), prose(52, f"shared {n % 3}")
+        return " ".join([own, "0 " * 10 * n, shared, own, shared, "0 1 " * 7 * n, own])
+
+    rows = [(n, text(n)) for n in range(20)] + [(4, text(19)), (None, text(30))]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_as_brute_force(spark, rows, 50, max_fan_out=max_fan_out)
+
+
 def test_no_documents_and_other_columns(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
     given = with_clashes(documents(spark, [(1, "a")]))
