@@ -60,9 +60,9 @@ def build_features(
     spark = casts.sparkSession
     features = with_vector_features(once(casts, "hash", "ts", "fid"), cast_embeddings, model)
     table = BatchFiles(spark, f"{root}/features", _BUILT_FEATURES)
-    with cached(features.withColumn("batch_tag", window_tag("ts")).select(*table.columns)) as built:
-        BatchFiles(spark, f"{root}/features_csv", _BUILT_FEATURES, "csv").replace(built)
-        table.replace(built)
+    table.replace(features.withColumn("batch_tag", window_tag("ts")))
+    windows = tags_in(casts.select(window_tag("ts").alias("batch_tag")))
+    BatchFiles(spark, f"{root}/features_csv", _BUILT_FEATURES, "csv").copy_from(table, windows)
     return table
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,12 @@ class BatchFiles:
             writer = self._writer(own, *self.subfolders).option("partitionOverwriteMode", "static")
             writer.save(self.folder(tag), mode="overwrite")
 
+    def copy_from(self, source: Self, tags: Iterable[str]) -> None:
+        """Replace those of the named runs that `source` holds, file by file and with no shuffle."""
+        rows = source.read(tags).select(*self.columns)
+        writer = self._writer(rows, "batch_tag", *self.subfolders, rebalance=False)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.root, mode="overwrite")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to the runs they belong to, without any check for repeats."""
         writer = self._writer(rows.select(*self.columns), "batch_tag", *self.subfolders)
@@ -88,9 +95,9 @@ class BatchFiles:
             reader = reader.schema(self.schema)
         return reader.load(paths).select(*self.columns)
 
-    def _writer(self, rows: DataFrame, *folders: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *folders: str, rebalance: bool = True) -> DataFrameWriter:
         # Rebalancing gives a quiet run one file and splits a busy one over many tasks.
-        writer = rows.hint("rebalance", *folders).write.partitionBy(*folders)
+        writer = (rows.hint("rebalance", *folders) if rebalance else rows).write.partitionBy(*folders)
         return writer.format(self.format).options(**FORMAT_OPTIONS[self.format])
 
     def _stored(self, tags: Iterable[str]) -> list[str]:

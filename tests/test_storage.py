@@ -67,6 +67,16 @@ def test_a_table_kept_by_tag_opens_and_drops_only_the_tags_asked_for(spark, stor
     assert rows_of(Store(spark, store.root).read(table)) == [("a", 1, "")]
 
 
+def test_a_copy_replaces_only_the_runs_that_are_named_and_there(spark, tmp_path):
+    source = BatchFiles(spark, str(tmp_path / "source"), TAGGED)
+    copy = BatchFiles(spark, str(tmp_path / "copy"), TAGGED, "csv")
+    copy.replace(frame(spark, TAGGED, [(tag, 1, "old") for tag in "abc"]))
+    copy.copy_from(source, [])
+    source.replace(frame(spark, TAGGED, [(tag, 2, 'new\n"') for tag in "ab"]))
+    copy.copy_from(source, ["a", "c"])
+    assert rows_of(copy.read()) == [("a", 2, 'new\n"'), ("b", 1, "old"), ("c", 1, "old")]
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = Store(spark, store.root)
     store.seed(COUNTERS, numbers(spark, 1))
