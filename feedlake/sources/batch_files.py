@@ -97,7 +97,8 @@ class BatchFiles:
 
     def _writer(self, rows: DataFrame, *folders: str, rebalance: bool = True) -> DataFrameWriter:
         # Rebalancing gives a quiet run one file and splits a busy one over many tasks.
-        writer = (rows.hint("rebalance", *folders) if rebalance else rows).write.partitionBy(*folders)
+        dealt = rows.hint("rebalance", *folders) if rebalance else rows
+        writer = dealt.write.partitionBy(*folders)
         return writer.format(self.format).options(**FORMAT_OPTIONS[self.format])
 
     def _stored(self, tags: Iterable[str]) -> list[str]:
