@@ -1,8 +1,9 @@
 """Suggesting channels from where the other authors of one's own channels cast.
 
-The model is a table of each channel's nearest neighbours, weighted by the share of its authors who
-use them too. A channel scores the sum of its weights from all channels that an author uses, plus a
-little for being popular. Scoring is a join, so any number of channels will do.
+The model is a table of all pairs of channels with an author in common, weighted by the share of the
+first one's authors who use the other too. A channel scores the sum of its weights from all channels
+that an author uses, plus a little for being popular. Scoring is a join, so any number of channels
+will do.
 """
 
 from datetime import datetime
@@ -17,10 +18,9 @@ from feedlake.operators.channels import with_every_channel
 from feedlake.operators.joins import lookup
 from feedlake.operators.overlap import closest_channels
 from feedlake.operators.ranking import top_k, with_running_total
+from feedlake.session import shuffle_partitions
 from feedlake.sources.scratch import materialize
 
-NUM_NEIGHBOURS = 50
-
 # Channels with few authors say little about their authors' tastes.
 _PRIOR_AUTHORS = 10
 _POPULARITY_WEIGHT = 0.1
@@ -47,15 +47,15 @@ def suggest_channels(
     return ranked.where(F.col("method") == "model").select("fid", "rank", "channel", "score")
 
 
-def fit_suggestions(uses: DataFrame, path: str, num_neighbours: int = NUM_NEIGHBOURS) -> None:
+def fit_suggestions(uses: DataFrame, path: str) -> None:
     """From distinct rows of `fid` and `channel`, store the `neighbours` and `popularity` tables."""
 
     def share_of_authors(shared: np.ndarray, own: int, _: np.ndarray) -> np.ndarray:
         return shared / (own + _PRIOR_AUTHORS)
 
-    closest = closest_channels(uses, num_neighbours, share_of_authors)
+    pairs = closest_channels(uses, None, share_of_authors)
     weight = F.col("closeness").cast(_WEIGHT).alias("weight")
-    closest.select("channel", "other_channel", weight).write.parquet(f"{path}/neighbours")
+    pairs.select("channel", "other_channel", weight).write.parquet(f"{path}/neighbours")
     sizes = uses.groupBy("channel").count()
     places = with_running_total(sizes, "place", F.lit(1), [F.desc("count"), "channel"])
     prior = _POPULARITY_WEIGHT * F.col("count") / places.agg(F.max("count")).first()[0]
@@ -65,20 +65,38 @@ def fit_suggestions(uses: DataFrame, path: str, num_neighbours: int = NUM_NEIGHB
 def rank_channels(uses: DataFrame, path: str, k: int) -> DataFrame:
     """Each author's `k` best unused channels by `method`: the 'model', and mere 'popularity'.
 
-    An author who uses n channels is offered their neighbours and the n + k most popular ones. No
+    Authors who use the same channels get the same list, so each distinct set is scored once.
+    """
+    used = F.sort_array(F.collect_set("channel")).alias("channels")
+    authors = materialize(uses.groupBy("fid").agg(used), "author-channels")
+    sets = authors.select("channels").distinct()
+    sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), "scored-sets")
+    entries = F.collect_list(F.struct("method", "channel", "score", "rank")).alias("best")
+    lists = _rank_for_sets(sets, path, k).groupBy("set_id").agg(entries)
+    lists = materialize(lists.join(sets, "set_id"), "set-suggestions")
+    return lookup(authors, lists, "channels").select("fid", F.inline("best"))
+
+
+def _rank_for_sets(sets: DataFrame, path: str, k: int) -> DataFrame:
+    """Per `set_id` and `method`, the `k` best channels outside the set's `channels`.
+
+    A set of n channels is offered all their neighbours and the n + k most popular channels. No
     other channel could outscore the unused ones among these.
     """
-    neighbours = uses.sparkSession.read.parquet(f"{path}/neighbours")
-    popularity = uses.sparkSession.read.parquet(f"{path}/popularity")
-    related = lookup(uses, neighbours, "channel")
-    related = related.selectExpr("fid", "other_channel", "weight", "false")
-    place = F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place")
-    places = uses.groupBy("fid").count().select("fid", place)
-    popular = lookup(places, popularity, "place").selectExpr("fid", "channel", "0", "false")
-    own = uses.selectExpr("fid", "channel", "0 AS weight", "true AS used")
-    offers = own.union(related).union(popular).groupBy("fid", "channel")
+    spark = sets.sparkSession
+    neighbours = spark.read.parquet(f"{path}/neighbours")
+    popularity = spark.read.parquet(f"{path}/popularity")
+    # The join multiplies the rows, so even a small file of sets is work for many tasks.
+    spread = sets.repartition(shuffle_partitions(spark), "set_id")
+    members = spread.select("set_id", F.explode("channels").alias("channel"))
+    related = lookup(members, neighbours, "channel")
+    related = related.selectExpr("set_id", "other_channel", "weight", "false")
+    place = F.explode(F.sequence(F.lit(1), F.size("channels") + k)).alias("place")
+    places = sets.select("set_id", place)
+    popular = lookup(places, popularity, "place").selectExpr("set_id", "channel", "0", "false")
+    own = members.selectExpr("set_id", "channel", "0 AS weight", "true AS used")
+    offers = own.union(related).union(popular).groupBy("set_id", "channel")
     totals = offers.agg(F.sum("weight").alias("weight"), F.bool_or("used").alias("used"))
     scores = "stack(2, 'model', weight + prior, 'popularity', prior) AS (method, score)"
     scored = lookup(totals.where("NOT used"), popularity, "channel").selectExpr("*", scores)
-    best = top_k(scored, ["fid", "method"], [F.desc("score"), "channel"], k)
-    return best.select("fid", "method", "channel", "score", "rank")
+    return top_k(scored, ["set_id", "method"], [F.desc("score"), "channel"], k)

@@ -1,7 +1,7 @@
 """The channels with which each channel has the most authors in common, exactly.
 
 This is the sparse product of the author-by-channel matrix with itself, formed one channel's row at
-a time (Gustavson, 1978) and cut to its best entries on the spot. No table of all pairs ever exists.
+a time (Gustavson, 1978) and, if only its best entries are wanted, cut to those on the spot.
 
 Work moves between tasks as *parts*. A part says that each of its `targets` shares so many authors
 with each of its `others`. A set of channels, with the number of authors who use just that set, is a
@@ -42,10 +42,11 @@ def jaccard(shared: np.ndarray, own: int, others: np.ndarray) -> np.ndarray:
     return shared / (own + others - shared)
 
 
-def closest_channels(uses: DataFrame, k: int, closeness: Closeness) -> DataFrame:
+def closest_channels(uses: DataFrame, k: int | None, closeness: Closeness) -> DataFrame:
     """Per `channel` in `uses`, the `k` closest of those with which it has a `fid` in common.
 
     Each is an `other_channel` with its `rank`, `num_shared` and `closeness`. Ties go to the lowest.
+    If `k` is None, all of them are returned.
     """
 
     def best(parts: pa.Table) -> pa.Table:

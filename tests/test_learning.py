@@ -218,6 +218,17 @@ def test_suggestions_by_hand(spark, tmp_path):
     ]
 
 
+def test_weak_ties_to_several_channels_add_up_to_the_best_suggestion(spark, tmp_path):
+    # Both "a" and "b" have 60 partners that are closer than "z", but only "z" is tied to both.
+    used = {fid: [own, *(f"{own}{n}" for n in range(60))] for fid, own in enumerate("aaabbb")}
+    used |= {6: "az", 7: "az", 8: "bz", 9: "bz", 10: "ab", 11: "ba"}
+    uses = uses_frame(spark, used)
+    fit_suggestions(uses, str(tmp_path))
+    ranked = rank_channels(uses, str(tmp_path), 1).where("method = 'model' AND fid >= 10")
+    score = pytest.approx(2 * 2 / 17 + 0.1 * 4 / 7)
+    assert rows_of(ranked, "fid", "channel", "score") == [(10, "z", score), (11, "z", score)]
+
+
 def test_five_thousand_channels_and_an_author_who_uses_nearly_all(spark, tmp_path):
     random, names = np.random.default_rng(4), [f"c{n}" for n in range(5_000)]
     used = {fid: {names[int(5_000 * x**3)] for x in random.random(4)} for fid in range(1, 4_000)}
