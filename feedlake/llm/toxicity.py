@@ -19,7 +19,6 @@ from feedlake.llm.regression import fit_cumulative_logit, sigmoid
 from feedlake.sources.scratch import cached, materialize
 
 MAX_EXAMPLES = 30_000
-MAX_WORDS = 1_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A word is a candidate if at least this many toxic examples hold it, and this much more often.
@@ -61,17 +60,15 @@ def sample_examples(
     return examples.join(F.broadcast(within_bound), "digest", "left_semi").drop("digest")
 
 
-def fit_severity(
-    examples: DataFrame, max_words: int = MAX_WORDS, split_toxic_into: int = 1
-) -> SeverityModel:
-    """Fit a model to the rows of `sample_examples`, on the `max_words` most telling words.
+def fit_severity(examples: DataFrame, *, split_toxic_into: int = 1) -> SeverityModel:
+    """Fit a model to the rows of `sample_examples`. The L1 penalty picks from all telling words.
 
     Labels that only say toxic or clean have one threshold. `split_toxic_into` then makes that many
     grades of the toxic examples, by how many of the words that a first fit found offensive each
     holds, and fits again. Without examples all texts get grade 0; with one grade, that grade.
     """
     with cached(examples):
-        vocabulary = _telling_words(examples, max_words)
+        vocabulary = _telling_words(examples)
         present = _among(F.col("words"), list(vocabulary)).alias("words")
         sample = examples.select("grade", present).toArrow().combine_chunks()
     if not len(sample):
@@ -131,8 +128,11 @@ def _among(words: Column, vocabulary: list[str]) -> Column:
     return F.filter(words, lambda word: word.isin(vocabulary))
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> dict[str, float]:
-    """The words most over-represented in toxic examples, with the log of that ratio."""
+def _telling_words(examples: DataFrame) -> dict[str, float]:
+    """All words over-represented in toxic examples, with the log of that ratio.
+
+    Their number is bounded by the sample, whatever the size of the corpus.
+    """
     is_toxic = F.col("grade") > 0
     tally = [F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean")]
     num_toxic, num_clean = examples.agg(*tally).first()
@@ -143,5 +143,4 @@ def _telling_words(examples: DataFrame, max_words: int) -> dict[str, float]:
     prior = 1 / (num_toxic + num_clean)
     ratio = F.log((F.col("toxic") / num_toxic + prior) / (F.col("clean") / num_clean + prior))
     telling = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (ratio >= _MIN_LOG_RATIO))
-    best = telling.orderBy((F.col("toxic") * ratio).desc(), "word").select("word", ratio)
-    return dict(best.take(max_words))
+    return dict(sorted(telling.select("word", ratio).collect()))

@@ -43,6 +43,15 @@ def test_held_out_texts_get_their_grades(spark):
         assert row.expected_severity == pytest.approx(grades[row.doc_id], abs=0.5)
 
 
+def test_every_word_of_a_large_offensive_vocabulary_is_learned(spark):
+    # The insults are made up for the test.
+    insults = [f"blork{n}" for n in range(1_200)]
+    rows = [(1, ["you", insult]) for insult in insults] * 5 + [(0, ["you"])] * 18_000
+    model = fit_severity(spark.createDataFrame(rows, "grade int, words array<string>"))
+    docs = documents(spark, list(enumerate(["you", *insults])))
+    assert rows_of(with_severity(docs, model).where("NOT toxic"), "text") == [("you",)]
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_folder):
     docs = queries.read_table(spark, sample_folder)
     labels = queries.read_table(spark, sample_folder, "labels")
