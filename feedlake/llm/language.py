@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import has_letter
@@ -22,6 +22,8 @@ LANGUAGE_GRAMS = 1_000
 TEXT_GRAMS = 400
 MIN_SCORE = 0.2
 
+# A text in a known language scores nearer to that language's median than to 0.
+_SHARE_OF_MEDIAN = 0.5
 # 40 MB as arrays, and room for 2,000 languages at the default size.
 _MAX_PROFILE_ENTRIES = 2_000_000
 # An n-gram of up to three code points is one exact number, at this many bits each.
@@ -80,15 +82,38 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text is near enough to some profile.
 
+    Languages of one script share many n-grams, so `min_score` alone only rules out other scripts.
+    A text must also reach half the median score of all rows whose `lang` is its nearest language,
+    if there are any. Short texts score less reliably: for n letters, that share is 1/sqrt(n) less.
+
     Without any profile no language can be ruled out, so every text with a letter stays.
     """
     if profiles.isEmpty():
         return docs.where(has_letter("text"))
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    if "lang" in map(str.lower, docs.columns):
+        judged = judged.join(F.broadcast(_median_scores(docs, profiles)), "lang_pred", "left")
+        known &= F.col("median").isNull() | _is_near_median()
     return judged.where(known).select("row.*")
 
 
+def _median_scores(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per language, as `lang_pred`, the `median` score of all its labelled texts with a letter."""
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+    scored = identify_language(labelled, profiles).where(F.col("lang_pred") != UNDETERMINED)
+    by_lang = scored.groupBy(F.col("lang").cast("string").alias("lang_pred"))
+    # A median keeps a count of each distinct value, of which rounding leaves at most 1,001.
+    return materialize(by_lang.agg(F.median(F.round("score", 3)).alias("median")), "median-scores")
+
+
+def _is_near_median() -> Column:
+    shortfall = _SHARE_OF_MEDIAN * F.col("median") - F.col("score")
+    num_letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    # The first test spares nearly all texts the counting of their letters.
+    return (shortfall <= 0) | (shortfall * F.sqrt(num_letters) <= F.col("median"))
+
+
 class _ProfileIndex:
     """All languages' profiles by n-gram, so that a text meets only the entries that it shares."""
 

@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -43,6 +46,27 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, t
     assert decoded == left | {10: prose(5, 10)}
 
 
+def test_unknown_languages_in_a_known_script_go_and_clean_texts_stay(spark, sample_folder):
+    # The Finnish, the Polish and the random words are made up for the test.
+    chance = random.Random(0)
+    unknown = [
+        "Eilen aamulla kävelimme järven rantaan ja katselimme, kuinka sumu nousi hitaasti veden "
+        "yltä. Myöhemmin keitimme kahvia vanhassa mökissä ja puhuimme tulevan kesän "
+        "suunnitelmista. Lapset halusivat lähteä kalastamaan, mutta tuuli oli liian kova.",
+        "Wczoraj rano poszliśmy nad jezioro i patrzyliśmy, jak mgła powoli unosi się nad wodą. "
+        "Później zaparzyliśmy kawę w starej chacie i rozmawialiśmy o planach na przyszłe lato. "
+        "Dzieci chciały łowić ryby, ale wiatr był zbyt silny.",
+        " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(300)),
+    ]
+    labelled = rows_of(queries.read_table(spark, sample_folder), "text", "lang")
+    short = [(" ".join(text.split()[:n]), None) for text, _ in labelled[100::50] for n in (1, 3, 9)]
+    clean = [(text, lang) for text, lang in labelled + short if any(map(str.isalpha, text))]
+    rows = clean + [(text, lang) for text in unknown for lang in (None, "en")]
+    given = corpus(spark, [(id, *row) for id, row in enumerate(rows)])
+    kept = STAGES["language_id"](spark, given, "")
+    assert rows_of(kept, "doc_id") == [(id,) for id in range(len(clean))]
+
+
 @pytest.mark.parametrize(
     ("name", "num_rows"),
     [("language_id", 10), ("simhash_near_dedup", 9), ("substring_dedup", 13), ("secret_scans", 14)],
