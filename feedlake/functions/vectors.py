@@ -40,7 +40,7 @@ def linear_scores(vector: Column | str, weights: np.ndarray, biases: np.ndarray)
         points = to_matrix(vectors.drop_null(), weights.shape[1])
         # Unlike a BLAS product, this adds in one fixed order, so equal scorers tie exactly.
         scores = np.einsum("ij,kj->ik", points, weights) + biases
-        return _put_nulls_back(from_matrix(scores), vectors)
+        return put_nulls_back(from_matrix(scores), vectors)
 
     return score(vector)
 
@@ -60,7 +60,7 @@ def nearest_by_cosine(vector: Column | str, codes: np.ndarray, centres: np.ndarr
         winners = centres[best]
         lengths = np.sqrt(np.vecdot(points, points) * np.vecdot(winners, winners))
         fields = [codes[best], np.vecdot(points, winners) / lengths]
-        return _put_nulls_back(pa.StructArray.from_arrays(fields, ["code", "similarity"]), vectors)
+        return put_nulls_back(pa.StructArray.from_arrays(fields, ["code", "similarity"]), vectors)
 
     return nearest(vector) if len(codes) else F.lit(None).cast(result_type)
 
@@ -99,7 +99,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def _put_nulls_back(results: pa.Array, inputs: pa.Array) -> pa.Array:
+def put_nulls_back(results: pa.Array, inputs: pa.Array) -> pa.Array:
     """Results for the non-null `inputs`, lined up with all of them."""
     known = inputs.is_valid().to_numpy(zero_copy_only=False)
     return results.take(pa.array(known.cumsum() - 1, mask=~known))
