@@ -1,8 +1,10 @@
-"""The results that SQL can state, said a second time for DuckDB over the `documents` table.
+"""The results that SQL can state, said a second time for DuckDB over the corpus tables.
 
 The statements favour plainness over speed, and the tests hold the queries to them.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"""
     SELECT doc_id, ifnull(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words, len(words) AS n_words
@@ -68,3 +70,86 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        nullif(count(sole_cause) OVER (PARTITION BY sole_cause), 0) AS n_rescued
 FROM judged
 """
+
+SIMILAR_SET_GROUPS_SQL = f"""
+WITH RECURSIVE split AS ({_WORDS}),
+shingles AS (
+    SELECT DISTINCT doc_id, translate(passage, '{ascii_uppercase}', '{ascii_lowercase}') AS shingle
+    FROM ({_windows(2)} UNION ALL SELECT doc_id, 1, words[1] FROM split WHERE n_words = 1)
+),
+sizes AS (SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n_shared
+    FROM shingles a
+    JOIN shingles b USING (shingle)
+    GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT one, other
+    FROM shared
+    JOIN sizes a ON a.doc_id = one
+    JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n_shared >= 80 * (a.n_shingles + b.n_shingles - n_shared)
+),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM split
+    UNION
+    SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, ifnull(any_value(n_shingles), 0) AS n_shingles, min(reached) AS component_id,
+       doc_id = component_id AS kept
+FROM reach
+LEFT JOIN sizes USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def _assigned(codebooks: str) -> str:
+    return f"""
+        SELECT vec_id, part, entry, sum((c.value - e.value) * (c.value - e.value)) AS distance
+        FROM components c
+        JOIN {codebooks} e USING (part, place)
+        GROUP BY vec_id, part, entry
+        QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1"""
+
+
+def _moved(codebooks: str) -> str:
+    return f"""
+        SELECT part, entry, place, ifnull(mean, value) AS value
+        FROM {codebooks}
+        LEFT JOIN (
+            SELECT part, entry, place, floor(sum(value) / count(*))::BIGINT AS mean
+            FROM components
+            JOIN ({_assigned(codebooks)}) USING (vec_id, part)
+            GROUP BY ALL
+        ) USING (part, entry, place)"""
+
+
+COMPRESSED_VECTORS_SQL = f"""
+WITH kept AS (
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+components AS (
+    SELECT vec_id, place // (width // 16) AS part, place, floor(256 * x::DOUBLE)::BIGINT AS value
+    FROM (SELECT vec_id, len(embedding) AS width, unnest(embedding) AS x,
+                 unnest(range(width)) AS place FROM kept)
+),
+seeds AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, value
+    FROM components
+    QUALIFY entry < 64
+),
+moved_once AS ({_moved("seeds")}),
+moved_twice AS ({_moved("moved_once")}),
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(distance)::BIGINT AS error
+    FROM ({_assigned("moved_twice")})
+    GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(value, ',' ORDER BY part, entry, place)) FROM moved_twice)
+           AS codebooks_sha256
+FROM coded
+JOIN kept USING (vec_id)
+"""

@@ -43,7 +43,7 @@ def cut_pieces(
         raise ValueError("a sequence holds at least one token")
     spark = docs.sparkSession
     definition = FileSystem(spark, tokenizer_path).read_text(tokenizer_path)
-    encoder = per_worker(spark, _part_encoder, definition)
+    encoder = per_worker(spark, part_encoder, definition)
     ending, width = packed([end_id]), ID_TYPE.itemsize
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -176,7 +176,8 @@ def _ranked(stored: DataFrame, histogram: Mapping[int, int], capacity: int) -> D
     return numbered.select("length", "row", (F.col("before") + F.col("within")).alias("rank"))
 
 
-def _part_encoder(definition: str) -> PartEncoder:
+def part_encoder(definition: str) -> PartEncoder:
+    """Encodes as the `tokenizers` definition does, word by word where that changes nothing."""
     # Spark runs a task on every core already, so threads of the library's own would only contend.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)

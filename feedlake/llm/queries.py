@@ -3,23 +3,29 @@
 Each applies one operator to its whole table, and reports digests in place of texts and token ids.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import (
+    alignment,
     language,
     packing,
     quality,
     secret_scan,
     sentence_pieces,
+    set_dedup,
     simhash,
     substrings,
     toxicity,
+    vector_codes,
 )
 from feedlake.llm.expressions import whole_text, words
+from feedlake.llm.set_links import LinkRule
 from feedlake.llm.token_cache import ID_TYPE
+from feedlake.llm.vocabularies import Vocabulary
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -117,5 +123,37 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_language(docs.drop("lang"), profiles).drop("text")
 
 
+def similar_set_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of those that share four fifths of their two-word shingles."""
+    return set_dedup.similar_set_groups(_texts(spark, folder), LinkRule(shingle_words=2))
+
+
+def token_alignments(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens align, and how usual that is."""
+    a = Vocabulary.byte_level(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+    b = Vocabulary.sentence_piece(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.with_link_support(_texts(spark, folder), a, b)
+    return aligned.select("doc_id", *counts, digest.alias("groups_sha256"), "n_group_links")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite embedding's code and error, its label's error, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.train_codebooks(vectors)
+    listed = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    coded = vector_codes.with_codes(vectors, codebooks).drop("embedding")
+    return vector_codes.with_label_error(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder).select("doc_id", "text")

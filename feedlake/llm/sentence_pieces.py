@@ -106,6 +106,11 @@ def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
     return with_kernel(docs, kernel, "ids binary, decoded string", valid_text())
 
 
+def with_plain_spaces(texts: pa.StringArray) -> pa.StringArray:
+    """The texts as the model sees them: its own sign for a space is a space there too."""
+    return pc.replace_substring(texts, _SPACE, " ")
+
+
 class Backtracker:
     """Encodes one normalised string. A character outside the vocabulary is a piece of its bytes."""
 
@@ -182,12 +187,12 @@ class Backtracker:
 
 
 def _encoding(spark: SparkSession, model: PieceModel, with_ends: bool) -> Kernel:
-    encoder = per_worker(spark, _part_encoder, asdict(model))
+    encoder = per_worker(spark, part_encoder, asdict(model))
     ends = [[own] if with_ends and own >= 0 else [] for own in (model.begin_id, model.end_id)]
     begin, end = map(packed, ends)
 
     def kernel(texts: pa.Array) -> list:
-        spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts, _SPACE, " "), "")
+        spaced = pc.binary_join_element_wise(" ", with_plain_spaces(texts), "")
         ids = encoder().encode(pc.if_else(pc.equal(texts, ""), "", spaced))
         return [pc.binary_join_element_wise(begin, ids, end, b"")]
 
@@ -195,7 +200,7 @@ def _encoding(spark: SparkSession, model: PieceModel, with_ends: bool) -> Kernel
 
 
 def _decoding(spark: SparkSession, model: PieceModel) -> Kernel:
-    surfaces = per_worker(spark, _surfaces, asdict(model))
+    surfaces = per_worker(spark, id_bytes, asdict(model))
     space_byte, unknown_id = model.byte_ids[ord(" ")], model.unknown_id
 
     def kernel(encodings: pa.Array) -> list:
@@ -221,7 +226,7 @@ def _prefixes(piece: str) -> Iterator[str]:
     return (piece[:length] for length in range(1, len(piece)))
 
 
-def _part_encoder(fields: dict) -> PartEncoder:
+def part_encoder(fields: dict) -> PartEncoder:
     """Cuts texts between characters whose adjoining bytes are neighbours in no piece."""
     model = PieceModel(**fields)
     backtracker = Backtracker(model)
@@ -239,7 +244,7 @@ def _part_encoder(fields: dict) -> PartEncoder:
     return PartEncoder(boundaries, encode_parts)
 
 
-def _surfaces(fields: dict) -> pa.BinaryArray:
+def id_bytes(fields: dict) -> pa.BinaryArray:
     """The UTF-8 bytes that each id stands for."""
     model = PieceModel(**fields)
     by_id = {own: piece.encode() for piece, own in model.ids.items()}

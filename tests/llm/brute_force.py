@@ -93,3 +93,25 @@ def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
             unpacked.sort(reverse=True)
         bins.append(sorted(packed))
     return bins
+
+
+def shingle_set(text: str | None, size: int) -> frozenset[tuple[str, ...]]:
+    tokens = words_of(re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
+    return frozenset(windows(tokens, min(size, len(tokens))) if tokens else ())
+
+
+def jaccard_groups(rows: list[tuple], size: int) -> list[tuple]:
+    """For each row its id, its number of shingles and the smallest id that it reaches."""
+    sets = [shingle_set(text, size) for _, text in rows]
+    pairs = itertools.combinations(range(len(rows)), 2)
+    links = (
+        (one, other)
+        for one, other in pairs
+        if (shared := len(sets[one] & sets[other]))
+        and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared)
+    )
+    roots, smallest = connected(range(len(rows)), links), {}
+    for at, (id, _) in enumerate(rows):
+        if id is not None:
+            smallest[roots[at]] = min(id, smallest.get(roots[at], id))
+    return [(id, len(sets[at]), smallest.get(roots[at])) for at, (id, _) in enumerate(rows)]

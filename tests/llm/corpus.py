@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ SYLLABLES = {
 CLASHING_NAMES = """
     key row _salt count rank fingerprint component_id stays n_words n_removed removed rest kept
     failure_bits spans blob ids decoded length piece start offset sequence_id score LANG_PRED toxic
-    grade words host path rule verdict original a.b
+    grade words host path rule verdict original a.b node registers n_shingles groups n_best pair
+    code error total width label_error
 """.split()
 
 
@@ -34,6 +36,12 @@ def prose(num_words: int, seed: object, lang: str = "aa") -> str:
     return " ".join("".join(chance.choices(SYLLABLES[lang], k=length)) for length in lengths)
 
 
+@cache
+def huge_text() -> str:
+    """Five megabytes of prose."""
+    return prose(850_000, "huge")
+
+
 def odd_rows() -> list[tuple]:
     """Ids and texts with nulls, empty and very long texts, copies, and repeated rows and ids."""
     shared = prose(120, "shared")

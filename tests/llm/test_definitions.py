@@ -14,6 +14,7 @@ from tests.llm.corpus import documents, odd_rows
     [
         pytest.param(queries.quality_verdicts, definitions.QUALITY_VERDICTS_SQL, id="quality"),
         pytest.param(queries.substring_removals, definitions.SUBSTRING_REMOVALS_SQL, id="passages"),
+        pytest.param(queries.similar_set_groups, definitions.SIMILAR_SET_GROUPS_SQL, id="sets"),
     ],
 )
 def test_the_sample_corpus_with_odd_texts(spark, sample_folder, tmp_path, query, sql):
@@ -23,3 +24,16 @@ def test_the_sample_corpus_with_odd_texts(spark, sample_folder, tmp_path, query,
     with duckdb.connect() as connection:
         connection.register("documents", docs.toArrow())
         assert_same_rows(query(spark, str(tmp_path)).toArrow(), pa.table(connection.sql(sql)))
+
+
+def test_the_sample_vectors_with_odd_ones(spark, sample_folder, tmp_path):
+    sample = queries.read_table(spark, sample_folder, "embeddings")
+    spoiled = [[bad, *[0.1] * 63] for bad in (None, float("nan"), float("-inf"))]
+    odd = [None, *spoiled, [0.0] * 64, [-0.001] * 64, [-0.001] * 64]
+    rows = [(-n, vector, None) for n, vector in enumerate(odd, 1)]
+    vectors = sample.union(spark.createDataFrame(rows, sample.schema))
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    with duckdb.connect() as connection:
+        connection.register("embeddings", vectors.toArrow())
+        expected = pa.table(connection.sql(definitions.COMPRESSED_VECTORS_SQL))
+    assert_same_rows(queries.compressed_vectors(spark, str(tmp_path)).toArrow(), expected)
