@@ -95,6 +95,12 @@ class BatchFiles:
             reader = reader.schema(self.schema)
         return reader.load(paths).select(*self.columns)
 
+    def paths(self, tags: Iterable[str] | None = None) -> list[str]:
+        """The files of all runs, or only of those named, for a reader that trusts no schema."""
+        files = FileSystem(self.spark, self.root)
+        folders = [self.root] if tags is None else map(self.folder, sorted(set(tags)))
+        return [path for folder in folders for path in files.files_under(folder)]
+
     def _writer(self, rows: DataFrame, *folders: str, rebalance: bool = True) -> DataFrameWriter:
         # Rebalancing gives a quiet run one file and splits a busy one over many tasks.
         dealt = rows.hint("rebalance", *folders) if rebalance else rows

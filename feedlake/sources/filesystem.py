@@ -1,7 +1,18 @@
 """Small file operations on whichever file system a path names (HDFS, object store, local)."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+# The columns of Spark's `binaryFile` source, which reads a file only if `content` is asked for.
+WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Usage(NamedTuple):
+    num_files: int
+    num_bytes: int
+
 
 class FileSystem:
     """Hadoop's file system client with the session's credentials. For metadata, never for data."""
@@ -20,6 +31,23 @@ class FileSystem:
         entries = self._client.listStatus(self._path(folder)) if self.exists(folder) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def files_under(self, folder: str) -> Iterator[str]:
+        """The paths of the files at any depth, but for those that Spark's readers pass over."""
+        for entry in self._client.listStatus(self._path(folder)) if self.exists(folder) else []:
+            path = entry.getPath().toString()
+            if not path.rpartition("/")[2].startswith(("_", ".")):
+                yield from self.files_under(path) if entry.isDirectory() else [path]
+
+    def usage(self, *folders: str) -> Usage:
+        """What the folders hold together, at any depth."""
+        found = [self._client.getContentSummary(self._path(folder)) for folder in folders]
+        num_files = sum(summary.getFileCount() for summary in found)
+        return Usage(num_files, sum(summary.getLength() for summary in found))
+
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, as another client needs it."""
+        return self._client.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def make_folder(self, folder: str) -> None:
         self._client.mkdirs(self._path(folder))
 
@@ -30,6 +58,13 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_start(self, path: str, num_bytes: int) -> bytes:
+        stream = self._client.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(num_bytes))
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a file; fails if it exists."""
         stream = self._client.create(self._path(path), False)
@@ -38,6 +73,17 @@ class FileSystem:
         finally:
             stream.close()
 
+    def publish_text(self, path: str, text: str, draft: str) -> None:
+        """Create a file by way of a `draft`, so that nobody sees it half written."""
+        self.write_text(draft, text)
+        self.make_folder(path.rpartition("/")[0])
+        self.rename(draft, path)
+
+    def delete(self, folder: str) -> None:
+        """For `own_folders` alone, which knows what may be deleted."""
+        if not self._client.delete(self._path(folder), True) and self.exists(folder):
+            raise OSError(f"could not delete {folder}")
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target):

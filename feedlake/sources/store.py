@@ -3,24 +3,32 @@
 Parquet cannot be updated in place, and a counter must never be raised twice by the same run. So
 every write goes to a fresh folder, and one small commit file, renamed into place, lists the current
 folders of each table and the finished runs of each step. A job that stops before that rename has
-changed nothing that a reader can see. Nothing is ever deleted. A store has one writer at a time.
+changed nothing that a reader can see. Only `purge` deletes. A store has one writer at a time.
 """
 
 import copy
 import json
+import logging
+import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.sources.filesystem import FileSystem
+from feedlake.functions.paths import file_path, folder_value, value_in
+from feedlake.sources.filesystem import FileSystem, Usage
+from feedlake.sources.metrics import Tally
+from feedlake.sources.own_folders import new_folder, remove_if_own
+from feedlake.sources.schemas import added_columns
 from feedlake.sources.scratch import scratch_folder
 
-_RUN = "run"
+log = logging.getLogger(__name__)
+
+_RUN, _PART = "run", "run_part"
 
 
 @dataclass(frozen=True)
@@ -28,24 +36,58 @@ class Table:
     """The name of a stored table, and its columns in DDL form.
 
     A table kept `by_tag` has folders of its own for each `batch_tag`, which is never null there.
-    Its runs can then be read, replaced and dropped without opening any other.
+    Its runs can then be read, replaced and dropped without opening any other. An `evolving` table
+    gains every column that is written to it, which is null in the rows from before.
     """
 
     name: str
     schema: str
     by_tag: bool = False
+    evolving: bool = False
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How one write arranges its rows.
+
+    Rows with the same `tag` share a folder, and within it those of different `part` never share a
+    file. A large part is split over several files, unless the caller has sized the parts for
+    `one_file_each`. Files are sorted by `order`, and written with the Parquet `options`.
+    """
+
+    tag: Column | None = None
+    part: Column | None = None
+    one_file_each: bool = False
+    order: tuple[str, ...] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed after this store was opened."""
 
 
+def tag_of_folder(folder: str) -> str:
+    """The tag that one of a table's folders was written under; empty if it has none."""
+    return value_in(folder, _RUN)
+
+
+def stored_folder() -> Column:
+    """For a row just read from a store, which of its table's folders it lies in."""
+    return F.regexp_extract(file_path(), rf".*/(\d{{10}}-[0-9a-f]{{32}}(/{_RUN}=[^/]*)?)/", 1)
+
+
+def stored_tag() -> Column:
+    """For a row just read from a store, the tag of its folder."""
+    return folder_value(stored_folder(), _RUN)
+
+
 class _Tables:
     """The tables under `root` as one state of a store lists them."""
 
-    def __init__(self, spark: SparkSession, root: str, state: dict):
+    def __init__(self, spark: SparkSession, root: str, files: FileSystem, state: dict):
         self.spark = spark
         self.root = root
+        self._files = files
         self._state = state
 
     def has(self, table: Table) -> bool:
@@ -53,26 +95,54 @@ class _Tables:
 
     def read(self, table: Table, tags: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some `tags`; none if nothing has been written to it."""
-        folders = self._state["folders"].get(table.name, [])
-        if tags is not None:
-            folders = _of_tags(table, folders, tags)
-        return self._read_folders(table, folders)
+        return self.read_folders(table, self.folders(table, tags))
 
     def tags(self, table: Table) -> list[str]:
         """The tags, in order, for which a table kept by tag has rows."""
-        return sorted(set(map(_tag_of, self._state["folders"].get(table.name, []))))
+        return sorted(set(map(tag_of_folder, self.folders(table))))
+
+    def folders(self, table: Table, tags: Iterable[str] | None = None) -> list[str]:
+        """The folders that make up the table, or some of its `tags`, oldest first."""
+        folders = self._state["folders"].get(table.name, [])
+        if tags is None:
+            return list(folders)
+        if not table.by_tag:
+            raise ValueError(f"{table.name} is not kept by tag")
+        wanted = set(tags)
+        return [folder for folder in folders if tag_of_folder(folder) in wanted]
+
+    def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(table))
+        return reader.parquet(*self._paths(table, folders), recursiveFileLookup=True)
+
+    def usage(self, table: Table, folders: Iterable[str]) -> Usage:
+        """The files and bytes in some of the table's folders, without opening any."""
+        return self._files.usage(*self._paths(table, folders))
+
+    def as_written(self, name: str) -> Table | None:
+        """The table of that name with every column that its files have; None without files."""
+        if not (paths := self._paths(bare := Table(name, ""), self.folders(bare))):
+            return None
+        rows = self.spark.read.parquet(*paths, recursiveFileLookup=True, mergeSchema=True)
+        return Table(name, rows.schema.toDDL())
+
+    def mark(self, name: str) -> int | None:
+        """How far a stream or an incremental job has got, by `Transaction.advance`."""
+        return self._state["marks"].get(name)
 
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        paths = [f"{self.root}/{table.name}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def _schema(self, table: Table) -> str:
+        return self._state.get("schemas", {}).get(table.name, table.schema)
+
+    def _paths(self, table: Table, folders: Iterable[str]) -> list[str]:
+        return [f"{self.root}/{table.name}/{folder}" for folder in folders]
 
 
 class Store(_Tables):
     """The tables under `root`, as of the last commit before opening plus this handle's own."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {"folders": {}, "finished": {}, "marks": {}})
-        self._files = FileSystem(spark, root)
+        empty = {"folders": {}, "finished": {}, "marks": {}}
+        super().__init__(spark, root, FileSystem(spark, root), empty)
         latest = max(self._files.names_in(f"{root}/commits"), default=None)
         self.version = int(latest.removesuffix(".json")) if latest else 0
         if latest:
@@ -87,10 +157,6 @@ class Store(_Tables):
         """The tags for which `step` has not been committed, sorted and without repeats."""
         return sorted(set(tags).difference(self._state["finished"].get(step, ())))
 
-    def mark(self, name: str) -> int | None:
-        """How far a stream has got, as last committed by `Transaction.advance`."""
-        return self._state["marks"].get(name)
-
     def seed(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first contents. Does nothing once the table exists."""
         if not self.has(table):
@@ -109,12 +175,41 @@ class Store(_Tables):
         if state != self._state:
             self._commit(state)
 
+    def purge(self, name: str) -> list[str]:
+        """Delete the old versions and abandoned writes of a table, if this process wrote them.
+
+        Returns the paths of the others, for whoever runs the job to delete. A folder that another
+        table still shares is kept, and is among them. Call it between transactions, once no reader
+        of an older commit is left.
+        """
+        listed = {
+            other: {posixpath.normpath(f"{other}/{folder}") for folder in folders}
+            for other, folders in self._state["folders"].items()
+        }
+        own, shared = listed.pop(name, set()), set().union(*listed.values())
+        shared |= set(map(posixpath.dirname, shared))
+        return [
+            f"{self.root}/{folder}"
+            for folder in sorted(self._unlisted(name, own))
+            if folder in shared or not remove_if_own(self._files, f"{self.root}/{folder}")
+        ]
+
+    def _unlisted(self, folder: str, listed: set[str]) -> Iterator[str]:
+        """The topmost folders under one that are not listed and hold none that is."""
+        holding = set(map(posixpath.dirname, listed))
+        for name in self._files.names_in(f"{self.root}/{folder}"):
+            if (inner := f"{folder}/{name}") in holding:
+                yield from self._unlisted(inner, {own for own in listed if own.startswith(inner)})
+            elif inner not in listed and not name.startswith(("_", ".")):
+                yield inner
+
     def _commit(self, state: dict) -> None:
-        draft = f"{self.root}/drafts/{uuid.uuid4().hex}.json"
-        self._files.write_text(draft, json.dumps(state))
-        self._files.make_folder(f"{self.root}/commits")
         try:
-            self._files.rename(draft, self._commit_path(self.version + 1))
+            self._files.publish_text(
+                self._commit_path(self.version + 1),
+                json.dumps(state),
+                draft=f"{self.root}/drafts/{uuid.uuid4().hex}.json",
+            )
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"{self.root} has changed; reopen it and retry") from taken
         self.version += 1
@@ -128,33 +223,36 @@ class Transaction(_Tables):
     """Writes that only the transaction itself can read until its store commits them."""
 
     def __init__(self, store: Store, state: dict):
-        super().__init__(store.spark, store.root, state)
-        self._store = store
+        super().__init__(store.spark, store.root, store._files, state)
+        self._version = store.version + 1
         self._folders = state["folders"]
         self._finished = state["finished"]
         self._marks = state["marks"]
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Add rows, and return them as written so that later steps need not recompute them."""
-        folders, written = self._write(table, rows)
-        if folders and (table.by_tag or not written.isEmpty()):
+        folders, num_rows = self._write(table, rows, layout)
+        if num_rows:
             self._folders.setdefault(table.name, []).extend(folders)
-        return written
+        return self.read_folders(table, folders)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written. They may read the old table."""
-        self._folders[table.name], written = self._write(table, rows)
-        return written
+        self._folders[table.name], _ = self._write(table, rows, None)
+        return self.read(table)
 
     def drop_tags(self, table: Table, tags: Iterable[str]) -> None:
         """Take runs out of a table that is kept by tag. No file is touched."""
-        if folders := self._folders.get(table.name):
-            self._folders[table.name] = sorted({*folders} - {*_of_tags(table, folders, tags)})
+        self.drop_folders(table, self.folders(table, tags))
+
+    def drop_folders(self, table: Table, folders: Iterable[str]) -> None:
+        """Take folders out of a table. No file is touched."""
+        if dropped := set(folders):
+            self._folders[table.name] = [own for own in self.folders(table) if own not in dropped]
 
     def copy(self, source: Table, target: Table) -> None:
         """Give `target` the present rows of `source`, by sharing its files."""
-        shared = (f"../{source.name}/{folder}" for folder in self._folders.get(source.name, []))
-        self._folders[target.name] = list(shared)
+        self._folders[target.name] = [f"../{source.name}/{own}" for own in self.folders(source)]
 
     def finish(self, step: str, tags: Iterable[str]) -> None:
         """Record that `step` is done for these runs."""
@@ -167,27 +265,33 @@ class Transaction(_Tables):
             self._marks[name] = max(position, self._marks.get(name, position))
         return self._marks.get(name)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], DataFrame]:
-        folder = f"{self._store.version + 1:010d}-{uuid.uuid4().hex}"
-        path, folders = f"{self.root}/{table.name}/{folder}", [folder]
-        conformed = rows.to(StructType.fromDDL(table.schema))
-        if table.by_tag:
-            # The tag stays inside the files too, so that folders of any commits can be read as one.
-            by_run = conformed.hint("rebalance", "batch_tag").withColumn(_RUN, conformed.batch_tag)
-            by_run.write.partitionBy(_RUN).parquet(path)
-            names = sorted(self._store._files.names_in(path))
-            folders = [f"{folder}/{name}" for name in names if name.startswith(f"{_RUN}=")]
-        else:
-            conformed.write.parquet(path)
-        return folders, self._read_folders(table, folders)
-
-
-def _tag_of(folder: str) -> str:
-    return unquote(folder.partition(f"/{_RUN}=")[2])
-
-
-def _of_tags(table: Table, folders: list[str], tags: Iterable[str]) -> list[str]:
-    if not table.by_tag:
-        raise ValueError(f"{table.name} is not kept by tag")
-    wanted = set(tags)
-    return [folder for folder in folders if _tag_of(folder) in wanted]
+    def _write(self, table: Table, rows: DataFrame, layout: Layout | None) -> tuple[list[str], int]:
+        """The new folders that hold the rows, and how many those are, as the write counted them."""
+        layout = layout or Layout(F.col("batch_tag") if table.by_tag else None)
+        keys = {_RUN: layout.tag, _PART: layout.part}
+        keys = {name: key.cast("string") for name, key in keys.items() if key is not None}
+        schema = self._schema_for(table, rows)
+        for name in keys:
+            schema.add(name, "string")
+        # Keys are added columns, so the files hold whole rows and any folders can be read as one.
+        rows = rows.withColumns(keys).to(schema)
+        if keys:
+            rows = rows.hint("repartition" if layout.one_file_each else "rebalance", *keys)
+        tally = Tally(rows)
+        rows = tally.rows.sortWithinPartitions(*keys, *layout.order) if layout.order else tally.rows
+        path = new_folder(f"{self.root}/{table.name}", f"{self._version:010d}")
+        rows.write.options(**layout.options).parquet(path, partitionBy=list(keys) or None)
+        log.info("wrote %d rows to %s", num_rows := tally.count(), table.name)
+        folder = posixpath.basename(path)
+        if not keys:
+            return [folder], num_rows
+        names = sorted(self._files.names_in(path))
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_RUN}=")], num_rows
+
+    def _schema_for(self, table: Table, rows: DataFrame) -> StructType:
+        """The table's columns, which in an evolving one now include all those of `rows`."""
+        schema = StructType.fromDDL(self._schema(table))
+        if table.evolving and (added := added_columns(schema, rows.schema)):
+            schema = StructType([*schema, *added])
+            self._state.setdefault("schemas", {})[table.name] = schema.toDDL()
+        return schema

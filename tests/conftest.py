@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The queries are many and short, so the JVM's optimising compiler would never pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
