@@ -1,29 +1,84 @@
-"""Publishing runs to a table of the session's catalog, where SQL users find it by name."""
+"""Publishing runs to a table of the session's catalog, where SQL users find it by name.
 
-from pyspark.sql import DataFrame
+The catalog itself says which runs and columns a table has, so a load opens no file of an earlier
+one and costs the same however long the table's history is.
+"""
+
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedlake.operators.runs import tags_in
+from feedlake.functions.paths import folder_value
+from feedlake.operators.joins import lookup
 from feedlake.sources.filesystem import FileSystem
+from feedlake.sources.schemas import added_columns
+
+log = logging.getLogger(__name__)
+
+# Beside a table's runs, the list of its columns at each stage. Spark's readers skip the folder.
+_COLUMN_LISTS = "_columns"
 
 
 def append_runs(rows: DataFrame, table: str, location: str | None = None) -> None:
     """Append every row, without a key check, of the runs that the table does not hold yet.
 
+    Columns go by name. One that the table lacks is added to it, and is null in the earlier runs;
+    one that the rows lack is null in theirs. A column that changes its type fails the load.
+
     `table` may name a namespace. If it does not exist it is created, partitioned by `batch_tag`, at
     `location` or else where the catalog keeps its tables. Runs that an earlier session left at
     `location` are taken over, since Spark's default catalog forgets its tables.
     """
     spark = rows.sparkSession
-    rows = rows.hint("rebalance", "batch_tag")
-    has_files = location and FileSystem(spark, location).names_in(location)
-    if has_files and not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, location, "parquet")
+    if not spark.catalog.tableExists(table):
+        _create(spark, table, location, rows.schema.toNullable())
+    if added := added_columns(spark.table(table).schema, rows.schema):
+        columns = StructType(added).toDDL()
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({columns})", {"table": table})
+        log.info("added to %s: %s", table, columns)
+    schema = spark.table(table).schema
+    if location:
+        _record_columns(FileSystem(spark, location), location, schema)
+    new = lookup(rows, stored_runs(spark, table), "batch_tag", "left_anti")
+    new.to(schema).hint("rebalance", "batch_tag").write.insertInto(table)
+
+
+def stored_runs(spark: SparkSession, table: str) -> DataFrame:
+    """The `batch_tag` of every run in the table: from the catalog, if it is partitioned by run."""
+    partitioning = [own.name for own in spark.catalog.listColumns(table) if own.isPartition]
+    if "batch_tag" not in partitioning:
+        return spark.table(table).select("batch_tag").distinct()
+    partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table})
+    path = F.concat(F.lit("/"), "partition")
+    return partitions.select(folder_value(path, "batch_tag").alias("batch_tag"))
+
+
+def _create(spark: SparkSession, table: str, location: str | None, schema: StructType) -> None:
+    left_behind = location and _columns_at(spark, location)
+    spark.sql(
+        f"""CREATE TABLE IDENTIFIER(:table) ({left_behind or schema.toDDL()})
+            USING parquet PARTITIONED BY (batch_tag) {"LOCATION :location" if location else ""}""",
+        {"table": table, "location": location},
+    )
+    if left_behind:
         spark.catalog.recoverPartitions(table)
-    if spark.catalog.tableExists(table):
-        stored = spark.table(table)
-        new = rows.where(~F.col("batch_tag").isin(tags_in(stored)))
-        new.select(*stored.columns).write.insertInto(table)
-    else:
-        options = {"path": location} if location else {}
-        rows.write.partitionBy("batch_tag").options(**options).saveAsTable(table)
+
+
+def _columns_at(spark: SparkSession, location: str) -> str | None:
+    """The columns of the table in a folder: as last recorded, or else as its files have them."""
+    files = FileSystem(spark, location)
+    if latest := max(files.names_in(f"{location}/{_COLUMN_LISTS}"), default=None):
+        return files.read_text(f"{location}/{_COLUMN_LISTS}/{latest}")
+    if not any(name.startswith("batch_tag=") for name in files.names_in(location)):
+        return None
+    in_files = spark.read.parquet(location, mergeSchema=True, recursiveFileLookup=True).schema
+    return f"{in_files.toDDL()}, batch_tag string"
+
+
+def _record_columns(files: FileSystem, location: str, schema: StructType) -> None:
+    # Columns are only ever added, so their number orders the lists.
+    if not files.exists(path := f"{location}/{_COLUMN_LISTS}/{len(schema):06d}.ddl"):
+        files.publish_text(path, schema.toDDL(), draft=f"{location}/_draft-{uuid.uuid4().hex}")

@@ -11,6 +11,7 @@ from feedlake.sources.catalog import append_runs
 from feedlake.sources.scratch import materialize
 from feedlake.sources.store import ConcurrentCommitError, Store, Table
 from tests.building import frame, rows_of, session_settings
+from tests.measuring import jobs_started, unreadable
 
 COUNTERS, HISTORY = Table("counters", "n bigint"), Table("history", "n bigint")
 TAGGED = "batch_tag string, n bigint, text string"
@@ -130,6 +131,53 @@ def test_a_table_that_the_catalog_has_forgotten_keeps_its_runs(spark, tmp_path):
     assert rows_of(spark.table("forgotten"), "batch_tag", "n", "text") == rows
 
 
+def test_a_catalog_table_gains_new_columns_and_opens_no_earlier_file(spark, tmp_path):
+    location, odd = str(tmp_path / "it's here"), "spam, `or`.ham"
+    append_runs(frame(spark, TAGGED, [("a:1", 1, "x")]), "evolving", location)
+    rows = [(2, 0.5, "b"), (2, 0.5, "a:1")]
+    wider = frame(spark, "N bigint, spam double, batch_tag string", rows)
+    with unreadable(spark.table("evolving").inputFiles()):
+        append_runs(wider.withColumnRenamed("spam", odd), "evolving", location)
+    with unreadable(spark.table("evolving").inputFiles()):
+        spark.sql("DROP TABLE evolving")
+        append_runs(spark.sql("SELECT 3 AS n, 'c' AS batch_tag"), "evolving", location)
+    assert spark.table("evolving").columns == ["n", "text", odd, "batch_tag"]
+    expected = [(1, "x", None, "a:1"), (2, None, 0.5, "b"), (3, None, None, "c")]
+    assert rows_of(spark.table("evolving")) == expected
+    with pytest.raises(TypeError, match="stored as bigint, but comes as double"):
+        append_runs(spark.sql("SELECT 3.5D AS n, 'd' AS batch_tag"), "evolving", location)
+
+
+def test_runs_that_another_writer_left_are_taken_over_with_all_their_columns(spark, tmp_path):
+    numbers(spark, 1).write.parquet(f"{tmp_path}/batch_tag=a")
+    frame(spark, "text string", [("x",)]).write.parquet(f"{tmp_path}/batch_tag=b")
+    append_runs(frame(spark, TAGGED, [("b", 2, "y"), ("c", 3, "z")]), "adopted", str(tmp_path))
+    expected = [("a", 1, None), ("b", None, "x"), ("c", 3, "z")]
+    assert rows_of(spark.table("adopted"), "batch_tag", "n", "text") == expected
+
+
+def test_a_purge_deletes_only_old_versions_that_this_process_wrote(spark, store):
+    folder = Path(store.root, COUNTERS.name)
+    with store.transaction() as changes:
+        changes.replace(COUNTERS, numbers(spark, 1))
+        changes.copy(COUNTERS, HISTORY)
+    (shared,) = folder.iterdir()
+    (foreign := folder / f"0000000001-{'0' * 32}").mkdir()
+    for value in (2, 3):
+        store.replace(COUNTERS, numbers(spark, value))
+    assert set(map(Path, store.purge(COUNTERS.name))) == {shared, foreign}
+    assert set(folder.iterdir()) == {shared, foreign, folder / store.folders(COUNTERS)[0]}
+    assert (rows_of(store.read(COUNTERS)), rows_of(store.read(HISTORY))) == ([(3,)], [(1,)])
+
+
+def test_an_append_is_one_job_and_logs_its_rows(spark, store, caplog):
+    rows = numbers(spark, 1, 2)
+    with jobs_started(spark) as jobs, caplog.at_level("INFO", "feedlake"):
+        with store.transaction() as changes:
+            changes.append(HISTORY, rows)
+    assert len(jobs) == 1 and "wrote 2 rows to history" in caplog.text
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     relaxed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with (
