@@ -1,5 +1,8 @@
 """Tokens of free text in any script."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,12 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of a batch of texts end to end, and for each the number of its text."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+    return points, np.repeat(np.arange(len(texts)), list(map(len, texts)))
+
+
 def has_letter(text: Column | str) -> Column:
     return F.rlike(text, F.lit(r"\p{L}"))
 

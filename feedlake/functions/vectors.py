@@ -4,29 +4,43 @@ Multiplying a vector with a model and counting into many bins run as Arrow kerne
 its array lambdas element by element, which is several times slower for both.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The width of the warehouse's own embeddings. A model brings its own.
 EMBEDDING_WIDTH = 16
 # Cosines closer than this differ only by rounding, and count as a tie.
-_ROUNDING_ERROR = 1e-14
+ROUNDING_ERROR = 1e-14
+
+_CELLS_PER_BLOCK = 2**21
+
+
+def of_width(vector: str, width: int | None) -> Column:
+    """The named vector, which fails the job unless it is null or has `width` numbers, if given."""
+    if width is None:
+        return F.col(vector)
+    size = F.array_size(vector)
+    message = F.format_string(f"an embedding of width %d meets a model of width {width}", size)
+    return F.when(size != width, F.raise_error(message)).otherwise(F.col(vector))
 
 
-def is_usable(vector: Column | str, width: int = EMBEDDING_WIDTH) -> Column:
-    """Whether the vector has exactly `width` finite numbers, not all zero. Never null."""
+def is_usable(vector: Column | str, width: int | None = EMBEDDING_WIDTH) -> Column:
+    """Whether the vector `is_finite` and not all zero. Never null."""
     return is_finite(vector, width) & ((F.array_min(vector) != 0) | (F.array_max(vector) != 0))
 
 
-def is_finite(vector: Column | str, width: int = EMBEDDING_WIDTH) -> Column:
-    """Whether the vector has exactly `width` finite numbers. Never null."""
+def is_finite(vector: Column | str, width: int | None = EMBEDDING_WIDTH) -> Column:
+    """Whether the vector has only finite numbers, `width` of them if that is given. Never null."""
     infinity = F.lit(float("inf")).cast("float")
     lowest, highest = F.array_min(vector), F.array_max(vector)
     # NaN sorts above infinity, and a failed search gives null if an element is null.
     finite = (lowest > -infinity) & (highest < infinity) & ~F.array_contains(vector, infinity)
-    return F.coalesce((F.size(vector) == width) & finite, F.lit(False))
+    return F.coalesce(finite if width is None else (F.size(vector) == width) & finite, F.lit(False))
 
 
 def linear_scores(vector: Column | str, weights: np.ndarray, biases: np.ndarray) -> Column:
@@ -42,7 +56,8 @@ def linear_scores(vector: Column | str, weights: np.ndarray, biases: np.ndarray)
         scores = np.einsum("ij,kj->ik", points, weights) + biases
         return put_nulls_back(from_matrix(scores), vectors)
 
-    return score(vector)
+    no_scores = F.when(F.isnotnull(vector), F.array().cast("array<double>"))
+    return score(vector) if len(biases) else no_scores
 
 
 def nearest_by_cosine(vector: Column | str, codes: np.ndarray, centres: np.ndarray) -> Column:
@@ -54,17 +69,30 @@ def nearest_by_cosine(vector: Column | str, codes: np.ndarray, centres: np.ndarr
 
     @F.arrow_udf(result_type)
     def nearest(vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors.drop_null(), centres.shape[1])
-        cosines = unit_rows(points) @ unit_rows(centres).T
-        best = (cosines >= cosines.max(axis=1, keepdims=True) - _ROUNDING_ERROR).argmax(axis=1)
-        winners = centres[best]
-        lengths = np.sqrt(np.vecdot(points, points) * np.vecdot(winners, winners))
-        fields = [codes[best], np.vecdot(points, winners) / lengths]
+        best, cosines = closest(to_matrix(vectors.drop_null(), centres.shape[1]), centres)
+        fields = [codes[best], cosines]
         return put_nulls_back(pa.StructArray.from_arrays(fields, ["code", "similarity"]), vectors)
 
     return nearest(vector) if len(codes) else F.lit(None).cast(result_type)
 
 
+def closest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the first of the centres with the highest cosine, and that cosine."""
+    best, directions = np.zeros(len(points), np.intp), unit_rows(centres).T
+    for own in row_blocks(len(points), len(centres)):
+        cosines = unit_rows(points[own]) @ directions
+        best[own] = (cosines >= cosines.max(axis=1, keepdims=True) - ROUNDING_ERROR).argmax(axis=1)
+    winners = centres[best]
+    lengths = np.sqrt(np.vecdot(points, points) * np.vecdot(winners, winners))
+    return best, np.vecdot(points, winners) / lengths
+
+
+def row_blocks(height: int, width: int) -> Iterator[slice]:
+    """The rows of a matrix that is too large to hold, a few megabytes at a time."""
+    step = max(_CELLS_PER_BLOCK // width, 1)
+    return (slice(first, first + step) for first in range(0, height, step))
+
+
 def histogram(positions: Column | str, width: int) -> Column:
     """Vector of `width` floats that counts how often each position occurs in a non-null array."""
 

@@ -1,6 +1,7 @@
 """Stages that derive scores, a category and a topic from a cast's embedding."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -12,37 +13,61 @@ from feedlake.functions.vectors import (
     is_usable,
     linear_scores,
     nearest_by_cosine,
+    of_width,
 )
 from feedlake.operators.bounds import collect_at_most
+from feedlake.operators.centre_join import CentreTable
 from feedlake.operators.ranking import once
 
 # A cast less similar than this to every centre stays without a category or topic.
 MIN_SIMILARITY = 0.5
-_MAX_MODEL_VECTORS = 5_000
+CENTRE_KINDS = ("category", "topic")
+MAX_PLAN_VECTORS = 5_000
 
 
 @dataclass(frozen=True)
 class FeatureModel:
-    """The rows of `model_vectors` in order of code, so that ties go to the lowest.
+    """Linear scorers and centres, all of one `width`, which is None if there are none at all.
 
-    They become constants of the plan, which makes every stage a map without a join.
+    The `vectors`, in order of code so that ties go to the lowest, become constants of the plan,
+    which makes a stage a map without a join. Centres that are too many for that stay in `tables`.
     """
 
     vectors: tuple[Row, ...]
+    width: int | None
     min_similarity: float = MIN_SIMILARITY
+    tables: Mapping[str, CentreTable] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, vectors: DataFrame, min_similarity: float = MIN_SIMILARITY) -> "FeatureModel":
-        rows = collect_at_most(vectors, _MAX_MODEL_VECTORS, "model vectors")
-        return cls(tuple(sorted(rows, key=lambda row: row.code)), min_similarity)
-
-    def of_kind(self, kind: str) -> list[Row]:
-        return [row for row in self.vectors if row.kind == kind]
-
-
-def usable_embeddings(cast_embeddings: DataFrame) -> DataFrame:
-    """One row per hash whose `embedding` can be compared with others."""
-    return once(cast_embeddings.where(is_usable("embedding")), "hash", "embedding")
+    def load(
+        cls,
+        vectors: DataFrame,
+        min_similarity: float = MIN_SIMILARITY,
+        max_plan_vectors: int = MAX_PLAN_VECTORS,
+    ) -> "FeatureModel":
+        """From rows like those of `model_vectors`. The limit affects the plan, not the results."""
+        rows, tables = vectors.take(max_plan_vectors + 1), {}
+        width = len(rows[0].weights) if rows else None
+        is_whole = len(rows) <= max_plan_vectors
+        agree = all(len(row.weights) == width for row in rows)
+        if not agree or not (is_whole or vectors.where(F.size("weights") != width).isEmpty()):
+            raise ValueError("the model's vectors differ in width")
+        if not is_whole:
+            rows = collect_at_most(vectors.where("kind = 'score'"), MAX_PLAN_VECTORS, "scorers")
+            for kind in CENTRE_KINDS:
+                if not (centres := vectors.where(F.col("kind") == kind)).isEmpty():
+                    tables[kind] = CentreTable.build(centres, width)
+        return cls(tuple(sorted(rows, key=lambda row: row.code)), width, min_similarity, tables)
+
+    def of_kind(self, kind: str, *columns: str) -> list[np.ndarray]:
+        """Some columns of those `vectors` that are of one kind."""
+        rows = [row for row in self.vectors if row.kind == kind]
+        return [np.array([row[name] for row in rows]) for name in columns]
+
+
+def usable_embeddings(cast_embeddings: DataFrame, width: int | None = EMBEDDING_WIDTH) -> DataFrame:
+    """One row per hash whose `embedding` can be compared with others of that width."""
+    return once(cast_embeddings.where(is_usable("embedding", width)), "hash", "embedding")
 
 
 def with_scores(rows: DataFrame, model: FeatureModel) -> DataFrame:
@@ -50,13 +75,16 @@ def with_scores(rows: DataFrame, model: FeatureModel) -> DataFrame:
 
     Both are null where the `embedding`, which must be usable or null, is null.
     """
-    scorers = model.of_kind("score")
-    names = F.lit([scorer.name for scorer in scorers]).cast("array<string>")
-    biases = np.array([scorer.bias for scorer in scorers])
-    scored = rows.withColumn("scores", linear_scores("embedding", _weights(scorers), biases))
+    names, weights, biases = model.of_kind("score", "name", "weights", "bias")
+    return with_named_scores(rows, names.tolist(), linear_scores("embedding", weights, biases))
+
+
+def with_named_scores(rows: DataFrame, names: Sequence[str], scores: Column) -> DataFrame:
+    """Add an array of scores as the map `scores`, and the first name of the `top_score`."""
+    keys = F.lit(list(names)).cast("array<string>")
     best = F.array_position("scores", F.array_max("scores")) - 1
-    return scored.withColumns(
-        {"scores": F.map_from_arrays(names, "scores"), "top_score": F.get(names, best)}
+    return rows.withColumn("scores", scores).withColumns(
+        {"scores": F.map_from_arrays(keys, "scores"), "top_score": F.get(keys, best)}
     )
 
 
@@ -67,37 +95,45 @@ def with_nearest(rows: DataFrame, model: FeatureModel, *kinds: str) -> DataFrame
     """
     matches, added = {}, {}
     for kind in kinds:
-        centres = model.of_kind(kind)
-        codes = np.array([centre.code for centre in centres])
-        matches[f"_{kind}"] = nearest_by_cosine("embedding", codes, _weights(centres))
+        if kind in model.tables:
+            rows = model.tables[kind].with_nearest(rows, f"_{kind}")
+        else:
+            centres = model.of_kind(kind, "code", "weights")
+            matches[f"_{kind}"] = nearest_by_cosine("embedding", *centres)
         similarity = F.col(f"_{kind}.similarity")
         added[kind] = F.when(similarity >= model.min_similarity, F.col(f"_{kind}.code"))
         added[f"{kind}_similarity"] = similarity
-    return rows.withColumns(matches).withColumns(added).drop(*matches)
+    return rows.withColumns(matches).withColumns(added).drop(*(f"_{kind}" for kind in kinds))
 
 
 def with_vector_features(
     casts: DataFrame, cast_embeddings: DataFrame, model: FeatureModel
 ) -> DataFrame:
     """Add each cast's usable `embedding`, its scores, category and topic; nulls without one."""
-    embedded = casts.join(usable_embeddings(cast_embeddings), "hash", "left")
-    return with_scores(with_nearest(embedded, model, "category", "topic"), model)
+    usable = usable_embeddings(cast_embeddings, model.width or EMBEDDING_WIDTH)
+    embedded = casts.join(usable, "hash", "left")
+    return with_scores(with_nearest(embedded, model, *CENTRE_KINDS), model)
 
 
-def with_own_vector_features(embedded: DataFrame, model: FeatureModel) -> DataFrame:
-    """Add scores, category and topic by an `embedding` that the rows bring, which stays as it is.
+def with_own_centres(embedded: DataFrame, model: FeatureModel) -> DataFrame:
+    """Add category and topic by an `embedding` that the rows bring, which stays as it is.
 
-    All zeros point nowhere, and get scores only. A vector that is not finite gets nothing.
+    One that is null, not finite or all zeros gets neither. One of another width fails the job.
     """
+    usable = _hidden_unless(embedded, is_usable(of_width("embedding", model.width), model.width))
+    return _shown_again(with_nearest(usable, model, *CENTRE_KINDS))
+
+
+def with_own_vector_features(embedded: DataFrame, model: FeatureModel) -> DataFrame:
+    """`with_own_centres`, and the scores of every finite embedding, all zeros included."""
+    finite = _hidden_unless(with_own_centres(embedded, model), is_finite("embedding", model.width))
+    return _shown_again(with_scores(finite, model))
 
-    def only_if(rows: DataFrame, condition: Column) -> DataFrame:
-        return rows.withColumn("embedding", F.when(condition, F.col("_given")))
 
-    given = embedded.withColumn("_given", F.col("embedding"))
-    classified = with_nearest(only_if(given, is_usable("_given")), model, "category", "topic")
-    scored = with_scores(only_if(classified, is_finite("_given")), model)
-    return only_if(scored, F.lit(True)).drop("_given")
+def _hidden_unless(rows: DataFrame, condition: Column) -> DataFrame:
+    given = F.col("embedding")
+    return rows.withColumns({"_given": given, "embedding": F.when(condition, given)})
 
 
-def _weights(vectors: list[Row]) -> np.ndarray:
-    return np.array([vector.weights for vector in vectors]).reshape(-1, EMBEDDING_WIDTH)
+def _shown_again(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("embedding", F.col("_given")).drop("_given")

@@ -1,30 +1,33 @@
 """Counting casts per category while casts and their embeddings arrive independently."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedlake.functions.clock import tag_of, window_of
+from feedlake.functions.clock import window_of
 from feedlake.functions.vectors import is_usable
 from feedlake.operators.joins import prefilter
 from feedlake.operators.merge import new_rows
-from feedlake.operators.runs import tags_in, with_tags
 from feedlake.operators.vector_stages import FeatureModel, with_nearest
+from feedlake.sources.buckets import Buckets
 from feedlake.sources.scratch import cached
 from feedlake.sources.store import Store, Table, Transaction
 from feedlake.streaming.sinks import transactional_sink
 
-_PAIR = """hash string, window_start timestamp_ntz, category bigint, category_similarity double,
-    batch_tag string"""
-# Casts without their vector and vectors without their cast, tagged by the commit that took them in.
-WAITING_HALVES = Table("waiting_halves", _PAIR, by_tag=True)
-# The casts that have been counted, tagged by their window.
-CATEGORISED_CASTS = Table("categorised_casts", _PAIR, by_tag=True)
+_PAIR = "hash string, window_start timestamp_ntz, category bigint, category_similarity double"
+# Casts without their vector, and vectors without their cast.
+WAITING_HALVES = Table("waiting_halves", _PAIR)
+# The casts that have met their vector, with a null category if they were too far from all.
+CATEGORISED_CASTS = Table("categorised_casts", _PAIR)
 CATEGORY_WINDOWS = Table(
     "category_windows",
     "window_start timestamp_ntz, category bigint, num_casts bigint, total_similarity double",
 )
 
+_WAITING, _CATEGORISED = Buckets(WAITING_HALVES, "hash"), Buckets(CATEGORISED_CASTS, "hash")
+
 
 def count_categories(
     casts: DataFrame, cast_embeddings: DataFrame, model: FeatureModel, store: Store
@@ -32,14 +35,13 @@ def count_categories(
     """Count a cast in the batch that completes it, that is brings the later of it and its vector.
 
     Either half may wait any length of time and may be repeated, so the stream itself keeps no
-    state. Only unmatched halves wait, in a table. A completed cast is looked up among those counted
-    for its own window, which is all of the past that a batch has to shuffle.
+    state. Unmatched halves wait in a table, and repeats of a completed cast are dropped. Both are
+    looked up in buckets by hash, of which a batch opens only those of its own casts.
     """
-    classified = with_nearest(cast_embeddings.where(is_usable("embedding")), model, "category")
     halves = casts.select("hash", window_of("ts").alias("window_start")).unionByName(
-        classified.drop("embedding"), allowMissingColumns=True
+        cast_embeddings.where(is_usable("embedding", model.width)), allowMissingColumns=True
     )
-    return transactional_sink(halves, store, "count_categories", _apply)
+    return transactional_sink(halves, store, "count_categories", partial(_apply, model))
 
 
 def category_window_counts(store: Store) -> DataFrame:
@@ -48,24 +50,22 @@ def category_window_counts(store: Store) -> DataFrame:
     return store.read(CATEGORY_WINDOWS).select("window_start", "category", "num_casts", mean)
 
 
-def _apply(batch: DataFrame, store: Store, changes: Transaction) -> None:
-    own_tag = f"{store.version:010d}"
-    arrived = batch.withColumn("batch_tag", F.lit(own_tag))
-    halves = arrived.unionByName(prefilter(store.read(WAITING_HALVES), batch, "hash"))
+def _apply(model: FeatureModel, batch: DataFrame, store: Store, changes: Transaction) -> None:
+    hashes = batch.select("hash")
+    done, waiting = (
+        prefilter(own.holding(store, hashes), hashes, "hash") for own in (_CATEGORISED, _WAITING)
+    )
+    arrived = new_rows(done, with_nearest(batch, model, "category").drop("embedding"), "hash")
+    waiting = waiting.withColumn("waited", F.lit(True))
+    halves = waiting.unionByName(arrived, allowMissingColumns=True)
     known = (F.min(name).alias(name) for name in halves.columns if name != "hash")
     is_whole = F.isnotnull("window_start") & F.isnotnull("category_similarity")
     with cached(halves.groupBy("hash").agg(*known)) as pairs:
         completed = pairs.where(is_whole)
-        thinned = tags_in(completed)
-        left = new_rows(completed, store.read(WAITING_HALVES, thinned), "hash")
-        changes.drop_tags(WAITING_HALVES, thinned)
-        unmatched = with_tags(pairs.where(~is_whole), [own_tag])
-        changes.append(WAITING_HALVES, left.unionByName(unmatched))
-
-        by_window = completed.dropna().withColumn("batch_tag", tag_of("window_start"))
-        counted = store.read(CATEGORISED_CASTS, tags_in(by_window))
-        fresh = changes.append(CATEGORISED_CASTS, new_rows(counted, by_window, "hash"))
-    _add_to_totals(fresh, store, changes)
+        _WAITING.remove(changes, completed.where("waited").select("hash"))
+        _WAITING.append(changes, pairs.where(~is_whole & F.isnull("waited")))
+        _CATEGORISED.append(changes, completed)
+        _add_to_totals(completed.dropna(subset="category"), store, changes)
 
 
 def _add_to_totals(completed: DataFrame, store: Store, changes: Transaction) -> None:

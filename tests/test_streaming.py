@@ -148,6 +148,14 @@ def test_only_unmatched_halves_wait_and_a_repeated_pair_counts_once(store, deliv
     assert rows_of(categories.category_window_counts(store)) == [(NOON, 4, 2, 1.0)]
 
 
+def test_a_repeated_half_of_a_counted_cast_does_not_wait(store, deliver):
+    casts, embeddings = [cast("a"), cast("far")], [("a", vector(1)), ("far", vector(0, 1))]
+    deliver(StreamJobs.cast_categories, casts=casts, cast_embeddings=embeddings)
+    deliver(StreamJobs.cast_categories, casts=casts[:1], cast_embeddings=embeddings[1:])
+    assert rows_of(store.read(categories.WAITING_HALVES)) == []
+    assert rows_of(categories.category_window_counts(store)) == [(NOON, 4, 1, 1.0)]
+
+
 def test_a_batch_of_counters_opens_only_its_own_windows(store, deliver):
     casts = [cast(f"h{n}", NOON + n * HOUR, parent_url="u") for n in range(6)]
     deliver(StreamJobs.running_counters, casts=casts[1:])
