@@ -4,11 +4,13 @@ The model is a table of all pairs of channels with an author in common, weighted
 first one's authors who use the other too. A channel scores the sum of its weights from all channels
 that an author uses, plus a little for being popular. Scoring is a join, so any number of channels
 will do.
+
+An author of n channels makes n² pairs. So the *wide* authors, who use very many, are not multiplied
+out: the model keeps their channels as a list, and scoring adds their share of every weight from it.
 """
 
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,19 @@ from feedlake.functions.clock import instant
 from feedlake.learning.evaluation import report_evaluation
 from feedlake.operators.channels import with_every_channel
 from feedlake.operators.joins import lookup
-from feedlake.operators.overlap import closest_channels
+from feedlake.operators.overlap import closest_channels, jaccard
 from feedlake.operators.ranking import top_k, with_running_total
 from feedlake.session import shuffle_partitions
 from feedlake.sources.scratch import materialize
 
+WIDE_AUTHOR = 500
+
 # Channels with few authors say little about their authors' tastes.
 _PRIOR_AUTHORS = 10
 _POPULARITY_WEIGHT = 0.1
 # Decimals add up to the same sum in any order, so equal scores tie exactly.
-_WEIGHT = "decimal(13, 12)"
+_WEIGHT = "decimal(27, 18)"
+_SCORE_DIGITS = 10
 
 
 def suggest_channels(
@@ -47,19 +52,27 @@ def suggest_channels(
     return ranked.where(F.col("method") == "model").select("fid", "rank", "channel", "score")
 
 
-def fit_suggestions(uses: DataFrame, path: str) -> None:
-    """From distinct rows of `fid` and `channel`, store the `neighbours` and `popularity` tables."""
+def fit_suggestions(uses: DataFrame, path: str, wide_author: int = WIDE_AUTHOR) -> None:
+    """From distinct rows of `fid` and `channel`, store the model's tables.
 
-    def share_of_authors(shared: np.ndarray, own: int, _: np.ndarray) -> np.ndarray:
-        return shared / (own + _PRIOR_AUTHORS)
-
-    pairs = closest_channels(uses, None, share_of_authors)
-    weight = F.col("closeness").cast(_WEIGHT).alias("weight")
-    pairs.select("channel", "other_channel", weight).write.parquet(f"{path}/neighbours")
+    They are `popularity`, the `neighbours` by authors of up to `wide_author` channels, and the
+    `wide_uses` of the others. That number affects the size of the model, and no score.
+    """
+    spark, uses = uses.sparkSession, uses.select("fid", "channel")
     sizes = uses.groupBy("channel").count()
     places = with_running_total(sizes, "place", F.lit(1), [F.desc("count"), "channel"])
     prior = _POPULARITY_WEIGHT * F.col("count") / places.agg(F.max("count")).first()[0]
-    places.select("channel", "place", prior.alias("prior")).write.parquet(f"{path}/popularity")
+    unit = (1 / (F.col("count") + _PRIOR_AUTHORS)).cast("decimal(18, 18)").alias("per_author")
+    popularity = places.select("channel", "place", prior.alias("prior"), unit)
+    popularity.write.parquet(f"{path}/popularity")
+
+    wide = materialize(uses.groupBy("fid").count().where(F.col("count") > wide_author), "wide")
+    lookup(uses, wide, "fid", "left_semi").write.parquet(f"{path}/wide_uses")
+    pairs = closest_channels(lookup(uses, wide, "fid", "left_anti"), None, jaccard)
+    weighed = lookup(pairs, spark.read.parquet(f"{path}/popularity"), "channel")
+    weight = (F.col("num_shared").cast("decimal(12)") * F.col("per_author")).cast(_WEIGHT)
+    neighbours = weighed.select("channel", "other_channel", weight.alias("weight"))
+    neighbours.write.parquet(f"{path}/neighbours")
 
 
 def rank_channels(uses: DataFrame, path: str, k: int) -> DataFrame:
@@ -95,8 +108,53 @@ def _rank_for_sets(sets: DataFrame, path: str, k: int) -> DataFrame:
     places = sets.select("set_id", place)
     popular = lookup(places, popularity, "place").selectExpr("set_id", "channel", "0", "false")
     own = members.selectExpr("set_id", "channel", "0 AS weight", "true AS used")
-    offers = own.union(related).union(popular).groupBy("set_id", "channel")
-    totals = offers.agg(F.sum("weight").alias("weight"), F.bool_or("used").alias("used"))
-    scores = "stack(2, 'model', weight + prior, 'popularity', prior) AS (method, score)"
-    scored = lookup(totals.where("NOT used"), popularity, "channel").selectExpr("*", scores)
+    offers = own.union(related).union(popular)
+    wide_uses = spark.read.parquet(f"{path}/wide_uses")
+    if has_wide := not wide_uses.isEmpty():
+        circles = _circles(wide_uses, popularity)
+        shares = _circle_shares(members, wide_uses, circles)
+        offers = offers.union(_circle_leaders(sets.join(shares, "set_id"), circles, k))
+    totals = offers.groupBy("set_id", "channel").agg(
+        F.sum("weight").cast(_WEIGHT).alias("weight"), F.bool_or("used").alias("used")
+    )
+    unused = totals.where("NOT used")
+    if has_wide:
+        placed = lookup(unused, circles.select("channel", "circle"), "channel", "left")
+        shared = placed.join(shares, ["set_id", "circle"], "left")
+        unused = shared.withColumn("weight", F.expr("weight + nvl(share, 0)"))
+    model = f"round(weight, {_SCORE_DIGITS}) + prior"
+    scores = f"stack(2, 'model', {model}, 'popularity', prior) AS (method, score)"
+    scored = lookup(unused, popularity, "channel").selectExpr("*", scores)
     return top_k(scored, ["set_id", "method"], [F.desc("score"), "channel"], k)
+
+
+def _circles(wide_uses: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each `channel` of a wide author with its `circle`: those of just the same wide authors.
+
+    `seat` numbers the channels circle by circle, the most popular of each first.
+    """
+    circle = F.sha2(F.sort_array(F.collect_list("fid")).cast("string"), 256).alias("circle")
+    named = wide_uses.groupBy("channel").agg(circle).join(popularity, "channel")
+    seated = with_running_total(named, "seat", F.lit(1), ["circle", "place"])
+    return materialize(seated.select("channel", "circle", "seat", "per_author"), "circles")
+
+
+def _circle_shares(members: DataFrame, wide_uses: DataFrame, circles: DataFrame) -> DataFrame:
+    """Per `set_id` and `circle`, the `share` that wide authors add to each of its channels."""
+    theirs = materialize(wide_uses.join(circles, "channel"), "wide-uses")
+    met = lookup(members, theirs, "channel").groupBy("set_id", "fid")
+    affinities = met.agg(F.sum("per_author").cast(_WEIGHT).alias("affinity"))
+    reached = lookup(affinities, theirs.select("fid", "circle").distinct(), "fid")
+    shares = reached.groupBy("set_id", "circle").agg(F.sum("affinity").cast(_WEIGHT).alias("share"))
+    return materialize(shares, "circle-shares")
+
+
+def _circle_leaders(reached: DataFrame, circles: DataFrame, k: int) -> DataFrame:
+    """Offers of the most popular channels of each circle that a set reaches.
+
+    All of a circle get the same share, so no other of them could win by that share alone.
+    """
+    rows = circles.groupBy("circle").agg(F.min("seat").alias("first"), F.max("seat").alias("last"))
+    seats = f"explode(sequence(first, least(last, first + size(channels) + {k} - 1))) AS seat"
+    leaders = lookup(lookup(reached, rows, "circle").selectExpr("set_id", seats), circles, "seat")
+    return leaders.selectExpr("set_id", "channel", "0", "false")

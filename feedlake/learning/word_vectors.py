@@ -9,6 +9,10 @@ The leading directions of either table are found by subspace iteration (Halko, M
 matrix, as wide as the vectors, leaves the cluster.
 """
 
+import itertools
+import logging
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,25 +25,35 @@ from feedlake.operators.joins import lookup, repeated_join, salted_join
 from feedlake.operators.ranking import once
 from feedlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 CAST_DIMENSIONS = 48
 CHANNEL_DIMENSIONS = 16
+# The directions have converged once a pass changes their summed strength by less than this share.
+TOLERANCE = 0.02
 
 # Added to every word's count, so that chance meetings of rare words do not stand out.
 _PRIOR_COUNT = 5
-_PASSES = 4
+_MAX_PASSES = 200
 # A direction weaker than this is rounding error.
 _MIN_STRENGTH = 1e-6
 
 
-def fit_word_vectors(casts: DataFrame, path: str) -> None:
-    """Learn from all casts and store a `vector` for the hash of every `word` in them."""
+def fit_word_vectors(
+    casts: DataFrame, path: str, tolerance: float = TOLERANCE, max_passes: int = _MAX_PASSES
+) -> None:
+    """Learn from all casts and store a `vector` for the hash of every `word` in them.
+
+    Passes go on until they are within the `tolerance`; if `max_passes` are not, the job fails.
+    """
+    analyse = partial(_analyse, tolerance=tolerance, max_passes=max_passes)
     bags = once(casts, "hash", "root_parent_url", _words())
     uses = bags.select(F.xxhash64("hash").alias("bag"), "root_parent_url", F.explode("words"))
     uses = materialize(uses.withColumnRenamed("col", "word"), "word-uses")
     in_casts = uses.select("bag", "word", F.lit(1).alias("count"))
     in_channels = uses.dropna().groupBy(F.col("root_parent_url").alias("bag"), "word").count()
-    by_cast = _analyse(in_casts, CAST_DIMENSIONS, emphasis=0)
-    by_channel = _analyse(materialize(in_channels, "word-counts"), CHANNEL_DIMENSIONS, emphasis=0.5)
+    by_cast = analyse(in_casts, CAST_DIMENSIONS, emphasis=0)
+    by_channel = analyse(materialize(in_channels, "word-counts"), CHANNEL_DIMENSIONS, emphasis=0.5)
     both = by_cast.join(by_channel.toDF("word", "by_channel"), "word", "left")
     by_channel = F.coalesce("by_channel", F.array_repeat(F.lit(0.0), CHANNEL_DIMENSIONS))
     vector = F.concat("vector", by_channel).cast("array<float>")
@@ -71,7 +85,9 @@ def _vector_sum(width: int, weight: str = "weight") -> Column:
     return F.expr(f"array({sums})").alias("vector")
 
 
-def _analyse(counts: DataFrame, width: int, emphasis: float) -> DataFrame:
+def _analyse(
+    counts: DataFrame, width: int, emphasis: float, tolerance: float, max_passes: int
+) -> DataFrame:
     """Each `word` with its `vector` in the leading directions of a table of `bag`, `word`, `count`.
 
     A direction is scaled by its strength to the power of `emphasis`.
@@ -81,13 +97,19 @@ def _analyse(counts: DataFrame, width: int, emphasis: float) -> DataFrame:
     spread = words.selectExpr("*", f"array({start}) AS vector")
     to_basis, overlap, strengths = _orthonormaliser(spread, width)
     with repeated_join(entries, "word") as by_word, repeated_join(entries, "bag") as by_bag:
-        for _ in range(_PASSES):
+        for passes in itertools.count(1):
+            before = strengths.sum() if passes > 1 else 0
             bags = by_word(spread.select("word", "vector")).groupBy("bag").agg(_vector_sum(width))
             product = by_bag(bags).groupBy("word").agg(_vector_sum(width)).join(words, "word")
             # The strongest direction of all says only how common a word is, and is taken out.
             deflated = _times(np.vstack([to_basis, -overlap @ to_basis]), _with_commonness())
             spread = materialize(product.withColumn("vector", deflated), "word-vectors")
             to_basis, overlap, strengths = _orthonormaliser(spread, width)
+            if abs(strengths.sum() - before) <= tolerance * strengths.sum() + _MIN_STRENGTH:
+                break
+            if passes == max_passes:
+                raise RuntimeError(f"the word vectors have not converged in {max_passes} passes")
+    log.info("%d directions converged in %d passes", width, passes)
     scaled = F.transform("vector", lambda value: value * F.col("scale"))
     return spread.select("word", _times(to_basis * strengths**emphasis, scaled).alias("vector"))
 

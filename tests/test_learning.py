@@ -251,6 +251,37 @@ def test_five_thousand_channels_and_an_author_who_uses_nearly_all(spark, tmp_pat
     ranked = rows_of(rank_channels(uses, str(tmp_path), 5).where("method = 'model'"))
     assert Counter(row[0] for row in ranked) == dict.fromkeys(used, 5) | {0: 3}
     assert not any(row[2] in used[row[0]] for row in ranked)
+    stored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("neighbours", "wide_uses"))
+    assert sum(table.count() for table in stored) < 12 * len(used) + len(names)
+
+
+def test_authors_kept_factored_count_exactly_as_the_others_do(spark, tmp_path):
+    random = np.random.default_rng(5)
+    sizes = [*random.integers(1, 6, 60), 12, 20, 30, 45]
+    used = {fid: {f"c{int(60 * x**2)}" for x in random.random(n)} for fid, n in enumerate(sizes)}
+    authors = {c: {fid for fid in used if c in used[fid]} for c in set().union(*used.values())}
+    most = max(map(len, authors.values()))
+
+    def score(own, other):
+        shares = (len(authors[c] & authors[other]) / (len(authors[c]) + 10) for c in own)
+        return round(sum(shares) + 0.1 * len(authors[other]) / most, 9)
+
+    fit_suggestions(uses := uses_frame(spark, used), str(tmp_path), wide_author=5)
+    ranked = rank_channels(uses, str(tmp_path), 5).where("method = 'model'")
+    assert rows_of(ranked, "fid", "rank", "channel", "score") == [
+        (fid, rank, channel, pytest.approx(-loss))
+        for fid, own in used.items()
+        for rank, (loss, channel) in enumerate(
+            sorted((-score(own, other), other) for other in authors.keys() - own)[:5], 1
+        )
+    ]
+
+
+def test_word_vectors_that_have_not_converged_are_not_stored(spark, tmp_path):
+    texts = [cast(f"h{n}", text=f"w{n} w{n * n % 97} w{n % 7}") for n in range(200)]
+    with pytest.raises(RuntimeError, match="not converged in 2 passes"):
+        word_vectors.fit_word_vectors(frame(spark, "casts", texts), f"{tmp_path}/m", 1e-9, 2)
+    assert not (tmp_path / "m").exists()
 
 
 def test_the_forecast_on_a_later_day(spark, sample_folder):
