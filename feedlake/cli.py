@@ -3,21 +3,23 @@
 import argparse
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from feedlake.operators.profiling import PROFILES_PER_RUN
+from feedlake.plans import compaction
 from feedlake.plans.bot_job import run_bot_job
 from feedlake.plans.casts_job import CastsJob
 from feedlake.plans.database_sync import push_store
-from feedlake.plans.features import publish_feature_files, worker_files
+from feedlake.plans.erasure import erase_users
 from feedlake.plans.landing import MIN_ROWS
-from feedlake.plans.tables import PUBLISHED_FEATURES
-from feedlake.plans.trending import response_files
+from feedlake.plans.publishing import publish_feature_files, unpublished, worker_files
+from feedlake.plans.trending import audit_schemas, response_files
 from feedlake.queries.registry import QUERIES
 from feedlake.session import build_session
 from feedlake.sources.database import Database
+from feedlake.sources.raw_responses import RawResponses
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
 from feedlake.streaming.inbox import Inbox
@@ -28,6 +30,7 @@ Command = Callable[[SparkSession, argparse.Namespace], bool]
 _FOLDERS = {
     "warehouse": "folder with the input tables",
     "inbox": "folder in which files arrive, with a subfolder per table",
+    "raw": "folder of responses as they were sent, in batch_tag=<tag>/provider=<name>/<id>.json",
     "store": "folder in which the job keeps its tables and files",
 }
 
@@ -56,15 +59,46 @@ def bot_hourly(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Ingest the trending feeds, then open profiles for the most active new authors."""
     warehouse, store = Warehouse(spark, options.warehouse), Store(spark, options.store)
     landed = response_files(spark, store.root).read(options.tags) if options.landed else None
-    run_bot_job(warehouse, store, options.tags, options.profiles, landed)
+    responses = RawResponses(spark, options.raw).read(options.tags) if options.raw else landed
+    run_bot_job(warehouse, store, options.tags, options.profiles, responses)
+    return True
+
+
+def audit_feeds(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """List the fields and types that the providers deliver, the most recently appeared first."""
+    responses = RawResponses(spark, options.raw).read(options.tags)
+    schemas = audit_schemas(Store(spark, options.store), responses)
+    schemas.orderBy("first_tag", ascending=False).show(truncate=False)
     return True
 
 
 def publish_features(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Validate the worker's CSV files under <store>/worker_features and publish the good ones."""
     store = Store(spark, options.store)
-    publish_feature_files(store, worker_files(spark, store.root).read(options.tags))
-    return not store.pending(PUBLISHED_FEATURES.name, options.tags)
+    paths = worker_files(spark, store.root).paths(options.tags)
+    publish_feature_files(store, paths, options.feature_table)
+    return not unpublished(store, options.tags, options.feature_table)
+
+
+def load_casts(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Append the casts received in some past hours to the store's own table of casts by day."""
+    casts = Warehouse(spark, options.warehouse).raw("casts")
+    compaction.append_loads(Store(spark, options.store), casts, options.tags)
+    return True
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge the small files of the store's casts, and print the folders that can then go."""
+    store, target_bytes = Store(spark, options.store), options.target_mib * 2**20
+    _print_lines(compaction.compact_days(store, options.before, target_bytes))
+    return True
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Erase users from the store. Fails, and prints the folders, while old versions remain."""
+    erasure = erase_users(Store(spark, options.store), spark.read.parquet(options.users))
+    _print_lines(erasure.leftovers)
+    return not erasure.leftovers
 
 
 def sync_database(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -111,14 +145,24 @@ def _parser() -> argparse.ArgumentParser:
     many.add_argument("--end", type=_utc_time, help="windows must start before this")
     for command in (one, many):
         command.add_argument("--min-rows", type=int, default=MIN_ROWS, help="smallest valid window")
+        command.add_argument("--event-index", action="store_true", help="keep engagement sorted")
+    publish = add(publish_features, "store")
+    publish.add_argument("--tags", nargs="+", required=True)
+    for command in (one, many, publish):
         command.add_argument("--feature-table", help="catalog table to append the features to")
 
     hourly = add(bot_hourly, "warehouse", "store")
-    hourly.add_argument("--tags", nargs="+", help="runs as yyyy-MM-dd-HH; by default all")
+    audit, load = add(audit_feeds, "raw", "store"), add(load_casts, "warehouse", "store")
+    for command in (hourly, audit, load):
+        command.add_argument("--tags", nargs="+", help="hours as yyyy-MM-dd-HH; by default all")
     hourly.add_argument("--profiles", type=int, default=PROFILES_PER_RUN, help="authors per run")
     hourly.add_argument("--landed", action="store_true", help="read feeds from <store>/responses")
+    hourly.add_argument("--raw", help=_FOLDERS["raw"])
 
-    add(publish_features, "store").add_argument("--tags", nargs="+", required=True)
+    merge = add(compact, "store")
+    merge.add_argument("--before", required=True, type=date.fromisoformat, help="first day left")
+    merge.add_argument("--target-mib", type=int, default=compaction.TARGET_BYTES // 2**20)
+    add(erase, "store").add_argument("--users", required=True, help="Parquet table with their fid")
     add(sync_database, "store").add_argument("--jdbc-url", required=True)
 
     live = add(stream, "warehouse", "inbox", "store")
@@ -141,7 +185,13 @@ def _choose_by_name(command: argparse.ArgumentParser, choices: Mapping[str, Call
 
 def _casts_job(spark: SparkSession, options: argparse.Namespace) -> CastsJob:
     warehouse, store = Warehouse(spark, options.warehouse), Store(spark, options.store)
-    return CastsJob(warehouse, store, options.min_rows, feature_table=options.feature_table)
+    choices = {"feature_table": options.feature_table, "event_index": options.event_index}
+    return CastsJob(warehouse, store, options.min_rows, **choices)
+
+
+def _print_lines(lines: Sequence[str]) -> None:
+    for line in lines:
+        print(line)
 
 
 def _utc_time(text: str) -> datetime:

@@ -15,6 +15,8 @@ from feedlake.operators.ranking import once
 from feedlake.operators.runs import Run, assign_runs
 
 COUNT_COLUMNS = {"reply": "num_replies", "like": "num_likes", "recast": "num_recasts"}
+# A run measures the casts of the two hours that lie this long before its own.
+MEASURING_LAG = ENGAGEMENT_WAIT + WINDOW
 
 
 def reaction_events(reactions: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def matured_engagement(casts: DataFrame, reactions: DataFrame) -> DataFrame:
 
 def casts_due(casts: DataFrame, authors: DataFrame, runs: Iterable[Run]) -> DataFrame:
     """`batch_tag` and `hash` of the authors' casts that are 72 to 74 hours old at each run."""
-    aged = assign_runs(casts, runs, lag=ENGAGEMENT_WAIT + WINDOW)
+    aged = assign_runs(casts, runs, lag=MEASURING_LAG)
     theirs = lookup(aged, authors.select("fid").distinct(), "fid", "left_semi")
     return theirs.select("batch_tag", "hash").distinct()
 

@@ -22,19 +22,20 @@ def check_rows(feature_rows: DataFrame) -> DataFrame:
     return feature_rows.withColumns(flags).withColumn("is_bad", is_bad)
 
 
-def validate_files(checked_rows: DataFrame) -> DataFrame:
-    """Per file, the faults that `check_rows` found. One bad row makes a file invalid."""
+def validate_files(checked_rows: DataFrame, *others: Column) -> DataFrame:
+    """Per file, the faults that `check_rows` found and `others`. One bad row makes it invalid."""
     flags = ("bad_fid", "cut_fid", "bad_category", "bad_topic")
     return checked_rows.groupBy("batch_tag").agg(
         F.count("*").alias("num_rows"),
         *(F.count_if(flag).alias(flag) for flag in flags),
         F.min(F.when(F.col("is_bad"), F.col("row_id"))).alias("first_bad_row_id"),
         (~F.bool_or("is_bad")).alias("valid"),
+        *others,
     )
 
 
-def coerce_rows(feature_rows: DataFrame) -> DataFrame:
-    """The rows with typed cells; what is missing or cannot be converted becomes null."""
+def coerce_rows(feature_rows: DataFrame, *others: Column) -> DataFrame:
+    """The usual cells typed, and `others`; what is missing or cannot be converted becomes null."""
     return feature_rows.select(
         "row_id",
         "batch_tag",
@@ -43,6 +44,7 @@ def coerce_rows(feature_rows: DataFrame) -> DataFrame:
         non_empty("lang").alias("lang"),
         whole_number("category").alias("category"),
         whole_number("topic").alias("topic"),
+        *others,
     )
 
 

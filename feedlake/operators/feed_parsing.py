@@ -86,25 +86,26 @@ _CLOCK_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?
 _TS = f"try_cast(regexp_extract(string(_cast.timestamp), r'{_CLOCK_TIME}') AS timestamp_ntz)"
 
 _RESPONSE_COLUMNS = ("response_id", "provider", "batch_tag", "fetched_at")
+_IS_JSON = "try_variant_get(_json, '$[1]', 'bigint') <=> xxhash64(body)"
+
+
+def with_json(responses: DataFrame) -> DataFrame:
+    """Add `json`, the body as a variant; null unless the body is exactly one JSON value."""
+    json = f"if({_IS_JSON}, variant_get(_json, '$[0]'), NULL) AS json"
+    return _wrapped(responses).selectExpr("* EXCEPT (_json)", json)
 
 
 def classify_bodies(responses: DataFrame) -> DataFrame:
     """Add `records`, the elements of a body's `casts` array, and the body's `status`.
 
     A body is 'bad' if it is not JSON or its `casts` is no array, 'ok' if it has records, and
-    'empty' otherwise, as is any JSON without `casts`. A repeated key is still JSON, and its last
-    value counts; Spark has only a session setting for that, which this turns on.
+    'empty' otherwise, as is any JSON without `casts`.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first JSON value. Inside an array, text after it is an error too.
-    # The array ends with the body's own hash, so no body can close it early and pass for whole.
-    parsed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
-    wrapped = responses.selectExpr("*", f"{parsed} AS _json")
-    listed = wrapped.selectExpr(
+    listed = _wrapped(responses).selectExpr(
         "*", "try_variant_get(_json, '$[0].casts', 'array<variant>') AS records"
     )
-    status = """
-        CASE WHEN NOT try_variant_get(_json, '$[1]', 'bigint') <=> xxhash64(body) THEN 'bad'
+    status = f"""
+        CASE WHEN NOT {_IS_JSON} THEN 'bad'
              WHEN records IS NOT NULL THEN if(size(records) > 0, 'ok', 'empty')
              WHEN variant_get(_json, '$[0].casts') IS NOT NULL THEN 'bad'
              ELSE 'empty' END AS status"""
@@ -140,6 +141,19 @@ def deal_out(responses: DataFrame) -> DataFrame:
     return responses.repartition(_cores(responses), "response_id")
 
 
+def _wrapped(responses: DataFrame) -> DataFrame:
+    """Add `_json`, an array that starts with the parsed body if `_IS_JSON` holds.
+
+    A repeated key is still JSON, and its last value counts; Spark has only a session setting for
+    that, which this turns on.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first JSON value. Inside an array, text after it is an error too.
+    # The array ends with the body's own hash, so no body can close it early and pass for whole.
+    parsed = "try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']'))"
+    return responses.selectExpr("*", f"{parsed} AS _json")
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import HOUR, hour_number, instant
+from feedlake.operators.joins import lookup, prefilter
 from feedlake.operators.ranking import MAX_PARTIAL_K, once, top_k
 from feedlake.operators.runs import Run
 
@@ -18,14 +19,34 @@ RUN_DELAY = timedelta(minutes=30)
 _MAX_SPAN = timedelta(days=7)
 
 
-def most_active(casts: DataFrame, excluded: DataFrame, n: int = PROFILES_PER_RUN) -> DataFrame:
-    """The `n` authors with the most casts whose `fid` is not excluded; ties go to the lowest."""
-    activity = once(casts, "hash", "fid", "ts").groupBy("fid").agg(
+def author_activity(casts: DataFrame) -> DataFrame:
+    """Per `fid`, its distinct casts as `num_casts` and the latest of their times as `last_ts`."""
+    return once(casts, "hash", "fid", "ts").groupBy("fid").agg(
         F.count("*").alias("num_casts"), F.max("ts").alias("last_ts")
     )
-    eligible = activity.join(excluded.select("fid").distinct(), "fid", "left_anti")
-    order = [F.desc("num_casts"), "fid"]
-    ranked = top_k(eligible.orderBy(*order).limit(n), [], order, n)
+
+
+def add_activity(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The `author_activity` of two sets of casts together, which have no cast in common."""
+    return one.unionByName(other).groupBy("fid").agg(
+        F.sum("num_casts").alias("num_casts"), F.max("last_ts").alias("last_ts")
+    )
+
+
+def most_active(
+    casts: DataFrame,
+    excluded: DataFrame,
+    n: int = PROFILES_PER_RUN,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """The `n` authors with the most casts whose `fid` is not excluded; ties go to the lowest.
+
+    `earlier` is the `author_activity` of further casts, which have been counted already.
+    """
+    activity = author_activity(casts)
+    if earlier is not None:
+        activity = add_activity(activity, _contenders(earlier, casts, excluded, n))
+    ranked = top_k(_leaders(activity, excluded, n), [], [F.desc("num_casts"), "fid"], n)
     return ranked.select("fid", "rank", "num_casts", "last_ts")
 
 
@@ -43,7 +64,11 @@ def stretches(runs: Iterable[Run], n: int = PROFILES_PER_RUN) -> Iterator[list[R
 
 
 def choose_per_run(
-    casts: DataFrame, excluded: DataFrame, runs: list[Run], n: int = PROFILES_PER_RUN
+    casts: DataFrame,
+    excluded: DataFrame,
+    runs: list[Run],
+    n: int = PROFILES_PER_RUN,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """What `most_active` would choose run after run, each run seeing only the casts before it.
 
@@ -51,7 +76,7 @@ def choose_per_run(
     together take only k = n * len(runs) authors. Counts never fall, so an author who is not among
     the best k in the hour of their latest cast can never be chosen on that count. Spark narrows all
     authors down to that shortlist, at most k per hour whatever the size of the data, and only the
-    shortlist is walked in order.
+    shortlist is walked in order. What `earlier` counts must lie before the first run.
     """
     first, last = runs[0].hour, runs[-1].hour
     if last - first >= _MAX_SPAN:
@@ -63,7 +88,11 @@ def choose_per_run(
     slot = F.greatest(first_seen, F.lit(0)).alias("slot")
     seen = casts.where(F.col("ts") < instant(last + RUN_DELAY))
     added = seen.groupBy("fid", slot).agg(F.count_distinct("hash").alias("added"))
-    eligible = added.join(excluded.select("fid").distinct(), "fid", "left_anti")
+    if earlier is not None:
+        carried = _contenders(earlier, seen, excluded, n * len(runs))
+        added = added.union(carried.selectExpr("fid", "0", "num_casts"))
+        added = added.groupBy("fid", "slot").agg(F.sum("added").alias("added"))
+    eligible = added.join(excluded.select("fid"), "fid", "left_anti")
     so_far = F.sum("added").over(Window.partitionBy("fid").orderBy("slot"))
     counts = eligible.select("slot", "fid", so_far.alias("num_casts"))
     shortlist = top_k(counts, ["slot"], [F.desc("num_casts"), "fid"], n * len(runs))
@@ -75,6 +104,19 @@ def choose_per_run(
     return shortlist.groupBy().applyInPandas(walk, schema)
 
 
+def _leaders(activity: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    eligible = lookup(activity, excluded.select("fid"), "fid", "left_anti")
+    return eligible.orderBy(F.desc("num_casts"), "fid").limit(k)
+
+
+def _contenders(earlier: DataFrame, casts: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """The few rows of `earlier` that can matter to the best `k`, found without shuffling the rest.
+
+    An author who is not among the best `k` so far can only get there by one of the new `casts`.
+    """
+    return _leaders(earlier, excluded, k).unionByName(prefilter(earlier, casts, "fid")).distinct()
+
+
 def _take_turns(shortlist: pd.DataFrame, tag_by_slot: dict[int, str], n: int) -> pd.DataFrame:
     updates = {slot: zip(rows.fid, rows.num_casts) for slot, rows in shortlist.groupby("slot")}
     waiting, taken, choices = {}, set(), []

@@ -68,12 +68,18 @@ def runs_frame(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
     return _calendar(spark, "started_at", {run.tag: run.started_at for run in runs}.items())
 
 
+def covered_hours(runs: Iterable[Run], lag: timedelta = timedelta(0)) -> set[datetime]:
+    """The start of every hour that one of the runs covers; see `assign_runs`."""
+    return {run.hour - lag + n * HOUR for run in runs for n in range(WINDOW_HOURS)}
+
+
 def assign_runs(rows: DataFrame, runs: Iterable[Run], lag: timedelta = timedelta(0)) -> DataFrame:
     """Pair each row with the `batch_tag` of every run whose two hours hold its `ts`.
 
     A run at hour H covers [H - lag, H - lag + 2h). Runs may overlap; uncovered rows drop out.
+    To read only the days concerned, give `Warehouse.days_of` the `covered_hours`.
     """
-    covered = {(run.tag, run.hour - lag + n * HOUR) for run in runs for n in range(WINDOW_HOURS)}
+    covered = {(run.tag, hour) for run in runs for hour in covered_hours([run], lag)}
     if covered:
         # The join implies these bounds, but only a plain comparison reaches the scan.
         hours = [hour for _, hour in covered]

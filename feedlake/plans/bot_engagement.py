@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.engagement import all_events, casts_due, engagement_at_run
+from feedlake.operators.engagement import casts_due, engagement_at_run
 from feedlake.operators.merge import overwrite
 from feedlake.operators.ranking import first_per_key
 from feedlake.operators.runs import Run, tags_of
+from feedlake.plans.event_index import events_aimed_at
 from feedlake.plans.progress import pending_runs
 from feedlake.plans.tables import BOT_CASTS, BOT_ENGAGEMENT
 from feedlake.sources.scratch import cached
@@ -14,19 +15,25 @@ from feedlake.sources.store import Store
 
 
 def refresh_bot_engagement(
-    store: Store, casts: DataFrame, reactions: DataFrame, runs: list[Run]
+    store: Store,
+    casts: DataFrame,
+    reactions: DataFrame,
+    runs: list[Run],
+    aged: DataFrame | None = None,
 ) -> None:
     """Measure the bot casts due at each run, log the figures and put them in the bot's table.
 
     Where runs overlap the latest wins, even if it was applied first. Runs with nothing to measure
-    succeed and leave the table untouched.
+    succeed and leave the table untouched. The store's event index is used as far as it goes. `aged`
+    may give a part of `casts` that has all those of the hours measured, such as their days.
     """
     if not (runs := pending_runs(store, BOT_ENGAGEMENT.name, runs)):
         return
     bot_casts = store.read(BOT_CASTS)
-    with cached(casts_due(casts, bot_casts, runs)) as due, store.transaction() as changes:
+    due = casts_due(casts if aged is None else aged, bot_casts, runs)
+    with cached(due), store.transaction() as changes:
         if not due.isEmpty():
-            measured = engagement_at_run(due, all_events(casts, reactions), runs)
+            measured = engagement_at_run(due, events_aimed_at(store, casts, reactions, due), runs)
             measured = changes.append(BOT_ENGAGEMENT, measured)
             by_later_runs = store.read(BOT_ENGAGEMENT).where(F.col("batch_tag") > runs[0].tag)
             latest = first_per_key(measured.union(by_later_runs), ["hash"], [F.desc("batch_tag")])

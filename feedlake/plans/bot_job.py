@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.clock import hour_of_tag
 from feedlake.operators.profiling import PROFILES_PER_RUN, RUN_DELAY, choose_per_run, stretches
 from feedlake.operators.runs import Run, tags_in, tags_of
+from feedlake.plans.author_totals import count_arrivals, totals_and_rest
 from feedlake.plans.progress import follow
 from feedlake.plans.tables import PROFILE_CHOICES, PROFILES, TRENDING_CASTS
 from feedlake.plans.trending import ingest_trending, seed_trending
@@ -25,7 +26,8 @@ def run_bot_job(
     """Process the given runs in order, by default all that have feed responses.
 
     Finished runs are skipped, so a restart chooses nobody extra. `responses` stand in for the
-    warehouse's own, for instance those landed as files.
+    warehouse's own, for instance those landed as files. Authors' totals are kept in the store, so a
+    run counts only the casts that have arrived since the one before.
     """
     casts, bots = warehouse.tables("casts", "bot_casts")
     if responses is None:
@@ -36,10 +38,12 @@ def run_bot_job(
     for runs in stretches(map(Run, pending), profiles_per_run):
         ingest_trending(store, responses, tags_of(runs))
         excluded = store.read(PROFILES).select("fid").union(bots.select("fid"))
+        totals, rest = totals_and_rest(store, casts, as_of=runs[0].hour + RUN_DELAY)
         with store.transaction() as changes:
-            chosen = choose_per_run(casts, excluded, runs, profiles_per_run)
+            chosen = choose_per_run(rest, excluded, runs, profiles_per_run, totals)
             chosen = changes.append(PROFILE_CHOICES, chosen)
             changes.append(PROFILES, _blank_profiles(chosen))
+            count_arrivals(changes, casts, until=runs[-1].hour + RUN_DELAY)
             changes.finish(PROFILE_CHOICES.name, tags_of(runs))
 
 

@@ -9,12 +9,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.clock import WINDOW, instant, tag_of, window_of
+from feedlake.functions.clock import HOUR, WINDOW, instant, tag_of, window_of
 from feedlake.operators.channels import channel_activity
+from feedlake.operators.engagement import MEASURING_LAG
 from feedlake.operators.feature_files import category_activity
 from feedlake.operators.joins import prefilter
 from feedlake.operators.labels import label_casts
-from feedlake.operators.runs import Run, assign_runs, runs_frame, tags_in, tags_of, with_tags
+from feedlake.operators.runs import (
+    Run,
+    assign_runs,
+    covered_hours,
+    runs_frame,
+    tags_in,
+    tags_of,
+    with_tags,
+)
 from feedlake.operators.text_stages import Stage, with_language
 from feedlake.operators.vector_stages import (
     FeatureModel,
@@ -24,6 +33,7 @@ from feedlake.operators.vector_stages import (
 from feedlake.plans import landing
 from feedlake.plans.bot_engagement import refresh_bot_engagement
 from feedlake.plans.counters import apply_counts
+from feedlake.plans.event_index import index_events
 from feedlake.plans.features import label_files
 from feedlake.plans.progress import follow, pending_runs
 from feedlake.plans.tables import (
@@ -53,7 +63,12 @@ class CastsJob:
 
     `embedder`, `text_stages` and `label_rules` are where a caller's own models and labels plug in.
     The embedder adds the `embedding` that decides scores, category and topic; without one, that of
-    the warehouse does. With a `feature_table`, each run is also appended to that catalog table.
+    the warehouse does. It may have any width, which must be that of the `model`, by default the
+    warehouse's. A `scorer` takes the place of that model's linear scores.
+
+    With a `feature_table`, each run is also appended to that catalog table, which gains the columns
+    of any new stage. `event_index` keeps a sorted copy of all engagement in the store, so that a
+    run looks up that of the bot's casts instead of scanning for it; the first run builds it.
     """
 
     warehouse: Warehouse
@@ -63,6 +78,9 @@ class CastsJob:
     label_rules: Mapping[str, Column] | None = None
     embedder: Stage | None = None
     feature_table: str | None = None
+    model: FeatureModel | None = None
+    scorer: Stage | None = None
+    event_index: bool = False
 
     def __post_init__(self) -> None:
         if self.min_rows < 1:
@@ -75,6 +93,9 @@ class CastsJob:
     def backfill(self, start: datetime | None = None, end: datetime | None = None) -> list[Run]:
         """Process every window with casts that starts in [start, end), by default all."""
         casts = self.warehouse.table("casts")
+        if start and end:
+            hours = (start + n * HOUR for n in range((end + WINDOW - start) // HOUR + 2))
+            casts = self.warehouse.days_of("casts", hours)
         ts, window = F.col("ts"), window_of("ts")
         # The bounds on `ts` follow from those on the window, and reach the scan.
         if start:
@@ -93,7 +114,7 @@ class CastsJob:
         if runs := self.land(runs):
             self.publish(runs)
             apply_counts(self.store, runs, channel=self._by_channel, category=self.by_category)
-            refresh_bot_engagement(self.store, *self.warehouse.tables("casts", "reactions"), runs)
+            self._refresh_engagement(runs)
             self._once("labels", runs, self._label)
         return runs
 
@@ -104,7 +125,7 @@ class CastsJob:
         leaves out the casts that had not been received when their run started.
         """
         if due := pending_runs(self.store, LANDED_CASTS.name, runs):
-            extract = assign_runs(self.warehouse.table("casts"), due)
+            extract = assign_runs(self.warehouse.days_of("casts", covered_hours(due)), due)
             if as_of_start:
                 starts = F.broadcast(runs_frame(self.store.spark, due))
                 extract = extract.join(starts, "batch_tag").where("received_at < started_at")
@@ -178,7 +199,7 @@ class CastsJob:
 
     def _enrich(self, runs: list[Run]) -> None:
         landed = self.store.read(LANDED_CASTS, tags_of(runs))
-        model = FeatureModel.load(self.warehouse.table("model_vectors"))
+        model = self.model or FeatureModel.load(self.warehouse.table("model_vectors"))
         # A cast is enriched once, also where two runs overlap and both have landed it.
         cells = (F.first(name).alias(name) for name in landed.drop("hash", "batch_tag").columns)
         casts = landed.groupBy("hash").agg(*cells, F.collect_set("batch_tag").alias("batch_tag"))
@@ -189,6 +210,8 @@ class CastsJob:
         else:
             embeddings = prefilter(self.warehouse.table("cast_embeddings"), landed, "hash")
             enriched = with_vector_features(casts, embeddings, model)
+        if self.scorer:
+            enriched = self.scorer(enriched)
         no_author = F.raise_error(F.concat(F.lit("no fid in cast "), "hash"))
         validated = enriched.withColumn("fid", F.coalesce("fid", no_author))
         self.features().replace(validated.withColumn("batch_tag", F.explode("batch_tag")))
@@ -201,6 +224,13 @@ class CastsJob:
         landed = self.store.read(LANDED_CASTS, tags_of(runs))
         return channel_activity(landed, self.warehouse.table("channels"), "batch_tag")
 
+    def _refresh_engagement(self, runs: list[Run]) -> None:
+        casts, reactions = self.warehouse.tables("casts", "reactions")
+        if self.event_index:
+            index_events(self.store, casts, reactions)
+        aged = self.warehouse.days_of("casts", covered_hours(runs, MEASURING_LAG))
+        refresh_bot_engagement(self.store, casts, reactions, runs, aged)
+
     def _label(self, runs: list[Run]) -> None:
         features = self.features().read(tags_of(runs))
         labels = label_casts(features, self.warehouse.table("channels"), self.label_rules)

@@ -1,34 +1,18 @@
-"""Running enrichment stages over casts, and publishing the worker's feature files."""
-
-import logging
+"""Running enrichment stages over casts, and storing what they add by window."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlake.functions.clock import window_tag
-from feedlake.operators.bounds import collect_at_most
-from feedlake.operators.feature_files import check_rows, coerce_rows, validate_files
 from feedlake.operators.ranking import once
-from feedlake.operators.runs import MAX_RUNS, tags_in, with_tags
+from feedlake.operators.runs import tags_in
 from feedlake.operators.text_stages import Stage
 from feedlake.operators.vector_stages import FeatureModel, with_vector_features
-from feedlake.plans.tables import FEATURE_FILE_REPORTS, PUBLISHED_FEATURES, REFUSED_FEATURE_ROWS
 from feedlake.sources.batch_files import BatchFiles
-from feedlake.sources.scratch import cached
-from feedlake.sources.store import Store, Table
-from feedlake.sources.warehouse import SCHEMAS
-
-log = logging.getLogger(__name__)
 
 _BUILT_FEATURES = """hash string, ts timestamp_ntz, fid bigint, batch_tag string, category bigint,
     category_similarity double, topic bigint, topic_similarity double, top_score string"""
 
 
-def worker_files(spark: SparkSession, root: str) -> BatchFiles:
-    """The enrichment worker's output: header CSV with every cell as text, one folder per run."""
-    return BatchFiles(spark, f"{root}/worker_features", SCHEMAS["feature_rows"], "csv")
-
-
 def label_files(spark: SparkSession, root: str) -> BatchFiles:
     return BatchFiles(spark, f"{root}/labels", "hash string, label string, batch_tag string")
 
@@ -64,51 +48,3 @@ def build_features(
     windows = tags_in(casts.select(window_tag("ts").alias("batch_tag")))
     BatchFiles(spark, f"{root}/features_csv", _BUILT_FEATURES, "csv").copy_from(table, windows)
     return table
-
-
-def publish_feature_files(store: Store, feature_rows: DataFrame) -> None:
-    """Append the rows of each whole file to the feature table, unless any of them is bad.
-
-    A file is published once. A refused file is reported with its offending rows, stops no other,
-    and can be offered again after it has been corrected.
-    """
-    # CSV reads an empty cell as null, and a hash is never null.
-    with cached(check_rows(feature_rows.fillna("", "hash"))) as checked:
-        if tags := store.pending(PUBLISHED_FEATURES.name, tags_in(checked)):
-            _publish(store, with_tags(checked, tags), tags)
-
-
-def publishing_report(store: Store) -> DataFrame:
-    """Per feature file, its verdict and what the feature table holds of it."""
-    published = store.read(PUBLISHED_FEATURES).groupBy("batch_tag").agg(
-        F.count("*").alias("num_published"),
-        F.count("category").alias("num_categorised"),
-        F.count_distinct("fid").alias("num_authors"),
-    )
-    files = store.read(FEATURE_FILE_REPORTS).select("batch_tag", "num_rows", "valid")
-    return files.join(published, "batch_tag", "left").fillna(0)
-
-
-def _publish(store: Store, checked: DataFrame, tags: list[str]) -> None:
-    def report(table: Table, rows: DataFrame) -> DataFrame:
-        """Earlier reports are rewritten only if a file that was refused before is offered again."""
-        if store.pending(FEATURE_FILE_REPORTS.name, tags) != tags:
-            changes.replace(table, store.read(table).where(~F.col("batch_tag").isin(tags)))
-        return changes.append(table, rows)
-
-    with store.transaction() as changes:
-        valid = _log_and_list_valid(report(FEATURE_FILE_REPORTS, validate_files(checked)))
-        report(REFUSED_FEATURE_ROWS, checked.where("is_bad").hint("rebalance"))
-        changes.finish(FEATURE_FILE_REPORTS.name, tags)
-        changes.append(PUBLISHED_FEATURES, coerce_rows(with_tags(checked, valid)))
-        changes.finish(PUBLISHED_FEATURES.name, valid)
-
-
-def _log_and_list_valid(reports: DataFrame) -> list[str]:
-    files = collect_at_most(reports, MAX_RUNS, "feature files")
-    for file in files:
-        if file.valid:
-            log.info("publishing %d rows of %s", file.num_rows, file.batch_tag)
-        else:
-            log.warning("refusing %s: row %d is bad", file.batch_tag, file.first_bad_row_id)
-    return [file.batch_tag for file in files if file.valid]

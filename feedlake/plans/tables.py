@@ -15,12 +15,21 @@ FEED_DELIVERIES = Table(
     """batch_tag string, provider string, num_responses bigint, num_bad bigint, num_empty bigint,
     num_records bigint, num_well_formed bigint, num_distinct bigint, num_kept bigint""",
 )
+FEED_SCHEMAS = Table(
+    "feed_schemas",
+    """provider string, path string, json_type string, num_values bigint, num_files bigint,
+    first_tag string, last_tag string""",
+)
+INVALID_RESPONSES = Table(
+    "invalid_responses", "provider string, batch_tag string, response_id bigint"
+)
 PROFILES = Table("profiles", SCHEMAS["profiles"])
 PROFILE_CHOICES = Table(
     "profile_choices", "batch_tag string, rank int, fid bigint, num_casts bigint"
 )
+AUTHOR_TOTALS = Table("author_totals", "fid bigint, num_casts bigint, last_ts timestamp_ntz")
 
-# The same two tables, showing also what the latest merge did to each row.
+# Two of those tables, showing also what the latest merge did to each row.
 MERGED_TRENDING_CASTS = Table(TRENDING_CASTS.name, TRENDING_CASTS.schema + ", change string")
 MERGED_PROFILES = Table(PROFILES.name, PROFILES.schema + ", change string")
 
@@ -41,6 +50,9 @@ BOT_ENGAGEMENT = Table(
     "bot_engagement",
     "batch_tag string, hash string, num_replies bigint, num_likes bigint, num_recasts bigint",
 )
+ENGAGEMENT_EVENTS = Table(
+    "engagement_events", "event_id string, hash string, kind string, fid bigint, ts timestamp_ntz"
+)
 CHANNEL_ARRIVALS = Table(
     "channel_arrivals",
     "batch_tag string, channel string, num_on_time bigint, num_late bigint",
@@ -52,10 +64,27 @@ PUBLISHED_FEATURES = Table(
     "casts_features",
     """row_id bigint, batch_tag string, hash string, fid bigint, lang string, category bigint,
     topic bigint""",
+    evolving=True,
 )
 FEATURE_FILE_REPORTS = Table(
     "feature_file_reports",
     """batch_tag string, num_rows bigint, bad_fid bigint, cut_fid bigint, bad_category bigint,
-    bad_topic bigint, first_bad_row_id bigint, valid boolean""",
+    bad_topic bigint, first_bad_row_id bigint, valid boolean, bad_records bigint, lacks string,
+    refused string""",
+)
+REFUSED_FEATURE_ROWS = Table(
+    "refused_feature_rows", SCHEMAS["feature_rows"] + ", path string, raw string"
 )
-REFUSED_FEATURE_ROWS = Table("refused_feature_rows", SCHEMAS["feature_rows"])
+
+# The latest migration to a new embedding model. The old labels are those that it carried over.
+_OLD_LABELS = "old_category bigint, old_topic bigint"
+CAST_EMBEDDINGS = Table("cast_embeddings", f"{SCHEMAS['cast_embeddings']}, {_OLD_LABELS}")
+MODEL_CENTRES = Table("model_centres", "kind string, code bigint, weights array<double>")
+CAST_ASSIGNMENTS = Table(
+    "cast_assignments",
+    f"""hash string, {_OLD_LABELS}, category bigint, category_similarity double, topic bigint,
+    topic_similarity double""",
+)
+
+# The store's own copy of the casts. Its tags are the days of `ts`, written yyyy-MM-dd.
+DAILY_CASTS = Table("casts", SCHEMAS["casts"], by_tag=True)

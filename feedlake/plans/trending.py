@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import feeds
@@ -14,18 +15,26 @@ from feedlake.operators.runs import tags_in, with_tags
 from feedlake.plans.tables import (
     FEED_DELIVERIES,
     FEED_QUARANTINE,
+    FEED_SCHEMAS,
+    INVALID_RESPONSES,
     MERGED_PROFILES,
     MERGED_TRENDING_CASTS,
     PROFILES,
     TRENDING_CASTS,
 )
+from feedlake.reports import drift
 from feedlake.sources.batch_files import BatchFiles
+from feedlake.sources.buckets import Buckets
 from feedlake.sources.scratch import cached
-from feedlake.sources.store import Store
+from feedlake.sources.store import Store, Transaction
 from feedlake.sources.warehouse import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+TRENDING_BUCKETS = Buckets(TRENDING_CASTS, "hash")
+
+_LOGGED_COUNTS = ("num_records", "num_well_formed", "num_kept")
+
 
 def response_files(spark: SparkSession, root: str) -> BatchFiles:
     """Raw responses by run and provider, as JSON lines that keep any body exactly as it came."""
@@ -34,7 +43,10 @@ def response_files(spark: SparkSession, root: str) -> BatchFiles:
 
 def seed_trending(store: Store, trending_casts: DataFrame) -> None:
     """Start the store's trending table from rows that earlier loads left."""
-    store.seed(TRENDING_CASTS, trending_casts.withColumn("batch_tag", F.lit(None).cast("string")))
+    if not store.has(TRENDING_CASTS):
+        with store.transaction() as changes:
+            changes.replace(TRENDING_CASTS, trending_casts)
+            TRENDING_BUCKETS.sort_in(changes)
 
 
 def ingest_trending(store: Store, responses: DataFrame, tags: Iterable[str] | None = None) -> None:
@@ -46,15 +58,15 @@ def ingest_trending(store: Store, responses: DataFrame, tags: Iterable[str] | No
     tags = store.pending(TRENDING_CASTS.name, tags_in(responses) if tags is None else tags)
     if not tags:
         return
-    stored = store.read(TRENDING_CASTS)
-    needed = [*stored.columns, "response_id", "provider", "status", "pos", "defect", "raw"]
+    columns = store.read_folders(TRENDING_CASTS, []).columns
+    needed = [*columns, "response_id", "provider", "status", "pos", "defect", "raw"]
     records = parse_responses(with_tags(responses, tags)).select(*needed)
     with cached(records) as parsed, store.transaction() as changes:
         changes.append(FEED_QUARANTINE, feeds.rejects(parsed).hint("rebalance"))
-        _log_deliveries(changes.append(FEED_DELIVERIES, feeds.delivery_counts(parsed)))
-        # An hour's casts are few beside the table, which is then only scanned and not shuffled.
-        known = prefilter(stored, parsed, "hash")
-        changes.append(TRENDING_CASTS, new_rows(known, feeds.first_sightings(parsed), "hash"))
+        _record_deliveries(changes, feeds.delivery_counts(parsed))
+        # An hour's casts are few beside the table. Only their buckets are read, and not shuffled.
+        known = prefilter(TRENDING_BUCKETS.holding(store, parsed.select("hash")), parsed, "hash")
+        TRENDING_BUCKETS.append(changes, new_rows(known, feeds.first_sightings(parsed), "hash"))
         changes.finish(TRENDING_CASTS.name, tags)
     log.info("ingested %d runs, %s to %s", len(tags), tags[0], tags[-1])
 
@@ -64,7 +76,9 @@ def refresh_trending_counts(store: Store, responses: DataFrame) -> None:
     stored = store.read(TRENDING_CASTS)
     latest = feeds.latest_sightings(parse_responses(responses))
     merged = upsert(stored, latest, ["hash"], update=feeds.ENGAGEMENT_COUNTS)
-    store.replace(MERGED_TRENDING_CASTS, merged)
+    with store.transaction() as changes:
+        changes.replace(MERGED_TRENDING_CASTS, merged)
+        replace(TRENDING_BUCKETS, table=MERGED_TRENDING_CASTS).sort_in(changes)
 
 
 def refresh_profiles(store: Store, responses: DataFrame) -> None:
@@ -79,7 +93,22 @@ def refresh_profiles(store: Store, responses: DataFrame) -> None:
     store.replace(MERGED_PROFILES, merged)
 
 
-def _log_deliveries(deliveries: DataFrame) -> None:
-    totals = deliveries.groupBy("provider").sum("num_records", "num_well_formed", "num_kept")
-    for row in totals.where(F.col("provider").isin(*feeds.PROVIDERS)).collect():
-        log.info("%s sent %d records: %d well-formed, %d left after de-duplication", *row)
+def audit_schemas(store: Store, responses: DataFrame) -> DataFrame:
+    """Store which responses are not JSON, and store and return the paths and types of all."""
+    values = drift.json_values(responses)
+    with store.transaction() as changes:
+        changes.replace(INVALID_RESPONSES, drift.invalid_responses(values).hint("rebalance"))
+        return changes.replace(FEED_SCHEMAS, drift.schema_drift(values))
+
+
+def _record_deliveries(changes: Transaction, deliveries: DataFrame) -> None:
+    """Store the counts per run. The same job adds them up per provider, for the log."""
+
+    def totals(provider: str) -> Column:
+        own = (F.when(F.col("provider") == provider, F.col(name)) for name in _LOGGED_COUNTS)
+        return F.array(*(F.coalesce(F.sum(count), F.lit(0)) for count in own)).alias(provider)
+
+    observed = Observation()
+    changes.append(FEED_DELIVERIES, deliveries.observe(observed, *map(totals, feeds.PROVIDERS)))
+    for name, counts in observed.get.items():
+        log.info("%s sent %d records: %d well-formed, %d left after de-duplication", name, *counts)

@@ -1,14 +1,14 @@
 """The two-hourly job as a whole, and its extracting and publishing steps on their own."""
 
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.clock import WINDOW, hour_of_tag, window_tag
+from feedlake.functions.clock import WINDOW, hour_of, hour_of_tag, window_tag
+from feedlake.functions.text import code_points
 from feedlake.functions.vectors import EMBEDDING_WIDTH
 from feedlake.operators.feature_files import (
     category_activity,
@@ -16,14 +16,15 @@ from feedlake.operators.feature_files import (
     coerce_rows,
     validate_files,
 )
-from feedlake.operators.runs import assign_runs, scheduled_runs, tags_in, with_tags
-from feedlake.operators.text_stages import Model, Stage, model_stage
-from feedlake.plans import landing, tables
+from feedlake.operators.runs import assign_runs, covered_hours, scheduled_runs, tags_in, with_tags
+from feedlake.operators.tensor_stages import TensorModel, embedding_stage
+from feedlake.operators.text_stages import Stage
+from feedlake.plans import compaction, landing, tables
 from feedlake.plans.casts_job import CastsJob
 from feedlake.plans.counters import apply_counts
-from feedlake.plans.features import publish_feature_files, worker_files
+from feedlake.plans.publishing import publish_feature_files, worker_files
 from feedlake.sources.catalog import append_runs
-from feedlake.sources.saved_queries import run_saved_query
+from feedlake.sources.saved_queries import fetch_saved_query
 from feedlake.sources.scratch import materialize, scratch_folder
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ def landed_casts_enrichment(
     signs.
     """
     warehouse, table = Warehouse(spark, folder), table or _new_table_name()
-    embedder = embedder or model_stage(_load_character_model, "embedding array<float>")
+    embedder = embedder or embedding_stage(_load_character_model)
     job = CastsJob(warehouse, Store.scratch(spark), embedder=embedder, feature_table=table)
     runs = scheduled_runs(warehouse.table("job_runs"), first_start=True)
     features = spark.createDataFrame([], _FEATURES_SHOWN)
@@ -83,13 +84,14 @@ def saved_query_extract(
 ) -> DataFrame:
     """The casts of a time range, optionally of one author, fetched through a saved query."""
     parameters = {"ts_from": ts_from, "ts_to": ts_to, "fid": fid}
-    return run_saved_query(Warehouse(spark, folder), "casts_in_window", parameters)
+    return fetch_saved_query(Warehouse(spark, folder), "casts_in_window", parameters)
 
 
 def casts_window_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land every scheduled run that is large enough; returns its size beside what reads back."""
-    casts, job_runs = Warehouse(spark, folder).tables("casts", "job_runs")
-    runs = scheduled_runs(job_runs)
+    warehouse = Warehouse(spark, folder)
+    runs = scheduled_runs(warehouse.table("job_runs"))
+    casts = warehouse.days_of("casts", covered_hours(runs))
     sizes = materialize(landing.check_sizes(casts, runs), "sizes")
     files = landing.cast_files(spark, scratch_folder(spark, "landing"))
     landing.land_casts(files, casts, landing.passing_runs(runs, sizes))
@@ -119,8 +121,9 @@ def features_publish(spark: SparkSession, folder: str) -> DataFrame:
     feature_rows, store = Warehouse(spark, folder).table("feature_rows"), Store.scratch(spark)
     files = worker_files(spark, store.root)
     files.replace(feature_rows)
-    publish_feature_files(store, files.read(tags_in(feature_rows)))
-    return store.read(tables.PUBLISHED_FEATURES)
+    publish_feature_files(store, files.paths())
+    # CSV has one empty cell for null and for the empty text, and a hash is never null.
+    return store.read(tables.PUBLISHED_FEATURES).fillna("", "hash")
 
 
 def table_append_sink(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -137,16 +140,44 @@ def table_append_sink(spark: SparkSession, folder: str, table: str | None = None
     return category_activity(spark.table(table))
 
 
+def casts_table_compaction(
+    spark: SparkSession,
+    folder: str,
+    cutoff: date = date(2025, 2, 2),
+    target_bytes: int = compaction.TARGET_BYTES,
+) -> DataFrame:
+    """Store the casts load by load, compact the days before `cutoff`, and describe each day."""
+    store = Store.scratch(spark)
+    compaction.append_loads(store, Warehouse(spark, folder).raw("casts"))
+    before = compaction.usage_by_day(store)
+    compaction.compact_days(store, cutoff, target_bytes)
+    files = [
+        (date.fromisoformat(day), before[day].num_files, *after)
+        for day, after in compaction.usage_by_day(store).items()
+    ]
+    per_cast = store.read(tables.DAILY_CASTS).groupBy(F.to_date("ts").alias("day"), "hash").agg(
+        F.count("*").alias("copies"),
+        F.min(hour_of("received_at")).alias("load"),
+        F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("length"),
+    )
+    contents = per_cast.groupBy("day", (F.col("day") < cutoff.isoformat()).alias("compacted")).agg(
+        F.sum("copies").alias("num_rows"),
+        F.count("*").alias("num_casts"),
+        F.count_distinct("load").alias("num_loads"),
+        F.sum("length").alias("text_length"),
+    )
+    sizes = "day date, files_before bigint, files_after bigint, bytes_after bigint"
+    return contents.join(spark.createDataFrame(files, sizes), "day")
+
+
 def _new_table_name() -> str:
     return f"casts_features_{uuid.uuid4().hex}"
 
 
-def _load_character_model() -> Model:
-    def embed(casts: pd.DataFrame) -> pd.DataFrame:
-        texts, bins = casts["text"].fillna(""), 2 * EMBEDDING_WIDTH
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        cells = np.repeat(np.arange(len(texts)), texts.str.len()) * bins + points % bins
-        counts = np.bincount(cells, minlength=len(texts) * bins).reshape(-1, 2, EMBEDDING_WIDTH)
-        return pd.DataFrame({"embedding": list((counts[:, 0] - counts[:, 1]).astype(np.float32))})
+def _load_character_model() -> TensorModel:
+    def embed(texts: np.ndarray) -> np.ndarray:
+        (points, rows), bins = code_points(texts), 2 * EMBEDDING_WIDTH
+        counts = np.bincount(rows * bins + points % bins, minlength=len(texts) * bins)
+        return np.subtract(*np.hsplit(counts.reshape(-1, bins), 2))
 
     return embed

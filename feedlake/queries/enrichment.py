@@ -1,12 +1,15 @@
 """The enrichment stages, each over all casts."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.clock import window_tag
+from feedlake.functions.text import code_points
 from feedlake.operators.feature_files import latest_features
 from feedlake.operators.labels import content_rules, context_rules, join_stage_outputs, label_casts
+from feedlake.operators.tensor_stages import TensorModel, embedding_stage
 from feedlake.operators.text_stages import (
     Model,
     Stage,
@@ -16,7 +19,10 @@ from feedlake.operators.text_stages import (
 )
 from feedlake.operators.vector_stages import FeatureModel, usable_embeddings, with_scores
 from feedlake.plans.features import build_features, label_files, run_stage
+from feedlake.plans.migration import migrate_embeddings
+from feedlake.plans.tables import CAST_ASSIGNMENTS
 from feedlake.sources.scratch import scratch_folder
+from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
 
 
@@ -42,10 +48,12 @@ def user_model_enrichment(
     return _run_stage(spark, folder, name, stage).withColumn("stage", F.lit(name))
 
 
-def score_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Every linear scorer's score for every usable embedding."""
+def score_features(spark: SparkSession, folder: str, scorer: Stage | None = None) -> DataFrame:
+    """Every score of every usable embedding, by the linear scorers or by a caller's `scorer`."""
     embeddings, vectors = Warehouse(spark, folder).tables("cast_embeddings", "model_vectors")
-    scored = with_scores(usable_embeddings(embeddings), FeatureModel.load(vectors))
+    model = FeatureModel.load(vectors)
+    usable = usable_embeddings(embeddings, model.width)
+    scored = scorer(usable) if scorer else with_scores(usable, model)
     # A plain explode makes Spark add a filter that would compute every score a second time.
     return scored.select("hash", F.explode_outer("scores").alias("score_name", "score")).dropna()
 
@@ -64,6 +72,20 @@ def casts_feature_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_features(casts, embeddings, FeatureModel.load(vectors), root).read()
 
 
+def embedding_model_migration(
+    spark: SparkSession, folder: str, embedder: Stage | None = None
+) -> DataFrame:
+    """Carry the worker's categories and topics over to a new model; returns old and new per cast.
+
+    The default `embedder` counts pairs of adjacent characters, hashed into 384 numbers.
+    """
+    casts, feature_rows = Warehouse(spark, folder).tables("casts", "feature_rows")
+    store = Store.scratch(spark)
+    store.seed(CAST_ASSIGNMENTS, latest_features(feature_rows, "category", "topic"))
+    migrate_embeddings(store, casts, "new model", embedder or embedding_stage(_load_pair_model))
+    return store.read(CAST_ASSIGNMENTS)
+
+
 def cast_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Store by window, and return, the labels whose rules each cast meets."""
     warehouse = Warehouse(spark, folder)
@@ -85,6 +107,15 @@ def _run_stage(
     return run_stage(casts, name, stage, scratch_folder(spark, "stages"), small_output).read()
 
 
+def _load_pair_model(width: int = 384) -> TensorModel:
+    def embed(texts: np.ndarray) -> np.ndarray:
+        points, rows = code_points(texts)
+        cells = (rows[1:] * width + (31 * points[:-1] + points[1:]) % width)[rows[1:] == rows[:-1]]
+        return np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
+
+    return embed
+
+
 _STYLE_COLUMNS = "num_links int, num_mentions int, num_shouts int, promotion double"
 
 

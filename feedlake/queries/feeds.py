@@ -7,9 +7,11 @@ from feedlake.operators import feeds
 from feedlake.operators.feed_parsing import classify_bodies, parse_responses
 from feedlake.operators.profiling import most_active
 from feedlake.plans import tables, trending
+from feedlake.plans.author_totals import count_arrivals, totals_and_rest
 from feedlake.plans.bot_job import bot_job_report, run_bot_job
 from feedlake.reports import feeds as feed_reports
 from feedlake.reports.trending import count_staleness, country_channel_cube
+from feedlake.sources.raw_responses import RawResponses
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse
@@ -31,9 +33,13 @@ def bot_hourly_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_profile_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """The five most active authors who are neither profiled nor a bot."""
+    """The five most active authors who are neither profiled nor a bot, from stored totals."""
     casts, profiles, bots = Warehouse(spark, folder).tables("casts", "profiles", "bot_casts")
-    return most_active(casts, profiles.select("fid").union(bots.select("fid")))
+    store = Store.scratch(spark)
+    with store.transaction() as changes:
+        count_arrivals(changes, casts)
+    totals, rest = totals_and_rest(store, casts)
+    return most_active(rest, profiles.select("fid").union(bots.select("fid")), earlier=totals)
 
 
 def trending_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +71,14 @@ def feed_landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each body as its own file, read those, and list every provider's paths and types."""
+    store = Store.scratch(spark)
+    files = RawResponses(spark, f"{store.root}/raw_responses")
+    files.write(Warehouse(spark, folder).table("feed_responses"))
+    return trending.audit_schemas(store, files.read())
+
+
 def feed_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Every well-formed feed record as 19 typed fields, with the place where it stood."""
     place = ("response_id", "pos", "provider", "batch_tag")

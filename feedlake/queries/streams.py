@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedlake.operators.feeds import ENGAGEMENT_COUNTS
-from feedlake.plans.features import publishing_report
+from feedlake.plans.publishing import publishing_report
 from feedlake.plans.tables import SCHEDULED_ACTIONS, TRENDING_CASTS
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import Warehouse

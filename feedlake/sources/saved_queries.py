@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from feedlake.sources.metrics import Tally
+from feedlake.sources.scratch import materialize
 from feedlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -88,7 +90,7 @@ def run_saved_query(
     parameters: Mapping[str, str | int | float | None],
     catalog: Mapping[str, SavedQuery] = SAVED_QUERIES,
 ) -> DataFrame:
-    """The rows of a saved query, with null markers turned into nulls; logs how many there are.
+    """The rows of a saved query, with null markers turned into nulls. Nothing is read yet.
 
     Parameters are bound as values and never pasted into the text, so quotes in them are harmless.
     """
@@ -96,8 +98,19 @@ def run_saved_query(
         raise KeyError(f"no saved query {name!r}; there are {', '.join(sorted(catalog))}")
     query = catalog[name]
     tables = {table: warehouse.table(table) for table in query.tables}
-    rows = warehouse.spark.sql(query.sql, args=_bind(query, parameters), **tables)
-    log.info("saved query %s fetched %d rows", name, rows.count())
+    return warehouse.spark.sql(query.sql, args=_bind(query, parameters), **tables)
+
+
+def fetch_saved_query(
+    warehouse: Warehouse,
+    name: str,
+    parameters: Mapping[str, str | int | float | None],
+    catalog: Mapping[str, SavedQuery] = SAVED_QUERIES,
+) -> DataFrame:
+    """Run a saved query now and keep its rows. The one job that does so also logs their number."""
+    tally = Tally(run_saved_query(warehouse, name, parameters, catalog))
+    rows = materialize(tally.rows, "saved-query")
+    log.info("saved query %s fetched %d rows", name, tally.count())
     return rows
 
 

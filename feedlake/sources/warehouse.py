@@ -1,10 +1,14 @@
 """The input tables and their schemas."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.functions.cells import restore_nulls
+from feedlake.sources.filesystem import FileSystem
 
 SCHEMAS = {
     "casts": """hash string, ts timestamp_ntz, fid bigint, text string, parent_hash string,
@@ -36,6 +40,7 @@ _MARKED_COLUMNS = {
     "casts": ["text", "parent_hash", "parent_url", "root_parent_url"],
     "reactions": ["target_hash"],
 }
+_DAY = "day"
 
 
 def cleaned(rows: DataFrame, name: str) -> DataFrame:
@@ -49,6 +54,9 @@ class Warehouse:
 
     `casts`, `reactions` and `cast_embeddings` may deliver a row several times. Repeats are kept
     here, so that each job can drop them after it has narrowed the rows to what it needs.
+
+    A table with a `ts` may be partitioned by its date, in folders `day=yyyy-MM-dd`. A large one
+    should be, since Spark skips no Parquet data by a zone-less timestamp itself.
     """
 
     spark: SparkSession
@@ -56,7 +64,7 @@ class Warehouse:
 
     def raw(self, name: str) -> DataFrame:
         """The table as it is stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+        return self._scan(name, self._folder(name)).drop(_DAY)
 
     def table(self, name: str) -> DataFrame:
         """The table with null markers turned into nulls."""
@@ -64,3 +72,25 @@ class Warehouse:
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
+
+    def days_of(self, name: str, times: Iterable[datetime]) -> DataFrame:
+        """As little of `table` as its partitions allow that has all rows of those times' days.
+
+        The folders of other days are not even listed. An unpartitioned table is returned whole.
+        """
+        files, days = FileSystem(self.spark, self.root), sorted({time.date() for time in times})
+        wanted = (f"{self._folder(name)}/{_DAY}={day}" for day in days)
+        rows = self._scan(name, *list(filter(files.exists, wanted)) or [self._folder(name)])
+        return cleaned(rows.drop(_DAY).limit(0) if _DAY in rows.columns else rows, name)
+
+    def append_by_day(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that is new or partitioned by day. Files are sorted by time."""
+        dated = rows.withColumn(_DAY, F.to_date("ts")).hint("rebalance", _DAY)
+        writer = dated.sortWithinPartitions(_DAY, "ts").write.partitionBy(_DAY)
+        writer.parquet(self._folder(name), mode="append")
+
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
+    def _scan(self, name: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*folders)

@@ -3,11 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from feedlake.sources.batch_files import FORMAT_OPTIONS
-from feedlake.sources.filesystem import FileSystem
+from feedlake.sources.filesystem import WHOLE_FILES, FileSystem
 from feedlake.sources.warehouse import SCHEMAS
 
 # The one table that arrives as CSV, in a folder `batch_tag=<tag>` per run. All others are Parquet.
@@ -28,12 +25,9 @@ class Inbox:
         return f"{self.root}/{table}"
 
     def stream(self, table: str) -> DataFrame:
-        FileSystem(self.spark, self.root).make_folder(self.folder(table))
-        schema = StructType.fromDDL(SCHEMAS[table])
+        """The table's arriving rows; of the worker's files, whose columns vary, each `path`."""
+        FileSystem(self.spark, self.root).make_folder(folder := self.folder(table))
         reader = self.spark.readStream.option("recursiveFileLookup", "true")
-        if table != WORKER_FILES:
-            return reader.schema(schema).parquet(self.folder(table))
-        in_files = StructType([field for field in schema if field.name != "batch_tag"])
-        rows = reader.schema(in_files).options(**FORMAT_OPTIONS["csv"]).csv(self.folder(table))
-        tag = F.regexp_extract("_metadata.file_path", ".*/batch_tag=([^/]+)/", 1)
-        return rows.withColumn("batch_tag", tag).select(*schema.names)
+        if table == WORKER_FILES:
+            return reader.format("binaryFile").schema(WHOLE_FILES).load(folder).select("path")
+        return reader.schema(SCHEMAS[table]).parquet(folder)

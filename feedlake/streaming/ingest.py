@@ -16,7 +16,7 @@ from feedlake.operators.joins import prefilter
 from feedlake.operators.merge import new_rows
 from feedlake.operators.runs import tags_in
 from feedlake.plans.counters import raise_counters
-from feedlake.plans.features import publish_feature_files
+from feedlake.plans.publishing import publish_feature_files
 from feedlake.plans.tables import SCHEDULED_ACTIONS
 from feedlake.plans.trending import ingest_trending
 from feedlake.sources.batch_files import BatchFiles
@@ -57,13 +57,13 @@ def ingest_feeds(responses: DataFrame, store: Store) -> DataStreamWriter:
     return repeatable_sink(responses, store.root, "ingest_feeds", write)
 
 
-def publish_features(feature_rows: DataFrame, store: Store) -> DataStreamWriter:
-    """Validate and publish feature files, which must arrive whole. A bad one stops nothing."""
+def publish_features(files: DataFrame, store: Store) -> DataStreamWriter:
+    """Publish the feature file at each `path`. Runs must arrive whole; a bad one stops nothing."""
 
     def write(batch: DataFrame) -> None:
-        publish_feature_files(store, batch)
+        publish_feature_files(store, [path for (path,) in batch.select("path").collect()])
 
-    return repeatable_sink(feature_rows, store.root, "publish_features", write)
+    return repeatable_sink(files, store.root, "publish_features", write)
 
 
 def count_casts(

@@ -12,10 +12,12 @@ from feedlake.operators.runs import Run
 from feedlake.plans import counters, landing, tables
 from feedlake.plans.bot_engagement import refresh_bot_engagement
 from feedlake.plans.casts_job import CastsJob
-from feedlake.plans.features import label_files, publish_feature_files, worker_files
+from feedlake.plans.features import label_files
+from feedlake.plans.live_tables import update_live_tables
 from feedlake.plans.progress import follow
+from feedlake.plans.publishing import publish_feature_files, worker_files
 from feedlake.queries.casts import casts_csv_roundtrip, table_append_sink
-from feedlake.sources.saved_queries import run_saved_query
+from feedlake.sources.saved_queries import fetch_saved_query, run_saved_query
 from feedlake.sources.store import Store
 from feedlake.sources.warehouse import SCHEMAS
 from tests.building import (
@@ -34,6 +36,7 @@ from tests.building import (
     vector,
     write_warehouse,
 )
+from tests.measuring import jobs_started
 
 BOT = 9
 
@@ -102,7 +105,7 @@ def test_commands_report_a_small_window_and_backfill_a_range(spark, warehouse, s
     assert not Path(store.root, "casts").exists() and not failed.has(tables.CHANNEL_COUNTS)
 
     day = ["--start", "2025-02-01", "--end", "2025-02-01T12:01"]
-    assert main(["backfill", *places, *day, "--min-rows", "3"]) == 0
+    assert main(["backfill", *places, *day, "--min-rows", "3", "--event-index"]) == 0
     report = CastsJob(warehouse, Store(spark, store.root)).report()
     assert rows_of(report) == [(NOON_TAG, 3, True, 2, 1, 1, 1, 1)]
     assert_noon_was_processed_once(spark, store.root)
@@ -156,6 +159,40 @@ def test_inserts_edits_resets_and_deletions_of_actions_are_followed(spark, store
     assert store.version == 3
 
 
+def test_live_tables_are_updated_as_their_application_has_left_them(spark, warehouse_of, store):
+    runs = [Run.at(NOON + n * HOUR, NOON + (n + 3) * HOUR) for n in (0, 2)]
+    casts = [cast(f"h{n}", NOON + n * HOUR, parent_url=url) for n, url in enumerate("uuuv")]
+    casts += [cast(f"old{n}", NOON - n * HOUR, BOT) for n in (73, 71)]
+    warehouse = warehouse_of(
+        casts=casts,
+        reactions=[reaction(n, f"old{age}", NOON - HOUR) for n, age in enumerate((73, 71, 71))],
+        feature_rows=[feature_row(n, f"h{n}", runs[n > 0].tag, category="4") for n in range(4)],
+        channels=[("sky", "u"), ("sea", "v")],
+    )
+
+    def edit(table, rows):
+        Store(spark, store.root).replace(table, frame(spark, table.name, rows))
+
+    edit(tables.SCHEDULED_ACTIONS, [action(id, "sky", count=10) for id in range(4)])
+    edit(tables.BOT_CASTS, [(1, BOT, "old73", 9, 9, 9)])
+    first = update_live_tables(warehouse, store.root, runs[:1])
+    assert rows_of(first.read(tables.SCHEDULED_ACTIONS), "count_casts") == [(12,)] * 4
+    assert rows_of(first.read(tables.BOT_CASTS), "num_likes") == [(1,)]
+
+    # Action 0 is deleted, 1 is left alone, 2 is moved, 3 is reset and 4 is new.
+    edited = [action(1, "sky", count=12), action(2, "sea", 4, 12), action(3, "sky")]
+    edit(tables.SCHEDULED_ACTIONS, [*edited, action(4, category=4, count=100)])
+    edit(tables.BOT_CASTS, [(1, BOT, "old73", 0, 50, 0), (2, BOT, "old71")])
+    after = update_live_tables(warehouse, store.root, runs)
+    counts = rows_of(after.read(tables.SCHEDULED_ACTIONS), "id", "count_casts")
+    assert counts == [(1, 13), (2, 16), (3, 1), (4, 103)]
+    assert rows_of(after.read(tables.BOT_CASTS), "id", "num_likes") == [(1, 50), (2, 2)]
+    history = [(runs[0], "sky", 2), (runs[1], "sea", 1), (runs[1], "sky", 1)]
+    expected = [(run.tag, channel, run.started_at, count) for run, channel, count in history]
+    assert rows_of(after.read(tables.CHANNEL_COUNTS)) == expected
+    assert rows_of(after.read(tables.CATEGORY_COUNTS), "category", "num_casts") == [(4, 1), (4, 3)]
+
+
 def test_the_query_command_writes_a_result_by_name(spark, warehouse, tmp_path):
     output = str(tmp_path / "result")
     folders = ["--warehouse", warehouse.root, "--output", output]
@@ -244,7 +281,7 @@ def test_a_refused_feature_file_is_reported_and_can_be_corrected(spark, store):
     assert rows_of(store.read(tables.REFUSED_FEATURE_ROWS), "row_id", "topic") == [(4, "2.5")]
 
     files.replace(frame(spark, "feature_rows", faulty[:1]))
-    publish_feature_files(store, files.read())
+    publish_feature_files(store, files.paths())
     assert rows_of(store.read(tables.PUBLISHED_FEATURES), "row_id") == [(1,), (2,), (3,)]
     assert rows_of(store.read(tables.REFUSED_FEATURE_ROWS)) == []
     assert rows_of(store.read(tables.FEATURE_FILE_REPORTS), "valid") == [(True,), (True,)]
@@ -259,6 +296,15 @@ def test_saved_queries_bind_their_parameters(warehouse):
     assert rows_of(engagement) == [("old", 0, 1, 0)]
 
 
+def test_a_fetched_query_is_counted_by_the_one_job_that_runs_it(spark, warehouse, caplog):
+    day = {"ts_from": "2025-02-01", "ts_to": "2025-02-02"}
+    with jobs_started(spark) as jobs, caplog.at_level("INFO", "feedlake"):
+        run_saved_query(warehouse, "casts_in_window", day)
+        fetched = fetch_saved_query(warehouse, "casts_in_window", day)
+    assert len(jobs) == 1 and "casts_in_window fetched 3 rows" in caplog.text
+    assert rows_of(fetched, "hash") == [("a",), ("a",), ("b",)]
+
+
 @pytest.mark.parametrize(
     ("name", "parameters", "message"),
     [
