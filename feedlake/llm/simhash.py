@@ -7,6 +7,11 @@ gives the buckets, and the longer chains prune a bucket's pairs before the full
 
 A bucket that is too large for a task gets a ring of its own, cut from the bits that still vary in
 it. The same argument holds there, so buckets stay bounded at any size and no link is lost.
+
+Cutting does little for a dense cluster, whose members agree in most segments. So the fingerprints
+near the middle of a crowded bucket are first grouped without any comparing, and from then on only
+pairs from different groups are candidates. A bucket that is nearly all one group is not cut at all:
+its few outsiders meet that group tile by tile.
 """
 
 from collections.abc import Iterator
@@ -15,13 +20,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.graph.connectivity import components
 from feedlake.llm.expressions import let
 from feedlake.llm.frames import beside
-from feedlake.llm.kernels import map_batches, python_values, valid_text, with_kernel
+from feedlake.llm.kernels import map_batches, python_values, run_starts, valid_text, with_kernel
 from feedlake.operators.joins import lookup, salted_join
 from feedlake.sources.scratch import materialize
 
@@ -31,6 +36,9 @@ BUCKET_SIZE = 1_024
 
 _SEED = 42
 _MAX_DISTANCE_SUPPORTED = 15
+# Further than this from a bucket's middle, fingerprints lie so thinly that cutting parts them well.
+_DENSE_RADIUS = 8
+_BUCKETS_PER_TILE = 8
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -55,7 +63,7 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits, and `component_id` is the smallest
     `doc_id` that a chain of links reaches. Repeated rows repeat. A row without an id is grouped
-    like any other; a group in which no row has one gets a null `component_id`.
+    like any other; a group in which no row has one gets a null `component_id`. No rows give none.
     """
     members = _members(docs, shingle_words, max_distance)
     return members.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
@@ -89,26 +97,41 @@ def hamming_links(
     that it finds, so the pairs are never many more than the fingerprints. `bucket_size` is the
     size beyond which a bucket is cut up further; it affects the plan, not the result.
     """
+    forest_of, links = partial(_forest, max_distance=max_distance), []
+    for certain, buckets in search_levels(fingerprints, max_distance, bucket_size):
+        links += [certain, map_batches(buckets, forest_of, "low long, high long")]
+    return reduce(DataFrame.union, (own for own in links if own is not None)).distinct()
+
+
+def search_levels(
+    fingerprints: DataFrame, max_distance: int, bucket_size: int
+) -> Iterator[tuple[DataFrame | None, DataFrame]]:
+    """For each level of cutting, any links that are certain and the buckets left to compare.
+
+    A bucket has its `chain` of segments and `all` its fingerprints, ordered by their `group`.
+    """
     if not 0 <= max_distance <= _MAX_DISTANCE_SUPPORTED:
         raise ValueError(f"the distance must be from 0 to {_MAX_DISTANCE_SUPPORTED} bits")
     segments = max_distance + 1
     # Beyond this size a bucket has a varying bit for every segment, so cutting it makes progress.
-    bucket_size = max(bucket_size, 2**segments)
-    forest_of = partial(_forest, max_distance=max_distance)
-    unsettled = fingerprints.select("fingerprint", _ring(F.lit(-1), segments).alias("ring"))
-    links = []
-    while True:
-        entries = _bucket_entries(unsettled, segments)
-        crowded = materialize(_crowded_buckets(entries, bucket_size, segments), "crowded-buckets")
-        all_fit = crowded.isEmpty()
-        marked = entries if all_fit else lookup(entries, crowded, "bucket", "left")
-        fitting = marked if all_fit else marked.where(F.col("ring").isNull())
-        buckets = fitting.groupBy("bucket", "chain").agg(F.collect_list("fingerprint").alias("all"))
-        links.append(map_batches(buckets.drop("bucket"), forest_of, "low long, high long"))
-        if all_fit:
-            return reduce(DataFrame.union, links).distinct()
-        remaining = marked.where(F.col("ring").isNotNull()).select("fingerprint", "ring")
+    size = max(bucket_size, 2**segments)
+    members = F.sort_array(F.collect_list(F.struct("group", "fingerprint"))).alias("all")
+    whole_ring = _ring(F.lit(-1), segments).alias("ring")
+    unsettled = fingerprints.select("fingerprint", F.col("fingerprint").alias("group"), whole_ring)
+    entries = _bucket_entries(unsettled, segments)
+    while not (crowded := _crowded_buckets(entries, size, segments)).isEmpty():
+        certain = _certain_links(lookup(entries, crowded, "bucket"), min(max_distance // 2, 2))
+        if certain is not None:
+            moved = lookup(unsettled, certain.toDF("joined", "group"), "group", "left")
+            unsettled = moved.withColumn("group", F.coalesce("joined", "group")).drop("joined")
+            entries = _bucket_entries(materialize(unsettled, "grouped-fingerprints"), segments)
+        marked = lookup(entries, _with_largest_group(crowded, entries), "bucket", "left")
+        fitting = marked.where(F.isnull("ring") | F.col("outsiders").between(1, size))
+        yield certain, _tiled(fitting, size).groupBy("bucket", "tile", "chain").agg(members)
+        remaining = marked.where(F.col("outsiders") > size).select("fingerprint", "group", "ring")
         unsettled = materialize(remaining.distinct(), "crowded-fingerprints")
+        entries = _bucket_entries(unsettled, segments)
+    yield None, entries.groupBy("bucket", "chain").agg(members)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -153,15 +176,20 @@ def _ring(bits: Column, segments: int) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), mask)
 
     zero = F.lit(0).cast("long")
-    single_bits = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
-    return let(F.filter(single_bits, lambda bit: bit.bitwiseAND(bits) != 0), masks)
+    return let(_set_bits(bits), masks)
+
+
+def _set_bits(bits: Column) -> Column:
+    """Each set bit as a number of its own, lowest first."""
+    single_bits = F.expr(f"array({', '.join(f'1L << {place}' for place in range(64))})")
+    return F.filter(single_bits, lambda bit: bit.bitwiseAND(bits) != 0)
 
 
 def _bucket_entries(unsettled: DataFrame, segments: int) -> DataFrame:
     """A fingerprint once per segment of its ring, with the `chain` of segments from there on."""
     ring, chain = F.col("ring"), F.col("chain")
     turns = [F.array(*(ring[(s + i) % segments] for i in range(segments))) for s in range(segments)]
-    entries = unsettled.select("fingerprint", F.explode(F.array(*turns)).alias("chain"))
+    entries = unsettled.select("fingerprint", "group", F.explode(F.array(*turns)).alias("chain"))
     shared = F.col("fingerprint")
     for later in range(1, segments):
         shared = shared.bitwiseAND(F.bitwise_not(chain[later]))
@@ -173,44 +201,89 @@ def _crowded_buckets(entries: DataFrame, bucket_size: int, segments: int) -> Dat
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying"))
     crowded = sizes.where(F.col("size") > bucket_size)
-    return crowded.select("bucket", _ring(F.col("varying"), segments).alias("ring"))
+    rings = crowded.select("bucket", _ring(F.col("varying"), segments).alias("ring"))
+    return materialize(rings, "crowded-buckets")
+
+
+def _with_largest_group(crowded: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each bucket's `largest` group, its number of `insiders`, and that of the `outsiders`."""
+    groups = lookup(entries, crowded, "bucket", "left_semi").groupBy("bucket", "group").count()
+    shapes = groups.groupBy("bucket").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.max("count").alias("insiders"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    return materialize(crowded.join(shapes, "bucket"), "crowded-buckets")
+
+
+def _tiled(entries: DataFrame, bucket_size: int) -> DataFrame:
+    """Add a `tile`: one for each member of a bucket's largest group, and all for the outsiders."""
+    count = F.coalesce(F.ceil(F.col("insiders") / (_BUCKETS_PER_TILE * bucket_size)), F.lit(1))
+    own = F.array(F.pmod(F.xxhash64("fingerprint"), count))
+    tiles = F.when(F.expr("group = largest"), own).otherwise(F.sequence(F.lit(0), count - 1))
+    return entries.withColumn("tile", F.explode(tiles))
+
+
+def _certain_links(crowd: DataFrame, steps: int) -> DataFrame | None:
+    """If there are any, links from a `low` group to each `high` one that surely connects with it.
+
+    A fingerprint reaches every point up to `steps` bits towards the majority of its bucket. Two
+    that reach the same point are within twice that of each other, so a grouping finds them.
+    """
+    votes = (f"if(avg(fingerprint >> {bit} & 1) > 0.5, 1L << {bit}, 0)" for bit in range(64))
+    middles = crowd.groupBy("bucket").agg(F.expr(" | ".join(votes)).alias("middle"))
+    offset = F.col("fingerprint").bitwiseXOR(F.col("middle"))
+    near = lookup(crowd, materialize(middles, "bucket-middles"), "bucket")
+    near = near.where(F.bit_count(offset) <= _DENSE_RADIUS)
+    reached = near.select("group", F.col("fingerprint").alias("point"), "middle").distinct()
+    for _ in range(steps):
+        flip = F.explode(F.array_append(_set_bits(F.expr("point ^ middle")), F.lit(0).cast("long")))
+        reached = reached.withColumn("flip", flip).withColumn("point", F.expr("point ^ flip"))
+    low = F.min("group").over(Window.partitionBy("point")).alias("low")
+    met = reached.select("group", "point").distinct().select(low, F.col("group").alias("high"))
+    if (pairs := materialize(met.where("low != high").distinct(), "certain-links")).isEmpty():
+        return None
+    joined = components(pairs).selectExpr("component AS low", "fid AS high").where("low != high")
+    return materialize(joined, "certain-groups")
 
 
 def _forest(buckets: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
-    """For a batch of buckets, every linked fingerprint with the lowest one that it reaches."""
-    values = buckets["all"].flatten().to_numpy()
+    """For a batch of buckets, every linked group with the lowest one that it reaches."""
+    groups, values = (field.to_numpy() for field in buckets["all"].flatten().flatten())
     sizes = buckets["all"].value_lengths().to_numpy()
     chains = buckets["chain"].flatten().to_numpy().reshape(-1, max_distance + 1)
-    nodes, node_of = np.unique(values, return_inverse=True)
+    nodes, node_of = np.unique(groups, return_inverse=True)
     roots = np.arange(len(nodes))
-    for one, other in _close_pairs(values.view(np.uint64), sizes, chains.view(np.uint64)):
+    for one, other in _close_pairs(values.view(np.uint64), groups, sizes, chains.view(np.uint64)):
         roots = _united(roots, node_of[one], node_of[other])
     linked = nodes[roots] != nodes
     yield pa.record_batch({"low": nodes[roots[linked]], "high": nodes[linked]})
 
 
 def _close_pairs(
-    values: np.ndarray, sizes: np.ndarray, chains: np.ndarray
+    values: np.ndarray, groups: np.ndarray, sizes: np.ndarray, chains: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of the pairs in one bucket that pass the chain filter and then the Hamming check.
+    """Places of the pairs of one bucket and two groups that pass the chain filter, then Hamming.
 
-    The buckets lie end to end in `values`. Each step takes the pairs that are one gap apart, in all
-    buckets at once, so it needs no more memory than the batch itself.
+    The buckets lie end to end in `values`. Each step pairs every place with the one that lies one
+    gap beyond its own group, in all buckets at once, so it needs no more memory than the batch.
     """
     segments = chains.shape[1]
     max_distance = segments - 1
     prefixes = np.repeat(np.bitwise_or.accumulate(chains, axis=1), sizes, axis=0).T.copy()
     ends = np.repeat(np.cumsum(sizes), sizes)
+    opens_group = run_starts(ends, groups)
+    beyond = np.append(np.flatnonzero(opens_group), len(values))[np.cumsum(opens_group)]
     open_places = np.arange(len(values))
-    for gap in range(1, sizes.max(initial=0)):
-        places = open_places = open_places[open_places + gap < ends[open_places]]
-        differences = values[places] ^ values[places + gap]
+    for gap in range((ends - beyond).max(initial=0)):
+        places = open_places = open_places[beyond[open_places] + gap < ends[open_places]]
+        differences = values[places] ^ values[beyond[places] + gap]
         for length in range(2, segments):
             in_chain = np.bitwise_count(differences & prefixes[length - 1][places])
             viable = in_chain <= length * max_distance // segments
             places, differences = places[viable], differences[viable]
         close = places[np.bitwise_count(differences) <= max_distance]
-        yield close, close + gap
+        yield close, beyond[close] + gap
 
 
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,6 +58,35 @@ def test_no_link_is_lost_however_buckets_are_cut(spark, distance, bucket_size):
     assert len(links) < 5 * len(signed)
 
 
+def test_a_dense_cluster_is_grouped_exactly_from_few_of_its_pairs(spark, monkeypatch):
+    chance, levels, search = random.Random(5), [], simhash.search_levels
+    centre, prints = chance.getrandbits(64), set()
+    while len(prints) < 25_000:
+        distance = chance.choice([2, *[3] * 30, 5, 7, 9])
+        prints.add(flipped(centre, chance.sample(range(64), distance)))
+    values = np.array(sorted(prints), np.uint64)
+
+    def recording(*arguments):
+        levels.extend(search(*arguments))
+        return levels
+
+    monkeypatch.setattr(simhash, "search_levels", recording)
+    table = frame(spark, "fingerprint bigint", list(zip(values.view(np.int64))))
+    ends = np.searchsorted(values, np.array(simhash.hamming_links(table).collect()).view(np.uint64))
+    found, expected = simhash._united(np.arange(25_000), *ends.T), np.full(25_000, -1)
+    for first in range(25_000):
+        queue = [first] * int(expected[first] < 0)
+        while queue:
+            new = (np.bitwise_count(values ^ values[queue.pop()]) <= 4) & (expected < 0)
+            expected[new] = first
+            queue += np.flatnonzero(new).tolist()
+    assert np.array_equal(found, expected) and 100 < len(set(expected)) < 5_000
+
+    buckets = [own for _, level in levels for (own,) in level.select("all.group").collect()]
+    pairs = sum(len(own) ** 2 - sum(n * n for n in Counter(own).values()) for own in buckets) / 2
+    assert pairs < 0.1 * 25_000**2 / 2 and sum(map(len, buckets)) < 6 * 25_000
+
+
 @pytest.mark.parametrize(
     ("differences", "passes"),
     [("01111", True), ("00040", False), ("02000", False), ("00004", True), ("00005", False)],
@@ -64,7 +94,8 @@ def test_no_link_is_lost_however_buckets_are_cut(spark, distance, bucket_size):
 def test_a_pair_is_pruned_where_its_chain_overspends(differences, passes):
     chain = np.array([[0xFF << 8 * segment for segment in range(5)]], np.uint64)
     other = sum((2 ** int(bits) - 1) << 8 * segment for segment, bits in enumerate(differences))
-    ((close, _),) = simhash._close_pairs(np.array([0, other], np.uint64), np.array([2]), chain)
+    pair = np.array([0, other], np.uint64)
+    ((close, _),) = simhash._close_pairs(pair, pair, np.array([2]), chain)
     assert len(close) == passes
 
 
