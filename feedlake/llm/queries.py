@@ -68,11 +68,15 @@ def substring_removals(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
-def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's expected severity, from 0 to 3, by a model of the `labels` table."""
+def toxicity_grades(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
+    """Every document's expected severity, on the scale of `labels`: a `doc_id` and its `grade`.
+
+    By default those are the folder's own, whose `toxic` column is the grade.
+    """
     docs = _texts(spark, folder)
-    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    model = toxicity.fit_severity(toxicity.sample_examples(docs, labels), split_toxic_into=3)
+    if labels is None:
+        labels = read_table(spark, folder, "labels").selectExpr("doc_id", "toxic AS grade")
+    model = toxicity.fit_severity(toxicity.sample_examples(docs, labels))
     return toxicity.with_severity(docs, model).drop("text")
 
 

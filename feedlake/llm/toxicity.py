@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from feedlake.llm.expressions import let, whole_text
 from feedlake.llm.frames import with_fields
 from feedlake.llm.regression import fit_cumulative_logit, sigmoid
+from feedlake.operators.joins import lookup
 from feedlake.sources.scratch import cached, materialize
 
 MAX_EXAMPLES = 30_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# A word is a candidate if at least this many toxic examples hold it, and this much more often.
-_MIN_TOXIC_EXAMPLES = 2
-_MIN_LOG_RATIO = 1.5
 _L1, _L2 = 4.0, 0.01
+# Keeps the penalty of a word that leans nowhere finite.
+_LEAST_LEANING = 0.05
 
 
 @dataclass(frozen=True)
@@ -60,47 +60,32 @@ def sample_examples(
     return examples.join(F.broadcast(within_bound), "digest", "left_semi").drop("digest")
 
 
-def fit_severity(examples: DataFrame, *, split_toxic_into: int = 1) -> SeverityModel:
-    """Fit a model to the rows of `sample_examples`. The L1 penalty picks from all telling words.
+def fit_severity(examples: DataFrame) -> SeverityModel:
+    """Fit a model to all words of the rows of `sample_examples`; the L1 penalty selects among them.
 
-    Labels that only say toxic or clean have one threshold. `split_toxic_into` then makes that many
-    grades of the toxic examples, by how many of the words that a first fit found offensive each
-    holds, and fits again. Without examples all texts get grade 0; with one grade, that grade.
+    Few words ever get a weight, so only a working set of them leaves the cluster. After each fit
+    Spark tests every word's gradient against its penalty, and those that could improve the fit join
+    the set. Without examples all texts get grade 0; with one grade, that grade.
     """
     with cached(examples):
-        vocabulary = _telling_words(examples)
-        present = _among(F.col("words"), list(vocabulary)).alias("words")
-        sample = examples.select("grade", present).toArrow().combine_chunks()
-    if not len(sample):
-        return SeverityModel((0,), (), {})
-    number_of = {word: number for number, word in enumerate(vocabulary)}
-    numbered = [[number_of[word] for word in own] for own in sample["words"].to_pylist()]
-    features, grades = pa.array(numbered, pa.list_(pa.int32())), sample["grade"].to_numpy()
-    # Adaptive lasso: the more a word leans to toxic texts by itself, the less its weight costs.
-    l1 = _L1 / np.array(list(vocabulary.values())) ** 2
-
-    def fit(grades: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        levels, ranks = np.unique(grades, return_inverse=True)
-        return levels, *fit_cumulative_logit(features, ranks, l1, _L2)
-
-    levels, weights, thresholds = fit(grades)
-    if split_toxic_into > 1 and levels.tolist() == [0, 1]:
-        offences = np.array([np.count_nonzero(weights[own] > 0) for own in numbered])
-        steps = np.quantile(offences[grades > 0], np.arange(1, split_toxic_into) / split_toxic_into)
-        levels, weights, thresholds = fit(grades * (1 + np.searchsorted(steps, offences)))
-    kept = {word: weight for word, weight in zip(vocabulary, weights.tolist()) if weight}
-    return SeverityModel(tuple(levels.tolist()), tuple(thresholds.tolist()), kept)
+        sizes = dict(sorted(examples.groupBy("grade").count().collect())) or {0: 0}
+        if len(sizes) == 1:
+            return SeverityModel(tuple(sizes), (), {})
+        penalties = {}
+        while True:
+            model = _fit_on(examples, penalties)
+            if not (gainful := _gainful_words(examples, model, sizes)).keys() - penalties.keys():
+                return model
+            penalties = dict(sorted((penalties | gainful).items()))
 
 
 def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add `toxic`, `expected_severity`, `toxic_chance` and the median `grade` of each whole text.
 
     `toxic_chance` is that of a grade above 0, and `toxic` says that it is over a half. A null text
-    is empty, and scores like any text without a weighted word. Repeated rows repeat.
+    is empty, and scores like any text without a weighted word. Repeated rows repeat, and an empty
+    table stays empty.
     """
-    weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, double>")
-    present = F.sort_array(F.array_distinct(_among(_words(), list(model.weights))))
-    score = F.aggregate(present, F.lit(0.0), lambda so_far, word: so_far + weights[word])
     lowest, steps = model.grades[0], np.diff(model.grades).tolist()
 
     def verdict(score: Column) -> Column:
@@ -116,31 +101,63 @@ def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             median.alias("grade"),
         )
 
-    return with_fields(docs, let(score, verdict))
+    return with_fields(docs, let(_score(_words(), model), verdict))
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
 
 
-def _among(words: Column, vocabulary: list[str]) -> Column:
-    """The words that are in a vocabulary, by a hash set that is built once and not per row."""
-    return F.filter(words, lambda word: word.isin(vocabulary))
+def _score(words: Column, model: SeverityModel) -> Column:
+    """The sum of the distinct words' weights. A hash set, built once, first drops all others."""
+    weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, double>")
+    present = F.array_distinct(F.filter(words, lambda word: word.isin(list(model.weights))))
+    return F.aggregate(F.sort_array(present), F.lit(0.0), lambda own, word: own + weights[word])
+
+
+def _fit_on(examples: DataFrame, penalties: dict[str, float]) -> SeverityModel:
+    """The best model in which only these words may have a weight."""
+    listed = {"word": pa.array(list(penalties), pa.string()), "number": np.arange(len(penalties))}
+    numbers = examples.sparkSession.createDataFrame(pa.table(listed))
+    rows = examples.withColumn("row", F.monotonically_increasing_id())
+    uses = lookup(rows.select("row", F.explode("words").alias("word")), numbers, "word")
+    present = uses.groupBy("row").agg(F.sort_array(F.collect_list("number")).alias("features"))
+    sample = rows.join(present, "row", "left").selectExpr("grade", "nvl(features, array())")
+    grades, features = sample.toArrow().combine_chunks().to_batches()[0]
+    levels, ranks = np.unique(grades, return_inverse=True)
+    l1 = np.array(list(penalties.values()))
+    weights, thresholds = fit_cumulative_logit(features, ranks, l1, _L2)
+    kept = {word: weight for word, weight in zip(penalties, weights.tolist()) if weight}
+    return SeverityModel(tuple(levels.tolist()), tuple(thresholds.tolist()), kept)
+
+
+def _gainful_words(examples: DataFrame, model: SeverityModel, sizes: dict[int, int]) -> dict:
+    """Each word whose gradient under the model outweighs its penalty, with that penalty."""
+    cuts = F.lit([-np.inf, *model.thresholds, np.inf])
+    rank = F.array_position(F.lit(list(sizes)), F.col("grade").cast("int")).cast("int")
+
+    def residual(score: Column) -> Column:
+        return sigmoid(score - cuts[rank]) - sigmoid(cuts[rank - 1] - score)
+
+    rows = examples.withColumn("residual", let(_score(F.col("words"), model), residual))
+    counts = F.array(*(F.count_if(F.col("grade") == grade) for grade in sizes)).alias("counts")
+    uses = rows.select("grade", "residual", F.explode("words").alias("word"))
+    words = uses.groupBy("word").agg(F.sum("residual").alias("gradient"), counts)
+    priced = words.select("word", _penalty(list(sizes.values())).alias("penalty"), "gradient")
+    return dict(priced.where("abs(gradient) > penalty").drop("gradient").collect())
 
 
-def _telling_words(examples: DataFrame) -> dict[str, float]:
-    """All words over-represented in toxic examples, with the log of that ratio.
+def _penalty(sizes: list[int]) -> Column:
+    """Adaptive lasso: a weight costs less the more its word leans to one side of some threshold.
 
-    Their number is bounded by the sample, whatever the size of the corpus.
+    A word of a single example could only memorise it. It costs 1, the most that one example gains.
     """
-    is_toxic = F.col("grade") > 0
-    tally = [F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean")]
-    num_toxic, num_clean = examples.agg(*tally).first()
-    if not num_toxic or not num_clean:
-        return {}
-    counts = examples.select("grade", F.explode("words").alias("word")).groupBy("word").agg(*tally)
-    # One example's worth of smoothing, shared as the examples are, keeps rare words near ratio 1.
-    prior = 1 / (num_toxic + num_clean)
-    ratio = F.log((F.col("toxic") / num_toxic + prior) / (F.col("clean") / num_clean + prior))
-    telling = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (ratio >= _MIN_LOG_RATIO))
-    return dict(sorted(telling.select("word", ratio).collect()))
+    counts = [F.col("counts")[place] for place in range(len(sizes))]
+
+    def share(grades: slice) -> Column:
+        # One example's worth of smoothing keeps rare words from leaning far.
+        return sum(counts[grades]) / sum(sizes[grades]) + 1 / sum(sizes)
+
+    ratios = (share(slice(cut, None)) / share(slice(cut)) for cut in range(1, len(sizes)))
+    leaning = F.greatest(F.lit(_LEAST_LEANING), *(F.abs(F.log(ratio)) for ratio in ratios))
+    return F.greatest(_L1 / leaning**2, (sum(counts) == 1).cast("double"))

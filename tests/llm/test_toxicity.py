@@ -52,14 +52,47 @@ def test_every_word_of_a_large_offensive_vocabulary_is_learned(spark):
     assert rows_of(with_severity(docs, model).where("NOT toxic"), "text") == [("you",)]
 
 
+def test_the_fit_is_the_optimum_that_newtons_method_finds():
+    chance = np.random.default_rng(1)
+    present = chance.random((400, 3)) < 0.4
+    grades = np.searchsorted([0.0, 1.5], present @ [2, -1, 0.5] + chance.logistic(size=400))
+
+    def loss(point):
+        cuts = np.array([-np.inf, *point[3:], np.inf])
+        below = 1 / (1 + np.exp(present @ point[:3] - cuts[[grades, grades + 1]]))
+        return point[:3] @ point[:3] + np.abs(point[:3]).sum() - np.log(below[1] - below[0]).sum()
+
+    def slope(function, point):
+        return np.array([function(point + own) - function(point - own) for own in steps]) / 2e-4
+
+    point, steps = np.array([1.0, -0.5, 0.3, 0.0, 1.0]), 1e-4 * np.eye(5)
+    for _ in range(8):
+        point -= np.linalg.solve(slope(lambda own: slope(loss, own), point), slope(loss, point))
+    fitted = fit_cumulative_logit(pa.array(map(np.flatnonzero, present)), grades, np.ones(3), 2.0)
+    assert np.allclose(np.concatenate(fitted), point, atol=0.005)
+
+
+def test_grades_are_learned_without_clean_rows_and_from_ordinary_words(spark):
+    def graded(texts_by_grade):
+        rows = [(grade, text.split()) for text, grade in texts_by_grade.items()] * 100
+        model = fit_severity(spark.createDataFrame(rows, "grade int, words array<string>"))
+        docs = documents(spark, list(enumerate(texts_by_grade)))
+        return dict(rows_of(with_severity(docs, model), "text", "grade"))
+
+    # The insults are made up for the test. "You" makes one worse, and "said" excuses it.
+    only_toxic = {"blork": 1, "grumph": 2, "vrex": 3}
+    ordinary = {"": 0, "you": 0, "you too": 0, "said blork": 0, "blork": 1, "you blork": 2}
+    assert graded(only_toxic) == only_toxic and graded(ordinary) == ordinary
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_folder):
     docs = queries.read_table(spark, sample_folder)
     labels = queries.read_table(spark, sample_folder, "labels")
     known = labels.where("doc_id % 4 != 0").selectExpr("doc_id", "toxic AS grade")
-    model = fit_severity(sample_examples(docs, known), split_toxic_into=3)
+    model = fit_severity(sample_examples(docs, known))
     held_out = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS label")
     outcomes = rows_of(with_severity(docs.join(held_out, "doc_id"), model), "label", "toxic")
-    assert len(model.thresholds) > 1
+    assert model.grades == (0, 1)
     assert sum(label == toxic for label, toxic in outcomes) >= 0.9 * len(outcomes)
     assert outcomes.count((False, True)) <= 1 < outcomes.count((True, True))
 
@@ -67,7 +100,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_folder):
 def test_the_query_grades_every_document(spark, sample_folder):
     graded = queries.toxicity_grades(spark, sample_folder).toPandas()
     assert len(graded) == queries.read_table(spark, sample_folder).count()
-    assert graded.expected_severity.between(0, 3).all()
+    assert graded.expected_severity.between(0, 1).all()
     assert (graded.toxic == (graded.grade > 0)).all()
     assert graded.groupby("grade").expected_severity.mean().is_monotonic_increasing
 
@@ -92,7 +125,7 @@ def test_odd_labels_and_the_bound_on_examples(spark):
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(1, 0)], 0), ([(1, 2), (2, 2)], 2)])
 def test_nothing_to_tell_apart(spark, labels, grade):
     docs = documents(spark, [(1, "a"), (2, None)])
-    model = fit_severity(sample_examples(docs, labels_frame(spark, labels)), split_toxic_into=3)
+    model = fit_severity(sample_examples(docs, labels_frame(spark, labels)))
     assert rows_of(with_severity(docs, model), "toxic", "grade") == [(grade > 0, grade)] * 2
 
 
