@@ -32,6 +32,8 @@ WINDOW_WORDS = 50
 
 # Any odd number with well-mixed bits serves as the base of the polynomial modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+# Longer polynomials modulo a power of two collide on some periodic texts, whatever the base.
+_MAX_DEGREE = 64
 _LAST_ID = 2**63 - 1
 _TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 _INTERVALS = "doc_id long, variant long, removed array<struct<start: int, end: int>>"
@@ -46,8 +48,9 @@ def remove_repeated_passages(
     intervals of word numbers, from 0 and with the end excluded. White space outside them stays.
 
     A null text stays null and has no words. Repeats within one `doc_id` are left alone, so repeated
-    rows get equal results. A null id counts as the greatest possible one. `max_fan_out` affects
-    the plan, not the result; at its default one shuffle of the windows serves 64 GiB of text.
+    rows get equal results. Ids are whole numbers, and a null one counts as the greatest. An empty
+    table stays empty. `max_fan_out` affects the plan, not the result; at its default one shuffle
+    of the windows serves 64 GiB of text.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")
@@ -137,6 +140,12 @@ def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, list[n
 
 def _rolling(values: np.ndarray, firsts: np.ndarray, size: int) -> np.ndarray:
     """Rabin-Karp: the polynomial of `size` values from each first one on, by prefix sums."""
+    if size > _MAX_DEGREE:
+        parts = _rolling(values, np.arange(len(values) - _MAX_DEGREE + 1), _MAX_DEGREE)
+        chained = np.zeros(len(firsts), np.uint64)
+        for offset in [*range(0, size - _MAX_DEGREE, _MAX_DEGREE), size - _MAX_DEGREE]:
+            chained = (chained ^ chained >> 32) * _BASE + parts[firsts + offset].view(np.uint64)
+        return chained.view(np.int64)
     powers = np.cumprod(np.full(len(values), _BASE, np.uint64))
     prefixes = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers, out=prefixes[1:])

@@ -40,6 +40,12 @@ def test_the_sample_corpus_against_brute_force(spark, sample_folder):
     assert any(0 < gone < total for _, total, gone, _ in expected)
 
 
+def test_long_windows_tell_a_thue_morse_text_from_its_complement(spark):
+    one, other = (" ".join(own[n.bit_count() % 2] for n in range(1_024)) for own in ("ab", "ba"))
+    rows = [(1, one), (2, other), (3, f"{prose(70, 3)} {one} end"), (4, f"{one[:-1]}x"), (5, "a")]
+    assert_as_brute_force(spark, rows, 1_024)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_odd_rows(spark):
     assert_as_brute_force(spark, odd_rows(), 50)
