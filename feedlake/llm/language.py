@@ -9,11 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import has_letter
+from feedlake.llm.frames import beside
 from feedlake.llm.kernels import map_batches, per_worker, python_values, valid_text, with_kernel
+from feedlake.operators.joins import lookup
 from feedlake.operators.ranking import top_k
 from feedlake.sources.scratch import materialize
 
@@ -86,34 +88,33 @@ def keep_known_languages(
     A text must also reach half the median score of all rows whose `lang` is its nearest language,
     if there are any. Short texts score less reliably: for n letters, that share is 1/sqrt(n) less.
 
-    Without any profile no language can be ruled out, so every text with a letter stays.
+    Without any profile no language can be ruled out, so every text with a letter stays. Null texts
+    go, repeated rows share their fate, and an empty table stays empty. Each text is scored once.
     """
     if profiles.isEmpty():
         return docs.where(has_letter("text"))
-    judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), profiles)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    if "lang" in map(str.lower, docs.columns):
-        judged = judged.join(F.broadcast(_median_scores(docs, profiles)), "lang_pred", "left")
-        known &= F.col("median").isNull() | _is_near_median()
-    return judged.where(known).select("row.*")
-
-
-def _median_scores(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    key = F.struct(F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    lang = F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)
+    texts = docs.select(key.alias("key"), lang.cast("string").alias("lang"), "text")
+    scores = materialize(identify_language(texts, profiles).drop("text"), "language-scores")
+    shortfall = (_SHARE_OF_MEDIAN * F.col("median") - F.col("score")).alias("shortfall")
+    unknown = ((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)).alias("unknown")
+    judged = lookup(scores, _median_scores(scores), "lang_pred", "left")
+    doubts = judged.select("key", "median", shortfall, unknown).where("unknown OR shortfall > 0")
+    doubted = beside(docs, key, materialize(doubts.dropDuplicates(["key"]), "language-doubts"))
+    num_letters = F.length(F.regexp_replace("row.text", r"\P{L}+", ""))
+    excused = ~F.col("unknown") & (F.col("shortfall") * F.sqrt(num_letters) <= F.col("median"))
+    return doubted.where(F.isnull("unknown") | excused).select("row.*")
+
+
+def _median_scores(scores: DataFrame) -> DataFrame:
     """Per language, as `lang_pred`, the `median` score of all its labelled texts with a letter."""
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    scored = identify_language(labelled, profiles).where(F.col("lang_pred") != UNDETERMINED)
-    by_lang = scored.groupBy(F.col("lang").cast("string").alias("lang_pred"))
+    labelled = scores.where(F.col("lang").isNotNull() & (F.col("lang_pred") != UNDETERMINED))
+    by_lang = labelled.groupBy(F.col("lang").alias("lang_pred"))
     # A median keeps a count of each distinct value, of which rounding leaves at most 1,001.
     return materialize(by_lang.agg(F.median(F.round("score", 3)).alias("median")), "median-scores")
 
 
-def _is_near_median() -> Column:
-    shortfall = _SHARE_OF_MEDIAN * F.col("median") - F.col("score")
-    num_letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
-    # The first test spares nearly all texts the counting of their letters.
-    return (shortfall <= 0) | (shortfall * F.sqrt(num_letters) <= F.col("median"))
-
-
 class _ProfileIndex:
     """All languages' profiles by n-gram, so that a text meets only the entries that it shares."""
 
