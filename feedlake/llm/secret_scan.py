@@ -81,7 +81,7 @@ def scan_secrets(
     Positions count code points from 0, the end excluded. Spans are ordered by start, then by the
     order of the rules; those of different rules may overlap. A null text is empty and has none.
     Bytes that are not UTF-8 count as U+FFFD. The other columns, such as path and commit, are only
-    carried, so repeated rows repeat.
+    carried, so repeated rows repeat. An empty table stays empty.
 
     Only what `ledger` has not seen is scanned; by default it is a new one in scratch storage.
     """
@@ -105,10 +105,11 @@ def update_ledger(
         due = prefilter(texts, unseen, "blob").dropDuplicates(["blob"]).join(unseen, "blob")
     else:
         due = texts.dropDuplicates(["blob"]).withColumn("rules", wanted)
-    by_rule = [F.when(F.array_contains("rules", rule.version), _findings(rule)) for rule in rules]
-    findings = F.flatten(F.array_compact(F.array(*by_rule)))
+    text = F.col("text")
+    by_rule = [F.when(F.array_contains("rules", own.version), findings(text, own)) for own in rules]
+    found = F.flatten(F.array_compact(F.array(*by_rule)))
     with ledger.transaction() as changes:
-        return changes.append(SCANS, due.select("blob", "rules", findings.alias("findings")))
+        return changes.append(SCANS, due.select("blob", "rules", found.alias("findings")))
 
 
 def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
@@ -131,6 +132,25 @@ def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
+def findings(text: Column, rule: SecretRule) -> Column:
+    """Where the rule's secrets lie in a text, from the lengths of its matches and of their gaps."""
+    pattern = F.lit(rule.pattern)
+
+    def finding(secret: Column, end: Column) -> Column:
+        start = (end - F.length(secret)).alias("start")
+        return F.struct(F.lit(rule.version).alias("rule"), start, end.alias("end"))
+
+    def locate(secrets: Column) -> Column:
+        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(secrets))
+        matches = F.regexp_extract_all(text, pattern, 0)
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        located = F.zip_with(secrets, running(steps, operator.add), finding)
+        long_enough = F.filter(located, lambda own: own["end"] - own["start"] >= rule.min_length)
+        return F.when(F.size(secrets) > 0, long_enough)
+
+    return let(F.regexp_extract_all(text, pattern, rule.group), locate)
+
+
 def _code_points(wide: Column, start: Column, end: Column) -> Column:
     """A stretch of UTF-32 as a string. A byte order mark in front keeps one that it starts with."""
     stretch = F.substr(wide, _POINT_BYTES * start + 1, _POINT_BYTES * (end - start))
@@ -150,25 +170,6 @@ def _unseen(texts: DataFrame, ledger: Store, wanted: Column) -> DataFrame:
     return known.select("blob", missing.alias("rules")).where(F.size("rules") > 0)
 
 
-def _findings(rule: SecretRule) -> Column:
-    """Where the rule's secrets lie in `text`, from the lengths of its matches and of their gaps."""
-    text, pattern = F.col("text"), F.lit(rule.pattern)
-
-    def finding(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
-        return F.struct(F.lit(rule.version).alias("rule"), start, end.alias("end"))
-
-    def locate(secrets: Column) -> Column:
-        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(secrets))
-        matches = F.regexp_extract_all(text, pattern, 0)
-        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        located = F.zip_with(secrets, running(steps, operator.add), finding)
-        long_enough = F.filter(located, lambda own: own["end"] - own["start"] >= rule.min_length)
-        return F.when(F.size(secrets) > 0, long_enough)
-
-    return let(F.regexp_extract_all(text, pattern, rule.group), locate)
-
-
 def _spans_by_blob(ledger: Store, rules: Sequence[SecretRule]) -> DataFrame:
     """`key` and `spans` of the blobs in which these rule versions have found something."""
     wanted, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
