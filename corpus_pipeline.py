@@ -3,12 +3,16 @@
 A stage takes a session, the documents that its predecessor kept, and the folder of input tables.
 All but the last return the columns that they were given. Each result is stored as Parquet and read
 again, so no stage is computed twice and a lost executor costs only its own tasks.
+
+Every stage reads texts of any length whole, gives no rows for no rows, and is not disturbed by
+extra columns of any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import language, packing, secret_scan, simhash, substrings
+from feedlake.llm.orphans import without_orphaned_secrets
 from feedlake.llm.queries import BYTE_TOKENIZER, read_table, tokenizer_path
 from feedlake.sources.scratch import materialize
 
@@ -34,10 +38,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages of 50 words or more that a document with a smaller id also holds.
 
     A document that loses all its words goes. Null and empty texts lose none, and stay. Repeated
-    rows are cut alike, and a null id counts as the greatest.
+    rows are cut alike, and a null id counts as the greatest. Where a cut takes away what gave a
+    secret away, such as the word before a password, the next stage would miss it; so it is masked.
     """
     cut = substrings.remove_repeated_passages(_with_original(docs))
-    return _with_new_text(cut.where("n_removed < n_words OR n_words = 0"))
+    safe = without_orphaned_secrets(F.col("original.text"), F.col("text"), F.col("removed"))
+    return _with_new_text(cut.where("n_removed < n_words OR n_words = 0").withColumn("text", safe))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
