@@ -20,7 +20,8 @@ def corpus(spark, rows):
 
 def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, tmp_path):
     long, passage, own = prose(3_000, "long"), prose(60, "passage"), prose(300, "own", "bb")
-    # The password is made up for the test.
+    tail = f"{prose(60, 'settings')} password:"
+    # The passwords are made up for the test.
     given_and_left = {
         1: (long, long),
         2: (f"{long} more", None),
@@ -30,6 +31,8 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, t
         6: (f"{prose(40, 6)} password: madeup123 ka", f"{prose(40, 6)} password: [REDACTED] ka"),
         7: ("1234 5678", None),
         8: (None, None),
+        11: (f"{prose(200, 11)} {tail} madeup456", f"{prose(200, 11)} {tail} [REDACTED]"),
+        12: (f"{prose(200, 12)} {tail} madeup789", f"{prose(200, 12)} [REDACTED]"),
     }
     rows = [(id, text, "bb" if id == 4 else "aa") for id, (text, _) in given_and_left.items()]
     rows += [rows[0], (9, "これは 日本語 です", None), (10, prose(5, 10), None)]
@@ -46,6 +49,24 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, t
     assert decoded == left | {10: prose(5, 10)}
 
 
+def test_no_secret_comes_through_because_a_cut_took_what_gave_it_away(spark):
+    # The settings, passwords and keys are made up for the test.
+    settings, licence, notice = (prose(60, seed, "bb") for seed in range(3))
+    begin, end = (f"-----{word} PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    given_and_left = {
+        1: (f"{settings} password: madeup111 ka", f"{settings} password: [REDACTED] ka"),
+        2: (f" \U0001f600 {settings} password: madeup222 ta", " \U0001f600 [REDACTED] ta"),
+        3: (f"{licence} {begin}\nAAAA\n{end} {notice}", f"{licence} [REDACTED] {notice}"),
+        4: (f"na {licence} {begin}\nBBBB\nCCCC\n{end} {notice}", "na [REDACTED]"),
+        5: (f"token=madeup555 {settings} password: madeup111 ma", "token=[REDACTED] ma"),
+    }
+    given = corpus(spark, [(id, text, None) for id, (text, _) in given_and_left.items()])
+    cut = STAGES["substring_dedup"](spark, given, "")
+    assert (5, "token=madeup555 ma") in (rows := rows_of(cut, "doc_id", "text"))
+    left = STAGES["secret_scans"](spark, corpus(spark, [(*row, None) for row in rows]), "")
+    assert rows_of(left, "doc_id", "text") == [(id, own) for id, (_, own) in given_and_left.items()]
+
+
 def test_unknown_languages_in_a_known_script_go_and_clean_texts_stay(spark, sample_folder):
     # The Finnish, the Polish and the random words are made up for the test.
     chance = random.Random(0)
