@@ -5,6 +5,7 @@ Each applies one operator to its whole table, and reports digests in place of te
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from feedlake.llm import (
     simhash,
     substrings,
     toxicity,
+    urls,
     vector_codes,
 )
 from feedlake.llm.expressions import whole_text, words
@@ -29,6 +31,13 @@ from feedlake.llm.vocabularies import Vocabulary
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    urls.UrlRule(urls.ALLOW, "com", "/"),
+    urls.UrlRule(urls.BLOCK, "example.com", "/en/"),
+    urls.UrlRule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.UrlRule(urls.BLOCK, "net", "/es/"),
+    urls.UrlRule(urls.BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -87,6 +96,14 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def page_verdicts(
+    spark: SparkSession, folder: str, labelled: DataFrame, rules: Sequence[urls.UrlRule] = URL_RULES
+) -> DataFrame:
+    """Whether each page is allowed, by the rules or else by a model of `url` and `blocked` rows."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, urls.fit_url_model(labelled), rules).drop("url")
+
+
 def piece_round_trips(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.expressions import let, window_hashes
-from feedlake.llm.frames import with_fields
+from feedlake.llm.frames import beside, with_fields
 from feedlake.llm.regression import fit_cumulative_logit, sigmoid
+from feedlake.operators.joins import lookup
+from feedlake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 50_000
@@ -79,7 +81,8 @@ def judge_urls(
 
     The longest fitting rule decides; of equally long ones that with the longer host, then the one
     that blocks. Without one, `rule` is null and the model decides. A null URL, or one without
-    `://`, has an empty host and path. Rows are independent, so repeated rows repeat.
+    `://`, has an empty host and path. Rows are independent, so repeated rows repeat, and no rows
+    give none. Every URL is tried against every rule; for a long list see `judge_by_rule_table`.
     """
     weights = F.from_json(F.lit(json.dumps(model.weights)), "array<double>")
     ranked = sorted(rules, key=lambda own: (len(own.host + own.path), len(own.host), own.verdict))
@@ -109,6 +112,36 @@ def judge_urls(
     return with_fields(pages, let(_host_and_path(), judge))
 
 
+def judge_by_rule_table(
+    pages: DataFrame, model: UrlModel, rules: DataFrame, min_block_chance: float = MIN_BLOCK_CHANCE
+) -> DataFrame:
+    """As `judge_urls`, for any number of rules in a table of `verdict`, `host` and `path`.
+
+    A URL is looked up under each suffix of its host, and there under only those prefixes of its
+    path that are as long as some rule's. Rules with a null, or an unknown verdict, are ignored.
+    """
+    rules = rules.select("verdict", "host", "path").dropna().where(rules.verdict.isin(ALLOW, BLOCK))
+    verdicts = rules.groupBy(F.struct("host", "path").alias("rule")).agg(F.max("verdict"))
+    lengths = rules.select("host", F.length("path").alias("length")).distinct()
+    addresses = materialize(pages.select(_host_and_path().alias("key")).distinct(), "addresses")
+    labels = F.explode(F.sequence(F.lit(1), F.regexp_count("key.host", F.lit(r"\.")) + 1))
+    suffixes = addresses.withColumn("labels", labels)
+    suffixes = suffixes.selectExpr("key", "substring_index(key.host, '.', -labels) AS host")
+    rule = F.struct("host", F.left("key.path", "length").alias("path")).alias("rule")
+    tried = lookup(suffixes, lengths, "host").select("key", rule)
+    fitting = lookup(tried, verdicts.toDF("rule", "verdict"), "rule")
+    name = F.concat("rule.host", "rule.path")
+    precedence = F.struct(F.length(name), F.length("rule.host"))
+    longest = fitting.groupBy("key").agg(
+        F.max_by(name, precedence).alias("rule"), F.max_by("verdict", precedence).alias("verdict")
+    )
+    by_model = judge_urls(pages, model, (), min_block_chance)
+    ruled = beside(by_model, F.struct("host", "path"), materialize(longest, "fitting-rules"))
+    row = F.col("row").withField("rule", F.col("rule"))
+    row = row.withField("verdict", F.coalesce("verdict", "row.verdict"))
+    return ruled.select(row.alias("row")).select("row.*")
+
+
 def _host_and_path() -> Column:
     url = F.coalesce(F.col("url"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))

@@ -1,5 +1,9 @@
+import itertools
+import struct
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from feedlake.llm.expressions import window_hashes, words
@@ -82,3 +86,27 @@ def test_no_documents_and_other_columns(spark):
 def test_settings_that_cannot_be_packed_are_refused(settings):
     with pytest.raises(ValueError):
         MinHasher(**settings)
+
+
+def chained_hash(*parts: bytes) -> int:
+    """Spark's `xxhash64` of several values: each is hashed with the hash so far as its seed."""
+    seed = 42
+    for part in parts:
+        seed = xxhash.xxh64_intdigest(part, seed)
+    return seed - (seed >> 63 << 64)
+
+
+@pytest.mark.parametrize("num_words", [4, 40, 2_000])
+def test_a_whole_fingerprint_recomputed_bin_by_bin(spark, num_words):
+    as_int, as_long, text = struct.Struct("<i").pack, struct.Struct("<q").pack, prose(num_words, 1)
+    word_hashes = [as_long(chained_hash(word.encode())) for word in text.split()]
+    shingles = sorted(itertools.starmap(chained_hash, itertools.pairwise(word_hashes)))
+    minima = {(value >> 58) + 32: value for value in reversed(shingles)}
+    probing = "transform(sequence(0, 5), turn -> pmod(hash(int(id), turn), 64))"
+    digits = ""
+    for place, probes in rows_of(spark.range(64).selectExpr("id", probing)):
+        others = sorted(minima, key=lambda other: chained_hash(as_int(place), as_int(other)))
+        donor = next(minima[other] for other in probes + others if other in minima)
+        digits += f"{minima.get(place, chained_hash(as_long(donor), as_int(place))) % 16:x}"
+    hashed = with_minhash(documents(spark, [(1, text)]), MinHasher(shingle_words=2, bins=64))
+    assert rows_of(hashed.select(as_hex(F.col("fingerprint")))) == [(digits,)]

@@ -3,7 +3,15 @@ import re
 import pytest
 
 from feedlake.llm import queries
-from feedlake.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, fit_url_model, judge_urls
+from feedlake.llm.urls import (
+    ALLOW,
+    BLOCK,
+    UrlModel,
+    UrlRule,
+    fit_url_model,
+    judge_by_rule_table,
+    judge_urls,
+)
 from tests.building import frame, rows_of
 from tests.llm.corpus import assert_carries_columns, prose, with_clashes
 
@@ -46,6 +54,27 @@ def test_the_longest_rule_decides_and_else_the_model(spark, model, otherwise):
     assert verdicts(spark, [*CASES] * 2, model, RULES) == expected * 2
 
 
+def test_a_table_of_very_many_rules_decides_as_a_list_does(spark):
+    rules = [*RULES, UrlRule(ALLOW, "net", "/fr/"), UrlRule(BLOCK, "org", "")]
+    others = spark.range(200_000).selectExpr("'block'", "concat('site', id, '.com')", "'/'")
+    odd = [(None, "com", "/EN/"), ("maybe", "com", "/EN/"), (BLOCK, None, None)]
+    table = frame(spark, "verdict string, host string, path string", [*map(vars, rules), *odd])
+    given = with_clashes(pages(spark, [*CASES, *CASES, "http://www.site77.com/a"]))
+    by_table = judge_by_rule_table(given, ALLOWS_ALL, table.union(others))
+    by_list = judge_urls(given, ALLOWS_ALL, [*rules, UrlRule(BLOCK, "site77.com")])
+    assert by_table.columns == by_list.columns and rows_of(by_table) == rows_of(by_list)
+
+
+def test_the_query_learns_from_the_callers_labels_what_no_rule_decides(spark, sample_folder):
+    sites = [(site, lang) for site in prose(60, 0).split() for lang in ("de", "en", "es", "fr")]
+    rows = [(f"https://{site}.example/{lang}/1", lang == "de") for site, lang in sites]
+    labelled = frame(spark, "url string, blocked boolean", rows)
+    judged = queries.page_verdicts(spark, sample_folder, labelled).where("rule IS NULL").toPandas()
+    others, alike = (own for _, own in judged.groupby(judged.path.str.startswith("/de/")))
+    assert others.block_chance.max() < alike.block_chance.min()
+    assert set(others.verdict) == {ALLOW} and BLOCK in set(alike.verdict)
+
+
 def test_of_equal_rules_the_one_that_blocks_decides(spark):
     rules = [UrlRule(own, "example.org") for own in (ALLOW, BLOCK, ALLOW)]
     assert verdicts(spark, ["http://example.org/"], ALLOWS_ALL, rules)[0][3] == BLOCK
