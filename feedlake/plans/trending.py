@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import feeds
@@ -25,6 +25,7 @@ from feedlake.plans.tables import (
 from feedlake.reports import drift
 from feedlake.sources.batch_files import BatchFiles
 from feedlake.sources.buckets import Buckets
+from feedlake.sources.metrics import Tally
 from feedlake.sources.scratch import cached
 from feedlake.sources.store import Store, Transaction
 from feedlake.sources.warehouse import SCHEMAS
@@ -106,9 +107,10 @@ def _record_deliveries(changes: Transaction, deliveries: DataFrame) -> None:
 
     def totals(provider: str) -> Column:
         own = (F.when(F.col("provider") == provider, F.col(name)) for name in _LOGGED_COUNTS)
-        return F.array(*(F.coalesce(F.sum(count), F.lit(0)) for count in own)).alias(provider)
+        return F.array(*(F.coalesce(F.sum(count), F.lit(0)) for count in own))
 
-    observed = Observation()
-    changes.append(FEED_DELIVERIES, deliveries.observe(observed, *map(totals, feeds.PROVIDERS)))
-    for name, counts in observed.get.items():
+    tally = Tally(deliveries, **{provider: totals(provider) for provider in feeds.PROVIDERS})
+    changes.append(FEED_DELIVERIES, tally.rows)
+    for name in feeds.PROVIDERS:
+        counts = tally.figures[name]
         log.info("%s sent %d records: %d well-formed, %d left after de-duplication", name, *counts)

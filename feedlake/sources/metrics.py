@@ -1,21 +1,37 @@
 """Figures about rows, taken by the job that writes them instead of by a second pass."""
 
+import time
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+_PATIENCE_SECONDS = 60
+_POLL_SECONDS = 0.002
+
 
 class Tally:
-    """Counts `rows`, and those that meet each named condition, during their first action.
+    """Counts `rows`, and computes the named `aggregates` of them, during their first action.
 
-    That action must read them all, as a write does. The counts are exact if no shuffle comes after
+    That action must read them all, as a write does. The figures are exact if no shuffle comes after
     the tally, since only the tasks of a job's last stage are sure to be counted once.
     """
 
-    def __init__(self, rows: DataFrame, **conditions: Column):
-        self._observation = Observation()
-        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-        self.rows = rows.observe(self._observation, F.count("*").alias("rows"), *counts)
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        named = {"rows": F.count("*"), **aggregates}
+        self._aggregates = [aggregate.alias(name) for name, aggregate in named.items()]
+        self._source, self._observation = rows, Observation()
+        self.rows = rows.observe(self._observation, *self._aggregates)
+
+    @cached_property
+    def figures(self) -> dict:
+        """After that action, each aggregate by its name, and the count as 'rows'.
 
-    def count(self, name: str = "rows") -> int:
-        """One of the counts. It waits until that action has ended."""
-        return self._observation.get[name]
+        They come by Spark's event queue, which drops events when it is overloaded. If they do not
+        arrive, they are computed anew rather than waited for without end.
+        """
+        deadline, arrival = time.monotonic() + _PATIENCE_SECONDS, self._observation._jo.future()
+        while not arrival.isCompleted() and time.monotonic() < deadline:
+            time.sleep(_POLL_SECONDS)
+        observed = self._observation.get if arrival.isCompleted() else None
+        return observed or self._source.agg(*self._aggregates).first().asDict()

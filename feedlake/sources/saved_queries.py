@@ -110,7 +110,7 @@ def fetch_saved_query(
     """Run a saved query now and keep its rows. The one job that does so also logs their number."""
     tally = Tally(run_saved_query(warehouse, name, parameters, catalog))
     rows = materialize(tally.rows, "saved-query")
-    log.info("saved query %s fetched %d rows", name, tally.count())
+    log.info("saved query %s fetched %d rows", name, tally.figures["rows"])
     return rows
 
 

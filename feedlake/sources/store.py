@@ -281,7 +281,7 @@ class Transaction(_Tables):
         rows = tally.rows.sortWithinPartitions(*keys, *layout.order) if layout.order else tally.rows
         path = new_folder(f"{self.root}/{table.name}", f"{self._version:010d}")
         rows.write.options(**layout.options).parquet(path, partitionBy=list(keys) or None)
-        log.info("wrote %d rows to %s", num_rows := tally.count(), table.name)
+        log.info("wrote %d rows to %s", num_rows := tally.figures["rows"], table.name)
         folder = posixpath.basename(path)
         if not keys:
             return [folder], num_rows

@@ -317,4 +317,4 @@ def test_a_fetched_query_is_counted_by_the_one_job_that_runs_it(spark, warehouse
 )
 def test_saved_queries_refuse_bad_requests(warehouse, name, parameters, message):
     with pytest.raises(Exception, match=message):
-        run_saved_query(warehouse, name, {"ts_from": "2025-01-01", **parameters})
+        fetch_saved_query(warehouse, name, {"ts_from": "2025-01-01", **parameters})

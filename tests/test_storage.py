@@ -6,6 +6,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from feedlake.sources import metrics
 from feedlake.sources.batch_files import BatchFiles
 from feedlake.sources.catalog import append_runs
 from feedlake.sources.scratch import materialize
@@ -178,6 +179,11 @@ def test_an_append_is_one_job_and_logs_its_rows(spark, store, caplog):
     assert len(jobs) == 1 and "wrote 2 rows to history" in caplog.text
 
 
+def test_figures_that_never_arrive_are_computed_anew(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "_PATIENCE_SECONDS", 0)
+    assert metrics.Tally(numbers(spark, 1, 2)).figures == {"rows": 2}
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     relaxed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with (
