@@ -26,6 +26,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._client.isDirectory(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         entries = self._client.listStatus(self._path(folder)) if self.exists(folder) else []

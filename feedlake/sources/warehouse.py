@@ -78,9 +78,11 @@ class Warehouse:
 
         The folders of other days are not even listed. An unpartitioned table is returned whole.
         """
-        files, days = FileSystem(self.spark, self.root), sorted({time.date() for time in times})
-        wanted = (f"{self._folder(name)}/{_DAY}={day}" for day in days)
-        rows = self._scan(name, *list(filter(files.exists, wanted)) or [self._folder(name)])
+        files, folder = FileSystem(self.spark, self.root), self._folder(name)
+        wanted = sorted({f"{folder}/{_DAY}={time.date()}" for time in times})
+        present = list(filter(files.exists, wanted)) if files.is_folder(folder) else []
+        # Only a scan of the whole table shows the partition column, and then no day is wanted.
+        rows = self._scan(name, *present or [folder])
         return cleaned(rows.drop(_DAY).limit(0) if _DAY in rows.columns else rows, name)
 
     def append_by_day(self, name: str, rows: DataFrame) -> None:
