@@ -3,18 +3,31 @@
 Plain label propagation lets one account that everybody engages with pull all users into a single
 community. Here a user joins the neighbouring community that raises modularity most (Barber and
 Clark, 2009): ties to it count only as far as they exceed what its size would give by chance.
+
+While many users move, a sweep looks at everybody. Once few do, sweeps look only at those and at the
+users close to them, and shuffle only their ties. The last sweep is always a full one, and proves
+that nobody can gain.
 """
 
+import itertools
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.graph.edges import both_ways
 from feedlake.operators.joins import find_hot_keys, lookup, repeated_join, salted_join
+from feedlake.sources.metrics import Tally
 from feedlake.sources.scratch import materialize
 
 # If all users moved at once, neighbours would swap communities for ever.
 _SHARE_MOVING = 0.7
 _MAX_SWEEPS = 1_000
+# Below this share of restless users, sweeps are local.
+_FEW = 0.02
+# A local sweep looks at a user if this share of their ties leads to restless ones, which spares it
+# the accounts that everybody engages with.
+_CLOSE = 0.02
 
 
 def communities(edges: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
@@ -30,14 +43,20 @@ def communities(edges: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
     # A tie of no strength to oneself keeps a user's own community among the candidates.
     selves = members.selectExpr("fid", "fid AS neighbour", "0L AS strength", "degree")
     ties = salted_join(ties, members.drop("community"), "fid").unionByName(selves)
+    ties, sweeps = materialize(ties, "ties"), iter(range(max_sweeps))
 
-    with repeated_join(materialize(ties, "ties"), "neighbour") as with_ties:
-        for sweep in range(max_sweeps):
+    with repeated_join(ties, "neighbour") as with_ties:
+        for sweep in sweeps:
             votes = with_ties(_as_neighbours(members, num_users))
-            choices = materialize(_best_option(_options(votes), total_degree), "communities")
-            if choices.where("best != own").isEmpty():
+            choices, num_restless = _choices(votes, total_degree)
+            if not num_restless:
                 return _named(choices.withColumnRenamed("own", "community"))
-            members = materialize(_after_moves(choices, sweep, total_degree), "communities")
+            if num_restless > _FEW * num_users:
+                members = _after_moves(choices, sweep, total_degree).drop("own")
+            else:
+                onward = itertools.chain([sweep], sweeps)
+                members = _settled_locally(ties, members, choices, onward, total_degree)
+            members = materialize(members, "communities")
     raise RuntimeError(f"users still gain by moving after {max_sweeps} sweeps")
 
 
@@ -48,8 +67,59 @@ def _ties(edges: DataFrame) -> DataFrame:
     return both_ways(edges, "user", "author", "weight").groupBy("fid", "neighbour").agg(strength)
 
 
+def _choices(votes: DataFrame, total_degree: int) -> tuple[DataFrame, int]:
+    """The `_best_option` of each user who has votes, and how many of them are restless."""
+    choices = _best_option(_options(votes), total_degree)
+    tally = Tally(choices, restless=F.expr("count_if(best != own)"))
+    return materialize(tally.rows, "choices"), tally.figures["restless"]
+
+
+def _settled_locally(
+    ties: DataFrame, members: DataFrame, choices: DataFrame, sweeps: Iterator[int], total: int
+) -> DataFrame:
+    """The members once local sweeps find nobody restless. Until then only the moves are stored."""
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+    volumes, moves = materialize(volumes, "volumes"), None
+    for sweep in sweeps:
+        restless = choices.where("best != own")
+        latest = _after_moves(restless, sweep, total).withColumn("sweep", F.lit(sweep))
+        moves = (latest if moves is None else latest.union(moves)).groupBy("fid", "degree").agg(
+            F.min_by("own", "sweep").alias("own"),
+            F.max_by("community", "sweep").alias("community"),
+            F.max("sweep").alias("sweep"),
+        )
+        moves = materialize(moves, "moves")
+        votes = _local_votes(ties, members, volumes, moves, restless)
+        choices, num_restless = _choices(votes, total)
+        if not num_restless:
+            break
+    return _moved(members, moves)
+
+
+def _local_votes(
+    ties: DataFrame, members: DataFrame, volumes: DataFrame, moves: DataFrame, restless: DataFrame
+) -> DataFrame:
+    """The ties of the restless and of those close to them, with where each neighbour is by now."""
+    stirred = lookup(ties, restless.selectExpr("fid AS neighbour"), "neighbour", "left_semi")
+    shares = stirred.groupBy("fid").agg(F.expr("sum(strength) / max(degree) AS share"))
+    watched = shares.where(F.col("share") >= _CLOSE).select("fid").union(restless.select("fid"))
+    their_ties = materialize(lookup(ties, watched, "fid", "left_semi"), "local-ties")
+    around = lookup(members, their_ties.selectExpr("neighbour AS fid"), "fid", "left_semi")
+    around = materialize(_moved(around, moves), "local-members")
+    flows = moves.selectExpr("stack(2, community, degree, own, -degree)")
+    totals = lookup(volumes, around.select("community"), "community", "left_semi").union(flows)
+    current = totals.groupBy("community").agg(F.sum("volume").alias("volume"))
+    placed = lookup(their_ties, around.selectExpr("fid AS neighbour", "community"), "neighbour")
+    return lookup(placed, current, "community")
+
+
+def _moved(members: DataFrame, moves: DataFrame) -> DataFrame:
+    marked = lookup(members, moves.selectExpr("fid", "community AS next"), "fid", "left")
+    return marked.select("fid", "degree", F.coalesce("next", "community").alias("community"))
+
+
 def _after_moves(choices: DataFrame, sweep: int, total_degree: int) -> DataFrame:
-    """Each user's `community` once a repeatable choice of those who can gain has moved.
+    """Each user's `own` community, and their `community` once some who can gain have moved.
 
     Others who enter or leave the same communities change their volumes, and can use up a user's
     lead. So a small lead is acted on only rarely where much is in flux. Otherwise the followers of
@@ -65,8 +135,8 @@ def _after_moves(choices: DataFrame, sweep: int, total_degree: int) -> DataFrame
     chance = F.least(F.greatest(F.col("lead") / at_risk, least_chance), F.lit(_SHARE_MOVING))
     draw = F.hash("fid", F.lit(sweep)) / 2**32 + 0.5
     community = F.when(draw < chance, F.col("best")).otherwise(F.col("own"))
-    content = choices.where("best = own").selectExpr("fid", "degree", "own AS community")
-    return content.union(restless.select("fid", "degree", community))
+    content = choices.where("best = own").selectExpr("fid", "degree", "own", "own AS community")
+    return content.union(restless.select("fid", "degree", "own", community))
 
 
 def _as_neighbours(members: DataFrame, num_users: int) -> DataFrame:

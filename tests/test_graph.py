@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from feedlake.graph import communities as sweeping
 from feedlake.graph.communities import communities
 from feedlake.graph.connectivity import components, hops_from
 from feedlake.graph.influence import influence
@@ -130,9 +131,18 @@ def test_the_common_followers_of_two_hubs_do_not_stampede_between_them(spark):
     assert set(rows_of(found, "community_size")) == {(301,)}
 
 
-def test_communities_settle_on_the_sample_network(spark, sample_folder):
+def test_communities_settle_on_the_sample_network(spark, sample_folder, monkeypatch):
+    choose, ties_by_sweep = sweeping._choices, []
+
+    def counting(votes, total_degree):
+        ties_by_sweep.append(votes.count())
+        return choose(votes, total_degree)
+
+    monkeypatch.setattr(sweeping, "_choices", counting)
     shares = author_communities(spark, sample_folder).toPandas()
     assert shares.community_size.max() < len(shares) / 2 and shares.inside_share.mean() > 0.5
+    first, *_, late, proof = ties_by_sweep
+    assert first == proof > 20 * late
 
 
 def test_no_ties_make_no_communities(spark):
