@@ -1,5 +1,6 @@
 """Operators that turn a raw text corpus into training data for a language model.
 
-They take DataFrames with a `text` column and, where documents are compared, a `doc_id`. Other
-columns pass through; one that has the name of an output is replaced by that output.
+They take DataFrames with a `text` column and, where documents are compared, a `doc_id`; vectors
+come as `vec_id` and `embedding`. Other columns pass through; one that has the name of an output is
+replaced by that output. An empty table gives an empty result.
 """

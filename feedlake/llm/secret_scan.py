@@ -86,8 +86,8 @@ def scan_secrets(
     Only what `ledger` has not seen is scanned; by default it is a new one in scratch storage.
     """
     ledger = ledger or Store.scratch(versions.sparkSession)
-    update_ledger(versions, ledger, rules)
-    found = beside(versions, _blob(), materialize(_spans_by_blob(ledger, rules), "secret-spans"))
+    scans = DataFrame.union(*_earlier_and_new_scans(versions, ledger, rules))
+    found = beside(versions, _blob(), materialize(_spans_by_blob(scans, rules), "secret-spans"))
     spans = F.coalesce("spans", F.array().cast(f"array<{_SPAN}>"))
     return found.select(F.col("row").withField("spans", spans).alias("row")).select("row.*")
 
@@ -96,20 +96,7 @@ def update_ledger(
     versions: DataFrame, ledger: Store, rules: Sequence[SecretRule] = DEFAULT_RULES
 ) -> DataFrame:
     """Scan the unseen pairs of blob and rule version, and return the rows that this committed."""
-    if not rules or len({rule.kind for rule in rules}) < len(rules):
-        raise ValueError("give at least one rule, and each rule a kind of its own")
-    texts = versions.select(_blob().alias("blob"), F.make_valid_utf8(whole_text()).alias("text"))
-    wanted = F.lit([rule.version for rule in rules])
-    if ledger.has(SCANS):
-        unseen = materialize(_unseen(texts, ledger, wanted), "unseen-blobs")
-        due = prefilter(texts, unseen, "blob").dropDuplicates(["blob"]).join(unseen, "blob")
-    else:
-        due = texts.dropDuplicates(["blob"]).withColumn("rules", wanted)
-    text = F.col("text")
-    by_rule = [F.when(F.array_contains("rules", own.version), findings(text, own)) for own in rules]
-    found = F.flatten(F.array_compact(F.array(*by_rule)))
-    with ledger.transaction() as changes:
-        return changes.append(SCANS, due.select("blob", "rules", found.alias("findings")))
+    return _earlier_and_new_scans(versions, ledger, rules)[1]
 
 
 def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
@@ -161,16 +148,38 @@ def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _unseen(texts: DataFrame, ledger: Store, wanted: Column) -> DataFrame:
+def _earlier_and_new_scans(
+    versions: DataFrame, ledger: Store, rules: Sequence[SecretRule]
+) -> tuple[DataFrame, DataFrame]:
+    """The ledger's rows for these texts before and from this call. No other history is shuffled."""
+    if not rules or len({rule.kind for rule in rules}) < len(rules):
+        raise ValueError("give at least one rule, and each rule a kind of its own")
+    texts = versions.select(_blob().alias("blob"), F.make_valid_utf8(whole_text()).alias("text"))
+    wanted = F.lit([rule.version for rule in rules])
+    earlier = ledger.read(SCANS)
+    if ledger.has(SCANS):
+        blobs = materialize(texts.select("blob").distinct(), "blobs")
+        earlier = materialize(prefilter(earlier, blobs, "blob"), "earlier-scans")
+        unseen = materialize(_unseen(blobs, earlier, wanted), "unseen-blobs")
+        due = prefilter(texts, unseen, "blob").dropDuplicates(["blob"]).join(unseen, "blob")
+    else:
+        due = texts.dropDuplicates(["blob"]).withColumn("rules", wanted)
+    text = F.col("text")
+    by_rule = [F.when(F.array_contains("rules", own.version), findings(text, own)) for own in rules]
+    found = F.flatten(F.array_compact(F.array(*by_rule)))
+    with ledger.transaction() as changes:
+        return earlier, changes.append(SCANS, due.select("blob", "rules", found.alias("findings")))
+
+
+def _unseen(blobs: DataFrame, scans: DataFrame, wanted: Column) -> DataFrame:
     """Each `blob` that some wanted rule versions have not scanned, with those `rules`."""
     seen = F.flatten(F.collect_list(F.array_intersect("rules", wanted))).alias("seen")
-    history = ledger.read(SCANS).groupBy("blob").agg(seen)
-    known = texts.select("blob").distinct().join(history, "blob", "left")
+    known = blobs.join(scans.groupBy("blob").agg(seen), "blob", "left")
     missing = F.coalesce(F.array_except(wanted, "seen"), wanted)
     return known.select("blob", missing.alias("rules")).where(F.size("rules") > 0)
 
 
-def _spans_by_blob(ledger: Store, rules: Sequence[SecretRule]) -> DataFrame:
+def _spans_by_blob(scans: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """`key` and `spans` of the blobs in which these rule versions have found something."""
     wanted, kinds = F.lit([rule.version for rule in rules]), F.lit([rule.kind for rule in rules])
 
@@ -183,7 +192,7 @@ def _spans_by_blob(ledger: Store, rules: Sequence[SecretRule]) -> DataFrame:
         return F.struct(kind, found["start"], found["end"]).cast(_SPAN)
 
     current = F.filter(F.transform("findings", sortable), lambda found: found["place"] > 0)
-    scans = ledger.read(SCANS).select(F.col("blob").alias("key"), current.alias("found"))
+    scans = scans.select(F.col("blob").alias("key"), current.alias("found"))
     # A rule version scans a blob once, so a blob has at most one of these rows per rule.
     in_order = F.sort_array(F.flatten(F.collect_list("found")))
     with_findings = scans.where(F.size("found") > 0)
