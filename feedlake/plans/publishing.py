@@ -4,17 +4,20 @@ A run's file lies in a folder `batch_tag=<tag>`, in one part or several. It is p
 refused whole for the first of these reasons that applies:
 
 - 'header': it has no `fid`, `category` or `topic` column;
-- 'record': a record has more or fewer cells than the header, as when the file is cut off;
+- 'record': a record has more or fewer cells than the header, as when the file is cut off, or the
+  file cannot be read to its end;
 - 'value': a cell that must be a number is none; see `feature_files.check_rows`.
 """
 
 import logging
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedlake.functions.paths import folder_value, value_in
 from feedlake.operators.bounds import collect_at_most
@@ -23,7 +26,7 @@ from feedlake.operators.runs import MAX_RUNS, with_tags
 from feedlake.plans.tables import FEATURE_FILE_REPORTS, PUBLISHED_FEATURES, REFUSED_FEATURE_ROWS
 from feedlake.sources.batch_files import BatchFiles
 from feedlake.sources.catalog import append_runs
-from feedlake.sources.header_csv import Header, Records, column_names, read_headers
+from feedlake.sources.header_csv import Header, Records, column_names, damaged_file, read_headers
 from feedlake.sources.scratch import cached
 from feedlake.sources.store import Store, Table
 from feedlake.sources.warehouse import SCHEMAS
@@ -32,6 +35,15 @@ log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("fid", "category", "topic")
 
+_USUAL_COLUMNS = ("row_id", "hash", "lang", *REQUIRED_COLUMNS)
+
+
+class _Refusal(NamedTuple):
+    """Why a run is `refused` before its records are judged, if it is."""
+
+    refused: str | None = None
+    detail: str | None = None
+
 
 def worker_files(spark: SparkSession, root: str) -> BatchFiles:
     """The enrichment worker's output: header CSV with every cell as text, one folder per run."""
@@ -52,29 +64,19 @@ def publish_feature_files(store: Store, paths: Iterable[str], table: str | None
         return
     offered = [path for path, tag in tag_of.items() if tag in tags]
     headers = read_headers(store.spark, offered, reserved=["batch_tag"])
-    lacking = dict.fromkeys(sorted(tags))
-    lacking |= {tag_of[path]: own for path in headers if (own := _lacking(headers[path]))}
-    headers = {path: header for path, header in headers.items() if not lacking[tag_of[path]]}
-    records = Records(store.spark, headers)
-
-    def report(kept: Table, rows: DataFrame) -> DataFrame:
-        """Earlier reports are rewritten only if a file that was refused before is offered again."""
-        if len(store.pending(FEATURE_FILE_REPORTS.name, tags)) < len(tags):
-            changes.replace(kept, store.read(kept).where(~F.col("batch_tag").isin(tags)))
-        return changes.append(kept, rows)
-
-    with cached(_checked(records)) as checked, store.transaction() as changes:
-        valid = _log_and_list_valid(report(FEATURE_FILE_REPORTS, _verdicts(checked, lacking)))
-        report(REFUSED_FEATURE_ROWS, checked.where("is_bad").hint("rebalance"))
-        changes.finish(FEATURE_FILE_REPORTS.name, tags)
-        written = column_names(headers[path] for path in headers if tag_of[path] in valid)
-        extras = [records.cell(name) for name in written if name.lower() not in _usual_columns()]
-        rows = coerce_rows(with_tags(checked, valid), *extras)
-        if table:
-            append_runs(rows, table, f"{store.root}/tables/{table}")
-        else:
-            changes.append(PUBLISHED_FEATURES, rows)
-        changes.finish(_step(table), valid)
+    refusals = dict.fromkeys(sorted(tags), _Refusal())
+    for path, header in headers.items():
+        if lacking := _lacking(header):
+            refusals[tag_of[path]] = _Refusal("header", f"{path} has no {lacking}")
+    while True:
+        sound = {path: own for path, own in headers.items() if not refusals[tag_of[path]].refused}
+        try:
+            return _publish(store, sound, refusals, table)
+        except (Py4JJavaError, PySparkException) as error:
+            tag = value_in(path := damaged_file(error) or "", "batch_tag")
+            if tag not in refusals or refusals[tag].refused:
+                raise
+            refusals[tag] = _Refusal("record", f"{path} cannot be read to its end")
 
 
 def unpublished(store: Store, tags: Iterable[str], table: str | None = None) -> list[str]:
@@ -93,12 +95,34 @@ def publishing_report(store: Store) -> DataFrame:
     return files.join(published, "batch_tag", "left").fillna(0)
 
 
-def _step(table: str | None) -> str:
-    return f"publish to {table}" if table else PUBLISHED_FEATURES.name
+def _publish(
+    store: Store, headers: Mapping[str, Header], refusals: Mapping[str, _Refusal], table: str | None
+) -> None:
+    """Judge the files with these headers, and commit them with a report on every run offered."""
+    records, tags = Records(store.spark, headers), list(refusals)
+
+    def report(kept: Table, rows: DataFrame) -> DataFrame:
+        """Earlier reports are rewritten only if a file that was refused before is offered again."""
+        if store.pending(FEATURE_FILE_REPORTS.name, tags) != tags:
+            changes.replace(kept, store.read(kept).where(~F.col("batch_tag").isin(tags)))
+        return changes.append(kept, rows)
+
+    with cached(_checked(records)) as checked, store.transaction() as changes:
+        valid = _log_and_list_valid(report(FEATURE_FILE_REPORTS, _verdicts(checked, refusals)))
+        report(REFUSED_FEATURE_ROWS, checked.where("is_bad").hint("rebalance"))
+        changes.finish(FEATURE_FILE_REPORTS.name, tags)
+        good = (header for path, header in headers.items() if value_in(path, "batch_tag") in valid)
+        extras = [name for name in column_names(good) if name.lower() not in _USUAL_COLUMNS]
+        rows = coerce_rows(with_tags(checked, valid), *map(records.cell, extras))
+        if table:
+            append_runs(rows, table, f"{store.root}/tables/{table}")
+        else:
+            changes.append(PUBLISHED_FEATURES, rows)
+        changes.finish(_step(table), valid)
 
 
-def _usual_columns() -> list[str]:
-    return StructType.fromDDL(SCHEMAS["feature_rows"]).names
+def _step(table: str | None) -> str:
+    return f"publish to {table}" if table else PUBLISHED_FEATURES.name
 
 
 def _lacking(header: Header) -> str:
@@ -108,7 +132,7 @@ def _lacking(header: Header) -> str:
 
 def _checked(records: Records) -> DataFrame:
     """Each record with its usual cells by name, and the flags of `check_rows`."""
-    cells = {name: records.cell(name) for name in _usual_columns()}
+    cells = {name: records.cell(name) for name in _USUAL_COLUMNS}
     row_id = cells["row_id"].try_cast("bigint")
     named = cells | {"row_id": row_id, "batch_tag": folder_value("path", "batch_tag")}
     is_broken = F.isnotnull("raw") | (cells["row_id"].isNotNull() & row_id.isNull())
@@ -116,14 +140,14 @@ def _checked(records: Records) -> DataFrame:
     return checked.withColumn("is_bad", F.col("is_bad") | is_broken)
 
 
-def _verdicts(checked: DataFrame, lacking: Mapping[str, str | None]) -> DataFrame:
+def _verdicts(checked: DataFrame, refusals: Mapping[str, _Refusal]) -> DataFrame:
     """One row for each run that was offered, also if its file has no records."""
-    lacks = pa.array(lacking.values(), pa.string())
-    offered = pa.table({"batch_tag": list(lacking), "lacks": lacks})
+    reasons = (pa.array(column, pa.string()) for column in zip(*refusals.values()))
+    offered = pa.table([list(refusals), *reasons], ["batch_tag", *_Refusal._fields])
     faults = validate_files(checked, F.count("raw").alias("bad_records"))
     files = checked.sparkSession.createDataFrame(offered).join(faults, "batch_tag", "left")
-    refused = F.when(F.isnotnull("lacks"), "header").when(F.col("bad_records") > 0, "record")
-    refused = refused.when(~F.col("valid"), "value")
+    found = F.when(F.col("bad_records") > 0, "record").when(~F.col("valid"), "value")
+    refused = F.coalesce("refused", found)
     return files.withColumns({"refused": refused, "valid": refused.isNull()})
 
 

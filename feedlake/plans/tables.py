@@ -69,8 +69,8 @@ PUBLISHED_FEATURES = Table(
 FEATURE_FILE_REPORTS = Table(
     "feature_file_reports",
     """batch_tag string, num_rows bigint, bad_fid bigint, cut_fid bigint, bad_category bigint,
-    bad_topic bigint, first_bad_row_id bigint, valid boolean, bad_records bigint, lacks string,
-    refused string""",
+    bad_topic bigint, first_bad_row_id bigint, valid boolean, bad_records bigint, refused string,
+    detail string""",
 )
 REFUSED_FEATURE_ROWS = Table(
     "refused_feature_rows", SCHEMAS["feature_rows"] + ", path string, raw string"

@@ -1,8 +1,10 @@
 """Small file operations on whichever file system a path names (HDFS, object store, local)."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # The columns of Spark's `binaryFile` source, which reads a file only if `content` is asked for.
@@ -20,8 +22,8 @@ class FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._client = self._path(root).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._client = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
@@ -62,8 +64,11 @@ class FileSystem:
             stream.close()
 
     def read_start(self, path: str, num_bytes: int) -> bytes:
+        """The file's first bytes, decompressed if its name says that it is compressed."""
         stream = self._client.open(self._path(path))
         try:
+            if codec := self._codecs.getCodec(self._path(path)):
+                stream = codec.createInputStream(stream)
             return bytes(stream.readNBytes(num_bytes))
         finally:
             stream.close()
@@ -93,3 +98,7 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._client.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)

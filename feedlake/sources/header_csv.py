@@ -7,12 +7,15 @@ it is returned as it stood, for the caller to judge its file.
 
 import csv
 import io
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +26,16 @@ from feedlake.sources.filesystem import FileSystem
 
 _MAX_HEADER_BYTES = 64 * 1024
 _PARALLEL_OPENS = 8
+# The errors that mean bad content, which no retry would mend, and not a failing file system.
+_DAMAGE = re.compile(
+    "ChecksumException|ZipException|TextParsingException|MALFORMED_CSV_RECORD"
+    "|Unexpected end of input stream|not a gzip file"
+)
 
 
 @dataclass(frozen=True)
 class Header:
-    """A file's column `names`, none if it is empty, and whether its lines end in CR LF."""
+    """A file's column `names`, none if it is empty or damaged, and whether lines end in CR LF."""
 
     names: tuple[str, ...]
     crlf: bool = False
@@ -48,6 +56,12 @@ def read_headers(
         return dict(zip(paths, headers))
 
 
+def damaged_file(error: Exception) -> str | None:
+    """The path of the file, if that is why a scan failed, that cannot even be cut into records."""
+    named = re.search(r"FAILED_READ_FILE.*? while reading file (\S+?)\.\s", str(error))
+    return unquote(named[1]) if named and _DAMAGE.search(str(error)) else None
+
+
 def column_names(headers: Iterable[Header]) -> list[str]:
     """Every name in the headers, in its first spelling and in order of first use."""
     spellings = {}
@@ -96,7 +110,12 @@ class Records:
 
 
 def _header(files: FileSystem, path: str, reserved: set[str]) -> Header:
-    start = files.read_start(path, _MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
+    try:
+        start = files.read_start(path, _MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
+    except Py4JJavaError as error:
+        if not _DAMAGE.search(str(error)):
+            raise
+        return Header(())
     names, taken = [], set(reserved)
     for place, name in enumerate(next(filter(None, csv.reader(io.StringIO(start, ""))), [])):
         while name.lower() in taken:

@@ -1,5 +1,6 @@
 """Feature files whose columns change, and broken ones. All of them are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -54,7 +55,20 @@ def test_a_broken_file_fails_only_its_own_run(spark, store):
         store.read(REFUSED_FEATURE_ROWS).where("batch_tag = 'one part cut'"), "path", "raw"
     )
     assert path.endswith("one part cut/part [1].csv") and raw == "2,b"
-    assert ("renamed", "fid") in rows_of(store.read(FEATURE_FILE_REPORTS), "batch_tag", "lacks")
+    details = dict(rows_of(store.read(FEATURE_FILE_REPORTS), "batch_tag", "detail"))
+    assert details["renamed"].endswith("part [0].csv has no fid")
+
+
+def test_a_file_that_cannot_be_read_to_its_end_fails_only_its_own_run(spark, store):
+    files, records = worker_files(spark, store.root), [f"{n},h{n},7,en,2,\n" for n in range(30_000)]
+    packed = gzip.compress("".join([HEADER, *records]).encode())
+    for tag, end in {"whole": None, "cut late": -999, "cut early": 99}.items():
+        write_run(files.root, tag, [])
+        Path(files.folder(tag), "part.csv.gz").write_bytes(packed[:end])
+    write_run(files.root, "endless", [HEADER + GOOD + "," * 30_000])
+    publish_feature_files(store, files.paths())
+    expected = {"whole": None, "cut late": "record", "cut early": "header", "endless": "record"}
+    assert verdicts(store) == expected and store.read(PUBLISHED_FEATURES).count() == len(records)
 
 
 def test_a_stream_sets_broken_files_aside_and_goes_on_after_restarts(spark, store, tmp_path):
