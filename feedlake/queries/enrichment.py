@@ -48,11 +48,16 @@ def user_model_enrichment(
     return _run_stage(spark, folder, name, stage).withColumn("stage", F.lit(name))
 
 
-def score_features(spark: SparkSession, folder: str, scorer: Stage | None = None) -> DataFrame:
-    """Every score of every usable embedding, by the linear scorers or by a caller's `scorer`."""
+def score_features(
+    spark: SparkSession, folder: str, scorer: Stage | None = None, width: int | None = None
+) -> DataFrame:
+    """Every score of every usable embedding, by the linear scorers or by a caller's `scorer`.
+
+    That one gets the embeddings of the given `width`, or else all, and fails on any it cannot take.
+    """
     embeddings, vectors = Warehouse(spark, folder).tables("cast_embeddings", "model_vectors")
     model = FeatureModel.load(vectors)
-    usable = usable_embeddings(embeddings, model.width)
+    usable = usable_embeddings(embeddings, width if scorer else model.width)
     scored = scorer(usable) if scorer else with_scores(usable, model)
     # A plain explode makes Spark add a filter that would compute every score a second time.
     return scored.select("hash", F.explode_outer("scores").alias("score_name", "score")).dropna()

@@ -99,7 +99,9 @@ def test_a_scorer_passes_over_embeddings_that_are_missing_or_not_finite(spark, w
     scorer = scoring_stage(load_network, WIDTH, ["calm", "wild"])
     scored = scorer(frame(spark, "cast_embeddings", rows).coalesce(1))
     assert rows_of(scored.dropna(subset=["scores", "top_score"], how="all"), "hash") == [("a",)]
-    listed = score_features(spark, warehouse_of(cast_embeddings=rows).root, scorer)
+    narrow = vectors_of("score", np.ones((1, 16)))
+    folder = warehouse_of(cast_embeddings=rows, model_vectors=narrow).root
+    listed = score_features(spark, folder, scorer)
     assert [row[2] for row in rows_of(listed)] == pytest.approx(load_network()(np.array(ones)))
 
 
