@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.clock import HOUR, WINDOW, instant, tag_of, window_of
+from feedlake.functions.clock import WINDOW, instant, tag_of, window_of
 from feedlake.operators.channels import channel_activity
 from feedlake.operators.engagement import MEASURING_LAG
 from feedlake.operators.feature_files import category_activity
@@ -53,6 +53,9 @@ from feedlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# For a longer backfill, listing the whole table is quicker than asking for each day.
+_MAX_NAMED_DAYS = 1_000
+
 
 @dataclass(frozen=True)
 class CastsJob:
@@ -93,9 +96,8 @@ class CastsJob:
     def backfill(self, start: datetime | None = None, end: datetime | None = None) -> list[Run]:
         """Process every window with casts that starts in [start, end), by default all."""
         casts = self.warehouse.table("casts")
-        if start and end:
-            hours = (start + n * HOUR for n in range((end + WINDOW - start) // HOUR + 2))
-            casts = self.warehouse.days_of("casts", hours)
+        if start and end and (num_days := (end + WINDOW - start).days + 2) <= _MAX_NAMED_DAYS:
+            casts = self.warehouse.days_of("casts", (start + timedelta(n) for n in range(num_days)))
         ts, window = F.col("ts"), window_of("ts")
         # The bounds on `ts` follow from those on the window, and reach the scan.
         if start:

@@ -283,7 +283,7 @@ class Transaction(_Tables):
         rows.write.options(**layout.options).parquet(path, partitionBy=list(keys) or None)
         log.info("wrote %d rows to %s", num_rows := tally.figures["rows"], table.name)
         folder = posixpath.basename(path)
-        if not keys:
+        if layout.tag is None:
             return [folder], num_rows
         names = sorted(self._files.names_in(path))
         return [f"{folder}/{name}" for name in names if name.startswith(f"{_RUN}=")], num_rows
