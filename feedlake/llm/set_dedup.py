@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlake.graph.connectivity import components
 from feedlake.llm.frames import beside
-from feedlake.llm.set_links import LinkRule, links_at_meetings
+from feedlake.llm.set_links import SETS_PER_BLOCK, LinkRule, links_at_meetings
 from feedlake.llm.set_sketch import with_set_sketch
 from feedlake.operators.joins import lookup, salted_join
 from feedlake.sources.scratch import materialize
@@ -132,9 +132,9 @@ def _stars(entries: DataFrame) -> DataFrame:
 def _seats_across_groups(entries: DataFrame, grouped: DataFrame) -> DataFrame:
     """Seats at which every two nodes of one bucket and of different groups meet.
 
-    The largest group in a bucket hosts the others at a meeting of its own. So its sets travel to
-    that one meeting, and not to each of the many buckets that it fills. The others also meet each
-    other, bucket by bucket.
+    The largest group in a bucket, and any other large one, hosts the smaller at a meeting of its
+    own. So its sets travel to that one meeting, and not to each of the many buckets that it fills.
+    The small groups also meet each other.
     """
     sizes = grouped.groupBy("group").agg(F.count("*").alias("num_members"))
     members = salted_join(grouped.select("node", "n_shingles", "group"), sizes, "group")
@@ -150,7 +150,31 @@ def _seats_across_groups(entries: DataFrame, grouped: DataFrame) -> DataFrame:
         hosts = F.explode(F.lit(list(sides))).alias("hosts")
         return rows.select(F.col(meeting).alias("meeting"), "node", "n_shingles", "group", hosts)
 
-    visited = others.select(F.col("largest").alias("group")).distinct()
+    rank, is_large = F.struct("num_members", "group"), F.col("num_members") > SETS_PER_BLOCK
+    large = others.where(is_large).select("bucket", rank.alias("host")).distinct()
+    to_large = lookup(others, large, "bucket").where(rank < F.col("host"))
+    visits = seats(others, "largest", False).union(seats(to_large, "host.group", False))
+    visits = materialize(visits.distinct(), "visits")
+    visited = visits.select(F.col("meeting").alias("group")).distinct()
     hosting = seats(lookup(grouped, visited, "group", "left_semi"), "group", True)
-    among_others = seats(others.where("num_groups > 2"), "bucket", True, False)
-    return hosting.union(seats(others, "largest", False).distinct()).union(among_others)
+    small = _with_venue(others.where(~is_large & (F.col("num_groups") > 2)))
+    return hosting.union(visits).union(seats(small, "venue", True, False).distinct())
+
+
+def _with_venue(entries: DataFrame) -> DataFrame:
+    """Add a `venue` that the entries of a bucket share.
+
+    Alike sets share many buckets, and would meet in each. So a bucket moves to the venue of the
+    fullest one that it overlaps, wherever that makes fewer sets travel.
+    """
+    fullest = F.max(F.struct("num_groups", "bucket")).over(Window.partitionBy("node"))
+    buckets = entries.select("bucket", fullest.alias("fullest")).groupBy("bucket").agg(
+        F.max("fullest")["bucket"].alias("crowd"),
+        F.ceil(F.count("*") / SETS_PER_BLOCK).alias("trips"),
+    )
+    placed = materialize(salted_join(entries, buckets, "bucket"), "crowds")
+    nodes = placed.groupBy("crowd", "node").agg(F.sum("trips").alias("trips"))
+    together = F.count("*") * F.ceil(F.count("*") / SETS_PER_BLOCK)
+    crowds = nodes.groupBy("crowd").agg((together > F.sum("trips")).alias("stay_apart"))
+    judged = lookup(placed, materialize(crowds.where("stay_apart"), "crowds"), "crowd", "left")
+    return judged.withColumn("venue", F.expr("if(stay_apart, bucket, crowd)"))

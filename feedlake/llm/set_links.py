@@ -5,6 +5,7 @@ with every guest. A large meeting is cut into tiles of bounded size, and a tile
 links that join two groups, so there are never more of them than it has sets.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.kernels import flat_bytes
+from feedlake.llm.kernels import flat_bytes, map_batches
 from feedlake.llm.set_sketch import (
     REGISTER_TYPE,
     SHINGLE_TYPE,
@@ -21,12 +22,13 @@ from feedlake.llm.set_sketch import (
     Sketcher,
     unpack_registers,
 )
-from feedlake.operators.joins import lookup
+from feedlake.operators.joins import lookup, salted_join
 from feedlake.sources.scratch import materialize
 
+SETS_PER_BLOCK = 512
+
 # A pair is given up if the threshold is e to this power times less likely than its estimate.
 _DECISIVE_LOG_RATIO = 20.0
-_SETS_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -77,31 +79,71 @@ def links_at_meetings(seats: DataFrame, sets: DataFrame, rule: LinkRule) -> Data
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.combine_chunks().to_batches()[0], rule)
 
-    tiles = _tiles(materialize(seats, "seats"), rule.block_shingles)
+    seats = materialize(seats, "seats")
+    shapes = _unusual_shapes(seats, rule)
+    if not (vast := shapes.where("rows > 1 AND columns > 1")).isEmpty():
+        hopeful = _hopeful_seats(lookup(seats, vast, "meeting", "left_semi"), sets, rule)
+        seats = lookup(seats, vast, "meeting", "left_anti").unionByName(hopeful)
+        shapes = _unusual_shapes(seats := materialize(seats, "seats"), rule)
+    tiles = _tiles(seats, shapes)
     loaded = tiles.join(sets.select("node", "registers", "shingles"), "node")
     seated = loaded.withColumn("tile", F.explode("tile")).groupBy("meeting", "tile")
     return seated.applyInArrow(compare, "host long, guest long")
 
 
-def _tiles(seats: DataFrame, block_shingles: int) -> DataFrame:
-    """Add the array `tile`: where a seat's block meets each block of the other side."""
+def _unusual_shapes(seats: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each `meeting` that is not one tile, with its `rows` of hosts and `columns` of guests."""
 
     def num_blocks(side: Column) -> Column:
-        load = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / _SETS_PER_BLOCK))
-        return F.ceil(F.sum(F.when(side, F.least(load, F.lit(1)))))
+        load = F.greatest(F.col("n_shingles") / rule.block_shingles, F.lit(1 / SETS_PER_BLOCK))
+        return F.ceil(F.sum(F.when(side, F.least(load, F.lit(1))).otherwise(0)))
 
     hosts = F.col("hosts")
     shapes = seats.groupBy("meeting").agg(
         num_blocks(hosts).alias("rows"), num_blocks(~hosts).alias("columns")
     )
-    large = materialize(shapes.where("rows * columns > 1"), "large-meetings")
-    shaped = lookup(seats, large, "meeting", "left").fillna(1, ["rows", "columns"])
+    return materialize(shapes.where("rows * columns != 1"), "meeting-shapes")
+
+
+def _hopeful_seats(seats: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
+    """Vast meetings without the pairs that a count of shingles shows cannot link.
+
+    At a threshold t, both sets of a link share t of their shingles, and the smaller even 2t/(1+t).
+    None shares more than it does with the other side as a whole. That rules out, in linear time,
+    the pages of a template that have too much of their own, and two clusters that are merely alike.
+    """
+
+    def spread(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        data, bounds = flat_bytes(batch["shingles"])
+        owners = np.repeat(np.arange(len(batch)), np.diff(bounds) // SHINGLE_TYPE.itemsize)
+        uses = batch.select(["meeting", "node", "group", "hosts"]).take(owners)
+        yield uses.append_column("key", pa.array(data.view(np.int64) ^ uses["meeting"].to_numpy()))
+
+    loaded = seats.join(sets.select("node", "shingles"), "node")
+    schema = "meeting long, node long, group long, hosts boolean, key long"
+    uses = materialize(map_batches(loaded, spread, schema), "meeting-shingles")
+    crosses = F.expr("min(hosts) < max(hosts) AND min(group) < max(group) AS crosses")
+    crossing = uses.groupBy("key").agg(crosses).where("crosses")
+    counts = salted_join(uses, crossing, "key").groupBy("meeting", "node", "hosts").count()
+    # Half a shingle's grace keeps rounding from ruling out a tie.
+    share, least = (F.col("count") + 0.5) / F.col("n_shingles"), rule.threshold
+    hopeful = seats.join(counts, ["meeting", "node", "hosts"]).where(share >= least)
+    # Close hosts meet all guests in one half of the meeting; the others meet only the close guests.
+    is_close, hosts = share >= 2 * least / (1 + least), F.col("hosts")
+    halves = F.array_compact(F.array(F.when(~hosts | is_close, 0), F.when(hosts != is_close, 1)))
+    split = hopeful.withColumn("half", F.explode(halves))
+    return split.withColumn("meeting", F.xxhash64("meeting", "half")).select(*seats.columns)
+
+
+def _tiles(seats: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add the array `tile`: where a seat's block meets each block of the other side."""
+    shaped = lookup(seats, shapes, "meeting", "left").fillna(1, ["rows", "columns"])
     rows, columns, lot = F.col("rows"), F.col("columns"), F.xxhash64("node")
     row_start = F.pmod(lot, rows) * columns
     along_row = F.sequence(row_start, row_start + columns - 1)
     along_column = F.sequence(F.pmod(lot, columns), rows * columns - 1, columns)
-    tile = F.when(hosts, along_row).otherwise(along_column).alias("tile")
-    return shaped.select("meeting", tile, "node", "group", "hosts")
+    tile = F.when(F.col("hosts"), along_row).otherwise(along_column).alias("tile")
+    return shaped.where(rows * columns > 0).select("meeting", tile, "node", "group", "hosts")
 
 
 def _tile_links(tile: pa.RecordBatch, rule: LinkRule) -> pa.Table:

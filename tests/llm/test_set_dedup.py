@@ -3,9 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.llm import set_dedup
+from feedlake.llm import set_links
 from feedlake.llm.set_dedup import drop_similar_sets, similar_set_groups
-from feedlake.llm.set_links import LinkRule, links_at_meetings
+from feedlake.llm.set_links import LinkRule
 from tests.building import rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import documents, huge_text, in_order, odd_rows, prose, with_clashes
@@ -13,6 +13,20 @@ from tests.llm.corpus import documents, huge_text, in_order, odd_rows, prose, wi
 PAIRS_OF_WORDS = LinkRule(shingle_words=2)
 
 
+@pytest.fixture
+def seated_pairs(monkeypatch):
+    """For each series of meetings, how many pairs of a host and a guest its tiles hold."""
+    tiles, counts = set_links._tiles, []
+
+    def counting(seats, shapes):
+        pairs = F.count_if("hosts") * F.count_if(~F.col("hosts"))
+        counts.append(sum(own for _, own in seats.groupBy("meeting").agg(pairs).collect()))
+        return tiles(seats, shapes)
+
+    monkeypatch.setattr(set_links, "_tiles", counting)
+    return counts
+
+
 def edited_copies(count, most_edits, seed, first_id=0):
     """Copies of one text of 100 words, each with some words replaced."""
     chance, rows = random.Random(seed), []
@@ -47,30 +61,24 @@ def test_odd_rows_ties_at_the_threshold_and_long_chains(spark):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_no_link_is_lost_at_the_rim_of_a_cluster_however_meetings_are_tiled(spark):
+def test_no_link_is_lost_at_the_rim_of_a_cluster_however_it_is_tiled(spark, seated_pairs):
     rows = edited_copies(400, 12, "a") + edited_copies(150, 9, "b", first_id=-150)
     rims = [(1_000 + id, f"{text} tail") for id, text in rows[::5]]
     groups = assert_equals_brute_force(spark, rows + rims, LinkRule(2, block_shingles=4_000))
     assert 50 < len({first for _, _, first, _ in groups}) < 400
-
-
-def test_large_clusters_cost_about_one_comparison_a_text(spark, monkeypatch):
-    """Two templates share buckets without linking, and the second needs a pass of its own."""
-    compared = []
-
-    def counting(seats, sets, rule):
-        pairs = F.count_if("hosts") * F.count_if(~F.col("hosts"))
-        compared.append(sum(own for _, own in seats.groupBy("meeting").agg(pairs).collect()))
-        return links_at_meetings(seats, sets, rule)
-
-    monkeypatch.setattr(set_dedup, "links_at_meetings", counting)
-    monkeypatch.setattr(set_dedup, "_CROWD", 20)
-    rows = [(id, f"{numbered(0, 100)} page{id}") for id in range(6_000)]
-    rows += [(id, f"{numbered(14, 114)} page{id}") for id in range(6_000, 6_050)]
-    groups = similar_set_groups(documents(spark, rows), PAIRS_OF_WORDS)
-    assert rows_of(groups.groupBy("component_id").count()) == [(0, 6_000), (6_000, 50)]
-    assert len(compared) == 3 and sum(compared[:2]) < 6_100
-    assert compared[2] < 1.2 * 6_000 * 50
+    # Two loose texts each host the other once, however many buckets they share.
+    assert sum(seated_pairs) < len(groups) ** 2
+
+
+def test_large_clusters_and_templates_cost_few_comparisons_a_text(spark, seated_pairs):
+    """Two clusters share buckets without linking, and so do all the pages of a template."""
+    rows = [(id, f"{numbered(0, 100)} page{id}") for id in range(4_000)]
+    rows += [(id, f"{numbered(14, 114)} page{id}") for id in range(4_000, 6_000)]
+    pages = range(6_000, 9_000)
+    rows += [(id, f"{numbered(200, 300)} {numbered(20 * id, 20 * id + 18)}") for id in pages]
+    sizes = similar_set_groups(documents(spark, rows), PAIRS_OF_WORDS).groupBy("component_id")
+    assert rows_of(sizes.count()) == [(0, 4_000), (4_000, 2_000), *((id, 1) for id in pages)]
+    assert sum(seated_pairs) < 10 * len(rows)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
