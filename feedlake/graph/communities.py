@@ -23,6 +23,8 @@ from feedlake.sources.scratch import materialize
 # If all users moved at once, neighbours would swap communities for ever.
 _SHARE_MOVING = 0.7
 _MAX_SWEEPS = 1_000
+# A local sweep takes more jobs than a full one, which outweighs shuffling up to this many ties.
+_SMALL_GRAPH = 1_000_000
 # Below this share of restless users, sweeps are local.
 _FEW = 0.02
 # A local sweep looks at a user if this share of their ties leads to restless ones, which spares it
@@ -30,11 +32,14 @@ _FEW = 0.02
 _CLOSE = 0.02
 
 
-def communities(edges: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
+def communities(
+    edges: DataFrame, max_sweeps: int = _MAX_SWEEPS, small_graph: int = _SMALL_GRAPH
+) -> DataFrame:
     """Per user: the community, named by its lowest fid, its size, and the user's `inside_share`.
 
     That is the share of the user's ties, by strength, that stay within the community. Sweeps go on
-    until no user can gain by moving; if `max_sweeps` do not get there, the job fails.
+    until no user can gain by moving; if `max_sweeps` do not get there, the job fails. In a graph of
+    no more ties than `small_graph`, all sweeps are full ones.
     """
     ties = materialize(_ties(edges), "ties")
     degrees = ties.groupBy("fid").agg(F.sum("strength").alias("degree"))
@@ -44,6 +49,7 @@ def communities(edges: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
     selves = members.selectExpr("fid", "fid AS neighbour", "0L AS strength", "degree")
     ties = salted_join(ties, members.drop("community"), "fid").unionByName(selves)
     ties, sweeps = materialize(ties, "ties"), iter(range(max_sweeps))
+    few = _FEW * num_users if ties.count() > small_graph else 0
 
     with repeated_join(ties, "neighbour") as with_ties:
         for sweep in sweeps:
@@ -51,7 +57,7 @@ def communities(edges: DataFrame, max_sweeps: int = _MAX_SWEEPS) -> DataFrame:
             choices, num_restless = _choices(votes, total_degree)
             if not num_restless:
                 return _named(choices.withColumnRenamed("own", "community"))
-            if num_restless > _FEW * num_users:
+            if num_restless > few:
                 members = _after_moves(choices, sweep, total_degree).drop("own")
             else:
                 onward = itertools.chain([sweep], sweeps)

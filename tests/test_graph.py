@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -132,6 +133,7 @@ def test_the_common_followers_of_two_hubs_do_not_stampede_between_them(spark):
 
 
 def test_communities_settle_on_the_sample_network(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr("feedlake.queries.network.communities", partial(communities, small_graph=0))
     choose, ties_by_sweep = sweeping._choices, []
 
     def counting(votes, total_degree):
