@@ -3,6 +3,7 @@
 import heapq
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,13 @@ RUN_DELAY = timedelta(minutes=30)
 _MAX_SPAN = timedelta(days=7)
 
 
+class Totals(NamedTuple):
+    """Stored `author_activity`: up to `versions` of the `rows` for each author, from over time."""
+
+    rows: DataFrame
+    versions: int = 1
+
+
 def author_activity(casts: DataFrame) -> DataFrame:
     """Per `fid`, its distinct casts as `num_casts` and the latest of their times as `last_ts`."""
     return once(casts, "hash", "fid", "ts").groupBy("fid").agg(
@@ -33,15 +41,22 @@ def add_activity(one: DataFrame, other: DataFrame) -> DataFrame:
     )
 
 
+def latest_activity(versions: DataFrame) -> DataFrame:
+    """Of each author's `author_activity` at several times, the latest, which is the highest."""
+    return versions.groupBy("fid").agg(
+        F.max("num_casts").alias("num_casts"), F.max("last_ts").alias("last_ts")
+    )
+
+
 def most_active(
     casts: DataFrame,
     excluded: DataFrame,
     n: int = PROFILES_PER_RUN,
-    earlier: DataFrame | None = None,
+    earlier: Totals | None = None,
 ) -> DataFrame:
     """The `n` authors with the most casts whose `fid` is not excluded; ties go to the lowest.
 
-    `earlier` is the `author_activity` of further casts, which have been counted already.
+    `earlier` are the totals of further casts, which have been counted already.
     """
     activity = author_activity(casts)
     if earlier is not None:
@@ -68,7 +83,7 @@ def choose_per_run(
     excluded: DataFrame,
     runs: list[Run],
     n: int = PROFILES_PER_RUN,
-    earlier: DataFrame | None = None,
+    earlier: Totals | None = None,
 ) -> DataFrame:
     """What `most_active` would choose run after run, each run seeing only the casts before it.
 
@@ -109,12 +124,14 @@ def _leaders(activity: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     return eligible.orderBy(F.desc("num_casts"), "fid").limit(k)
 
 
-def _contenders(earlier: DataFrame, casts: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+def _contenders(earlier: Totals, casts: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     """The few rows of `earlier` that can matter to the best `k`, found without shuffling the rest.
 
-    An author who is not among the best `k` so far can only get there by one of the new `casts`.
+    An author who is not among the best `k` so far can only get there by one of the new `casts`. An
+    author's latest row ranks before their others, so the best `k` are in the first k * versions.
     """
-    return _leaders(earlier, excluded, k).unionByName(prefilter(earlier, casts, "fid")).distinct()
+    leaders = _leaders(earlier.rows, excluded, k * earlier.versions)
+    return latest_activity(leaders.unionByName(prefilter(earlier.rows, casts, "fid")))
 
 
 def _take_turns(shortlist: pd.DataFrame, tag_by_slot: dict[int, str], n: int) -> pd.DataFrame:

@@ -1,35 +1,41 @@
-"""Each author's number of casts, kept up from new arrivals so that no run recounts history."""
+"""Each author's number of casts, kept up from new arrivals so that no run recounts history.
+
+A run appends new totals for the authors who have cast since the last one, and leaves the rest where
+they lie. Counts never fall, so the highest of an author's rows is the current one.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedlake.operators.joins import lookup
-from feedlake.operators.profiling import add_activity, author_activity
+from feedlake.operators.profiling import Totals, add_activity, author_activity, latest_activity
 from feedlake.plans.arrivals import settle, settled_until, unsettled
 from feedlake.plans.tables import AUTHOR_TOTALS
 from feedlake.sources.scratch import cached
-from feedlake.sources.store import Store, Transaction
+from feedlake.sources.store import Layout, Store, Transaction
+from feedlake.sources.tiers import take_small_folders
 
 
 def count_arrivals(changes: Transaction, casts: DataFrame, until: datetime = datetime.max) -> None:
-    """Add to the totals the casts from before `until` that have arrived since the last time.
-
-    The totals of authors without such a cast are copied over, and not shuffled.
-    """
+    """Add to the totals the casts from before `until` that have arrived since the last time."""
     gains = author_activity(settle(changes, AUTHOR_TOTALS.name, casts, until))
     if not changes.has(AUTHOR_TOTALS):
-        changes.replace(AUTHOR_TOTALS, gains)
+        changes.append(AUTHOR_TOTALS, gains)
         return
+    # A folder holds an author once. Its own tag keeps it apart also when an erasure rewrites it.
+    layout = Layout(F.lit(changes.mark(AUTHOR_TOTALS.name)))
     with cached(gains):
-        totals, active = changes.read(AUTHOR_TOTALS), gains.select("fid")
-        raised = add_activity(lookup(totals, active, "fid", "left_semi"), gains)
-        changes.replace(AUTHOR_TOTALS, lookup(totals, active, "fid", "left_anti").union(raised))
+        known = lookup(changes.read(AUTHOR_TOTALS), gains.select("fid"), "fid", "left_semi")
+        raised = add_activity(latest_activity(known), gains)
+        merged = latest_activity(raised.unionByName(take_small_folders(changes, AUTHOR_TOTALS)))
+        changes.append(AUTHOR_TOTALS, merged, layout)
 
 
 def totals_and_rest(
     store: Store, casts: DataFrame, as_of: datetime = datetime.max
-) -> tuple[DataFrame | None, DataFrame]:
+) -> tuple[Totals | None, DataFrame]:
     """The stored totals, and the casts that they do not count yet.
 
     A run made up for after a later one must not see that one's totals. It gets none, and all casts.
@@ -37,4 +43,5 @@ def totals_and_rest(
     mark = settled_until(store, AUTHOR_TOTALS.name)
     if mark is None or mark > as_of:
         return None, casts
-    return store.read(AUTHOR_TOTALS), unsettled(store, AUTHOR_TOTALS.name, casts)
+    totals = Totals(store.read(AUTHOR_TOTALS), versions=len(store.folders(AUTHOR_TOTALS)))
+    return totals, unsettled(store, AUTHOR_TOTALS.name, casts)

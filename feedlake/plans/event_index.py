@@ -11,33 +11,36 @@ from pyspark.sql import functions as F
 from feedlake.operators.engagement import all_events
 from feedlake.plans.arrivals import settle, unsettled
 from feedlake.plans.tables import ENGAGEMENT_EVENTS
-from feedlake.sources.store import Layout, Store, Transaction
+from feedlake.sources.store import Layout, Store
+from feedlake.sources.tiers import take_small_folders
 
 ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 _MARKS = ("indexed casts", "indexed reactions")
 # More casts than this hit so many row groups that a plain scan is as good.
 _MAX_PUSHED_TARGETS = 2_000
-_MAX_FOLDERS = 16
 
 
-def index_events(
-    store: Store, casts: DataFrame, reactions: DataFrame, row_group_bytes: int = ROW_GROUP_BYTES
-) -> None:
-    """Sort into the index the events that have arrived since the last time; at first, all."""
+def event_layout(row_group_bytes: int = ROW_GROUP_BYTES) -> Layout:
+    """How the files of the index are written."""
     options = {
         "parquet.block.size": str(row_group_bytes),
         "parquet.bloom.filter.enabled#hash": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
     }
+    return Layout(order=("hash",), options=options)
+
+
+def index_events(
+    store: Store, casts: DataFrame, reactions: DataFrame, row_group_bytes: int = ROW_GROUP_BYTES
+) -> None:
+    """Sort into the index the events that have arrived since the last time; at first, all."""
     with store.transaction() as changes:
         arrived = (settle(changes, *own) for own in zip(_MARKS, (casts, reactions)))
-        merged = _folders_to_merge(changes)
-        events = all_events(*arrived).unionByName(changes.read_folders(ENGAGEMENT_EVENTS, merged))
+        events = all_events(*arrived).unionByName(take_small_folders(changes, ENGAGEMENT_EVENTS))
         # The second key spreads a cast that draws much of all engagement over many files.
         clustered = events.repartitionByRange("hash", "event_id")
-        changes.append(ENGAGEMENT_EVENTS, clustered, Layout(order=("hash",), options=options))
-        changes.drop_folders(ENGAGEMENT_EVENTS, merged)
+        changes.append(ENGAGEMENT_EVENTS, clustered, event_layout(row_group_bytes))
 
 
 def events_aimed_at(
@@ -56,16 +59,3 @@ def events_aimed_at(
     if len(hashes) <= _MAX_PUSHED_TARGETS:
         indexed = indexed.where(F.col("hash").isin(hashes))
     return indexed.unionByName(recent)
-
-
-def _folders_to_merge(changes: Transaction) -> list[str]:
-    """Once there are many: all from the first that is no larger than those after it together.
-
-    An event is so rewritten only when its folder at least doubles, a logarithmic number of times.
-    """
-    folders = changes.folders(ENGAGEMENT_EVENTS)
-    if len(folders) < _MAX_FOLDERS:
-        return []
-    sizes = [changes.usage(ENGAGEMENT_EVENTS, [folder]).num_bytes for folder in folders]
-    outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-    return folders[next(outgrown, len(folders)) :]

@@ -1,11 +1,15 @@
 """What is new since a job last ran: runs it has not applied, and edits it has not followed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedlake.operators.merge import carry_changes
 from feedlake.operators.runs import Run
 from feedlake.sources.store import Store, Table
 
+# Tables are compared in this many slices of their keys, by one checksum each.
+_NUM_SLICES = 4_096
+
 
 def pending_runs(store: Store, step: str, runs: list[Run]) -> list[Run]:
     """The runs for which `step` has not been committed, once each and in order."""
@@ -13,21 +17,38 @@ def pending_runs(store: Store, step: str, runs: list[Run]) -> list[Run]:
     return [by_tag[tag] for tag in store.pending(step, by_tag)]
 
 
+def last_seen(table: Table) -> Table:
+    """Where `follow` keeps a table's source as it was last time."""
+    return Table(f"{table.name}_last_seen", table.schema)
+
+
 def follow(store: Store, table: Table, source: DataFrame, key: str) -> None:
     """Carry into a stored table the inserts, edits and deletions in its source since last time.
 
     Cells that the source has not changed, such as a counter that the jobs have raised meanwhile,
     stay as they are stored. So do edits that another writer has made to the stored table itself.
+    Only the slices of keys in which the source has changed are shuffled.
     """
-    last_seen = Table(f"{table.name}_last_seen", table.schema)
     with store.transaction() as changes:
         if not store.has(table):
             changes.replace(table, source)
-            changes.copy(table, last_seen)
-        elif _differ(before := store.read(last_seen), source):
-            after = changes.replace(last_seen, source)
-            changes.replace(table, carry_changes(store.read(table), before, after, key))
-
-
-def _differ(one: DataFrame, other: DataFrame) -> bool:
-    return not one.unionByName(other).groupBy(*one.columns).count().where("count != 2").isEmpty()
+            changes.copy(table, last_seen(table))
+        elif _differing_slices(before := store.read(last_seen(table)), source, key):
+            after, own = changes.replace(last_seen(table), source), store.read(table)
+            # A live source may have moved on since it was compared, so its stored copy decides.
+            is_touched = _slice(key).isin(_differing_slices(before, after, key))
+            edited = carry_changes(*(rows.where(is_touched) for rows in (own, before, after)), key)
+            changes.replace(table, own.where(~is_touched).unionByName(edited))
+
+
+def _slice(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), _NUM_SLICES)
+
+
+def _differing_slices(one: DataFrame, other: DataFrame, key: str) -> list[int]:
+    """The slices in which the 64-bit hashes of the two tables' rows add up differently."""
+    both = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    # The hash passes over nulls, so it is told where they are.
+    checksum = F.xxhash64(*one.columns, *map(F.isnull, one.columns)).cast("decimal(19, 0)")
+    balances = both.groupBy(_slice(key)).agg(F.sum(checksum * F.col("_sign")).alias("balance"))
+    return [number for number, _ in balances.where("balance != 0").collect()]

@@ -29,9 +29,10 @@ PROFILE_CHOICES = Table(
 )
 AUTHOR_TOTALS = Table("author_totals", "fid bigint, num_casts bigint, last_ts timestamp_ntz")
 
-# Two of those tables, showing also what the latest merge did to each row.
-MERGED_TRENDING_CASTS = Table(TRENDING_CASTS.name, TRENDING_CASTS.schema + ", change string")
-MERGED_PROFILES = Table(PROFILES.name, PROFILES.schema + ", change string")
+# Two of those tables, showing also which commit last merged into a row's bucket, and what it did.
+_MERGE_COLUMNS = "change string, merged_in bigint"
+MERGED_TRENDING_CASTS = Table(TRENDING_CASTS.name, f"{TRENDING_CASTS.schema}, {_MERGE_COLUMNS}")
+MERGED_PROFILES = Table(PROFILES.name, f"{PROFILES.schema}, {_MERGE_COLUMNS}")
 
 # The two-hourly job.
 WINDOW_SIZES = Table("window_sizes", "batch_tag string, num_rows bigint, passed boolean")
@@ -53,6 +54,7 @@ BOT_ENGAGEMENT = Table(
 ENGAGEMENT_EVENTS = Table(
     "engagement_events", "event_id string, hash string, kind string, fid bigint, ts timestamp_ntz"
 )
+EMBEDDING_FILES = Table("embedding_files", "file bigint, key bigint")
 CHANNEL_ARRIVALS = Table(
     "channel_arrivals",
     "batch_tag string, channel string, num_on_time bigint, num_late bigint",

@@ -19,7 +19,6 @@ from feedlake.plans.tables import (
     INVALID_RESPONSES,
     MERGED_PROFILES,
     MERGED_TRENDING_CASTS,
-    PROFILES,
     TRENDING_CASTS,
 )
 from feedlake.reports import drift
@@ -33,6 +32,7 @@ from feedlake.sources.warehouse import SCHEMAS
 log = logging.getLogger(__name__)
 
 TRENDING_BUCKETS = Buckets(TRENDING_CASTS, "hash")
+PROFILE_BUCKETS = Buckets(MERGED_PROFILES, "fid")
 
 _LOGGED_COUNTS = ("num_records", "num_well_formed", "num_kept")
 
@@ -72,26 +72,28 @@ def ingest_trending(store: Store, responses: DataFrame, tags: Iterable[str] | No
     log.info("ingested %d runs, %s to %s", len(tags), tags[0], tags[-1])
 
 
-def refresh_trending_counts(store: Store, responses: DataFrame) -> None:
-    """Give stored casts the engagement counts of their latest sighting, and insert new casts."""
-    stored = store.read(TRENDING_CASTS)
+def refresh_trending_counts(store: Store, responses: DataFrame) -> DataFrame:
+    """Give stored casts the engagement counts of their latest sighting, and insert new casts.
+
+    Only the buckets of the casts sighted are rewritten. Returns the table with each row's `change`.
+    """
     latest = feeds.latest_sightings(parse_responses(responses))
-    merged = upsert(stored, latest, ["hash"], update=feeds.ENGAGEMENT_COUNTS)
-    with store.transaction() as changes:
-        changes.replace(MERGED_TRENDING_CASTS, merged)
-        replace(TRENDING_BUCKETS, table=MERGED_TRENDING_CASTS).sort_in(changes)
+    buckets = replace(TRENDING_BUCKETS, table=MERGED_TRENDING_CASTS)
+    return _merge(store, buckets, latest, feeds.ENGAGEMENT_COUNTS)
+
 
+def refresh_profiles(store: Store, responses: DataFrame) -> DataFrame:
+    """Merge the feeds' authors into the profiles; an older sighting never overwrites a newer.
 
-def refresh_profiles(store: Store, responses: DataFrame) -> None:
-    """Merge the feeds' authors into the profiles; an older sighting never overwrites a newer."""
-    merged = upsert(
-        store.read(PROFILES),
+    Only the buckets of those authors are rewritten. Returns the table with each row's `change`.
+    """
+    return _merge(
+        store,
+        PROFILE_BUCKETS,
         feeds.latest_authors(parse_responses(responses)),
-        ["fid"],
         update=["username", "follower_count", "updated_at"],
         only_if=F.col("old.updated_at") < F.col("new.updated_at"),
     )
-    store.replace(MERGED_PROFILES, merged)
 
 
 def audit_schemas(store: Store, responses: DataFrame) -> DataFrame:
@@ -102,6 +104,22 @@ def audit_schemas(store: Store, responses: DataFrame) -> DataFrame:
         return changes.replace(FEED_SCHEMAS, drift.schema_drift(values))
 
 
+def _merge(
+    store: Store,
+    buckets: Buckets,
+    source: DataFrame,
+    update: list[str],
+    only_if: Column | None = None,
+) -> DataFrame:
+    commit = F.lit(store.version + 1)
+    with cached(source), store.transaction() as changes:
+        stored = buckets.take(changes, source.select(buckets.key)).drop("change", "merged_in")
+        merged = upsert(stored, source, [buckets.key], update, only_if)
+        buckets.append(changes, merged.withColumn("merged_in", commit))
+    change = F.when(F.col("merged_in") == commit, F.col("change")).otherwise("kept")
+    return store.read(buckets.table).withColumn("change", change).drop("merged_in")
+
+
 def _record_deliveries(changes: Transaction, deliveries: DataFrame) -> None:
     """Store the counts per run. The same job adds them up per provider, for the log."""
 

@@ -46,17 +46,16 @@ def trending_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest counts and new casts into the trending table; returns it with changes."""
     warehouse, store = Warehouse(spark, folder), Store.scratch(spark)
     trending.seed_trending(store, warehouse.table("trending_casts"))
-    trending.refresh_trending_counts(store, warehouse.table("feed_responses"))
-    merged = store.read(tables.MERGED_TRENDING_CASTS).dropna(subset="hash")
-    return merged.select("hash", "change", "ts", "fid", "username", *feeds.ENGAGEMENT_COUNTS)
+    merged = trending.refresh_trending_counts(store, warehouse.table("feed_responses"))
+    shown = ["hash", "change", "ts", "fid", "username", *feeds.ENGAGEMENT_COUNTS]
+    return merged.dropna(subset="hash").select(shown)
 
 
 def profiles_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the authors seen in the feeds into the profiles; returns them with changes."""
     warehouse, store = Warehouse(spark, folder), Store.scratch(spark)
     store.seed(tables.PROFILES, warehouse.table("profiles"))
-    trending.refresh_profiles(store, warehouse.table("feed_responses"))
-    return store.read(tables.MERGED_PROFILES)
+    return trending.refresh_profiles(store, warehouse.table("feed_responses"))
 
 
 def feed_landing_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,11 @@ class Buckets:
         """The stored rows of just those buckets into which some of `keys` fall."""
         return store.read_folders(self.table, self._folders_for(store, keys))
 
+    def take(self, changes: Transaction, keys: DataFrame) -> DataFrame:
+        """Take those same buckets out of the table, for the caller to edit and append again."""
+        changes.drop_folders(self.table, folders := self._folders_for(changes, keys))
+        return changes.read_folders(self.table, folders)
+
     def remove(self, changes: Transaction, keys: DataFrame) -> None:
         """Take out the rows with these keys, by rewriting just their buckets."""
         if folders := self._folders_for(changes, keys):

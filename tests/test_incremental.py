@@ -3,19 +3,24 @@
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlake.operators.engagement import all_events, count_by_kind
-from feedlake.operators.profiling import choose_per_run
+from feedlake.operators.merge import carry_changes
+from feedlake.operators.profiling import choose_per_run, most_active
 from feedlake.operators.runs import Run, covered_hours
-from feedlake.plans import event_index, tables, trending
+from feedlake.plans import progress, tables, trending
 from feedlake.plans.author_totals import count_arrivals, totals_and_rest
 from feedlake.plans.bot_job import run_bot_job
 from feedlake.plans.casts_job import CastsJob
 from feedlake.plans.event_index import events_aimed_at, index_events
+from feedlake.sources import tiers
 from feedlake.sources.buckets import Buckets
 from feedlake.sources.store import Store, Table
 from feedlake.sources.warehouse import Warehouse
@@ -58,6 +63,67 @@ def test_an_hourly_choice_shuffles_only_the_new_arrivals(spark, store, warehouse
     assert rows_shuffled(incremental) < 100 and rows_shuffled(recounted) > 20_000
 
 
+def test_a_run_writes_only_its_authors_totals_and_old_ones_crowd_nobody_out(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr(tiers, "_MAX_FOLDERS", 4)
+    rows = [cast(f"h{n}", NOON - DAY, n % 3_000) for n in range(3_002)]
+    nobody, stored_rows, oldest_folders = frame(spark, "profiles", []), [], set()
+    for hour in range(5):
+        now = NOON + hour * HOUR
+        rows += [cast(f"busy{hour}-{n}", now - 30 * MINUTE, 77) for n in range(9)]
+        casts = frame(spark, "casts", [*rows, cast("unsettled", now, 5_000)])
+        with store.transaction() as changes:
+            count_arrivals(changes, casts)
+        stored_rows.append(store.read(tables.AUTHOR_TOTALS).count())
+        oldest_folders.add(store.folders(tables.AUTHOR_TOTALS)[0])
+        if hour >= 3:
+            totals, rest = totals_and_rest(store, casts)
+            best = rows_of(most_active(rest, nobody, 3, totals), "rank", "fid", "num_casts")
+            assert best == [(1, 77, 10 + 9 * hour), (2, 0, 2), (3, 1, 2)]
+    assert stored_rows == [3_000, 3_001, 3_002, 3_003, 3_001] and len(oldest_folders) == 1
+
+
+def test_following_a_few_edits_shuffles_only_their_slices(spark, store):
+    table = Table("followed", "id bigint, one bigint, other bigint")
+    source = spark.range(20_000).selectExpr("id", "id AS one", "bigint(NULL) AS other")
+    progress.follow(store, table, source, "id")
+    store.replace(table, own := source.where("id != 9").withColumn("one", F.lit(-1)))
+    # In the first row a value only changes its column.
+    edits = frame(spark, table.schema, [(1, None, 1), (2, 2, 5), (20_000, 0, 0)])
+    edited = source.where("id NOT IN (1, 2, 3)").union(edits)
+    with patch.object(progress, "carry_changes", wraps=carry_changes) as carrying:
+        for _ in range(2):
+            progress.follow(store, table, edited, "id")
+    (call,) = carrying.call_args_list
+    assert rows_shuffled(carry_changes(*call.args)) < 200
+    changed = [(1, None, 1), (2, -1, 5), (20_000, 0, 0)]
+    assert rows_of(store.read(table)) == sorted(rows_of(own.where("id = 0 OR id > 3")) + changed)
+
+
+@pytest.mark.parametrize("table", [tables.TRENDING_CASTS, tables.PROFILES])
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, store, monkeypatch, table):
+    name, refresh = {
+        tables.TRENDING_CASTS: ("TRENDING_BUCKETS", trending.refresh_trending_counts),
+        tables.PROFILES: ("PROFILE_BUCKETS", trending.refresh_profiles),
+    }[table]
+    monkeypatch.setattr(trending, name, replace(getattr(trending, name), bucket_bytes=20_000))
+    columns = "string(id) AS hash", "id AS fid", "md5(string(id)) AS username"
+    seed = spark.range(6_000).selectExpr(*columns, "timestamp_ntz '2020-01-01' AS updated_at")
+    store.seed(table, seed)
+
+    def merged(*fids):
+        sent = response(1, [record(str(fid), fid=fid) for fid in fids])
+        return refresh(store, frame(spark, "feed_responses", [sent]))
+
+    merged(1, -1)
+    before = set(store.read(table).inputFiles())
+    changes = dict(rows_of(merged(2, -2), "fid", "change"))
+    assert len(before) >= 8 and len(before - set(store.read(table).inputFiles())) <= 2
+    assert changes == dict.fromkeys(range(-2, 6_000), "kept") | {2: "updated", -2: "inserted"}
+    assert store.read(table).count() == len(changes)
+
+
 def test_thirty_trending_casts_open_only_their_buckets(spark, store, monkeypatch, caplog):
     buckets = Buckets(tables.TRENDING_CASTS, "hash", bucket_bytes=4_000)
     monkeypatch.setattr(trending, "TRENDING_BUCKETS", buckets)
@@ -129,7 +195,7 @@ def test_the_event_index_gives_equal_counts_from_few_row_groups(spark, store, tm
 
 
 def test_the_event_index_misses_no_late_early_or_unindexed_event(spark, store, monkeypatch):
-    monkeypatch.setattr(event_index, "_MAX_FOLDERS", 3)
+    monkeypatch.setattr(tiers, "_MAX_FOLDERS", 3)
     target, casts, reactions = frame(spark, "hash string", [("a",)]), [], []
     for hour in range(1, 7):
         now = NOON + hour * HOUR
