@@ -95,7 +95,7 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def erase(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Erase users from the store. Fails, and prints the folders, while old versions remain."""
+    """Erase users from the store. Fails, and prints the folders, while old copies remain."""
     erasure = erase_users(Store(spark, options.store), spark.read.parquet(options.users))
     _print_lines(erasure.leftovers)
     return not erasure.leftovers
@@ -146,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (one, many):
         command.add_argument("--min-rows", type=int, default=MIN_ROWS, help="smallest valid window")
         command.add_argument("--event-index", action="store_true", help="keep engagement sorted")
+        command.add_argument("--embedding-index", action="store_true", help="list embedding files")
     publish = add(publish_features, "store")
     publish.add_argument("--tags", nargs="+", required=True)
     for command in (one, many, publish):
@@ -185,8 +186,14 @@ def _choose_by_name(command: argparse.ArgumentParser, choices: Mapping[str, Call
 
 def _casts_job(spark: SparkSession, options: argparse.Namespace) -> CastsJob:
     warehouse, store = Warehouse(spark, options.warehouse), Store(spark, options.store)
-    choices = {"feature_table": options.feature_table, "event_index": options.event_index}
-    return CastsJob(warehouse, store, options.min_rows, **choices)
+    return CastsJob(
+        warehouse,
+        store,
+        options.min_rows,
+        feature_table=options.feature_table,
+        event_index=options.event_index,
+        embedding_index=options.embedding_index,
+    )
 
 
 def _print_lines(lines: Sequence[str]) -> None:

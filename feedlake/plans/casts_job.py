@@ -33,8 +33,9 @@ from feedlake.operators.vector_stages import (
 from feedlake.plans import landing
 from feedlake.plans.bot_engagement import refresh_bot_engagement
 from feedlake.plans.counters import apply_counts
+from feedlake.plans.embedding_index import embeddings_for, index_embeddings
 from feedlake.plans.event_index import index_events
-from feedlake.plans.features import label_files
+from feedlake.plans.features import enriched_files, label_files
 from feedlake.plans.progress import follow, pending_runs
 from feedlake.plans.tables import (
     BOT_CASTS,
@@ -71,7 +72,8 @@ class CastsJob:
 
     With a `feature_table`, each run is also appended to that catalog table, which gains the columns
     of any new stage. `event_index` keeps a sorted copy of all engagement in the store, so that a
-    run looks up that of the bot's casts instead of scanning for it; the first run builds it.
+    run looks up that of the bot's casts instead of scanning for it. `embedding_index` notes where
+    the warehouse's embeddings lie, so that a run opens only its own. The first run builds both.
     """
 
     warehouse: Warehouse
@@ -84,6 +86,7 @@ class CastsJob:
     model: FeatureModel | None = None
     scorer: Stage | None = None
     event_index: bool = False
+    embedding_index: bool = False
 
     def __post_init__(self) -> None:
         if self.min_rows < 1:
@@ -153,7 +156,7 @@ class CastsJob:
 
     def features(self) -> BatchFiles:
         """The published casts with everything the stages added, one folder per run."""
-        return BatchFiles(self.store.spark, f"{self.store.root}/enriched_casts")
+        return enriched_files(self.store.spark, self.store.root)
 
     def report(self) -> DataFrame:
         """What each window delivered, from the stored tables alone; zeros for a failed one."""
@@ -210,14 +213,18 @@ class CastsJob:
         if self.embedder:
             enriched = with_own_vector_features(casts, model)
         else:
-            embeddings = prefilter(self.warehouse.table("cast_embeddings"), landed, "hash")
-            enriched = with_vector_features(casts, embeddings, model)
+            enriched = with_vector_features(casts, self._embeddings(runs, landed), model)
         if self.scorer:
             enriched = self.scorer(enriched)
         no_author = F.raise_error(F.concat(F.lit("no fid in cast "), "hash"))
         validated = enriched.withColumn("fid", F.coalesce("fid", no_author))
         self.features().replace(validated.withColumn("batch_tag", F.explode("batch_tag")))
 
+    def _embeddings(self, runs: list[Run], landed: DataFrame) -> DataFrame:
+        if self.embedding_index:
+            index_embeddings(self.store, self.warehouse, runs)
+        return prefilter(embeddings_for(self.store, self.warehouse, landed), landed, "hash")
+
     def _append(self, runs: list[Run]) -> None:
         location = f"{self.store.root}/tables/{self.feature_table}"
         append_runs(self.features().read(tags_of(runs)), self.feature_table, location)

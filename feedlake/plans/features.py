@@ -13,6 +13,11 @@ _BUILT_FEATURES = """hash string, ts timestamp_ntz, fid bigint, batch_tag string
     category_similarity double, topic bigint, topic_similarity double, top_score string"""
 
 
+def enriched_files(spark: SparkSession, root: str, schema: str | None = None) -> BatchFiles:
+    """The published casts by run, with everything the stages added or just the `schema` given."""
+    return BatchFiles(spark, f"{root}/enriched_casts", schema)
+
+
 def label_files(spark: SparkSession, root: str) -> BatchFiles:
     return BatchFiles(spark, f"{root}/labels", "hash string, label string, batch_tag string")
 

@@ -1,5 +1,6 @@
 """What a job touched: the jobs it started, the rows it read or shuffled, the files it opened."""
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -31,12 +32,12 @@ def unreadable(files: Iterable[str | Path]) -> Iterator[None]:
     contents = {path: path.read_bytes() for path in paths}
     assert contents
     for path, content in contents.items():
-        path.write_bytes(bytes(len(content)))
+        _write_keeping_age(path, bytes(len(content)))
     try:
         yield
     finally:
         for path, content in contents.items():
-            path.write_bytes(content)
+            _write_keeping_age(path, content)
 
 
 def rows_scanned(rows: DataFrame) -> int:
@@ -48,6 +49,12 @@ def rows_shuffled(rows: DataFrame) -> int:
     return _total(rows, "Exchange", "shuffleRecordsWritten")
 
 
+def _write_keeping_age(path: Path, content: bytes) -> None:
+    before = path.stat()
+    path.write_bytes(content)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _total(rows: DataFrame, operator: str, metric: str) -> int:
     with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         (fresh := rows.select("*")).collect()
