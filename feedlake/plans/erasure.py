@@ -6,14 +6,21 @@ stops between two tables is finished by the next, whoever that one is asked to e
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.cells import NULL_MARKER, truncated_number
 from feedlake.operators.joins import lookup
+from feedlake.operators.runs import tags_in
+from feedlake.plans import tables
+from feedlake.plans.event_index import event_layout
+from feedlake.plans.features import enriched_files, label_files
+from feedlake.plans.landing import cast_files
+from feedlake.plans.progress import last_seen
 from feedlake.sources.store import Layout, Store, Table, stored_folder, stored_tag, tag_of_folder
 
 log = logging.getLogger(__name__)
@@ -22,20 +29,23 @@ _ORDERED_USERS = Table("erasure_users", "fid bigint")
 _ORDERED_CASTS = Table("erasure_casts", "hash string")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Holding:
     """A stored `table` with the columns, if any, that name a user and a cast.
 
     `authored` says that the user wrote that cast, so that the table tells whose casts are whose.
+    What is left of a folder is written in the table's `layout`, under the tag that it had.
     """
 
     table: str
     fid: str | None = "fid"
     hash: str | None = "hash"
     authored: bool = False
+    layout: Layout = field(default_factory=Layout)
 
 
-HOLDINGS = (
+# A store's copies of the warehouse's tables.
+SOURCE_HOLDINGS = (
     Holding("casts", authored=True),
     Holding("reactions", hash="target_hash"),
     Holding("feature_rows", authored=True),
@@ -43,13 +53,27 @@ HOLDINGS = (
     Holding("trending_casts", authored=True),
     Holding("profiles", hash=None),
 )
+# What the batch jobs make of those. A refused record may be garbled, so it proves no authorship.
+DERIVED_HOLDINGS = (
+    Holding(tables.LANDED_CASTS.name, authored=True),
+    Holding(tables.PUBLISHED_FEATURES.name, authored=True),
+    Holding(tables.REFUSED_FEATURE_ROWS.name),
+    Holding(tables.CAST_ASSIGNMENTS.name, fid=None),
+    Holding(tables.ENGAGEMENT_EVENTS.name, layout=event_layout()),
+    Holding(tables.AUTHOR_TOTALS.name, hash=None),
+    Holding(tables.PROFILE_CHOICES.name, hash=None),
+    Holding(last_seen(tables.PROFILES).name, hash=None),
+)
+HOLDINGS = (*SOURCE_HOLDINGS, *DERIVED_HOLDINGS)
 
 
 @dataclass(frozen=True)
 class Erasure:
-    """The rows `deleted` per table, and the old folders that `Store.purge` has to leave.
+    """The rows `deleted` per table, and the folders that may still hold some of them.
 
-    Those `leftovers` may still hold erased rows, so the erasure is complete once they are gone.
+    Those `leftovers` are the old versions that `Store.purge` has to leave, and the runs' landed,
+    enriched and label files that name one of the users or casts. Earlier runs made them, so they
+    are left to whoever runs the job. The erasure is complete once none is reported.
     """
 
     deleted: dict[str, int]
@@ -74,27 +98,40 @@ def erase_users(store: Store, users: DataFrame, holdings: Sequence[Holding] = HO
         changes.replace(_ORDERED_CASTS, hashes.where(F.col("hash") != NULL_MARKER).distinct())
 
     deleted = {own.table: _erase_from(store, own, table) for own, table in present.items()}
+    in_runs = list(_run_folders_concerned(store))
     with store.transaction() as changes:
         for order in (_ORDERED_USERS, _ORDERED_CASTS):
             changes.drop_folders(order, changes.folders(order))
     names = [*(own.table for own in holdings), _ORDERED_USERS.name, _ORDERED_CASTS.name]
-    return Erasure(deleted, [path for name in names for path in store.purge(name)])
+    return Erasure(deleted, [path for name in names for path in store.purge(name)] + in_runs)
+
+
+def _run_folders_concerned(store: Store) -> Iterator[str]:
+    place = store.spark, store.root
+    for files, holding in (
+        (cast_files(*place), Holding("landed")),
+        (enriched_files(*place, "fid bigint, hash string, batch_tag string"), Holding("enriched")),
+        (label_files(*place), Holding("labels", fid=None)),
+    ):
+        if tags := files.tags():
+            doomed = _with_verdict(store, files.read(tags), holding).where("_erased")
+            yield from map(files.folder, tags_in(doomed))
 
 
 def _erase_from(store: Store, holding: Holding, table: Table) -> int:
     """Find the folders concerned from the two key columns alone, and rewrite only those."""
     keys = *filter(None, [holding.fid, holding.hash]), stored_folder().alias("_folder")
     doomed = _with_verdict(store, store.read(table).select(*keys), holding).where("_erased")
-    counts = dict(doomed.groupBy("_folder").count().collect())
-    if not counts.keys() <= set(store.folders(table)):
-        raise ValueError(f"{table.name} shares its files with another table, and cannot be erased")
+    # A folder that is shared with another table is listed by way of that one.
+    listed = {re.sub(r"^\.\./[^/]+/", "", folder): folder for folder in store.folders(table)}
+    counts = {listed[own]: count for own, count in doomed.groupBy("_folder").count().collect()}
     with store.transaction() as changes:
         tagged = set(filter(tag_of_folder, counts))
         for folders, tag in ((tagged, F.col("_tag")), (counts.keys() - tagged, None)):
             if folders:
                 rows = store.read_folders(table, folders).withColumn("_tag", stored_tag())
                 kept = _with_verdict(store, rows, holding).where("NOT _erased")
-                changes.append(table, kept, Layout(tag))
+                changes.append(table, kept, replace(holding.layout, tag=tag))
         changes.drop_folders(table, counts)
     log.info("erased %d rows from %s", total := sum(counts.values()), table.name)
     return total

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlake.functions.paths import value_in
 from feedlake.sources.filesystem import FileSystem
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -57,6 +58,11 @@ class BatchFiles:
             raise ValueError(f"not a tag: {tag!r}")
         return f"{self.root}/batch_tag={tag}"
 
+    def tags(self) -> list[str]:
+        """The runs that have a folder, in order."""
+        names = FileSystem(self.spark, self.root).names_in(self.root)
+        return sorted(filter(None, (value_in(f"/{name}", "batch_tag") for name in names)))
+
     def replace(self, rows: DataFrame, tags: Iterable[str] = ()) -> None:
         """Replace the runs that `rows` belong to, and leave all others alone.
 

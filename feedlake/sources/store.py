@@ -10,6 +10,7 @@ import copy
 import json
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from feedlake.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _RUN, _PART = "run", "run_part"
+# Within a table's own folder: that of one write, or of one tag in it.
+_WRITTEN = rf"\d{{10}}-[0-9a-f]{{32}}(/{_RUN}=[^/]*)?"
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ def tag_of_folder(folder: str) -> str:
 
 def stored_folder() -> Column:
     """For a row just read from a store, which of its table's folders it lies in."""
-    return F.regexp_extract(file_path(), rf".*/(\d{{10}}-[0-9a-f]{{32}}(/{_RUN}=[^/]*)?)/", 1)
+    return F.regexp_extract(file_path(), f".*/({_WRITTEN})/", 1)
 
 
 def stored_tag() -> Column:
@@ -195,12 +198,12 @@ class Store(_Tables):
         ]
 
     def _unlisted(self, folder: str, listed: set[str]) -> Iterator[str]:
-        """The topmost folders under one that are not listed and hold none that is."""
+        """The topmost folders of the store's writes that are not listed and hold none that is."""
         holding = set(map(posixpath.dirname, listed))
         for name in self._files.names_in(f"{self.root}/{folder}"):
             if (inner := f"{folder}/{name}") in holding:
                 yield from self._unlisted(inner, {own for own in listed if own.startswith(inner)})
-            elif inner not in listed and not name.startswith(("_", ".")):
+            elif inner not in listed and re.fullmatch(f".*/{_WRITTEN}", inner):
                 yield inner
 
     def _commit(self, state: dict) -> None:

@@ -5,13 +5,20 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.cli import main
+from feedlake.operators.runs import Run
 from feedlake.plans import erasure
+from feedlake.plans.bot_job import run_bot_job
+from feedlake.plans.casts_job import CastsJob
 from feedlake.plans.compaction import append_loads, compact_days, usage_by_day
 from feedlake.plans.erasure import erase_users
-from feedlake.plans.tables import DAILY_CASTS, TRENDING_CASTS
+from feedlake.plans.features import label_files
+from feedlake.plans.landing import cast_files
+from feedlake.plans.tables import AUTHOR_TOTALS, DAILY_CASTS, PROFILE_CHOICES, TRENDING_CASTS
 from feedlake.queries.casts import casts_table_compaction
 from feedlake.sources import own_folders
 from feedlake.sources.store import Store, Table
@@ -160,6 +167,41 @@ def test_an_erasure_that_stops_between_two_tables_is_finished_by_the_next(spark,
     assert_erased(spark, store, holdings)
 
 
+def test_an_erasure_reaches_what_the_jobs_derived_and_they_carry_on(spark, store, warehouse_of):
+    casts = [cast(f"h{n}", NOON + n // 4 * HOUR, [GONE, GONE, 1, 2][n % 4]) for n in range(16)]
+    reactions = [reaction(1, "h2", fid=GONE), reaction(2, "h0"), reaction(3, "h2")]
+    reactions.append(reaction(4, "h2", NOON + DAY))
+    casts.append(cast("next day", NOON + DAY, 3))
+    warehouse = warehouse_of(casts=casts, reactions=reactions, profiles=[(GONE + 1,), (3,)])
+    runs = [Run.at(NOON + hour * HOUR) for hour in range(3)]
+    for run in runs[:2]:
+        run_bot_job(warehouse, store, [run.tag], profiles_per_run=1)
+    job = CastsJob(warehouse, store, 1, label_rules={"any": F.lit(True)}, event_index=True)
+    job.process([runs[0], Run.at(NOON + DAY)])
+
+    done = erase_users(store, frame(spark, "fid bigint", [(GONE,), (GONE + 1,)]))
+    in_runs = cast_files(spark, store.root), job.features(), label_files(spark, store.root)
+    assert done.leftovers == [files.folder(runs[0].tag) for files in in_runs]
+    assert compact_days(store, CUTOFF) == []
+    assert done.deleted == {
+        "trending_casts": 0,
+        "profiles": 2,
+        "profiles_last_seen": 1,
+        "profile_choices": 1,
+        "author_totals": 2,
+        "landed_casts": 4,
+        "engagement_events": 2,
+    }
+    unreported = (path for path in data_files(store.root) if str(path.parent) not in done.leftovers)
+    left = (pq.ParquetFile(path).read().to_pydict() for path in unreported)
+    assert {fid for columns in left for fid in columns.get("fid", [])} == {1, 2, 3}
+    assert len(store.folders(AUTHOR_TOTALS)) == 2
+
+    others = warehouse_of(casts=[row for row in casts if row["fid"] != GONE], profiles=[(3,)])
+    run_bot_job(others, store, [runs[2].tag], profiles_per_run=1)
+    assert rows_of(store.read(PROFILE_CHOICES), "fid", "num_casts") == [(1, 2), (2, 3)]
+
+
 def test_the_commands_name_the_old_folders_that_they_may_not_delete(
     spark, store, warehouse_of, monkeypatch, capsys
 ):
