@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.frames import beside
@@ -88,7 +89,8 @@ def with_link_support(
 
     `n_best` counts the links whose pair is best, and `count_sum` adds up the `num_docs` of all.
     `pairs` are rows of `count_id_pairs`, by default of the same documents; others count as zero.
-    Within the broadcast limit they go to every worker, and beyond it the links are joined to them.
+    As many of the commonest as fit the broadcast limit go to every worker. Those account for nearly
+    all links, and only the remaining ones are shuffled to be joined to the rare pairs.
     """
     spark = docs.sparkSession
     pairs = (count_id_pairs(docs, a, b) if pairs is None else pairs).select(
@@ -97,15 +99,33 @@ def with_link_support(
         F.col("num_docs").alias("count_sum"),
     )
     pairs = materialize(pairs, "id-pairs")
-    if pairs.count() * _PAIR_BYTES > broadcast_limit(spark):
-        return with_alignment(_with_joined_support(docs, a, b, pairs), a, b)
-    scorer = per_worker(spark, _scorer, *(column.to_numpy() for column in pairs.toArrow().columns))
-    return _with_summary(docs, a, b, scorer)
+    least = _least_count_within(pairs, broadcast_limit(spark) // _PAIR_BYTES)
+    common = pairs.where(F.col("count_sum") >= least).toArrow()
+    scorer = per_worker(spark, _scorer, *(column.to_numpy() for column in common.columns))
+    if not least:
+        return _with_summary(docs, a, b, scorer)
+    joined = _with_rare_support(docs, a, b, scorer, pairs.where(F.col("count_sum") < least))
+    return _with_summary(joined, a, b, scorer, *map(F.col, _SUPPORT))
+
+
+def _least_count_within(pairs: DataFrame, room: int) -> int:
+    """The lowest power of two that the counts of at most `room` pairs reach; 0 if all pairs fit."""
+    by_bits = pairs.groupBy(F.length(F.bin("count_sum"))).count().collect()
+    for num_bits, num_pairs in sorted(by_bits, reverse=True):
+        room -= num_pairs
+        if room < 0:
+            return 2**num_bits
+    return 0
 
 
 def _with_summary(
-    docs: DataFrame, a: Vocabulary, b: Vocabulary, scorer: Callable[[], _Scorer] | None
+    docs: DataFrame,
+    a: Vocabulary,
+    b: Vocabulary,
+    scorer: Callable[[], _Scorer] | None,
+    *rare_support: Column,
 ) -> DataFrame:
+    """Add `_SUMMARY` and, with a scorer, `_SUPPORT` on top of any that the rows bring."""
     written_ids = per_worker(docs.sparkSession, _written_ids, max(a.size, b.size))
     scored = _SUPPORT if scorer else ()
 
@@ -119,27 +139,32 @@ def _with_summary(
         groups = block.num_groups(), block.num_group_links(), block.listings(written_ids())
         return list(map(pa.array, [*sizes, *groups, *totals]))
 
-    def kernel(texts: pa.Array) -> list:
-        return [pa.concat_arrays(column) for column in zip(*map(summary, align(texts, a, b)))]
+    def kernel(texts: pa.Array, *brought: pa.Array) -> list:
+        columns = [pa.concat_arrays(column) for column in zip(*map(summary, align(texts, a, b)))]
+        for place, figures in enumerate(brought, -len(brought)):
+            columns[place] = pc.add(columns[place], figures)
+        return columns
 
     schema = ", ".join([_SUMMARY, *(f"{name} long" for name in scored)])
-    return with_kernel(docs, kernel, schema, valid_text())
+    return with_kernel(docs, kernel, schema, valid_text(), *rare_support)
 
 
-def _with_joined_support(
-    docs: DataFrame, a: Vocabulary, b: Vocabulary, pairs: DataFrame
+def _with_rare_support(
+    docs: DataFrame, a: Vocabulary, b: Vocabulary, scorer: Callable[[], _Scorer], pairs: DataFrame
 ) -> DataFrame:
-    """Add the figures of `_SUPPORT` by a salted join, once per distinct text and id pair."""
+    """Add `_SUPPORT` for the links that the scorer does not know, by a salted join to `pairs`."""
 
     def kernel(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in align(batch["text"], a, b):
             text, pair, times = _pairs_held(block, a, b, LinkKind.OVERLAP)
-            keys = batch["key"].take(block.first_text + text)
-            yield pa.record_batch({"key": keys, "pair": pair, "times": times})
+            is_rare = ~scorer()(pair).any(axis=0)
+            keys = batch["key"].take(block.first_text + text[is_rare])
+            yield pa.record_batch({"key": keys, "pair": pair[is_rare], "times": times[is_rare]})
 
     key = F.unhex(F.sha2(valid_text(), 256))
-    texts = docs.select(key.alias("key"), valid_text().alias("text")).dropDuplicates(["key"])
-    held = materialize(map_batches(texts, kernel, "key binary, pair long, times long"), "links")
+    texts = docs.select(key.alias("key"), valid_text().alias("text"))
+    held = map_batches(texts, kernel, "key binary, pair long, times long")
+    held = materialize(held.distinct(), "rare-links")
     sums = (F.sum(F.col("times") * F.col(name)).alias(name) for name in _SUPPORT)
     support = materialize(salted_join(held, pairs, "pair").groupBy("key").agg(*sums), "support")
     row = F.col("row")

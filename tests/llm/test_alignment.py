@@ -4,17 +4,20 @@ import hashlib
 import os
 from collections import Counter
 from functools import cache
+from unittest.mock import patch
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from feedlake.llm import queries
+from feedlake.llm import alignment, queries
 from feedlake.llm.alignment import count_id_pairs, token_links, with_alignment, with_link_support
 from feedlake.llm.incidence import LinkKind
 from feedlake.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
 from feedlake.llm.vocabularies import Vocabulary
-from tests.building import rows_of
+from feedlake.operators.bounds import BROADCAST_LIMIT_SETTING
+from feedlake.operators.joins import salted_join
+from tests.building import rows_of, session_settings
 from tests.llm.corpus import (
     assert_carries_columns,
     documents,
@@ -126,6 +129,19 @@ def test_pairs_beyond_the_broadcast_limit_are_joined(spark, sides):
     assert_carries_columns(given, result, [*COUNTS, "groups", "n_group_links"])
 
 
+def test_with_room_for_half_of_the_pairs_only_the_links_of_rare_ones_are_joined(spark, sides):
+    rows = [*ROWS, *((1_000 + n, prose(150, n)) for n in range(100))]
+    counts = pair_counts(rows)
+    limit = {BROADCAST_LIMIT_SETTING: str(len(counts) // 2 * alignment._PAIR_BYTES)}
+    with session_settings(spark, limit):
+        with patch.object(alignment, "salted_join", wraps=salted_join) as join:
+            result = with_link_support(with_clashes(documents(spark, rows)), *sides)
+        assert summarised(result) == in_order(summaries(rows, counts))
+    links, rare_pairs, _ = join.call_args.args
+    assert len(counts) / 2 <= rare_pairs.count() < len(counts)
+    assert links.count() < sum(count for count, _ in counts.values()) / 5
+
+
 def test_pairs_of_another_corpus_leave_unseen_links_at_zero(spark, sides):
     known, rows = [(1, "two spaces and lines")], list(enumerate(TRICKY))
     pairs = count_id_pairs(documents(spark, known), *sides)
