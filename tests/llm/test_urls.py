@@ -1,5 +1,7 @@
+import random
 import re
 
+import numpy as np
 import pytest
 
 from feedlake.llm import queries
@@ -89,6 +91,29 @@ def test_held_out_urls_are_judged_by_host_and_by_path(spark):
     assert [row[3] for row in verdicts(spark, urls[400:], model)] == [BLOCK, ALLOW] * 100
 
 
+def test_the_chances_are_those_of_newtons_method_on_unhashed_grams(spark):
+    def grams(url):
+        plain = re.sub(r"\d+", "0", re.sub(r"\W+", ".", f".{url.split('://')[1].lower()}."))
+        return {plain[at : at + size] for size in (3, 4, 5) for at in range(len(plain) - size + 1)}
+
+    chance, sites = random.Random(2), ["zorbex", "Mill", "zorb-77", "oak", "oakmill9", "bex"]
+    urls = [f"http://{site}.example/{path}" for site in sites for path in ("", "a/1", "quif", "Ex")]
+    known = urls[:16]
+    blocked = np.array([chance.random() < (0.8 if "zorb" in url else 0.2) for url in known])
+    seen = sorted(set().union(*map(grams, known)))
+    design = np.array([[1, *(gram in grams(url) for gram in seen)] for url in urls], float)
+    rows, weights, penalty = design[:16], np.zeros(1 + len(seen)), np.diag([0] + [1] * len(seen))
+    for _ in range(10):
+        fitted = 1 / (1 + np.exp(-rows @ weights))
+        curvature = rows.T * (fitted * (1 - fitted)) @ rows + penalty
+        weights -= np.linalg.solve(curvature, rows.T @ (fitted - blocked) + penalty @ weights)
+
+    examples = frame(spark, "url string, blocked boolean", list(zip(known, blocked.tolist())))
+    judged = judge_urls(pages(spark, urls), fit_url_model(examples))
+    chances = [own for _, own in rows_of(judged, "page_id", "block_chance")]
+    assert chances == pytest.approx(1 / (1 + np.exp(-design @ weights)), abs=0.01)
+
+
 def test_the_sample_pages_against_the_rules_applied_one_by_one(spark, sample_folder):
     table = queries.read_table(spark, sample_folder, "pages").select("page_id", "url")
     urls, judged = dict(rows_of(table)), judge_urls(table, BLOCKS_ALL, RULES).drop("url").collect()
