@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,9 +54,6 @@ from feedlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# For a longer backfill, listing the whole table is quicker than asking for each day.
-_MAX_NAMED_DAYS = 1_000
-
 
 @dataclass(frozen=True)
 class CastsJob:
@@ -98,9 +95,7 @@ class CastsJob:
 
     def backfill(self, start: datetime | None = None, end: datetime | None = None) -> list[Run]:
         """Process every window with casts that starts in [start, end), by default all."""
-        casts = self.warehouse.table("casts")
-        if start and end and (num_days := (end + WINDOW - start).days + 2) <= _MAX_NAMED_DAYS:
-            casts = self.warehouse.days_of("casts", (start + timedelta(n) for n in range(num_days)))
+        casts = self.warehouse.days_between("casts", start, end and end + WINDOW)
         ts, window = F.col("ts"), window_of("ts")
         # The bounds on `ts` follow from those on the window, and reach the scan.
         if start:

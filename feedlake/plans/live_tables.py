@@ -1,7 +1,8 @@
 """Updating the bot's own tables, which its application also writes to between runs."""
 
+from feedlake.operators.engagement import MEASURING_LAG
 from feedlake.operators.feature_files import coerce_rows
-from feedlake.operators.runs import Run
+from feedlake.operators.runs import Run, covered_hours
 from feedlake.plans.bot_engagement import refresh_bot_engagement
 from feedlake.plans.counters import apply_category_counts, apply_channel_counts
 from feedlake.sources.store import Store
@@ -17,7 +18,8 @@ def update_live_tables(warehouse: Warehouse, root: str, runs: list[Run]) -> Stor
     """
     store = Store(warehouse.spark, root)
     casts, reactions, channels = warehouse.tables("casts", "reactions", "channels")
-    apply_channel_counts(store, casts, channels, runs)
+    apply_channel_counts(store, warehouse.days_of("casts", covered_hours(runs)), channels, runs)
     apply_category_counts(store, coerce_rows(warehouse.table("feature_rows")), runs)
-    refresh_bot_engagement(store, casts, reactions, runs)
+    aged = warehouse.days_of("casts", covered_hours(runs, MEASURING_LAG))
+    refresh_bot_engagement(store, casts, reactions, runs, aged)
     return store

@@ -19,7 +19,10 @@ Parameters = Mapping[str, tuple[type, ...]]
 
 @dataclass(frozen=True)
 class SavedQuery:
-    """SQL that names warehouse tables as `{table}` and parameters as `:name`."""
+    """SQL that names warehouse tables as `{table}` and parameters as `:name`.
+
+    `{table_days}` is a table without the day folders outside `:ts_from` to `:ts_to`.
+    """
 
     sql: str
     tables: tuple[str, ...]
@@ -27,6 +30,7 @@ class SavedQuery:
     optional: Parameters = field(default_factory=dict)
 
 
+_DAYS = "_days"
 _WINDOW = {"ts_from": TEXT, "ts_to": TEXT}
 _IN_WINDOW = "ts >= CAST(:ts_from AS timestamp_ntz) AND ts < CAST(:ts_to AS timestamp_ntz)"
 _FIRST_TAG, _LAST_TAG = (
@@ -37,18 +41,18 @@ _FIRST_TAG, _LAST_TAG = (
 SAVED_QUERIES = {
     "casts_in_window": SavedQuery(
         f"""SELECT hash, ts, fid, text, parent_hash, parent_url, root_parent_url
-            FROM {{casts}}
+            FROM {{casts_days}}
             WHERE {_IN_WINDOW} AND (:fid IS NULL OR fid = :fid)""",
-        tables=("casts",),
+        tables=("casts_days",),
         required=_WINDOW,
         optional={"fid": NUMBER},
     ),
     "channel_activity": SavedQuery(
         f"""SELECT parent_url AS channel, count(DISTINCT hash) AS num_casts
-            FROM {{casts}}
+            FROM {{casts_days}}
             WHERE {_IN_WINDOW} AND parent_url IS NOT NULL
             GROUP BY parent_url""",
-        tables=("casts",),
+        tables=("casts_days",),
         required=_WINDOW,
     ),
     "category_activity": SavedQuery(
@@ -76,9 +80,9 @@ SAVED_QUERIES = {
             )
             SELECT hash, nvl(replies, 0) AS num_replies, nvl(likes, 0) AS num_likes,
                    nvl(recasts, 0) AS num_recasts
-            FROM (SELECT DISTINCT hash FROM {{casts}} WHERE {_IN_WINDOW} AND fid = :fid)
+            FROM (SELECT DISTINCT hash FROM {{casts_days}} WHERE {_IN_WINDOW} AND fid = :fid)
             LEFT JOIN counts USING (hash)""",
-        tables=("casts", "reactions"),
+        tables=("casts", "casts_days", "reactions"),
         required={**_WINDOW, "ts_limit": TEXT, "fid": NUMBER},
     ),
 }
@@ -97,8 +101,9 @@ def run_saved_query(
     if name not in catalog:
         raise KeyError(f"no saved query {name!r}; there are {', '.join(sorted(catalog))}")
     query = catalog[name]
-    tables = {table: warehouse.table(table) for table in query.tables}
-    return warehouse.spark.sql(query.sql, args=_bind(query, parameters), **tables)
+    bound = _bind(query, parameters)
+    tables = {table: _table(warehouse, table, bound) for table in query.tables}
+    return warehouse.spark.sql(query.sql, args=bound, **tables)
 
 
 def fetch_saved_query(
@@ -114,6 +119,12 @@ def fetch_saved_query(
     return rows
 
 
+def _table(warehouse: Warehouse, name: str, bound: Mapping) -> DataFrame:
+    if not name.endswith(_DAYS):
+        return warehouse.table(name)
+    return warehouse.days_between(name.removesuffix(_DAYS), bound["ts_from"], bound["ts_to"])
+
+
 def _bind(query: SavedQuery, parameters: Mapping) -> dict:
     given = {name: value for name, value in parameters.items() if value is not None}
     if missing := query.required.keys() - given.keys():

@@ -1,5 +1,6 @@
 """The input tables and their schemas."""
 
+import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -42,6 +43,9 @@ _MARKED_COLUMNS = {
 }
 _DAY = "day"
 
+# One end of a range of time, as a value or as text; None leaves it open.
+Bound = datetime | str | None
+
 
 def cleaned(rows: DataFrame, name: str) -> DataFrame:
     """Rows of the named table, stored or streaming, with null markers turned into nulls."""
@@ -85,6 +89,15 @@ class Warehouse:
         rows = self._scan(name, *present or [folder])
         return cleaned(rows.drop(_DAY).limit(0) if _DAY in rows.columns else rows, name)
 
+    def days_between(self, name: str, start: Bound, end: Bound) -> DataFrame:
+        """As `days_of`, for a range that may be long or open. Other days are only listed."""
+        rows = self._scan(name, self._folder(name))
+        for bound, holds in ((start, operator.ge), (end, operator.le)):
+            if bound and _DAY in rows.columns:
+                day = F.to_date(F.lit(str(bound)).cast("timestamp_ntz"))
+                rows = rows.where(holds(F.to_date(_DAY), day))
+        return cleaned(rows.drop(_DAY), name)
+
     def append_by_day(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is new or partitioned by day. Files are sorted by time."""
         dated = rows.withColumn(_DAY, F.to_date("ts")).hint("rebalance", _DAY)

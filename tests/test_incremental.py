@@ -22,6 +22,7 @@ from feedlake.plans.casts_job import CastsJob
 from feedlake.plans.event_index import events_aimed_at, index_events
 from feedlake.sources import tiers
 from feedlake.sources.buckets import Buckets
+from feedlake.sources.saved_queries import run_saved_query
 from feedlake.sources.store import Store, Table
 from feedlake.sources.warehouse import Warehouse
 from tests.building import HOUR, MINUTE, NOON, cast, frame, reaction, record, response, rows_of
@@ -172,6 +173,20 @@ def test_two_runs_a_year_apart_read_two_days(spark, store, tmp_path):
     assert landed == [("d0", None), ("d365", None)]
 
 
+def test_a_saved_query_and_an_open_range_read_only_their_days(spark, tmp_path):
+    hours = [-48, -24, 0, 11, 12, 13, 48]
+    given = [cast(f"h{hour}", NOON + hour * HOUR, parent_url="u") for hour in hours]
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.append_by_day("casts", frame(spark, "casts", given))
+    midnight = {"ts_from": "2025-02-01 23:00:00", "ts_to": "2025-2-2T01:00"}
+    with unreadable(tmp_path.glob("*/day=2025-01-*/*.parquet")):
+        assert warehouse.days_between("casts", NOON + HOUR, None).count() == 5
+        with unreadable(tmp_path.glob("*/day=2025-02-03/*.parquet")):
+            found = run_saved_query(warehouse, "casts_in_window", midnight)
+            assert rows_of(found, "hash") == [("h11",), ("h12",)]
+            assert rows_of(run_saved_query(warehouse, "channel_activity", midnight)) == [("u", 2)]
+
+
 def test_the_event_index_gives_equal_counts_from_few_row_groups(spark, store, tmp_path):
     warehouse, targets = Warehouse(spark, str(tmp_path)), spark.range(12)
     ts = F.expr(f"timestamp_ntz '{NOON}' - make_dt_interval(0, 0, 0, id * 3)")
