@@ -6,8 +6,10 @@ from typing import Self
 
 import numpy as np
 
+from feedlake.llm.kernels import run_starts
 
-@dataclass(frozen=True)
+
+@dataclass
 class Csr:
     """Row i has the `values` in the `columns` at the places from `starts[i]` to `starts[i + 1]`."""
 
@@ -16,6 +18,10 @@ class Csr:
     values: np.ndarray
     width: int
 
+    def __post_init__(self) -> None:
+        # If every row has exactly one entry, the place of that entry is the row's own number.
+        self._one_per_row = len(self.columns) == self.height and np.diff(self.starts).all()
+
     @classmethod
     def of_ranges(cls, bounds: np.ndarray) -> Self:
         """The incidence matrix whose row i has ones from `bounds[i]` up to `bounds[i + 1]`."""
@@ -33,10 +39,11 @@ class Csr:
 
     def rows(self) -> np.ndarray:
         """The row of every entry."""
-        return np.repeat(np.arange(self.height), np.diff(self.starts))
+        numbers = np.arange(self.height)
+        return numbers if self._one_per_row else np.repeat(numbers, np.diff(self.starts))
 
     def transposed(self) -> "Csr":
-        order = np.argsort(self.columns, kind="stable")
+        order = _sorting(self.columns)
         starts = _starts(self.columns, self.width)
         return Csr(starts, self.rows()[order], self.values[order], self.height)
 
@@ -46,28 +53,34 @@ class Csr:
         Row i is the sum of the rows k of `other`, each times the entry (i, k). All rows are taken
         at once: the terms are gathered in row order, and those of one cell are added up.
         """
-        firsts = other.starts[self.columns]
-        counts = other.starts[self.columns + 1] - firsts
-        entry = np.repeat(np.arange(len(counts)), counts)
-        term = np.arange(len(entry)) + (firsts - np.cumsum(counts) + counts)[entry]
+        entry, term = other._places_in_rows(self.columns)
         rows, columns = self.rows()[entry], other.columns[term]
         products = self.values[entry] * other.values[term]
-        cells = rows * other.width + columns
-        if (cells[1:] < cells[:-1]).any():
-            order = np.argsort(cells, kind="stable")
-            cells, columns, products = cells[order], columns[order], products[order]
-        heads = np.flatnonzero(np.diff(cells, prepend=-1) != 0)
+        order = _sorting(cells := rows * other.width + columns)
+        cells, columns, products = cells[order], columns[order], products[order]
+        heads = np.flatnonzero(run_starts(cells))
         sums = np.add.reduceat(products, heads)
         return Csr(_starts(rows[heads], self.height), columns[heads], sums, other.width)
 
     def products_by_block(self, other: "Csr", max_terms: int) -> Iterator[tuple[int, "Csr"]]:
         """The product in blocks of rows, each with its first row, for one too large to hold."""
-        terms = np.concatenate([[0], np.cumsum(np.diff(other.starts)[self.columns])])
-        for first, end in blocks(terms[self.starts], max_terms):
+        terms = self.starts
+        if not other._one_per_row:
+            terms = np.concatenate([[0], np.cumsum(np.diff(other.starts)[self.columns])])[terms]
+        for first, end in blocks(terms, max_terms):
             own = slice(self.starts[first], self.starts[end])
             starts = self.starts[first : end + 1] - own.start
             yield first, Csr(starts, self.columns[own], self.values[own], self.width) @ other
 
+    def _places_in_rows(self, rows: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+        """For every entry of each of `rows` in turn: which of them it is from, and its place."""
+        if self._one_per_row:
+            return slice(None), rows
+        firsts = self.starts[rows]
+        counts = self.starts[rows + 1] - firsts
+        origins = np.repeat(np.arange(len(counts)), counts)
+        return origins, np.arange(len(origins)) + (firsts - np.cumsum(counts) + counts)[origins]
+
 
 def blocks(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """First and end of runs of items between `bounds` that span `size` at most, or are one item."""
@@ -78,5 +91,10 @@ def blocks(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = end
 
 
+def _sorting(keys: np.ndarray) -> np.ndarray | slice:
+    """The index that sorts the keys stably, which copies nothing if they are in order."""
+    return np.argsort(keys, kind="stable") if (keys[1:] < keys[:-1]).any() else slice(None)
+
+
 def _starts(rows: np.ndarray, height: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=height))])

@@ -32,14 +32,14 @@ class PartEncoder:
         boundaries: Callable[[np.ndarray], np.ndarray],
         encode_parts: Callable[[list[bytes]], Iterable[bytes]],
     ):
-        self._boundaries = boundaries
-        self._encode_parts = encode_parts
+        self.boundaries = boundaries
+        self.encode_parts = encode_parts
         self._parts = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""
         data, text_bounds = flat_bytes(texts)
-        is_bound = np.append(self._boundaries(data), True)
+        is_bound = np.append(self.boundaries(data), True)
         is_bound[text_bounds] = True
         part_bounds = np.flatnonzero(is_bound)
         parts = binary_array(data, part_bounds).dictionary_encode()
@@ -52,7 +52,7 @@ class PartEncoder:
         places, entries = pc.index_in(self._parts, parts), np.full(len(parts), -1)
         entries[places.drop_null()] = pc.indices_nonzero(places.is_valid())
         new_parts = parts.filter(entries < 0)
-        new_ids = pa.array(self._encode_parts(python_values(new_parts)), pa.binary())
+        new_ids = pa.array(self.encode_parts(python_values(new_parts)), pa.binary())
         entries[entries < 0] = len(self._parts) + np.arange(len(new_parts))
         all_ids = pa.concat_arrays([self._ids, new_ids])
         found = all_ids.take(entries)

@@ -1,19 +1,31 @@
 """Tokenizers of either kind behind one face: ids for texts, and the bytes each id stands for."""
 
 import json
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from typing import Self
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from feedlake.llm import packing, sentence_pieces
 from feedlake.llm.kernels import per_worker
+from feedlake.llm.token_cache import PartEncoder, packed
 from feedlake.sources.filesystem import FileSystem
 
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# The pattern by which byte-level tokenizers cut a text before merging.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A short word in Latin, Greek or Cyrillic, on whose letters all versions of Unicode agree.
+_PLAIN_PART = re.compile(rb"[\x00-\xd3]{1,64}")
+# The protocol buffer `normalizer_spec { add_dummy_prefix: false }`. Appended, it overrides a model.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+_PARTS_PER_CALL = 1_024
 
 
 @dataclass(frozen=True)
@@ -35,7 +47,7 @@ class Vocabulary:
         if (settings["decoder"] or {}).get("type") != "ByteLevel":
             raise ValueError(f"{path} is no byte-level tokenizer")
         plain, entries = json.dumps(settings | {"added_tokens": []}), settings["model"]["vocab"]
-        encoder = per_worker(spark, packing.part_encoder, plain)
+        encoder = per_worker(spark, _byte_encoder, plain, _merges_by_rank(plain))
         token_bytes = per_worker(spark, _entry_bytes, entries)
         return cls(max(entries.values()) + 1, lambda texts: encoder().encode(texts), token_bytes)
 
@@ -43,7 +55,8 @@ class Vocabulary:
     def sentence_piece(cls, spark: SparkSession, path: str) -> Self:
         """From a SentencePiece BPE model. The texts' first space is the one that it would add."""
         model = sentence_pieces.PieceModel.load(spark, path)
-        encoder = per_worker(spark, sentence_pieces.part_encoder, asdict(model))
+        content = bytes(spark.read.format("binaryFile").load(path).first()["content"])
+        encoder = per_worker(spark, _piece_encoder, asdict(model), content)
 
         def encode(texts: pa.StringArray) -> pa.BinaryArray:
             return encoder().encode(sentence_pieces.with_plain_spaces(texts))
@@ -51,6 +64,54 @@ class Vocabulary:
         return cls(model.size, encode, per_worker(spark, sentence_pieces.id_bytes, asdict(model)))
 
 
+def _merges_by_rank(definition: str) -> bool:
+    """Whether always joining the neighbours that make the lowest id gives this tokenizer's ids.
+
+    It does if the ids follow the merges, and every merged entry is the encoding of its own bytes.
+    """
+    settings, model = json.loads(definition), Tokenizer.from_str(definition).model
+    entries, merges = settings["model"]["vocab"], settings["model"].get("merges", [])
+    merged = ["".join(merge).replace(" ", "") for merge in merges]
+    ids = [entries.get(entry, -1) for entry in merged]
+    usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    return (
+        usual.items() <= (settings["pre_tokenizer"] or {}).items()
+        and not settings["normalizer"]
+        and ids == list(range(256, 256 + len(ids)))
+        and all([token.value for token in model.tokenize(entry)] == [entry] for entry in merged)
+    )
+
+
+def _byte_encoder(definition: str, by_rank: bool) -> PartEncoder:
+    """Plain parts go to `tiktoken` if the ranks allow, which is several times faster on a word."""
+    general, model = packing.part_encoder(definition), json.loads(definition)["model"]
+    if not by_rank:
+        return general
+    tokens = _entry_bytes(model["vocab"]).to_pylist()[: 256 + len(model["merges"])]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    quick = tiktoken.Encoding("", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_parts(parts: list[bytes]) -> Iterator[bytes]:
+        is_plain = list(map(bool, map(_PLAIN_PART.fullmatch, parts)))
+        others = iter(general.encode_parts([part for part, own in zip(parts, is_plain) if not own]))
+        for part, own in zip(parts, is_plain):
+            yield packed(quick.encode_ordinary(part.decode())) if own else next(others)
+
+    return PartEncoder(general.boundaries, encode_parts)
+
+
+def _piece_encoder(fields: dict, content: bytes) -> PartEncoder:
+    """The library encodes the parts, each of which brings its own space if it has one."""
+    library = SentencePieceProcessor(model_proto=content + _NO_DUMMY_PREFIX)
+
+    def encode_parts(parts: list[bytes]) -> Iterator[bytes]:
+        for first in range(0, len(parts), _PARTS_PER_CALL):
+            texts = [part.decode() for part in parts[first : first + _PARTS_PER_CALL]]
+            yield from map(packed, library.encode(texts, num_threads=1))
+
+    return PartEncoder(sentence_pieces.part_encoder(fields).boundaries, encode_parts)
+
+
 def _entry_bytes(entries: dict[str, int]) -> pa.BinaryArray:
     others = sorted(set(range(256)).difference(_PRINTABLE))
     to_latin = {0x100 + place: byte for place, byte in enumerate(others)}

@@ -1,11 +1,14 @@
 """The operator against the tokenizer libraries and a byte-by-byte alignment."""
 
 import hashlib
+import json
 import os
+import random
 from collections import Counter
 from functools import cache
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
@@ -14,6 +17,7 @@ from feedlake.llm import alignment, queries
 from feedlake.llm.alignment import count_id_pairs, token_links, with_alignment, with_link_support
 from feedlake.llm.incidence import LinkKind
 from feedlake.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
+from feedlake.llm.token_cache import packed
 from feedlake.llm.vocabularies import Vocabulary
 from feedlake.operators.bounds import BROADCAST_LIMIT_SETTING
 from feedlake.operators.joins import salted_join
@@ -173,6 +177,27 @@ def test_empty_tables_and_tables_without_tokens(spark, sides):
     assert summarised(nothing) == [(1, 0, 0, 0, 0, 0, 0, "", 0)]
 
 
+def test_both_sides_encode_random_characters_as_the_libraries_do(sides):
+    chance, (a, _, b) = random.Random(0), libraries()
+    pool = [*map(chr, range(0x600)), *[*"the  \n'sll1,.\x1c\x85\xa0\u2003日"] * 60, "a" * 70]
+    texts = ["".join(chance.choices(pool, k=chance.randint(1, 40))) for _ in range(10_000)]
+    spaced = pa.array(f" {text}" for text in texts)
+    by_a = (a.encode(text, add_special_tokens=False).ids for text in spaced.to_pylist())
+    for side, expected in zip(sides, (by_a, b.encode(texts))):
+        assert side.encode(spaced).to_pylist() == list(map(packed, expected))
+
+
+def test_a_tokenizer_whose_ids_do_not_follow_its_merges_keeps_its_own_order(spark, tmp_path):
+    settings = json.loads(libraries()[0].to_str())
+    settings["model"]["merges"].reverse()
+    (path := tmp_path / "reversed.json").write_text(json.dumps(settings))
+    text = f" {prose(50, 'merges')}"
+    expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert expected != libraries()[0].encode(text, add_special_tokens=False).ids
+    encoded = Vocabulary.byte_level(spark, str(path)).encode(pa.array([text]))
+    assert encoded.to_pylist() == [packed(expected)]
+
+
 def test_a_tokenizer_that_drops_bytes_is_refused(spark, tmp_path):
     (path := tmp_path / "words.json").write_text('{"decoder": null}')
     with pytest.raises(ValueError, match="byte-level"):
