@@ -9,7 +9,7 @@ import codecs
 import hashlib
 import operator
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +34,21 @@ class SecretRule:
     """A Java regular expression whose `group`, which must end the match, is a secret of this kind.
 
     Matches are leftmost and do not overlap. Those whose secret is under `min_length` are dropped.
+    The span is the secret alone or, with `whole_match`, also what announces it, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """The rule's name in the ledger. It changes whenever the rule does."""
-        return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:8]}"
+        search = repr((self.kind, self.pattern, self.group, self.min_length))
+        digest = hashlib.sha256(search.encode()).hexdigest()[:8]
+        return f"{self.kind}@{digest}{'-whole' if self.whole_match else ''}"
 
 
 BASE_RULES = (
@@ -123,16 +127,17 @@ def findings(text: Column, rule: SecretRule) -> Column:
     """Where the rule's secrets lie in a text, from the lengths of its matches and of their gaps."""
     pattern = F.lit(rule.pattern)
 
-    def finding(secret: Column, end: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def finding(spanned: Column, end: Column) -> Column:
+        start = (end - F.length(spanned)).alias("start")
         return F.struct(F.lit(rule.version).alias("rule"), start, end.alias("end"))
 
     def locate(secrets: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(secrets))
         matches = F.regexp_extract_all(text, pattern, 0)
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        located = F.zip_with(secrets, running(steps, operator.add), finding)
-        long_enough = F.filter(located, lambda own: own["end"] - own["start"] >= rule.min_length)
+        spanned = matches if rule.whole_match else secrets
+        located = F.zip_with(spanned, running(steps, operator.add), finding)
+        long_enough = F.filter(located, lambda _, at: F.length(secrets[at]) >= rule.min_length)
         return F.when(F.size(secrets) > 0, long_enough)
 
     return let(F.regexp_extract_all(text, pattern, rule.group), locate)

@@ -59,13 +59,13 @@ def kept_words(rows: list[tuple], size: int) -> list[list[str]]:
     return kept
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""(?ia)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     access, digits = "AKIA[A-Z0-9]+", "[0-9a-f]+"
     kinds = [("assign", assign, 2, 6), ("access", access, 0, 20), ("hex", digits, 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
