@@ -5,12 +5,14 @@ language, and if they turn up in the same channels, which ties a subject togethe
 A text's vector is the sum of its words' vectors, so two texts can lie close without sharing a word.
 
 The leading directions of either table are found by subspace iteration (Halko, Martinsson and Tropp,
-2011). Every word has a row in a distributed table, and a pass is two joins with it. Only a Gram
-matrix, as wide as the vectors, leaves the cluster.
+2011). Every word has a row in a distributed table. A pass over the casts is one scan of their
+`WordBags`; one over the channels, whose bags are too large for a row, is two joins.
 """
 
 import itertools
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.text import tokens
 from feedlake.functions.vectors import from_matrix, to_matrix, unit_rows
 from feedlake.learning.matrices import sum_over_batches
+from feedlake.learning.word_bags import WordBags, vector_sum
 from feedlake.operators.joins import lookup, repeated_join, salted_join
 from feedlake.operators.ranking import once
 from feedlake.sources.scratch import materialize
@@ -38,6 +41,9 @@ _MAX_PASSES = 200
 # A direction weaker than this is rounding error.
 _MIN_STRENGTH = 1e-6
 
+# From words with a `vector` to the same, with the vectors carried to their bags and back.
+Pass = Callable[[DataFrame], DataFrame]
+
 
 def fit_word_vectors(
     casts: DataFrame, path: str, tolerance: float = TOLERANCE, max_passes: int = _MAX_PASSES
@@ -48,12 +54,14 @@ def fit_word_vectors(
     """
     analyse = partial(_analyse, tolerance=tolerance, max_passes=max_passes)
     bags = once(casts, "hash", "root_parent_url", _words())
-    uses = bags.select(F.xxhash64("hash").alias("bag"), "root_parent_url", F.explode("words"))
-    uses = materialize(uses.withColumnRenamed("col", "word"), "word-uses")
-    in_casts = uses.select("bag", "word", F.lit(1).alias("count"))
-    in_channels = uses.dropna().groupBy(F.col("root_parent_url").alias("bag"), "word").count()
-    by_cast = analyse(in_casts, CAST_DIMENSIONS, emphasis=0)
-    by_channel = analyse(materialize(in_channels, "word-counts"), CHANNEL_DIMENSIONS, emphasis=0.5)
+    bags = materialize(bags.withColumn("bag", F.xxhash64("hash")).drop("hash"), "word-bags")
+    uses = bags.select(F.col("root_parent_url").alias("bag"), F.explode("words").alias("word"))
+    counts = materialize(uses.groupBy("bag", "word").count(), "word-counts")
+    words = _vocabulary(counts)
+    by_cast = analyse(words, _through_casts(bags, words), CAST_DIMENSIONS, emphasis=0)
+    words = _vocabulary(in_channels := counts.dropna())
+    with _through_channels(in_channels, words) as through_channels:
+        by_channel = analyse(words, through_channels, CHANNEL_DIMENSIONS, emphasis=0.5)
     both = by_cast.join(by_channel.toDF("word", "by_channel"), "word", "left")
     by_channel = F.coalesce("by_channel", F.array_repeat(F.lit(0.0), CHANNEL_DIMENSIONS))
     vector = F.concat("vector", by_channel).cast("array<float>")
@@ -68,11 +76,11 @@ def text_vectors(casts: DataFrame, path: str) -> DataFrame:
         halves = [unit_rows(half) for half in np.hsplit(to_matrix(sums), [CAST_DIMENSIONS])]
         return from_matrix(unit_rows(np.hstack(halves)).astype(np.float32))
 
-    uses = once(casts, "hash", _words()).select("hash", F.explode_outer("words").alias("word"))
-    known = lookup(uses, casts.sparkSession.read.parquet(path), "word", "left")
-    total = _vector_sum(CAST_DIMENSIONS + CHANNEL_DIMENSIONS, weight="1")
-    sums = known.groupBy("hash").agg(F.count("vector").cast("int").alias("num_known_words"), total)
-    return sums.withColumn("embedding", balanced("vector")).drop("vector")
+    model = casts.sparkSession.read.parquet(path)
+    bags = once(casts, "hash", _words()).withColumnRenamed("hash", "bag")
+    sums = WordBags(bags, model.count(), CAST_DIMENSIONS + CHANNEL_DIMENSIONS).sums(model)
+    embedding = balanced("vector").alias("embedding")
+    return sums.select(F.col("bag").alias("hash"), "num_known_words", embedding)
 
 
 def _words() -> Column:
@@ -80,51 +88,68 @@ def _words() -> Column:
     return F.array_distinct(hashed).alias("words")
 
 
-def _vector_sum(width: int, weight: str = "weight") -> Column:
-    sums = ", ".join(f"nvl(sum({weight} * vector[{place}]), 0)" for place in range(width))
-    return F.expr(f"array({sums})").alias("vector")
-
-
 def _analyse(
-    counts: DataFrame, width: int, emphasis: float, tolerance: float, max_passes: int
+    words: DataFrame, one_pass: Pass, width: int, emphasis: float, tolerance: float, max_passes: int
 ) -> DataFrame:
-    """Each `word` with its `vector` in the leading directions of a table of `bag`, `word`, `count`.
+    """Each `word` of a vocabulary with its `vector` in the leading directions of a table.
 
     A direction is scaled by its strength to the power of `emphasis`.
     """
-    words, entries = _standardised(counts)
     start = ", ".join(f"xxhash64(word, {place}) / {2.0**63}" for place in range(width))
     spread = words.selectExpr("*", f"array({start}) AS vector")
     to_basis, overlap, strengths = _orthonormaliser(spread, width)
-    with repeated_join(entries, "word") as by_word, repeated_join(entries, "bag") as by_bag:
-        for passes in itertools.count(1):
-            before = strengths.sum() if passes > 1 else 0
-            bags = by_word(spread.select("word", "vector")).groupBy("bag").agg(_vector_sum(width))
-            product = by_bag(bags).groupBy("word").agg(_vector_sum(width)).join(words, "word")
-            # The strongest direction of all says only how common a word is, and is taken out.
-            deflated = _times(np.vstack([to_basis, -overlap @ to_basis]), _with_commonness())
-            spread = materialize(product.withColumn("vector", deflated), "word-vectors")
-            to_basis, overlap, strengths = _orthonormaliser(spread, width)
-            if abs(strengths.sum() - before) <= tolerance * strengths.sum() + _MIN_STRENGTH:
-                break
-            if passes == max_passes:
-                raise RuntimeError(f"the word vectors have not converged in {max_passes} passes")
+    for passes in itertools.count(1):
+        before = strengths.sum() if passes > 1 else 0
+        # The strongest direction of all says only how common a word is, and is taken out.
+        deflated = _times(np.vstack([to_basis, -overlap @ to_basis]), _with_commonness())
+        spread = materialize(one_pass(spread).withColumn("vector", deflated), "word-vectors")
+        to_basis, overlap, strengths = _orthonormaliser(spread, width)
+        if abs(strengths.sum() - before) <= tolerance * strengths.sum() + _MIN_STRENGTH:
+            break
+        if passes == max_passes:
+            raise RuntimeError(f"the word vectors have not converged in {max_passes} passes")
     log.info("%d directions converged in %d passes", width, passes)
-    scaled = F.transform("vector", lambda value: value * F.col("scale"))
-    return spread.select("word", _times(to_basis * strengths**emphasis, scaled).alias("vector"))
+    return spread.select("word", _times(to_basis * strengths**emphasis, _scaled()).alias("vector"))
 
 
-def _standardised(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each word's `scale` and `commonness`, and each count as a `weight` free of both margins."""
+def _vocabulary(counts: DataFrame) -> DataFrame:
+    """Each `word` with its `scale` and `commonness`."""
     total = counts.agg(F.sum("count")).first()[0] or 1
     scale = (F.sum("count") + _PRIOR_COUNT) ** -0.5
     commonness = F.sum("count") * scale / total**0.5
     words = counts.groupBy("word").agg(scale.alias("scale"), commonness.alias("commonness"))
-    words = materialize(words, "words")
-    bags = counts.groupBy("bag").agg(F.sum("count").alias("size"))
-    sized = salted_join(lookup(counts, words, "word"), bags, "bag")
+    return materialize(words, "words")
+
+
+def _through_casts(bags: DataFrame, words: DataFrame) -> Pass:
+    """A use weighs its word's scale over the root of its bag's size, on the way there and back."""
+    texts = WordBags(bags.select("bag", "words"), words.count(), CAST_DIMENSIONS)
+
+    def one_pass(spread: DataFrame) -> DataFrame:
+        product = texts.summed_means(spread.select("word", _scaled().alias("vector")))
+        return product.join(words, "word").withColumn("vector", _scaled())
+
+    return one_pass
+
+
+@contextmanager
+def _through_channels(counts: DataFrame, words: DataFrame) -> Iterator[Pass]:
+    """For a table of `bag`, `word` and `count`, in which each count is freed of both margins."""
+    sizes = counts.groupBy("bag").agg(F.sum("count").alias("size"))
+    sized = salted_join(lookup(counts, words, "word"), sizes, "bag")
     entries = sized.selectExpr("bag", "word", "count * scale / sqrt(size) AS weight")
-    return words, materialize(entries, "word-weights")
+    entries, total = materialize(entries, "word-weights"), vector_sum(CHANNEL_DIMENSIONS, "weight")
+
+    def one_pass(spread: DataFrame) -> DataFrame:
+        bags = by_word(spread.select("word", "vector")).groupBy("bag").agg(total)
+        return by_bag(bags).groupBy("word").agg(total).join(words, "word")
+
+    with repeated_join(entries, "word") as by_word, repeated_join(entries, "bag") as by_bag:
+        yield one_pass
+
+
+def _scaled() -> Column:
+    return F.transform("vector", lambda value: value * F.col("scale"))
 
 
 def _with_commonness() -> Column:
