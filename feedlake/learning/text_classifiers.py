@@ -5,6 +5,8 @@ labels. The model is two tables that are joined with the casts, so neither terms
 limited in number.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ _SMOOTHING = 0.1
 _ANY_TEXT = ""
 # Decimals add up to the same sum in any order, so equal texts get equal predictions.
 _EVIDENCE = "decimal(8, 6)"
+# The pairs of cast and label that one task weighs.
+_CANDIDATES_PER_TASK = 250_000
 
 
 def labelled_texts(casts: DataFrame, feature_rows: DataFrame, cell: str) -> DataFrame:
@@ -88,7 +92,13 @@ def _predict(casts: DataFrame, terms: Column, path: str) -> DataFrame:
     """Per `hash`, the best among the commonest label and those that have seen one of its terms."""
     weights = casts.sparkSession.read.parquet(f"{path}/terms")
     labels = casts.sparkSession.read.parquet(f"{path}/labels")
-    votes = lookup(once(casts, "hash", "text").select("hash", _each_term(terms)), weights, "term")
+    # A cast becomes a row for every label, which Spark cannot foresee when it sizes partitions.
+    needed = math.ceil(casts.count() * labels.count() / _CANDIDATES_PER_TASK)
+    tasks = max(needed, casts.sparkSession.sparkContext.defaultParallelism)
+    texts = once(casts.repartition(tasks, "hash"), "hash", "text")
+    votes = lookup(texts.select("hash", _each_term(terms)), weights, "term")
+    # This second shuffle takes place only if the join had to move the rows.
+    votes = votes.repartition(tasks, "hash")
     by_label = votes.groupBy("hash", "label").agg(
         F.sum("evidence").alias("evidence"), F.count_if("counts_term").alias("num_terms")
     )
