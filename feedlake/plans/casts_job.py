@@ -54,6 +54,9 @@ from feedlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The casts that one task enriches: no more than the most, and fewer while cores would be idle.
+_MIN_TASK_CASTS, _MAX_TASK_CASTS = 5_000, 100_000
+
 
 @dataclass(frozen=True)
 class CastsJob:
@@ -183,7 +186,8 @@ class CastsJob:
                 log.warning("%d runs have too few rows, the first is %s", len(failed), failed[0])
                 changes.drop_tags(LANDED_CASTS, failed)
             if passed := [tag for tag in tags if verdicts[tag]]:
-                landing.cast_files(spark, self.store.root).replace(with_tags(extracted, passed))
+                files = landing.cast_files(spark, self.store.root)
+                files.replace(with_tags(extracted, passed), rebalance=False)
                 changes.finish(LANDED_CASTS.name, passed)
             earlier = self.store.read(WINDOW_SIZES).where(~F.col("batch_tag").isin(tags))
             measured = pa.table([tags, [*sizes.values()], [*verdicts.values()]], earlier.columns)
@@ -200,9 +204,12 @@ class CastsJob:
     def _enrich(self, runs: list[Run]) -> None:
         landed = self.store.read(LANDED_CASTS, tags_of(runs))
         model = self.model or FeatureModel.load(self.warehouse.table("model_vectors"))
+        # Without a join on the way, casts in order of time reach their runs' files unshuffled.
+        has_joins = not self.embedder or bool(model.tables)
+        key, dealt = (["hash"], landed) if has_joins else (["hash", "ts"], _by_time(landed))
         # A cast is enriched once, also where two runs overlap and both have landed it.
-        cells = (F.first(name).alias(name) for name in landed.drop("hash", "batch_tag").columns)
-        casts = landed.groupBy("hash").agg(*cells, F.collect_set("batch_tag").alias("batch_tag"))
+        cells = (F.first(name).alias(name) for name in landed.drop(*key, "batch_tag").columns)
+        casts = dealt.groupBy(*key).agg(*cells, F.collect_set("batch_tag").alias("batch_tag"))
         for stage in filter(None, [self.embedder, *self.text_stages]):
             casts = stage(casts)
         if self.embedder:
@@ -213,7 +220,8 @@ class CastsJob:
             enriched = self.scorer(enriched)
         no_author = F.raise_error(F.concat(F.lit("no fid in cast "), "hash"))
         validated = enriched.withColumn("fid", F.coalesce("fid", no_author))
-        self.features().replace(validated.withColumn("batch_tag", F.explode("batch_tag")))
+        by_run = validated.withColumn("batch_tag", F.explode("batch_tag"))
+        self.features().replace(by_run, rebalance=has_joins)
 
     def _embeddings(self, runs: list[Run], landed: DataFrame) -> DataFrame:
         if self.embedding_index:
@@ -222,7 +230,8 @@ class CastsJob:
 
     def _append(self, runs: list[Run]) -> None:
         location = f"{self.store.root}/tables/{self.feature_table}"
-        append_runs(self.features().read(tags_of(runs)), self.feature_table, location)
+        features = self.features().read(tags_of(runs))
+        append_runs(features, self.feature_table, location, rebalance=False)
 
     def _by_channel(self, runs: list[Run]) -> DataFrame:
         landed = self.store.read(LANDED_CASTS, tags_of(runs))
@@ -241,5 +250,12 @@ class CastsJob:
         label_files(self.store.spark, self.store.root).replace(labels, tags_of(runs))
 
 
+def _by_time(casts: DataFrame) -> DataFrame:
+    """The casts in even ranges of time, so that a task has few runs and a busy run many tasks."""
+    size, cores = casts.count(), casts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // _MAX_TASK_CASTS + 1, min(size // _MIN_TASK_CASTS, cores))
+    return casts.repartitionByRange(tasks, "ts", "hash")
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

@@ -63,14 +63,15 @@ class BatchFiles:
         names = FileSystem(self.spark, self.root).names_in(self.root)
         return sorted(filter(None, (value_in(f"/{name}", "batch_tag") for name in names)))
 
-    def replace(self, rows: DataFrame, tags: Iterable[str] = ()) -> None:
+    def replace(self, rows: DataFrame, tags: Iterable[str] = (), rebalance: bool = True) -> None:
         """Replace the runs that `rows` belong to, and leave all others alone.
 
-        Runs named in `tags` are replaced too, by nothing if they have no rows this time.
+        Runs named in `tags` are replaced too, by nothing if they have no rows this time. Rows that
+        lie together by run already need no `rebalance`, which saves their shuffle.
         """
         rows = rows.select(*self.columns)
         shrunk = self._losing_folders(rows, tags)
-        writer = self._writer(rows, "batch_tag", *self.subfolders)
+        writer = self._writer(rows, "batch_tag", *self.subfolders, rebalance=rebalance)
         writer.option("partitionOverwriteMode", "dynamic").save(self.root, mode="overwrite")
         for tag in shrunk:
             own = rows.where(F.col("batch_tag") == tag).drop("batch_tag")

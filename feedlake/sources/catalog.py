@@ -22,7 +22,9 @@ log = logging.getLogger(__name__)
 _COLUMN_LISTS = "_columns"
 
 
-def append_runs(rows: DataFrame, table: str, location: str | None = None) -> None:
+def append_runs(
+    rows: DataFrame, table: str, location: str | None = None, rebalance: bool = True
+) -> None:
     """Append every row, without a key check, of the runs that the table does not hold yet.
 
     Columns go by name. One that the table lacks is added to it, and is null in the earlier runs;
@@ -31,6 +33,8 @@ def append_runs(rows: DataFrame, table: str, location: str | None = None) -> Non
     `table` may name a namespace. If it does not exist it is created, partitioned by `batch_tag`, at
     `location` or else where the catalog keeps its tables. Runs that an earlier session left at
     `location` are taken over, since Spark's default catalog forgets its tables.
+
+    Rows that lie together by run already need no `rebalance`, which saves their shuffle.
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
@@ -42,8 +46,8 @@ def append_runs(rows: DataFrame, table: str, location: str | None = None) -> Non
     schema = spark.table(table).schema
     if location:
         _record_columns(FileSystem(spark, location), location, schema)
-    new = lookup(rows, stored_runs(spark, table), "batch_tag", "left_anti")
-    new.to(schema).hint("rebalance", "batch_tag").write.insertInto(table)
+    new = lookup(rows, stored_runs(spark, table), "batch_tag", "left_anti").to(schema)
+    (new.hint("rebalance", "batch_tag") if rebalance else new).write.insertInto(table)
 
 
 def stored_runs(spark: SparkSession, table: str) -> DataFrame:
