@@ -49,6 +49,13 @@ class FileSystem:
         num_files = sum(summary.getFileCount() for summary in found)
         return Usage(num_files, sum(summary.getLength() for summary in found))
 
+    def size(self, path: str) -> int:
+        return self._client.getFileStatus(self._path(path)).getLen()
+
+    def is_compressed(self, path: str) -> bool:
+        """Whether the file's name says so."""
+        return self._codecs.getCodec(self._path(path)) is not None
+
     def uri(self, path: str) -> str:
         """The path with its scheme and host, as another client needs it."""
         return self._client.makeQualified(self._path(path)).toUri().toASCIIString()
