@@ -4,9 +4,9 @@ Plain label propagation lets one account that everybody engages with pull all us
 community. Here a user joins the neighbouring community that raises modularity most (Barber and
 Clark, 2009): ties to it count only as far as they exceed what its size would give by chance.
 
-While many users move, a sweep looks at everybody. Once few do, sweeps look only at those and at the
-users close to them, and shuffle only their ties. The last sweep is always a full one, and proves
-that nobody can gain.
+While many users move, a sweep looks at everybody, with the ties packed in `tie_blocks`. Once few
+do, sweeps look only at those and at the users close to them, and shuffle only their ties. The last
+sweep is always a full one, and proves that nobody can gain.
 """
 
 import itertools
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.graph.edges import both_ways
-from feedlake.operators.joins import find_hot_keys, lookup, repeated_join, salted_join
+from feedlake.graph.tie_blocks import BlockVotes, in_blocks
+from feedlake.operators.joins import find_hot_keys, lookup, salted_join
 from feedlake.sources.metrics import Tally
 from feedlake.sources.scratch import materialize
 
@@ -51,7 +52,7 @@ def communities(
     ties, sweeps = materialize(ties, "ties"), iter(range(max_sweeps))
     few = _FEW * num_users if ties.count() > small_graph else 0
 
-    with repeated_join(ties, "neighbour") as with_ties:
+    with in_blocks(ties) as with_ties:
         for sweep in sweeps:
             votes = with_ties(_as_neighbours(members, num_users))
             choices, num_restless = _choices(votes, total_degree)
@@ -73,9 +74,10 @@ def _ties(edges: DataFrame) -> DataFrame:
     return both_ways(edges, "user", "author", "weight").groupBy("fid", "neighbour").agg(strength)
 
 
-def _choices(votes: DataFrame, total_degree: int) -> tuple[DataFrame, int]:
+def _choices(votes: DataFrame | BlockVotes, total_degree: int) -> tuple[DataFrame, int]:
     """The `_best_option` of each user who has votes, and how many of them are restless."""
-    choices = _best_option(_options(votes), total_degree)
+    options = votes.shortlist(total_degree) if isinstance(votes, BlockVotes) else _options(votes)
+    choices = _best_option(options, total_degree)
     tally = Tally(choices, restless=F.expr("count_if(best != own)"))
     return materialize(tally.rows, "choices"), tally.figures["restless"]
 
@@ -161,7 +163,10 @@ def _options(votes: DataFrame) -> DataFrame:
 
 
 def _best_option(options: DataFrame, total_degree: int) -> DataFrame:
-    """Per user: their `own` community with its `pull`, and the `best` with its `lead`."""
+    """Per user: their `own` community with its `pull`, and the `best` with its `lead`.
+
+    `BlockVotes.shortlist` must rank options by the same worth.
+    """
     gain = f"pull - (volume - if(is_own, degree, 0)) / {total_degree} * degree"
     # Far less than any real difference: equal gains go to staying put, or else by a hash.
     tie_break = "if(is_own, 1, hash(community) / 2147483648) / 1000"
