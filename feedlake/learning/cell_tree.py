@@ -1,27 +1,30 @@
-"""A tree of k-means cells over unit vectors, kept in tables and as deep as the data needs.
+"""A tree of k-means cells over unit vectors, as deep as the data needs.
 
-A cell with too many vectors is split among a few centres that are trained on all its members. A
-vector therefore meets only the centres along its way down, never all of them.
+A cell with too many vectors is split among a few centres that are fitted to a bounded sample of its
+members. Cells are large, so the tree is small and travels with the tasks: every vector finds its
+cells where it lies, without a shuffle.
 """
 
 import itertools
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from feedlake.functions.vectors import EMBEDDING_WIDTH, from_matrix, to_matrix, unit_rows
+from feedlake.functions.vectors import to_matrix, unit_rows
+from feedlake.learning.clustering import blocks, nearest
 from feedlake.learning.matrices import sum_by_row
 from feedlake.operators.joins import lookup
-from feedlake.operators.ranking import top_k
-from feedlake.session import shuffle_partitions
 from feedlake.sources.scratch import materialize
 
+# About this many of a cell's members place its centres.
+SAMPLE_ROWS = 20_000
+
 _FAN_OUT = 64
 _TRAINING_PASSES = 2
 _ROOT = 0
@@ -30,118 +33,127 @@ Meeting = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 class Parties:
-    """Rows with a `cell` and a `hash`, in parties of bounded size that each meet their cell."""
+    """Rows with a `cell`, in parties of bounded size that each meet their cell."""
 
     def __init__(self, rows: DataFrame, max_rows: int):
         parties = F.ceil(F.count("*") / max_rows).cast("int")
         counts = rows.groupBy("cell").agg(parties.alias("parties"))
         self._counts = materialize(counts, "parties")
-        party = F.pmod(F.hash("hash"), F.col("parties"))
+        party = F.pmod(F.hash(*rows.columns), F.col("parties"))
         self._rows = lookup(rows, self._counts, "cell").withColumn("party", party).drop("parties")
 
-    def meet(self, hosts: DataFrame, meeting: Meeting, schema: StructType | str) -> DataFrame:
-        """Call `meeting` with each party and the `hosts` of its cell: a few, but never none."""
+    def meet(self, hosts: DataFrame, meeting: Meeting, schema: str, tasks: int) -> DataFrame:
+        """Call `meeting` with each party and the `hosts` of its cell, which may be none."""
         party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
-        copies = hosts.join(self._counts, "cell").withColumn("party", party).drop("parties")
-        # Rows are small and the work on them is not, so Spark must not merge these partitions.
-        tasks, key = shuffle_partitions(hosts.sparkSession), ("cell", "party")
+        copies = lookup(hosts, self._counts, "cell").withColumn("party", party).drop("parties")
+        key = ("cell", "party")
         guests, hosts = (own.repartition(tasks, *key).groupBy(*key) for own in (self._rows, copies))
         return guests.cogroup(hosts).applyInArrow(meeting, schema)
 
 
+class Split:
+    """A division of space into parts, one around each of the `centres`."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres = centres
+        # Measured from inside, so that vectors that differ only in their last digits part too.
+        self._origin, self._offsets = centres[0], centres - centres[0]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, num_parts: int) -> "Split":
+        """Up to `num_parts` centres by k-means, which starts from the sample's first points."""
+        split = cls(sample[:num_parts])
+        for _ in range(_TRAINING_PASSES):
+            sizes = np.bincount(part := split.nearest(sample))
+            split = cls(sum_by_row(part, sample, len(sizes))[sizes > 0] / sizes[sizes > 0, None])
+        return split
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        """The part that each point lies in."""
+        return nearest(points - self._origin, self._offsets)
+
+    def within(self, points: np.ndarray, radius: np.ndarray | None) -> np.ndarray:
+        """Per part and point, whether the point lies in it or within its `radius` of the border."""
+        if radius is None:
+            return np.arange(len(self.centres))[:, None] == self.nearest(points)
+        near = np.empty((len(self.centres), len(points)), bool)
+        half_norms = (self._offsets**2).sum(axis=1) / 2
+        for block in blocks(len(points), len(self.centres)):
+            closeness = (points[block] - self._origin) @ self._offsets.T - half_norms
+            allowed = radius[block, None] * self._separations[closeness.argmax(axis=1)]
+            near[:, block] = (closeness.max(axis=1, keepdims=True) - closeness <= allowed).T
+        return near
+
+    @cached_property
+    def _separations(self) -> np.ndarray:
+        return np.linalg.norm(self._offsets[:, None] - self._offsets, axis=2)
+
+
 @dataclass(frozen=True)
 class CellTree:
-    """`members` are the vectors, each with its leaf `cell`.
+    """For each cell that is no leaf, the number of its first child and the split among them."""
 
-    A level has one row per `child` of each `cell` that was split there: its `centre` and `is_leaf`.
-    """
-
-    members: DataFrame
-    levels: list[DataFrame]
-    max_task_rows: int
+    splits: Mapping[int, tuple[int, Split]]
 
     @classmethod
-    def grow(cls, vectors: DataFrame, cell_rows: int, max_task_rows: int) -> "CellTree":
+    def grow(cls, vectors: DataFrame, cell_rows: int) -> "CellTree":
         """Split until no cell has more than `cell_rows` rows; fewer than that may be identical."""
-        rows = vectors.select("hash", "embedding", F.lit(_ROOT).cast("bigint").alias("cell"))
-        sizes, leaves, levels = materialize(rows.groupBy("cell").count(), "cell-sizes"), [], []
-        is_leaf = F.col("count") <= cell_rows
+        splits = {}
         for depth in itertools.count():
-            if sizes.where(~is_leaf).isEmpty():
-                return cls(reduce(DataFrame.unionByName, leaves, rows), levels, max_task_rows)
-            sized = lookup(rows, sizes, "cell")
-            leaves.append(sized.where(is_leaf).drop("count"))
-            parties = Parties(sized.where(~is_leaf).drop("count"), max_task_rows)
-            centres = _trained(parties, _seeds(sized.where(~is_leaf), cell_rows, depth))
-            rows = materialize(parties.meet(centres, _move_down, rows.schema), "cells")
-            sizes = materialize(rows.groupBy("cell").count(), "cell-sizes")
-            children = sizes.select(F.col("cell").alias("child"), is_leaf.alias("is_leaf"))
-            levels.append(centres.join(children, "child"))
-
-    def leaves_within(self, queries: DataFrame) -> DataFrame:
+            placed = (tree := cls(dict(splits))).with_cell(vectors)
+            sizes = placed.groupBy("cell").count().where(F.col("count") > cell_rows)
+            if (sizes := materialize(sizes, "cell-sizes")).isEmpty():
+                return tree
+            fitted = _centres(lookup(placed, sizes, "cell"), cell_rows, depth)
+            for cell, centres in sorted(fitted.collect()):
+                splits[cell] = 1 + _FAN_OUT * len(splits), Split(np.array(centres))
+
+    def with_cell(self, vectors: DataFrame) -> DataFrame:
+        """Add the leaf `cell` that each `embedding` lies in."""
+        return self.leaves_within(vectors, None) if self.splits else _at_root(vectors)
+
+    def leaves_within(self, queries: DataFrame, radius: str | None) -> DataFrame:
         """Each query once with every leaf `cell` whose borders are all within its `radius`."""
-        walking = queries.withColumn("cell", F.lit(_ROOT).cast("bigint"))
-        if not self.levels:
-            return walking
-        columns, arrived = walking.columns, []
-        schema = walking.withColumn("is_leaf", F.lit(True)).schema.toNullable()
-
-        def descend(party: pa.Table, children: pa.Table) -> pa.Table:
-            near = _distances_to_borders(party, children) <= party["radius"].to_numpy()[:, None]
-            query, child = near.nonzero()
-            visits = party.select(columns[:-1]).take(query)
-            visits = visits.append_column("cell", children["child"].take(child))
-            return visits.append_column("is_leaf", children["is_leaf"].take(child))
-
-        for level in self.levels:
-            visits = Parties(walking, self.max_task_rows).meet(level, descend, schema)
-            visits = materialize(visits, "visits")
-            arrived.append(visits.where("is_leaf").select(*columns))
-            walking = visits.where("NOT is_leaf").select(*columns)
-        return reduce(DataFrame.union, arrived)
-
-
-def _seeds(crowded: DataFrame, cell_rows: int, depth: int) -> DataFrame:
-    """For each cell, as many of its members as should leave its children about half full."""
-    drawn = top_k(crowded, ["cell"], [F.xxhash64("hash", F.lit(depth))], _FAN_OUT)
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value**2))
-    centre = F.transform("embedding", lambda value: value / length).alias("centre")
-    needed = drawn.where(F.col("rank") <= F.ceil(2 * F.col("count") / cell_rows))
-    child = F.xxhash64("cell", "rank").alias("child")
-    return materialize(needed.select("cell", child, centre), "seeds")
-
-
-def _trained(parties: Parties, centres: DataFrame) -> DataFrame:
-    def sums(party: pa.Table, children: pa.Table) -> pa.Table:
-        points, child = _points(party), _distances_to_borders(party, children).argmin(axis=1)
-        totals = from_matrix(sum_by_row(child, points, len(children)))
-        sizes = np.bincount(child, minlength=len(children))
-        names = {name: children[name] for name in ("cell", "child")}
-        return pa.table({**names, "total": totals, "size": sizes})
-
-    schema = "cell bigint, child bigint, total array<double>, size bigint"
-    means = ", ".join(f"sum(total[{place}]) / sum(size)" for place in range(EMBEDDING_WIDTH))
-    for _ in range(_TRAINING_PASSES):
-        summed = parties.meet(centres, sums, schema).where("size > 0")
-        moved = summed.groupBy("cell", "child").agg(F.expr(f"array({means}) AS centre"))
-        centres = materialize(moved, "centres")
-    return centres
-
-
-def _move_down(party: pa.Table, children: pa.Table) -> pa.Table:
-    child = children["child"].take(_distances_to_borders(party, children).argmin(axis=1))
-    return party.select(["hash", "embedding"]).append_column("cell", child)
-
-
-def _points(rows: pa.Table) -> np.ndarray:
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                radii = batch[radius].to_numpy() if radius else None
+                leaves = dict(self._walk(points_of(batch), radii))
+                cells = np.repeat(list(leaves), list(map(len, leaves.values())))
+                visits = batch.take(np.concatenate(list(leaves.values())))
+                yield pa.record_batch([*visits.columns, cells], [*visits.schema.names, "cell"])
+
+        return queries.mapInArrow(descend, _at_root(queries).schema.toNullable())
+
+    def _walk(self, points: np.ndarray, radii: np.ndarray | None) -> Iterator[tuple]:
+        """Each leaf that some points reach, with their positions."""
+        walking = [(_ROOT, np.arange(len(points)))]
+        while walking:
+            cell, own = walking.pop()
+            if cell not in self.splits:
+                yield cell, own
+                continue
+            first, split = self.splits[cell]
+            parts = split.within(points[own], None if radii is None else radii[own])
+            walking += [(child, own[near]) for child, near in enumerate(parts, first) if near.any()]
+
+
+def points_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_rows(to_matrix(rows["embedding"]))
 
 
-def _distances_to_borders(party: pa.Table, children: pa.Table) -> np.ndarray:
-    """Each point's distance to the border of its nearest child with each other one; 0 for that."""
-    centres = to_matrix(children["centre"])
-    # Measured from inside the cell, so that vectors that differ only in their last digits part too.
-    points, centres = _points(party) - centres[0], centres - centres[0]
-    closeness = points @ centres.T - (centres**2).sum(axis=1) / 2
-    separation = np.linalg.norm(centres[:, None] - centres, axis=2)[closeness.argmax(axis=1)]
-    return (closeness.max(axis=1, keepdims=True) - closeness) / np.where(separation, separation, 1)
+def _at_root(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.lit(_ROOT).cast("bigint"))
+
+
+def _centres(crowded: DataFrame, cell_rows: int, depth: int) -> DataFrame:
+    """For each cell, as many `centres` as should leave its children about half full."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        num_parts = min(math.ceil(2 * sample["count"][0].as_py() / cell_rows), _FAN_OUT)
+        split = Split.fit(points_of(sample.sort_by("draw")), num_parts)
+        return pa.table({"cell": sample["cell"][:1], "centres": [split.centres.tolist()]})
+
+    drawn = crowded.withColumn("draw", F.xxhash64("hash", F.lit(depth))).drop("hash")
+    sample = drawn.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= SAMPLE_ROWS)
+    return sample.groupBy("cell").applyInArrow(fit, "cell bigint, centres array<array<double>>")

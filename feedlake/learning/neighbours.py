@@ -1,36 +1,46 @@
 """Each cast's most similar casts, without comparing all pairs.
 
-The embeddings are sorted into a tree of small cells. A cast is first compared with its own cell,
-which gives a radius that its true neighbours lie within. It then walks down the tree to every other
-cell whose borders are well inside that radius: none for a cast deep in a dense cell, as many as it
-takes for one near borders.
+The embeddings are sorted into a tree of cells. A cast is first compared with its own cell, which
+gives a radius that its true neighbours lie within. It then visits every other cell whose borders
+are well inside that radius: none for a cast deep in its cell, as many as it takes for one near
+borders. What it finds there is sent back to its own cell, where the answer is put together.
 
-No task holds more than a bounded number of rows: cells are small, and their visitors come in
+Every visit is a shuffled row, so cells are as large as a task can hold. The task divides its cell
+into small pockets and applies the same rule to those, which keeps the comparisons few.
+
+No task holds more than a bounded number of rows: cells are limited, and their visitors come in
 parties. Of casts whose embeddings point the same way only the first few are searched, since they
 are the exact answer for all the others.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.vectors import from_matrix, to_matrix, unit_rows
-from feedlake.learning.cell_tree import CellTree, Parties
+from feedlake.learning.cell_tree import SAMPLE_ROWS, CellTree, Parties, Split, points_of
 from feedlake.learning.clustering import blocks
 from feedlake.operators.joins import lookup
 from feedlake.operators.ranking import top_k
 from feedlake.session import shuffle_partitions
 from feedlake.sources.scratch import materialize
 
-CELL_ROWS = 2_000
 REACH = 0.35
-MAX_TASK_ROWS = 20_000
+MAX_TASK_ROWS = 200_000
 
+# Up to this many points are compared one by one. More are divided into pockets of half that size.
+_POCKET_ROWS = 2_000
+# A table that would fill only a few cells gets smaller ones, to keep this many tasks busy.
+_MIN_CELLS = 32
+_ANSWERS_PER_BATCH = 10_000
 # Lower than any cosine.
 _NO_FLOOR = -2.0
+_AWAY = {"home": "int64", "place": "int32", "neighbour_hash": "string", "similarity": "double"}
 
 
 class Search(NamedTuple):
@@ -53,9 +63,9 @@ def similar_casts(
     keyed = embeddings.withColumn("vector_id", F.struct(F.xxhash64(direction), F.hash(direction)))
     searched = materialize(top_k(keyed, ["vector_id"], ["hash"], k + 1), "vectors")
     members, home, visits = plan_search(searched, k, reach, max_task_rows)
-    away = _search_away(Parties(visits, max_task_rows), members, k)
-    matches = home.select("hash", F.inline("matches")).union(away)
-    best = top_k(matches, ["hash"], [F.desc("similarity"), "neighbour_hash"], k)
+    tasks = _num_tasks(searched, max_task_rows)
+    away = _search_away(Parties(visits, max_task_rows), members, k, reach, tasks)
+    best = _ranked(home, away, k, tasks)
     crowded = searched.where(F.col("rank") > k)
     return best if crowded.isEmpty() else best.union(_matches_of_copies(keyed, searched, crowded))
 
@@ -64,12 +74,19 @@ def plan_search(
     vectors: DataFrame, k: int, reach: float = REACH, max_task_rows: int = MAX_TASK_ROWS
 ) -> Search:
     """Who is compared with whom, among vectors of which at most `k` + 1 point the same way."""
-    tree = CellTree.grow(vectors, max(min(CELL_ROWS, max_task_rows), k + 1), max_task_rows)
-    home = materialize(_search_home(tree.members, k), "home-matches")
-    radius = (reach * F.sqrt(F.greatest(2 - 2 * F.col("floor"), F.lit(0)))).alias("radius")
-    queries = home.select("hash", "embedding", "floor", radius, F.col("cell").alias("home"))
-    visits = tree.leaves_within(queries).where("cell != home").drop("home", "radius")
-    return Search(tree.members, home, visits)
+    vectors = vectors.select("hash", "embedding")
+    cell_rows = min(max(vectors.count() // _MIN_CELLS, _POCKET_ROWS), max_task_rows)
+    tree = CellTree.grow(vectors, max(cell_rows, k + 1))
+    cells = tree.with_cell(vectors).repartition(_num_tasks(vectors, max_task_rows), "cell")
+    home = materialize(_search_home(cells, k, reach), "home-matches")
+    queries = home.select(F.col("cell").alias("home"), "place", "embedding", "floor", "radius")
+    visits = tree.leaves_within(queries, "radius").where("cell != home").drop("radius")
+    return Search(home.select("hash", "embedding", "cell"), home, visits)
+
+
+def _num_tasks(vectors: DataFrame, max_task_rows: int) -> int:
+    """About one for each cell. Rows are small and the work on them is not, so none are merged."""
+    return max(shuffle_partitions(vectors.sparkSession), 4 * vectors.count() // max_task_rows)
 
 
 def _direction(embedding: str) -> Column:
@@ -80,69 +97,123 @@ def _direction(embedding: str) -> Column:
     return unit(embedding)
 
 
-def _search_home(members: DataFrame, k: int) -> DataFrame:
-    """Per cast: its `matches` in its own cell, and the `floor` that any other has to beat."""
+def _search_home(members: DataFrame, k: int, reach: float) -> DataFrame:
+    """Per cast: its `matches` in its own cell, the `floor` that others must beat, and its `radius`.
+
+    Within a cell, casts are named by their `place` in order of hash.
+    """
 
     def search(cell: pa.Table) -> pa.Table:
-        points = unit_rows(to_matrix(cell["embedding"]))
-        query, point, similarity = _best(points, points, k)
-        floor = np.full(len(points), _NO_FLOOR)
-        if len(points) > k:
-            floor = similarity.reshape(-1, k).min(axis=1)
-        pairs = pa.StructArray.from_arrays(
-            [cell["hash"].combine_chunks().take(point), similarity],
-            ["neighbour_hash", "similarity"],
-        )
-        offsets = np.searchsorted(query, np.arange(len(points) + 1)).astype(np.int32)
-        matches = pa.ListArray.from_arrays(offsets, pairs)
-        return cell.append_column("floor", pa.array(floor)).append_column("matches", matches)
-
-    schema = """hash string, embedding array<float>, cell bigint, floor double,
-        matches array<struct<neighbour_hash: string, similarity: double>>"""
-    cells = members.repartition(shuffle_partitions(members.sparkSession), "cell").groupBy("cell")
-    return cells.applyInArrow(search, schema)
-
-
-def _search_away(visitors: Parties, members: DataFrame, k: int) -> DataFrame:
+        points = points_of(cell := cell.sort_by("hash"))
+        matches, floor = _best(points, points, k, reach)
+        added = {
+            "place": np.arange(len(cell), dtype=np.int32),
+            "matches": from_matrix(matches),
+            "floor": floor,
+            "radius": _radius(floor, reach),
+        }
+        return pa.table({**dict(zip(cell.column_names, cell.columns)), **added})
+
+    schema = """hash string, embedding array<float>, cell bigint, place int, matches array<int>,
+        floor float, radius float"""
+    return members.groupBy("cell").applyInArrow(search, schema)
+
+
+def _search_away(
+    visitors: Parties, members: DataFrame, k: int, reach: float, tasks: int
+) -> DataFrame:
     def search(party: pa.Table, cell: pa.Table) -> pa.Table:
-        queries, points = (unit_rows(to_matrix(side["embedding"])) for side in (party, cell))
-        query, point, similarity = _best(queries, points, k, party["floor"].to_numpy())
-        columns = [party["hash"].take(query), cell["hash"].take(point), similarity]
-        return pa.table(columns, ["hash", "neighbour_hash", "similarity"])
-
-    return visitors.meet(members, search, "hash string, neighbour_hash string, similarity double")
+        if not (len(party) and len(cell)):
+            return pa.schema(_AWAY).empty_table()
+        queries, points = points_of(party), points_of(cell := cell.sort_by("hash"))
+        matches, _ = _best(queries, points, k, reach, party["floor"].to_numpy())
+        query, point, similarity = _measured(queries, points, matches)
+        visitor = party.select(["home", "place"]).take(query)
+        return pa.table([*visitor.columns, cell["hash"].take(point), similarity], list(_AWAY))
+
+    schema = "home bigint, place int, neighbour_hash string, similarity double"
+    return visitors.meet(members, search, schema, tasks)
+
+
+def _ranked(home: DataFrame, away: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Each cast's best `k` among its matches at home and those sent back from other cells."""
+
+    def rank(cell: pa.Table, returned: pa.Table) -> pa.Table:
+        points = points_of(cell := cell.sort_by("place"))
+        query, point, similarity = _measured(points, points, to_matrix(cell["matches"]).astype(int))
+        order = {"place": "ascending", "similarity": "descending", "neighbour_hash": "ascending"}
+        found = pa.table([query.astype(np.int32), similarity, cell["hash"].take(point)], [*order])
+        found = pa.concat_tables([found, returned.select([*order]).cast(found.schema)])
+        ordered = pc.sort_indices(found := found.combine_chunks(), list(order.items())).to_numpy()
+        place = found["place"].to_numpy()[ordered]
+        ranks = (np.arange(len(place)) - np.searchsorted(place, place) + 1).astype(np.int32)
+        best = found.take(ordered[ranks <= k]).append_column("rank", pa.array(ranks[ranks <= k]))
+        best = best.set_column(0, "hash", cell["hash"].take(best["place"]))
+        return pa.Table.from_batches(best.to_batches(_ANSWERS_PER_BATCH), best.schema)
+
+    closest = [F.desc("similarity"), "neighbour_hash"]
+    returned = top_k(away.repartition(tasks, "home"), ["home", "place"], closest, k).drop("rank")
+    cells = home.drop("floor", "radius").repartition(tasks, "cell")
+    schema = "hash string, neighbour_hash string, similarity double, rank int"
+    return cells.groupBy("cell").cogroup(returned.groupBy("home")).applyInArrow(rank, schema)
 
 
 def _matches_of_copies(keyed: DataFrame, searched: DataFrame, crowded: DataFrame) -> DataFrame:
     """Answers for the copies that come after the last one searched, which is in `crowded`."""
     last = crowded.selectExpr("vector_id", "hash AS last_searched")
     twins = searched.selectExpr("vector_id", "hash AS neighbour_hash", "rank")
-    answers = twins.join(last, "vector_id").where("neighbour_hash < last_searched")
+    answers = lookup(twins, last, "vector_id").where("neighbour_hash < last_searched")
     copies = lookup(keyed.drop("embedding"), answers, "vector_id").where("hash > last_searched")
     return copies.select("hash", "neighbour_hash", F.lit(1.0).alias("similarity"), "rank")
 
 
-def _best(
-    queries: np.ndarray, points: np.ndarray, k: int, floor: np.ndarray | None = None
+def _radius(floor: np.ndarray, reach: float) -> np.ndarray:
+    return np.float32(reach) * np.sqrt(np.maximum(2 - 2 * floor, 0))
+
+
+def _measured(
+    queries: np.ndarray, points: np.ndarray, matches: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, point and cosine of each query's `k` closest points, in order of query.
+    """Query, point and cosine, in double precision, of every match."""
+    cosines = np.column_stack([np.vecdot(queries, points[column]) for column in matches.T])
+    return (real := matches >= 0).nonzero()[0], matches[real], cosines[real]
+
+
+def _best(
+    queries: np.ndarray, points: np.ndarray, k: int, reach: float, floor: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, its `k` closest points, -1 for any that is missing, and the floor that they set.
 
     With a `floor` per query, only points above it count. Without, the queries are the points, and
-    none matches itself. Points are found in single precision and then measured in double.
+    none matches itself. Points are compared in single precision.
     """
-    found = np.full((len(queries), k), -1)
-    transposed = np.ascontiguousarray(points.T, np.float32)
-    for block in blocks(len(queries), len(points)):
-        cosines = queries[block].astype(np.float32) @ transposed
-        searching = np.arange(len(queries))[block]
+    found = np.full((len(queries), k), -1, np.int32)
+    held = np.full(found.shape, _NO_FLOOR if floor is None else floor[:, None], np.float32)
+    narrow = queries.astype(np.float32)
+
+    def compare(visitors: np.ndarray, hosts: np.ndarray, are_same: bool = False) -> None:
+        transposed = np.ascontiguousarray(points[hosts].T, np.float32)
+        for block in blocks(len(visitors), len(hosts)) if len(hosts) else ():
+            cosines = narrow[searching := visitors[block]] @ transposed
+            if are_same:
+                np.fill_diagonal(cosines[:, block], -np.inf)
+            while len(searching):
+                rows, best = np.arange(len(cosines)), cosines.argmax(axis=1)
+                cosine, worst = cosines[rows, best], held[searching].argmin(axis=1)
+                cosines[rows, best] = -np.inf
+                good = cosine > held[searching, worst]
+                cosines, searching = cosines if good.all() else cosines[good], searching[good]
+                held[searching, worst[good]] = cosine[good]
+                found[searching, worst[good]] = hosts[best[good]]
+
+    sample = points[np.random.default_rng(0).permutation(len(points))[:SAMPLE_ROWS]]
+    num_pockets = math.ceil(2 * len(points) / _POCKET_ROWS) if len(points) > _POCKET_ROWS else 1
+    split = Split.fit(sample, num_pockets)
+    pockets = list(map(np.flatnonzero, split.within(points, None)))
+    for pocket in pockets if floor is None else ():
+        compare(pocket, pocket, are_same=True)
+    for pocket, near in zip(pockets, split.within(queries, _radius(held.min(axis=1), reach))):
         if floor is None:
-            cosines[searching - block.start, searching] = -np.inf
-        for place in range(k):
-            rows, best = np.arange(len(cosines)), cosines.argmax(axis=1)
-            good = cosines[rows, best] > (_NO_FLOOR if floor is None else floor[searching])
-            found[searching[good], place] = best[good]
-            cosines[rows, best] = -np.inf
-            if not good.all():
-                cosines, searching = cosines[good], searching[good]
-    query, point = (found >= 0).nonzero()[0], found[found >= 0]
-    return query, point, np.vecdot(queries[query], points[point])
+            near[pocket] = False
+        compare(np.flatnonzero(near), pocket)
+    return found, held.min(axis=1)
